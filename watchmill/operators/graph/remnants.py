@@ -1,0 +1,69 @@
+"""What a task does with the small remnants of a graph that the distributed passes leave behind.
+
+Remnants are mostly long thin chains, on which each further pass would gain only one step. Callers
+check a remnant's size before they hand it to a task.
+"""
+
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+
+
+def _adjacency(sources: pd.Series, targets: pd.Series) -> dict[int, list[int]]:
+    following = defaultdict(list)
+    for source, target in zip(sources.tolist(), targets.tolist()):
+        following[source].append(target)
+    return following
+
+
+def leaders(edges: pd.DataFrame) -> pd.DataFrame:
+    """Each ``node`` with its ``leader``, the smallest node that it is connected to."""
+    nodes, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        left, right = parent[left], parent[right]
+    return pd.DataFrame({"node": nodes, "leader": nodes[parent]})
+
+
+def nearest(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Go on with a breadth-first search whose next step is along the arcs marked ``is_entry``."""
+    entries, inner = arcs[arcs["is_entry"]], arcs[~arcs["is_entry"]]
+    following = _adjacency(inner["src"], inner["dst"])
+    offers = sorted(zip(entries["origin"].tolist(), entries["dst"].tolist()))
+    reached, hops = {}, 1
+    while offers:
+        onward = []
+        for origin, node in offers:
+            if node not in reached:
+                reached[node] = (node, origin, hops)
+                onward += [(origin, target) for target in following[node]]
+        offers, hops = onward, hops + 1
+    return pd.DataFrame(list(reached.values()), columns=["node", "origin", "hops"], dtype="int64")
+
+
+def rings(arcs: pd.DataFrame) -> pd.DataFrame:
+    """Each ``node`` with a ``leader`` shared by all nodes that reach one another (Kosaraju's method)."""
+    forward, backward = _adjacency(arcs["src"], arcs["dst"]), _adjacency(arcs["dst"], arcs["src"])
+    finished, seen = [], set()
+    stack = [(node, False) for node in forward]
+    while stack:
+        node, is_done = stack.pop()
+        if is_done:
+            finished.append(node)
+        elif node not in seen:
+            seen.add(node)
+            stack += [(node, True), *[(target, False) for target in forward[node]]]
+
+    leader_of = {}
+    for leader in reversed(finished):
+        waiting = [leader]
+        while waiting:
+            if (node := waiting.pop()) not in leader_of:
+                leader_of[node] = leader
+                waiting += backward[node]
+    return pd.DataFrame(list(leader_of.items()), columns=["node", "leader"], dtype="int64")

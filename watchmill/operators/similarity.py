@@ -1,0 +1,196 @@
+"""Exact joins on containment, edit distance and trigram overlap, built from equality joins.
+
+None of them compares all texts with one another, and none misses a match.
+"""
+
+from collections.abc import Callable, Sequence
+from fractions import Fraction
+from functools import partial
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from watchmill.functions.text import char_grams
+from watchmill.operators.frames import union_all
+from watchmill.operators.joins import lookup
+from watchmill.sources.scratch import materialize
+
+_ANCHOR_WIDTHS = (1, 4, 8)
+_SEGMENTS = 4
+# How many trigrams a text's buckets may be keyed by, and about how many buckets it may end up in.
+_MAX_KEY_GRAMS = 8
+_MAX_BUCKETS = 1024
+
+
+def containment_join(terms: DataFrame, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of ``texts`` with each ``term`` of equal ``keys`` that its ``text`` contains, once per place.
+
+    A term is known by its first few characters, its anchor. Where a text shows an anchor, it offers
+    one substring for each length that the anchor's terms have, and that is looked up whole. So
+    the work at one place of a text does not grow with the number of terms that begin alike.
+    """
+    length = F.length("term")
+    width = F.coalesce(*[F.when(length >= width, width) for width in reversed(_ANCHOR_WIDTHS)])
+    terms = terms.select(*keys, "term").where(length > 0).distinct()
+    anchors = terms.select(*keys, F.left("term", width).alias("_anchor"), length.alias("_length")).distinct()
+
+    grams = F.array(*[char_grams(F.col("text"), width) for width in _ANCHOR_WIDTHS])
+    places = texts.select("*", F.explode(grams).alias("_grams"))
+    places = places.select(*texts.columns, F.posexplode("_grams").alias("_place", "_anchor"))
+    offers = lookup(places, anchors, [*keys, "_anchor"], "inner").where("_place + _length <= length(text)")
+    offers = offers.select(*texts.columns, F.expr("substring(text, _place + 1, _length) AS term"))
+    return lookup(offers, terms, [*keys, "term"], "left_semi")
+
+
+def _candidates(
+    probes: DataFrame,
+    entries: DataFrame,
+    split_probes: Callable[[DataFrame], DataFrame],
+    split_entries: Callable[[DataFrame], DataFrame],
+    crowd: int,
+) -> DataFrame:
+    """Pair probes with the entries that share their ``bucket``, but never within a crowded bucket.
+
+    A split sends each row to several finer buckets, such that a true pair still meets in one of
+    them. The rows of a bucket with more than ``crowd`` entries are split again, until no bucket is
+    crowded or the entries are marked ``is_final``.
+    """
+    pairs = []
+    while True:
+        probes, entries = split_probes(probes), materialize(split_entries(entries))
+        crowded = entries.where("NOT is_final").groupBy("bucket", "is_final").count().where(F.col("count") > crowd)
+        if crowded.isEmpty():
+            return union_all([*pairs, _pair(probes, entries)])
+        crowded = materialize(crowded)
+        pairs.append(_pair(probes, entries.join(crowded, ["bucket", "is_final"], "left_anti")))
+        probes = materialize(probes.join(crowded, "bucket", "left_semi"))
+        entries = entries.join(crowded, ["bucket", "is_final"], "left_semi")
+
+
+def _pair(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    return probes.select("bucket", "probe").join(entries.select("bucket", "entry"), "bucket").drop("bucket")
+
+
+def edit_distance_join(probes: DataFrame, entries: DataFrame, keys: Sequence[str], crowd: int = 128) -> DataFrame:
+    """Each distinct ``probe`` and ``entry`` text of equal ``keys`` whose ``distance`` is at most 2 edits.
+
+    Two edits damage at most two of an entry's four segments. So a bucket is keyed by two segments
+    that are left intact, and a crowded bucket is split in the same way on the rest of the text.
+    """
+
+    def start(texts: DataFrame, name: str) -> DataFrame:
+        distinct = texts.select(*keys, name).dropna().distinct()
+        return distinct.select(F.struct("*").alias(name), F.xxhash64(*keys).alias("bucket"), F.col(name).alias("rest"))
+
+    shapes = _damage_shapes()
+    pairs = _candidates(
+        start(probes, "probe"),
+        start(entries, "entry"),
+        partial(_drop_segments, shapes=shapes),
+        partial(_drop_segments, shapes=[shape for shape in shapes if shape[4:] == (0, 0)]),
+        crowd,
+    )
+    for key in keys:
+        pairs = pairs.where(F.col("probe")[key] == F.col("entry")[key])
+    distance = F.levenshtein("probe.probe", "entry.entry", 2)
+    return pairs.select("probe.*", "entry.entry", distance.alias("distance")).where("distance >= 0").distinct()
+
+
+def _damage_shapes() -> list[tuple[int, ...]]:
+    """Where two edits may fall: two spans, in segment boundaries, and how much the text has grown after each."""
+    shapes = []
+    for first, second in combinations(range(_SEGMENTS), 2):
+        if second == first + 1:
+            shapes += [(first, first, first, second + 1, 0, growth) for growth in range(-2, 3)]
+        else:
+            shapes += [(first, first + 1, second, second + 1, one, one + two) for one, two in product((-1, 0, 1), repeat=2)]
+    return shapes
+
+
+def _drop_segments(rows: DataFrame, shapes: list[tuple[int, ...]]) -> DataFrame:
+    """For each shape, key the bucket by the text outside its two spans, which become the ``rest``."""
+    text = rows.columns[0]
+    shaped = rows.selectExpr("*", f"inline(array({', '.join(map(str, shapes))})) AS (a, b, c, d, shift, growth)")
+    moves = {"a": "0", "b": "shift", "c": "shift", "d": "growth"}
+    placed = shaped.selectExpr(
+        text,
+        "rest",
+        "xxhash64(bucket, a, b, c, d, length(rest) - growth) AS bucket",
+        *[f"int({cut} * (length(rest) - growth) DIV {_SEGMENTS}) + {move} AS at_{cut}" for cut, move in moves.items()],
+    )
+    return placed.where("0 <= at_a AND at_a <= at_b AND at_c <= at_d").selectExpr(
+        text,
+        "xxhash64(bucket, left(rest, at_a), substring(rest, at_b + 1, at_c - at_b), substring(rest, at_d + 1)) AS bucket",
+        "substring(rest, at_a + 1, at_b - at_a) || substring(rest, at_c + 1, at_d - at_c) AS rest",
+        "at_b - at_a + at_d - at_c <= 2 AS is_final",
+    )
+
+
+def trigram_self_join(texts: DataFrame, threshold: float, crowd: int = 1000) -> DataFrame:
+    """The pairs of distinct ``text`` values whose sets of trigrams have at least this Jaccard ``similarity``.
+
+    Returns ``text_a`` before ``text_b``. Trigrams are ordered from rare to common. A text can lack
+    only a few of its partner's trigrams, its *slack*, so the first that they share is among its
+    first slack + 1 (Bayardo et al., 2007). A crowded bucket is split by the next shared trigram.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must lie above 0 and at most at 1, got {threshold}")
+    shared, whole = Fraction(str(threshold)).as_integer_ratio()
+    sets = materialize(_ranked_trigrams(texts))
+    size = F.col("size")
+
+    def size_class(count: Column) -> Column:
+        return F.floor(F.log(1.25, count))
+
+    def start(name: str, slack: Column, key_grams: Column, bucket: Column) -> DataFrame:
+        rest = F.slice("grams", 1, (slack + key_grams).cast("int"))
+        summary = F.struct("text", "size", "bitmap")
+        return sets.select(summary.alias(name), bucket.alias("bucket"), rest.alias("rest"), slack.cast("int").alias("slack"))
+
+    # The probe is the larger set of a pair, which leaves the entry less slack.
+    probe_slack = F.expr(f"size * {whole - shared}L DIV {whole}")
+    entry_slack = F.expr(f"size * {whole - shared}L DIV {whole + shared}")
+    affordable = F.floor(F.log(F.lit(_MAX_BUCKETS)) / F.log(entry_slack + 1.5))
+    pairs = _candidates(
+        start("probe", probe_slack, F.lit(_MAX_KEY_GRAMS), F.explode(F.sequence(size_class(size - probe_slack), size_class(size)))),
+        start("entry", entry_slack, F.least(F.greatest(affordable, F.lit(1)), F.lit(_MAX_KEY_GRAMS)), size_class(size)),
+        _take_next_gram,
+        _take_next_gram,
+        crowd,
+    )
+    # Each bit in which two bitmaps differ stands for at least one trigram that only one text has.
+    close = pairs.where(
+        f"""bit_count(probe.bitmap ^ entry.bitmap) * {whole + shared}L <= (probe.size + entry.size) * {whole - shared}L
+            AND (entry.size < probe.size OR entry.size = probe.size AND entry.text < probe.text)"""
+    )
+    named = close.selectExpr("least(probe.text, entry.text) AS text_a", "greatest(probe.text, entry.text) AS text_b")
+    first, second = char_grams(F.col("text_a"), 3), char_grams(F.col("text_b"), 3)
+    similarity = F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
+    return named.distinct().withColumn("similarity", similarity).where(F.col("similarity") >= threshold)
+
+
+def _ranked_trigrams(texts: DataFrame) -> DataFrame:
+    """Each distinct text with its hashed ``grams`` from rare to common, their number and a 64-bit ``bitmap``."""
+    hashed = F.transform(F.array_distinct(char_grams(F.col("text"), 3)), lambda gram: F.xxhash64(gram))
+    grams = texts.select("text").distinct().select("text", F.explode(hashed).alias("gram"))
+    return (
+        lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
+        .groupBy("text")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+            F.count("*").alias("size"),
+            F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bitmap"),
+        )
+    )
+
+
+def _take_next_gram(rows: DataFrame) -> DataFrame:
+    """Key the bucket by each trigram that could be the next shared one; skipping one uses up slack."""
+    return rows.select("*", F.posexplode(F.expr("slice(rest, 1, slack + 1)")).alias("skipped", "gram")).selectExpr(
+        rows.columns[0],
+        "xxhash64(bucket, gram) AS bucket",
+        "size(rest) - 1 <= slack AS is_final",
+        "slice(rest, skipped + 2, size(rest)) AS rest",
+        "slack - skipped AS slack",
+    )
