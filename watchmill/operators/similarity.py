@@ -68,6 +68,10 @@ def _candidates(
         entries = entries.join(crowded, ["bucket", "is_final"], "left_semi")
 
 
+def _side(rows: DataFrame) -> str:
+    return "probe" if "probe" in rows.columns else "entry"
+
+
 def _pair(probes: DataFrame, entries: DataFrame) -> DataFrame:
     return probes.select("bucket", "probe").join(entries.select("bucket", "entry"), "bucket").drop("bucket")
 
@@ -110,17 +114,16 @@ def _damage_shapes() -> list[tuple[int, ...]]:
 
 def _drop_segments(rows: DataFrame, shapes: list[tuple[int, ...]]) -> DataFrame:
     """For each shape, key the bucket by the text outside its two spans, which become the ``rest``."""
-    text = rows.columns[0]
     shaped = rows.selectExpr("*", f"inline(array({', '.join(map(str, shapes))})) AS (a, b, c, d, shift, growth)")
     moves = {"a": "0", "b": "shift", "c": "shift", "d": "growth"}
     placed = shaped.selectExpr(
-        text,
+        _side(rows),
         "rest",
         "xxhash64(bucket, a, b, c, d, length(rest) - growth) AS bucket",
         *[f"int({cut} * (length(rest) - growth) DIV {_SEGMENTS}) + {move} AS at_{cut}" for cut, move in moves.items()],
     )
     return placed.where("0 <= at_a AND at_a <= at_b AND at_c <= at_d").selectExpr(
-        text,
+        _side(rows),
         "xxhash64(bucket, left(rest, at_a), substring(rest, at_b + 1, at_c - at_b), substring(rest, at_d + 1)) AS bucket",
         "substring(rest, at_a + 1, at_b - at_a) || substring(rest, at_c + 1, at_d - at_c) AS rest",
         "at_b - at_a + at_d - at_c <= 2 AS is_final",
@@ -188,7 +191,7 @@ def _ranked_trigrams(texts: DataFrame) -> DataFrame:
 def _take_next_gram(rows: DataFrame) -> DataFrame:
     """Key the bucket by each trigram that could be the next shared one; skipping one uses up slack."""
     return rows.select("*", F.posexplode(F.expr("slice(rest, 1, slack + 1)")).alias("skipped", "gram")).selectExpr(
-        rows.columns[0],
+        _side(rows),
         "xxhash64(bucket, gram) AS bucket",
         "size(rest) - 1 <= slack AS is_final",
         "slice(rest, skipped + 2, size(rest)) AS rest",

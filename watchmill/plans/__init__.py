@@ -3,3 +3,21 @@
 ``data_dir`` is a folder of Parquet tables or a store. Keyword arguments change a job's standing
 parameters. Where SQL can state a job's result, ``sql/`` holds it as DuckDB SQL for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of this package by name."""
+    modules = [importlib.import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
+    }

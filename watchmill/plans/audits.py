@@ -52,14 +52,15 @@ def _dangling_ids(tables: Tables) -> DataFrame:
     def subject(end: str) -> dict:
         return {f"{end}_id": (F.col(f"{end}_id"), F.concat(F.lit("subject "), f"{end}_type"), F.col(f"{end}_id"))}
 
-    def row_of(table: str) -> dict:
-        return {row_id(table): (F.col(row_id(table)), F.lit(table), F.col(row_id(table)))}
+    def row_of(table: str, value: Column) -> dict:
+        return {row_id(table): (value, F.lit(table), value)}
 
+    cited = F.when(F.col("fact_kind") == "source", F.col("info_source_id"))
     pointers = {
         "subject_names": subject("subject"),
-        "subject_facts": subject("subject") | row_of("information_sources"),
+        "subject_facts": subject("subject") | row_of("information_sources", cited),
         "associations": subject("source") | subject("target"),
-        "association_details": row_of("associations"),
+        "association_details": row_of("associations", F.col("association_id")),
     }
     targets = [subjects(tables).select(F.concat(F.lit("subject "), "subject_type"), "subject_id")]
     targets += [tables[table].select(F.lit(table), row_id(table)) for table in ("information_sources", "associations")]
