@@ -136,7 +136,9 @@ def _shared_parts(root: Node, tag: str) -> dict:
         record_date=written_date(root.text("@date")),
         active_status=root.text("ActiveStatus", 50) or "ACTIVE",
         profile_notes=root.text("ProfileNotes"),
-        names=[_name(outer, node, tag) for outer in root.each("Name", "NameDetails") for node in outer.each("NameValue")],
+        names=[
+            _name(outer, node, tag) for outer in root.each("Name", "NameDetails") for node in outer.each("NameValue")
+        ],
         description=[
             Item({f"description{n}_id": node.code(f"@Description{n}", f"description{n}") for n in (1, 2, 3)})
             for node in root.each("Description", "Descriptions")
@@ -193,7 +195,11 @@ def _person_parts(root: Node) -> dict:
             for node in root.each("Place", "BirthPlace")
         ],
         document=[
-            Item(document_type=outer.text("@IDType", 50), document_number=node.text(".", 255), notes=node.text("@IDnotes"))
+            Item(
+                document_type=outer.text("@IDType", 50),
+                document_number=node.text(".", 255),
+                notes=node.text("@IDnotes"),
+            )
             for outer in root.each("ID", "IDNumberTypes")
             for node in outer.each("IDValue")
         ],

@@ -47,7 +47,10 @@ def sinks(arcs) -> list[tuple]:
     """(node, sink, hops) for each sink that a node leads to."""
     following = successors((source, target) for source, target in arcs if source != target)
     return [
-        (node, end, hops) for node in following for end, hops in distances(following, node).items() if end not in following
+        (node, end, hops)
+        for node in following
+        for end, hops in distances(following, node).items()
+        if end not in following
     ]
 
 

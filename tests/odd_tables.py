@@ -12,7 +12,9 @@ ENTITY_IDS = [-(2**63), *range(20, 41), 2**63 - 1]
 TYPES = ["PERSON"] * 9 + ["ENTITY"] * 9 + ["person", "VESSEL"]
 FIRST_NAMES = ["Mara", "MARA", " Anton ", "Émile", "Kalin", "𠀋a", "Мара", "", "\t", None]
 SURNAMES = ["Dorsen", "dorsen ", "Dorson", "van  Dijk", "Kilmsen", "50%_\\", "Дорсен", "", None]
-FIRMS = ["Altis Mining", "altis  mining", "Altis Minings", "Élan Trading Company", "Élan Trading Companyy", "AB", " ", None]
+FIRMS = [
+    "Altis Mining", "altis  mining", "Altis Minings", "Élan Trading Company", "Élan Trading Companyy", "AB", " ", None
+]
 MONTHS = ["Feb", "feb", "FEBRUARY", "02", "2", "13", "00", " Dec ", "XXX", "12abc", "9" * 15, "", None]
 DAYS = [1, 15, 31, 0, -3, 400, 2**31 - 1, None]
 YEARS = [1970, 1970, 2021, 2024, 2025, 2030, 87, 100, 9999, 10000, 0, -5, 2**31 - 1, None]
@@ -20,7 +22,9 @@ DATES = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 2
 DATES += [date(2025, 2, 28), date(2025, 3, 1), date(2025, 3, 2), date.max]
 COUNTRIES = ["XA", "XA", "XB", "xa", "ZZ", "", None]
 SOURCES = ["Court Record", "Court Record", "court record", "Gazette & Post", " Padded ", "Новости"]
-FILE_NAMES = ["a_full.xml", "A_FULL.XML", "b delta.xml", "c_delta.xml.gz", "D_Delta.XML.GZ", "e_delta.xml", "notes", "f.xml.tmp"]
+FILE_NAMES = [
+    "a_full.xml", "A_FULL.XML", "b delta.xml", "c_delta.xml.gz", "D_Delta.XML.GZ", "e_delta.xml", "notes", "f.xml.tmp"
+]
 
 
 def build(seed: int) -> dict[str, list[dict]]:
@@ -66,7 +70,9 @@ def _fact(rng: random.Random, ids: list) -> dict:
         "date": _draw(rng, date_type=["Birth", None], date_type_id=codes, **when),
         "birth_place": _draw(rng, place_name=["Alby", None], country_code=COUNTRIES),
         "sanction": _draw(rng, reference_code=[1, 1, 2, 9, None], start_date=DATES, end_date=DATES),
-        "address": _draw(rng, address_line=["1 Quay", " 1  QUAY", "", None], city=["Alby", "ALBY"], country_code=COUNTRIES),
+        "address": _draw(
+            rng, address_line=["1 Quay", " 1  QUAY", "", None], city=["Alby", "ALBY"], country_code=COUNTRIES
+        ),
         "document": _draw(
             rng,
             document_type=["Passport", "passport", "Permit", None],
@@ -82,38 +88,51 @@ def _fact(rng: random.Random, ids: list) -> dict:
 def _stored_tables(rng: random.Random) -> dict[str, list[dict]]:
     ends = [*PERSON_IDS, *ENTITY_IDS, 99, *[21] * 15]
     ids, flags = [*ends, None], [True, False, False, None]
-    root = dict(record_action=["add", "chg", "chg", "del", "DEL", None], record_date=DATES, profile_notes=["a note", None])
+    root = dict(
+        record_action=["add", "chg", "chg", "del", "DEL", None], record_date=DATES, profile_notes=["a note", None]
+    )
     root["active_status"] = ["ACTIVE", "ACTIVE", "Active", "x" * 51, None]
     name = dict(name_type=["Primary", "Alias", None], name_type_id=[1, 3, 9, None], is_primary=flags)
     name |= dict(first_name=FIRST_NAMES, surname=SURNAMES, entity_name=FIRMS, suffix=["Jr", "é" * 100, "é" * 101, None])
     name |= dict(single_string_name=["Omar Khan", None, None], original_script_name=["Мара Дорсен", None, None])
     link = dict(source_id=ends, source_type=TYPES, target_id=ends, target_type=TYPES, is_former=flags, start_date=DATES)
-    owned = dict(source_id=ENTITY_IDS, source_type=["ENTITY"], target_id=ENTITY_IDS, target_type=["ENTITY"] * 3 + ["PERSON"])
+    owned = dict(
+        source_id=ENTITY_IDS, source_type=["ENTITY"], target_id=ENTITY_IDS, target_type=["ENTITY"] * 3 + ["PERSON"]
+    )
     links = [_draw(rng, relationship_code=[1, 2, 4, 20, None], **link) for _ in range(300)]
     links += [_draw(rng, relationship_code=[20], is_former=flags, **owned) for _ in range(30)]
     detail = dict(association_id=[0, None, 999, *range(1, 60)], confidence_level=[0, 1, 5, 6, -1, None])
     detail |= dict(start_day=DAYS, start_month=MONTHS, start_year=YEARS, end_day=DAYS, end_year=YEARS)
     detail |= dict(end_month=[*MONTHS, "m" * 21], notes=[" two  spaces\n", "", None], source_text=["\tPost", None])
     detail["verification_status"] = ["verified", " " + "v" * 20, "v" * 21, None]
-    texts = [*FIRST_NAMES, *SURNAMES, *FIRMS, "Mara Dorsen", "Dorsen, Mara", "mara dorsn", "Altis Minign", "a", "%", "n d"]
+    texts = [
+        *FIRST_NAMES, *SURNAMES, *FIRMS, "Mara Dorsen", "Dorsen, Mara", "mara dorsn", "Altis Minign", "a", "%", "n d"
+    ]
     request = dict(subject_type=TYPES, name_text=texts, birth_year=YEARS, country_code=COUNTRIES, is_match=flags)
     requests = [
-        {"request_id": n, "requested_at": datetime(2025, 3, rng.randint(1, 31))} | _draw(rng, candidate_id=ids, **request)
+        {
+            "request_id": n, "requested_at": datetime(2025, 3, rng.randint(1, 31))
+        } | _draw(rng, candidate_id=ids, **request)
         for n in range(1, 150)
     ]
     return {
         "code_lists": _code_lists(rng),
         "persons": [
-            {"person_id": n} | _draw(rng, gender=["Female", "U", "g" * 11, None], deceased=flags, **root) for n in PERSON_IDS
+            {"person_id": n} | _draw(rng, gender=["Female", "U", "g" * 11, None], deceased=flags, **root)
+            for n in PERSON_IDS
         ],
         "entities": [
             {"entity_id": n} | _draw(rng, entity_type=["COMPANY", "COMPANY", "BANK", "ORGANIZATION", None], **root)
             for n in ENTITY_IDS
         ],
-        "subject_names": [{"name_id": n} | _draw(rng, subject_id=ids, subject_type=TYPES, **name) for n in range(1, 300)],
+        "subject_names": [
+            {"name_id": n} | _draw(rng, subject_id=ids, subject_type=TYPES, **name) for n in range(1, 300)
+        ],
         "subject_facts": [{"fact_id": n} | _fact(rng, ids) for n in range(1, 1500)],
         "information_sources": [
-            {"info_source_id": n, "source_name": name} | _draw(rng, source_description=["old", None], source_url=["u", None])
+            {"info_source_id": n, "source_name": name} | _draw(
+                rng, source_description=["old", None], source_url=["u", None]
+            )
             for n, name in enumerate(SOURCES[:-1], 1)
         ],
         "associations": [{"association_id": n} | link for n, link in enumerate(links, 1)],
@@ -180,7 +199,9 @@ class _Feed:
         return f"<{start}>{content}</{tag}>" if content or self.rng.random() < 0.3 else f"<{start}/>"
 
     def several(self, make, counts=(0, 1, 1, 1, 2)) -> str:
-        fillers = [""] * 9 + ["\n  ", "<!-- /> -->", "<?note <a> ?>", '<Remark by="/>"><Gender>No</Gender></Remark>', "stray"]
+        fillers = [""] * 9 + [
+            "\n  ", "<!-- /> -->", "<?note <a> ?>", '<Remark by="/>"><Gender>No</Gender></Remark>', "stray"
+        ]
         return "".join(make() + self.rng.choice(fillers) for _ in range(self.rng.choice(counts)))
 
     def children(self, **texts: list) -> str:
@@ -203,17 +224,26 @@ class _Feed:
             )
 
         def address() -> str:
-            return self.children(AddressLine=["1 <Quay>"], AddressCity=self.limited(["Alby"], 255), AddressCountry=country)
+            return self.children(
+                AddressLine=["1 <Quay>"], AddressCity=self.limited(["Alby"], 255), AddressCountry=country
+            )
 
         date_value = nest("DateValue", Day=DAYS, Month=self.limited(MONTHS, 20), Year=YEARS, Dnotes=["a\n/> b", None])
         title = nest("OccTitle", lambda: self.text(["Mayor", None]), OccCat=self.code(), **self.period)
         sanction = nest("Reference", lambda: self.text(self.usually(["1", "2", "003"], "9", "0", None)), **self.period)
         document = nest("IDValue", lambda: self.text(self.limited(["007", None], 255)), IDnotes=['"it\'s"', None])
-        cited = dict(name=self.usually([*SOURCES, "New A", "New B"], " ", None), description=["d1", "d2", "", None, None])
+        cited = dict(
+            name=self.usually([*SOURCES, "New A", "New B"], " ", None), description=["d1", "d2", "", None, None]
+        )
         parts = [
-            lambda: self.children(Gender=self.limited(["Female", None], 10), Deceased=flags, ProfileNotes=["a & b", None]),
+            lambda: self.children(
+                Gender=self.limited(["Female", None], 10), Deceased=flags, ProfileNotes=["a & b", None]
+            ),
             lambda: self.children(ActiveStatus=["ACTIVE", "Active", None], EntityType=self.limited(["BANK", None], 50)),
-            nest("NameDetails", nest("Name", nest("NameValue", name), NameType=["Primary", " Alias", None], NameTypeID=self.code())),
+            nest(
+                "NameDetails",
+                nest("Name", nest("NameValue", name), NameType=["Primary", " Alias", None], NameTypeID=self.code()),
+            ),
             nest("Descriptions", nest("Description", Description1=self.code(), Description3=self.code())),
             nest("DateDetails", nest("Date", date_value, DateType=self.limited(["Birth"], 50), DateTypeID=self.code())),
             nest("RoleDetail", nest("Roles", title, RoleType=["Main Post", None], RoleTypeID=self.code())),
@@ -222,13 +252,20 @@ class _Feed:
             nest("Address", address),
             nest("CompanyDetails", address),
             nest("IDNumberTypes", nest("ID", document, IDType=["Passport", None])),
-            nest("VesselDetails", lambda: self.children(VesselTonnage=self.limited(["12,400 t"], 50), VesselOwner=FIRMS)),
-            nest("Images", nest("Image", lambda: self.several(str), URL=self.usually(["u?a=1&b=2"], None), IsPrimary=flags)),
+            nest(
+                "VesselDetails", lambda: self.children(VesselTonnage=self.limited(["12,400 t"], 50), VesselOwner=FIRMS)
+            ),
+            nest(
+                "Images",
+                nest("Image", lambda: self.several(str), URL=self.usually(["u?a=1&b=2"], None), IsPrimary=flags),
+            ),
             nest("SourceDescription", nest("Source", url=["https://press.example", None], **cited)),
         ]
         tag = self.rng.choice(["Person", "Entity"])
         content = "".join(part() for part in self.rng.sample(parts, self.rng.randint(0, len(parts))))
-        days = ["2025-03-01", "01-mar-2025", " 29-FEB-2024", "2025-02-30", "2025-3-1", "31-Apr-2025", "0000-01-01", None]
+        days = [
+            "2025-03-01", "01-mar-2025", " 29-FEB-2024", "2025-02-30", "2025-3-1", "31-Apr-2025", "0000-01-01", None
+        ]
         return tag, self.element(tag, content, id=self.ids, action=["chg", "chg", "del", None], date=days)
 
     def links(self) -> tuple[str, str]:
@@ -239,17 +276,23 @@ class _Feed:
 
     def simple(self) -> tuple[str, str]:
         tag, days = self.rng.choice(["person", "entity", "association", "association"]), ["1980-01-01", "soon", None]
-        content = self.children(firstName=FIRST_NAMES, lastName=SURNAMES, dateOfBirth=days, name=FIRMS, description=["d"])
+        content = self.children(
+            firstName=FIRST_NAMES, lastName=SURNAMES, dateOfBirth=days, name=FIRMS, description=["d"]
+        )
         content += self.children(personId=self.ids, entityId=self.ids, type=["staff", None], startDate=days)
         return tag, self.element(tag, content, id=self.ids)
 
     def notice(self) -> tuple[str, str]:
-        return "PersonNotice", self.element("PersonNotice", '<Person id="77"/><PersonNotice>x</PersonNotice>', id=self.ids)
+        return "PersonNotice", self.element(
+            "PersonNotice", '<Person id="77"/><PersonNotice>x</PersonNotice>', id=self.ids
+        )
 
     def list_entry(self) -> tuple[str, str]:
         tags = "CountryName Occupation Relationship RoleType ReferenceName DateType NameType Glossary".split()
         tag = self.rng.choice(tags + [f"Description{level}Name" for level in (1, 2, 3)])
-        numbers, names = ["1", "2", "03", "4", "7", "7", "9", "0"], ["One", " Two  words ", "Three"] * 4 + ["n" * 256, None]
+        numbers, names = [
+            "1", "2", "03", "4", "7", "7", "9", "0"
+        ], ["One", " Two  words ", "Three"] * 4 + ["n" * 256, None]
         ids = {name: numbers for name in ("Id", "NameTypeID", "Description1Id", "Description2Id", "Description3Id")}
         return tag, self.element(
             tag,

@@ -31,7 +31,9 @@ def covers(start: date | None, end: date | None) -> bool:
 @functools.cache
 def listed(data_dir: str) -> set:
     model = model_of(data_dir)
-    return model.stored.keys() & {subject_of(fact) for fact in model.facts("sanction") if covers(fact.start_date, fact.end_date)}
+    return model.stored.keys() & {
+        subject_of(fact) for fact in model.facts("sanction") if covers(fact.start_date, fact.end_date)
+    }
 
 
 def listed_names(data_dir: str) -> list[Item]:

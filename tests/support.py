@@ -49,7 +49,9 @@ def assert_rows(frame: DataFrame, expected: Iterable[dict | tuple]) -> None:
     columns = frame.columns
 
     def counted(rows: Iterable[dict | tuple]) -> Counter:
-        return Counter(_comparable([row.get(name) for name in columns] if isinstance(row, dict) else row) for row in rows)
+        return Counter(
+            _comparable([row.get(name) for name in columns] if isinstance(row, dict) else row) for row in rows
+        )
 
     found, wanted = counted(rows_of(frame)), counted(expected)
     surplus, lacking = list((found - wanted).elements()), list((wanted - found).elements())

@@ -49,7 +49,11 @@ def test_record_sizes_hold_their_rank(spark, data_dir):
         own = sorted(sizes[row.record_tag])
         assert (row.record_count, row.max_bytes) == (len(own), own[-1])
         for percent in (50, 90, 99):
-            near = [size for place, size in enumerate(own, 1) if abs(place - percent * len(own) / 100) <= 1 + len(own) / 1000]
+            near = [
+                size
+                for place, size in enumerate(own, 1)
+                if abs(place - percent * len(own) / 100) <= 1 + len(own) / 1000
+            ]
             assert row[f"p{percent}_bytes"] in near
 
 
@@ -69,7 +73,11 @@ def test_delivery_changes(spark, data_dir):
 def test_record_history(spark, data_dir):
     expected = []
     for subject, records in groupby(sorted(model_of(data_dir).accepted, key=subject_of), subject_of):
-        runs = [(state, list(run)) for state, run in groupby(records, lambda record: [record.get(name) for name in STATE])]
+        runs = [
+            (state, list(run)) for state, run in groupby(records, lambda record: [record.get(name) for name in STATE])
+        ]
         starts = [run[0].file_id for _, run in runs] + [None]
-        expected += [(*subject, n, *state, starts[n - 1], starts[n], len(run)) for n, (state, run) in enumerate(runs, 1)]
+        expected += [
+            (*subject, n, *state, starts[n - 1], starts[n], len(run)) for n, (state, run) in enumerate(runs, 1)
+        ]
     assert_rows(feed_reports.record_history(spark, data_dir), expected)

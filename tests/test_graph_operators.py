@@ -8,8 +8,9 @@ import pytest
 from tests import graph_model
 from tests.support import assert_rows
 from watchmill.operators.graph.communities import communities
-from watchmill.operators.graph.components import REMNANT_ARCS, both_ways, connected_components, simple_edges
+from watchmill.operators.graph.components import REMNANT_ARCS, connected_components
 from watchmill.operators.graph.cycles import strong_components
+from watchmill.operators.graph.edges import both_ways, simple_edges
 from watchmill.operators.graph.paths import nearest_origins, reachable_sinks
 from watchmill.operators.graph.rank import page_rank
 from watchmill.operators.graph.triangles import triangles

@@ -31,7 +31,9 @@ def test_match_scores_rank_matches_first_and_ignore_held_out_verdicts(spark, sam
     requests = model.table("search_requests")
     verdicts = {request.request_id: request.is_match for request in requests}
     rows = rows_of(learning.learn_match_scores(spark, str(samples / "sf0.01")))
-    matches, others = ([row.match_score for row in rows if verdicts[row.request_id] is label] for label in (True, False))
+    matches, others = (
+        [row.match_score for row in rows if verdicts[row.request_id] is label] for label in (True, False)
+    )
     assert sum(high > low for high, low in product(matches, others)) / len(matches) / len(others) >= 0.88
 
     flipped = [Item(row, is_match=not row.is_match) if row.request_id % 5 == 0 else row for row in requests]
@@ -51,12 +53,15 @@ def test_every_request_outside_training_gets_a_score(spark, odd_dir):
 def test_types_come_from_training_names_alone(spark, tmp_path, held_out_type):
     training = [("BANK", "North Savings")] * 6 + [("COMPANY", "South Mining")] * 7
     entities = {5 * n + 1: entity for n, entity in enumerate(training)}
-    entities |= {5: (held_out_type, "  east  SAVINGS"), 2: ("ORGANIZATION", "Savings"), 3: (None, None), 4: (None, "Other")}
+    entities |= {
+        5: (held_out_type, "  east  SAVINGS"), 2: ("ORGANIZATION", "Savings"), 3: (None, None), 4: (None, "Other")
+    }
     data_dir = write_tables(
         tmp_path,
         entities=[dict(entity_id=key, entity_type=label) for key, (label, _) in entities.items()],
         subject_names=[
-            dict(name_id=key, subject_id=key, subject_type="ENTITY", entity_name=name) for key, (_, name) in entities.items()
+            dict(name_id=key, subject_id=key, subject_type="ENTITY", entity_name=name)
+            for key, (_, name) in entities.items()
         ],
     )
     expected = [(5, True, "BANK"), (2, False, "BANK"), (3, False, "COMPANY"), (4, False, "COMPANY")]

@@ -32,18 +32,24 @@ def test_repeated_links_refresh_dates_but_not_their_pieces(spark, data_dir):
 
 
 def test_quarantined_links(spark, data_dir):
-    assert_rows(link_loads.quarantine_links(spark, data_dir), [link for link in model_of(data_dir).links if link.reason])
+    assert_rows(
+        link_loads.quarantine_links(spark, data_dir), [link for link in model_of(data_dir).links if link.reason]
+    )
 
 
 def test_one_bad_link_fails_its_batch(spark, data_dir, tmp_path):
     expected, table = [], {}
-    for record_id, batch in groupby((link for link in model_of(data_dir).links if link.ordinal), lambda link: link.record_id):
+    for record_id, batch in groupby(
+        (link for link in model_of(data_dir).links if link.ordinal), lambda link: link.record_id
+    ):
         links, before = list(batch), len(table)
         invalid = sum(link.reason is not None for link in links)
         if not invalid:
             table |= {link_key(link): link for link in links}
         inserted = len(table) - before
-        expected.append((record_id, len(links), invalid, not invalid, inserted, 0 if invalid else len(links) - inserted))
+        expected.append(
+            (record_id, len(links), invalid, not invalid, inserted, 0 if invalid else len(links) - inserted)
+        )
     assert_rows(link_loads.commit_link_batches(spark, data_dir, store_dir=str(tmp_path)), expected)
     written = Store(spark, str(tmp_path))["associations"]
     assert_rows(written.drop("association_id", "start_date", "end_date", "last_updated"), table.values())

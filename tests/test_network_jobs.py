@@ -11,8 +11,9 @@ import pytest
 from tests import graph_model
 from tests.feed_model import model_of
 from tests.store_model import fold, full_name, listed
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_tables
 from watchmill import open_tables
+from watchmill.network import subject_graph
 from watchmill.plans import discovery, neighbourhoods, network_analysis
 
 
@@ -30,6 +31,25 @@ def is_ownership(link) -> bool:
     return link.relationship_code == 20 and not link.is_former and link.source_type == "ENTITY"
 
 
+@pytest.mark.parametrize("largest_id", [2**59 - 1, 2**63 - 1], ids=["computed", "ranked"])
+@pytest.mark.parametrize("include_dangling", [False, True])
+def test_node_numbers_keep_order_and_translate_back(spark, tmp_path, largest_id, include_dangling):
+    ids = [-largest_id, -1, 0, 1, largest_id]
+    stored = [(key, kind) for key in ids for kind in ("ENTITY", "PERSON")]
+    ends = sorted([*stored, (-1, "VESSEL"), (1, "person"), (7, "PERSON")])
+    columns = ("source_id", "source_type", "target_id", "target_type")
+    data_dir = write_tables(
+        tmp_path,
+        persons=[dict(person_id=key) for key in ids],
+        entities=[dict(entity_id=key) for key in ids],
+        associations=[dict(zip(columns, one + other)) for one, other in pairwise(ends)],
+    )
+    graph, nodes = subject_graph(open_tables(spark, data_dir), include_dangling), ends if include_dangling else stored
+    assert [(row.subject_id, row.subject_type) for row in graph.nodes.orderBy("node").collect()] == nodes
+    arcs = graph.named(graph.arcs(), source="src", target="dst").select(*columns)
+    assert_rows(arcs, [one + other for one, other in pairwise(ends) if one in nodes and other in nodes])
+
+
 def test_components(spark, data_dir):
     found = graph_model.components(arcs_of(data_dir), nodes_of(data_dir))
     expected = [(*node[::-1], *smallest[::-1], size) for node, smallest, size in found]
@@ -49,13 +69,27 @@ def test_ultimate_owners(spark, data_dir):
     assert_rows(network_analysis.ultimate_owners(spark, data_dir), expected)
 
 
+def test_entities_owned_by_sanctioned_subjects(spark, data_dir):
+    owners, expected = graph_model.successors(arcs_of(data_dir, is_ownership)), []
+    for entity in owners:
+        above = graph_model.distances(owners, entity).items()
+        hops, owner = min(((hops, node) for node, hops in above if node[::-1] in listed(data_dir)), default=(0, None))
+        if hops:
+            expected.append((entity[0], *owner[::-1], hops))
+    assert_rows(network_analysis.owned_by_sanctioned(spark, data_dir), expected)
+
+
 def test_ownership_cycles(spark, data_dir):
-    expected = [(node[0], smallest[0], size) for node, smallest, size in graph_model.rings(arcs_of(data_dir, is_ownership))]
+    expected = [
+        (node[0], smallest[0], size) for node, smallest, size in graph_model.rings(arcs_of(data_dir, is_ownership))
+    ]
     assert_rows(network_analysis.ownership_cycles(spark, data_dir), expected)
 
 
 def test_rank(spark, data_dir):
-    scores = {(row.subject_id, row.subject_type): row.score for row in rows_of(network_analysis.network_rank(spark, data_dir))}
+    scores = {
+        (row.subject_id, row.subject_type): row.score for row in rows_of(network_analysis.network_rank(spark, data_dir))
+    }
     assert scores == pytest.approx(graph_model.page_rank(nodes_of(data_dir), arcs_of(data_dir)), rel=1e-11)
 
 
@@ -99,7 +133,8 @@ def test_suggestions_are_all_pairs_that_reach_the_score(spark, data_dir, min_sco
     for node, around in graph_model.neighbours(edges).items():
         holders["associate", node] = around
     for fact in model.facts("address"):
-        holders["address", fact.country_code, fold(fact.city), fold(fact.address_line)].add((fact.subject_id, fact.subject_type))
+        address = (fact.country_code, fold(fact.city), fold(fact.address_line))
+        holders["address", *address].add((fact.subject_id, fact.subject_type))
     for fact in model.facts("source"):
         holders["source", fact.info_source_id].add((fact.subject_id, fact.subject_type))
     clues = defaultdict(set)

@@ -18,7 +18,9 @@ def table(spark):
 @pytest.fixture
 def skewed(spark):
     """20,000 rows, half of them with key 0."""
-    return spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id % 500) AS key", "string(hash(id)) AS text")
+    return spark.range(0, 20_000, 1, 8).selectExpr(
+        "id", "if(id % 2 = 0, 0, id % 500) AS key", "string(hash(id)) AS text"
+    )
 
 
 def final_plan(frame, capsys) -> str:
@@ -37,8 +39,14 @@ def test_one_per_key_mixes_first_and_last_and_keeps_null_keys_apart(table):
 def test_upsert_refreshes_only_what_it_is_told_to(table):
     stored, delivered = table((1, 1, "a"), (1, 2, "b"), (None, 3, "c")), table((1, 9, None), (None, 8, "x"))
     others = [(None, 3, "c", "kept"), (None, 8, "x", "inserted")]
-    assert_rows(upsert(stored, delivered, ["key"], refresh=["text"]), [(1, 1, None, "updated"), (1, 2, None, "updated"), *others])
-    assert_rows(upsert(stored, delivered, ["key"], nulls_overwrite=False), [(1, 9, "a", "updated"), (1, 9, "b", "updated"), *others])
+    assert_rows(
+        upsert(stored, delivered, ["key"], refresh=["text"]),
+        [(1, 1, None, "updated"), (1, 2, None, "updated"), *others],
+    )
+    assert_rows(
+        upsert(stored, delivered, ["key"], nulls_overwrite=False),
+        [(1, 9, "a", "updated"), (1, 9, "b", "updated"), *others],
+    )
 
 
 def test_conflicting_rows_are_skipped(table):

@@ -38,7 +38,8 @@ def test_the_strictest_level_that_matches_is_reported(spark, tmp_path):
         tmp_path,
         persons=[dict(person_id=n) for n in range(1, 7)],
         subject_names=[
-            dict(name_id=n, subject_id=n, subject_type="PERSON", single_string_name=name) for n, name in enumerate(stored, 1)
+            dict(name_id=n, subject_id=n, subject_type="PERSON", single_string_name=name)
+            for n, name in enumerate(stored, 1)
         ],
         search_requests=[dict(request_id=n, subject_type="PERSON", name_text=text) for n, text in enumerate(asked)] * 2,
     )
@@ -55,7 +56,9 @@ def test_withheld_original_spellings_find_their_subject(spark, samples, tmp_path
         persons=model.table("persons"),
         entities=model.table("entities"),
         subject_names=[Item(name, original_script_name=None) for name in names],
-        search_requests=[Item(name, request_id=key, name_text=name.original_script_name) for key, name in asked.items()],
+        search_requests=[
+            Item(name, request_id=key, name_text=name.original_script_name) for key, name in asked.items()
+        ],
     )
     rows = rows_of(screening.match_names_across_scripts(spark, data_dir))
     right = sum(row.subject_id == asked[row.request_id].subject_id for row in rows)

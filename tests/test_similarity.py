@@ -14,7 +14,9 @@ def misspellings(seed: int, count: int) -> list[str]:
     """Distinct texts of all lengths that lie a few edits from a handful of stems."""
     rng, texts = random.Random(seed), set()
     while len(texts) < count:
-        text = rng.choice(["a", "ab𠀋", "abcabc", "mara dorsen", "north star trading company", "the quick brown fox " * 3])
+        text = rng.choice(
+            ["a", "ab𠀋", "abcabc", "mara dorsen", "north star trading company", "the quick brown fox " * 3]
+        )
         for _ in range(rng.randint(0, 3)):
             place = rng.randint(0, len(text))
             text = text[:place] + rng.choice(["", *"abé𠀋 %"]) + text[place + rng.randint(0, 1) :]
@@ -24,7 +26,9 @@ def misspellings(seed: int, count: int) -> list[str]:
 
 def test_containment(spark):
     texts = misspellings(1, 60)
-    terms = sorted({text[start : start + length] for text in texts[::4] for start in (0, 2) for length in (1, 3, 4, 7, 8, 30)})
+    terms = sorted(
+        {text[start : start + length] for text in texts[::4] for start in (0, 2) for length in (1, 3, 4, 7, 8, 30)}
+    )
     found = containment_join(
         spark.createDataFrame(product("k", terms), "kind string, term string"),
         spark.createDataFrame(product("kx", texts), "kind string, text string"),

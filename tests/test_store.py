@@ -6,7 +6,10 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import assert_rows, rows_of
 from watchmill import Store, open_tables
 from watchmill.loading.resumable import ResumableLoad
-from watchmill.sources.scratch import materialize
+from watchmill.operators.frames import in_parallel
+from watchmill.sources import store as store_module
+from watchmill.sources.filesystem import SharedPath
+from watchmill.sources.scratch import materialize, scratch_scope
 
 
 def persons(spark, *ids):
@@ -51,6 +54,26 @@ def test_a_seeded_store_keeps_the_tables_that_it_did_not_write(spark, odd_dir, t
     assert seed["persons"].count() > 1
 
 
+def test_patches_upsert_and_small_writes_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SMALL_WRITES", 2)
+    store, expected = Store(spark, str(tmp_path)), {}
+    for batch, ids in enumerate([(1, 2, 3), (2, 4), (3, 4), (5,), (2, 5)]):
+        draft = store.draft()
+        draft.write(
+            patch={"persons": persons(spark, *ids).selectExpr("person_id", f"'{batch}' AS profile_notes")},
+            append={"entities": persons(spark, batch).toDF("entity_id")},
+        )
+        draft.commit()
+        expected |= dict.fromkeys(ids, str(batch))
+        assert_rows(Store(spark, str(tmp_path))["persons"].select("person_id", "profile_notes"), expected.items())
+    assert_rows(store["entities"].select("entity_id"), [(batch,) for batch in range(5)])
+    assert (len(store.catalog["persons"].patches), len(store.catalog["entities"].folders)) == (2, 3)
+
+    store.publish({"persons": store["persons"]})
+    assert not store.catalog["persons"].patches
+    assert stored_ids(spark, tmp_path) == sorted(expected)
+
+
 def test_the_size_of_commits_does_not_change_a_load(spark, odd_dir):
     tables, whole, stepwise = open_tables(spark, odd_dir), Store(spark), Store(spark)
     assert ResumableLoad(whole, tables.feed, tables["code_lists"], files_per_commit=100).run() == 1
@@ -63,3 +86,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_a_scope_removes_only_its_own_tables(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [materialize(spark.range(3)), *in_parallel(spark, lambda: materialize(spark.range(3)))]
+        files = [SharedPath(spark, file) for table in inside for file in table.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3

@@ -40,7 +40,9 @@ def test_deliveries_reconcile_and_store_what_was_delivered(spark, data_dir, tmp_
     is_new = f"fact_id > {max(row.fact_id for row in model.table('subject_facts'))}"
     for kind in FACT_FIELDS:
         parts = (kind, "company") if kind == "address" else (kind,)
-        delivered = [Item(subject, **fact) for subject in last.values() for part in parts for fact in subject.get(part, [])]
+        delivered = [
+            Item(subject, **fact) for subject in last.values() for part in parts for fact in subject.get(part, [])
+        ]
         assert_rows(facts(store, kind).where(is_new).drop("fact_id"), delivered)
     citations = facts(store, "source").where(is_new).join(store["information_sources"], "info_source_id")
     assert_rows(
@@ -53,7 +55,9 @@ def test_latest_feeds(spark, data_dir):
     model, expected = model_of(data_dir), []
     files = sorted(model.table("feed_files"), key=lambda file: (-file.modified_at.timestamp(), file.file_name))
     for feed_type in ("full", "delta", "incremental"):
-        named = [file for file in files if feed_type in file.file_name.lower() and file.file_name.lower().endswith(".xml")]
+        named = [
+            file for file in files if feed_type in file.file_name.lower() and file.file_name.lower().endswith(".xml")
+        ]
         file = named[0] if named else Item()
         status = "no_file" if not named else "too_large" if file.size_bytes > 10 * 2**30 else "loaded"
         own = [subject for subject in model.subjects if subject.file_id == file.file_id and status == "loaded"]
@@ -73,7 +77,9 @@ def test_stopped_load_ends_like_an_unbroken_one(spark, data_dir, tmp_path):
         expected.append((file_id, inserted, len(accepted) - inserted, len(own) - len(accepted), len(seen)))
     assert_rows(store_loads.resume_stopped_load(spark, data_dir, store_dir=str(tmp_path)), expected)
     store = Store(spark, str(tmp_path))
-    assert_rows(store["persons"].drop("last_updated"), [row for row in model.last.values() if row.record_tag == "Person"])
+    assert_rows(
+        store["persons"].drop("last_updated"), [row for row in model.last.values() if row.record_tag == "Person"]
+    )
     assert store["rejected_records"].count() == len(model.subjects) - len(model.accepted)
 
 
@@ -104,7 +110,9 @@ def test_cascading_delete(spark, data_dir, tmp_path):
         "subject_names": {row.name_id for row in model.table("subject_names") if subject_of(row) in gone},
         "subject_facts": {row.fact_id for row in model.table("subject_facts") if subject_of(row) in gone},
         "associations": links,
-        "association_details": {row.detail_id for row in model.table("association_details") if row.association_id in links},
+        "association_details": {
+            row.detail_id for row in model.table("association_details") if row.association_id in links
+        },
     }
     result = store_loads.cascade_delete_subjects(spark, data_dir, store_dir=str(tmp_path))
     assert_rows(result, [(table, key) for table, keys in deleted.items() for key in keys])

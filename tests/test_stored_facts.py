@@ -9,7 +9,7 @@ from tests.feed_model import MONTHS, model_of, piece_date, rolled_date, strip, s
 from tests.store_model import covers, listed
 from tests.support import Item, assert_rows, rows_of
 from watchmill import open_tables
-from watchmill.plans import audits, profiles, sanctions, search
+from watchmill.plans import audits, citations, profiles, sanctions
 
 PROFILE_KINDS = "description role date birth_place sanction address document vessel image source".split()
 
@@ -37,7 +37,8 @@ def test_office_holders(spark, data_dir):
         end = bound(role.end_day, role.end_month, role.end_year, (12, 31))
         person = role.subject_type == "PERSON" and model.stored.get(subject_of(role))
         if person and not person.deceased and covers(start, end):
-            occupation, is_listed = model.entry_name("occupation", role.occupation_code), subject_of(role) in listed(data_dir)
+            occupation = model.entry_name("occupation", role.occupation_code)
+            is_listed = subject_of(role) in listed(data_dir)
             expected.append((role.fact_id, role.subject_id, role.title, occupation, start, end, is_listed))
     assert_rows(sanctions.office_holders(spark, data_dir), expected)
 
@@ -47,7 +48,7 @@ def test_source_reach_is_close(spark, data_dir):
     for fact in model_of(data_dir).facts("source"):
         if None not in (fact.subject_id, fact.info_source_id):
             citing[fact.info_source_id].append(subject_of(fact))
-    rows = rows_of(search.approx_source_reach(spark, data_dir))
+    rows = rows_of(citations.approx_source_reach(spark, data_dir))
     assert {row.info_source_id: row.citation_count for row in rows} == {key: len(own) for key, own in citing.items()}
     for row in rows:
         assert row.subject_estimate == pytest.approx(len(set(citing[row.info_source_id])), rel=0.03)
@@ -67,14 +68,19 @@ def test_profiles(spark, data_dir, job, kind):
         fact["occupation_name"] = model.entry_name("occupation", fact.occupation_code)
         fact["source_name"] = sources.get(fact.info_source_id)
         if fact.fact_kind != "source" or fact.source_name:
-            children[subject_of(fact), "addresses" if fact.fact_kind == "address" else f"{fact.fact_kind}s"].append(fact)
+            list_name = "addresses" if fact.fact_kind == "address" else f"{fact.fact_kind}s"
+            children[subject_of(fact), list_name].append(fact)
 
     result = job(spark, data_dir)
-    lists = {field.name: field.dataType.elementType.names for field in result.schema if field.dataType.typeName() == "array"}
+    lists = {
+        field.name: field.dataType.elementType.names for field in result.schema if field.dataType.typeName() == "array"
+    }
     expected = {subject: Item(row, part_no=1) for subject, row in model.stored.items() if subject[0] == kind}
     for subject, row in expected.items():
         for name, fields in lists.items():
-            ordered = sorted(children[subject, name], key=lambda item: (not item.is_primary, item.name_id or item.fact_id))
+            ordered = sorted(
+                children[subject, name], key=lambda item: (not item.is_primary, item.name_id or item.fact_id)
+            )
             row[name] = [{field: item.get(field) for field in fields} for item in ordered]
     assert_rows(result, expected.values())
 

@@ -20,8 +20,9 @@ def test_code_lists(spark, data_dir):
     model = model_of(data_dir)
     stored = {(row.list_name, row.code): row for row in model.table("code_lists")}
     delivered = {(entry.list_name, entry.code): Item(entry) for entry in model.entries if not entry.faults}
+    merged = stored | delivered
     for entry in delivered.values():
-        if entry.list_name == "sanctions_reference" and ("description2", str(entry.parent_code)) not in stored | delivered:
+        if entry.list_name == "sanctions_reference" and ("description2", str(entry.parent_code)) not in merged:
             entry["parent_code"] = None
     assert_rows(table_loads.load_reference_lists(spark, data_dir), upserted(stored, delivered))
 
@@ -29,7 +30,9 @@ def test_code_lists(spark, data_dir):
 @pytest.mark.parametrize(("job", "kind"), [(table_loads.load_persons, "PERSON"), (table_loads.load_entities, "ENTITY")])
 def test_root_tables(spark, data_dir, job, kind):
     model = model_of(data_dir)
-    stored, delivered = ({key: row for key, row in rows.items() if key[0] == kind} for rows in (model.stored, model.last))
+    stored, delivered = (
+        {key: row for key, row in rows.items() if key[0] == kind} for rows in (model.stored, model.last)
+    )
     assert_rows(job(spark, data_dir), upserted(stored, delivered))
 
 
@@ -73,7 +76,9 @@ def test_linking_sources_again_adds_nothing(spark, odd_dir, tmp_path):
 
 def test_replaced_names(spark, data_dir):
     model = model_of(data_dir)
-    kept = [Item(row, stored_id=row.name_id) for row in model.table("subject_names") if subject_of(row) not in model.last]
+    kept = [
+        Item(row, stored_id=row.name_id) for row in model.table("subject_names") if subject_of(row) not in model.last
+    ]
     delivered = [Item(subject, **name) for subject in model.last.values() for name in subject.names]
     assert_rows(table_loads.replace_delivered_names(spark, data_dir), kept + delivered)
 
@@ -115,9 +120,13 @@ def test_simple_dialect(spark, data_dir):
         node = Node(record.root, set())
         if record.record_tag == "person" and (key := node.number("@id", 64)):
             names = dict(first_name=node.text("firstName"), main_name=node.text("lastName"))
-            rows["PERSON", key] = Item(record, person_id=key, event_date=written_date(node.text("dateOfBirth")), **names)
+            rows["PERSON", key] = Item(
+                record, person_id=key, event_date=written_date(node.text("dateOfBirth")), **names
+            )
         elif record.record_tag == "entity" and (key := node.number("@id", 64)):
-            rows["ENTITY", key] = Item(record, entity_id=key, main_name=node.text("name"), notes=node.text("description"))
+            rows["ENTITY", key] = Item(
+                record, entity_id=key, main_name=node.text("name"), notes=node.text("description")
+            )
         elif record.record_tag == "association":
             link = dict(person_id=node.number("personId", 64), entity_id=node.number("entityId", 64))
             link["link_type"] = node.text("type")

@@ -25,6 +25,10 @@ class Value:
     default: str | None = None
     only_in: str | None = None
 
+    @property
+    def is_attribute(self) -> bool:
+        return self.source.startswith("@")
+
 
 @dataclass(frozen=True)
 class Step:
@@ -57,13 +61,24 @@ class Layout:
     groups: tuple[Group, ...] = ()
 
     def narrowed(self, *names: str) -> "Layout":
-        """The same records with only these columns, which spares the parser the rest."""
+        """The same records with only these columns."""
         return replace(
             self,
             values=tuple(value for value in self.values if value.name in names),
             groups=tuple(group for group in self.groups if group.name in names),
         )
 
+    def filtered(self, keep: Callable[[Value], bool]) -> "Layout":
+        """The same records with only some values, at any depth, and the groups that hold any of them."""
+
+        def kept(part: Layout | Step) -> tuple[Value, ...]:
+            return tuple(filter(keep, part.values))
+
+        groups = [
+            replace(group, path=tuple(replace(step, values=kept(step)) for step in group.path)) for group in self.groups
+        ]
+        return replace(self, values=kept(self), groups=tuple(group for group in groups if group.values))
+
 
 def _first(element: str) -> Step:
     return Step(element, repeats=False)

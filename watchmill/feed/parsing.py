@@ -1,79 +1,68 @@
-"""Turn a ``Layout`` into an XML schema, decoded columns and checks."""
+"""Reading records by a ``Layout``: its schema for ``from_xml``, its decoded columns and its checks.
+
+Expressions are cached, because building those of a whole subject takes thousands of calls into the JVM.
+"""
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from watchmill.feed.layout import Group, Layout, Step, Value
-from watchmill.functions.codes import list_code
-from watchmill.functions.text import labels
+from watchmill.feed.rules import Rule
+from watchmill.functions.columns import any_of, labels
 from watchmill.functions.xml import OWN_TEXT, is_sound, parse_xml
-from watchmill.schema import CODED_COLUMNS, FEED_ORDER, TEXT_LIMITS
+from watchmill.operators.frames import with_costly_columns
 
+# The column that holds a record's parsed element while it is decoded.
+_ROOT = "_root"
 # Comments and unknown children cut an element's text into pieces.
 _TEXT_PIECES = ArrayType(StringType())
 _TEXT_ELEMENTS = ArrayType(StructType([StructField(OWN_TEXT, _TEXT_PIECES)]))
 
 
-def parse(records: DataFrame, layout: Layout) -> DataFrame:
-    """The records with the layout's tags, plus ``is_sound`` and the layout's columns. No shuffle."""
-    return (
-        records.where(F.col("record_tag").isin(*layout.tags))
-        .withColumn("_node", parse_xml(F.col("raw_xml"), xml_schema(layout)))
-        .select(*records.columns, _decoded(layout))
-    )
-
+def parse(
+    records: DataFrame, layout: Layout, columns: Collection[str] | None = None, rules: Sequence[Rule] = ()
+) -> DataFrame:
+    """The records with the layout's tags, plus ``is_sound`` and the layout's ``columns`` (all by default).
 
-def once(records: DataFrame) -> DataFrame:
-    """Drop the further copies of records that landed more than once.
-
-    Done after parsing, this shuffles only the columns that are used later instead of the raw XML.
+    With ``rules``, the array ``reasons`` names those that any value of the record breaks. The parser
+    skips whatever is neither wanted nor checked. There is no shuffle, and copies of a record stay.
     """
-    return records.dropDuplicates(FEED_ORDER)
-
-
-def items(records: DataFrame, group: str, *kept: str | Column) -> DataFrame:
-    """One row per item of an array column: the ``kept`` columns, ``ordinal`` from 1, and its fields."""
-    rows = records.select(*kept, F.posexplode(group).alias("ordinal", "_item"))
-    return rows.select(*rows.columns[:-2], (F.col("ordinal") + 1).alias("ordinal"), "_item.*")
-
-
-def judge(parsed: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    """Add ``reasons`` and ``is_accepted``, and keep ``raw_xml`` only for rejected records."""
-    reasons = F.when(F.col("is_sound"), labels(faults)).otherwise(F.array(F.lit("malformed")))
-    accepted = F.size("reasons") == 0
-    return parsed.withColumn("reasons", reasons).withColumns(
-        {"is_accepted": accepted, "raw_xml": F.when(~accepted, F.col("raw_xml"))}
-    )
-
+    wanted = layout if columns is None else layout.narrowed(*columns)
+    checked = {rule: layout.filtered(rule.applies_to) for rule in rules}
+    decoded = [_is_sound(), *_root_values(wanted.values), *map(_group_items, wanted.groups)]
+    if rules:
+        decoded.append(labels({rule.reason: _breaks(rule, part) for rule, part in checked.items()}).alias("reasons"))
+    element = parse_xml(F.col("raw_xml"), xml_schema(wanted, *checked.values()))
+    own = records.where(F.col("record_tag").isin(*layout.tags))
+    return with_costly_columns(own.withColumn(_ROOT, element), *decoded).drop(_ROOT)
 
-def rejects(judged: DataFrame) -> DataFrame:
-    """The judged records that are not accepted, as rows for ``rejected_records``."""
-    subject = ["subject_id"] if "subject_id" in judged.columns else []
-    return once(judged.where("NOT is_accepted")).select(*FEED_ORDER, "record_tag", *subject, "reasons", "raw_xml")
 
-
-def xml_schema(layout: Layout) -> StructType:
-    """The schema for ``from_xml``. Every child is an array, since any element may come twice."""
-    return _element_schema(layout.values, [group.path for group in layout.groups])
+def xml_schema(*layouts: Layout) -> StructType:
+    """The ``from_xml`` schema that covers the layouts. Every child is an array, since any may come twice."""
+    values = [value for layout in layouts for value in layout.values]
+    return _element_schema(values, [group.path for layout in layouts for group in layout.groups])
 
 
 def _element_schema(values: Sequence[Value], paths: Sequence[Sequence[Step]]) -> StructType:
     fields = {}
-    for source in (value.source for value in values):
-        text = _TEXT_PIECES if source == OWN_TEXT else _TEXT_ELEMENTS
-        fields[source] = StringType() if source.startswith("@") else text
-    for step, *rest in paths:
-        fields[step.element] = ArrayType(_element_schema(step.values, [rest] if rest else []))
+    for value in values:
+        text = _TEXT_PIECES if value.source == OWN_TEXT else _TEXT_ELEMENTS
+        fields[value.source] = StringType() if value.is_attribute else text
+    for child in dict.fromkeys(path[0].element for path in paths):
+        through_child = [path for path in paths if path[0].element == child]
+        child_values = [value for path in through_child for value in path[0].values]
+        fields[child] = ArrayType(_element_schema(child_values, [path[1:] for path in through_child if path[1:]]))
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
-def _only_in(tag: str | None, column: Column) -> Column:
-    return F.when(_has_tag(tag), column) if tag else column
+@functools.cache
+def _is_sound() -> Column:
+    return is_sound(F.col("raw_xml"), F.col(_ROOT)).alias("is_sound")
 
 
 @functools.cache
@@ -81,86 +70,76 @@ def _has_tag(tag: str) -> Column:
     return F.col("record_tag") == tag
 
 
-def _read(node: Column, value: Value) -> Column:
-    text = node[value.source]
-    if not value.source.startswith("@"):
-        text = F.array_join(text if value.source == OWN_TEXT else F.get(text, 0)[OWN_TEXT], "")
-    column = value.read(text)
-    return _only_in(value.only_in, F.coalesce(column, F.lit(value.default)) if value.default else column)
+def _only_in(tag: str | None, column: Column) -> Column:
+    return F.when(_has_tag(tag), column) if tag else column
 
 
-def _read_all(node: Column, values: Sequence[Value]) -> list[Column]:
-    choices = defaultdict(list)
-    for value in values:
-        choices[value.name].append(_read(node, value))
-    return [(F.coalesce(*columns) if columns[1:] else columns[0]).alias(name) for name, columns in choices.items()]
+def _text(element: Column, value: Value) -> Column:
+    """The value as it stands in the XML."""
+    found = element[value.source]
+    if value.is_attribute:
+        return found
+    return F.array_join(found if value.source == OWN_TEXT else F.get(found, 0)[OWN_TEXT], "")
 
 
-def _collect(node: Column, path: Sequence[Step], outer: list[Column]) -> Column:
-    """The items below ``node``, each starting with the ``outer`` values; null if there are none."""
-    step, *rest = path
+def _decode(element: Column, values: Sequence[Value]) -> list[Column]:
+    """One column per name. Values share a name where each tag keeps that column in a different place."""
+    choices = defaultdict(list)
+    for value in values:
+        column = value.read(_text(element, value))
+        if value.default:
+            column = F.coalesce(column, F.lit(value.default))
+        choices[value.name].append(_only_in(value.only_in, column))
+    return [(F.coalesce(*found) if len(found) > 1 else found[0]).alias(name) for name, found in choices.items()]
 
-    def below(child: Column) -> Column:
-        values = outer + _read_all(child, step.values)
-        return F.coalesce(_collect(child, rest, values), F.array()) if rest else F.struct(*values)
 
-    if not step.repeats:
-        return _collect(F.get(node[step.element], 0), rest, outer)
-    found = F.transform(node[step.element], below)
-    return F.flatten(found) if rest else found
+@functools.cache
+def _root_values(values: tuple[Value, ...]) -> list[Column]:
+    return _decode(F.col(_ROOT), values)
 
 
 @functools.cache
-def _decoded(layout: Layout) -> Column:
-    node = F.col("_node")
-    groups = [
-        F.coalesce(_only_in(group.only_in, _collect(node, group.path, [])), F.array()).alias(group.name)
-        for group in layout.groups
-    ]
-    record = F.struct(is_sound(F.col("raw_xml"), node).alias("is_sound"), *_read_all(node, layout.values), *groups)
-    # Spark copies a projection into every filter above it, parse and all. It cannot copy a generator.
-    return F.inline(F.array(record))
+def _group_items(group: Group) -> Column:
+    found = _only_in(group.only_in, _items_below(F.col(_ROOT), group.path, []))
+    return F.coalesce(found, F.array()).alias(group.name)
+
 
+def _items_below(element: Column, path: Sequence[Step], outer: list[Column]) -> Column:
+    """The items along ``path``, each starting with the ``outer`` values; null if there are none."""
+    step, *rest = path
+    if not step.repeats:
+        return _items_below(F.get(element[step.element], 0), rest, outer)
 
-def _anywhere(layout: Layout, applies: Callable[[Value], bool], test: Callable[[Value, Column], Column]) -> Column:
-    """Whether ``test`` holds for any value of a parsed record that it applies to."""
+    def of_child(child: Column) -> Column:
+        values = outer + _decode(child, step.values)
+        return F.coalesce(_items_below(child, rest, values), F.array()) if rest else F.struct(*values)
 
-    def any_of(conditions: list[Column]) -> Column:
-        return functools.reduce(lambda either, other: either | other, conditions)
+    found = F.transform(element[step.element], of_child)
+    return F.flatten(found) if rest else found
 
-    def in_items(group: Group) -> Column:
-        values = list(filter(applies, group.values))
-        return F.exists(group.name, lambda item: any_of([test(value, item[value.name]) for value in values]))
 
-    own = [_only_in(value.only_in, test(value, F.col(value.name))) for value in filter(applies, layout.values)]
-    return any_of(own + [in_items(group) for group in layout.groups if any(map(applies, group.values))])
+@functools.lru_cache(maxsize=16)
+def _breaks(rule: Rule, layout: Layout) -> Column:
+    """Whether any value of the layout breaks the rule; null counts as no."""
+    root = F.col(_ROOT)
+    in_groups = [_only_in(group.only_in, _breaks_below(rule, root, group.path)) for group in layout.groups]
+    return any_of(_tests(rule, root, layout.values) + in_groups)
 
 
-@functools.cache
-def lacks_required(layout: Layout) -> Column:
-    """Whether a required value of a parsed record is null."""
-    return _anywhere(layout, lambda value: value.required, lambda value, column: column.isNull())
+def _tests(rule: Rule, element: Column, values: Sequence[Value]) -> list[Column]:
+    return [_only_in(value.only_in, rule.is_broken(value, _text(element, value))) for value in values]
 
 
-@functools.cache
-def exceeds_limit(layout: Layout) -> Column:
-    """Whether a text of a parsed record is too long for its column."""
-    return _anywhere(
-        layout, lambda value: value.name in TEXT_LIMITS, lambda value, text: F.length(text) > TEXT_LIMITS[value.name]
-    )
+def _breaks_below(rule: Rule, element: Column, path: Sequence[Step]) -> Column:
+    step, *rest = path
+    if not step.repeats:
+        return _breaks_below(rule, F.get(element[step.element], 0), rest)
 
+    def in_child(child: Column) -> Column:
+        tests = _tests(rule, child, step.values)
+        if any(inner.values for inner in rest):
+            tests.append(_breaks_below(rule, child, rest))
+        # An element without its inner element gives no item, so its own values do not count.
+        return child[rest[0].element].isNotNull() & any_of(tests) if rest else any_of(tests)
 
-@functools.cache
-def cited_codes(layout: Layout) -> Column:
-    """Every non-null code in the groups of a parsed record, as an array of (list_name, code)."""
-
-    def cited(group: Group, column: str) -> Column:
-        list_name = CODED_COLUMNS[column]
-        return F.transform(
-            F.array_compact(F.col(f"{group.name}.{column}")),
-            lambda code: F.struct(F.lit(list_name).alias("list_name"), list_code(list_name, code).alias("code")),
-        )
-
-    return F.concat(
-        *[cited(group, value.name) for group in layout.groups for value in group.values if value.name in CODED_COLUMNS]
-    )
+    return F.exists(element[step.element], in_child)

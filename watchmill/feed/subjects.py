@@ -1,73 +1,100 @@
 """Person and Entity records. A record is accepted whole, with all its names and facts, or not at all."""
 
-import json
-from collections import defaultdict
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.feed.layout import SUBJECTS, Layout
-from watchmill.feed.parsing import cited_codes, exceeds_limit, judge, lacks_required, once, parse
-from watchmill.functions.text import is_true
+from watchmill.feed.layout import SUBJECTS
+from watchmill.feed.parsing import parse
+from watchmill.feed.rules import MISSING_VALUE, TOO_LONG, judge, unknown_code
+from watchmill.functions.codes import list_code
+from watchmill.functions.columns import is_true, let, recode
 from watchmill.operators.joins import lacking_key, mark_key
 from watchmill.operators.merge import one_per_key
-from watchmill.schema import FEED_ORDER, SUBJECT
+from watchmill.schema import CODED_COLUMNS, ENTITY, FEED_ORDER, PERSON, SUBJECT
+from watchmill.sources.scratch import materialize
+
+SUBJECT_TAGS = {PERSON: "Person", ENTITY: "Entity"}
+# What a record says about its subject besides the id: the columns of its root row, and its names and facts.
+ROOT_COLUMNS = [value.name for value in SUBJECTS.values if value.name != "subject_id"]
+ALL_COLUMNS = [*ROOT_COLUMNS, *[group.name for group in SUBJECTS.groups]]
 
 # Code lists of up to this many entries travel inside the plan; larger ones are joined.
 MAX_INLINE_CODES = 20_000
 
 
-def parse_subjects(records: DataFrame, layout: Layout = SUBJECTS) -> DataFrame:
-    """The Person and Entity records, decoded but not checked."""
-    return parse(records, layout).withColumn("subject_type", F.upper("record_tag"))
+def _typed(records: DataFrame) -> DataFrame:
+    types = {tag: subject_type for subject_type, tag in SUBJECT_TAGS.items()}
+    return records.withColumn("subject_type", recode(F.col("record_tag"), types))
+
+
+def parse_subjects(records: DataFrame, columns: Collection[str] = ALL_COLUMNS) -> DataFrame:
+    """The Person and Entity records with their subject and ``columns``, decoded but not checked."""
+    return parse(_typed(records), SUBJECTS, ["subject_id", *columns])
 
 
-def check_subjects(records: DataFrame, code_lists: DataFrame, max_inline_codes: int = MAX_INLINE_CODES) -> DataFrame:
-    """Parse the Person and Entity records and add ``reasons`` and ``is_accepted``.
+def check_subjects(
+    records: DataFrame,
+    code_lists: DataFrame,
+    columns: Collection[str] = (),
+    *,
+    one_name_per_type: bool = False,
+    max_inline_codes: int = MAX_INLINE_CODES,
+) -> DataFrame:
+    """The Person and Entity records with their subject, ``columns``, ``reasons`` and ``is_accepted``.
 
-    The reasons are malformed, missing_id, missing_value, too_long and unknown_code. Copies of a
-    record stay, so that this needs no shuffle; apply ``once`` wherever they would be counted.
+    The whole record is checked, whichever columns are asked for. The reasons are malformed,
+    missing_id, missing_value, too_long, unknown_code and, with ``one_name_per_type``,
+    repeated_name_type. Copies of a record stay, so that this needs no shuffle.
     """
-    parsed = _mark_unknown_codes(parse_subjects(records), code_lists, max_inline_codes)
-    faults = {
-        "missing_id": F.col("subject_id").isNull(),
-        "missing_value": lacks_required(SUBJECTS),
-        "too_long": exceeds_limit(SUBJECTS),
-        "unknown_code": F.col("_unknown_code"),
-    }
-    trusted_id = F.when(F.col("is_sound"), F.col("subject_id"))
-    return judge(parsed, faults).withColumn("subject_id", trusted_id).drop("_unknown_code")
-
-
-def _mark_unknown_codes(parsed: DataFrame, code_lists: DataFrame, max_inline_codes: int) -> DataFrame:
+    faults = {"missing_id": F.col("subject_id").isNull()}
+    wanted = ["subject_id", *columns]
+    if one_name_per_type:
+        faults["repeated_name_type"] = F.array_contains(repeats_type(F.col("names")), True)
+        wanted.append("names")
+
     entries = code_lists.select("list_name", "code").take(max_inline_codes + 1)
-    if len(entries) > max_inline_codes:
-        cited = parsed.select(*FEED_ORDER, F.inline(cited_codes(SUBJECTS)))
-        faulty = lacking_key(cited, code_lists, ["list_name", "code"]).select(*FEED_ORDER).distinct()
-        return mark_key(parsed, faulty, FEED_ORDER, "_unknown_code")
-
-    codes = defaultdict(list)
-    for list_name, code in sorted(entries):
-        codes[list_name].append(code)
-    known = F.from_json(F.lit(json.dumps(codes)), "map<string, array<string>>")
-    unknown = F.exists(
-        cited_codes(SUBJECTS), lambda cited: ~is_true(F.array_contains(known[cited["list_name"]], cited["code"]))
+    if len(entries) <= max_inline_codes:
+        parsed = parse(_typed(records), SUBJECTS, wanted, [MISSING_VALUE, TOO_LONG, unknown_code(frozenset(entries))])
+    else:
+        parsed = _join_codes(parse(_typed(records), SUBJECTS, rules=[MISSING_VALUE, TOO_LONG]), code_lists)
+    return judge(parsed, faults).withColumn("subject_id", F.when(F.col("is_sound"), F.col("subject_id")))
+
+
+def _join_codes(parsed: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Add the reason unknown_code to fully decoded records, by a join with lists of any size."""
+
+    def codes_in(group: str, column: str) -> Column:
+        list_name = CODED_COLUMNS[column]
+        return F.transform(
+            F.array_compact(f"{group}.{column}"),
+            lambda code: F.struct(F.lit(list_name).alias("list_name"), list_code(list_name, code).alias("code")),
+        )
+
+    coded = [(group, value) for group in SUBJECTS.groups for value in group.values if value.name in CODED_COLUMNS]
+    cited = F.concat(*[codes_in(group.name, value.name) for group, value in coded])
+    parsed = materialize(parsed)
+    unknown = lacking_key(parsed.select(*FEED_ORDER, F.inline(cited)), code_lists, ["list_name", "code"])
+    marked = mark_key(parsed, unknown.select(*FEED_ORDER).distinct(), FEED_ORDER, "_cites_unknown")
+    reasons = F.when(F.col("_cites_unknown"), F.array_append("reasons", "unknown_code")).otherwise(F.col("reasons"))
+    return marked.withColumn("reasons", reasons).drop("_cites_unknown")
+
+
+def repeats_type(names: Column) -> Column:
+    """For each of a record's names, whether an earlier one has the same non-null type."""
+    return let(
+        names["name_type"],
+        lambda types: F.transform(types, lambda name_type, index: is_true(F.array_position(types, name_type) <= index)),
     )
-    return parsed.withColumn("_unknown_code", unknown)
-
-
-def without_children(checked: DataFrame) -> DataFrame:
-    """Checked records without their names and facts, for loads of the root tables alone."""
-    return checked.drop(*[group.name for group in SUBJECTS.groups])
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The accepted records, each once."""
-    return once(checked.where("is_accepted"))
+def without_repeated_types(names: Column) -> Column:
+    """A record's names with only the first of each type."""
+    return let(repeats_type(names), lambda repeats: F.filter(names, lambda _, index: ~repeats[index]))
 
 
-def last_records(checked: DataFrame, *columns: str) -> DataFrame:
-    """Each subject's last accepted record in feed order, with the given columns or with all content."""
-    content = columns or [part.name for part in SUBJECTS.values + SUBJECTS.groups if part.name not in SUBJECT]
-    records = checked.where("is_accepted").select(*SUBJECT, *FEED_ORDER, *content)
+def last_records(checked: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Each subject's last accepted record in feed order, with its ``columns``."""
+    records = checked.where("is_accepted").select(*SUBJECT, *FEED_ORDER, *columns)
     return one_per_key(records, SUBJECT, FEED_ORDER, nulls_match=True)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from watchmill.functions.columns import is_true, let
 from watchmill.functions.text import strip
 
 MONTHS = "January February March April May June July August September October November December".split()
@@ -21,23 +22,19 @@ def _word_array(items: list[str]) -> Column:
 
 
 def _named_month(text: Column, names: list[str]) -> Column:
-    place = F.array_position(_word_array([name.lower() for name in names]), F.lower(text))
-    return F.nullifzero(place).cast("int")
+    """The place of the text among the names, ignoring case; 0 if it is none of them."""
+    return F.array_position(_word_array([name.lower() for name in names]), F.lower(text)).cast("int")
 
 
 def _short_month(text: Column) -> Column:
     return _named_month(text, [name[:3] for name in MONTHS])
 
 
-def _is_digits(text: Column) -> Column:
-    return text.rlike(r"^[0-9]+\z")
-
-
 def month_number(text: Column) -> Column:
     """1 to 12 from digits or from a full or three-letter English name; anything else is null."""
     month = strip(text)
     digits = F.when(month.rlike(r"^0*([1-9]|1[0-2])\z"), month.try_cast("int"))
-    return F.coalesce(_short_month(month), digits, _named_month(month, MONTHS))
+    return F.nullifzero(F.greatest(digits, _short_month(month), _named_month(month, MONTHS)))
 
 
 def month_name(number: Column, short: bool = False) -> Column:
@@ -46,6 +43,18 @@ def month_name(number: Column, short: bool = False) -> Column:
     return F.substring(name, 1, 3) if short else name
 
 
+def _first_day_of(months: Column) -> Column:
+    """The day number of the month that lies so many months after ``_CYCLE_START``."""
+    # Whole cycles are counted apart, so that no number is large enough to overflow a date function.
+    within_cycle = F.add_months(F.lit(_CYCLE_START), F.pmod(months, _CYCLE_MONTHS).cast("int"))
+    return F.floor(months / _CYCLE_MONTHS) * _CYCLE_DAYS + F.unix_date(within_cycle)
+
+
+def _date_of(day_number: Column) -> Column:
+    in_range = day_number.between((date.min - _EPOCH).days, (date.max - _EPOCH).days)
+    return F.date_from_unix_date(F.when(in_range, day_number).cast("int"))
+
+
 def rolled_date(day: Column, month: Column, year: Column) -> Column:
     """The date of three numbers, where overflow rolls on: 31 February 2021 is 3 March.
 
@@ -53,43 +62,45 @@ def rolled_date(day: Column, month: Column, year: Column) -> Column:
     or a non-zero year, or if it falls outside the years 1 to 9999.
     """
     full_year = F.when(year.between(1, 99), year + 1900).when(year != 0, year).cast("bigint")
-    months = (full_year - _CYCLE_START.year) * 12 + month - 1
-    # Whole cycles are counted apart, so that no piece is large enough to overflow a date function.
-    first_day = F.add_months(F.lit(_CYCLE_START), F.pmod(months, _CYCLE_MONTHS).cast("int"))
-    cycles = F.floor(months / _CYCLE_MONTHS)
-    days = cycles * _CYCLE_DAYS + F.unix_date(first_day) + F.when(day != 0, day).otherwise(1) - 1
-    in_range = days.between((date.min - _EPOCH).days, (date.max - _EPOCH).days)
-    return F.date_from_unix_date(F.when(in_range, days).cast("int"))
+    first_day = let((full_year - _CYCLE_START.year) * 12 + month - 1, _first_day_of)
+    return let(first_day + F.when(day != 0, day).otherwise(1) - 1, _date_of)
 
 
 def piece_date(day: Column, month: Column, year: Column) -> Column:
     """``rolled_date`` for a cleaned month text: digits or a three-letter name, else January."""
-    number = F.when(_is_digits(month), month.try_cast("int")).when(
-        month.isNotNull(), F.coalesce(_short_month(month), F.lit(1))
-    )
-    return rolled_date(day, number, year)
+    named = F.when(month.isNotNull(), F.greatest(_short_month(month), F.lit(1)))
+    return rolled_date(day, F.when(month.rlike(r"^[0-9]+\z"), month.try_cast("int")).otherwise(named), year)
+
+
+def complete_date(day: Column, month: Column, year: Column) -> Column:
+    """``piece_date``, but null without a day."""
+    return F.when(day != 0, piece_date(day, month, year))
 
 
-def pieces(prefix: str) -> tuple[Column, Column, Column]:
-    """The columns ``<prefix>_day``, ``<prefix>_month`` and ``<prefix>_year``."""
-    return F.col(f"{prefix}_day"), F.col(f"{prefix}_month"), F.col(f"{prefix}_year")
+def pieces(prefix: str, struct: Column | None = None) -> list[Column]:
+    """The columns ``<prefix>_day``, ``<prefix>_month`` and ``<prefix>_year``, or these fields of ``struct``."""
+    names = [f"{prefix}_{piece}" for piece in ("day", "month", "year")]
+    return [F.col(name) if struct is None else struct[name] for name in names]
 
 
-def period_dates() -> dict[str, Column]:
-    """``start_date`` and ``end_date`` from a row's start and end pieces, for ``withColumns``."""
-    return {f"{side}_date": piece_date(*pieces(side)) for side in ("start", "end")}
+def period_dates(struct: Column | None = None) -> dict[str, Column]:
+    """``start_date`` and ``end_date`` from the start and end pieces of a row, or of ``struct``."""
+    return {f"{side}_date": piece_date(*pieces(side, struct)) for side in ("start", "end")}
 
 
 def written_date(text: Column) -> Column:
     """A real day written as 2025-03-01 or 01-Mar-2025, else null."""
-    day = strip(text)
-    iso = day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z")
-    named = day.rlike(r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z")
-    return F.when(iso, F.try_to_date(day)).when(named, F.try_to_date(day, "dd-MMM-yyyy"))
+
+    def read(day: Column) -> Column:
+        iso = day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z")
+        named = day.rlike(r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z")
+        return F.when(iso, F.try_to_date(day)).when(named, F.try_to_date(day, "dd-MMM-yyyy"))
+
+    return let(strip(text), read)
 
 
 def covers(day: date) -> Column:
     """Whether a row's ``start_date`` to ``end_date`` includes ``day``. A null bound is open."""
     not_started = F.col("start_date") > F.lit(day)
     ended = F.col("end_date") < F.lit(day)
-    return ~(not_started | ended).eqNullSafe(True)
+    return ~is_true(not_started | ended)

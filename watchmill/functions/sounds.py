@@ -7,7 +7,12 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchmill.functions.text import word_bag
+from watchmill.functions.columns import let
+from watchmill.functions.text import sorted_words
+
+MATCH_LEVELS = ["words", "letters", "sound", "consonants"]
+# Fewer consonants than this say too little about a name.
+_MIN_CONSONANTS = 4
 
 # Letters and the Latin letter closest to each in sound.
 _ALPHABETS = (
@@ -42,21 +47,31 @@ def latin(text: Column) -> Column:
     return F.translate(F.lower(text), "".join(letters) + _SILENT, "".join(letters.values()))
 
 
-def _sounds(text: Column) -> Column:
-    """Latin text with like-sounding letters made one. H and letters of unknown sound are left out."""
-    spelled = F.regexp_replace(F.replace(latin(text), F.lit("ph"), F.lit("f")), r"h|[\p{L}\p{M}&&[^a-z]]", "")
-    return F.translate(spelled, "cqzxwyj", "kkssvii")
+def match_keys(text: Column) -> Column:
+    """The name's key at each of ``MATCH_LEVELS``; empty where it has none. No key depends on word order.
+
+    * words: the lower-cased words as written.
+    * letters: the words in Latin letters without accents.
+    * sound: equal for names that sound alike, such as "Philipp Kowalski" and "Ковальски Филип".
+    * consonants: the sound without vowels and with l as r, which is about what survives a spelling in kana.
+    """
 
+    def keys(letters: Column, sounds: Column) -> Column:
+        consonants = let(_without_doubles(F.translate(sounds, "laeiou", "r")), _if_telling)
+        return F.array(sorted_words(text), sorted_words(letters), _without_doubles(sounds), consonants)
 
-def _key(letters: Column) -> Column:
-    return word_bag(F.regexp_replace(letters, r"([a-z])\1++", "$1"))
+    return let(latin(text), lambda letters: let(_sounds(letters), lambda sounds: keys(letters, sounds)))
+
+
+def _sounds(letters: Column) -> Column:
+    """Latin text with like-sounding letters made one. H and letters of unknown sound are left out."""
+    spelled = F.regexp_replace(F.replace(letters, F.lit("ph"), F.lit("f")), r"h|[\p{L}\p{M}&&[^a-z]]", "")
+    return F.translate(spelled, "cqzxwyj", "kkssvii")
 
 
-def sound_key(text: Column) -> Column:
-    """Equal for names that sound alike, in any word order: "Philipp Kowalski" and "Ковальски Филип"."""
-    return _key(_sounds(text))
+def _without_doubles(letters: Column) -> Column:
+    return sorted_words(F.regexp_replace(letters, r"([a-z])\1++", "$1"))
 
 
-def consonant_key(text: Column) -> Column:
-    """``sound_key`` without vowels and with l as r, which is about what survives a spelling in kana."""
-    return _key(F.translate(_sounds(text), "laeiou", "r"))
+def _if_telling(consonants: Column) -> Column:
+    return F.when(F.length(F.replace(consonants, F.lit(" "))) >= _MIN_CONSONANTS, consonants).otherwise("")

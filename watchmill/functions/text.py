@@ -7,18 +7,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
-_SPACES = f"[{WHITE_SPACE}]"
+
+
+def has_text(text: Column) -> Column:
+    """Whether the text holds anything but white space; null for null."""
+    return text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def strip(text: Column) -> Column:
     """Drop white space from both ends. Empty text becomes null."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(has_text(text), F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean(text: Column) -> Column:
     """Like ``strip``, and make each inner run of white space one space."""
-    stripped = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.when(stripped != "", F.regexp_replace(stripped, f"{_SPACES}{{2,}}|[\t\r\n]", " "))
+    return F.when(has_text(text), F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")))
 
 
 def fold(text: Column) -> Column:
@@ -31,9 +34,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def sorted_words(text: Column) -> Column:
+    """The ``words`` in sorted order, joined by spaces."""
+    return F.array_join(F.sort_array(words(text)), " ")
+
+
 def word_bag(text: Column) -> Column:
     """A key that texts share if they have the same words in any order. Null without words."""
-    return F.nullif(F.array_join(F.sort_array(words(text)), " "), F.lit(""))
+    return F.nullif(sorted_words(text), F.lit(""))
 
 
 def char_grams(text: Column, width: int) -> Column:
@@ -49,7 +57,7 @@ def contains_term(text: Column, term: str) -> Column:
 
 
 def _leading_number(text: Column) -> Column:
-    return F.regexp_extract(text, f"^{_SPACES}*([+-]?0*[1-9][0-9]*)", 1)
+    return F.regexp_extract(text, f"^[{WHITE_SPACE}]*([+-]?0*[1-9][0-9]*)", 1)
 
 
 def leading_int(text: Column) -> Column:
@@ -67,26 +75,6 @@ def plain_int(text: Column) -> Column:
     return F.when(text.rlike(r"^(0|-?[1-9][0-9]*)\z"), text.try_cast("int"))
 
 
-def is_true(condition: Column) -> Column:
-    """The condition with null read as false."""
-    return condition.eqNullSafe(True)
-
-
 def flag(text: Column) -> Column:
     """True only for the word "true"; never null."""
     return F.btrim(text, F.lit(WHITE_SPACE)).eqNullSafe("true")
-
-
-def labels(conditions: dict[str, Column]) -> Column:
-    """The names of the conditions that hold, as an array in the given order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
-
-
-def first_label(conditions: dict[str, Column]) -> Column:
-    """The name of the first condition that holds, else null."""
-    return F.coalesce(*[F.when(holds, name) for name, holds in conditions.items()])
-
-
-def translate_word(word: Column, meanings: dict) -> Column:
-    """The value that ``meanings`` gives for ``word``, else null."""
-    return F.try_element_at(F.create_map(*[F.lit(part) for pair in meanings.items() for part in pair]), word)

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from watchmill.functions.columns import is_true, let
+
 OWN_TEXT = "#text"
 _ERROR = "#error"
 _ANY_CHILD = "#any"
@@ -18,8 +20,8 @@ _OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A start tag whose first matching end tag is the end of the text.
-_CLOSED_AT_END = r"""^<([^\s/>]++)(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+>[^<]*+(?:<(?!/\1)[^<]*+)*+</\1>\z"""
+# The first tag of a text up to its closing "/>" or ">". Captures the name.
+_FIRST_TAG = r"""^<([^\s/>!?]++)(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
 # Captures the name of a start tag; comments, CDATA and instructions match without a capture.
 _START_TAG = r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>|([^\s/>]+))"
 
@@ -36,23 +38,35 @@ def is_sound(raw: Column, parsed: Column | None = None) -> Column:
     not plainly end there is parsed again inside a wrapper, where leftovers show up.
     """
     parsed = parse_xml(raw, StructType()) if parsed is None else parsed
+    return (
+        F.when(raw.isNull() | parsed[_ERROR].isNotNull(), False)
+        .when(_ends_at_first_end_tag(raw) | raw.rlike(rf"{_FIRST_TAG}/>\z"), True)
+        .otherwise(is_true(_is_only_child_of_wrapper(raw)))
+    )
+
+
+def _ends_at_first_end_tag(raw: Column) -> Column:
+    def ends_there(name: Column) -> Column:
+        before = F.call_function("substring_index", raw, F.concat(F.lit("</"), name), F.lit(1))
+        return F.octet_length(raw) - F.octet_length(before) == F.octet_length(name) + len("</>")
+
+    return let(F.regexp_extract(raw, f"{_FIRST_TAG}>", 1), lambda name: (name != "") & ends_there(name))
+
+
+def _is_only_child_of_wrapper(raw: Column) -> Column:
+    # The wrapper is named after the text's checksum, so that no end tag inside the text can close it.
     wrapper = F.concat(F.lit("w"), F.crc32(raw.cast("binary")).cast("string"))
     content = StructType([StructField(name, ArrayType(StringType())) for name in (_ANY_CHILD, OWN_TEXT)])
-    wrapped = parse_xml(F.format_string("<%1$s>%2$s</%1$s>", wrapper, raw), content)
-    stands_alone = F.exists(
-        F.array(wrapped),
+    return let(
+        parse_xml(F.format_string("<%1$s>%2$s</%1$s>", wrapper, raw), content),
         lambda node: node[_ERROR].isNull() & node[OWN_TEXT].isNull() & (F.size(node[_ANY_CHILD]) == 1),
     )
-    return (
-        F.when(raw.isNull() | parsed[_ERROR].isNotNull(), False)
-        .when(raw.rlike(_CLOSED_AT_END), True)
-        .otherwise(stands_alone.eqNullSafe(True))
-    )
 
 
 def attribute(raw: Column, name: str) -> Column:
-    """One attribute of the outer element, decoded."""
-    return parse_xml(raw, StructType([StructField(f"@{name}", StringType())]))[f"@{name}"]
+    """One attribute of a well-formed element, decoded. Only its start tag is parsed."""
+    start_tag = F.concat(F.regexp_extract(raw, _FIRST_TAG, 0), F.lit("/>"))
+    return parse_xml(start_tag, StructType([StructField(f"@{name}", StringType())]))[f"@{name}"]
 
 
 def element_names(raw: Column) -> Column:

@@ -1,39 +1,41 @@
-"""What each stored table becomes when a delivery is merged into it. Nothing here is published."""
+"""What each stored table becomes when a delivery is merged into it. Nothing here is published.
+
+Every merge returns the whole table with an ``outcome`` for each row: inserted, updated or kept.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.feed.links import LINK_ORDER
-from watchmill.feed.parsing import items
-from watchmill.feed.subjects import accepted
+from watchmill.feed.records import accepted, items
 from watchmill.functions.dates import period_dates
-from watchmill.functions.text import plain_int
 from watchmill.operators.frames import union_all
-from watchmill.operators.joins import lacking_key, lookup, mark_key
-from watchmill.operators.merge import highest_id, one_per_key, upsert, with_new_ids
-from watchmill.operators.ordering import in_sequence
-from watchmill.schema import FACT_FIELDS, FEED_ORDER, NATURAL_KEYS, PERIOD_PIECES, ROOTS, SUBJECT, TABLES, row_id
-from watchmill.views import of_type
+from watchmill.operators.joins import lookup, mark_key
+from watchmill.operators.merge import INSERTED, KEPT, highest_id, one_per_key, upsert, with_new_ids
+from watchmill.operators.ordering import in_order
+from watchmill.schema import (
+    FACT_FIELDS,
+    FACT_LISTS,
+    FEED_ORDER,
+    LINK_ORDER,
+    NATURAL_KEYS,
+    PERIOD_PIECES,
+    ROOTS,
+    SUBJECT,
+    TABLES,
+    row_id,
+)
+from watchmill.sources.scratch import materialize
+from watchmill.views import numbered_entries, of_type
 
 DATED_LINK_TABLES = {"PublicFigure": "public_figure_links", "SpecialEntity": "special_entity_links"}
 DATED_LINK_KEY = ["owner_id", "associate_id", "associate_type", "relationship_code"]
 # What a repeated link refreshes.
 LINK_STATE = ["is_former", "start_date", "end_date"]
 
-# The groups of a parsed record that are stored just as they are, and the fact kind of each.
-_PLAIN_FACTS = {
-    "descriptions": "description",
-    "roles": "role",
-    "dates": "date",
-    "birth_places": "birth_place",
-    "company_details": "address",
-    "addresses": "address",
-    "documents": "document",
-    "images": "image",
-    "vessels": "vessel",
-}
+# The kind of fact that each group of a parsed record is stored as. Sources are cited by id instead.
+_FACT_GROUPS = {FACT_LISTS[kind]: kind for kind in FACT_FIELDS} | {"company_details": "address"}
 
 
 def load_time() -> Column:
@@ -41,34 +43,28 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def root_columns(*subject_types: str) -> list[str]:
-    """The delivered columns of the root tables of these subject types."""
-    return list(dict.fromkeys(name for kind in subject_types for name in TABLES[ROOTS[kind][0]].names[1:-1]))
-
-
 def merge_code_lists(stored: DataFrame, entries: DataFrame) -> DataFrame:
     """Upsert the accepted list entries. A sanctions list loses a category that the result lacks."""
-    key = ["list_name", "code"]
-    entries = entries.where("is_accepted").select(*TABLES["code_lists"].names, *FEED_ORDER)
-    categories = (
-        union_all([stored, entries])
-        .where("list_name = 'description2'")
-        .select(plain_int(F.col("code")).alias("parent_code"))
-        .distinct()
-    )
+    key, columns = ["list_name", "code"], TABLES["code_lists"].names
+    entries = entries.where("is_accepted").select(*columns, *FEED_ORDER)
+    categories = numbered_entries(union_all([stored, entries]), "description2", "parent_code").distinct()
     delivered = mark_key(one_per_key(entries, key, FEED_ORDER), categories, ["parent_code"], "_has_parent")
     keeps_parent = F.col("_has_parent") | (F.col("list_name") != "sanctions_reference")
     delivered = delivered.withColumn("parent_code", F.when(keeps_parent, F.col("parent_code")))
-    return upsert(stored, delivered.select(*TABLES["code_lists"].names), key)
+    return upsert(stored, delivered.select(*columns), key)
+
+
+def root_rows(last: DataFrame, subject_type: str, loaded_at: Column) -> DataFrame:
+    """The persons or the entities among ``last``, which holds one record per subject, as rows of their table."""
+    table, key = ROOTS[subject_type]
+    stamped = of_type(last, subject_type).withColumns({key: F.col("subject_id"), "last_updated": loaded_at})
+    return stamped.select(*TABLES[table].names)
 
 
 def merge_roots(stored: DataFrame, last: DataFrame, subject_type: str, loaded_at: Column) -> DataFrame:
-    """Upsert the persons or the entities among ``last``, which holds one record per subject."""
+    """Upsert the persons or the entities among ``last``."""
     _, key = ROOTS[subject_type]
-    delivered = of_type(last, subject_type).select(
-        F.col("subject_id").alias(key), *root_columns(subject_type), loaded_at.alias("last_updated")
-    )
-    return upsert(stored, delivered, [key])
+    return upsert(stored, root_rows(last, subject_type, loaded_at), [key])
 
 
 def source_mentions(checked: DataFrame) -> DataFrame:
@@ -83,21 +79,19 @@ def merge_sources(stored: DataFrame, mentions: DataFrame) -> DataFrame:
     """
     place = F.struct(*FEED_ORDER, "ordinal")
     details = ["source_description", "source_url"]
-    delivered = mentions.groupBy("source_name").agg(
-        *[F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in details],
-        F.count("*").alias("mentions"),
-        F.min(place).alias("_first"),
+    delivered = materialize(
+        mentions.groupBy("source_name").agg(
+            *[F.max_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in details],
+            F.count("*").alias("mentions"),
+            F.min(place).alias("first_mention"),
+        )
     )
-    merged = upsert(
-        stored.withColumn("mentions", F.lit(0).cast("bigint")),
-        delivered,
-        ["source_name"],
-        refresh=[*details, "mentions"],
-        nulls_overwrite=False,
-    )
-    new = in_sequence(merged.where("outcome = 'inserted'"), [], ["_first"])
+    unmentioned = stored.withColumn("mentions", F.lit(0).cast("bigint"))
+    merged = upsert(unmentioned, delivered, ["source_name"], refresh=[*details, "mentions"], nulls_overwrite=False)
+    is_new = F.col("outcome") == INSERTED
+    new = in_order(merged.where(is_new), ["first_mention"])
     new = new.withColumn("info_source_id", highest_id(stored, "info_source_id") + F.col("row_no"))
-    return union_all([merged.where("outcome != 'inserted'"), new]).select(*stored.columns, "mentions", "outcome")
+    return union_all([merged.where(~is_new), new]).select(*stored.columns, "mentions", "outcome")
 
 
 def source_ids(sources: DataFrame) -> DataFrame:
@@ -111,44 +105,57 @@ def source_facts(citations: DataFrame, sources: DataFrame) -> DataFrame:
     return cited.select(*SUBJECT, F.lit("source").alias("fact_kind"), "info_source_id")
 
 
-def name_rows(last: DataFrame) -> DataFrame:
+def name_rows(records: DataFrame) -> DataFrame:
     """The names of these records as ``subject_names`` rows, with their ``record_id``."""
-    return last.select(*SUBJECT, "record_id", F.inline("names"))
+    return records.select(*SUBJECT, "record_id", F.inline("names"))
 
 
-def fact_rows(last: DataFrame, sources: DataFrame) -> DataFrame:
+def fact_rows(records: DataFrame, sources: DataFrame) -> DataFrame:
     """The facts of these records as ``subject_facts`` rows, citing each source name once."""
-    plain = [
-        last.selectExpr(*SUBJECT, f"'{kind}' AS fact_kind", f"explode({group}) AS {kind}_fact")
-        for group, kind in _PLAIN_FACTS.items()
-    ]
-    sanctions = last.select(*SUBJECT, F.inline("sanctions")).withColumns(period_dates())
-    sanctions = sanctions.select(
-        *SUBJECT, F.lit("sanction").alias("fact_kind"), F.struct(*FACT_FIELDS["sanction"].names).alias("sanction_fact")
-    )
-    citations = last.select(*SUBJECT, F.explode(F.array_distinct("sources.source_name")).alias("source_name"))
-    return union_all([*plain, sanctions, source_facts(citations, sources)])
+    dated = records.withColumn("sanctions", F.transform("sanctions", _dated_sanction))
+    facts = F.concat(*[_as_facts(group, kind) for group, kind in _FACT_GROUPS.items()])
+    citations = records.select(*SUBJECT, F.explode(F.array_distinct("sources.source_name")).alias("source_name"))
+    return union_all([dated.select(*SUBJECT, F.inline(facts)), source_facts(citations, sources)])
+
+
+def _dated_sanction(sanction: Column) -> Column:
+    dates = period_dates(sanction)
+    return F.struct(*[dates.get(name, sanction[name]).alias(name) for name in FACT_FIELDS["sanction"].names])
+
+
+def _as_facts(group: str, kind: str) -> Column:
+    """A group's items in the shape that all facts share: each in the column of its kind, the others null."""
+    columns = ", ".join(f"{'item' if other == kind else 'NULL'} AS {other}_fact" for other in FACT_FIELDS)
+    return F.expr(f"transform({group}, item -> struct('{kind}' AS fact_kind, {columns}))")
 
 
-def replace_children(table: str, stored: DataFrame, parents: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Names or facts after the ``parents`` lose their stored rows and the delivered ones get new ids."""
-    return union_all([lacking_key(stored, parents, SUBJECT), with_new_ids(delivered, row_id(table), stored)])
+def merge_children(table: str, stored: DataFrame, delivered: DataFrame, replaced: DataFrame | None) -> DataFrame:
+    """Names or facts after the ``replaced`` subjects lose their stored rows and the delivered rows get new ids."""
+    kept = stored if replaced is None else lookup(stored, replaced.select(*SUBJECT), SUBJECT, "left_anti")
+    new = with_new_ids(delivered, row_id(table), stored)
+    return union_all([kept.withColumn("outcome", F.lit(KEPT)), new.withColumn("outcome", F.lit(INSERTED))])
 
 
-def merge_associations(stored: DataFrame, links: DataFrame, loaded_at: Column) -> DataFrame:
+def merge_associations(
+    stored: DataFrame, links: DataFrame, loaded_at: Column, null_codes_match: bool = False
+) -> DataFrame:
     """Upsert valid links. This table takes no dates from the feed; the dated link tables do."""
     key = NATURAL_KEYS["associations"]
+    delivered = links.select(*key, "is_former", *LINK_ORDER)
+    delivered = one_per_key(delivered, key, LINK_ORDER, nulls_match=null_codes_match).drop(*LINK_ORDER)
     no_date = F.lit(None).cast("date")
-    delivered = one_per_key(links.select(*key, "is_former", *LINK_ORDER), key, LINK_ORDER).drop(*LINK_ORDER)
     delivered = delivered.withColumns({"start_date": no_date, "end_date": no_date, "last_updated": loaded_at})
-    return with_new_ids(upsert(stored, delivered, key), "association_id", stored)
+    return with_new_ids(upsert(stored, delivered, key, nulls_match=null_codes_match), "association_id", stored)
 
 
-def merge_dated_links(stored: DataFrame, links: DataFrame, record_tag: str, loaded_at: Column) -> DataFrame:
+def merge_dated_links(
+    stored: DataFrame, links: DataFrame, record_tag: str, loaded_at: Column, null_codes_match: bool = False
+) -> DataFrame:
     """Upsert the valid links of one tag. A repeat refreshes flag and dates, never the date pieces."""
-    own = links.where(F.col("record_tag") == record_tag).withColumns(period_dates())
-    own = own.withColumnsRenamed({"source_id": "owner_id", "target_id": "associate_id", "target_type": "associate_type"})
+    ends = {"source_id": "owner_id", "target_id": "associate_id", "target_type": "associate_type"}
+    own = links.where(F.col("record_tag") == record_tag).withColumns(period_dates()).withColumnsRenamed(ends)
     own = own.select(*DATED_LINK_KEY, *LINK_STATE, *PERIOD_PIECES, *LINK_ORDER)
-    delivered = one_per_key(own, DATED_LINK_KEY, LINK_ORDER, from_first=PERIOD_PIECES)
+    delivered = one_per_key(own, DATED_LINK_KEY, LINK_ORDER, from_first=PERIOD_PIECES, nulls_match=null_codes_match)
     delivered = delivered.drop(*LINK_ORDER).withColumn("created_at", loaded_at)
-    return with_new_ids(upsert(stored, delivered, DATED_LINK_KEY, refresh=LINK_STATE), "link_id", stored)
+    merged = upsert(stored, delivered, DATED_LINK_KEY, refresh=LINK_STATE, nulls_match=null_codes_match)
+    return with_new_ids(merged, "link_id", stored)

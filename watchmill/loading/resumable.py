@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.feed.parsing import once, rejects
-from watchmill.feed.subjects import check_subjects, last_records
-from watchmill.loading.merges import load_time, merge_roots, root_columns
-from watchmill.operators.frames import union_all
-from watchmill.schema import ROOTS, SUBJECT
-from watchmill.sources.scratch import materialize
+from watchmill.feed.records import once, rejected
+from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects, last_records
+from watchmill.loading.merges import load_time, merge_roots
+from watchmill.operators.frames import one_row_each, spread, union_all
+from watchmill.schema import FEED_ORDER, ROOTS, SUBJECT
+from watchmill.sources.scratch import materialize, scratch_scope
 from watchmill.sources.store import Draft, Store
 from watchmill.views import subjects
 
@@ -31,32 +31,35 @@ class ResumableLoad:
     def run(self) -> int:
         """Load all files that are not in the ledger yet. Returns the number of commits."""
         commits = 0
-        while draft := self.write_next():
-            draft.commit()
+        while files := self.next_files():
+            self.write(files).commit()
             commits += 1
         return commits
 
-    def write_next(self) -> Draft | None:
-        """Write the next files without committing them. None if no file is left."""
+    def next_files(self) -> list[int]:
+        """The ids of the files for the next commit; none once all are loaded."""
         waiting = self.records.select("file_id").distinct().join(self.store["load_ledger"], "file_id", "left_anti")
-        files = [row.file_id for row in waiting.orderBy("file_id").take(self.files_per_commit)]
-        if not files:
-            return None
-        checked = materialize(check_subjects(self.records.where(F.col("file_id").isin(files)), self.code_lists))
-        last, loaded_at = last_records(checked, *root_columns(*ROOTS)), load_time()
-        draft = self.store.draft()
-        draft.write(
-            {table: merge_roots(self.store[table], last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
-            append={"load_ledger": self._ledger_rows(files, checked), "rejected_records": rejects(checked)},
-        )
+        return [row.file_id for row in waiting.orderBy("file_id").take(self.files_per_commit)]
+
+    def write(self, files: list[int]) -> Draft:
+        """Write these files' rows and ledger entries without committing them."""
+        store, draft, loaded_at = self.store, self.store.draft(), load_time()
+        records = spread(self.records.where(F.col("file_id").isin(files)), *FEED_ORDER)
+        with scratch_scope(store.spark):
+            checked = materialize(once(check_subjects(records, self.code_lists, ROOT_COLUMNS)))
+            last = last_records(checked, ROOT_COLUMNS)
+            draft.write(
+                {table: merge_roots(store[table], last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
+                append={"load_ledger": self._ledger_rows(files, checked), "rejected_records": rejected(checked)},
+            )
         return draft
 
     def _ledger_rows(self, files: list[int], checked: DataFrame) -> DataFrame:
         stored = subjects(self.store)
         first_files = checked.where("is_accepted").groupBy(*SUBJECT).agg(F.min("file_id").alias("file_id"))
         events = [
-            self.store.spark.range(1).select(F.explode(F.lit(files).cast("array<bigint>")).alias("file_id")),
-            once(checked).select("file_id", "is_accepted"),
+            one_row_each(self.store.spark, "file_id", files),
+            checked.select("file_id", "is_accepted"),
             first_files.join(stored, SUBJECT, "left_anti").select("file_id", F.lit(True).alias("is_new")),
         ]
         inserted = F.count("is_new")

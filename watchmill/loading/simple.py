@@ -1,15 +1,19 @@
 """Loading the simple dialect: <person>, <entity> and <association> records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.feed.layout import SIMPLE
-from watchmill.feed.parsing import judge, lacks_required, parse, rejects
+from watchmill.feed.parsing import parse
+from watchmill.feed.records import rejected
+from watchmill.feed.rules import MISSING_VALUE, judge
 from watchmill.operators.frames import union_all, union_labelled
 from watchmill.operators.joins import mark_key
 from watchmill.operators.merge import one_per_key
 from watchmill.schema import FEED_ORDER, ROOTS
-from watchmill.sources.scratch import materialize
+from watchmill.sources.scratch import materialize, scratch_scope
 from watchmill.sources.store import Store
 
 # Table and key of each record tag.
@@ -18,6 +22,8 @@ SIMPLE_TABLES = {
     "entity": ("simple_entities", ["entity_id"]),
     "association": ("simple_associations", ["person_id", "entity_id", "link_type"]),
 }
+# The only values that this dialect requires are ids.
+_MISSING_ID = replace(MISSING_VALUE, reason="missing_id")
 
 
 def load_simple_records(store: Store, records: DataFrame) -> DataFrame:
@@ -25,17 +31,19 @@ def load_simple_records(store: Store, records: DataFrame) -> DataFrame:
 
     An association is rejected unless its person and its entity are each stored or delivered.
     """
-    checked = materialize(_check(store, materialize(parse(records, SIMPLE))))
-    merged = {table: _merge(store, checked, tag) for tag, (table, _) in SIMPLE_TABLES.items()}
-    written = store.publish(merged, append={"rejected_records": rejects(checked)})
+    with scratch_scope(store.spark):
+        checked = materialize(_check_ends(store, materialize(parse(records, SIMPLE, rules=[_MISSING_ID]))))
+        merged = {table: _merge(store, checked, tag) for tag, (table, _) in SIMPLE_TABLES.items()}
+        written = store.publish(merged, append={"rejected_records": rejected(checked)})
     return union_labelled("record_tag", {tag: written[table] for tag, (table, _) in SIMPLE_TABLES.items()})
 
 
-def _check(store: Store, parsed: DataFrame) -> DataFrame:
-    marked, faults = parsed, {"missing_id": lacks_required(SIMPLE)}
+def _check_ends(store: Store, parsed: DataFrame) -> DataFrame:
+    marked, faults = parsed, {}
     for subject_type, (root_table, key) in ROOTS.items():
         tag = subject_type.lower()
-        stored = [store[table] for table in (root_table, SIMPLE_TABLES[tag][0]) if table in store]
+        own_table, _ = SIMPLE_TABLES[tag]
+        stored = [store[table] for table in (root_table, own_table) if table in store]
         delivered = parsed.where(F.col("is_sound") & (F.col("record_tag") == tag))
         known = union_all(rows.select(key) for rows in (*stored, delivered)).distinct()
         marked = mark_key(marked, known, [key], f"{tag}_is_known")

@@ -1,4 +1,10 @@
-"""The stored subjects and their associations as a graph of node numbers."""
+"""The stored subjects and their associations as a graph of node numbers.
+
+The graph operators shuffle and compare one bigint instead of a type and an id. Node numbers sort
+as their subjects do: by id, then by type.
+"""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,41 +15,96 @@ from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables
 from watchmill.views import as_end, subjects
 
+# Dangling links may bear any word as their type. Up to this many words fit beside an id.
+_MAX_PACKED_TYPES = 16
+_MAX_PACKED_ID = 2**63 // _MAX_PACKED_TYPES - 1
 
-class SubjectGraph:
-    """Gives every stored subject one bigint ``node``, in the order of id and then type.
 
-    The graph operators shuffle and compare that number instead of a type and an id. With
-    ``include_dangling``, the ends of associations that are not stored are nodes as well.
-    """
+class SubjectGraph(ABC):
+    """Translates between subjects and their numbers. ``nodes`` has each subject with its ``node``."""
 
-    def __init__(self, tables: Tables, include_dangling: bool = False):
-        self._links = tables["associations"]
-        members = subjects(tables)
-        if include_dangling:
-            members = members.union(self._links.select(*SOURCE)).union(self._links.select(*TARGET)).distinct()
-        ordered = members.orderBy("subject_id", "subject_type")
-        self.nodes = materialize(ordered.withColumn("node", F.monotonically_increasing_id()))
+    def __init__(self, links: DataFrame, nodes: DataFrame):
+        self._links = links
+        self.nodes = nodes
+
+    @abstractmethod
+    def _encode(self, rows: DataFrame, end: str, column: str) -> DataFrame:
+        """The rows whose ``<end>_type`` and ``<end>_id`` name a node, with its number in ``column``."""
+
+    @abstractmethod
+    def _decode(self, rows: DataFrame, end: str, column: str) -> DataFrame:
+        """The rows with ``<end>_type`` and ``<end>_id`` of the node in ``column``."""
 
     def arcs(self, condition: Column | str = "true", self_links: bool = False) -> DataFrame:
         """``src`` and ``dst`` of the associations between nodes that meet ``condition``, repeats included."""
-        links = self._links.where(condition)
-        links = links.join(as_end(self.nodes, "source").withColumnRenamed("node", "src"), SOURCE)
-        links = links.join(as_end(self.nodes, "target").withColumnRenamed("node", "dst"), TARGET)
+        links = self._encode(self._encode(self._links.where(condition), "source", "src"), "target", "dst")
         return (links if self_links else links.where("src != dst")).select("src", "dst")
 
     def numbered(self, rows: DataFrame) -> DataFrame:
-        """The rows about stored subjects, with ``node`` in place of the subject's type and id."""
-        return rows.join(self.nodes, SUBJECT).drop(*SUBJECT)
+        """The rows about nodes, with ``node`` in place of the subject's type and id."""
+        return self._encode(rows, "subject", "node").drop(*SUBJECT)
 
     def named(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Turn node numbers back: ``owner="dst"`` replaces ``dst`` by ``owner_type`` and ``owner_id``."""
-        for prefix, column in columns.items():
-            rows = lookup(rows, as_end(self.nodes, prefix).withColumnRenamed("node", column), [column], "inner").drop(column)
+        for end, column in columns.items():
+            rows = self._decode(rows, end, column).drop(column)
         return rows
 
     def grouped(self, components: DataFrame, name: str) -> DataFrame:
         """Every subject with ``<name>_type``, ``_id`` and ``_size``; one in no component stands alone."""
-        members = lookup(self.nodes, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
+        members = self.nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         size = F.coalesce("size", F.lit(1)).alias(f"{name}_size")
         return self.named(members, **{name: "component"}).select(*SUBJECT, f"{name}_type", f"{name}_id", size)
+
+
+def subject_graph(tables: Tables, include_dangling: bool = False) -> SubjectGraph:
+    """The graph of the stored subjects. With ``include_dangling``, link ends that are not stored are nodes too."""
+    links, members = tables["associations"], subjects(tables)
+    if include_dangling:
+        members = members.union(links.select(*SOURCE)).union(links.select(*TARGET))
+    fits = F.bool_and(F.col("subject_id").between(-_MAX_PACKED_ID, _MAX_PACKED_ID))
+    types = dict(members.groupBy("subject_type").agg(fits).take(_MAX_PACKED_TYPES + 1))
+    if include_dangling:
+        members = members.distinct()
+    if 0 < len(types) <= _MAX_PACKED_TYPES and all(types.values()):
+        return _PackedGraph(links, members, sorted(types), has_all_ends=include_dangling)
+    return _RankedGraph(links, members)
+
+
+class _PackedGraph(SubjectGraph):
+    """The number is computed from id and type, so that translating takes no join."""
+
+    def __init__(self, links: DataFrame, members: DataFrame, types: list[str], has_all_ends: bool):
+        self._types = types
+        self._has_all_ends = has_all_ends
+        super().__init__(links, members.withColumn("node", self._number("subject")))
+
+    def _number(self, end: str) -> Column:
+        place = F.coalesce(*[F.when(F.col(f"{end}_type") == word, n) for n, word in enumerate(self._types)])
+        key = F.col(f"{end}_id")
+        return F.when(key.between(-_MAX_PACKED_ID, _MAX_PACKED_ID), key) * len(self._types) + place
+
+    def _encode(self, rows: DataFrame, end: str, column: str) -> DataFrame:
+        rows = rows.withColumn(column, self._number(end))
+        if self._has_all_ends and end != "subject":
+            return rows
+        return rows.join(self.nodes.select(F.col("node").alias(column)), column, "left_semi")
+
+    def _decode(self, rows: DataFrame, end: str, column: str) -> DataFrame:
+        place = F.pmod(column, len(self._types))
+        key = F.call_function("div", F.col(column) - place, F.lit(len(self._types)))
+        return rows.withColumns({f"{end}_type": F.get(F.lit(self._types), place.cast("int")), f"{end}_id": key})
+
+
+class _RankedGraph(SubjectGraph):
+    """The number is the subject's place in a distributed sort, for ids that leave no room for a type."""
+
+    def __init__(self, links: DataFrame, members: DataFrame):
+        ordered = members.orderBy("subject_id", "subject_type")
+        super().__init__(links, materialize(ordered.withColumn("node", F.monotonically_increasing_id())))
+
+    def _encode(self, rows: DataFrame, end: str, column: str) -> DataFrame:
+        return rows.join(as_end(self.nodes, end).withColumnRenamed("node", column), [f"{end}_type", f"{end}_id"])
+
+    def _decode(self, rows: DataFrame, end: str, column: str) -> DataFrame:
+        return lookup(rows, as_end(self.nodes, end).withColumnRenamed("node", column), [column], "inner")

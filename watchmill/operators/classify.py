@@ -1,17 +1,25 @@
-"""Naive Bayes as joins and counts, so that neither the vocabulary nor the labels need fit on one machine."""
+"""Classifiers whose results do not depend on how the rows are partitioned."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.joins import lookup
+from watchmill.sources.scratch import materialize
 
 # Weights are whole numbers, so that equal examples get equal sums in any order.
 _SCALE = 1_000_000
+# Coefficients are cut to this many decimals, so that the order of additions cannot show in a score.
+_DECIMALS = 6
 
 
 def classify(training: DataFrame, others: DataFrame, tokens: DataFrame, key: str, smoothing: float = 10.0) -> DataFrame:
     """``others`` with the ``predicted`` label, which is null only if ``training`` is empty.
 
+    This is naive Bayes as joins and counts, so the vocabulary need not fit on one machine.
     ``training`` has ``key`` and ``label``, and ``tokens`` has each distinct ``token`` of each key.
     Every token is taken to have been seen ``smoothing`` more times, with the labels at their usual
     shares, so that a rare token counts for little. Without a known token, the commonest label wins.
@@ -30,3 +38,20 @@ def classify(training: DataFrame, others: DataFrame, tokens: DataFrame, key: str
     score = F.log("prior") + F.col("weight") / _SCALE
     winners = scores.groupBy(key).agg(F.max(F.struct(score, "label"))["label"].alias("predicted"))
     return others.join(winners, key)
+
+
+def fit_logistic(training: DataFrame, features: Sequence[str]) -> Column:
+    """The fitted probability that ``label`` is 1, as an expression over the feature columns.
+
+    Without examples of both labels it is the smoothed share of label 1.
+    """
+    # Equal examples become one weighted row, so each iteration of the fit reads little.
+    patterns = materialize(training.groupBy("label", *features).count())
+    counts = dict(patterns.groupBy("label").sum("count").take(2))
+    if len(counts) < 2:
+        return F.lit((counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2))
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns)
+    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=20).fit(vectors)
+    intercept, *weights = [round(float(weight), _DECIMALS) for weight in (model.intercept, *model.coefficients)]
+    log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,21 +1,25 @@
 """Shaping, combining and running whole DataFrames."""
 
-from collections.abc import Callable, Iterable
+import contextvars
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# With this many files for each core, the scan alone keeps all cores evenly busy.
+_FILES_PER_CORE = 2
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Missing columns are null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def union_labelled(label: str, frames: dict[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """``union_all`` with a first column, ``label``, that holds each frame's key."""
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
@@ -35,14 +39,37 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select(), schema).limit(0)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores ahead of heavy work, unless they lie in enough files already."""
+def one_row_each(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """A frame of a few given values, such as placeholders that make a group show up in a count."""
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(column))
+
+
+def with_costly_columns(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add named columns that are computed once per row, at this point of the plan.
+
+    Spark copies a projection into every later filter on it and pushes that filter towards the scan.
+    It does neither with a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of work that is heavy for its bytes, which Spark would leave to too few tasks."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a scan's rows among all cores by ``keys``, unless they lie in enough files already."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < _FILES_PER_CORE * cores else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [action.result() for action in running]

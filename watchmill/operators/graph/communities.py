@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import union_all
-from watchmill.operators.graph.components import at_both_ends, both_ways, connected_components
-from watchmill.operators.graph.triangles import degrees, triangles
+from watchmill.operators.graph.components import connected_components
+from watchmill.operators.graph.edges import at_both_ends, both_ways, degrees
+from watchmill.operators.graph.triangles import triangles
 from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
@@ -17,7 +18,7 @@ def communities(edges: DataFrame, passes: int = 6, resolution: float = 0.01) ->
     """Each ``node`` of a community of two or more, with its ``component`` (its smallest node) and ``size``.
 
     ``edges`` is a written simple graph. An edge weighs as much as the neighbourhoods of its ends
-    overlap, from 0 to 1, so links inside a family count for much and links to a hub for little. In
+    overlap, so links inside a family count for much and links to a hub for little. In
     each pass every node joins the community to which it has most weight, less ``resolution`` for
     each member. That price keeps communities dense, however large the graph. A community that ends
     up in several pieces is split into them.
@@ -31,11 +32,12 @@ def communities(edges: DataFrame, passes: int = 6, resolution: float = 0.01) ->
 
 
 def _overlaps(edges: DataFrame) -> DataFrame:
-    """Each edge with the cosine similarity of its ends' closed neighbourhoods as its ``weight``."""
+    """Each edge with its ``weight``: its two ends and their shared neighbours, relative to the ends' degrees."""
     sides = triangles(edges).selectExpr("stack(3, a, b, b, c, a, c) AS (one, other)")
     shared = sides.selectExpr("least(one, other) AS src", "greatest(one, other) AS dst").unionByName(edges)
     counted = at_both_ends(shared.groupBy("src", "dst").count(), degrees(edges))
-    return counted.selectExpr("src", "dst", f"bigint({_SCALE} * (count + 1) / sqrt(src_degree) / sqrt(dst_degree)) AS weight")
+    overlap = (F.col("count") + 1) / F.sqrt("src_degree") / F.sqrt("dst_degree")
+    return counted.select("src", "dst", (overlap * _SCALE).cast("bigint").alias("weight"))
 
 
 def _move(arcs: DataFrame, labels: DataFrame, price: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.graph import remnants
+from watchmill.operators.graph.edges import at_both_ends, simple_edges
 from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
@@ -16,25 +17,6 @@ REMNANT_ARCS = 200_000
 LEADERS = "node bigint, leader bigint"
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge as an arc in each direction, with its other columns."""
-    others = [name for name in edges.columns if name not in ("src", "dst")]
-    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
-
-
-def simple_edges(arcs: DataFrame) -> DataFrame:
-    """Each pair of different nodes once, the smaller as ``src``."""
-    return arcs.where("src != dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-
-
-def at_both_ends(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The arcs between ``nodes``, with each further node column as ``src_<name>`` and ``dst_<name>``."""
-    for end in ("src", "dst"):
-        named = nodes.toDF(*[end if name == "node" else f"{end}_{name}" for name in nodes.columns])
-        arcs = lookup(arcs, named, [end], "inner")
-    return arcs
-
-
 def connected_components(edges: DataFrame, remnant_arcs: int = REMNANT_ARCS) -> DataFrame:
     """Every ``node`` that has an edge, with its ``component`` (its smallest node) and that one's ``size``."""
     return name_groups(_contract(edges, remnant_arcs))
@@ -53,9 +35,9 @@ def _contract(edges: DataFrame, remnant_arcs: int) -> DataFrame:
     removes a constant share of the nodes whatever the graph's shape, so a chain of n links takes
     about log n passes. What is left is finished in a task once it is no larger than a remnant.
     """
-    edges, merges = edges.select("src", "dst"), []
+    edges, ends, merges = edges.select("src", "dst"), F.array("src", "dst"), []
     while True:
-        choices = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, other)")
+        choices = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
         lowest = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("leader"))))
         merged = at_both_ends(edges, merges[-1]).selectExpr("src_leader AS src", "dst_leader AS dst")

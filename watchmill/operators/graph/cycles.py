@@ -1,13 +1,15 @@
 """Strongly connected components by trimming and colouring (Orzan, 2004)."""
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import in_parallel, union_all
 from watchmill.operators.graph import remnants
-from watchmill.operators.graph.components import LEADERS, REMNANT_ARCS, at_both_ends, name_groups, split_remnants
+from watchmill.operators.graph.components import LEADERS, REMNANT_ARCS, name_groups, split_remnants
+from watchmill.operators.graph.edges import at_both_ends, reversed_arcs
 from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
@@ -31,11 +33,8 @@ def strong_components(arcs: DataFrame, remnant_arcs: int = REMNANT_ARCS) -> Data
         if large is None:
             return name_groups(materialize(union_all(members))).where("size > 1")
 
-        ancestors, descendants = in_parallel(
-            spark,
-            lambda: _lowest_ancestors(large, attempt),
-            lambda: _lowest_ancestors(large.selectExpr("dst AS src", "src AS dst"), attempt),
-        )
+        searches = [partial(_lowest_ancestors, direction, attempt) for direction in (large, reversed_arcs(large))]
+        ancestors, descendants = in_parallel(spark, *searches)
         colours = ancestors.toDF("node", "above").join(descendants.toDF("node", "below"), "node")
         members.append(colours.where("above = below").selectExpr("node", "above AS leader"))
         arcs = at_both_ends(large, colours.where("above != below"))

@@ -18,15 +18,12 @@ def nearest_origins(arcs: DataFrame, origins: DataFrame, remnant_arcs: int = REM
     are finished inside tasks and the search goes on in the large ones, to split them again later.
     """
     frontier = materialize(origins.select("node", F.col("node").alias("origin")))
-    found = [frontier.withColumn("hops", F.lit(0))]
-    visited, hops, width, next_split = [frontier], 0, 0, 1
-    while True:
-        offers = lookup(arcs, frontier.toDF("src", "origin"), ["src"], "inner")
-        offers = offers.select(F.col("dst").alias("node"), "origin", F.lit(True).alias("is_new"))
-        best = union_all([offers, union_all(visited).withColumn("is_new", F.lit(False))]).groupBy("node")
-        best = best.agg(F.min("origin").alias("origin"), F.bool_and("is_new").alias("is_new"))
-        frontier = materialize(best.where("is_new").drop("is_new"))
-        hops, earlier_width, width = hops + 1, width, frontier.count()
+    found, visited = [frontier.withColumn("hops", F.lit(0))], [frontier]
+    hops, width, next_split = 0, 0, 1
+    while arcs is not None:
+        frontier = materialize(_next_frontier(arcs, frontier, union_all(visited)))
+        hops += 1
+        earlier_width, width = width, frontier.count()
         if not width:
             break
         visited.append(frontier)
@@ -34,18 +31,30 @@ def nearest_origins(arcs: DataFrame, origins: DataFrame, remnant_arcs: int = REM
         if width <= earlier_width and hops >= next_split:
             finished, arcs = _finish_remnants(arcs, frontier, union_all(visited), remnant_arcs)
             found.append(finished.withColumn("hops", (F.col("hops") + hops).cast("int")))
-            if arcs is None:
-                break
+            # The arcs that are left lead to no node visited so far.
             visited, next_split = [frontier], 2 * hops
     return union_all(found)
 
 
+def _next_frontier(arcs: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
+    offers = lookup(arcs, frontier.toDF("src", "origin"), ["src"], "inner")
+    offers = offers.select(F.col("dst").alias("node"), "origin", F.lit(True).alias("is_new"))
+    return (
+        union_all([offers, visited.withColumn("is_new", F.lit(False))])
+        .groupBy("node")
+        .agg(F.min("origin").alias("origin"), F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _finish_remnants(
     arcs: DataFrame, frontier: DataFrame, visited: DataFrame, remnant_arcs: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Search the small unvisited pieces to their end. Also returns the arcs into the large ones."""
     ahead = lookup(arcs, visited.select(F.col("node").alias("dst")), ["dst"], "left_anti")
     ahead = lookup(ahead, frontier.toDF("src", "origin"), ["src"])
+    # A null would turn the column into floats in pandas, which cannot hold every node number.
     ahead = materialize(ahead.withColumns({"is_entry": F.col("origin").isNotNull(), "origin": F.zeroifnull("origin")}))
     small, large = split_remnants(ahead, ahead.where("NOT is_entry"), remnant_arcs)
     finished = small.groupBy("bundle").applyInPandas(remnants.nearest, "node bigint, origin bigint, hops bigint")
@@ -55,30 +64,34 @@ def _finish_remnants(
 def reachable_sinks(arcs: DataFrame) -> DataFrame:
     """Each ``src`` with every sink ``dst`` that it leads to, and the fewest ``hops``. A sink has no arcs.
 
-    In each pass a node inherits the sinks that its successors know. It also skips any successor
-    that has only one way on, so chains halve in length while no node ever gains an open arc.
+    A path is *open* until it ends in a sink. In each pass a node inherits the sinks that its
+    successors know. It also skips any successor that has only one way on, so chains halve in length
+    while no node ever gains an open path. Paths into a cycle stay open, so the passes end as soon as
+    one finds no new or shorter way to a sink.
     """
     arcs = arcs.where("src != dst").select("src", "dst").distinct()
     inner = arcs.select(F.col("src").alias("dst")).distinct()
     paths = materialize(mark_key(arcs, inner, ["dst"], "is_open").withColumn("hops", F.lit(1)))
-    progress = None
+    hops_to_sink = F.when(~F.col("is_open"), F.col("hops"))
+    found_before = None
     while True:
-        is_open = F.col("is_open")
-        open_count, *found = paths.agg(F.count_if(is_open), F.count_if(~is_open), F.sum(F.when(~is_open, F.col("hops")))).first()
-        if not open_count or found == progress:
-            return paths.where(~is_open).select("src", "dst", "hops")
-        progress, paths = found, materialize(_extend(paths))
+        open_count, *found = paths.agg(F.count_if("is_open"), F.count(hops_to_sink), F.sum(hops_to_sink)).first()
+        if not open_count or found == found_before:
+            return paths.where("NOT is_open").select("src", "dst", "hops")
+        found_before, paths = found, materialize(_extend(paths))
 
 
 def _extend(paths: DataFrame) -> DataFrame:
-    open_paths = paths.where("is_open")
-    forks = open_paths.groupBy(F.col("src").alias("via")).count().where("count > 1")
-    first_legs = mark_key(open_paths.selectExpr("src", "dst AS via", "hops AS hops_to_via"), forks, ["via"], "at_fork")
-    second_legs = mark_key(paths.withColumnRenamed("src", "via"), forks, ["via"], "from_fork")
-    longer = first_legs.join(second_legs.where("NOT (is_open AND from_fork)"), "via")
-    candidates = [
-        paths.where("NOT is_open"),
-        first_legs.where("at_fork").selectExpr("src", "via AS dst", "true AS is_open", "hops_to_via AS hops"),
-        longer.where("src != dst").selectExpr("src", "dst", "is_open", "hops_to_via + hops AS hops"),
-    ]
-    return union_all(candidates).groupBy("src", "dst", "is_open").agg(F.min("hops").alias("hops"))
+    closed, still_open = paths.where("NOT is_open"), paths.where("is_open")
+    # A path that reaches a fork waits there, by a step of no hops from the fork to itself.
+    has_one_way = F.count("*") == 1
+    shortcuts = still_open.groupBy("src", "is_open").agg(
+        F.when(has_one_way, F.min("dst")).otherwise(F.col("src")).alias("dst"),
+        F.when(has_one_way, F.min("hops")).otherwise(0).alias("hops"),
+    )
+    first_legs = still_open.selectExpr("src", "dst AS via", "hops AS hops_to_via")
+    longer = first_legs.join(union_all([closed, shortcuts]).withColumnRenamed("src", "via"), "via")
+    # Only a path that circles for ever can outgrow an integer.
+    longer = longer.selectExpr("src", "dst", "is_open", "try_add(hops_to_via, hops) AS hops")
+    candidates = union_all([closed, longer.where("src != dst AND hops IS NOT NULL")])
+    return candidates.groupBy("src", "dst", "is_open").agg(F.min("hops").alias("hops"))

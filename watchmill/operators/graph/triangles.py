@@ -3,16 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.graph.components import at_both_ends, both_ways
+from watchmill.operators.graph.edges import at_both_ends, degrees
 from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``degree``."""
-    return both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-
-
 def triangles(edges: DataFrame) -> DataFrame:
     """Each triangle of a simple graph once, as its corners ``a``, ``b`` and ``c``.
 
@@ -20,7 +15,7 @@ def triangles(edges: DataFrame) -> DataFrame:
     edges, and a hub lists next to none. The two lists of an edge intersect in its triangles.
     """
     ranked = at_both_ends(edges.select("src", "dst"), degrees(edges))
-    rises = "struct(src_degree AS degree, src AS node) < struct(dst_degree AS degree, dst AS node)"
+    rises = "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
     upward = ranked.selectExpr(f"if({rises}, src, dst) AS a", f"if({rises}, dst, src) AS b")
     above = materialize(upward.groupBy("a").agg(F.collect_list("b").alias("above_a")))
     sides = lookup(above.withColumn("b", F.explode("above_a")), above.toDF("b", "above_b"), ["b"], "inner")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.columns import any_of
 from watchmill.operators.joins import lacking_key, lookup
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -27,11 +28,14 @@ def one_per_key(
     place = F.struct(*order)
     groups = list(keys)
     if not nulls_match:
-        groups.append(F.when(F.expr(" OR ".join(f"{key} IS NULL" for key in keys)), place).alias("_alone"))
-    from_last = [name for name in rows.columns if name not in (*keys, *from_first)]
-    picks = {"_first": (F.min_by, from_first), "_last": (F.max_by, from_last)}
-    picked = {side: pick(F.struct(*names), place).alias(side) for side, (pick, names) in picks.items() if names}
-    return rows.groupBy(*groups).agg(*picked.values()).select(*keys, *[f"{side}.*" for side in picked])
+        groups.append(F.when(any_of(F.isnull(key) for key in keys), place).alias("_alone"))
+    picked = {}
+    if from_first:
+        picked["_first"] = F.min_by(F.struct(*from_first), place)
+    if from_last := [name for name in rows.columns if name not in (*keys, *from_first)]:
+        picked["_last"] = F.max_by(F.struct(*from_last), place)
+    reduced = rows.groupBy(*groups).agg(*[values.alias(side) for side, values in picked.items()])
+    return reduced.select(*keys, *[f"{side}.*" for side in picked])
 
 
 def upsert(
@@ -41,14 +45,22 @@ def upsert(
     *,
     refresh: Sequence[str] | None = None,
     nulls_overwrite: bool = True,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """``stored`` after merging ``delivered``, which holds each key once, with an ``outcome`` column.
 
     A delivered row overwrites the ``refresh`` columns (all of its own by default) of every stored
-    row with its key, or is inserted if there is none. This is a left join plus an anti join, not
-    a full outer join, so that a small delivery is broadcast and the stored rows are not shuffled.
+    row with its key, or is inserted if there is none. Without ``nulls_overwrite`` a null leaves the
+    stored value. A key with a null in it matches no other unless ``nulls_match``.
+
+    This is a left join plus an anti join, not a full outer join, so that Spark can broadcast a
+    small delivery and leave the stored rows unshuffled.
     """
     refresh = [name for name in delivered.columns if name not in keys] if refresh is None else refresh
+    if nulls_match:
+        # Structs are equal even where their fields are null.
+        stored, delivered = (rows.withColumn("_key", F.struct(*keys)) for rows in (stored, delivered))
+        keys = ["_key"]
     change = F.col("_change")
 
     def refreshed(name: str) -> Column:
@@ -62,7 +74,7 @@ def upsert(
         .drop("_change")
     )
     inserted = lacking_key(delivered, stored, keys).withColumn("outcome", F.lit(INSERTED))
-    return merged.unionByName(inserted, allowMissingColumns=True)
+    return merged.unionByName(inserted, allowMissingColumns=True).drop("_key")
 
 
 def without_conflicts(offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,6 +9,10 @@ from watchmill.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# Sorted rows are numbered in slices of at most 2 ** 14 rows.
+_SLICE_BITS = 14
+_WHOLE_WINDOW = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def _ascending(order: Order) -> list[Column]:
     return [F.asc_nulls_last(column) for column in order]
@@ -24,6 +28,7 @@ def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFram
     _check_page(limit, offset)
     order = _ascending(order)
     chosen = rows.orderBy(*order).offset(offset).limit(limit)
+    # Each task keeps only its own top rows, and the window sees just the page.
     return chosen.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
 
 
@@ -39,6 +44,25 @@ def page_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: in
     return best.withColumn("row_no", F.col("row_no") - offset).where("row_no > 0") if offset else best
 
 
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``row_no``, from 1 over all rows, without bringing them into one task.
+
+    After a distributed sort, each slice only needs to know how many rows lie before it.
+    """
+    sliced = _sorted_slices(rows, order)
+    # The window sees one row per slice.
+    before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    slices = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
+    row_no = F.col("_before") + F.col("_place") % 2**_SLICE_BITS + 1
+    return sliced.join(slices, "_slice", "left").select(*rows.columns, row_no.alias("row_no"))
+
+
+def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_place``, which rises with ``order``, and ``_slice``, within which places have no gaps."""
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    return placed.withColumn("_slice", F.shiftright("_place", _SLICE_BITS))
+
+
 def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: str | None = None) -> DataFrame:
     """Number each group's rows without bringing a whole group into one task.
 
@@ -46,28 +70,31 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carr
     ``next`` hold that column of the neighbouring rows. Keys must not be null, and ``order`` must
     have no ties. Without keys, all rows are one group.
 
-    The rows are cut into even slices by range, and the windows run within a slice. A group that
-    spans slices learns what lies outside from a summary with one row per slice.
+    A distributed sort cuts the rows into slices of bounded size, and the windows run within a
+    slice. A group that spans slices learns what lies outside from a summary with one row per slice.
     """
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    part = [*keys, "_slice"]
-    inside, across = Window.partitionBy(*part).orderBy(*order), Window.partitionBy(*keys).orderBy("_slice")
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    place, size = F.row_number().over(inside), F.count("*").over(inside.rowsBetween(*whole))
+    sliced, part = _sorted_slices(rows, [*keys, *order]), [*keys, "_slice"]
+    outside = _outside_each_slice(sliced, keys, carry)
+
+    inside = Window.partitionBy(*part).orderBy("_place")
+    number, size = F.row_number().over(inside), F.count("*").over(inside.rowsBetween(*_WHOLE_WINDOW))
+    added = {"row_no": F.zeroifnull("_before") + number, "row_count": F.coalesce("_total", size)}
+    if carry:
+        added["previous"] = F.when(number == 1, F.col("_previous")).otherwise(F.lag(carry).over(inside))
+        added["next"] = F.when(number == size, F.col("_next")).otherwise(F.lead(carry).over(inside))
+    return sliced.join(outside, part, "left").withColumns(added).select(*rows.columns, *added)
 
+
+def _outside_each_slice(sliced: DataFrame, keys: Sequence[str], carry: str | None) -> DataFrame:
+    """For each slice of a group that spans several: the rows before it, the total, and the adjoining values."""
+    across = Window.partitionBy(*keys).orderBy("_slice")
     summary = [F.count("*").alias("_size")]
     outside = {
         "_before": F.sum("_size").over(across) - F.col("_size"),
-        "_total": F.sum("_size").over(across.rowsBetween(*whole)),
+        "_total": F.sum("_size").over(across.rowsBetween(*_WHOLE_WINDOW)),
     }
-    added = {"row_no": F.zeroifnull("_before") + place, "row_count": F.coalesce("_total", size)}
     if carry:
-        summary += [F.min_by(carry, F.struct(*order)).alias("_head"), F.max_by(carry, F.struct(*order)).alias("_tail")]
+        summary += [F.min_by(carry, "_place").alias("_head"), F.max_by(carry, "_place").alias("_tail")]
         outside |= {"_previous": F.lag("_tail").over(across), "_next": F.lead("_head").over(across)}
-        added["previous"] = F.when(place == 1, F.col("_previous")).otherwise(F.lag(carry).over(inside))
-        added["next"] = F.when(place == size, F.col("_next")).otherwise(F.lead(carry).over(inside))
-
-    # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    spanning = sliced.groupBy(*part).agg(*summary).withColumns(outside).where("_total > _size")
-    joined = sliced.join(F.broadcast(spanning.select(*part, *outside)), part, "left")
-    return joined.withColumns(added).drop("_slice", *outside)
+    slices = sliced.groupBy(*keys, "_slice").agg(*summary).withColumns(outside)
+    return slices.where("_total > _size").select(*keys, "_slice", *outside)

@@ -1,4 +1,4 @@
-"""Pairs of members that share telling clues."""
+"""Pairs of nodes that share telling clues."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +9,12 @@ from watchmill.sources.scratch import materialize
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 _SCALE = 10**9
+_CLUE = ["kind", "clue"]
+_PAIR = ["src", "dst"]
 
 
 def overlapping_pairs(clues: DataFrame, min_score: float) -> DataFrame:
-    """All pairs ``src`` < ``dst`` whose shared clues weigh at least ``min_score``, one row per ``kind``.
+    """The pairs ``src`` < ``dst`` whose shared clues weigh at least ``min_score``, one row per ``kind``.
 
     ``clues`` has distinct rows of ``node``, ``kind`` and ``clue``. A clue that n nodes hold weighs
     1 / (n - 1), the chance of picking one partner among its other holders. Returns the pair's
@@ -25,40 +27,23 @@ def overlapping_pairs(clues: DataFrame, min_score: float) -> DataFrame:
     if min_score <= 0:
         raise ValueError(f"min_score must be positive, got {min_score}")
     needed = int(min_score * _SCALE)
-    clue, pair = ["kind", "clue"], ["src", "dst"]
     held = materialize(_weigh(clues, needed))
-
-    def strong(end: str) -> DataFrame:
-        return held.where("is_strong").select(*clue, "weight", F.struct("strong_from", "weak_total", "node").alias(end))
-
-    # Of two nodes, the one whose strong clues end sooner has all their other shared clues as weak ones.
-    proposed = strong("one").join(strong("other").drop("weight"), clue).where("one.node < other.node")
-    proposed = proposed.selectExpr("one.node AS src", "other.node AS dst", "greatest(one, other) AS asker", "kind", "weight")
-    totals = Window.partitionBy(*pair)
-    hopeful = materialize(
-        proposed.groupBy(*pair, "kind", F.col("asker.node").alias("node"), F.col("asker.weak_total").alias("weak_total"))
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shared"))
-        .withColumn("reach", F.sum("weight").over(totals) + F.col("weak_total"))
-        .where(F.col("reach") >= needed)
-    )
-    asked = hopeful.select(*pair, "node").distinct().join(held.where("NOT is_strong"), "node")
-    asked = asked.selectExpr(*pair, *clue, "weight", "if(node = src, dst, src) AS node", "1L AS shared")
-    confirmed = asked.join(held.select("node", *clue), ["node", *clue], "left_semi")
+    proposed = materialize(_propose(held, needed))
     return (
-        union_all(rows.select(*pair, "kind", "weight", "shared") for rows in (hopeful, confirmed))
-        .groupBy(*pair, "kind")
+        union_all(rows.select(*_PAIR, "kind", "weight", "shared") for rows in (proposed, _shared_weak(proposed, held)))
+        .groupBy(*_PAIR, "kind")
         .agg(F.sum("weight").alias("weight"), F.sum("shared").alias("shared"))
-        .withColumn("weight", F.sum("weight").over(totals))
+        .withColumn("weight", F.sum("weight").over(Window.partitionBy(*_PAIR)))
         .where(F.col("weight") >= needed)
-        .select(*pair, "kind", "shared", (F.col("weight") / _SCALE).alias("score"))
+        .select(*_PAIR, "kind", "shared", (F.col("weight") / _SCALE).alias("score"))
     )
 
 
 def _weigh(clues: DataFrame, needed: int) -> DataFrame:
     """The shared clues with ``weight`` and ``is_strong``, and their node's ``strong_from`` and ``weak_total``."""
-    holders = clues.groupBy("kind", "clue").count().where("count > 1")
-    weighed = lookup(clues, holders, ["kind", "clue"], "inner")
-    weighed = weighed.select("node", "kind", "clue", F.ceil(_SCALE / (F.col("count") - 1)).alias("weight"))
+    holders = clues.groupBy(*_CLUE).count().where("count > 1")
+    weighed = lookup(clues, holders, _CLUE, "inner")
+    weighed = materialize(weighed.select("node", *_CLUE, F.ceil(_SCALE / (F.col("count") - 1)).alias("weight")))
     # Clues of equal weight are summed first. Among m rows, groups have at most √(2m) different sizes.
     steps = weighed.groupBy("node", "weight").agg(F.sum("weight").alias("total"))
     is_strong = F.col("so_far") >= needed
@@ -71,3 +56,30 @@ def _weigh(clues: DataFrame, needed: int) -> DataFrame:
         )
     )
     return lookup(weighed, limits.dropna(), ["node"], "inner").withColumn("is_strong", F.expr("weight >= strong_from"))
+
+
+def _propose(held: DataFrame, needed: int) -> DataFrame:
+    """Per pair and kind, the clues that are strong for both, if the weak ones could make up the rest.
+
+    Of two nodes, the one whose strong clues end sooner has all their other shared clues as weak
+    ones. It is returned as ``node``.
+    """
+    holder = F.struct("strong_from", "weak_total", "node")
+    strong = held.where("is_strong").select(*_CLUE, "weight", holder.alias("one"))
+    partners = strong.drop("weight").withColumnRenamed("one", "other")
+    return (
+        strong.join(partners, _CLUE)
+        .where("one.node < other.node")
+        .selectExpr("one.node AS src", "other.node AS dst", "kind", "weight", "greatest(one, other) AS weaker")
+        .groupBy(*_PAIR, "kind", F.col("weaker.node").alias("node"), F.col("weaker.weak_total").alias("weak_total"))
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("shared"))
+        .withColumn("at_most", F.sum("weight").over(Window.partitionBy(*_PAIR)) + F.col("weak_total"))
+        .where(F.col("at_most") >= needed)
+    )
+
+
+def _shared_weak(proposed: DataFrame, held: DataFrame) -> DataFrame:
+    """The weak clues of each pair's ``node`` that its partner holds too."""
+    weak = proposed.select(*_PAIR, "node").distinct().join(held.where("NOT is_strong"), "node")
+    of_partner = weak.selectExpr(*_PAIR, *_CLUE, "weight", "if(node = src, dst, src) AS node", "1L AS shared")
+    return of_partner.join(held, ["node", *_CLUE], "left_semi")

@@ -1,82 +1,78 @@
-"""Checks of the stored tables against the rules that Parquet cannot enforce."""
+"""Checks of the stored tables: broken references, repeated keys, bad values and thin profiles."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.codes import list_code
+from watchmill.functions.columns import first_label, labels, recode
 from watchmill.functions.dates import month_name, month_number, rolled_date
-from watchmill.functions.text import first_label, labels, translate_word
+from watchmill.operators.constraints import broken_rules, dangling, repeated_keys
 from watchmill.operators.frames import union_all, union_labelled
 from watchmill.operators.joins import lookup
-from watchmill.schema import CODED_COLUMNS, FACT_FIELDS, NATURAL_KEYS, PARENT_LISTS, SUBJECT, TABLES, TEXT_LIMITS, row_id
+from watchmill.schema import (
+    CODED_COLUMNS,
+    CONFIDENCE_RANGE,
+    FACT_FIELDS,
+    NATURAL_KEYS,
+    PARENT_LISTS,
+    ROOTS,
+    SOURCE,
+    SUBJECT,
+    TABLES,
+    TARGET,
+    TEXT_LIMITS,
+    row_id,
+)
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import decode, fact_field, facts, subjects
 
+# What a profile needs in order to identify its subject, in the order in which gaps are reported.
+PROFILE_NEEDS = ("primary_name", "description", "date", "country", "source")
 
-def _pointers(tables: Tables, table: str, pointers: dict[str, tuple[Column, ...]]) -> DataFrame:
-    """One row per non-null pointer, from one scan. Each is given as its value and its target's key."""
-    row_key = F.concat_ws(":", "list_name", "code") if table == "code_lists" else F.col(row_id(table)).cast("string")
-    found = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            value.cast("string").alias("bad_value"),
-            kind.alias("target_kind"),
-            key.alias("target_key"),
-        )
-        for column, (value, kind, key) in pointers.items()
-    ]
-    rows = tables[table].select(F.lit(table).alias("table_name"), row_key.alias("row_key"), F.inline(F.array(*found)))
-    return rows.where("bad_value IS NOT NULL")
-
-
-def _dangling_codes(tables: Tables) -> DataFrame:
-    def coded(column: str, value: Column) -> dict:
-        return {column: (value, F.lit(CODED_COLUMNS[column]), list_code(CODED_COLUMNS[column], value))}
-
-    in_facts = {}
-    for column in CODED_COLUMNS:
-        if kinds := [kind for kind, fields in FACT_FIELDS.items() if column in fields.names]:
-            in_facts |= coded(column, fact_field(column, *kinds))
-    parent_list = translate_word(F.col("list_name"), PARENT_LISTS)
-    parent = F.when(parent_list.isNotNull(), F.col("parent_code").cast("string"))
-    pointers = {
-        "subject_names": coded("name_type_id", F.col("name_type_id")),
-        "subject_facts": in_facts,
-        "associations": coded("relationship_code", F.col("relationship_code")),
-        "code_lists": {"parent_code": (parent, parent_list, parent)},
-    }
-    return _without_target(tables, pointers, tables["code_lists"].select("list_name", "code"))
-
-
-def _dangling_ids(tables: Tables) -> DataFrame:
-    def subject(end: str) -> dict:
-        return {f"{end}_id": (F.col(f"{end}_id"), F.concat(F.lit("subject "), f"{end}_type"), F.col(f"{end}_id"))}
-
-    def row_of(table: str, value: Column) -> dict:
-        return {row_id(table): (value, F.lit(table), value)}
-
-    cited = F.when(F.col("fact_kind") == "source", F.col("info_source_id"))
-    pointers = {
-        "subject_names": subject("subject"),
-        "subject_facts": subject("subject") | row_of("information_sources", cited),
-        "associations": subject("source") | subject("target"),
-        "association_details": row_of("associations", F.col("association_id")),
-    }
-    targets = [subjects(tables).select(F.concat(F.lit("subject "), "subject_type"), "subject_id")]
-    targets += [tables[table].select(F.lit(table), row_id(table)) for table in ("information_sources", "associations")]
-    return _without_target(tables, pointers, *targets)
-
-
-def _without_target(tables: Tables, pointers: dict[str, dict], *targets: DataFrame) -> DataFrame:
-    key = ["target_kind", "target_key"]
-    rows = union_all(_pointers(tables, table, own) for table, own in pointers.items())
-    return rows.join(union_all(keys.toDF(*key) for keys in targets), key, "left_anti").drop(*key)
+# A table, one of its columns, and the rows in which that column points at nothing.
+_BrokenReferences = Iterator[tuple[str, str, DataFrame]]
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored code or id that points at nothing. A subject id is sought under its row's type."""
     tables = open_tables(spark, data_dir)
-    return _dangling_codes(tables).unionByName(_dangling_ids(tables))
+
+    def report(table: str, column: str, rows: DataFrame) -> DataFrame:
+        row_key = "list_name || ':' || code" if table == "code_lists" else f"string({row_id(table)})"
+        values = rows.selectExpr(f"'{table}'", row_key, f"'{column}'", f"string({column})")
+        return values.toDF("table_name", "row_key", "column_name", "bad_value")
+
+    return union_all(report(*broken) for broken in (*_dangling_codes(tables), *_dangling_ids(tables)))
+
+
+def _dangling_codes(tables: Tables) -> _BrokenReferences:
+    code_lists = tables["code_lists"]
+    entries = code_lists.select("list_name", "code")
+    coded_kinds = [kind for kind, fields in FACT_FIELDS.items() if CODED_COLUMNS.keys() & fields.names]
+    coded_rows = [(table, tables[table]) for table in ("subject_names", "associations")]
+    coded_rows += [("subject_facts", facts(tables, kind)) for kind in coded_kinds]
+    for table, rows in coded_rows:
+        for column in filter(CODED_COLUMNS.get, rows.columns):
+            list_name = CODED_COLUMNS[column]
+            yield table, column, dangling(rows, [F.lit(list_name), list_code(list_name, F.col(column))], entries)
+    parent = [recode(F.col("list_name"), PARENT_LISTS), F.col("parent_code").cast("string")]
+    yield "code_lists", "parent_code", dangling(code_lists, parent, entries)
+
+
+def _dangling_ids(tables: Tables) -> _BrokenReferences:
+    stored, links = subjects(tables), tables["associations"]
+    for table in ("subject_names", "subject_facts"):
+        yield table, "subject_id", dangling(tables[table], SUBJECT, stored)
+    yield "associations", "source_id", dangling(links, SOURCE, stored)
+    yield "associations", "target_id", dangling(links, TARGET, stored)
+    for table, rows, target in (
+        ("subject_facts", facts(tables, "source"), "information_sources"),
+        ("association_details", tables["association_details"], "associations"),
+    ):
+        column = row_id(target)
+        yield table, column, dangling(rows, [column], tables[target].select(column))
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,48 +81,41 @@ def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def repeats(table: str, key: list[str]) -> DataFrame:
         rows = facts(tables, "source") if table == "subject_facts" else tables[table]
-        groups = rows.dropna(subset=key).groupBy(*key)
-        return groups.agg(
-            F.min(row_id(table)).alias("first_id"), F.max(row_id(table)).alias("last_id"), F.count("*").alias("row_count")
-        ).drop(*key)
+        return repeated_keys(rows, key, row_id(table)).drop(*key)
 
-    counted = union_labelled("table_name", {table: repeats(table, key) for table, key in NATURAL_KEYS.items()})
-    return counted.where("row_count > 1")
+    return union_labelled("table_name", {table: repeats(table, key) for table, key in NATURAL_KEYS.items()})
 
 
 def audit_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value that is too long, missing, out of range or no subject type."""
     tables = open_tables(spark, data_dir)
-    # Per table and column: the rule's name and the SQL condition that breaks it.
-    rules = {
-        table: {
-            name: ("too_long", f"length({name}) > {TEXT_LIMITS[name]}") for name in TABLES[table].names if name in TEXT_LIMITS
-        }
-        for table in ("persons", "entities", "subject_names", "information_sources", "association_details")
-    }
-    rules["association_details"]["confidence_level"] = ("out_of_range", "confidence_level NOT BETWEEN 1 AND 5")
-    rules["associations"] = {
-        name: ("bad_type", f"{name} NOT IN ('PERSON', 'ENTITY')") for name in ("source_type", "target_type")
+    offences = {
+        table: broken_rules(tables[table], rules).selectExpr(f"{row_id(table)} AS row_id", "column_name", "rule_name")
+        for table, rules in _column_rules().items()
     }
+    return union_labelled("table_name", offences)
+
+
+def _column_rules() -> dict[str, dict[tuple[str, str], Column]]:
+    """Per table, column and rule, the condition that breaks it."""
+    rules = {}
+    for table in ("persons", "entities", "subject_names", "information_sources", "association_details"):
+        limited = [name for name in TABLES[table].names if name in TEXT_LIMITS]
+        rules[table] = {(name, "too_long"): F.length(name) > TEXT_LIMITS[name] for name in limited}
+    out_of_range = ~F.col("confidence_level").between(*CONFIDENCE_RANGE)
+    rules["association_details"]["confidence_level", "out_of_range"] = out_of_range
+    rules["associations"] = {(name, "bad_type"): ~F.col(name).isin(*ROOTS) for name in ("source_type", "target_type")}
     rules["subject_facts"] = {
-        name: ("required", f"fact_kind = '{kind}' AND {kind}_fact.{name} IS NULL")
+        (name, "required"): (F.col("fact_kind") == kind) & F.isnull(f"{kind}_fact.{name}")
         for kind, name in (("sanction", "reference_code"), ("image", "url"))
     }
-
-    def offences(table: str) -> DataFrame:
-        checks = ", ".join(f"'{name}', '{rule}', {broken}" for name, (rule, broken) in rules[table].items())
-        offenders = tables[table].where(" OR ".join(f"({broken})" for _, broken in rules[table].values()))
-        return offenders.selectExpr(
-            f"{row_id(table)} AS row_id", f"stack({len(rules[table])}, {checks}) AS (column_name, rule_name, is_broken)"
-        )
-
-    return union_labelled("table_name", {table: offences(table) for table in rules}).where("is_broken").drop("is_broken")
+    return rules
 
 
 def profile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored subjects that lack something needed to identify them, with the list of their ``gaps``."""
     tables = open_tables(spark, data_dir)
-    filled = first_label(
+    need_met = first_label(
         {
             "description": F.col("fact_kind") == "description",
             "date": fact_field("date_year", "date").isNotNull(),
@@ -137,30 +126,36 @@ def profile_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = [
         subjects(tables).withColumn("has", F.lit("root")),
         tables["subject_names"].where("is_primary").select(*SUBJECT, F.lit("primary_name").alias("has")),
-        tables["subject_facts"].select(*SUBJECT, filled.alias("has")).where("has IS NOT NULL"),
+        tables["subject_facts"].select(*SUBJECT, need_met.alias("has")).where("has IS NOT NULL"),
         cited.select(*SUBJECT, F.lit("source").alias("has")),
     ]
-    needs = ("primary_name", "description", "date", "country", "source")
-    present = union_all(evidence).groupBy(*SUBJECT).agg(*[F.bool_or(F.col("has") == need).alias(need) for need in ("root", *needs)])
-    gaps = labels({need: ~F.col(need) for need in needs})
-    return present.where("root").select(*SUBJECT, gaps.alias("gaps")).where(F.size("gaps") > 0)
+    flags = [F.bool_or(F.col("has") == need).alias(need) for need in ("root", *PROFILE_NEEDS)]
+    stored = union_all(evidence).groupBy(*SUBJECT).agg(*flags).where("root")
+    gaps = labels({need: ~F.col(need) for need in PROFILE_NEEDS})
+    return stored.select(*SUBJECT, gaps.alias("gaps")).where(F.size("gaps") > 0)
 
 
 def decode_type_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every name, date and role as stored and as its list has it, and whether the two agree."""
     tables = open_tables(spark, data_dir)
 
-    def decoded(rows: DataFrame, list_name: str) -> DataFrame:
+    def decoded(rows: DataFrame, key: str, list_name: str) -> DataFrame:
         return decode(rows, tables["code_lists"], list_label=f"{list_name}_id").select(
-            F.col(rows.columns[0]).alias("row_id"),
+            F.lit(list_name).alias("list_name"),
+            F.col(key).alias("row_id"),
             F.col(f"{list_name}_id").alias("type_id"),
             F.col(list_name).alias("stored_label"),
             "list_label",
             (F.col(list_name) == F.col("list_label")).alias("agrees"),
         )
 
-    typed = {"name_type": tables["subject_names"], "date_type": facts(tables, "date"), "role_type": facts(tables, "role")}
-    return union_labelled("list_name", {list_name: decoded(rows, list_name) for list_name, rows in typed.items()})
+    return union_all(
+        [
+            decoded(tables["subject_names"], "name_id", "name_type"),
+            decoded(facts(tables, "date"), "fact_id", "date_type"),
+            decoded(facts(tables, "role"), "fact_id", "role_type"),
+        ]
+    )
 
 
 def normalize_partial_dates(spark: SparkSession, data_dir: str) -> DataFrame:

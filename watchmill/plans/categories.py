@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.functions.text import labels, plain_int
+from watchmill.functions.columns import all_of, labels
+from watchmill.functions.text import plain_int
 from watchmill.operators.frames import union_all
 from watchmill.operators.joins import lookup
 from watchmill.operators.ordering import page_per_group
@@ -14,6 +15,7 @@ from watchmill.sources.store import open_tables
 from watchmill.views import facts, subjects
 
 TREE_PAGE_SIZE = 1000
+STANDING_ROOT_FILTERS = {"all": {}, "Person": {"record_type": "Person"}}
 
 
 def _entries(code_lists: DataFrame) -> DataFrame:
@@ -30,7 +32,9 @@ def descents(code_lists: DataFrame) -> DataFrame:
     entries = _entries(code_lists)
     levels = [entries.withColumns({"root": F.struct("*"), "id_path": F.array("description_id")})]
     for _ in DESCRIPTION_LISTS[1:]:
-        parents = levels[-1].selectExpr("root", "id_path", "tree_level + 1 AS tree_level", "description_id AS parent_code")
+        parents = levels[-1].selectExpr(
+            "root", "id_path", "tree_level + 1 AS tree_level", "description_id AS parent_code"
+        )
         children = entries.join(parents, ["tree_level", "parent_code"])
         levels.append(children.withColumn("id_path", F.array_append("id_path", F.col("description_id"))))
     return union_all(levels).where("description_id IS NOT NULL")
@@ -40,7 +44,7 @@ def description_hierarchy(
     spark: SparkSession,
     data_dir: str,
     *,
-    root_filters: Mapping[str, Mapping[str, object]] | None = None,
+    root_filters: Mapping[str, Mapping[str, object]] = STANDING_ROOT_FILTERS,
     limit: int = TREE_PAGE_SIZE,
 ) -> DataFrame:
     """The tree below the roots that each named filter picks, in the order of the id paths.
@@ -48,12 +52,12 @@ def description_hierarchy(
     A filter gives values for ``tree_level``, ``parent_code`` or ``record_type``. The standing
     filters take every entry as a root, and the entries that describe persons.
     """
-    conditions = {}
-    for name, criteria in (root_filters or {"all": {}, "Person": {"record_type": "Person"}}).items():
-        conditions[name] = F.lit(True)
-        for column, wanted in criteria.items():
-            conditions[name] &= F.col("root")[column] == wanted
-    rows = descents(open_tables(spark, data_dir)["code_lists"]).withColumn("root_filter", F.explode(labels(conditions)))
+    conditions = {
+        name: all_of(F.col("root")[column] == wanted for column, wanted in criteria.items())
+        for name, criteria in root_filters.items()
+    }
+    rows = descents(open_tables(spark, data_dir)["code_lists"])
+    rows = rows.withColumn("root_filter", F.explode(labels(conditions)))
     return page_per_group(rows, ["root_filter"], ["id_path", "tree_level"], limit).select(
         "root_filter", "row_no", "tree_level", "description_id", "entry_name", "parent_code", "record_type", "id_path"
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.names import full_name
 from watchmill.functions.text import fold
-from watchmill.network import SubjectGraph
+from watchmill.network import subject_graph
 from watchmill.operators.frames import union_all, union_labelled
 from watchmill.operators.graph.communities import communities
-from watchmill.operators.graph.components import both_ways, connected_components, simple_edges
+from watchmill.operators.graph.components import connected_components
+from watchmill.operators.graph.edges import both_ways, simple_edges
 from watchmill.operators.joins import lookup
 from watchmill.operators.overlap import overlapping_pairs
-from watchmill.schema import PERSON, SOURCE, SUBJECT, TARGET
+from watchmill.schema import BIRTH_DATE_TYPE, PERSON, SOURCE, SUBJECT, TARGET
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import ADDRESS, addresses, facts, of_type
@@ -24,18 +25,21 @@ def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Ties chain. Returns each member of a group of two or more, with its smallest id and its size.
     """
     marks = materialize(_identity_marks(open_tables(spark, data_dir)))
-    names, births, documents = (
-        marks.where(F.col("kind") == kind).select("node", F.col("mark").alias(kind)) for kind in ("name", "birth", "document")
-    )
-    ties = union_all([_to_smallest(documents, ["document"]), _namesakes_born_together(names, births)])
-    clusters = connected_components(materialize(ties))
+
+    def of_kind(kind: str) -> DataFrame:
+        return marks.where(F.col("kind") == kind).select("node", F.col("mark").alias(kind))
+
+    by_document = _to_smallest(of_kind("document"), ["document"])
+    by_name_and_birth = _namesakes_born_together(of_kind("name"), of_kind("birth"))
+    clusters = connected_components(materialize(union_all([by_document, by_name_and_birth])))
     return clusters.selectExpr("node AS person_id", "component AS cluster_id", "size AS cluster_size")
 
 
 def _identity_marks(tables: Tables) -> DataFrame:
     """The distinct primary names, birth dates and documents of each stored person, each as one text."""
     number = F.upper(F.regexp_replace("document_number", "[^A-Za-z0-9]", ""))
-    births = facts(tables, "date").where("date_type_id = 1").withColumn("month", fold(F.col("date_month")))
+    births = facts(tables, "date").where(F.col("date_type_id") == BIRTH_DATE_TYPE)
+    births = births.withColumn("month", fold(F.col("date_month")))
     documents = facts(tables, "document").withColumn("number", number).where("number RLIKE '[1-9]'")
     marks = {
         "name": tables["subject_names"].where("is_primary").select(*SUBJECT, F.lower(full_name()).alias("mark")),
@@ -72,7 +76,7 @@ def network_communities(spark: SparkSession, data_dir: str, *, passes: int = 6,
     A circle is connected and is named by its smallest member; a subject outside all circles is one
     of its own. A higher ``resolution`` gives smaller, denser circles.
     """
-    graph = SubjectGraph(open_tables(spark, data_dir))
+    graph = subject_graph(open_tables(spark, data_dir))
     return graph.grouped(communities(materialize(simple_edges(graph.arcs())), passes, resolution), "community")
 
 
@@ -86,12 +90,13 @@ def suggest_missing_links(
     pair with at least ``min_score`` and ``min_clues`` is returned once, the smaller id as source.
     """
     tables = open_tables(spark, data_dir)
-    graph = SubjectGraph(tables)
+    graph = subject_graph(tables)
     edges = materialize(simple_edges(graph.arcs()))
+    citations = graph.numbered(facts(tables, "source").where("info_source_id IS NOT NULL"))
     clues = {
         "associates": both_ways(edges).toDF("node", "clue"),
         "addresses": graph.numbered(addresses(tables)).select("node", F.xxhash64(*ADDRESS).alias("clue")),
-        "sources": graph.numbered(facts(tables, "source")).selectExpr("node", "info_source_id AS clue").dropna().distinct(),
+        "sources": citations.selectExpr("node", "info_source_id AS clue").distinct(),
     }
     counts = [f"shared_{kind}" for kind in clues]
     pairs = (

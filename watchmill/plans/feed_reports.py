@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from watchmill.feed.layout import LINKS
 from watchmill.feed.lists import check_list_entries
-from watchmill.feed.parsing import once, parse, rejects
-from watchmill.feed.subjects import accepted, check_subjects, last_records
-from watchmill.functions.text import is_true
-from watchmill.functions.xml import element_names, is_sound
-from watchmill.operators.frames import union_all, union_labelled
+from watchmill.feed.parsing import parse
+from watchmill.feed.records import accepted, once, rejected, well_formed
+from watchmill.feed.subjects import check_subjects, last_records
+from watchmill.functions.columns import is_true
+from watchmill.functions.xml import element_names
+from watchmill.operators.frames import union_all
 from watchmill.operators.ordering import in_sequence
-from watchmill.plans.table_loads import open_load
-from watchmill.schema import FEED_ORDER, ROOTS, SUBJECT
+from watchmill.schema import FEED_ORDER, SUBJECT
 from watchmill.sources import drop_folder
-from watchmill.sources.store import open_tables
+from watchmill.sources.scratch import materialize
+from watchmill.sources.store import open_load, open_tables
+from watchmill.views import roots
 
 # The root columns whose changes matter to screening.
 TRACKED_COLUMNS = ["record_action", "active_status", "gender", "deceased", "entity_type"]
@@ -43,7 +45,7 @@ def validate_feed_files(
 def quarantine_records(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Set aside every rejected Person and Entity record with its XML. Returns a row for each reason."""
     tables, store = open_load(spark, data_dir, store_dir)
-    written = store.publish(append={"rejected_records": rejects(check_subjects(tables.feed, store["code_lists"]))})
+    written = store.publish(append={"rejected_records": rejected(check_subjects(tables.feed, store["code_lists"]))})
     return written["rejected_records"].select(
         "record_id", F.explode("reasons").alias("reason"), "file_id", "record_tag", "subject_id"
     )
@@ -57,7 +59,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     judged = [
         check_subjects(tables.feed, tables["code_lists"]),
-        parse(tables.feed, LINKS.narrowed("source_id")).withColumnRenamed("is_sound", "is_accepted"),
+        parse(tables.feed, LINKS, columns=()).withColumnRenamed("is_sound", "is_accepted"),
         check_list_entries(tables["feed_lists"]),
     ]
     records = union_all(rows.select(*FEED_ORDER, "record_tag", "is_accepted") for rows in judged).distinct()
@@ -77,14 +79,14 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def element_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each element occurs in the well-formed records of each tag, to spot changes of shape."""
     tables = open_tables(spark, data_dir)
-    raw = F.col("raw_xml")
-    records = union_labelled("table_name", {"feed_records": tables.feed, "feed_lists": tables["feed_lists"]})
-    record = ["table_name", *FEED_ORDER, "record_tag"]
-    names = records.where(is_sound(raw)).select(*record, F.array_join(element_names(raw), " ").alias("names"))
-    elements = names.dropDuplicates(record).withColumn("element_name", F.explode(F.split("names", " ")))
+
+    def counts_per_record(records: DataFrame) -> DataFrame:
+        named = once(well_formed(records).withColumn("names", element_names(F.col("raw_xml"))))
+        elements = named.withColumn("element_name", F.explode("names"))
+        return elements.groupBy(*FEED_ORDER, "record_tag", "element_name").count()
+
     return (
-        elements.groupBy(*record, "element_name")
-        .count()
+        union_all(map(counts_per_record, [tables.feed, tables["feed_lists"]]))
         .groupBy("record_tag", "element_name")
         .agg(
             F.sum("count").alias("occurrences"),
@@ -115,9 +117,8 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that loading the feed would overwrite. ``is_stale`` warns that older data would win."""
     tables = open_tables(spark, data_dir)
     compared = [*TRACKED_COLUMNS, "record_date"]
-    roots = {kind: tables[table].withColumnRenamed(key, "subject_id") for kind, (table, key) in ROOTS.items()}
-    stored = union_labelled("subject_type", roots).select(*SUBJECT, F.struct(*compared).alias("old"))
-    delivered = last_records(check_subjects(tables.feed, tables["code_lists"]), *compared)
+    stored = roots(tables).select(*SUBJECT, F.struct(*compared).alias("old"))
+    delivered = last_records(check_subjects(tables.feed, tables["code_lists"], compared), compared)
     pairs = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -134,8 +135,8 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that upserts overwrite: one version per run of a subject's records with equal state."""
     tables = open_tables(spark, data_dir)
-    records = accepted(check_subjects(tables.feed, tables["code_lists"]))
-    records = records.select(*SUBJECT, *FEED_ORDER, F.struct(*TRACKED_COLUMNS).alias("state"))
+    records = accepted(check_subjects(tables.feed, tables["code_lists"], TRACKED_COLUMNS))
+    records = materialize(records.select(*SUBJECT, *FEED_ORDER, F.struct(*TRACKED_COLUMNS).alias("state")))
     changes = in_sequence(records, SUBJECT, FEED_ORDER, carry="state").where("state IS DISTINCT FROM previous")
     starts = changes.select(
         *SUBJECT,

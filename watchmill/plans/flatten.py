@@ -5,110 +5,89 @@ or not it would be accepted and whether or not a later record supersedes it. ``o
 element's place among its like within the record. Each job parses only the elements it returns.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.feed.layout import SUBJECTS
-from watchmill.feed.parsing import items, once
-from watchmill.feed.subjects import parse_subjects
-from watchmill.functions.dates import period_dates, piece_date, pieces
-from watchmill.functions.text import is_true
-from watchmill.schema import DESCRIPTION_LISTS, ENTITY, PERIOD_PIECES, PERSON, ROOTS, SUBJECT
+from watchmill.feed.records import items, once
+from watchmill.feed.subjects import SUBJECT_TAGS, parse_subjects, repeats_type
+from watchmill.functions.columns import any_of
+from watchmill.functions.dates import complete_date, period_dates, pieces
+from watchmill.schema import DESCRIPTION_LISTS, ENTITY, FACT_FIELDS, NAME_PARTS, PERSON, ROOTS, SUBJECT
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import decode
 
+_ITEM = ["record_id", "ordinal"]
+
 
-def _records(tables: Tables, *groups: str, tags: tuple[str, ...] = SUBJECTS.tags) -> DataFrame:
-    layout = replace(SUBJECTS.narrowed("subject_id", *groups), tags=tags)
-    return once(parse_subjects(tables.feed, layout).where("is_sound AND subject_id IS NOT NULL"))
+def _records(feed: DataFrame, *groups: str) -> DataFrame:
+    has_items = any_of(F.size(group) > 0 for group in groups)
+    return once(parse_subjects(feed, groups).where("is_sound AND subject_id IS NOT NULL").where(has_items))
 
 
-def _of_both_types(tables: Tables, group: str) -> DataFrame:
-    rows = items(_records(tables, group), group, "record_id", *SUBJECT)
-    return _leading(rows, "record_id", "ordinal")
+def _records_of_type(tables: Tables, subject_type: str, group: str) -> DataFrame:
+    """The records of persons or of entities, with the id under that table's name for it."""
+    _, key = ROOTS[subject_type]
+    own = tables.feed.where(F.col("record_tag") == SUBJECT_TAGS[subject_type])
+    return _records(own, group).withColumnRenamed("subject_id", key)
 
 
-def _of_one_type(tables: Tables, subject_type: str, group: str) -> DataFrame:
-    records = _records(tables, group, tags=(subject_type.title(),))
-    rows = items(records, group, "record_id", F.col("subject_id").alias(ROOTS[subject_type][1]))
-    return _leading(rows, "record_id", "ordinal")
+def _rows(records: DataFrame, group: str, *subject: str) -> DataFrame:
+    rows = items(records, group, "record_id", *subject)
+    return rows.select(*_ITEM, *rows.drop(*_ITEM).columns)
 
 
-def _leading(rows: DataFrame, *first: str) -> DataFrame:
-    return rows.select(*first, *[name for name in rows.columns if name not in first])
+def _name_columns(subject_type: str) -> list[str]:
+    return ["name_type", "name_type_id", *NAME_PARTS[subject_type], "is_primary"]
 
 
 def flatten_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered name of a person."""
-    names = _of_one_type(open_tables(spark, data_dir), PERSON, "names")
-    return _leading(names, *names.drop("entity_name", "is_primary").columns).drop("entity_name")
+    names = _rows(_records_of_type(open_tables(spark, data_dir), PERSON, "names"), "names", "person_id")
+    return names.select(*_ITEM, "person_id", *_name_columns(PERSON))
 
 
 def flatten_entity_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered name of an entity. ``repeats_type`` marks a type that the record used before."""
-    records = _records(open_tables(spark, data_dir), "names", tags=("Entity",))
-    marked = F.transform(
-        "names",
-        lambda name, index: name.withField(
-            "repeats_type", is_true(F.array_position("names.name_type", name["name_type"]) <= index)
-        ),
-    )
-    return items(records.withColumn("names", marked), "names", "record_id", "subject_id").select(
-        "record_id",
-        "ordinal",
-        F.col("subject_id").alias("entity_id"),
-        "name_type",
-        "name_type_id",
-        "entity_name",
-        "suffix",
-        "original_script_name",
-        "is_primary",
-        "repeats_type",
-    )
+    records = _records_of_type(open_tables(spark, data_dir), ENTITY, "names")
+    repeats = repeats_type(F.col("names"))
+    marked = F.zip_with("names", repeats, lambda name, is_repeat: name.withField("repeats_type", is_repeat))
+    names = _rows(records.withColumn("names", marked), "names", "entity_id")
+    return names.select(*_ITEM, "entity_id", *_name_columns(ENTITY), "repeats_type")
 
 
 def flatten_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered category, with the code of each of its three levels decoded."""
     tables = open_tables(spark, data_dir)
-    texts = {f"{level}_text": f"{level}_id" for level in DESCRIPTION_LISTS}
-    return decode(_of_both_types(tables, "descriptions"), tables["code_lists"], **texts)
+    descriptions = _rows(_records(tables.feed, "descriptions"), "descriptions", *SUBJECT)
+    return decode(descriptions, tables["code_lists"], **{f"{level}_text": f"{level}_id" for level in DESCRIPTION_LISTS})
 
 
 def flatten_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered office of a person, with its period in pieces."""
-    return _of_one_type(open_tables(spark, data_dir), PERSON, "roles")
+    return _rows(_records_of_type(open_tables(spark, data_dir), PERSON, "roles"), "roles", "person_id")
 
 
 def flatten_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered date. ``full_date`` needs all of day, month and year."""
-    dates = _of_both_types(open_tables(spark, data_dir), "dates")
-    full_date = F.when(F.col("date_day").isNotNull(), piece_date(*pieces("date")))
-    return dates.select(*dates.drop("notes").columns, full_date.alias("full_date"), "notes")
+    dates = _rows(_records(open_tables(spark, data_dir).feed, "dates"), "dates", *SUBJECT)
+    return dates.select(*dates.drop("notes").columns, complete_date(*pieces("date")).alias("full_date"), "notes")
 
 
 def flatten_sanctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered sanctions entry, with its period both as dates and in pieces."""
-    sanctions = _of_both_types(open_tables(spark, data_dir), "sanctions").withColumns(period_dates())
-    return _leading(sanctions, *sanctions.drop(*PERIOD_PIECES).columns)
+    sanctions = _rows(_records(open_tables(spark, data_dir).feed, "sanctions"), "sanctions", *SUBJECT)
+    return sanctions.withColumns(period_dates()).select(*_ITEM, *SUBJECT, *FACT_FIELDS["sanction"].names)
 
 
 def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered address, company seat and birth place. ``origin`` names the element."""
     tables = open_tables(spark, data_dir)
-    absent = F.lit(None).cast("string")
-    birth_places = F.transform(
-        "birth_places",
-        lambda place: F.struct(
-            absent.alias("address_line"),
-            place["place_name"].alias("city"),
-            place["country_code"].alias("country_code"),
-            absent.alias("url"),
-        ),
-    )
-    origins = {"Address": F.col("addresses"), "CompanyDetails": F.col("company_details"), "Place": birth_places}
-    records = _records(tables, "addresses", "company_details", "birth_places").withColumns(origins)
+    origins = {
+        "Address": F.col("addresses"),
+        "CompanyDetails": F.col("company_details"),
+        "Place": F.transform("birth_places", _as_address),
+    }
+    records = _records(tables.feed, "addresses", "company_details", "birth_places").withColumns(origins)
     by_origin = records.unpivot(["record_id", *SUBJECT], list(origins), "origin", "places")
     places = items(by_origin, "places", "record_id", "origin", *SUBJECT)
     return decode(places, tables["code_lists"], country_name="country_code").select(
@@ -116,16 +95,22 @@ def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _as_address(place: Column) -> Column:
+    known = {"city": place["place_name"], "country_code": place["country_code"]}
+    absent = F.lit(None).cast("string")
+    return F.struct(*[known.get(name, absent).alias(name) for name in FACT_FIELDS["address"].names])
+
+
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered identity document of a person."""
-    return _of_one_type(open_tables(spark, data_dir), PERSON, "documents")
+    return _rows(_records_of_type(open_tables(spark, data_dir), PERSON, "documents"), "documents", "person_id")
 
 
 def flatten_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered image that has a URL."""
-    return _of_both_types(open_tables(spark, data_dir), "images").where("url IS NOT NULL")
+    return _rows(_records(open_tables(spark, data_dir).feed, "images"), "images", *SUBJECT).where("url IS NOT NULL")
 
 
 def flatten_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered vessel of an entity."""
-    return _of_one_type(open_tables(spark, data_dir), ENTITY, "vessels")
+    return _rows(_records_of_type(open_tables(spark, data_dir), ENTITY, "vessels"), "vessels", "entity_id")

@@ -6,28 +6,24 @@ along with the unlabelled rows and logs how well it did on them.
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.names import full_name
-from watchmill.functions.sounds import consonant_key, latin
-from watchmill.functions.text import char_grams, plain_int, strip, word_bag, words
-from watchmill.operators.classify import classify
-from watchmill.operators.frames import spread, union_all
+from watchmill.functions.sounds import MATCH_LEVELS, latin, match_keys
+from watchmill.functions.text import char_grams, has_text, word_bag, words
+from watchmill.operators.classify import classify, fit_logistic
+from watchmill.operators.frames import over_all_cores, union_all
 from watchmill.operators.joins import having_key, mark_key
-from watchmill.schema import ENTITY, SUBJECT
+from watchmill.schema import BIRTH_DATE_TYPE, ENTITY, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
-from watchmill.views import facts, of_type, subject_countries
+from watchmill.views import facts, numbered_entries, of_type, subject_countries
 
 log = logging.getLogger(__name__)
 
 HOLD_OUT = 5
-# Coefficients are cut to this many decimals, so that the order of additions cannot show in a score.
-_DECIMALS = 6
 
 
 def _is_training(row_id: str) -> Column:
@@ -37,7 +33,7 @@ def _is_training(row_id: str) -> Column:
 def _predict_labels(examples: DataFrame, tokens: DataFrame, row_id: str) -> DataFrame:
     """``is_held_out`` and the ``predicted`` label of every example outside training."""
     training, others = examples.where(_is_training(row_id)), examples.where(~_is_training(row_id))
-    predicted = materialize(classify(training, others, tokens, row_id))
+    predicted = materialize(classify(training, others, materialize(tokens), row_id))
     held_out, accuracy = predicted.agg(F.count("label"), F.avg(F.expr("int(label = predicted)"))).first()
     log.info("Accuracy on %d held-out labels: %s", held_out, accuracy)
     return predicted.select(row_id, F.col("label").isNotNull().alias("is_held_out"), "predicted")
@@ -46,13 +42,12 @@ def _predict_labels(examples: DataFrame, tokens: DataFrame, row_id: str) -> Data
 def learn_occupation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the occupation category of role facts from the words of their titles."""
     tables = open_tables(spark, data_dir)
-    occupations = tables["code_lists"].where("list_name = 'occupation'")
-    occupations = occupations.select(plain_int(F.col("code")).alias("occupation_code"))
-    roles = facts(tables, "role").where(strip(F.col("title")).isNotNull())
-    examples = mark_key(roles, occupations, ["occupation_code"], "is_known")
-    examples = examples.select("fact_id", F.when(F.col("is_known"), F.col("occupation_code")).alias("label"))
+    occupations = numbered_entries(tables["code_lists"], "occupation", "occupation_code")
+    titled = facts(tables, "role").where(has_text(F.col("title")))
+    roles = mark_key(titled, occupations, ["occupation_code"], "is_known")
+    roles = materialize(roles.selectExpr("fact_id", "if(is_known, occupation_code, NULL) AS label", "title"))
     tokens = roles.select("fact_id", F.explode(F.array_distinct(words(F.col("title")))).alias("token"))
-    return _predict_labels(examples, tokens, "fact_id").withColumnRenamed("predicted", "predicted_code")
+    return _predict_labels(roles.drop("title"), tokens, "fact_id").withColumnRenamed("predicted", "predicted_code")
 
 
 def learn_entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +69,7 @@ def learn_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     compared = materialize(_compare_with_candidates(open_tables(spark, data_dir)))
     features = compared.drop("request_id", *SUBJECT, "label").columns
-    score = _fit_logistic(compared.where(_is_training("request_id")), features)
+    score = fit_logistic(compared.where(_is_training("request_id")), features)
     scored = compared.where(~_is_training("request_id")).withColumn("match_score", score)
     held_out = scored.where("label IS NOT NULL")
     if not held_out.isEmpty():
@@ -83,13 +78,6 @@ def learn_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", "subject_type", F.col("subject_id").alias("candidate_id"), "match_score")
 
 
-def _traits(rows: DataFrame, kept: list[str], **traits: Column) -> DataFrame:
-    """One row per ``trait`` and element of its array, as the text ``value``."""
-    arrays = {name: values.cast("array<string>") for name, values in traits.items()}
-    by_trait = rows.withColumns(arrays).unpivot(kept, list(traits), "trait", "values")
-    return by_trait.select(*kept, "trait", F.explode_outer("values").alias("value"))
-
-
 def _compare_with_candidates(tables: Tables) -> DataFrame:
     """Per request, for each trait the share of its values that the candidate has too.
 
@@ -97,48 +85,54 @@ def _compare_with_candidates(tables: Tables) -> DataFrame:
     candidate's names and the requests for it.
     """
     request = ["request_id", *SUBJECT, "label"]
-    requests = tables["search_requests"].where("candidate_id IS NOT NULL").distinct()
+    requests = tables["search_requests"].where("candidate_id IS NOT NULL")
     requests = requests.withColumns({"subject_id": F.col("candidate_id"), "label": F.col("is_match").cast("double")})
+    traits = _name_traits(F.col("name_text")) | _birth_traits(F.col("birth_year"), tolerance=0) | _country_traits()
+    asked = _trait_values(over_all_cores(requests, "request_id").distinct(), request, traits)
 
-    def of_name(text: Column) -> dict[str, Column]:
-        return {
-            "trigram": char_grams(F.concat(F.lit(" "), F.array_join(words(latin(text)), "  "), F.lit(" ")), 3),
-            "word": words(text),
-            "whole_name": F.array(word_bag(text)),
-            "consonants": F.array(consonant_key(text)),
-        }
+    def of_candidates(rows: DataFrame) -> DataFrame:
+        return having_key(rows, requests, SUBJECT)
 
-    def given(value: Column) -> Column:
-        return F.array(F.when(value.isNotNull(), "given"))
-
-    def of_birth(year: Column, tolerance: int) -> dict[str, Column]:
-        near = F.sequence(year.cast("bigint") - tolerance, year.cast("bigint") + tolerance)
-        return {"year": F.array(year), "near_year": near, "any_year": given(year)}
-
-    country = {"country": F.array("country_code"), "any_country": given(F.col("country_code"))}
-    names = having_key(spread(tables["subject_names"]), requests, SUBJECT)
-    names = names.select(*SUBJECT, F.explode(F.array(full_name(), "original_script_name")).alias("text")).dropna()
+    spellings = F.explode(F.array(full_name(), "original_script_name"))
+    names = of_candidates(tables["subject_names"]).select(*SUBJECT, spellings.alias("text")).dropna().distinct()
+    births = of_candidates(facts(tables, "date").where(F.col("date_type_id") == BIRTH_DATE_TYPE))
     borne = [
-        _traits(names, SUBJECT, **of_name(F.col("text"))),
-        _traits(facts(tables, "date").where("date_type_id = 1"), SUBJECT, **of_birth(F.col("date_year"), 1)),
-        _traits(subject_countries(tables), SUBJECT, **country),
+        _trait_values(over_all_cores(names, *names.columns), SUBJECT, _name_traits(F.col("text"))),
+        _trait_values(births, SUBJECT, _birth_traits(F.col("date_year"), tolerance=1)),
+        _trait_values(of_candidates(subject_countries(tables)), SUBJECT, _country_traits()),
     ]
-    traits = of_name(F.col("name_text")) | of_birth(F.col("birth_year"), 0) | country
-    asked = _traits(requests, request, **traits)
     compared = mark_key(asked, union_all(borne).distinct(), [*SUBJECT, "trait", "value"], "is_borne")
     shares = [F.expr(f"round(avg(if(trait = '{name}', int(is_borne), NULL)), 2) AS {name}") for name in traits]
     return compared.groupBy(*request).agg(*shares)
 
 
-def _fit_logistic(training: DataFrame, features: list[str]) -> Column:
-    """The fitted probability of label 1, as an expression over the feature columns."""
-    # Equal examples become one weighted row, so each iteration of the fit reads little.
-    patterns = materialize(training.groupBy("label", *features).count())
-    counts = dict(patterns.groupBy("label").sum("count").take(2))
-    if len(counts) < 2:
-        return F.lit((counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2))
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(patterns)
-    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=20).fit(vectors)
-    weights = [float(f"{weight:.{_DECIMALS}f}") for weight in (model.intercept, *model.coefficients)]
-    log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights[1:])), F.lit(weights[0]))
-    return 1 / (1 + F.exp(-log_odds))
+def _trait_values(rows: DataFrame, kept: list[str], traits: dict[str, Column]) -> DataFrame:
+    """One row per ``trait`` and element of its array, as the text ``value``; null if it has none."""
+    arrays = {name: values.cast("array<string>") for name, values in traits.items()}
+    by_trait = rows.withColumns(arrays).unpivot(kept, list(traits), "trait", "values")
+    values = by_trait.select(*kept, "trait", F.explode_outer("values").alias("value"))
+    return values.withColumn("value", F.nullif("value", F.lit("")))
+
+
+def _name_traits(text: Column) -> dict[str, Column]:
+    padded_words = F.concat(F.lit(" "), F.array_join(words(latin(text)), "  "), F.lit(" "))
+    return {
+        "trigram": char_grams(padded_words, 3),
+        "word": words(text),
+        "whole_name": F.array(word_bag(text)),
+        "consonants": F.array(match_keys(text)[MATCH_LEVELS.index("consonants")]),
+    }
+
+
+def _birth_traits(year: Column, tolerance: int) -> dict[str, Column]:
+    near = F.sequence(year.cast("bigint") - tolerance, year.cast("bigint") + tolerance)
+    return {"year": F.array(year), "near_year": near, "any_year": _is_given(year)}
+
+
+def _country_traits() -> dict[str, Column]:
+    return {"country": F.array("country_code"), "any_country": _is_given(F.col("country_code"))}
+
+
+def _is_given(value: Column) -> Column:
+    """A trait that both sides share if both have the value, which lets the model tell a mismatch from a gap."""
+    return F.array(F.when(value.isNotNull(), "given"))

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchmill.feed.links import LINK_ORDER, check_links, known_subjects, rejected_links, valid_links
+from watchmill.feed.links import check_links, known_subjects, rejected_links, valid_links
 from watchmill.feed.subjects import check_subjects
 from watchmill.loading import merges
 from watchmill.operators.frames import union_labelled
 from watchmill.operators.merge import INSERTED, without_conflicts
-from watchmill.plans.table_loads import open_load
-from watchmill.schema import FEED_ORDER, NATURAL_KEYS, PERIOD_PIECES
+from watchmill.schema import FEED_ORDER, LINK_ORDER, NATURAL_KEYS, PERIOD_PIECES
 from watchmill.sources.scratch import materialize
-from watchmill.sources.store import Store, Tables, open_tables
+from watchmill.sources.store import Store, Tables, open_load, open_tables
 from watchmill.views import subjects
 
 
@@ -62,7 +61,8 @@ def commit_link_batches(spark: SparkSession, data_dir: str, *, store_dir: str |
     stored = store["associations"]
     # The links of a record were all read from one row, so they fit in one task.
     invalid_count = F.count("reason").over(Window.partitionBy(*FEED_ORDER))
-    links = materialize(_checked_links(tables.feed, tables).where("is_sound").withColumn("invalid_count", invalid_count))
+    links = _checked_links(tables.feed, tables).where("is_sound")
+    links = materialize(links.withColumn("invalid_count", invalid_count))
     committed = links.where("invalid_count = 0")
     store.publish({"associations": merges.merge_associations(stored, committed, merges.load_time())})
 

@@ -7,33 +7,38 @@ association is listed once per depth at which it is met. Its ends need not be st
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchmill.network import SubjectGraph
+from watchmill.network import subject_graph
 from watchmill.operators.frames import union_all
-from watchmill.operators.graph.triangles import triangles
-from watchmill.operators.joins import having_key, lookup
+from watchmill.operators.graph.reach import two_step_counts
+from watchmill.operators.joins import having_key, lookup, mark_key
 from watchmill.operators.merge import one_per_key
 from watchmill.operators.ordering import page, page_per_group
-from watchmill.schema import ENTITY, PERSON, SUBJECT
+from watchmill.schema import ENTITY, PERSON, SOURCE, SUBJECT, TARGET
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
-from watchmill.views import REPORT_DAY, decode, listed_subjects, of_type, smallest_id, subjects
+from watchmill.views import REPORT_DAY, as_end, decode, listed_subjects, of_type, smallest_id, subjects
 
 NETWORK_LIMIT = 1000
 
 _LINK = ["association_id", "source_id", "source_type", "target_id", "target_type", "relationship_code"]
 _DETAIL = ["detail_id", "notes", "confidence_level", "verification_status"]
 _LISTING_ORDER = ["relationship_name", "association_id"]
+_START = ["start_type", "start_id"]
 # A *port* is one side of a subject: the links that leave it, or those that enter it.
 _PORT = [*SUBJECT, "is_exit"]
 
 
 def _at_ports(links: DataFrame, onward: bool = False) -> DataFrame:
     """Each link twice: at its own two ports or, ``onward``, at those where the next depth goes on."""
-    ports = f"stack(2, source_type, source_id, {not onward}, target_type, target_id, {onward})"
-    return links.selectExpr("*", f"{ports} AS ({', '.join(_PORT)})")
+    at_source = F.col("is_exit") != onward
+    subject = {
+        name: F.when(at_source, F.col(source)).otherwise(F.col(target))
+        for name, source, target in zip(SUBJECT, SOURCE, TARGET)
+    }
+    return links.withColumn("is_exit", F.explode(F.lit([True, False]))).withColumns(subject)
 
 
 def network(
@@ -51,52 +56,81 @@ def network(
     """
     if start_id is None or not start_type:
         raise ValueError("A network needs the id and the type of its start")
-    if depth < 1:
-        raise ValueError(f"depth must be at least 1, got {depth}")
+    _check_depth(depth)
+
+    def is_start(end: str) -> Column:
+        return (F.col(f"{end}_id") == start_id) & (F.col(f"{end}_type") == start_type.upper())
+
     links = tables["associations"].select(*_LINK, "is_former")
-    at_start = [(F.col(f"{end}_id") == start_id) & (F.col(f"{end}_type") == start_type.upper()) for end in ("source", "target")]
-    levels = [links.where(at_start[0] | at_start[1])]
+    levels = [links.where(is_start("source") | is_start("target"))]
     while len(levels) < depth:
-        # Written out, a small frontier is broadcast, and the associations are scanned but not shuffled.
-        frontier = materialize(_at_ports(levels[-1], onward=True).select(*_PORT).distinct())
-        levels.append(_at_ports(links).join(frontier, _PORT, "left_semi").drop(*_PORT).distinct())
+        levels.append(_next_depth(links, levels[-1]))
 
     rows = union_all(level.withColumn("depth", F.lit(number)) for number, level in enumerate(levels, 1))
     rows = decode(rows, tables["code_lists"], relationship_name="relationship_code")
     if limit is not None:
         rows = page(rows, ["depth", *_LISTING_ORDER], limit)
-    if include_details:
-        details = tables["association_details"].select("association_id", *_DETAIL)
-        rows = lookup(rows, one_per_key(details, ["association_id"], ["detail_id"], nulls_match=True), ["association_id"])
-    return rows.select("depth", *_LINK, "relationship_name", "is_former", *(_DETAIL if include_details else []))
+    rows = rows.select("depth", *_LINK, "relationship_name", "is_former")
+    return _with_latest_details(rows, tables) if include_details else rows
+
+
+def _check_depth(depth: int) -> None:
+    if depth < 1:
+        raise ValueError(f"depth must be at least 1, got {depth}")
+
+
+def _next_depth(links: DataFrame, level: DataFrame) -> DataFrame:
+    # Written out, a small frontier is broadcast, and the associations are scanned but not shuffled.
+    frontier = materialize(_at_ports(level, onward=True).select(*_PORT).distinct())
+    marked = mark_key(links, as_end(frontier.where("is_exit"), "source"), SOURCE, "leaves_frontier")
+    marked = mark_key(marked, as_end(frontier.where("NOT is_exit"), "target"), TARGET, "enters_frontier")
+    return marked.where("leaves_frontier OR enters_frontier").select(*links.columns)
+
+
+def _with_latest_details(links: DataFrame, tables: Tables) -> DataFrame:
+    details = tables["association_details"].select("association_id", *_DETAIL)
+    latest = one_per_key(details, ["association_id"], ["detail_id"], nulls_match=True)
+    return links.join(latest, "association_id", "left").select(*links.columns, *_DETAIL)
 
 
 def networks(tables: Tables, starts: DataFrame, *, depth: int = 2, limit: int = NETWORK_LIMIT) -> DataFrame:
-    """``network`` for every subject in ``starts`` at once, by ``start_type``, ``start_id`` and ``row_no``.
+    """``network`` for every subject in ``starts`` at once, by ``start_type``, ``start_id`` and ``row_no``."""
+    _check_depth(depth)
+    links = decode(tables["associations"].select(*_LINK), tables["code_lists"], relationship_name="relationship_code")
+    # The ports that each start has reached, and how many rows it has ``taken`` at smaller depths.
+    frontier = starts.selectExpr(
+        "subject_type AS start_type",
+        "subject_id AS start_id",
+        *SUBJECT,
+        "explode(array(true, false)) AS is_exit",
+        "0 AS taken",
+    )
+    levels = []
+    for _ in range(depth - 1):
+        level = _first_links(links, frontier, limit, links.columns)
+        level = materialize(level.withColumn("taken", F.max("row_no").over(Window.partitionBy(*_START))))
+        frontier = _at_ports(level.where(F.col("taken") < limit), onward=True).select(*_START, *_PORT, "taken")
+        levels.append(level)
+    levels.append(_first_links(links, frontier, limit, _LISTING_ORDER))
+    return union_all(
+        level.select(*_START, "row_no", F.lit(number).alias("depth"), "association_id", "relationship_name")
+        for number, level in enumerate(levels, 1)
+    )
+
+
+def _first_links(links: DataFrame, frontier: DataFrame, limit: int, columns: list[str]) -> DataFrame:
+    """For each start, the links at its ports that still fit within ``limit``, with their ``row_no``.
 
     A link that is not among the first ``limit`` of its port cannot be among the first ``limit`` of
     any start that reaches the port. So each port is cut to that many before it meets the starts,
     which leaves the result exact and keeps a hub from being copied whole to each of its neighbours.
     """
-    start = ["start_type", "start_id"]
-    links = decode(tables["associations"].select(*_LINK), tables["code_lists"], relationship_name="relationship_code")
-    frontier = starts.selectExpr(
-        "subject_type AS start_type", "subject_id AS start_id", *SUBJECT, "explode(array(true, false)) AS is_exit", "0 AS taken"
-    )
-    levels = []
-    for number in range(1, depth + 1):
-        frontier = materialize(frontier.distinct())
-        best = page_per_group(having_key(_at_ports(links), frontier, _PORT), _PORT, _LISTING_ORDER, limit)
-        fits = F.col("taken") + F.col("row_no") <= limit
-        carried = links.columns if number < depth else _LISTING_ORDER
-        met = lookup(frontier, best, _PORT, "inner").where(fits).select(*start, "taken", *carried).distinct()
-        level = page_per_group(met, start, _LISTING_ORDER, limit).where(fits)
-        level = level.withColumns({"row_no": F.col("taken") + F.col("row_no"), "depth": F.lit(number)})
-        if number < depth:
-            level = materialize(level.withColumn("taken", F.max("row_no").over(Window.partitionBy(*start))))
-            frontier = _at_ports(level.where(F.col("taken") < limit), onward=True).select(*start, *_PORT, "taken")
-        levels.append(level.select(*start, "row_no", "depth", "association_id", "relationship_name"))
-    return union_all(levels)
+    frontier = materialize(frontier.distinct())
+    first_of_port = page_per_group(having_key(_at_ports(links), frontier, _PORT), _PORT, _LISTING_ORDER, limit)
+    place = F.col("taken") + F.col("row_no")
+    met = lookup(frontier, first_of_port, _PORT, "inner").where(place <= limit)
+    first_of_start = page_per_group(met.select(*_START, "taken", *columns).distinct(), _START, _LISTING_ORDER, limit)
+    return first_of_start.where(place <= limit).withColumn("row_no", place)
 
 
 def _network_of_first(tables: Tables, start_id: int | None, start_type: str, **options) -> DataFrame:
@@ -145,38 +179,14 @@ def sanctioned_networks(
 
 
 def network_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links each stored subject's network has at depths 1 and 2, without listing them.
-
-    Depth 2 is the links that leave its targets plus those that enter its sources, which are sums of
-    degrees, less the links that do both. Such a link closes a directed cycle of at most three steps
-    through the subject, so it is a self-link, part of a two-way pair, or a side of a triangle.
-    """
+    """How many links each stored subject's network has at depths 1 and 2, without listing them."""
     tables = open_tables(spark, data_dir)
-    graph = SubjectGraph(tables, include_dangling=True)
-    pairs = graph.arcs(self_links=True).groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
-    pairs = pairs.agg(F.expr("count_if(src <= dst) AS forth"), F.expr("count_if(src >= dst) AS back"))
-    pairs = materialize(pairs.toDF("src", "dst", "forth", "back"))
-    edges = pairs.where("src != dst")
-    # Per ordered pair of nodes, the links from src to dst and those back.
-    ties = edges.selectExpr("stack(2, src, dst, forth, back, dst, src, back, forth) AS (src, dst, forth, back)")
-    own = ties.unionByName(pairs.where("src = dst")).groupBy(F.col("src").alias("node"))
-    own = materialize(own.agg(*map(F.expr, ["sum(forth) AS outs", "sum(back) AS ins", "sum(if(src = dst, forth, 0)) AS loops"])))
-
-    through_itself = own.selectExpr("node", "outs", "ins", "loops", "if(outs > 0 AND ins > 0, outs + ins, 0) - loops AS links")
-    through_neighbours = lookup(ties, own.withColumnRenamed("node", "dst"), ["dst"], "inner").selectExpr(
-        "src AS node",
-        "if(forth > 0, outs, 0) + if(back > 0, ins, 0) - if(forth > 0 AND back > 0, forth + back + loops, 0) AS links",
-    )
-    corners = triangles(edges)
-    for here, there in ("ab", "bc", "ca"):
-        corners = corners.join(ties.toDF(here, there, here + there, there + here), [here, there])
-    closing = [f"{x}, -if({x}{y} > 0 AND {z}{x} > 0, {y}{z}, 0) - if({x}{z} > 0 AND {y}{x} > 0, {z}{y}, 0)" for x, y, z in ("abc", "bca", "cab")]
-    counted_twice = corners.selectExpr(f"stack(3, {', '.join(closing)}) AS (node, links)")
-
-    totals = union_all([through_itself, through_neighbours, counted_twice]).groupBy("node")
-    totals = totals.agg(*[F.sum(name).alias(name) for name in ("outs", "ins", "loops", "links")])
-    return (
-        lookup(subjects(tables), graph.named(totals, subject="node"), SUBJECT)
-        .selectExpr(*SUBJECT, "outs AS out_links", "ins AS in_links", "outs + ins - loops AS depth1_links", "links AS depth2_links")
-        .fillna(0)
+    graph = subject_graph(tables, include_dangling=True)
+    counts = graph.named(two_step_counts(graph.arcs(self_links=True)), subject="node").selectExpr(
+        *SUBJECT,
+        "outs AS out_links",
+        "ins AS in_links",
+        "outs + ins - loops AS depth1_links",
+        "beyond AS depth2_links",
     )
+    return subjects(tables).join(counts, SUBJECT, "left").fillna(0)

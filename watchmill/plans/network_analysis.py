@@ -4,45 +4,63 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.network import SubjectGraph
-from watchmill.operators.graph.components import at_both_ends, both_ways, connected_components, simple_edges
+from watchmill.network import SubjectGraph, subject_graph
+from watchmill.operators.graph.components import connected_components
 from watchmill.operators.graph.cycles import strong_components
+from watchmill.operators.graph.edges import at_both_ends, both_ways, reversed_arcs, simple_edges
 from watchmill.operators.graph.paths import nearest_origins, reachable_sinks
 from watchmill.operators.graph.rank import page_rank
 from watchmill.schema import SUBJECT
 from watchmill.sources.scratch import materialize
-from watchmill.sources.store import open_tables
+from watchmill.sources.store import Tables, open_tables
 from watchmill.views import OWNED_BY, REPORT_DAY, as_end, mark_listed, sanctions_on
 
 _CURRENT = "is_former IS NOT TRUE"
 _OWNERSHIP = f"relationship_code = {OWNED_BY} AND source_type = 'ENTITY' AND {_CURRENT}"
 
 
+def _listed_nodes(graph: SubjectGraph, tables: Tables, as_of: date) -> DataFrame:
+    return graph.numbered(sanctions_on(tables, as_of)).select("node").distinct()
+
+
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subject with the smallest member and the size of the group that any chain of links ties it to."""
-    graph = SubjectGraph(open_tables(spark, data_dir))
+    graph = subject_graph(open_tables(spark, data_dir))
     return graph.grouped(connected_components(materialize(graph.arcs())), "component")
 
 
 def sanction_distance(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """Every subject that current links connect to a sanctioned one, with the nearest and its distance."""
     tables = open_tables(spark, data_dir)
-    graph = SubjectGraph(tables)
-    listed = graph.numbered(sanctions_on(tables, as_of).select(*SUBJECT).distinct())
-    reached = nearest_origins(both_ways(materialize(simple_edges(graph.arcs(_CURRENT)))), listed)
-    return graph.named(reached, subject="node", nearest="origin").select(*SUBJECT, "hops", "nearest_type", "nearest_id")
+    graph = subject_graph(tables)
+    steps = both_ways(materialize(simple_edges(graph.arcs(_CURRENT))))
+    reached = graph.named(nearest_origins(steps, _listed_nodes(graph, tables, as_of)), subject="node", nearest="origin")
+    return reached.select(*SUBJECT, "hops", "nearest_type", "nearest_id")
 
 
 def ultimate_owners(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """Each entity with the owners at the top of its ownership chains, and whether they are sanctioned."""
     tables = open_tables(spark, data_dir)
-    graph = SubjectGraph(tables)
+    graph = subject_graph(tables)
     chains = graph.named(reachable_sinks(graph.arcs(_OWNERSHIP)), entity="src", subject="dst")
     return as_end(mark_listed(chains, tables, as_of, "owner_listed"), "owner").select(
         "entity_id", "owner_type", "owner_id", "hops", "owner_listed"
     )
 
 
+def owned_by_sanctioned(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+    """Unlisted entities with a sanctioned owner anywhere up their ownership chains, and the nearest such owner.
+
+    Sanctions often extend to what their target owns. This also finds a sanctioned holding in the
+    middle of a chain or inside a ring, which the owners at the top do not reveal.
+    """
+    tables = open_tables(spark, data_dir)
+    graph = subject_graph(tables)
+    holdings = materialize(reversed_arcs(graph.arcs(_OWNERSHIP)).distinct())
+    owned = nearest_origins(holdings, _listed_nodes(graph, tables, as_of)).where("hops > 0")
+    return graph.named(owned, entity="node", owner="origin").select("entity_id", "owner_type", "owner_id", "hops")
+
+
 def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of each ring of entities that own one another, directly or through others."""
     tables = open_tables(spark, data_dir)
@@ -54,5 +72,6 @@ def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every subject's influence, as its PageRank along the direction of the links."""
-    graph = SubjectGraph(open_tables(spark, data_dir))
-    return graph.named(page_rank(graph.nodes, graph.arcs(), iterations, damping), subject="node").select(*SUBJECT, "score")
+    graph = subject_graph(open_tables(spark, data_dir))
+    scores = page_rank(graph.nodes, graph.arcs(), iterations, damping)
+    return graph.named(scores, subject="node").select(*SUBJECT, "score")

@@ -3,34 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.functions.text import is_true
+from watchmill.functions.columns import is_true
 from watchmill.operators.frames import union_all
 from watchmill.operators.joins import having_key, lookup
 from watchmill.operators.ordering import in_sequence
-from watchmill.schema import DESCRIPTION_LISTS, ENTITY, PERSON, ROOTS
+from watchmill.schema import DESCRIPTION_LISTS, ENTITY, FACT_FIELDS, FACT_LISTS, NAME_PARTS, PERSON, ROOTS, fact_kinds
+from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import decode, fact_field, facts, of_type
 
 ITEMS_PER_PART = 10_000
 
-# The lists of a profile besides its names, and the kind of fact in each.
-_LISTS = {
-    "descriptions": "description",
-    "roles": "role",
-    "dates": "date",
-    "birth_places": "birth_place",
-    "sanctions": "sanction",
-    "addresses": "address",
-    "documents": "document",
-    "vessels": "vessel",
-    "images": "image",
-    "sources": "source",
-}
-_FOREIGN_KINDS = {PERSON: {"vessel"}, ENTITY: {"role", "birth_place", "document"}}
-_NAME_PARTS = {
-    PERSON: ["title_honorific", "maiden_name", "first_name", "middle_name", "surname", "suffix", "single_string_name"],
-    ENTITY: ["entity_name", "suffix"],
-}
+# The stored fields that a profile shows of each kind of fact.
+_SHOWN = {kind: fields.names for kind, fields in FACT_FIELDS.items()}
+_SHOWN["sanction"] = ["reference_code", "start_date", "end_date"]
 # Per kind of fact, the fields that a profile adds and the coded field that each one spells out.
 _DECODED = {
     "description": {f"{level}_text": f"{level}_id" for level in DESCRIPTION_LISTS},
@@ -51,58 +37,66 @@ def profiles(
     lists then run on over as many rows as they need, numbered from 1 in ``part_no``.
     """
     root_table, key = ROOTS[subject_type]
-    lists = {name: kind for name, kind in _LISTS.items() if kind not in _FOREIGN_KINDS[subject_type]}
     roots = tables[root_table].drop("last_updated")
-    items = _items(tables, subject_type, lists).withColumnRenamed("subject_id", key).where(F.col(key).isNotNull())
+    items = union_all(read(tables, subject_type) for read in (_name_items, _source_items, _other_fact_items))
+    items = items.withColumnRenamed("subject_id", key)
     if ids is not None:
-        roots, items = (having_key(rows, ids.toDF(key), [key]) for rows in (roots, items))
-    parts = []
+        roots = having_key(roots, ids.toDF(key), [key])
+    items = items.join(roots, key, "left_semi")
+
+    lists = ["names", *[FACT_LISTS[kind] for kind in fact_kinds(subject_type)]]
+    group, columns = [key], [F.coalesce(name, F.array()).alias(name) for name in lists]
     if items_per_part:
-        items = in_sequence(items, [key], ["fact_kind", "rank"])
-        parts = [(F.expr(f"(row_no - 1) DIV {items_per_part:d} + 1")).cast("int").alias("part_no")]
-
-    names = ["names", *lists]
-    gathered = items.groupBy(key, *parts).agg(*[_gather(name) for name in names])
-    return lookup(roots, gathered, [key]).select(
-        *roots.columns,
-        *[F.coalesce("part_no", F.lit(1)).alias("part_no") for _ in parts],
-        *[F.coalesce(name, F.array()).alias(name) for name in names],
-    )
-
-
-def _items(tables: Tables, subject_type: str, lists: dict[str, str]) -> DataFrame:
-    """One row per name or fact: its element in the column of its list, and its ``rank`` there."""
-
-    def rank(is_primary: Column, row_id: str) -> Column:
-        return F.struct((~is_true(is_primary)).alias("is_secondary"), F.col(row_id).alias("row_id")).alias("rank")
-
-    name = F.struct("name_id", "name_type", "name_type_id", *_NAME_PARTS[subject_type], "original_script_name", "is_primary")
-    names = of_type(tables["subject_names"], subject_type).select(
-        "subject_id", F.lit("").alias("fact_kind"), rank(F.col("is_primary"), "name_id"), name.alias("names")
-    )
-
-    cited = lookup(of_type(facts(tables, "source"), subject_type), tables["information_sources"], ["info_source_id"], "inner")
-    sources = cited.select(
-        "subject_id",
-        F.lit("source").alias("fact_kind"),
-        rank(F.lit(False), "fact_id"),
-        F.struct("fact_id", "info_source_id", "source_name").alias("sources"),
-    )
-
-    lists = {name: kind for name, kind in lists.items() if kind != "source"}
-    wanted = {name: code for kind in lists.values() for name, code in _DECODED.get(kind, {}).items()}
-    codes = {code: fact_field(code, *[kind for kind in _DECODED if name in _DECODED[kind]]) for name, code in wanted.items()}
-    others = of_type(tables["subject_facts"], subject_type).where(F.col("fact_kind").isin(*lists.values()))
-    others = decode(others.withColumns(codes), tables["code_lists"], **wanted).select(
-        "subject_id",
-        "fact_kind",
-        rank(fact_field("is_primary", "image"), "fact_id"),
-        *[
-            F.when(F.col("fact_kind") == kind, F.struct("fact_id", f"{kind}_fact.*", *_DECODED.get(kind, ()))).alias(name)
-            for name, kind in lists.items()
-        ],
-    )
-    return union_all([names, sources, others])
+        items = _in_parts(items, key, items_per_part)
+        group, columns = [key, "part_no"], [F.coalesce("part_no", F.lit(1)).alias("part_no"), *columns]
+    gathered = items.groupBy(*group).agg(*map(_gather, lists))
+    return roots.join(gathered, key, "left").select(*roots.columns, *columns)
+
+
+def _item(kind: Column, row_id: str, is_primary: Column) -> list[Column]:
+    """What every item has besides its element: its subject, its kind and its ``rank`` in its list."""
+    rank = F.struct((~is_true(is_primary)).alias("is_secondary"), F.col(row_id).alias("row_id"))
+    return [F.col("subject_id"), kind.alias("kind"), rank.alias("rank")]
+
+
+def _name_items(tables: Tables, subject_type: str) -> DataFrame:
+    element = F.struct("name_id", "name_type", "name_type_id", *NAME_PARTS[subject_type], "is_primary")
+    names = of_type(tables["subject_names"], subject_type)
+    # The empty kind sorts first, so a profile in several parts begins with its names.
+    return names.select(*_item(F.lit(""), "name_id", F.col("is_primary")), element.alias("names"))
+
+
+def _source_items(tables: Tables, subject_type: str) -> DataFrame:
+    element = F.struct("fact_id", "info_source_id", "source_name")
+    citations = of_type(facts(tables, "source"), subject_type)
+    cited = lookup(citations, tables["information_sources"], ["info_source_id"], "inner")
+    return cited.select(*_item(F.lit("source"), "fact_id", F.lit(False)), element.alias("sources"))
+
+
+def _other_fact_items(tables: Tables, subject_type: str) -> DataFrame:
+    """The facts of all further kinds from one scan, each one's element in the column of its list."""
+    kinds = [kind for kind in fact_kinds(subject_type) if kind != "source"]
+    wanted = {name: code for kind in kinds for name, code in _DECODED.get(kind, {}).items()}
+    codes = {code: fact_field(code, *[kind for kind in kinds if code in _SHOWN[kind]]) for code in wanted.values()}
+
+    def element(kind: str) -> Column:
+        fields = F.struct("fact_id", *[f"{kind}_fact.{name}" for name in _SHOWN[kind]], *_DECODED.get(kind, ()))
+        return F.when(F.col("fact_kind") == kind, fields).alias(FACT_LISTS[kind])
+
+    rows = of_type(tables["subject_facts"], subject_type).where(F.col("fact_kind").isin(kinds))
+    decoded = decode(rows.withColumns(codes), tables["code_lists"], **wanted)
+    item = _item(F.col("fact_kind"), "fact_id", fact_field("is_primary", "image"))
+    return decoded.select(*item, *map(element, kinds))
+
+
+def _in_parts(items: DataFrame, key: str, items_per_part: int) -> DataFrame:
+    """Add ``part_no``. Only the items of the few subjects that need several parts are sorted and numbered."""
+    outsized = materialize(items.groupBy(key).count().where(F.col("count") > items_per_part))
+    if outsized.isEmpty():
+        return items.withColumn("part_no", F.lit(1))
+    numbered = in_sequence(materialize(items.join(outsized, key, "left_semi")), [key], ["kind", "rank"])
+    in_several = numbered.withColumn("part_no", F.ceil(F.col("row_no") / items_per_part).cast("int"))
+    return union_all([items.join(outsized, key, "left_anti").withColumn("part_no", F.lit(1)), in_several])
 
 
 def _gather(name: str) -> Column:

@@ -9,13 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from watchmill.functions.columns import is_true
 from watchmill.functions.dates import covers, piece_date, pieces
 from watchmill.functions.names import full_name
-from watchmill.functions.text import fold, is_true, plain_int, strip
-from watchmill.operators.frames import union_all
+from watchmill.functions.text import fold, strip
+from watchmill.operators.frames import union_all, with_costly_columns
 from watchmill.operators.joins import lookup, mark_key
 from watchmill.operators.periods import merge_periods
-from watchmill.schema import ENTITY, PERSON, SUBJECT
+from watchmill.schema import ENTITY, PERSON, SOURCE, SUBJECT, TARGET
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import (
     ADDRESS,
@@ -26,6 +27,7 @@ from watchmill.views import (
     facts,
     listed_subjects,
     mark_listed,
+    numbered_entries,
     of_type,
     sanctions_on,
     subject_countries,
@@ -38,8 +40,8 @@ _SANCTION = [*SUBJECT, "reference_code"]
 def sanctions_in_force(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """The consolidated screening list: each listed subject with its primary name and its sanctions lists."""
     tables = open_tables(spark, data_dir)
-    current = tables["code_lists"].where("list_name = 'sanctions_reference' AND list_status = 'Current'")
-    current = current.select(plain_int(F.col("code")).alias("reference_code"))
+    current = tables["code_lists"].where("list_status = 'Current'")
+    current = numbered_entries(current, "sanctions_reference", "reference_code")
     per_list = sanctions_on(tables, as_of).groupBy(*_SANCTION).agg(F.min("start_date").alias("since"))
     listed = (
         mark_key(per_list, current, ["reference_code"], "is_current")
@@ -90,11 +92,7 @@ def sanctions_monthly(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
     # A period is out of force from the month that holds the day after its end; an open start has no month.
     moves = events(merge_periods(sanctions, _SANCTION), entered=month_of(start), left=month_of(F.date_add(end, 1)))
     moves = moves.where("event = 'entered' OR month_start IS NOT NULL")
-
-    last_month = F.add_months(month_of(F.lit(as_of)), -1)
-    firsts = sanctions.groupBy("reference_code").agg(month_of(F.min(start)).alias("first_month"))
-    months = F.when(F.col("first_month") <= last_month, F.sequence("first_month", last_month, F.expr("INTERVAL 1 MONTH")))
-    calendar = firsts.select("reference_code", F.explode(months).alias("month_start"), F.lit("reported").alias("event"))
+    calendar = _reported_months(sanctions, as_of).withColumn("event", F.lit("reported"))
 
     kinds = ("reported", "started", "ended", "entered", "left")
     counts = union_all([mentions, moves, calendar]).groupBy(*month)
@@ -107,22 +105,28 @@ def sanctions_monthly(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
     )
 
 
+def _reported_months(sanctions: DataFrame, as_of: date) -> DataFrame:
+    first, last = F.col("first_month"), F.add_months(F.trunc(F.lit(as_of), "month"), -1)
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    lists = sanctions.groupBy("reference_code").agg(F.trunc(F.min("start_date"), "month").alias("first_month"))
+    return lists.select("reference_code", F.explode(months).alias("month_start"))
+
+
 def sanctioned_associates(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """Unlisted subjects that are linked to listed ones: how many now, how many only formerly, and how."""
     tables = open_tables(spark, data_dir)
     other = ["other_type", "other_id"]
-    ties = tables["associations"].selectExpr(
-        "relationship_code",
-        "is_former IS NOT TRUE AS is_current",
-        """stack(2, source_type, source_id, target_type, target_id, target_type, target_id, source_type, source_id)
-           AS (subject_type, subject_id, other_type, other_id)""",
-    )
+    links = tables["associations"].withColumn("is_current", ~is_true(F.col("is_former")))
+    kept = ["relationship_code", "is_current"]
+    directions = [(*SOURCE, *TARGET), (*TARGET, *SOURCE)]
+    ties = union_all(links.select(*ends, *kept).toDF(*SUBJECT, *other, *kept) for ends in directions)
     ties = lookup(ties, as_end(listed_subjects(tables, as_of), "other"), other, "inner")
     ties = decode(ties, tables["code_lists"], relationship_name="relationship_code")
     # Sets of names are bounded by the list of relationships, however many ties a subject has.
     partners = ties.groupBy(*SUBJECT, *other).agg(
         F.bool_or("is_current").alias("is_current"), F.collect_set("relationship_name").alias("names")
     )
+    # A partner has a row for each of its names, and is counted in the first.
     counted = F.zeroifnull("place") == 0
     exposed = (
         partners.select(*SUBJECT, "is_current", F.posexplode_outer("names").alias("place", "name"))
@@ -150,16 +154,12 @@ def office_holders(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_D
         return F.when(month.isNull() & year.between(100, 9999), whole_year).otherwise(piece_date(day, month, year))
 
     living = tables["persons"].where("deceased IS NOT TRUE").select(F.col("person_id").alias("subject_id"))
-    offices = (
-        of_type(facts(tables, "role"), PERSON)
-        .withColumns({name: strip(F.col(name)) for name in ("start_month", "end_month")})
-        .withColumns({"start_date": bound("start", 1, 1), "end_date": bound("end", 12, 31)})
-        .where(covers(as_of))
-        .join(living, "subject_id", "left_semi")
-    )
-    offices = decode(mark_listed(offices, tables, as_of), tables["code_lists"], occupation_name="occupation_code")
-    return offices.select(
-        "fact_id", F.col("subject_id").alias("person_id"), "title", "occupation_name", "start_date", "end_date", "is_listed"
+    roles = of_type(facts(tables, "role"), PERSON).join(living, "subject_id", "left_semi")
+    roles = roles.withColumns({name: strip(F.col(name)) for name in ("start_month", "end_month")})
+    dated = with_costly_columns(roles, bound("start", 1, 1).alias("start_date"), bound("end", 12, 31).alias("end_date"))
+    offices = mark_listed(dated.where(covers(as_of)), tables, as_of).withColumnRenamed("subject_id", "person_id")
+    return decode(offices, tables["code_lists"], occupation_name="occupation_code").select(
+        "fact_id", "person_id", "title", "occupation_name", "start_date", "end_date", "is_listed"
     )
 
 
@@ -208,7 +208,11 @@ def vessel_owner_exposure(spark: SparkSession, data_dir: str, *, as_of: date = R
     owners = (
         _of_stored_subjects(names.distinct(), tables, as_of)
         .groupBy("owner")
-        .agg(F.count("*").alias("owners"), F.min("subject_id").alias("owner_id"), F.bool_or("is_listed").alias("any_listed"))
+        .agg(
+            F.count("*").alias("owners"),
+            F.min("subject_id").alias("owner_id"),
+            F.bool_or("is_listed").alias("any_listed"),
+        )
     )
     vessels = of_type(facts(tables, "vessel"), ENTITY).withColumn("owner", fold(F.col("vessel_owner")))
     return lookup(_of_stored_subjects(vessels, tables, as_of), owners, ["owner"]).select(

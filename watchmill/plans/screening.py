@@ -9,26 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.names import first_and_surname, full_name
-from watchmill.functions.sounds import consonant_key, latin, sound_key
-from watchmill.functions.text import fold, word_bag, words
-from watchmill.operators.frames import spread
-from watchmill.operators.joins import lookup
+from watchmill.functions.sounds import MATCH_LEVELS, match_keys
+from watchmill.functions.text import fold, words
+from watchmill.operators.frames import over_all_cores, spread
+from watchmill.operators.joins import having_key, lookup
 from watchmill.operators.similarity import containment_join, edit_distance_join, trigram_self_join
 from watchmill.schema import ENTITY, PERSON, SUBJECT
+from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import REPORT_DAY, listed_names, of_type, subjects
 
-MATCH_LEVELS = ["words", "letters", "sound", "consonants"]
-# Fewer consonants than this say too little about a name.
-_MIN_CONSONANTS = 4
-
 
 def _requests(tables: Tables, text: Column) -> DataFrame:
     return tables["search_requests"].select("request_id", "subject_type", text).distinct()
 
 
 def _stored_names(tables: Tables) -> DataFrame:
-    return spread(tables["subject_names"]).join(subjects(tables), SUBJECT, "left_semi")
+    return spread(tables["subject_names"], "name_id").join(subjects(tables), SUBJECT, "left_semi")
 
 
 def batch_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +33,15 @@ def batch_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     term = ["subject_type", "term"]
     requests = _requests(tables, fold(F.col("name_text")).alias("term"))
-    spellings = F.when(F.col("subject_type") == PERSON, F.array(first_and_surname(), "single_string_name"))
-    texts = _stored_names(tables).select(*SUBJECT, F.explode(spellings.otherwise(F.array("entity_name"))).alias("text"))
-    hits = containment_join(requests, texts.withColumn("text", fold(F.col("text"))), ["subject_type"])
-    counts = hits.groupBy(*term).agg(F.count_distinct("subject_id").alias("hits"), F.min("subject_id").alias("first_subject_id"))
-    return lookup(requests, counts, term).select("request_id", F.zeroifnull("hits").alias("hit_count"), "first_subject_id")
+    of_person, of_entity = F.array(first_and_surname(), "single_string_name"), F.array("entity_name")
+    spellings = F.when(F.col("subject_type") == PERSON, of_person).otherwise(of_entity)
+    texts = _stored_names(tables).select(*SUBJECT, F.explode(spellings).alias("text")).dropna()
+    hits = (
+        containment_join(requests, texts.withColumn("text", fold(F.col("text"))), ["subject_type"])
+        .groupBy(*term)
+        .agg(F.count_distinct("subject_id").alias("hit_count"), F.min("subject_id").alias("first_subject_id"))
+    )
+    return lookup(requests, hits, term).select("request_id", "hit_count", "first_subject_id").fillna({"hit_count": 0})
 
 
 def screen_names_fuzzy(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
@@ -48,13 +49,14 @@ def screen_names_fuzzy(spark: SparkSession, data_dir: str, *, as_of: date = REPO
     tables = open_tables(spark, data_dir)
     probe = ["subject_type", "probe"]
     requests = _requests(tables, fold(F.col("name_text")).alias("probe"))
-    names = listed_names(tables, as_of).select(*SUBJECT, F.lower(full_name()).alias("entry")).distinct()
+    names = materialize(listed_names(tables, as_of).select(*SUBJECT, F.lower(full_name()).alias("entry")).distinct())
     matches = edit_distance_join(requests, names, ["subject_type"])
-    closest = F.min(F.struct("distance", "subject_id"))
     verdicts = (
         lookup(names, matches, ["subject_type", "entry"], "inner")
+        .groupBy(*probe, "subject_id")
+        .agg(F.min("distance").alias("distance"))
         .groupBy(*probe)
-        .agg(closest.alias("closest"), F.count_distinct("subject_id").alias("candidate_count"))
+        .agg(F.min(F.struct("distance", "subject_id")).alias("closest"), F.count("*").alias("candidate_count"))
     )
     return lookup(requests, verdicts, probe, "inner").select(
         "request_id", "closest.subject_id", "closest.distance", "candidate_count"
@@ -72,27 +74,36 @@ def match_names_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["subject_type", "level", "key"]
 
     def keyed(rows: DataFrame) -> DataFrame:
-        text = F.col("text")
-        keys = F.array(word_bag(text), word_bag(latin(text)), sound_key(text), consonant_key(text))
-        telling = (F.col("level") < MATCH_LEVELS.index("consonants")) | (F.length(F.replace("key", F.lit(" "))) >= _MIN_CONSONANTS)
-        return rows.select("*", F.posexplode(keys).alias("level", "key")).where(F.col("key").isNotNull() & telling)
+        keys = rows.select("*", F.posexplode(match_keys(F.col("text"))).alias("level", "key"))
+        return keys.where("key != ''").drop("text")
 
-    requests = keyed(_requests(tables, F.col("name_text").alias("text")))
-    names = _stored_names(tables).select(*SUBJECT, "name_id", F.explode(F.array(full_name(), "original_script_name")).alias("text"))
+    requests = materialize(keyed(over_all_cores(_requests(tables, F.col("name_text").alias("text")), "request_id")))
+    spellings = F.explode(F.array(full_name(), "original_script_name"))
+    names = _stored_names(tables).select(*SUBJECT, "name_id", spellings.alias("text")).dropna()
     bearers = (
-        lookup(keyed(names.dropna()), requests.select(*key).distinct(), key, "left_semi")
+        having_key(keyed(names), requests, key)
+        .groupBy(*key, "subject_id")
+        .agg(F.min("name_id").alias("name_id"))
         .groupBy(*key)
-        .agg(F.min(F.struct("subject_id", "name_id")).alias("first"), F.count_distinct("subject_id").alias("candidate_count"))
+        .agg(
+            F.min("subject_id").alias("subject_id"),
+            F.min_by("name_id", "subject_id").alias("name_id"),
+            F.count("*").alias("candidate_count"),
+        )
     )
-    match = F.struct("level", "first.subject_id", "first.name_id", "candidate_count")
-    best = lookup(requests, bearers, key, "inner").groupBy("request_id", "subject_type").agg(F.min(match).alias("best"))
-    return best.select(
-        "request_id",
-        "subject_type",
-        "best.subject_id",
-        "best.name_id",
-        F.get(F.lit(MATCH_LEVELS), "best.level").alias("match_level"),
-        "best.candidate_count",
+    strictest = F.min(F.struct("level", "subject_id", "name_id", "candidate_count")).alias("match")
+    return (
+        lookup(requests, bearers, key, "inner")
+        .groupBy("request_id", "subject_type")
+        .agg(strictest)
+        .select(
+            "request_id",
+            "subject_type",
+            "match.subject_id",
+            "match.name_id",
+            F.get(F.lit(MATCH_LEVELS), "match.level").alias("match_level"),
+            "match.candidate_count",
+        )
     )
 
 
@@ -112,5 +123,5 @@ def frequent_name_words(spark: SparkSession, data_dir: str, *, min_share: float
     text = F.concat_ws(" ", "first_name", "surname", "single_string_name", "entity_name")
     counts = names.select("subject_type", F.explode(F.array_distinct(words(text))).alias("word"))
     counts = counts.groupBy("subject_type", "word").agg(F.count("*").alias("count_estimate"))
-    shares = lookup(counts, names.groupBy("subject_type").count(), ["subject_type"], "inner")
+    shares = counts.join(names.groupBy("subject_type").count(), "subject_type")
     return shares.where(F.col("count_estimate") / F.col("count") >= min_share).drop("count")

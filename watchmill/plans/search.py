@@ -1,23 +1,23 @@
 """Finding stored rows by criteria or by a piece of their name, one page at a time.
 
-``find``, ``search_names`` and ``search_entries`` answer any search. The jobs below them run a
-standing set of searches, which their keyword arguments replace.
+``find``, ``look_up``, ``search_names`` and ``search_entries`` answer any search. The jobs below them
+run a standing set of searches, which their keyword arguments replace.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.functions.columns import all_of, any_of, labels
 from watchmill.functions.names import first_and_surname
-from watchmill.functions.text import contains_term, labels
+from watchmill.functions.text import contains_term
 from watchmill.operators.frames import union_all, union_labelled
-from watchmill.operators.joins import lookup
-from watchmill.operators.ordering import in_sequence, page, page_per_group
-from watchmill.schema import DESCRIPTION_LISTS, ENTITY, PERSON, ROOTS, SUBJECT
+from watchmill.operators.ordering import page, page_per_group
+from watchmill.schema import DESCRIPTION_LISTS, ENTITY, PERSON, ROOTS
 from watchmill.sources.store import Tables, open_tables
-from watchmill.views import OWNED_BY, facts, of_type, smallest_id
+from watchmill.views import OWNED_BY, of_type, smallest_id
 
 PAGE_SIZE = 100
 Criteria = Mapping[str, object]
@@ -38,11 +38,18 @@ def find(
     An empty text, as a blank form field gives, is no criterion; None matches nothing. Subject
     types may be given in any case.
     """
-    for column, wanted in criteria.items():
-        if wanted != "":
-            table = table.where(F.col(column) == (wanted.upper() if wanted and column in _TYPE_COLUMNS else wanted))
     key = table.columns[0]
-    return page(table, [order_by or key, key], limit, offset).select("row_no", *table.columns)
+    matches = table.where(all_of(_equals(column, wanted) for column, wanted in criteria.items() if wanted != ""))
+    return page(matches, [order_by or key, key], limit, offset).select("row_no", *table.columns)
+
+
+def _equals(column: str, wanted: object) -> Column:
+    return F.col(column) == (wanted.upper() if isinstance(wanted, str) and column in _TYPE_COLUMNS else wanted)
+
+
+def look_up(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Many lookups at once: each row of ``keys`` with the table's row that equals it in all its columns, or nulls."""
+    return keys.join(table, keys.columns, "left")
 
 
 def search_names(
@@ -52,8 +59,8 @@ def search_names(
     root_table, key = ROOTS[subject_type]
     # A term in the first name or in the surname is also in the two joined.
     texts = [first_and_surname(), F.col("single_string_name")] if subject_type == PERSON else [F.col("entity_name")]
-    found = labels({term: F.array_contains(F.array(*[contains_term(text, term) for text in texts]), True) for term in terms})
-    hits = of_type(tables["subject_names"], subject_type).withColumn("search_term", F.explode(found))
+    found = {term: any_of(contains_term(text, term) for text in texts) for term in terms}
+    hits = of_type(tables["subject_names"], subject_type).withColumn("search_term", F.explode(labels(found)))
     hits = hits.withColumnRenamed("subject_id", key).join(tables[root_table], key)
     return page_per_group(hits, ["search_term"], [key, "name_id"], limit, offset).select(
         "search_term", "row_no", key, "name_id", *_HIT_COLUMNS[subject_type]
@@ -69,6 +76,12 @@ class EntrySearch:
     equals: Criteria = field(default_factory=dict)
     by_code: bool = False
 
+    def condition(self) -> Column:
+        tests = [F.col("list_name").isin(*self.lists), *[_equals(*criterion) for criterion in self.equals.items()]]
+        if self.name_contains is not None:
+            tests.append(contains_term(F.col("entry_name"), self.name_contains))
+        return all_of(tests)
+
 
 def search_entries(
     tables: Tables, searches: Mapping[str, EntrySearch], *, limit: int = PAGE_SIZE, offset: int = 0
@@ -77,17 +90,12 @@ def search_entries(
     sources = tables["information_sources"].selectExpr(
         "'source' AS list_name", "string(info_source_id) AS code", "source_name AS entry_name"
     )
-    conditions = {}
-    for name, search in searches.items():
-        conditions[name] = F.col("list_name").isin(*search.lists)
-        if search.name_contains is not None:
-            conditions[name] &= contains_term(F.col("entry_name"), search.name_contains)
-        for column, wanted in search.equals.items():
-            conditions[name] &= F.col(column) == wanted
+    conditions = {name: search.condition() for name, search in searches.items()}
     hits = union_all([tables["code_lists"], sources]).withColumn("search_name", F.explode(labels(conditions)))
     by_code = F.col("search_name").isin([name for name, search in searches.items() if search.by_code])
-    order = [F.when(by_code, F.col("list_name")).otherwise(F.col("entry_name")), F.when(by_code, F.length("code")), "code"]
-    return page_per_group(hits, ["search_name"], [*order, "list_name"], limit, offset)
+    first_key = F.when(by_code, F.col("list_name")).otherwise(F.col("entry_name"))
+    order = [first_key, F.when(by_code, F.length("code")), "code", "list_name"]
+    return page_per_group(hits, ["search_name"], order, limit, offset)
 
 
 def find_persons(
@@ -191,23 +199,3 @@ def search_reference_lists(
     """Code list entries and information sources by name, status or record type."""
     hits = search_entries(open_tables(spark, data_dir), searches, limit=limit, offset=offset)
     return hits.select("search_name", "row_no", "list_name", "code", "entry_name")
-
-
-def sources_of_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sources that each subject cites, numbered in name order."""
-    tables = open_tables(spark, data_dir)
-    sources = tables["information_sources"]
-    cited = lookup(facts(tables, "source").where("subject_id IS NOT NULL"), sources, ["info_source_id"], "inner")
-    return in_sequence(cited, SUBJECT, ["source_name", "fact_id"]).select(
-        "fact_id", *SUBJECT, F.col("row_no").cast("int"), *sources.columns
-    )
-
-
-def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per information source, its citations and an estimate of the distinct subjects that rely on it.
-
-    The HyperLogLog sketch errs by about 1% and stays a short list for the many rarely cited sources.
-    """
-    cited = facts(open_tables(spark, data_dir), "source").dropna(subset=["subject_id", "info_source_id"])
-    reach = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*SUBJECT), 14))
-    return cited.groupBy("info_source_id").agg(F.count("*").alias("citation_count"), reach.alias("subject_estimate"))

@@ -1,5 +1,6 @@
 WITH RECURSIVE entries AS (
-    SELECT list_name[-1]::INT AS tree_level, TRY_CAST(code AS INT) AS description_id, entry_name, parent_code, record_type
+    SELECT list_name[-1]::INT AS tree_level, TRY_CAST(code AS INT) AS description_id,
+           entry_name, parent_code, record_type
     FROM code_lists
     WHERE list_name IN ('description1', 'description2', 'description3') AND TRY_CAST(code AS INT)::VARCHAR = code
 ),

@@ -3,82 +3,39 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.feed.lists import check_list_entries
-from watchmill.feed.parsing import once, rejects
-from watchmill.loading.delivery import load_delivery, load_subjects
+from watchmill.feed.records import once, rejected
+from watchmill.loading.counts import reconcile
+from watchmill.loading.delivery import Delivery, LoadOptions, load_subjects
 from watchmill.loading.merges import merge_code_lists
 from watchmill.loading.purge import purge_subjects
 from watchmill.loading.resumable import ResumableLoad
 from watchmill.operators.frames import in_parallel, union_all, union_labelled
 from watchmill.operators.joins import lookup
-from watchmill.plans.table_loads import open_load
-from watchmill.schema import DESCRIPTION_LISTS, FACT_KINDS, ROOTS, row_id
+from watchmill.schema import DESCRIPTION_LISTS
 from watchmill.sources import drop_folder
 from watchmill.sources.scratch import materialize
-from watchmill.sources.store import Store, Tables, open_tables
-
-DELIVERED_TABLES = (
-    "code_lists",
-    "persons",
-    "entities",
-    "subject_names",
-    "subject_facts",
-    "information_sources",
-    "associations",
-)
+from watchmill.sources.store import Store, Tables, open_load, open_tables
+from watchmill.views import roots
+
 # Lists whose batches skip a faulty entry instead of failing.
 TOLERANT_LISTS = ("country", "sanctions_reference")
 
+_NO_FILE = Row(file_id=None, file_name=None, verdict="no_file")
+
 
-def apply_deliveries(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def apply_deliveries(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, options: LoadOptions = LoadOptions()
+) -> DataFrame:
     """Merge all deliveries into the store as one version. Returns each table's reconciled row counts."""
     tables, store = open_load(spark, data_dir, store_dir)
-    before = Tables(spark, store.catalog)
-    load_delivery(store, tables.feed, tables["feed_lists"])
-    return reconcile(before, store)
-
-
-def reconcile(before: Tables, after: Tables) -> DataFrame:
-    """Per table: the rows before and after, and how many row ids went and came in between."""
-
-    def ids(tables: Tables, table: str) -> DataFrame:
-        key = "list_name, code" if table == "code_lists" else f"{row_id(table)} AS id"
-        return tables[table].selectExpr(f"'{table}' AS table_name", *key.split(", "), f"{tables is after} AS is_after")
-
-    rows = union_all(ids(tables, table) for tables in (before, after) for table in DELIVERED_TABLES)
-    rows = rows.groupBy("table_name", "id", "list_name", "code").agg(
-        F.bool_or(~F.col("is_after")).alias("was_there"), F.bool_or("is_after").alias("is_there")
-    )
-    was_there, is_there = F.col("was_there"), F.col("is_there")
-    return (
-        union_all([rows, _one_row_each(before.spark, "table_name", DELIVERED_TABLES)])
-        .groupBy("table_name")
-        .agg(
-            F.count_if(was_there).alias("rows_before"),
-            F.count_if(~is_there).alias("rows_removed"),
-            F.count_if(~was_there).alias("rows_added"),
-            F.count_if(is_there).alias("rows_after"),
-        )
-    )
-
-
-def count_rows(tables: Tables) -> DataFrame:
-    """``row_count`` per delivered table and, for facts, per ``fact_kind``. Zeros are included."""
-    kinds = {table: F.col("fact_kind") if table == "subject_facts" else F.lit("") for table in DELIVERED_TABLES}
-    rows = {table: tables[table].select(kind.alias("fact_kind"), F.lit(1).alias("row")) for table, kind in kinds.items()}
-    expected = _one_row_each(tables.spark, "table_name", DELIVERED_TABLES).withColumn(
-        "fact_kind", F.explode(F.when(F.col("table_name") == "subject_facts", F.lit(FACT_KINDS)).otherwise(F.lit([""])))
-    )
-    counted = union_all([union_labelled("table_name", rows), expected])
-    return counted.groupBy("table_name", "fact_kind").agg(F.count("row").alias("row_count"))
-
-
-def _one_row_each(spark: SparkSession, column: str, names: Sequence[str]) -> DataFrame:
-    """Placeholder rows, so that a name without data still shows up in a count."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(column))
+    before, draft = Tables(spark, store.catalog), store.draft()
+    Delivery(draft, options).write(tables.feed, tables["feed_lists"])
+    draft.commit()
+    return reconcile(before, draft.written)
 
 
 def load_latest_feeds(
@@ -97,22 +54,20 @@ def load_latest_feeds(
     newest = drop_folder.newest_files(tables["feed_files"], feed_types)
     newest = newest.withColumn("verdict", drop_folder.verdict(F.col("file_name"), F.col("size_bytes")))
     chosen = {file.feed_type: file for file in newest.take(len(feed_types))}
+    counted_tables = {"person_count": "persons", "entity_count": "entities", "rejected": "rejected_records"}
 
     def load(feed_type: str) -> DataFrame:
-        file = chosen.get(feed_type)
-        store = Store(spark, store_dir and f"{store_dir}/{feed_type}")
-        status = file.verdict if file else "no_file"
-        if status == "ok":
+        file = chosen.get(feed_type, _NO_FILE)
+        store = Store(spark, f"{store_dir}/{feed_type}" if store_dir else None)
+        if file.verdict == "ok":
             load_subjects(store, tables.feed.where(F.col("file_id") == file.file_id), tables["code_lists"])
-            status = "loaded"
-        counts = {"person_count": "persons", "entity_count": "entities", "rejected": "rejected_records"}
-        rows = union_labelled("counted_as", {name: store[table].select() for name, table in counts.items()})
+        rows = union_labelled("counted_as", {name: store[table].select() for name, table in counted_tables.items()})
         return rows.select(
             F.lit(feed_type).alias("feed_type"),
-            F.lit(file and file.file_id).cast("bigint").alias("file_id"),
-            F.lit(file and file.file_name).cast("string").alias("file_name"),
-            F.lit(status).alias("status"),
-            *[F.count_if(F.col("counted_as") == name).alias(name) for name in counts],
+            F.lit(file.file_id).cast("bigint").alias("file_id"),
+            F.lit(file.file_name).cast("string").alias("file_name"),
+            F.lit("loaded" if file.verdict == "ok" else file.verdict).alias("status"),
+            *[F.count_if(F.col("counted_as") == name).alias(name) for name in counted_tables],
         )
 
     return union_all(in_parallel(spark, *[partial(load, feed_type) for feed_type in feed_types]))
@@ -123,24 +78,27 @@ def resume_stopped_load(
 ) -> DataFrame:
     """A recovery drill for ``ResumableLoad`` on an empty store. Returns the ledger of loaded files.
 
-    The first run commits once, writes the next files and stops before committing them. A second run,
+    The first run commits once, writes the next file and stops before committing it. A second run,
     which knows only what the store holds, finishes the load. A third finds nothing left to do.
     By default a commit takes half of the files.
     """
-    tables, store = open_tables(spark, data_dir), Store(spark, store_dir)
-    files_per_commit = files_per_commit or max(1, (tables["feed_records"].select("file_id").distinct().count() + 1) // 2)
+    tables, root = open_tables(spark, data_dir), Store(spark, store_dir).root
+    records = tables["feed_records"]
+    if files_per_commit is None:
+        files_per_commit = max(1, (records.select("file_id").distinct().count() + 1) // 2)
 
-    def start() -> ResumableLoad:
-        return ResumableLoad(Store(spark, store.root), tables.feed, tables["code_lists"], files_per_commit)
+    def new_run() -> ResumableLoad:
+        return ResumableLoad(Store(spark, root), records, tables["code_lists"], files_per_commit)
 
-    stopped = start()
-    if draft := stopped.write_next():
-        draft.commit()
-    stopped.write_next()
-    start().run()
-    if start().run():
-        raise RuntimeError(f"A finished load changed {store.root} again")
-    return Store(spark, store.root)["load_ledger"]
+    stopped = new_run()
+    if files := stopped.next_files():
+        stopped.write(files).commit()
+    if files := stopped.next_files():
+        stopped.write(files[:1])
+    new_run().run()
+    if new_run().run():
+        raise RuntimeError(f"A finished load changed {root} again")
+    return Store(spark, root)["load_ledger"]
 
 
 def commit_list_batches(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -161,17 +119,12 @@ def commit_list_batches(spark: SparkSession, data_dir: str, *, store_dir: str |
         .withColumn("upserted", F.when(F.col("is_committed"), F.col("entries") - F.col("faulty")).otherwise(0))
     )
     committed = lookup(entries, batches.where("is_committed"), batch, "left_semi")
-    store.publish(
-        {"code_lists": merge_code_lists(store["code_lists"], committed)}, append={"rejected_records": rejects(entries)}
-    )
+    merged = merge_code_lists(store["code_lists"], committed)
+    store.publish({"code_lists": merged}, append={"rejected_records": rejected(entries)})
     return batches.withColumnRenamed("batch_list", "list_name")
 
 
 def cascade_delete_subjects(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Purge the subjects whose last action was 'del', with all that depends on them. Returns the deleted rows."""
     _, store = open_load(spark, data_dir, store_dir)
-    withdrawn = {
-        kind: store[table].where("record_action = 'del'").select(F.col(key).alias("subject_id"))
-        for kind, (table, key) in ROOTS.items()
-    }
-    return purge_subjects(store, union_labelled("subject_type", withdrawn))
+    return purge_subjects(store, roots(store).where("record_action = 'del'"))

@@ -11,35 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.feed.lists import check_list_entries
-from watchmill.feed.parsing import items, rejects
-from watchmill.feed.subjects import accepted, check_subjects, last_records, without_children
-from watchmill.functions.dates import period_dates
-from watchmill.functions.text import first_label, strip
+from watchmill.feed.records import accepted, items, rejected
+from watchmill.feed.subjects import ROOT_COLUMNS, SUBJECT_TAGS, check_subjects, last_records
 from watchmill.loading import merges
+from watchmill.loading.details import check_details
 from watchmill.loading.simple import load_simple_records
-from watchmill.operators.joins import lacking_key, lookup, mark_key
-from watchmill.operators.merge import INSERTED, with_new_ids, without_conflicts
-from watchmill.schema import ENTITY, FEED_ORDER, NATURAL_KEYS, PERSON, ROOTS, SUBJECT, TEXT_LIMITS
+from watchmill.operators.joins import lacking_key, lookup
+from watchmill.operators.merge import INSERTED, KEPT, with_new_ids, without_conflicts
+from watchmill.schema import ENTITY, FEED_ORDER, NATURAL_KEYS, PERSON, ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize
-from watchmill.sources.store import Store, Tables, open_tables
+from watchmill.sources.store import Store, Tables, open_load
 from watchmill.views import facts
 
 log = logging.getLogger(__name__)
 
 
-def open_load(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Tables, Store]:
-    """A load's input tables and the store that it writes to."""
-    tables = open_tables(spark, data_dir)
-    return tables, Store(spark, store_dir, seed=tables)
-
-
 def load_reference_lists(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Upsert the delivered entries of all ten code lists. Returns every entry with its ``outcome``."""
     tables, store = open_load(spark, data_dir, store_dir)
     entries = materialize(check_list_entries(tables["feed_lists"]))
     written = store.publish(
         {"code_lists": merges.merge_code_lists(store["code_lists"], entries)},
-        append={"rejected_records": rejects(entries)},
+        append={"rejected_records": rejected(entries)},
     )
     log.info("Skipped %d faulty list entries", written["rejected_records"].count())
     return written["code_lists"]
@@ -47,11 +40,11 @@ def load_reference_lists(spark: SparkSession, data_dir: str, *, store_dir: str |
 
 def _load_roots(tables: Tables, store: Store, subject_type: str) -> DataFrame:
     table, _ = ROOTS[subject_type]
-    records = tables.feed.where(F.col("record_tag") == subject_type.title())
-    checked = materialize(without_children(check_subjects(records, store["code_lists"])))
-    last = last_records(checked, *merges.root_columns(subject_type))
-    merged = merges.merge_roots(store[table], last, subject_type, merges.load_time())
-    return store.publish({table: merged}, append={"rejected_records": rejects(checked)})[table].drop("last_updated")
+    records = tables.feed.where(F.col("record_tag") == SUBJECT_TAGS[subject_type])
+    checked = materialize(check_subjects(records, store["code_lists"], ROOT_COLUMNS))
+    merged = merges.merge_roots(store[table], last_records(checked, ROOT_COLUMNS), subject_type, merges.load_time())
+    written = store.publish({table: merged}, append={"rejected_records": rejected(checked)})
+    return written[table].drop("last_updated")
 
 
 def load_persons(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -63,12 +56,12 @@ def load_persons(spark: SparkSession, data_dir: str, *, store_dir: str | None =
 
 
 def load_entities(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """``load_persons`` for companies, bodies and vessels."""
+    """Upsert the last accepted record of each company, body or vessel, as ``load_persons`` does for persons."""
     return _load_roots(*open_load(spark, data_dir, store_dir), ENTITY)
 
 
 def _mentions(tables: Tables, store: Store) -> DataFrame:
-    return materialize(merges.source_mentions(check_subjects(tables.feed, store["code_lists"])))
+    return merges.source_mentions(check_subjects(tables.feed, store["code_lists"], ["sources"]))
 
 
 def load_information_sources(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -87,17 +80,17 @@ def link_subject_sources(spark: SparkSession, data_dir: str, *, store_dir: str |
     """
     tables, store = open_load(spark, data_dir, store_dir)
     pair = [*SUBJECT, "source_name"]
-    stored_sources, mentions = store["information_sources"], _mentions(tables, store)
+    stored_sources, mentions = store["information_sources"], materialize(_mentions(tables, store))
     linked = lookup(facts(store, "source"), stored_sources, ["info_source_id"], "inner")
     cited = mentions.groupBy(*pair).agg(F.min(F.struct(*FEED_ORDER))["record_id"].alias("record_id"))
     new_pairs = materialize(lacking_key(cited, linked, pair))
 
     draft = store.draft()
-    sources = draft.write({"information_sources": merges.merge_sources(stored_sources, mentions)})
-    new_facts = merges.source_facts(new_pairs, sources["information_sources"])
-    written = draft.write(append={"subject_facts": with_new_ids(new_facts, "fact_id", store["subject_facts"])})
+    draft.write({"information_sources": merges.merge_sources(stored_sources, mentions)})
+    new_facts = merges.source_facts(new_pairs, draft.written["information_sources"])
+    draft.write(append={"subject_facts": with_new_ids(new_facts, "fact_id", store["subject_facts"])})
     draft.commit()
-    log.info("Inserted %d source links", written["subject_facts"].count())
+    log.info("Inserted %d source links", draft.written["subject_facts"].count())
     return lookup(new_pairs, merges.source_ids(stored_sources), ["source_name"]).select(
         *pair, F.col("info_source_id").alias("stored_source_id"), "record_id"
     )
@@ -109,10 +102,10 @@ def replace_delivered_names(spark: SparkSession, data_dir: str, *, store_dir: st
     Returns all resulting names: kept ones with their ``stored_id``, new ones with their ``record_id``.
     """
     tables, store = open_load(spark, data_dir, store_dir)
-    last = materialize(last_records(check_subjects(tables.feed, store["code_lists"]), "names"))
-    names = merges.replace_children("subject_names", store["subject_names"], last, merges.name_rows(last))
+    last = materialize(last_records(check_subjects(tables.feed, store["code_lists"], ["names"]), ["names"]))
+    names = merges.merge_children("subject_names", store["subject_names"], merges.name_rows(last), replaced=last)
     return store.publish({"subject_names": names})["subject_names"].select(
-        F.when(F.col("record_id").isNull(), F.col("name_id")).alias("stored_id"),
+        F.when(F.col("outcome") == KEPT, F.col("name_id")).alias("stored_id"),
         "record_id",
         *SUBJECT,
         "name_type",
@@ -128,7 +121,7 @@ def insert_names_skip_conflicts(spark: SparkSession, data_dir: str, *, store_dir
     """Append the names of all accepted records, but only one per subject and type. Returns those added."""
     tables, store = open_load(spark, data_dir, store_dir)
     stored = store["subject_names"]
-    records = accepted(check_subjects(tables.feed, store["code_lists"]))
+    records = accepted(check_subjects(tables.feed, store["code_lists"], ["names"]))
     offered = materialize(items(records, "names", *SUBJECT, *FEED_ORDER))
     new = without_conflicts(offered, stored, NATURAL_KEYS["subject_names"], [*FEED_ORDER, "ordinal"])
     inserted = store.publish(append={"subject_names": with_new_ids(new, "name_id", stored)})["subject_names"]
@@ -145,22 +138,7 @@ def load_association_details(spark: SparkSession, data_dir: str, *, store_dir: s
     ``reject_reason``.
     """
     tables, store = open_load(spark, data_dir, store_dir)
-    details = tables["association_details"]
-    texts = [name for name, kind in details.dtypes if kind == "string"]
-    cleaned = {name: strip(F.col(name)) for name in texts}
-    cleaned |= {name: F.nullifzero(name) for name in ("association_id", "confidence_level")}
-    details = details.withColumns(cleaned).withColumns(period_dates())
-    overlength = F.greatest(*[F.length(name) - TEXT_LIMITS[name] for name in texts if name in TEXT_LIMITS])
-    reason = first_label(
-        {
-            "missing_association": F.col("association_id").isNull(),
-            "too_long": overlength > 0,
-            "bad_confidence": ~F.col("confidence_level").between(1, 5),
-            "unknown_association": ~F.col("is_stored"),
-        }
-    )
-    marked = mark_key(details, store["associations"], ["association_id"], "is_stored")
-    checked = materialize(marked.select(*details.columns, reason.alias("reject_reason")))
+    checked = materialize(check_details(tables["association_details"], store["associations"]))
     store.publish(
         {
             "checked_details": checked.where("reject_reason IS NULL").drop("reject_reason"),
@@ -184,5 +162,13 @@ def load_simple_feed(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     """Load the simple lower-case dialect into three tables of its own. Returns the rows of all three."""
     tables, store = open_load(spark, data_dir, store_dir)
     return load_simple_records(store, tables.feed).select(
-        "record_id", "record_tag", "person_id", "entity_id", "link_type", "first_name", "main_name", "notes", "event_date"
+        "record_id",
+        "record_tag",
+        "person_id",
+        "entity_id",
+        "link_type",
+        "first_name",
+        "main_name",
+        "notes",
+        "event_date",
     )

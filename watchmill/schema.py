@@ -24,10 +24,28 @@ SUBJECT = ["subject_type", "subject_id"]
 SOURCE = ["source_type", "source_id"]
 TARGET = ["target_type", "target_id"]
 FEED_ORDER = ["file_id", "record_id"]
+LINK_ORDER = [*FEED_ORDER, "ordinal"]
 
 # Table and id column of each subject type.
 ROOTS = {PERSON: ("persons", "person_id"), ENTITY: ("entities", "entity_id")}
 
+# The columns of ``subject_names`` that spell the name of each subject type.
+NAME_PARTS = {
+    PERSON: [
+        "title_honorific",
+        "maiden_name",
+        "first_name",
+        "middle_name",
+        "surname",
+        "suffix",
+        "single_string_name",
+        "original_script_name",
+    ],
+    ENTITY: ["entity_name", "suffix", "original_script_name"],
+}
+# The kinds of fact that only one subject type has.
+EXCLUSIVE_KINDS = {"role": PERSON, "birth_place": PERSON, "document": PERSON, "vessel": ENTITY}
+
 DESCRIPTION_LISTS = ["description1", "description2", "description3"]
 # The list that each list's parent_code points into.
 PARENT_LISTS = {
@@ -37,6 +55,8 @@ PARENT_LISTS = {
 }
 # Lists that number persons and entities apart, with codes such as "Person:3".
 TYPED_LISTS = ("name_type", "date_type")
+# The date type of a person's birth.
+BIRTH_DATE_TYPE = 1
 
 INT, LONG, TEXT, FLAG = IntegerType(), LongType(), StringType(), BooleanType()
 DATE, TIME = DateType(), TimestampNTZType()
@@ -55,13 +75,26 @@ FACT_FIELDS = {
     "role": _struct(role_type=TEXT, role_type_id=INT, occupation_code=INT, title=TEXT, **_PERIOD),
     "date": _struct(date_type=TEXT, date_type_id=INT, date_day=INT, date_month=TEXT, date_year=INT, notes=TEXT),
     "birth_place": _struct(place_name=TEXT, country_code=TEXT),
-    "sanction": _struct(reference_code=INT, start_date=DATE, end_date=DATE),
+    "sanction": _struct(reference_code=INT, start_date=DATE, end_date=DATE, **_PERIOD),
     "address": _struct(address_line=TEXT, city=TEXT, country_code=TEXT, url=TEXT),
     "document": _struct(document_type=TEXT, document_number=TEXT, notes=TEXT),
     "image": _struct(url=TEXT, is_primary=FLAG),
     "vessel": _struct(call_sign=TEXT, vessel_type=TEXT, tonnage=TEXT, grt=TEXT, vessel_owner=TEXT, vessel_flag=TEXT),
 }
-FACT_KINDS = [*FACT_FIELDS, "source"]
+# All kinds in the order of a profile, and what a list of each is called.
+FACT_LISTS = {
+    "description": "descriptions",
+    "role": "roles",
+    "date": "dates",
+    "birth_place": "birth_places",
+    "sanction": "sanctions",
+    "address": "addresses",
+    "document": "documents",
+    "vessel": "vessels",
+    "image": "images",
+    "source": "sources",
+}
+FACT_KINDS = list(FACT_LISTS)
 
 _RAW_RECORDS = _struct(record_id=LONG, file_id=LONG, received_at=TIME, record_tag=TEXT, raw_xml=TEXT)
 
@@ -196,6 +229,7 @@ LOAD_TABLES = {
 
 # Tables that the streams keep.
 STREAM_TABLES = {
+    "seen_files": _struct(file_id=LONG, file_name=TEXT, modified_at=TIME, size_bytes=LONG, path=TEXT, verdict=TEXT),
     "subject_deliveries": _struct(
         subject_type=TEXT, subject_id=LONG, file_id=LONG, record_id=LONG, delivery_count=LONG
     ),
@@ -225,6 +259,15 @@ STREAM_TABLES = {
 STORE_TABLES = CORE_TABLES | LOAD_TABLES | STREAM_TABLES
 TABLES = INPUT_TABLES | STORE_TABLES
 
+# The tables that streams patch. A patch replaces all rows that have one of its keys.
+PATCH_KEYS = {
+    "persons": ["person_id"],
+    "entities": ["entity_id"],
+    "subject_deliveries": SUBJECT,
+    "held_links": LINK_ORDER,
+    "sanction_changes": SUBJECT,
+}
+
 # Keys that should be unique. A key with a null in it never conflicts.
 NATURAL_KEYS = {
     "subject_names": [*SUBJECT, "name_type", "is_primary"],
@@ -245,6 +288,9 @@ _COLUMNS_BY_LIMIT = {
 }
 TEXT_LIMITS = {column: limit for limit, columns in _COLUMNS_BY_LIMIT.items() for column in columns.split()}
 
+# The lowest and the highest confidence level of a note on an association.
+CONFIDENCE_RANGE = (1, 5)
+
 # The list that a column or fact field of each name takes its codes from.
 CODED_COLUMNS = {
     "name_type_id": "name_type",
@@ -260,6 +306,11 @@ CODED_COLUMNS = {
 }
 
 
+def fact_kinds(subject_type: str) -> list[str]:
+    """The kinds of fact that a person, or an entity, can have."""
+    return [kind for kind in FACT_KINDS if EXCLUSIVE_KINDS.get(kind, subject_type) == subject_type]
+
+
 def row_id(table: str) -> str:
     """The column that identifies a row of ``table``."""
     return TABLES[table].names[0]

@@ -1,12 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path as the cluster sees it, with the session's file systems and credentials."""
+    """A path as the cluster sees it, with the session's file systems and credentials.
+
+    PySpark has no public file system API, so this is the one place that reaches into the JVM.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -32,26 +37,33 @@ class SharedPath:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
 
     def read_text(self) -> str:
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Make this file appear whole or not at all. Raises ``FileExistsError`` if it is there."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(str(self))
 
-    def make_temporary_child(self, prefix: str) -> "SharedPath":
+    def child_until_exit(self, prefix: str) -> "SharedPath":
         """Make a new folder in this one, which is removed when the application ends."""
+        child = self._new_child(prefix)
+        self._system.deleteOnExit(child._path)
+        return child
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a new folder in this one, which is removed when the block ends."""
+        child = self._new_child(prefix)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._path, True)
+
+    def _new_child(self, prefix: str) -> "SharedPath":
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child._system.mkdirs(child._path)
-        child._system.deleteOnExit(child._path)
+        self._system.mkdirs(child._path)
         return child

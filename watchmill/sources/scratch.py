@@ -1,13 +1,19 @@
 """Intermediate tables in the cluster's shared folder, so that a lost executor loses no work."""
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.sources.filesystem import SharedPath
 
+# The scratch folder that this process made in each shared folder, and that of the innermost ``scratch_scope``.
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -21,14 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
-    return str(SharedPath(spark, shared).make_temporary_child("watchmill-scratch"))
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = str(SharedPath(spark, shared).child_until_exit("watchmill-scratch"))
+    return _application_folders[shared]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block writes when it ends, so that a long-running job does not pile them up.
+
+    Frames that read them cannot be used afterwards.
+    """
+    with SharedPath(spark, _application_folder(spark)).temporary_child("scope") as folder:
+        outer = _scope_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused shared path that lasts as long as the application."""
-    return f"{_scratch_root(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused shared path that lasts as long as the present ``scratch_scope``, or else the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def write_and_reopen(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
@@ -41,6 +63,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a checkpoint, a written table has a measured size and prunable columns. Spark therefore
-    broadcasts it exactly when it is small, and each reader pays only for what it uses.
+    broadcasts it only when it is small, and each reader pays only for what it uses.
     """
     return write_and_reopen(rows, scratch_path(spark or rows.sparkSession), spark)

@@ -8,26 +8,35 @@ none of it, and a load may read the tables that it is replacing.
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchmill.operators.frames import conform, empty, in_parallel, spread
-from watchmill.schema import CORE_TABLES, INPUT_TABLES, STORE_TABLES, TABLES
+from watchmill.operators.frames import conform, empty, in_parallel, spread, union_all
+from watchmill.operators.joins import lacking_key, lookup
+from watchmill.schema import CORE_TABLES, FEED_ORDER, INPUT_TABLES, PATCH_KEYS, STORE_TABLES, TABLES
 from watchmill.sources.filesystem import SharedPath
 from watchmill.sources.scratch import shared_folder, write_and_reopen
 
 log = logging.getLogger(__name__)
 
+# The next write merges a table's patches, or its appended folders, into one once there are this many.
+MAX_SMALL_WRITES = 16
 _MANIFESTS = "versions"
 
+Frames = Mapping[str, DataFrame]
+
 
 class Table(NamedTuple):
-    folders: list[str]
+    """The rows in ``folders``, except that the rows of a patch take the place of all earlier ones with their key."""
+
     schema: StructType
+    folders: Sequence[str] = ()
+    patches: Sequence[str] = ()
 
 
 class Tables:
@@ -35,27 +44,28 @@ class Tables:
 
     def __init__(self, spark: SparkSession, catalog: Mapping[str, Table]):
         self.spark = spark
-        self.catalog = dict(catalog)
+        self.catalog = {name: Table(schema) for name, schema in STORE_TABLES.items()} | dict(catalog)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.catalog
+        """Whether the table was ever written."""
+        return name in self.catalog and bool(self.catalog[name].folders or self.catalog[name].patches)
 
     def __getitem__(self, name: str) -> DataFrame:
-        folders, schema = self.catalog[name]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty(self.spark, schema)
+        return _read(self.spark, name, self.catalog[name])
 
     @property
     def feed(self) -> DataFrame:
         """``feed_records``, laid out so that every core takes part in parsing them."""
-        return spread(self["feed_records"])
+        return spread(self["feed_records"], *FEED_ORDER)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The newest version of a store, or a folder that holds one ``<name>.parquet`` per table."""
     if SharedPath(spark, f"{location}/{_MANIFESTS}").exists():
         return Store(spark, location)
+    folder = str(SharedPath(spark, location))
     declared = INPUT_TABLES | CORE_TABLES
-    return Tables(spark, {name: Table([f"{location}/{name}.parquet"], schema) for name, schema in declared.items()})
+    return Tables(spark, {name: Table(schema, [f"{folder}/{name}.parquet"]) for name, schema in declared.items()})
 
 
 class Store(Tables):
@@ -66,27 +76,26 @@ class Store(Tables):
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, seed: Tables | None = None):
-        super().__init__(spark, {name: Table([], schema) for name, schema in STORE_TABLES.items()})
         self.root = str(SharedPath(spark, root or f"{shared_folder(spark)}/watchmill-store-{uuid.uuid4().hex}"))
         self._manifests = SharedPath(spark, f"{self.root}/{_MANIFESTS}")
         published = [int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")]
         self.version = max(published, default=0)
         self.marks: dict[str, int] = {}
+        catalog = {} if seed is None else seed.catalog
         if self.version:
             manifest = json.loads(self._manifest(self.version).read_text())
             self.marks = manifest["marks"]
-            for name, table in manifest["tables"].items():
-                self.catalog[name] = Table(table["folders"], StructType.fromJson(table["schema"]))
-        elif seed is not None:
-            self.catalog |= seed.catalog
+            catalog = {
+                name: Table(StructType.fromJson(table["schema"]), table["folders"], table["patches"])
+                for name, table in manifest["tables"].items()
+            }
+        super().__init__(spark, catalog)
 
     def draft(self) -> "Draft":
         """Begin the next version."""
         return Draft(self)
 
-    def publish(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
-    ) -> dict[str, DataFrame]:
+    def publish(self, replace: Frames | None = None, append: Frames | None = None) -> dict[str, DataFrame]:
         """Write tables as ``Draft.write`` does and commit them as one version."""
         draft = self.draft()
         written = draft.write(replace, append)
@@ -98,31 +107,46 @@ class Store(Tables):
 
     def _advance(self, version: int, changes: dict[str, Table], marks: dict[str, int]) -> None:
         catalog, marks = self.catalog | changes, self.marks | marks
-        tables = {name: {"folders": folders, "schema": schema.jsonValue()} for name, (folders, schema) in catalog.items()}
+        tables = {name: table._asdict() | {"schema": table.schema.jsonValue()} for name, table in catalog.items()}
         self._manifest(version).create_text(json.dumps({"marks": marks, "tables": tables}))
         self.version, self.catalog, self.marks = version, catalog, marks
         log.info("Published %s as version %d of %s", ", ".join(sorted(changes)), version, self.root)
 
 
+def open_load(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Tables, Store]:
+    """A load's input tables and the store that it writes to, which starts from those tables if it is new."""
+    tables = open_tables(spark, data_dir)
+    return tables, Store(spark, store_dir, seed=tables)
+
+
 class Draft:
     """The next version of a store. Readers see nothing of it until ``commit``."""
 
     def __init__(self, store: Store):
         self.store = store
+        self.written: dict[str, DataFrame] = {}
         self._version = store.version + 1
         self._changes: dict[str, Table] = {}
 
     def write(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
+        self, replace: Frames | None = None, append: Frames | None = None, patch: Frames | None = None
     ) -> dict[str, DataFrame]:
-        """Replace some tables and add rows to others, side by side.
+        """Replace some tables, append to others and patch yet others, side by side.
+
+        A patch upserts by the table's ``PATCH_KEYS`` without rewriting the table, which suits the
+        small batches of a stream. Readers pay a join for that until the table is next replaced.
 
-        Returns the rows as read back from the new folders. They keep columns that the table does
-        not declare, such as a merge's outcome; the store's readers do not see those.
+        Returns the rows as read back from the new folders, and keeps them in ``written``. They
+        include columns that the table does not declare, such as a merge's outcome; the store's
+        readers do not see those.
         """
-        writes = {name: partial(self._write, name, rows, False) for name, rows in (replace or {}).items()}
-        writes |= {name: partial(self._write, name, rows, True) for name, rows in (append or {}).items()}
-        return dict(zip(writes, in_parallel(self.store.spark, *writes.values())))
+        writes = {
+            name: partial(write, name, rows)
+            for write, frames in ((self._replace, replace), (self._append, append), (self._patch, patch))
+            for name, rows in (frames or {}).items()
+        }
+        self._changes.update(zip(writes, in_parallel(self.store.spark, *writes.values())))
+        return {name: self.written[name] for name in writes}
 
     def commit(self, marks: Mapping[str, int] | None = None) -> None:
         """Publish what was written, with ``marks`` that record a writer's progress.
@@ -131,11 +155,41 @@ class Draft:
         """
         self.store._advance(self._version, self._changes, dict(marks or {}))
 
-    def _write(self, name: str, rows: DataFrame, append: bool) -> DataFrame:
+    def _replace(self, name: str, rows: DataFrame) -> Table:
+        return Table(TABLES.get(name, rows.schema), [self._save(name, rows)])
+
+    def _append(self, name: str, rows: DataFrame) -> Table:
+        table = self._changes.get(name, self.store.catalog[name])
+        first, added = table.folders[:1], table.folders[1:]
+        if len(added) >= MAX_SMALL_WRITES:
+            added = [self._save(name, _read(self.store.spark, name, Table(table.schema, folders=added)))]
+        return table._replace(folders=[*first, *added, self._save(name, rows)])
+
+    def _patch(self, name: str, rows: DataFrame) -> Table:
+        table = self._changes.get(name, self.store.catalog[name])
+        if not table.folders:
+            return self._replace(name, rows)
+        patches = table.patches
+        if len(patches) >= MAX_SMALL_WRITES:
+            patches = [self._save(name, _read(self.store.spark, name, Table(table.schema, patches=patches)))]
+        return table._replace(patches=[*patches, self._save(name, rows)])
+
+    def _save(self, name: str, rows: DataFrame) -> str:
+        """Write rows of a table to a new folder, and return that."""
         folder = f"{self.store.root}/{name}/{self._version:010d}-{uuid.uuid4().hex}"
-        schema = TABLES.get(name)
-        written = write_and_reopen(conform(rows, schema) if schema else rows, folder, self.store.spark)
-        earlier = (self.store.catalog | self._changes).get(name)
-        kept = earlier.folders if append and earlier else []
-        self._changes[name] = Table([*kept, folder], schema or written.schema)
-        return written
+        declared = conform(rows, TABLES[name]) if name in TABLES else rows
+        self.written[name] = write_and_reopen(declared, folder, self.store.spark)
+        return folder
+
+
+def _read(spark: SparkSession, name: str, table: Table) -> DataFrame:
+    def scan(*folders: str) -> DataFrame:
+        return spark.read.schema(table.schema).parquet(*folders) if folders else empty(spark, table.schema)
+
+    if not table.patches:
+        return scan(*table.folders)
+    key = PATCH_KEYS[name]
+    patches = union_all(scan(folder).withColumn("_patch", F.lit(n)) for n, folder in enumerate(table.patches))
+    newest = patches.groupBy(*key).agg(F.max("_patch").alias("_patch"))
+    current = [lacking_key(scan(*table.folders), patches, key), lookup(patches, newest, [*key, "_patch"], "left_semi")]
+    return union_all(rows.select(*table.schema.names) for rows in current)

@@ -15,7 +15,9 @@ from watchmill.streaming.runner import publish_batches
 from watchmill.views import REPORT_DAY, listed_names
 
 
-def start_alerts(requests: DataFrame, store: Store, every: str | None = None, as_of: date = REPORT_DAY) -> StreamingQuery:
+def start_alerts(
+    requests: DataFrame, store: Store, every: str | None = None, as_of: date = REPORT_DAY
+) -> StreamingQuery:
     """Append to ``screening_alerts`` for each listed subject whose name has just the words of a request.
 
     The screening list is read when the query starts. A repeated request alerts once, however late.

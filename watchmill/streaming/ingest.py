@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmill.feed.parsing import once, rejects
-from watchmill.feed.subjects import check_subjects, last_records, without_children
-from watchmill.loading.merges import load_time, merge_roots, root_columns
-from watchmill.operators.frames import union_labelled
-from watchmill.operators.merge import upsert
+from watchmill.feed.records import once, rejected
+from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects
+from watchmill.loading.merges import load_time, root_rows
+from watchmill.operators.frames import union_all
+from watchmill.operators.joins import having_key
 from watchmill.schema import FEED_ORDER, ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store, Tables
 from watchmill.streaming.runner import publish_batches
+from watchmill.views import roots
 
 
 def start_ingest(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -20,34 +21,37 @@ def start_ingest(records: DataFrame, store: Store, every: str | None = None) ->
 
     ``subject_deliveries`` keeps the place of each subject's winning record, so one that lands late
     is counted but overwrites nothing newer. There is no watermark, because no record is too late.
+    A batch writes only the rows that it changes.
     """
     return publish_batches(once(records), store, "ingest", _write_batch, every=every)
 
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store, loaded_at = draft.store, load_time()
-    checked = materialize(without_children(check_subjects(records, store["code_lists"])), store.spark)
-    earlier = store["subject_deliveries"]
-    place, earlier_place = F.struct(*FEED_ORDER), F.col("earlier_place")
-    delivered = materialize(
-        last_records(checked, *root_columns(*ROOTS))
-        .join(checked.where("is_accepted").groupBy(*SUBJECT).count(), SUBJECT)
-        .join(earlier.select(*SUBJECT, place.alias("earlier_place"), "delivery_count"), SUBJECT, "left")
+    checked = materialize(check_subjects(records, store["code_lists"], ROOT_COLUMNS), store.spark)
+    progress = materialize(_progress(store["subject_deliveries"], checked.where("is_accepted")))
+    winners = progress.where("is_new")
+    patches = {table: root_rows(winners, subject_type, loaded_at) for subject_type, (table, _) in ROOTS.items()}
+    patches["subject_deliveries"] = progress.select(*SUBJECT, *FEED_ORDER, "delivery_count")
+    draft.write(patch=patches, append={"rejected_records": rejected(checked)})
+
+
+def _progress(earlier: DataFrame, landed: DataFrame) -> DataFrame:
+    """For each subject in a batch: its records so far, and its winning one, which ``is_new`` if it just landed."""
+    new = landed.withColumns({"is_new": F.lit(True), "delivery_count": F.lit(1)})
+    winner = F.max_by(F.struct(*FEED_ORDER, *ROOT_COLUMNS, "is_new"), F.struct(*FEED_ORDER))
+    return (
+        union_all([new, having_key(earlier, landed, SUBJECT)])
+        .groupBy(*SUBJECT)
+        .agg(winner.alias("winner"), F.sum("delivery_count").alias("delivery_count"))
+        .select(*SUBJECT, "winner.*", "delivery_count")
     )
-    winners = delivered.where(earlier_place.isNull() | (place > earlier_place))
-    total = F.col("count") + F.zeroifnull("delivery_count")
-    progress = delivered.withColumn("place", F.greatest(place, earlier_place))
-    progress = progress.select(*SUBJECT, "place.*", total.alias("delivery_count"))
-    merged = {table: merge_roots(store[table], winners, kind, loaded_at) for kind, (table, _) in ROOTS.items()}
-    merged["subject_deliveries"] = upsert(earlier, progress, SUBJECT)
-    draft.write(merged, append={"rejected_records": rejects(checked)})
 
 
 def ingested_subjects(store: Tables) -> DataFrame:
     """Every subject with the record that last wrote it and its number of accepted records."""
-    roots = {kind: store[table].withColumnRenamed(key, "subject_id") for kind, (table, key) in ROOTS.items()}
     return (
-        union_labelled("subject_type", roots)
+        roots(store)
         .join(store["subject_deliveries"], SUBJECT, "left")
         .select(*SUBJECT, "record_id", "record_action", "record_date", "active_status", "delivery_count")
         .fillna({"delivery_count": 0})

@@ -7,39 +7,62 @@ from pyspark.sql.streaming import StreamingQuery
 from watchmill.feed.links import parse_links
 from watchmill.feed.subjects import check_subjects
 from watchmill.operators.frames import spread, union_all
-from watchmill.operators.joins import lookup
-from watchmill.schema import SOURCE, SUBJECT
-from watchmill.sources.store import Draft, Store
+from watchmill.operators.joins import having_key, lookup
+from watchmill.schema import ENTITY, FEED_ORDER, LINK_ORDER, PERSON, SOURCE, SUBJECT
+from watchmill.sources.scratch import materialize
+from watchmill.sources.store import Draft, Store, Tables
 from watchmill.streaming.runner import publish_batches
 from watchmill.views import subjects
 
+_LINK = [*LINK_ORDER, *SOURCE, "target_id", "received_at"]
+_HAD_TO_WAIT = "released_at IS NULL OR released_at > received_at"
 _FROM_THE_OUTSET = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def start_link_holding(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``held_links``: the links that landed before one of their ends, and when they were released.
+    """Keep the links that landed before one of their ends, and when they were released. See ``held_links``.
 
     A subject is available if it is stored, or from the landing time of its first accepted record,
-    which ``subject_arrivals`` keeps. ``released_at`` is null while a link still waits, which it does
-    without limit. A later batch may reveal an earlier arrival, so held links are judged anew each time.
+    which ``subject_arrivals`` keeps. A batch judges its own links and the held links to its subjects.
     """
     return publish_batches(records, store, "link_holding", _write_batch, every=every)
 
 
+def held_links(store: Tables) -> DataFrame:
+    """The links that had to wait. ``released_at`` is null while one still waits, which it does without limit.
+
+    The table also keeps links that, by a subject's record read later, turned out not to have waited.
+    """
+    return store["held_links"].where(_HAD_TO_WAIT).drop("file_id", "received_at")
+
+
 def _write_batch(draft: Draft, records: DataFrame) -> None:
-    store, records = draft.store, spread(records)
+    store, records = draft.store, spread(records, *FEED_ORDER)
     landed = check_subjects(records, store["code_lists"]).where("is_accepted")
-    arrivals = union_all([store["subject_arrivals"], landed.select(*SUBJECT, F.col("received_at").alias("available_at"))])
-    arrivals = arrivals.groupBy(*SUBJECT).agg(F.min("available_at").alias("available_at"))
-    arrivals = draft.write({"subject_arrivals": arrivals})["subject_arrivals"]
-
-    available = arrivals.unionByName(subjects(store).withColumn("available_at", F.expr(_FROM_THE_OUTSET)))
-    sources = available.groupBy(*SUBJECT).agg(F.min("available_at")).toDF(*SOURCE, "source_at")
-    targets = available.groupBy("subject_id").agg(F.min("available_at")).toDF("target_id", "target_at")
-
-    held = store["held_links"].drop("released_at")
-    links = held.unionByName(parse_links(records).dropna(subset=["source_id", "target_id"]).select(*held.columns))
-    links = lookup(lookup(links, sources, SOURCE), targets, ["target_id"]).selectExpr(
-        *held.columns, "if(source_at IS NULL OR target_at IS NULL, NULL, greatest(source_at, target_at)) AS released_at"
-    )
-    draft.write({"held_links": links.where("released_at IS NULL OR released_at > received_at").distinct()})
+    draft.write(append={"subject_arrivals": landed.groupBy(*SUBJECT).agg(F.min("received_at").alias("available_at"))})
+    arrivals = draft.written["subject_arrivals"]
+
+    affected = having_key(_by_end(store["held_links"]), arrivals, ["subject_id"]).withColumn("was_held", F.lit(True))
+    new = parse_links(records).dropna(subset=["source_id", "target_id"]).withColumn("was_held", F.lit(False))
+    links = materialize(union_all([affected, new]).groupBy(*_LINK).agg(F.bool_or("was_held").alias("was_held")))
+
+    stored = subjects(store).withColumn("available_at", F.expr(_FROM_THE_OUTSET))
+    available = having_key(union_all([stored, store["subject_arrivals"], arrivals]), _by_end(links), ["subject_id"])
+    judged = _with_release_time(links, available).where(f"was_held OR {_HAD_TO_WAIT}")
+    draft.write(patch={"held_links": judged.select(*_LINK, "released_at")})
+
+
+def _by_end(links: DataFrame) -> DataFrame:
+    return links.withColumn("subject_id", F.explode(F.array("source_id", "target_id")))
+
+
+def _with_release_time(links: DataFrame, available: DataFrame) -> DataFrame:
+    """Add ``released_at``: when the source, and a person or an entity with the target's id, were both there."""
+    times = [F.min(F.when(F.col("subject_type") == kind, F.col("available_at"))) for kind in (PERSON, ENTITY)]
+    since = available.groupBy("subject_id").agg(*times)
+    for end in ("source", "target"):
+        links = lookup(links, since.toDF(f"{end}_id", f"{end}_person_at", f"{end}_entity_at"), [f"{end}_id"])
+    source_at = F.when(F.col("source_type") == PERSON, F.col("source_person_at")).otherwise(F.col("source_entity_at"))
+    target_at = F.least("target_person_at", "target_entity_at")
+    both_there = source_at.isNotNull() & target_at.isNotNull()
+    return links.withColumn("released_at", F.when(both_there, F.greatest(source_at, target_at)))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmill.feed.subjects import accepted, check_subjects
+from watchmill.feed.records import accepted
+from watchmill.feed.subjects import check_subjects
 from watchmill.operators.frames import spread, union_all
-from watchmill.operators.joins import having_key, lacking_key
+from watchmill.operators.joins import having_key
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import FEED_ORDER, SUBJECT
 from watchmill.sources.store import Draft, Store
@@ -27,25 +28,30 @@ def start_sanction_watch(records: DataFrame, store: Store, every: str | None = N
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store = draft.store
     earlier = store["delivered_sanctions"]
-    landed = accepted(check_subjects(spread(records), store["code_lists"]))
+    landed = accepted(check_subjects(spread(records, *FEED_ORDER), store["code_lists"], ["sanctions"]))
     landed = landed.select(*SUBJECT, *FEED_ORDER, F.array_distinct("sanctions.reference_code").alias("codes"))
-    new = draft.write(append={"delivered_sanctions": landed.join(earlier, FEED_ORDER, "left_anti")})["delivered_sanctions"]
+    draft.write(append={"delivered_sanctions": landed.join(earlier, FEED_ORDER, "left_anti")})
+    new = draft.written["delivered_sanctions"]
     history = having_key(earlier, new, SUBJECT).unionByName(new)
-    untouched = lacking_key(store["sanction_changes"], new, SUBJECT)
-    draft.write({"sanction_changes": untouched.unionByName(sanction_changes(history, facts(store, "sanction")))})
+    # A further record can only add to a subject's events, so a patch never has to take away all of them.
+    draft.write(patch={"sanction_changes": sanction_changes(history, facts(store, "sanction"))})
 
 
 def sanction_changes(history: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events in whole histories of records with their ``codes``, starting from the ``stored`` facts."""
+    """The events in whole histories of records with their ``codes``, starting from the ``stored`` facts.
+
+    A code counts +1 in a record and -1 in the state before it, so the codes that stay cancel out.
+    """
     event = ["record_id", "reference_code", *SUBJECT]
     ordered = in_sequence(history, SUBJECT, FEED_ORDER, carry="codes")
-    moves = ordered.selectExpr("record_id", *SUBJECT, "stack(2, 1, codes, -1, previous) AS (move, codes)")
+    states = ordered.selectExpr("record_id", *SUBJECT, "stack(2, 1, codes, -1, previous) AS (sign, codes)")
+    delivered = states.withColumn("reference_code", F.explode("codes"))
     firsts = history.groupBy(*SUBJECT).agg(F.min(F.struct(*FEED_ORDER))["record_id"].alias("record_id"))
-    before = stored.select(*SUBJECT, "reference_code").dropna().distinct().join(firsts, SUBJECT)
+    before_first = stored.select(*SUBJECT, "reference_code").dropna().distinct().join(firsts, SUBJECT)
     return (
-        union_all([moves.withColumn("reference_code", F.explode("codes")), before.withColumn("move", F.lit(-1))])
+        union_all([delivered, before_first.withColumn("sign", F.lit(-1))])
         .groupBy(*event)
-        .agg(F.sum("move").alias("move"))
-        .where("move != 0")
-        .select(*event, F.when(F.col("move") > 0, "added").otherwise("removed").alias("change_kind"))
+        .agg(F.sum("sign").alias("sign"))
+        .where("sign != 0")
+        .select(*event, F.when(F.col("sign") > 0, "added").otherwise("removed").alias("change_kind"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmill.feed.parsing import once
+from watchmill.feed.records import once
 from watchmill.functions.xml import is_sound
 from watchmill.operators.frames import union_all
 from watchmill.schema import FEED_ORDER
@@ -31,7 +31,7 @@ def daily_volume(records: DataFrame) -> DataFrame:
 
 
 def start_volume_monitor(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``daily_volume``. It has a few rows per day and is rewritten whole, so no row is too late."""
+    """Keep the table ``daily_volume``. It has a few rows per day and is rewritten whole, so none is too late."""
     return publish_batches(
         daily_volume(records),
         store,

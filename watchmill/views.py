@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.codes import list_code
 from watchmill.functions.dates import covers
-from watchmill.functions.text import fold
+from watchmill.functions.text import fold, plain_int
 from watchmill.operators.frames import union_labelled
 from watchmill.operators.joins import having_key, lookup, mark_key
 from watchmill.schema import CODED_COLUMNS, ROOTS, SUBJECT
@@ -21,10 +21,15 @@ OWNED_BY = 20
 ADDRESS = ["country_code", "city", "address_line"]
 
 
+def roots(tables: Tables) -> DataFrame:
+    """Every stored person and entity by type and id. A column of one type is null for the other."""
+    rows = {kind: tables[table].withColumnRenamed(key, "subject_id") for kind, (table, key) in ROOTS.items()}
+    return union_labelled("subject_type", rows)
+
+
 def subjects(tables: Tables) -> DataFrame:
     """Type and id of every stored person and entity."""
-    ids = {kind: tables[table].select(F.col(key).alias("subject_id")) for kind, (table, key) in ROOTS.items()}
-    return union_labelled("subject_type", ids)
+    return roots(tables).select(*SUBJECT)
 
 
 def smallest_id(tables: Tables, subject_type: str) -> int | None:
@@ -88,6 +93,11 @@ def mark_listed(rows: DataFrame, tables: Tables, day: date, name: str = "is_list
     return mark_key(rows, sanctions_on(tables, day).select(*SUBJECT).distinct(), SUBJECT, name)
 
 
+def numbered_entries(code_lists: DataFrame, list_name: str, column: str) -> DataFrame:
+    """The codes of one list as the integer ``column``, to join them to the rows that cite them."""
+    return code_lists.where(F.col("list_name") == list_name).select(plain_int(F.col("code")).alias(column))
+
+
 def decode(rows: DataFrame, code_lists: DataFrame, **wanted: str) -> DataFrame:
     """Add entry names for coded columns, as in ``decode(rows, lists, country_name="country_code")``.
 
