@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of
 from watchmill.operators.joins import lookup
 from watchmill.operators.merge import one_per_key, upsert, with_new_ids, without_conflicts
-from watchmill.operators.ordering import in_sequence, page, page_per_group
+from watchmill.operators.ordering import in_order, in_sequence, page, page_per_group
 
 
 @pytest.fixture
@@ -84,6 +84,13 @@ def test_a_sequence_runs_on_across_slices(skewed, settings, keys):
     assert_rows(in_sequence(rows, keys, ["text", "id"], carry="value"), rows_of(rows.withColumns(plain)))
 
 
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_all_rows_are_numbered_without_gaps(skewed, settings, partitions):
+    settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plain = skewed.withColumn("row_no", F.row_number().over(Window.orderBy("key", "id")))
+    assert_rows(in_order(skewed, ["key", "id"]), rows_of(plain))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, settings, capsys):
     settings(
         {

@@ -38,6 +38,7 @@ def test_deliveries_reconcile_and_store_what_was_delivered(spark, data_dir, tmp_
     for table, *_, after in expected:
         assert store[table].count() == after
     is_new = f"fact_id > {max(row.fact_id for row in model.table('subject_facts'))}"
+    assert store["subject_facts"].where(f"({is_new}) != (created_at IS NOT NULL)").isEmpty()
     for kind in FACT_FIELDS:
         parts = (kind, "company") if kind == "address" else (kind,)
         delivered = [

@@ -24,7 +24,6 @@ from watchmill.schema import (
     ROOTS,
     SUBJECT,
     TABLES,
-    row_id,
 )
 from watchmill.sources.scratch import materialize
 from watchmill.views import numbered_entries, of_type
@@ -72,7 +71,7 @@ def source_mentions(checked: DataFrame) -> DataFrame:
     return items(accepted(checked), "sources", *SUBJECT, *FEED_ORDER)
 
 
-def merge_sources(stored: DataFrame, mentions: DataFrame) -> DataFrame:
+def merge_sources(stored: DataFrame, mentions: DataFrame, loaded_at: Column) -> DataFrame:
     """Upsert sources by name, with their number of ``mentions``. A null never erases a value.
 
     New names are numbered without gaps, in order of first mention.
@@ -90,7 +89,8 @@ def merge_sources(stored: DataFrame, mentions: DataFrame) -> DataFrame:
     merged = upsert(unmentioned, delivered, ["source_name"], refresh=[*details, "mentions"], nulls_overwrite=False)
     is_new = F.col("outcome") == INSERTED
     new = in_order(merged.where(is_new), ["first_mention"])
-    new = new.withColumn("info_source_id", highest_id(stored, "info_source_id") + F.col("row_no"))
+    new_id = highest_id(stored, "info_source_id") + F.col("row_no")
+    new = new.withColumns({"info_source_id": new_id, "created_at": loaded_at})
     return union_all([merged.where(~is_new), new]).select(*stored.columns, "mentions", "outcome")
 
 
@@ -129,10 +129,15 @@ def _as_facts(group: str, kind: str) -> Column:
     return F.expr(f"transform({group}, item -> struct('{kind}' AS fact_kind, {columns}))")
 
 
-def merge_children(table: str, stored: DataFrame, delivered: DataFrame, replaced: DataFrame | None) -> DataFrame:
-    """Names or facts after the ``replaced`` subjects lose their stored rows and the delivered rows get new ids."""
+def new_children(stored: DataFrame, delivered: DataFrame, loaded_at: Column) -> DataFrame:
+    """Delivered names or facts with their load time and with ids that ``stored`` does not use."""
+    return with_new_ids(delivered, stored.columns[0], stored).withColumn("created_at", loaded_at)
+
+
+def merge_children(stored: DataFrame, delivered: DataFrame, loaded_at: Column, replaced: DataFrame | None) -> DataFrame:
+    """Names or facts after the ``replaced`` subjects lose their stored rows and the delivered rows are added."""
     kept = stored if replaced is None else lookup(stored, replaced.select(*SUBJECT), SUBJECT, "left_anti")
-    new = with_new_ids(delivered, row_id(table), stored)
+    new = new_children(stored, delivered, loaded_at)
     return union_all([kept.withColumn("outcome", F.lit(KEPT)), new.withColumn("outcome", F.lit(INSERTED))])
 
 

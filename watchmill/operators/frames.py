@@ -53,11 +53,11 @@ def with_costly_columns(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` ahead of work that is heavy for its bytes, which Spark would leave to too few tasks."""
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly ahead of work that is heavy for its bytes, which Spark would leave to too few tasks."""
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(partitions)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -14,7 +14,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def reversed_arcs(arcs: DataFrame) -> DataFrame:
-    """Every arc turned round."""
+    """Every arc in the opposite direction."""
     return arcs.selectExpr("dst AS src", "src AS dst")
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import union_all
 from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize
+from watchmill.sources.scratch import materialize, scratch_path, write_and_reopen
 
-_STEPS_PER_WRITE = 4
+# About how many targets one row of the adjacency lists holds at most. A hub has many such rows.
+_TARGETS_PER_ROW = 1000
 
 
 def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,29 +17,30 @@ def page_rank(nodes: DataFrame, arcs: DataFrame, iterations: int = 20, damping:
 
     Every iteration hands the same amount to all nodes, and that amount then flows along the arcs.
     So a score is a weighted sum of the *mass* that reaches a node 0, 1, 2, ... steps after each
-    node was given 1. The flow needs no global total, so several steps run as one plan that shuffles
-    the arcs once. The weights follow afterwards from one total per step.
+    node was given 1. A step of that flow is one join and one sum, and needs no total over all
+    nodes. The weights follow afterwards from one total per step.
     """
-    arcs = arcs.select("src", "dst").distinct()
-    shares = arcs.groupBy("src").agg((1 / F.count("*")).alias("share"))
-    # Saying what the joins imply keeps the steps' plans alike, so that Spark reuses their shuffles.
-    arcs = materialize(lookup(arcs, shares, ["src"], "inner")).where("src IS NOT NULL AND dst IS NOT NULL")
-
-    flows = [nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))]
-    for done in range(0, iterations, _STEPS_PER_WRITE):
-        steps = [flows[-1].where(F.col("step") == done)]
-        for step in range(done + 1, min(done + _STEPS_PER_WRITE, iterations) + 1):
-            sent = lookup(arcs, steps[-1].selectExpr("node AS src", "mass"), ["src"], "inner")
-            received = sent.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(mass * share) AS mass"))
-            steps.append(received.withColumn("step", F.lit(step)))
-        flows.append(materialize(union_all(steps[1:])))
-
-    flow = union_all(flows)
+    spark, adjacency = nodes.sparkSession, materialize(_adjacency_lists(arcs))
+    folder = scratch_path(spark)
+    mass = write_and_reopen(nodes.select("node", F.lit(1.0).alias("mass")), f"{folder}/step=0")
+    for step in range(1, iterations + 1):
+        sent = adjacency.join(mass, "node").selectExpr("explode(targets) AS node", "mass / degree AS mass")
+        mass = write_and_reopen(sent.groupBy("node").agg(F.sum("mass").alias("mass")), f"{folder}/step={step}")
+
+    flow = spark.read.schema("node bigint, mass double, step int").parquet(folder)
     totals = dict(flow.groupBy("step").sum("mass").take(iterations + 1))
     weights = _step_weights([totals.get(step, 0.0) for step in range(iterations + 1)], damping)
     return flow.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(weights), "step")).alias("score"))
 
 
+def _adjacency_lists(arcs: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``degree`` and its distinct ``targets``, which may be spread over several rows."""
+    arcs = arcs.selectExpr("src AS node", "dst").distinct()
+    arcs = lookup(arcs, arcs.groupBy("node").agg(F.count("*").alias("degree")), ["node"])
+    row = F.pmod(F.xxhash64("dst"), F.ceil(F.col("degree") / _TARGETS_PER_ROW))
+    return arcs.groupBy("node", "degree", row.alias("row")).agg(F.collect_list("dst").alias("targets")).drop("row")
+
+
 def _step_weights(totals: list[float], damping: float) -> list[float]:
     """The weight of each step's mass in the final scores, given each step's total mass."""
     node_count = totals[0] or 1.0

@@ -33,7 +33,7 @@ def edit_distance_join(probes: DataFrame, entries: DataFrame, keys: Sequence[str
     """
 
     def unsplit(texts: DataFrame, side: str) -> DataFrame:
-        distinct = over_all_cores(texts.select(*keys, side).dropna().distinct(), side)
+        distinct = over_all_cores(texts.select(*keys, side).dropna().distinct())
         return distinct.select(F.struct("*").alias(side), F.xxhash64(*keys).alias("bucket"), F.col(side).alias("rest"))
 
     pairs = candidate_pairs(unsplit(probes, "probe"), unsplit(entries, "entry"), _drop_damaged_segments, crowd)

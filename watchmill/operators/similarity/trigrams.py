@@ -84,7 +84,7 @@ def _unsplit(sets: DataFrame, side: str, bucket: Column, slack: Column, key_gram
 
 def _ranked_trigrams(texts: DataFrame) -> DataFrame:
     """Each distinct text with its hashed ``grams`` from rare to common, their number and a 64-bit ``bitmap``."""
-    distinct = over_all_cores(texts.select("text").distinct(), "text")
+    distinct = over_all_cores(texts.select("text").distinct())
     grams = distinct.withColumn("gram", F.explode(F.array_distinct(char_grams(F.col("text"), 3))))
     grams = grams.withColumn("gram", F.xxhash64("gram"))
     return (

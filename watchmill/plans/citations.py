@@ -15,7 +15,8 @@ _SKETCH_BITS = 14
 
 def cited_sources(tables: Tables, subjects: DataFrame | None = None) -> DataFrame:
     """The stored sources that all subjects, or the given ones, cite. ``row_no`` numbers a subject's by name."""
-    sources, citations = tables["information_sources"], facts(tables, "source").where("subject_id IS NOT NULL")
+    sources = tables["information_sources"].drop("created_at")
+    citations = facts(tables, "source").where("subject_id IS NOT NULL")
     if subjects is not None:
         citations = having_key(citations, subjects, SUBJECT)
     cited = lookup(citations, sources, ["info_source_id"], "inner")

@@ -88,7 +88,7 @@ def _compare_with_candidates(tables: Tables) -> DataFrame:
     requests = tables["search_requests"].where("candidate_id IS NOT NULL")
     requests = requests.withColumns({"subject_id": F.col("candidate_id"), "label": F.col("is_match").cast("double")})
     traits = _name_traits(F.col("name_text")) | _birth_traits(F.col("birth_year"), tolerance=0) | _country_traits()
-    asked = _trait_values(over_all_cores(requests, "request_id").distinct(), request, traits)
+    asked = _trait_values(over_all_cores(requests.distinct()), request, traits)
 
     def of_candidates(rows: DataFrame) -> DataFrame:
         return having_key(rows, requests, SUBJECT)
@@ -97,7 +97,7 @@ def _compare_with_candidates(tables: Tables) -> DataFrame:
     names = of_candidates(tables["subject_names"]).select(*SUBJECT, spellings.alias("text")).dropna().distinct()
     births = of_candidates(facts(tables, "date").where(F.col("date_type_id") == BIRTH_DATE_TYPE))
     borne = [
-        _trait_values(over_all_cores(names, *names.columns), SUBJECT, _name_traits(F.col("text"))),
+        _trait_values(over_all_cores(names), SUBJECT, _name_traits(F.col("text"))),
         _trait_values(births, SUBJECT, _birth_traits(F.col("date_year"), tolerance=1)),
         _trait_values(of_candidates(subject_countries(tables)), SUBJECT, _country_traits()),
     ]

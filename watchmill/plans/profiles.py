@@ -94,9 +94,10 @@ def _in_parts(items: DataFrame, key: str, items_per_part: int) -> DataFrame:
     outsized = materialize(items.groupBy(key).count().where(F.col("count") > items_per_part))
     if outsized.isEmpty():
         return items.withColumn("part_no", F.lit(1))
-    numbered = in_sequence(materialize(items.join(outsized, key, "left_semi")), [key], ["kind", "rank"])
-    in_several = numbered.withColumn("part_no", F.ceil(F.col("row_no") / items_per_part).cast("int"))
-    return union_all([items.join(outsized, key, "left_anti").withColumn("part_no", F.lit(1)), in_several])
+    item = ["kind", "rank"]
+    numbered = in_sequence(materialize(items.select(key, *item).join(outsized, key, "left_semi")), [key], item)
+    parts = numbered.select(*item, F.ceil(F.col("row_no") / items_per_part).cast("int").alias("part_no"))
+    return items.join(parts, item, "left").fillna({"part_no": 1})
 
 
 def _gather(name: str) -> Column:

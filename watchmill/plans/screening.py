@@ -77,7 +77,7 @@ def match_names_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = rows.select("*", F.posexplode(match_keys(F.col("text"))).alias("level", "key"))
         return keys.where("key != ''").drop("text")
 
-    requests = materialize(keyed(over_all_cores(_requests(tables, F.col("name_text").alias("text")), "request_id")))
+    requests = materialize(keyed(over_all_cores(_requests(tables, F.col("name_text").alias("text")))))
     spellings = F.explode(F.array(full_name(), "original_script_name"))
     names = _stored_names(tables).select(*SUBJECT, "name_id", spellings.alias("text")).dropna()
     bearers = (

@@ -17,7 +17,7 @@ from watchmill.loading import merges
 from watchmill.loading.details import check_details
 from watchmill.loading.simple import load_simple_records
 from watchmill.operators.joins import lacking_key, lookup
-from watchmill.operators.merge import INSERTED, KEPT, with_new_ids, without_conflicts
+from watchmill.operators.merge import INSERTED, KEPT, without_conflicts
 from watchmill.schema import ENTITY, FEED_ORDER, NATURAL_KEYS, PERSON, ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Store, Tables, open_load
@@ -67,9 +67,9 @@ def _mentions(tables: Tables, store: Store) -> DataFrame:
 def load_information_sources(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Upsert the sources that accepted records cite. Returns every source with its number of mentions."""
     tables, store = open_load(spark, data_dir, store_dir)
-    merged = merges.merge_sources(store["information_sources"], _mentions(tables, store))
+    merged = merges.merge_sources(store["information_sources"], _mentions(tables, store), merges.load_time())
     written = store.publish({"information_sources": merged})["information_sources"]
-    return written.withColumn("is_new", F.col("outcome") == INSERTED).drop("outcome")
+    return written.withColumn("is_new", F.col("outcome") == INSERTED).drop("outcome", "created_at")
 
 
 def link_subject_sources(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -85,10 +85,10 @@ def link_subject_sources(spark: SparkSession, data_dir: str, *, store_dir: str |
     cited = mentions.groupBy(*pair).agg(F.min(F.struct(*FEED_ORDER))["record_id"].alias("record_id"))
     new_pairs = materialize(lacking_key(cited, linked, pair))
 
-    draft = store.draft()
-    draft.write({"information_sources": merges.merge_sources(stored_sources, mentions)})
+    draft, loaded_at = store.draft(), merges.load_time()
+    draft.write({"information_sources": merges.merge_sources(stored_sources, mentions, loaded_at)})
     new_facts = merges.source_facts(new_pairs, draft.written["information_sources"])
-    draft.write(append={"subject_facts": with_new_ids(new_facts, "fact_id", store["subject_facts"])})
+    draft.write(append={"subject_facts": merges.new_children(store["subject_facts"], new_facts, loaded_at)})
     draft.commit()
     log.info("Inserted %d source links", draft.written["subject_facts"].count())
     return lookup(new_pairs, merges.source_ids(stored_sources), ["source_name"]).select(
@@ -103,7 +103,7 @@ def replace_delivered_names(spark: SparkSession, data_dir: str, *, store_dir: st
     """
     tables, store = open_load(spark, data_dir, store_dir)
     last = materialize(last_records(check_subjects(tables.feed, store["code_lists"], ["names"]), ["names"]))
-    names = merges.merge_children("subject_names", store["subject_names"], merges.name_rows(last), replaced=last)
+    names = merges.merge_children(store["subject_names"], merges.name_rows(last), merges.load_time(), replaced=last)
     return store.publish({"subject_names": names})["subject_names"].select(
         F.when(F.col("outcome") == KEPT, F.col("name_id")).alias("stored_id"),
         "record_id",
@@ -124,7 +124,8 @@ def insert_names_skip_conflicts(spark: SparkSession, data_dir: str, *, store_dir
     records = accepted(check_subjects(tables.feed, store["code_lists"], ["names"]))
     offered = materialize(items(records, "names", *SUBJECT, *FEED_ORDER))
     new = without_conflicts(offered, stored, NATURAL_KEYS["subject_names"], [*FEED_ORDER, "ordinal"])
-    inserted = store.publish(append={"subject_names": with_new_ids(new, "name_id", stored)})["subject_names"]
+    new = merges.new_children(stored, new, merges.load_time())
+    inserted = store.publish(append={"subject_names": new})["subject_names"]
     inserted_count = inserted.count()
     log.info("Inserted %d names and skipped %d", inserted_count, offered.count() - inserted_count)
     main_name = F.coalesce("entity_name", "surname", "single_string_name")

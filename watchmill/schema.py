@@ -2,6 +2,7 @@
 
 A *subject* is a person or an entity, named by its type and id. Its names lie in ``subject_names``.
 All its other child rows lie in ``subject_facts``, which has one column for each kind of fact.
+Tables are read with these schemas, so a column that older files lack is null.
 """
 
 from pyspark.sql.types import (
@@ -98,6 +99,7 @@ FACT_KINDS = list(FACT_LISTS)
 
 _RAW_RECORDS = _struct(record_id=LONG, file_id=LONG, received_at=TIME, record_tag=TEXT, raw_xml=TEXT)
 
+# Tables that others deliver: the drop folder's listing, raw XML records, and users' searches.
 INPUT_TABLES = {
     "feed_files": _struct(file_id=LONG, file_name=TEXT, modified_at=TIME, size_bytes=LONG),
     "feed_records": _RAW_RECORDS,
@@ -114,6 +116,7 @@ INPUT_TABLES = {
     ),
 }
 
+# The watch list itself.
 CORE_TABLES = {
     "code_lists": _struct(
         list_name=TEXT,
@@ -160,6 +163,7 @@ CORE_TABLES = {
         entity_name=TEXT,
         original_script_name=TEXT,
         is_primary=FLAG,
+        created_at=TIME,
     ),
     "subject_facts": _struct(
         fact_id=LONG,
@@ -168,8 +172,11 @@ CORE_TABLES = {
         fact_kind=TEXT,
         **{f"{kind}_fact": fields for kind, fields in FACT_FIELDS.items()},
         info_source_id=LONG,
+        created_at=TIME,
+    ),
+    "information_sources": _struct(
+        info_source_id=LONG, source_name=TEXT, source_description=TEXT, source_url=TEXT, created_at=TIME
     ),
-    "information_sources": _struct(info_source_id=LONG, source_name=TEXT, source_description=TEXT, source_url=TEXT),
     "associations": _struct(
         association_id=LONG,
         source_id=LONG,
