@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from watchmill.feed.records import once, rejected
 from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects, last_records
-from watchmill.loading.merges import load_time, merge_roots
+from watchmill.loading.merges import load_time, root_rows
 from watchmill.operators.frames import one_row_each, spread, union_all
-from watchmill.schema import FEED_ORDER, ROOTS, SUBJECT
+from watchmill.schema import ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize, scratch_scope
 from watchmill.sources.store import Draft, Store
 from watchmill.views import subjects
@@ -18,6 +18,7 @@ class ResumableLoad:
 
     The table ``load_ledger`` has a row for each loaded file and is published in the same version
     as that file's rows. A new run therefore takes up exactly the files that the ledger lacks.
+    A commit writes only the subjects of its own files.
     """
 
     def __init__(self, store: Store, records: DataFrame, code_lists: DataFrame, files_per_commit: int):
@@ -44,12 +45,12 @@ class ResumableLoad:
     def write(self, files: list[int]) -> Draft:
         """Write these files' rows and ledger entries without committing them."""
         store, draft, loaded_at = self.store, self.store.draft(), load_time()
-        records = spread(self.records.where(F.col("file_id").isin(files)), *FEED_ORDER)
+        records = spread(self.records.where(F.col("file_id").isin(files)))
         with scratch_scope(store.spark):
             checked = materialize(once(check_subjects(records, self.code_lists, ROOT_COLUMNS)))
             last = last_records(checked, ROOT_COLUMNS)
             draft.write(
-                {table: merge_roots(store[table], last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
+                patch={table: root_rows(last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
                 append={"load_ledger": self._ledger_rows(files, checked), "rejected_records": rejected(checked)},
             )
         return draft

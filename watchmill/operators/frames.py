@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# With this many files for each core, the scan alone keeps all cores evenly busy.
-_FILES_PER_CORE = 2
+# With this many splits for each core, a scan alone keeps all cores evenly busy.
+_SPLITS_PER_CORE = 2
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -60,10 +60,10 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(partitions)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan's rows among all cores by ``keys``, unless they lie in enough files already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < _FILES_PER_CORE * cores else rows
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan's rows out to all cores. A large scan has enough splits and is not shuffled."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(cores) if splits < _SPLITS_PER_CORE * cores else scan
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

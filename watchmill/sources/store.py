@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from watchmill.operators.frames import conform, empty, in_parallel, spread, union_all
 from watchmill.operators.joins import lacking_key, lookup
-from watchmill.schema import CORE_TABLES, FEED_ORDER, INPUT_TABLES, PATCH_KEYS, STORE_TABLES, TABLES
+from watchmill.schema import CORE_TABLES, INPUT_TABLES, PATCH_KEYS, STORE_TABLES, TABLES
 from watchmill.sources.filesystem import SharedPath
 from watchmill.sources.scratch import shared_folder, write_and_reopen
 
@@ -56,7 +56,7 @@ class Tables:
     @property
     def feed(self) -> DataFrame:
         """``feed_records``, laid out so that every core takes part in parsing them."""
-        return spread(self["feed_records"], *FEED_ORDER)
+        return spread(self["feed_records"])
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:

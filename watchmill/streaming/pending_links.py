@@ -8,7 +8,7 @@ from watchmill.feed.links import parse_links
 from watchmill.feed.subjects import check_subjects
 from watchmill.operators.frames import spread, union_all
 from watchmill.operators.joins import having_key, lookup
-from watchmill.schema import ENTITY, FEED_ORDER, LINK_ORDER, PERSON, SOURCE, SUBJECT
+from watchmill.schema import ENTITY, LINK_ORDER, PERSON, SOURCE, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store, Tables
 from watchmill.streaming.runner import publish_batches
@@ -37,7 +37,7 @@ def held_links(store: Tables) -> DataFrame:
 
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
-    store, records = draft.store, spread(records, *FEED_ORDER)
+    store, records = draft.store, spread(records)
     landed = check_subjects(records, store["code_lists"]).where("is_accepted")
     draft.write(append={"subject_arrivals": landed.groupBy(*SUBJECT).agg(F.min("received_at").alias("available_at"))})
     arrivals = draft.written["subject_arrivals"]

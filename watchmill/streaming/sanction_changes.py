@@ -28,7 +28,7 @@ def start_sanction_watch(records: DataFrame, store: Store, every: str | None = N
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store = draft.store
     earlier = store["delivered_sanctions"]
-    landed = accepted(check_subjects(spread(records, *FEED_ORDER), store["code_lists"], ["sanctions"]))
+    landed = accepted(check_subjects(spread(records), store["code_lists"], ["sanctions"]))
     landed = landed.select(*SUBJECT, *FEED_ORDER, F.array_distinct("sanctions.reference_code").alias("codes"))
     draft.write(append={"delivered_sanctions": landed.join(earlier, FEED_ORDER, "left_anti")})
     new = draft.written["delivered_sanctions"]
