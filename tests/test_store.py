@@ -69,11 +69,24 @@ def test_patches_upsert_and_small_writes_are_merged(spark, tmp_path, monkeypatch
     assert_rows(store["entities"].select("entity_id"), [(batch,) for batch in range(5)])
     assert (len(store.catalog["persons"].patches), len(store.catalog["entities"].folders)) == (2, 3)
 
-    store.publish({"persons": store["persons"]})
+    store.compact()
     assert not store.catalog["persons"].patches
     assert stored_ids(spark, tmp_path) == sorted(expected)
 
 
+def test_a_deleted_row_stays_gone_until_its_id_is_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_SMALL_WRITES", 2)
+    store = Store(spark, str(tmp_path))
+    store.publish({"persons": persons(spark, 1, 2, 3, 4)})
+    for key in (1, 2, 3):
+        draft = store.draft()
+        draft.write(patch={"persons": persons(spark, key).selectExpr("*", f"true AS {store_module.DELETED}")})
+        draft.commit()
+    assert stored_ids(spark, tmp_path) == [4]
+    store.publish(append={"persons": persons(spark, 2)})
+    assert stored_ids(spark, tmp_path) == [2, 4]
+
+
 def test_the_size_of_commits_does_not_change_a_load(spark, odd_dir):
     tables, whole, stepwise = open_tables(spark, odd_dir), Store(spark), Store(spark)
     assert ResumableLoad(whole, tables.feed, tables["code_lists"], files_per_commit=100).run() == 1

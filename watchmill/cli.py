@@ -70,7 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.set_defaults(command=_stream)
 
-    for command in (load, newest, watch, stream):
+    compact = commands.add_parser("compact", help="rewrite a store's patched tables, which speeds up reading them")
+    compact.set_defaults(command=_compact)
+
+    for command in (load, newest, watch, stream, compact):
         command.add_argument("--store", required=True, help="the store's folder, made if it is new")
     for command in (load, newest, watch):
         _add_load_arguments(command)
@@ -93,6 +96,7 @@ def _add_load_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--max-file-gib", type=float, default=MAX_FILE_BYTES / _GIB, help="refuse larger files")
     command.add_argument("--append-children", action="store_true", help="keep a subject's stored names and facts")
     command.add_argument("--null-codes-match", action="store_true", help="merge equal links that have no code")
+    command.add_argument("--patch", action="store_true", help="write only the changed rows; see the compact command")
     command.add_argument(
         "--repeated-names",
         choices=[choice.value for choice in RepeatedNames],
@@ -123,6 +127,7 @@ def _options(args: argparse.Namespace) -> LoadOptions:
         replace_children=not args.append_children,
         repeated_names=RepeatedNames(args.repeated_names),
         null_codes_match=args.null_codes_match,
+        patch=args.patch,
     )
 
 
@@ -160,6 +165,10 @@ def _stream(args: argparse.Namespace) -> None:
     start(rows, Store(spark, args.store), args.every).awaitTermination()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    Store(build_session(args.master), args.store).compact()
+
+
 def _run(args: argparse.Namespace) -> None:
     result = jobs()[args.job](build_session(args.master), args.data_dir, **dict(args.set))
     if args.out:

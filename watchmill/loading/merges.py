@@ -141,6 +141,11 @@ def merge_children(stored: DataFrame, delivered: DataFrame, loaded_at: Column, r
     return union_all([kept.withColumn("outcome", F.lit(KEPT)), new.withColumn("outcome", F.lit(INSERTED))])
 
 
+def replaced_ids(stored: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The ids of the stored rows that ``merge_children`` leaves out."""
+    return lookup(stored, replaced.select(*SUBJECT), SUBJECT, "left_semi").select(stored.columns[0])
+
+
 def merge_associations(
     stored: DataFrame, links: DataFrame, loaded_at: Column, null_codes_match: bool = False
 ) -> DataFrame:

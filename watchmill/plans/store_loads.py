@@ -35,7 +35,7 @@ def apply_deliveries(
     before, draft = Tables(spark, store.catalog), store.draft()
     Delivery(draft, options).write(tables.feed, tables["feed_lists"])
     draft.commit()
-    return reconcile(before, draft.written)
+    return reconcile(before, store, draft.written)
 
 
 def load_latest_feeds(

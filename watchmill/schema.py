@@ -266,10 +266,17 @@ STREAM_TABLES = {
 STORE_TABLES = CORE_TABLES | LOAD_TABLES | STREAM_TABLES
 TABLES = INPUT_TABLES | STORE_TABLES
 
-# The tables that streams patch. A patch replaces all rows that have one of its keys.
+# The tables that can be patched. A patch replaces all rows that have one of its keys.
 PATCH_KEYS = {
+    "code_lists": ["list_name", "code"],
     "persons": ["person_id"],
     "entities": ["entity_id"],
+    "subject_names": ["name_id"],
+    "subject_facts": ["fact_id"],
+    "information_sources": ["info_source_id"],
+    "associations": ["association_id"],
+    "public_figure_links": ["link_id"],
+    "special_entity_links": ["link_id"],
     "subject_deliveries": SUBJECT,
     "held_links": LINK_ORDER,
     "sanction_changes": SUBJECT,

@@ -14,8 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from watchmill.functions.columns import is_true
 from watchmill.operators.frames import conform, empty, in_parallel, spread, union_all
 from watchmill.operators.joins import lacking_key, lookup
 from watchmill.schema import CORE_TABLES, INPUT_TABLES, PATCH_KEYS, STORE_TABLES, TABLES
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 # The next write merges a table's patches, or its appended folders, into one once there are this many.
 MAX_SMALL_WRITES = 16
+DELETED = "is_deleted"
 _MANIFESTS = "versions"
 
 Frames = Mapping[str, DataFrame]
@@ -51,7 +53,13 @@ class Tables:
         return name in self.catalog and bool(self.catalog[name].folders or self.catalog[name].patches)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return _read(self.spark, name, self.catalog[name])
+        table = self.catalog[name]
+        rows = _scan(self.spark, table.schema, table.folders)
+        if not table.patches:
+            return rows
+        patch = _merged_patches(self.spark, table, PATCH_KEYS[name])
+        current = [lacking_key(rows, patch, PATCH_KEYS[name]), patch.where(~is_true(F.col(DELETED)))]
+        return union_all(part.select(*table.schema.names) for part in current)
 
     @property
     def feed(self) -> DataFrame:
@@ -102,6 +110,11 @@ class Store(Tables):
         draft.commit()
         return written
 
+    def compact(self) -> None:
+        """Rewrite the patched tables, so that reading them is a plain scan again."""
+        if patched := {name: self[name] for name, table in self.catalog.items() if table.patches}:
+            self.publish(patched)
+
     def _manifest(self, version: int) -> SharedPath:
         return self._manifests / f"{version:010d}.json"
 
@@ -133,8 +146,9 @@ class Draft:
     ) -> dict[str, DataFrame]:
         """Replace some tables, append to others and patch yet others, side by side.
 
-        A patch upserts by the table's ``PATCH_KEYS`` without rewriting the table, which suits the
-        small batches of a stream. Readers pay a join for that until the table is next replaced.
+        A patch upserts by the table's ``PATCH_KEYS``, or deletes where its flag ``DELETED`` is true,
+        without rewriting the table. That suits small changes to a large table. Readers pay a join
+        for it until the table is next replaced.
 
         Returns the rows as read back from the new folders, and keeps them in ``written``. They
         include columns that the table does not declare, such as a merge's outcome; the store's
@@ -160,9 +174,12 @@ class Draft:
 
     def _append(self, name: str, rows: DataFrame) -> Table:
         table = self._changes.get(name, self.store.catalog[name])
+        if table.patches:
+            # New rows must come after the patches, one of which may have deleted their id.
+            return self._patch(name, rows)
         first, added = table.folders[:1], table.folders[1:]
         if len(added) >= MAX_SMALL_WRITES:
-            added = [self._save(name, _read(self.store.spark, name, Table(table.schema, folders=added)))]
+            added = [self._save(name, _scan(self.store.spark, table.schema, added))]
         return table._replace(folders=[*first, *added, self._save(name, rows)])
 
     def _patch(self, name: str, rows: DataFrame) -> Table:
@@ -171,7 +188,7 @@ class Draft:
             return self._replace(name, rows)
         patches = table.patches
         if len(patches) >= MAX_SMALL_WRITES:
-            patches = [self._save(name, _read(self.store.spark, name, Table(table.schema, patches=patches)))]
+            patches = [self._save(name, _merged_patches(self.store.spark, table, PATCH_KEYS[name]))]
         return table._replace(patches=[*patches, self._save(name, rows)])
 
     def _save(self, name: str, rows: DataFrame) -> str:
@@ -182,14 +199,16 @@ class Draft:
         return folder
 
 
-def _read(spark: SparkSession, name: str, table: Table) -> DataFrame:
-    def scan(*folders: str) -> DataFrame:
-        return spark.read.schema(table.schema).parquet(*folders) if folders else empty(spark, table.schema)
+def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
+
 
-    if not table.patches:
-        return scan(*table.folders)
-    key = PATCH_KEYS[name]
-    patches = union_all(scan(folder).withColumn("_patch", F.lit(n)) for n, folder in enumerate(table.patches))
-    newest = patches.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-    current = [lacking_key(scan(*table.folders), patches, key), lookup(patches, newest, [*key, "_patch"], "left_semi")]
-    return union_all(rows.select(*table.schema.names) for rows in current)
+def _merged_patches(spark: SparkSession, table: Table, key: list[str]) -> DataFrame:
+    """A table's patches as one: for each key, the rows of the last patch that has it."""
+    schema = StructType([*table.schema, StructField(DELETED, BooleanType())])
+    patches = [_scan(spark, schema, [folder]) for folder in table.patches]
+    if len(patches) == 1:
+        return patches[0]
+    numbered = union_all(rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
+    newest = numbered.groupBy(*key).agg(F.max("_patch").alias("_patch"))
+    return lookup(numbered, newest, [*key, "_patch"], "left_semi").drop("_patch")
