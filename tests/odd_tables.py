@@ -110,9 +110,8 @@ def _stored_tables(rng: random.Random) -> dict[str, list[dict]]:
     ]
     request = dict(subject_type=TYPES, name_text=texts, birth_year=YEARS, country_code=COUNTRIES, is_match=flags)
     requests = [
-        {
-            "request_id": n, "requested_at": datetime(2025, 3, rng.randint(1, 31))
-        } | _draw(rng, candidate_id=ids, **request)
+        {"request_id": n, "requested_at": datetime(2025, 3, rng.randint(1, 31))}
+        | _draw(rng, candidate_id=ids, **request)
         for n in range(1, 150)
     ]
     return {
@@ -130,9 +129,8 @@ def _stored_tables(rng: random.Random) -> dict[str, list[dict]]:
         ],
         "subject_facts": [{"fact_id": n} | _fact(rng, ids) for n in range(1, 1500)],
         "information_sources": [
-            {"info_source_id": n, "source_name": name} | _draw(
-                rng, source_description=["old", None], source_url=["u", None]
-            )
+            {"info_source_id": n, "source_name": name}
+            | _draw(rng, source_description=["old", None], source_url=["u", None])
             for n, name in enumerate(SOURCES[:-1], 1)
         ],
         "associations": [{"association_id": n} | link for n, link in enumerate(links, 1)],
@@ -290,9 +288,8 @@ class _Feed:
     def list_entry(self) -> tuple[str, str]:
         tags = "CountryName Occupation Relationship RoleType ReferenceName DateType NameType Glossary".split()
         tag = self.rng.choice(tags + [f"Description{level}Name" for level in (1, 2, 3)])
-        numbers, names = [
-            "1", "2", "03", "4", "7", "7", "9", "0"
-        ], ["One", " Two  words ", "Three"] * 4 + ["n" * 256, None]
+        numbers = ["1", "2", "03", "4", "7", "7", "9", "0"]
+        names = ["One", " Two  words ", "Three"] * 4 + ["n" * 256, None]
         ids = {name: numbers for name in ("Id", "NameTypeID", "Description1Id", "Description2Id", "Description3Id")}
         return tag, self.element(
             tag,

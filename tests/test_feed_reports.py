@@ -1,7 +1,8 @@
 """The reports on deliveries against the row-by-row model."""
 
+import re
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, product
 
 from tests.feed_model import LINK_TAGS, model_of, subject_of
 from tests.support import Item, assert_rows, rows_of
@@ -9,6 +10,16 @@ from watchmill import Store
 from watchmill.plans import feed_reports
 
 STATE = ["record_action", "active_status", "gender", "deceased", "entity_type"]
+# The part of a record, its field, and the list that the field cites.
+CODED_FIELDS = [
+    ("names", "name_type_id", "name_type"),
+    ("date", "date_type_id", "date_type"),
+    ("role", "role_type_id", "role_type"),
+    ("role", "occupation_code", "occupation"),
+    ("sanction", "reference_code", "sanctions_reference"),
+    *[("description", f"description{level}_id", f"description{level}") for level in (1, 2, 3)],
+    *[(part, "country_code", "country") for part in ("address", "company", "birth_place")],
+]
 
 
 def test_quarantine_keeps_each_reason_and_the_xml(spark, data_dir, tmp_path):
@@ -18,6 +29,30 @@ def test_quarantine_keeps_each_reason_and_the_xml(spark, data_dir, tmp_path):
     assert_rows(Store(spark, str(tmp_path))["rejected_records"].drop("reasons"), rejected)
 
 
+def test_missing_codes(spark, data_dir):
+    model, citing = model_of(data_dir), defaultdict(set)
+    for subject, (part, field, list_name) in product(model.subjects, CODED_FIELDS):
+        prefix = f"{subject.record_tag}:" if list_name in ("name_type", "date_type") else ""
+        for value in filter(None, (item[field] for item in subject.get(part, []))):
+            citing[list_name, f"{prefix}{value}"].add((subject.file_id, subject.record_id))
+    missing = {entry: records for entry, records in citing.items() if entry not in model.entry_names}
+    delivered = {(entry.list_name, entry.code) for entry in model.entries if not entry.faults}
+    expected = [(*entry, len(records), min(records)[0], entry in delivered) for entry, records in missing.items()]
+    assert_rows(feed_reports.missing_codes(spark, data_dir), expected)
+    assert len(set().union(*missing.values())) == sum("unknown_code" in subject.faults for subject in model.subjects)
+
+
+def test_subjects_absent_from_the_full_feed(spark, data_dir):
+    model = model_of(data_dir)
+    full_files = [file for file in model.table("feed_files") if re.search(r"full.*\.xml$", file.file_name.lower())]
+    full = min(full_files, key=lambda file: (-file.modified_at.timestamp(), file.file_name))
+    mentioned = {subject_of(subject) for subject in model.subjects if subject.file_id >= full.file_id}
+    absent = model.stored.keys() - mentioned
+    expected = [Item(model.stored[kind, key], subject_type=kind, subject_id=key) for kind, key in absent]
+    assert 0 < len(absent) < len(model.stored)
+    assert_rows(feed_reports.absent_from_full_feed(spark, data_dir), expected)
+
+
 def test_load_report(spark, data_dir):
     model, failures = model_of(data_dir), defaultdict(list)
     links = [Item(record, faults=record.root is None) for record in model.records if record.record_tag in LINK_TAGS]

@@ -39,9 +39,8 @@ def test_quarantined_links(spark, data_dir):
 
 def test_one_bad_link_fails_its_batch(spark, data_dir, tmp_path):
     expected, table = [], {}
-    for record_id, batch in groupby(
-        (link for link in model_of(data_dir).links if link.ordinal), lambda link: link.record_id
-    ):
+    of_sound_records = [link for link in model_of(data_dir).links if link.ordinal]
+    for record_id, batch in groupby(of_sound_records, lambda link: link.record_id):
         links, before = list(batch), len(table)
         invalid = sum(link.reason is not None for link in links)
         if not invalid:

@@ -10,7 +10,7 @@ from watchmill.feed.parsing import parse
 from watchmill.feed.rules import MISSING_VALUE, TOO_LONG, judge, unknown_code
 from watchmill.functions.codes import list_code
 from watchmill.functions.columns import is_true, let, recode
-from watchmill.operators.joins import lacking_key, mark_key
+from watchmill.operators.joins import mark_key
 from watchmill.operators.merge import one_per_key
 from watchmill.schema import CODED_COLUMNS, ENTITY, FEED_ORDER, PERSON, SUBJECT
 from watchmill.sources.scratch import materialize
@@ -19,6 +19,8 @@ SUBJECT_TAGS = {PERSON: "Person", ENTITY: "Entity"}
 # What a record says about its subject besides the id: the columns of its root row, and its names and facts.
 ROOT_COLUMNS = [value.name for value in SUBJECTS.values if value.name != "subject_id"]
 ALL_COLUMNS = [*ROOT_COLUMNS, *[group.name for group in SUBJECTS.groups]]
+_CODES = SUBJECTS.filtered(lambda value: value.name in CODED_COLUMNS)
+CODED_GROUPS = [group.name for group in _CODES.groups]
 
 # Code lists of up to this many entries travel inside the plan; larger ones are joined.
 MAX_INLINE_CODES = 20_000
@@ -58,12 +60,21 @@ def check_subjects(
     if len(entries) <= max_inline_codes:
         parsed = parse(_typed(records), SUBJECTS, wanted, [MISSING_VALUE, TOO_LONG, unknown_code(frozenset(entries))])
     else:
-        parsed = _join_codes(parse(_typed(records), SUBJECTS, rules=[MISSING_VALUE, TOO_LONG]), code_lists)
+        parsed = parse(_typed(records), SUBJECTS, wanted + CODED_GROUPS, [MISSING_VALUE, TOO_LONG])
+        parsed = _join_codes(parsed, code_lists)
     return judge(parsed, faults).withColumn("subject_id", F.when(F.col("is_sound"), F.col("subject_id")))
 
 
 def _join_codes(parsed: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Add the reason unknown_code to fully decoded records, by a join with lists of any size."""
+    """Add the reason unknown_code by a join with lists of any size."""
+    parsed = materialize(parsed)
+    faulty = unlisted_codes(parsed, code_lists).select(*FEED_ORDER).distinct()
+    reasons = F.when(F.col("_cites_unknown"), F.array_append("reasons", "unknown_code")).otherwise(F.col("reasons"))
+    return mark_key(parsed, faulty, FEED_ORDER, "_cites_unknown").withColumn("reasons", reasons).drop("_cites_unknown")
+
+
+def unlisted_codes(parsed: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Each record with each ``list_name`` and ``code`` in its ``CODED_GROUPS`` that the lists lack, once."""
 
     def codes_in(group: str, column: str) -> Column:
         list_name = CODED_COLUMNS[column]
@@ -72,13 +83,8 @@ def _join_codes(parsed: DataFrame, code_lists: DataFrame) -> DataFrame:
             lambda code: F.struct(F.lit(list_name).alias("list_name"), list_code(list_name, code).alias("code")),
         )
 
-    coded = [(group, value) for group in SUBJECTS.groups for value in group.values if value.name in CODED_COLUMNS]
-    cited = F.concat(*[codes_in(group.name, value.name) for group, value in coded])
-    parsed = materialize(parsed)
-    unknown = lacking_key(parsed.select(*FEED_ORDER, F.inline(cited)), code_lists, ["list_name", "code"])
-    marked = mark_key(parsed, unknown.select(*FEED_ORDER).distinct(), FEED_ORDER, "_cites_unknown")
-    reasons = F.when(F.col("_cites_unknown"), F.array_append("reasons", "unknown_code")).otherwise(F.col("reasons"))
-    return marked.withColumn("reasons", reasons).drop("_cites_unknown")
+    cited = F.concat(*[codes_in(group.name, value.name) for group in _CODES.groups for value in group.values])
+    return parsed.select(*FEED_ORDER, F.inline(cited)).join(code_lists, ["list_name", "code"], "left_anti").distinct()
 
 
 def repeats_type(names: Column) -> Column:

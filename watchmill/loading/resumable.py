@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchmill.feed.records import once, rejected
 from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects, last_records
 from watchmill.loading.merges import load_time, root_rows
-from watchmill.operators.frames import one_row_each, spread, union_all
+from watchmill.operators.frames import count_each, one_row_each, spread
 from watchmill.schema import ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize, scratch_scope
 from watchmill.sources.store import Draft, Store
@@ -58,21 +58,18 @@ class ResumableLoad:
     def _ledger_rows(self, files: list[int], checked: DataFrame) -> DataFrame:
         stored = subjects(self.store)
         first_files = checked.where("is_accepted").groupBy(*SUBJECT).agg(F.min("file_id").alias("file_id"))
-        events = [
-            one_row_each(self.store.spark, "file_id", files),
-            checked.select("file_id", "is_accepted"),
-            first_files.join(stored, SUBJECT, "left_anti").select("file_id", F.lit(True).alias("is_new")),
-        ]
-        inserted = F.count("is_new")
-        counts = (
-            union_all(events)
-            .groupBy("file_id")
-            .agg(
-                inserted.alias("inserted"),
-                (F.count_if("is_accepted") - inserted).alias("updated"),
-                F.count_if(~F.col("is_accepted")).alias("rejected"),
-            )
-        )
+        counted = {
+            "inserted": first_files.join(stored, SUBJECT, "left_anti"),
+            "accepted": checked.where("is_accepted"),
+            "rejected": checked.where("NOT is_accepted"),
+            "reported": one_row_each(self.store.spark, "file_id", files),
+        }
         # The window sees one row for each file of this commit.
         added = F.sum("inserted").over(Window.orderBy("file_id"))
-        return counts.withColumn("subjects_after", stored.agg(F.count("*")).scalar() + added)
+        return count_each(counted, "file_id").select(
+            "file_id",
+            "inserted",
+            (F.col("accepted") - F.col("inserted")).alias("updated"),
+            "rejected",
+            (stored.agg(F.count("*")).scalar() + added).alias("subjects_after"),
+        )

@@ -24,6 +24,12 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
+def count_each(frames: Mapping[str, DataFrame], *keys: str) -> DataFrame:
+    """Per group of ``keys``, how many rows each frame has, in a column named after the frame."""
+    rows = union_labelled("_frame", {name: frame.select(*keys) for name, frame in frames.items()})
+    return rows.groupBy(*keys).agg(*[F.count_if(F.col("_frame") == name).alias(name) for name in frames])
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put the schema's columns first, with its types and null where absent. Others follow."""
     present = rows.columns

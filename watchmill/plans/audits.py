@@ -31,8 +31,8 @@ from watchmill.views import decode, fact_field, facts, subjects
 # What a profile needs in order to identify its subject, in the order in which gaps are reported.
 PROFILE_NEEDS = ("primary_name", "description", "date", "country", "source")
 
-# A table, one of its columns, and the rows in which that column points at nothing.
-_BrokenReferences = Iterator[tuple[str, str, DataFrame]]
+# A table, a column of it that points into another table, and some of its rows.
+_References = Iterator[tuple[str, str, DataFrame]]
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +47,30 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(report(*broken) for broken in (*_dangling_codes(tables), *_dangling_ids(tables)))
 
 
-def _dangling_codes(tables: Tables) -> _BrokenReferences:
-    code_lists = tables["code_lists"]
-    entries = code_lists.select("list_name", "code")
+def _coded_columns(tables: Tables) -> _References:
     coded_kinds = [kind for kind, fields in FACT_FIELDS.items() if CODED_COLUMNS.keys() & fields.names]
     coded_rows = [(table, tables[table]) for table in ("subject_names", "associations")]
     coded_rows += [("subject_facts", facts(tables, kind)) for kind in coded_kinds]
     for table, rows in coded_rows:
         for column in filter(CODED_COLUMNS.get, rows.columns):
-            list_name = CODED_COLUMNS[column]
-            yield table, column, dangling(rows, [F.lit(list_name), list_code(list_name, F.col(column))], entries)
+            yield table, column, rows
+
+
+def _cited_entry(column: str) -> list[Column]:
+    list_name = CODED_COLUMNS[column]
+    return [F.lit(list_name).alias("list_name"), list_code(list_name, F.col(column)).alias("code")]
+
+
+def _dangling_codes(tables: Tables) -> _References:
+    code_lists = tables["code_lists"]
+    entries = code_lists.select("list_name", "code")
+    for table, column, rows in _coded_columns(tables):
+        yield table, column, dangling(rows, _cited_entry(column), entries)
     parent = [recode(F.col("list_name"), PARENT_LISTS), F.col("parent_code").cast("string")]
     yield "code_lists", "parent_code", dangling(code_lists, parent, entries)
 
 
-def _dangling_ids(tables: Tables) -> _BrokenReferences:
+def _dangling_ids(tables: Tables) -> _References:
     stored, links = subjects(tables), tables["associations"]
     for table in ("subject_names", "subject_facts"):
         yield table, "subject_id", dangling(tables[table], SUBJECT, stored)
@@ -75,6 +84,15 @@ def _dangling_ids(tables: Tables) -> _BrokenReferences:
         yield table, column, dangling(rows, [column], tables[target].select(column))
 
 
+def code_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every code list entry with the number of stored names, facts and links that cite it, to find unused ones."""
+    tables = open_tables(spark, data_dir)
+    entry = ["list_name", "code"]
+    cited = union_all(rows.select(*_cited_entry(column)) for _, column, rows in _coded_columns(tables))
+    uses = cited.groupBy(*entry).agg(F.count("*").alias("use_count"))
+    return tables["code_lists"].select(*entry, "entry_name").join(uses, entry, "left").fillna({"use_count": 0})
+
+
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every natural key that several rows hold, with the range of their ids."""
     tables = open_tables(spark, data_dir)

@@ -3,9 +3,8 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from watchmill.operators.frames import in_parallel, one_row_each, union_all, union_labelled
+from watchmill.operators.frames import count_each, in_parallel, one_row_each, union_labelled
 from watchmill.relational import relational_tables
 from watchmill.sources.scratch import scratch_path, write_and_reopen
 from watchmill.sources.store import open_tables
@@ -18,6 +17,6 @@ def export_relational_tables(spark: SparkSession, data_dir: str, *, out_dir: str
     """
     layout, out_dir = relational_tables(open_tables(spark, data_dir)), out_dir or scratch_path(spark)
     writes = [partial(write_and_reopen, rows, f"{out_dir}/{name}.parquet") for name, rows in layout.items()]
-    written = [rows.select(F.lit(True).alias("is_row")) for rows in in_parallel(spark, *writes)]
-    rows = [union_labelled("table_name", dict(zip(layout, written))), one_row_each(spark, "table_name", layout)]
-    return union_all(rows).groupBy("table_name").agg(F.count("is_row").alias("row_count"))
+    written = {name: rows.select() for name, rows in zip(layout, in_parallel(spark, *writes))}
+    rows = {"row_count": union_labelled("table_name", written), "reported": one_row_each(spark, "table_name", layout)}
+    return count_each(rows, "table_name").drop("reported")

@@ -7,10 +7,11 @@ from watchmill.feed.layout import LINKS
 from watchmill.feed.lists import check_list_entries
 from watchmill.feed.parsing import parse
 from watchmill.feed.records import accepted, once, rejected, well_formed
-from watchmill.feed.subjects import check_subjects, last_records
+from watchmill.feed.subjects import CODED_GROUPS, check_subjects, last_records, parse_subjects, unlisted_codes
 from watchmill.functions.columns import is_true
 from watchmill.functions.xml import element_names
 from watchmill.operators.frames import union_all
+from watchmill.operators.joins import lacking_key, mark_key
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import FEED_ORDER, SUBJECT
 from watchmill.sources import drop_folder
@@ -51,6 +52,35 @@ def quarantine_records(spark: SparkSession, data_dir: str, *, store_dir: str | N
     )
 
 
+def missing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes for want of which records are rejected, with how many cite each and the first file to do so.
+
+    ``is_delivered`` says that the feed's own lists bring the code, so that loading them first cures
+    the rejections. The other codes are a matter for the feed's supplier.
+    """
+    tables = open_tables(spark, data_dir)
+    entry = ["list_name", "code"]
+    cited = unlisted_codes(parse_subjects(tables.feed, CODED_GROUPS).where("is_sound"), tables["code_lists"])
+    counted = cited.groupBy(*entry).agg(F.count("*").alias("record_count"), F.min("file_id").alias("first_file_id"))
+    delivered = check_list_entries(tables["feed_lists"]).where("is_accepted").select(*entry).distinct()
+    return mark_key(counted, delivered, entry, "is_delivered")
+
+
+def absent_from_full_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored subjects that neither the newest full file nor any later one mentions; none without a full file.
+
+    A load deletes nothing, so these may have been withdrawn without notice. Any well-formed record
+    is a mention, accepted or not.
+    """
+    tables = open_tables(spark, data_dir)
+    stored = roots(tables).select(*SUBJECT, "record_action", "record_date", "active_status")
+    full = drop_folder.newest_files(tables["feed_files"], ["full"]).first()
+    if full is None:
+        return stored.limit(0)
+    mentions = parse_subjects(tables.feed.where(F.col("file_id") >= full.file_id), columns=()).where("is_sound")
+    return lacking_key(stored, mentions, SUBJECT)
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed, succeeded and failed records per file and tag, with file totals under the tag 'ALL'.
 

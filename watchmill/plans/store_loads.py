@@ -13,7 +13,7 @@ from watchmill.loading.delivery import Delivery, LoadOptions, load_subjects
 from watchmill.loading.merges import merge_code_lists
 from watchmill.loading.purge import purge_subjects
 from watchmill.loading.resumable import ResumableLoad
-from watchmill.operators.frames import in_parallel, union_all, union_labelled
+from watchmill.operators.frames import count_each, in_parallel, union_all
 from watchmill.operators.joins import lookup
 from watchmill.schema import DESCRIPTION_LISTS
 from watchmill.sources import drop_folder
@@ -61,13 +61,12 @@ def load_latest_feeds(
         store = Store(spark, f"{store_dir}/{feed_type}" if store_dir else None)
         if file.verdict == "ok":
             load_subjects(store, tables.feed.where(F.col("file_id") == file.file_id), tables["code_lists"])
-        rows = union_labelled("counted_as", {name: store[table].select() for name, table in counted_tables.items()})
-        return rows.select(
+        return count_each({name: store[table] for name, table in counted_tables.items()}).select(
             F.lit(feed_type).alias("feed_type"),
             F.lit(file.file_id).cast("bigint").alias("file_id"),
             F.lit(file.file_name).cast("string").alias("file_name"),
             F.lit("loaded" if file.verdict == "ok" else file.verdict).alias("status"),
-            *[F.count_if(F.col("counted_as") == name).alias(name) for name in counted_tables],
+            *counted_tables,
         )
 
     return union_all(in_parallel(spark, *[partial(load, feed_type) for feed_type in feed_types]))

@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 # The next write merges a table's patches, or its appended folders, into one once there are this many.
 MAX_SMALL_WRITES = 16
+# The flag by which a row of a patch deletes its key.
 DELETED = "is_deleted"
 _MANIFESTS = "versions"
 
@@ -93,10 +94,7 @@ class Store(Tables):
         if self.version:
             manifest = json.loads(self._manifest(self.version).read_text())
             self.marks = manifest["marks"]
-            catalog = {
-                name: Table(StructType.fromJson(table["schema"]), table["folders"], table["patches"])
-                for name, table in manifest["tables"].items()
-            }
+            catalog = {name: _table_in_manifest(name, entry) for name, entry in manifest["tables"].items()}
         super().__init__(spark, catalog)
 
     def draft(self) -> "Draft":
@@ -199,6 +197,11 @@ class Draft:
         return folder
 
 
+def _table_in_manifest(name: str, entry: dict) -> Table:
+    """A declared table is read with today's schema, so that columns can be added to an existing store."""
+    return Table(TABLES.get(name) or StructType.fromJson(entry["schema"]), entry["folders"], entry["patches"])
+
+
 def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
 
