@@ -3,7 +3,7 @@
 import pytest
 
 from tests.feed_model import model_of, piece_date
-from tests.support import Item, assert_rows
+from tests.support import Item, assert_rows, write_tables
 from watchmill.plans import flatten
 
 
@@ -65,3 +65,9 @@ def test_places_of_three_origins(spark, data_dir):
 
 def test_images_without_url_leave_a_gap(spark, data_dir):
     assert_rows(flatten.flatten_images(spark, data_dir), [row for row in flat(data_dir, "image") if row.url])
+
+
+def test_names_that_differ_by_case_are_other_elements(spark, tmp_path):
+    xml = '<Person id="1"><Images><image URL="a"/><Image url="b"/><Image URL="c"/></Images></Person>'
+    data_dir = write_tables(tmp_path, feed_records=[dict(record_id=1, file_id=1, record_tag="Person", raw_xml=xml)])
+    assert_rows(flatten.flatten_images(spark, data_dir).select("ordinal", "url"), [(2, "c")])

@@ -68,6 +68,23 @@ def test_types_come_from_training_names_alone(spark, tmp_path, held_out_type):
     assert_rows(learning.learn_entity_types(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("held_out_code", [1, 3])
+def test_codes_come_from_training_titles_alone(spark, tmp_path, held_out_code):
+    roles = {5 * n + 1: role for n, role in enumerate([(1, "Mayor of Alby")] * 6 + [(2, "High Judge")] * 7)}
+    roles |= {5: (held_out_code, " deputy  MAYOR"), 2: (99, "Deputy Mayor"), 3: (None, "?"), 4: (1, " "), 7: (1, None)}
+    data_dir = write_tables(
+        tmp_path,
+        code_lists=[dict(list_name="occupation", code=code) for code in "123"],
+        subject_facts=[
+            dict(
+                fact_id=key, fact_kind="role", subject_type="PERSON", role_fact=dict(occupation_code=code, title=title)
+            )
+            for key, (code, title) in roles.items()
+        ],
+    )
+    assert_rows(learning.learn_occupation_codes(spark, data_dir), [(5, True, 1), (2, False, 1), (3, False, 2)])
+
+
 def test_nothing_is_predicted_without_training_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, entities=[dict(entity_id=5, entity_type="BANK"), dict(entity_id=6)])
     assert_rows(learning.learn_entity_types(spark, data_dir), [(5, True, None), (6, False, None)])

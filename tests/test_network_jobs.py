@@ -112,6 +112,14 @@ def test_duplicate_persons(spark, data_dir):
     assert_rows(discovery.duplicate_person_clusters(spark, data_dir), graph_model.components(ties))
 
 
+def test_every_odd_subject_is_in_one_connected_community(spark, odd_dir):
+    rows = rows_of(discovery.network_communities(spark, odd_dir))
+    circle = {(row.subject_id, row.subject_type): (row.community_id, row.community_type) for row in rows}
+    inside = [(one, other) for one, other in arcs_of(odd_dir) if circle[one] == circle[other]]
+    found = [(node, circle[node], row.community_size) for node, row in zip(circle, rows, strict=True)]
+    assert sorted(found) == sorted(graph_model.components(inside, nodes_of(odd_dir)))
+
+
 def test_communities_are_connected_small_and_dense(spark, samples):
     data_dir = str(samples / "sf0.01")
     rows = rows_of(discovery.network_communities(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, salted_join
 from watchmill.operators.merge import one_per_key, upsert, with_new_ids, without_conflicts
 from watchmill.operators.ordering import in_order, in_sequence, page, page_per_group
 
@@ -101,3 +101,11 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, settings, c
         }
     )
     assert "skew=true" in final_plan(lookup(skewed, skewed.groupBy("key").count(), ["key"]), capsys)
+
+
+def test_a_key_that_multiplies_is_shared_among_tasks(spark, skewed):
+    others = spark.range(30).selectExpr("greatest(id - 20, 0) AS key", "id AS other")
+    joined = salted_join(skewed, others, ["key"])
+    assert_rows(joined, rows_of(skewed.join(others, "key")))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)

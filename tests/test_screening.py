@@ -21,6 +21,25 @@ def test_fuzzy_screening_misses_nothing(spark, data_dir):
     assert_rows(screening.screen_names_fuzzy(spark, data_dir), expected)
 
 
+def test_namesakes_and_subjects_with_several_close_names_count_once_each(spark, tmp_path):
+    names = [
+        (4, "Kim Lee"), (5, "Kim Lee"), (6, "KIM LEE"), (6, "Far Off"), (3, "Kim Lee"), (3, "Kim Lea"), (2, "Kim Lea")
+    ]
+    ids = sorted({key for key, _ in names})
+    data_dir = write_tables(
+        tmp_path,
+        persons=[dict(person_id=key) for key in ids],
+        subject_facts=[dict(fact_id=key, subject_id=key, subject_type="PERSON", fact_kind="sanction") for key in ids],
+        subject_names=[
+            dict(name_id=n, subject_id=key, subject_type="PERSON", surname=name) for n, (key, name) in enumerate(names)
+        ],
+        search_requests=[
+            dict(request_id=n, subject_type="PERSON", name_text=text) for n, text in enumerate(["kim lee", "Tom Lee"])
+        ],
+    )
+    assert_rows(screening.screen_names_fuzzy(spark, data_dir), [(0, 3, 0, 5), (1, 3, 2, 4)])
+
+
 def test_the_strictest_level_that_matches_is_reported(spark, tmp_path):
     stored = ["Philipp Kowalski", "José Muñoz", "Maria Sokolova", "Nikos Lambros", "Maria Sokolova", "Li Na"]
     asked = {

@@ -10,6 +10,9 @@ from watchmill.feed.parsing import parse
 from watchmill.feed.rules import MISSING_VALUE, TOO_LONG, judge, unknown_code
 from watchmill.functions.codes import list_code
 from watchmill.functions.columns import is_true, let, recode
+from watchmill.functions.text import leading_long
+from watchmill.functions.xml import attribute
+from watchmill.operators.frames import over_all_cores, with_costly_columns
 from watchmill.operators.joins import mark_key
 from watchmill.operators.merge import one_per_key
 from watchmill.schema import CODED_COLUMNS, ENTITY, FEED_ORDER, PERSON, SUBJECT
@@ -36,6 +39,17 @@ def parse_subjects(records: DataFrame, columns: Collection[str] = ALL_COLUMNS) -
     return parse(_typed(records), SUBJECTS, ["subject_id", *columns])
 
 
+def not_about(records: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The Person and Entity records, less those whose start tag names one of ``subjects``.
+
+    For jobs that only look for new subjects. Most records are about stored ones, and shuffling a
+    record costs far less than checking it.
+    """
+    own = _typed(records.where(F.col("record_tag").isin(*SUBJECTS.tags)))
+    named = with_costly_columns(own, leading_long(attribute(F.col("raw_xml"), "id")).alias("subject_id"))
+    return over_all_cores(named.join(subjects, SUBJECT, "left_anti").select(*records.columns))
+
+
 def check_subjects(
     records: DataFrame,
     code_lists: DataFrame,

@@ -59,11 +59,14 @@ def with_costly_columns(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions before Spark merges small ones, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of work that is heavy for its bytes, which Spark would leave to too few tasks."""
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions)
+    return rows.repartition(full_width(rows.sparkSession))
 
 
 def spread(scan: DataFrame) -> DataFrame:

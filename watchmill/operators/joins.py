@@ -1,4 +1,4 @@
-"""Joins of many rows to one row per key that stay even when one key holds most of the rows.
+"""Joins that stay even when one key holds most of the rows.
 
 None of them forces a broadcast. Spark broadcasts a side whose size is under its threshold.
 Otherwise it shuffles both, and adaptive execution splits the partition of a hot key among tasks.
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.operators.frames import full_width
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table`` on like-named ``keys``.
@@ -34,3 +36,18 @@ def mark_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str)
     """Add the flag ``name``: whether the row's key occurs in ``table``, which holds each key once."""
     found = lookup(rows, table.select(*keys, F.lit(True).alias(name)), keys)
     return found.withColumn(name, F.col(name).isNotNull())
+
+
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], rows_per_salt: int = 100) -> DataFrame:
+    """An inner join for keys that repeat on both sides.
+
+    Spark finds skew by the size of a partition's input, so it misses a key whose few rows multiply.
+    Here each key's ``rows`` are dealt into lots of about ``rows_per_salt``, and every lot gets its
+    own copy of the key's ``others``. A rare key is one lot, so nothing of it is copied.
+    """
+    lots = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_lots"))
+    dealt = lookup(rows, lots, keys).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_lots")) + 1)
+    copied = lookup(others, lots, keys, "inner").withColumn("_salt", F.explode(F.sequence(F.lit(1), "_lots")))
+    lot = [*keys, "_salt"]
+    dealt, copied = (side.drop("_lots").repartition(full_width(rows.sparkSession), *lot) for side in (dealt, copied))
+    return dealt.join(copied, lot).drop("_salt")

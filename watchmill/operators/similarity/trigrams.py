@@ -17,6 +17,8 @@ _MAX_KEY_GRAMS = 8
 _MAX_BUCKETS = 1024
 # Sets whose sizes are within this factor may share a bucket.
 _SIZE_CLASS_RATIO = 1.25
+# The 64-bit columns of a text's bitmap, in which each trigram sets one bit.
+_BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def trigram_self_join(texts: DataFrame, threshold: float, crowd: int = 1000) -> DataFrame:
@@ -35,7 +37,7 @@ def trigram_self_join(texts: DataFrame, threshold: float, crowd: int = 1000) ->
     pairs = candidate_pairs(_probes(sets, 1 - shared), _entries(sets, differing), _take_next_gram, crowd)
 
     # Each bit in which two bitmaps differ stands for at least one trigram that only one text has.
-    surely_differing = F.expr("bit_count(probe.bitmap ^ entry.bitmap)")
+    surely_differing = F.expr(" + ".join(f"bit_count(probe.{bits} ^ entry.{bits})" for bits in _BITMAP))
     close = pairs.where(surely_differing <= _part_of(F.expr("probe.size + entry.size"), differing))
     close = close.where("entry.size < probe.size OR entry.size = probe.size AND entry.text < probe.text")
     named = close.selectExpr("least(probe.text, entry.text) AS text_a", "greatest(probe.text, entry.text) AS text_b")
@@ -75,7 +77,7 @@ def _entries(sets: DataFrame, slack_share: Fraction) -> DataFrame:
 
 def _unsplit(sets: DataFrame, side: str, bucket: Column, slack: Column, key_grams: Column) -> DataFrame:
     return sets.select(
-        F.struct("text", "size", "bitmap").alias(side),
+        F.struct("text", "size", *_BITMAP).alias(side),
         bucket.alias("bucket"),
         F.slice("grams", 1, slack + key_grams).alias("rest"),
         slack.alias("slack"),
@@ -83,17 +85,18 @@ def _unsplit(sets: DataFrame, side: str, bucket: Column, slack: Column, key_gram
 
 
 def _ranked_trigrams(texts: DataFrame) -> DataFrame:
-    """Each distinct text with its hashed ``grams`` from rare to common, their number and a 64-bit ``bitmap``."""
+    """Each distinct text with its hashed ``grams`` from rare to common, their number and their bitmap."""
     distinct = over_all_cores(texts.select("text").distinct())
     grams = distinct.withColumn("gram", F.explode(F.array_distinct(char_grams(F.col("text"), 3))))
     grams = grams.withColumn("gram", F.xxhash64("gram"))
+    column, bit = F.pmod(F.shiftright("gram", 6), len(_BITMAP)), F.expr("shiftleft(1L, int(gram & 63))")
     return (
         lookup(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy("text")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
             F.count("*").alias("size"),
-            F.expr("bit_or(shiftleft(1L, int(gram & 63))) AS bitmap"),
+            *[F.bit_or(F.when(column == number, bit).otherwise(0)).alias(bits) for number, bits in enumerate(_BITMAP)],
         )
     )
 

@@ -8,6 +8,7 @@ element's place among its like within the record. Each job parses only the eleme
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.feed.layout import SUBJECTS
 from watchmill.feed.records import items, once
 from watchmill.feed.subjects import SUBJECT_TAGS, parse_subjects, repeats_type
 from watchmill.functions.columns import any_of
@@ -20,8 +21,10 @@ _ITEM = ["record_id", "ordinal"]
 
 
 def _records(feed: DataFrame, *groups: str) -> DataFrame:
-    has_items = any_of(F.size(group) > 0 for group in groups)
-    return once(parse_subjects(feed, groups).where("is_sound AND subject_id IS NOT NULL").where(has_items))
+    # XML has no other way to spell a tag, so a record without this text need not be parsed.
+    outer_tags = [f"<{group.path[0].element}" for group in SUBJECTS.narrowed(*groups).groups]
+    relevant = feed.where(any_of(F.col("raw_xml").contains(tag) for tag in outer_tags))
+    return once(parse_subjects(relevant, groups).where("is_sound AND subject_id IS NOT NULL"))
 
 
 def _records_of_type(tables: Tables, subject_type: str, group: str) -> DataFrame:

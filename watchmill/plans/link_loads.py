@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmill.feed.links import check_links, known_subjects, rejected_links, valid_links
-from watchmill.feed.subjects import check_subjects
+from watchmill.feed.subjects import check_subjects, not_about
 from watchmill.loading import merges
 from watchmill.operators.frames import union_labelled
 from watchmill.operators.merge import INSERTED, without_conflicts
@@ -16,7 +16,8 @@ from watchmill.views import subjects
 
 def _checked_links(feed: DataFrame, stored: Tables) -> DataFrame:
     code_lists = stored["code_lists"]
-    return check_links(feed, known_subjects(subjects(stored), check_subjects(feed, code_lists)), code_lists)
+    new = check_subjects(not_about(feed, subjects(stored)), code_lists)
+    return check_links(feed, known_subjects(subjects(stored), new), code_lists)
 
 
 def load_associations(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

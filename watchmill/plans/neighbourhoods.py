@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from watchmill.network import subject_graph
 from watchmill.operators.frames import union_all
 from watchmill.operators.graph.reach import two_step_counts
-from watchmill.operators.joins import having_key, lookup, mark_key
+from watchmill.operators.joins import having_key, mark_key, salted_join
 from watchmill.operators.merge import one_per_key
 from watchmill.operators.ordering import page, page_per_group
 from watchmill.schema import ENTITY, PERSON, SOURCE, SUBJECT, TARGET
@@ -128,7 +128,7 @@ def _first_links(links: DataFrame, frontier: DataFrame, limit: int, columns: lis
     frontier = materialize(frontier.distinct())
     first_of_port = page_per_group(having_key(_at_ports(links), frontier, _PORT), _PORT, _LISTING_ORDER, limit)
     place = F.col("taken") + F.col("row_no")
-    met = lookup(frontier, first_of_port, _PORT, "inner").where(place <= limit)
+    met = salted_join(frontier, first_of_port, _PORT).where(place <= limit)
     first_of_start = page_per_group(met.select(*_START, "taken", *columns).distinct(), _START, _LISTING_ORDER, limit)
     return first_of_start.where(place <= limit).withColumn("row_no", place)
 

@@ -47,22 +47,34 @@ def batch_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_names_fuzzy(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """The requests within two typing errors of a sanctioned subject's name, with the closest such subject."""
     tables = open_tables(spark, data_dir)
-    probe = ["subject_type", "probe"]
+    probe, entry = ["subject_type", "probe"], ["subject_type", "entry"]
     requests = _requests(tables, fold(F.col("name_text")).alias("probe"))
     names = materialize(listed_names(tables, as_of).select(*SUBJECT, F.lower(full_name()).alias("entry")).distinct())
-    matches = edit_distance_join(requests, names, ["subject_type"])
+    matches = materialize(edit_distance_join(requests, names, ["subject_type"]))
     verdicts = (
-        lookup(names, matches, ["subject_type", "entry"], "inner")
-        .groupBy(*probe, "subject_id")
+        lookup(_merge_namesakes(having_key(names, matches, entry)), matches, entry, "inner")
+        .groupBy(*probe, "subject_id", "stands_for")
         .agg(F.min("distance").alias("distance"))
         .groupBy(*probe)
-        .agg(F.min(F.struct("distance", "subject_id")).alias("closest"), F.count("*").alias("candidate_count"))
+        .agg(F.min(F.struct("distance", "subject_id")).alias("closest"), F.sum("stands_for").alias("candidate_count"))
     )
     return lookup(requests, verdicts, probe, "inner").select(
         "request_id", "closest.subject_id", "closest.distance", "candidate_count"
     )
 
 
+def _merge_namesakes(names: DataFrame) -> DataFrame:
+    """Let the smallest of the subjects that have one and the same ``entry`` stand for them all.
+
+    Otherwise every misspelling of a common name would be paired with each of its bearers.
+    """
+    bearers = names.groupBy(*SUBJECT).agg(F.count("*").alias("entries"), F.min("entry").alias("entry"))
+    with_one = bearers.where("entries = 1").groupBy("subject_type", "entry")
+    with_one = with_one.agg(F.min("subject_id").alias("subject_id"), F.count("*").alias("stands_for"))
+    with_several = lookup(names, bearers.where("entries > 1"), SUBJECT, "left_semi")
+    return with_one.unionByName(with_several.withColumn("stands_for", F.lit(1)))
+
+
 def match_names_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored subject that a request names, even in another script or spelled by sound.
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchmill.functions.names import full_name
 from watchmill.functions.text import word_bag
+from watchmill.operators.joins import salted_join
 from watchmill.schema import SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store
@@ -27,7 +28,7 @@ def start_alerts(
 
     def write_batch(draft: Draft, asked: DataFrame) -> None:
         # A stateful stream runs without adaptive execution, so the join is left to the store's session.
-        alerts = names.join(materialize(asked, store.spark), ["subject_type", "words"])
+        alerts = salted_join(materialize(asked, store.spark), names, ["subject_type", "words"])
         draft.write(append={"screening_alerts": alerts.drop("words")})
 
     asked = requests.select("request_id", "subject_type", "requested_at", word_bag(F.col("name_text")).alias("words"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchmill.feed.links import parse_links
-from watchmill.feed.subjects import check_subjects
+from watchmill.feed.subjects import check_subjects, not_about
 from watchmill.operators.frames import spread, union_all
 from watchmill.operators.joins import having_key, lookup
 from watchmill.schema import ENTITY, LINK_ORDER, PERSON, SOURCE, SUBJECT
@@ -38,7 +38,7 @@ def held_links(store: Tables) -> DataFrame:
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store, records = draft.store, spread(records)
-    landed = check_subjects(records, store["code_lists"]).where("is_accepted")
+    landed = check_subjects(not_about(records, subjects(store)), store["code_lists"]).where("is_accepted")
     draft.write(append={"subject_arrivals": landed.groupBy(*SUBJECT).agg(F.min("received_at").alias("available_at"))})
     arrivals = draft.written["subject_arrivals"]
 
