@@ -54,6 +54,13 @@ def test_a_seeded_store_keeps_the_tables_that_it_did_not_write(spark, odd_dir, t
     assert seed["persons"].count() > 1
 
 
+def test_input_tables_may_lie_in_the_store_folder(spark, tmp_path):
+    Store(spark, str(tmp_path)).publish({"persons": persons(spark, 1)})
+    spark.range(3).toDF("request_id").write.parquet(str(tmp_path / "search_requests.parquet"))
+    tables = open_tables(spark, str(tmp_path))
+    assert (tables["persons"].count(), tables["search_requests"].count()) == (1, 3)
+
+
 def test_patches_upsert_and_small_writes_are_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_SMALL_WRITES", 2)
     store, expected = Store(spark, str(tmp_path)), {}

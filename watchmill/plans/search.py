@@ -99,12 +99,20 @@ def search_entries(
 
 
 def find_persons(
-    spark: SparkSession, data_dir: str, *, criteria: Criteria | None = None, limit: int = PAGE_SIZE, offset: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    criteria: Criteria | None = None,
+    limit: int = PAGE_SIZE,
+    offset: int | None = None,
 ) -> DataFrame:
     """A page of persons by id. The standing search is for living, active women, from the 21st on."""
-    standing = {"gender": "Female", "active_status": "ACTIVE", "deceased": False, "record_action": ""}
+    if offset is None:
+        offset = 20 if criteria is None else 0
+    if criteria is None:
+        criteria = {"gender": "Female", "active_status": "ACTIVE", "deceased": False, "record_action": ""}
     persons = open_tables(spark, data_dir)["persons"].drop("last_updated")
-    return find(persons, standing if criteria is None else criteria, limit=limit, offset=offset).drop("row_no")
+    return find(persons, criteria, limit=limit, offset=offset).drop("row_no")
 
 
 def find_entities(

@@ -69,12 +69,17 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The newest version of a store, or a folder that holds one ``<name>.parquet`` per table."""
-    if SharedPath(spark, f"{location}/{_MANIFESTS}").exists():
-        return Store(spark, location)
-    folder = str(SharedPath(spark, location))
-    declared = INPUT_TABLES | CORE_TABLES
-    return Tables(spark, {name: Table(schema, [f"{folder}/{name}.parquet"]) for name, schema in declared.items()})
+    """The newest version of a store, or a folder that holds one ``<name>.parquet`` per table.
+
+    Input tables such as ``search_requests`` may be laid into a store's folder in the same way.
+    """
+    folder = SharedPath(spark, location)
+
+    def in_folder(schemas: Mapping[str, StructType]) -> dict[str, Table]:
+        return {name: Table(schema, [f"{folder}/{name}.parquet"]) for name, schema in schemas.items()}
+
+    stored = Store(spark, location).catalog if (folder / _MANIFESTS).exists() else in_folder(CORE_TABLES)
+    return Tables(spark, in_folder(INPUT_TABLES) | stored)
 
 
 class Store(Tables):
