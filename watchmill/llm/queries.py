@@ -1,17 +1,24 @@
 """The operators applied to a folder's whole ``documents`` table, each as a function of ``(spark, data_dir)``."""
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.llm.additive_model import AdditiveModel
 from watchmill.llm.corpus import is_held_out, read_documents, read_labels
 from watchmill.llm.exact_dedup import collapse_white_space, exact_groups
+from watchmill.llm.language import fit_language_model, identify_languages
+from watchmill.llm.licenses import scan_licenses
 from watchmill.llm.mixing import mix_sources
 from watchmill.llm.packing import pack_pieces
+from watchmill.llm.personal_data import CERTAIN_KINDS, find_personal_data, fit_span_classifier
 from watchmill.llm.quality import fit_quality_model, score_quality
+from watchmill.llm.quality_rules import apply_quality_rules
+from watchmill.llm.secret_scan import ENTROPY, PATTERNS, scan_secrets
 from watchmill.llm.simhash import near_duplicate_groups
+from watchmill.llm.spans import describe
 from watchmill.llm.tokens import token_pieces
 from watchmill.operators.ordering import in_order
 
@@ -20,6 +27,42 @@ END_OF_DOCUMENT_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, with counts and a digest of those that the fixed patterns find."""
+    found = scan_secrets(read_documents(spark, data_dir))
+    by_pattern = F.filter("secrets", lambda span: span.kind != ENTROPY)
+    return found.select("doc_id", *_span_summary(by_pattern, PATTERNS), describe(F.col("secrets")).alias("spans"))
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, with counts and a digest of the spans that are certain."""
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, fit_span_classifier(docs))
+    certain = F.filter("spans", lambda span: span.is_certain)
+    return found.select("doc_id", *_span_summary(certain, CERTAIN_KINDS), describe(F.col("spans")).alias("spans"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, their strictest category and the sentences that show them."""
+    found = scan_licenses(read_documents(spark, data_dir))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+
+
+def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and verdict. ``base_failed`` marks the rules on length and three-word phrases."""
+    judged = apply_quality_rules(read_documents(spark, data_dir))
+    base_failed = F.arrays_overlap("failed_rules", F.lit(["too_short", "repeated_phrases"])).alias("base_failed")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, base_failed, "kept", "covered_share", "longest_repeat")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learnt from the two thirds of them that are not held out."""
+    docs = read_documents(spark, data_dir)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size, under ``rotating_weights``."""
     docs = read_documents(spark, data_dir)
@@ -67,3 +110,10 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _span_summary(spans: Column, kinds: Iterable[str]) -> list[Column]:
+    """The number of spans of each kind, and a digest of all their positions."""
+    counts = [(F.size(spans) - F.size(F.array_remove(spans.kind, kind))).cast("bigint") for kind in kinds]
+    named = [count.alias(f"n_{kind}") for count, kind in zip(counts, kinds)]
+    return [*named, F.sha2(describe(spans), 256).alias("base_sha256")]

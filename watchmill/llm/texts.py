@@ -14,7 +14,6 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE_SPACE}]+"
 
 _CHUNK_BYTES = 1 << 20
-_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -27,16 +26,6 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
-def code_points(text: bytes) -> int:
-    """The length of UTF-8 text."""
-    return len(text.translate(None, _CONTINUATION_BYTES))
-
-
-def word_lengths(text: bytes) -> Iterator[int]:
-    """The length in code points of each word of valid UTF-8 text."""
-    return map(len, text.translate(None, _CONTINUATION_BYTES).split())
-
-
 def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``chunk_bytes`` each. A text is never cut, so a longer one makes a longer slice."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
