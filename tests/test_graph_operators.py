@@ -1,19 +1,21 @@
-"""The graph operators on awkward shapes, both with remnants left to tasks and fully distributed."""
+"""The graph operators on awkward shapes."""
 
+import math
 import random
 from itertools import combinations, pairwise
 
 import pytest
 
 from tests import graph_model
-from tests.support import assert_rows
-from watchmill.operators.graph.communities import communities
-from watchmill.operators.graph.components import REMNANT_ARCS, connected_components
+from tests.support import assert_rows, rows_of
+from watchmill.operators.graph.communities import communities, settle
+from watchmill.operators.graph.components import connected_components
 from watchmill.operators.graph.cycles import strong_components
 from watchmill.operators.graph.edges import both_ways, simple_edges
 from watchmill.operators.graph.paths import nearest_origins, reachable_sinks
 from watchmill.operators.graph.rank import page_rank
 from watchmill.operators.graph.triangles import triangles
+from watchmill.sources import scratch
 from watchmill.sources.scratch import materialize
 
 
@@ -39,35 +41,79 @@ def shuffled_chain(length: int) -> list[tuple[int, int]]:
     return list(pairwise(random.Random(5).sample(range(length), length)))
 
 
-@pytest.mark.parametrize("remnant_arcs", [0, REMNANT_ARCS])
-def test_components(spark, remnant_arcs):
-    assert_rows(connected_components(frame(spark, tangle()), remnant_arcs), graph_model.components(tangle()))
+def sparse_graph(seed: int) -> list[tuple[int, int]]:
+    """Long paths that cross now and then, with twigs, two-way stretches and rings of several lengths."""
+    rng, arcs = random.Random(seed), []
+    for length in (2, 3, 4, 7, 8, 16, 25, 40, 60):
+        path = rng.sample(range(500), length)
+        arcs += [*pairwise(path), *rng.choice([[], [(path[-1], path[0])], pairwise(path[::-1])])]
+        arcs += [(node, rng.randrange(500, 520))[:: rng.choice([1, -1])] for node in path[::5]]
+    return arcs
 
 
-@pytest.mark.parametrize("remnant_arcs", [3, REMNANT_ARCS])
-def test_nearest_origins(spark, remnant_arcs):
-    origins = [3, 11, 40, 300, 999, 2**63 - 1]
-    found = nearest_origins(both_ways(frame(spark, tangle())), nodes_frame(spark, origins), remnant_arcs)
-    assert_rows(found, graph_model.nearest(tangle(), origins))
+@pytest.fixture
+def writes(monkeypatch):
+    """The paths of the intermediate tables written so far. A pass of an operator writes two."""
+    paths, write = [], scratch.write_and_reopen
 
+    def noted(rows, path, *options):
+        paths.append(path)
+        return write(rows, path, *options)
 
-@pytest.mark.parametrize("remnant_arcs", [3, REMNANT_ARCS])
-def test_strong_components(spark, remnant_arcs):
-    assert_rows(strong_components(frame(spark, tangle()), remnant_arcs), graph_model.rings(tangle()))
+    monkeypatch.setattr(scratch, "write_and_reopen", noted)
+    return paths
 
 
-def test_sinks_behind_cycles_and_forks(spark):
-    assert_rows(reachable_sinks(frame(spark, tangle())), graph_model.sinks(tangle()))
+shapes = pytest.mark.parametrize("arcs", [tangle(), sparse_graph(1)], ids=["tangle", "sparse"])
 
 
-def test_a_long_chain_takes_few_passes(spark):
-    chain = shuffled_chain(1500)
-    first, last = chain[0][0], chain[-1][1]
-    arcs = frame(spark, chain)
-    assert_rows(connected_components(arcs, remnant_arcs=100), [(node, 0, 1500) for node in range(1500)])
-    assert_rows(reachable_sinks(arcs), [(node, last, 1499 - place) for place, (node, _) in enumerate(chain)])
-    assert_rows(nearest_origins(both_ways(arcs), nodes_frame(spark, [first])), graph_model.nearest(chain, [first]))
-    assert_rows(strong_components(frame(spark, [*chain, (last, first)])), [(node, 0, 1500) for node in range(1500)])
+@shapes
+def test_components(spark, arcs):
+    assert_rows(connected_components(frame(spark, arcs)), graph_model.components(arcs))
+
+
+@shapes
+def test_nearest_origins(spark, arcs):
+    origins = {3, 11, 40, 300, 999, 2**63 - 1, arcs[-30][0]}
+    found = nearest_origins(both_ways(frame(spark, arcs)), nodes_frame(spark, origins))
+    assert_rows(found, graph_model.nearest(arcs, origins))
+
+
+@shapes
+def test_strong_components(spark, arcs):
+    assert_rows(strong_components(frame(spark, arcs)), graph_model.rings(arcs))
+
+
+@shapes
+def test_sinks_behind_cycles_and_forks(spark, arcs):
+    assert_rows(reachable_sinks(frame(spark, arcs)), graph_model.sinks(arcs))
+
+
+CHAIN = shuffled_chain(1500)
+FIRST, LAST = CHAIN[0][0], CHAIN[-1][1]
+RING = [*CHAIN, (LAST, FIRST)]
+ONE_GROUP = [(node, 0, 1500) for node in range(1500)]
+
+
+def from_first(arcs):
+    return nearest_origins(both_ways(arcs), nodes_frame(arcs.sparkSession, [FIRST]))
+
+
+@pytest.mark.parametrize(
+    ("operator", "arcs", "expected", "searches"),
+    [
+        (connected_components, CHAIN, ONE_GROUP, 1),
+        (reachable_sinks, CHAIN, [(node, LAST, 1499 - place) for place, (node, _) in enumerate(CHAIN)], 1),
+        (from_first, CHAIN, graph_model.nearest(CHAIN, [FIRST]), 1),
+        (from_first, RING, graph_model.nearest(RING, [FIRST]), 1),
+        (strong_components, CHAIN, [], 2),
+        (strong_components, RING, ONE_GROUP, 2),
+    ],
+    ids=["components", "sinks", "distance-chain", "distance-ring", "cycles-chain", "cycles-ring"],
+)
+def test_long_chains_and_rings_take_about_log_n_passes(spark, writes, operator, arcs, expected, searches):
+    assert_rows(operator(frame(spark, arcs)), expected)
+    assert len(writes) / 2 / searches <= math.log2(1500) + 4
 
 
 @pytest.mark.parametrize("iterations", [0, 5])
@@ -89,3 +135,13 @@ def test_families_stay_apart_despite_bridges_and_a_hub(spark):
     edges += [(one[-1], other[0]) for one, other in pairwise(families)] + [(node, 999) for node in range(200)]
     found = communities(frame(spark, edges)).where("node != 999").drop("size")
     assert_rows(found, [(node, family[0]) for family in families for node in family])
+
+
+def test_labels_settle_where_simultaneous_moves_would_swap_for_ever(spark, writes):
+    edges = [(left, right) for left in range(4) for right in range(4, 8)] + [(10, 11)] + tangle()[:90]
+    arcs = materialize(both_ways(simple_edges(frame(spark, edges))).selectExpr("*", "500000L AS weight"))
+    settled = settle(arcs, arcs.selectExpr("src AS node", "src AS label").distinct(), price=10_000)
+    assert settled.select("label").distinct().count() < settled.count() / 2
+    writes.clear()
+    assert_rows(settle(arcs, settled, price=10_000), rows_of(settled))
+    assert len(writes) == 1

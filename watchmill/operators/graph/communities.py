@@ -1,5 +1,7 @@
 """Close-knit communities by label propagation under the constant Potts model (Traag et al., 2011)."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,29 +10,47 @@ from watchmill.operators.graph.components import connected_components
 from watchmill.operators.graph.edges import at_both_ends, both_ways, degrees
 from watchmill.operators.graph.triangles import triangles
 from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize
+from watchmill.operators.ordering import page_per_group
+from watchmill.sources.scratch import materialize, materialize_counted
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 _SCALE = 1_000_000
+# A node moves only if it gains more than this.
+_MARGIN = _SCALE // 10
+# Spark picks up to this many first rows of a group before the shuffle.
+_MAX_MOVERS = 1000
 
 
-def communities(edges: DataFrame, passes: int = 6, resolution: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 0.01) -> DataFrame:
     """Each ``node`` of a community of two or more, with its ``component`` (its smallest node) and ``size``.
 
     ``edges`` is a written simple graph. An edge weighs as much as the neighbourhoods of its ends
-    overlap, so links inside a family count for much and links to a hub for little. In
-    each pass every node joins the community to which it has most weight, less ``resolution`` for
-    each member. That price keeps communities dense, however large the graph. A community that ends
-    up in several pieces is split into them.
+    overlap, so links inside a family count for much and links to a hub for little. Nodes join the
+    community to which they have most weight, less ``resolution`` for each member, until none wants to
+    move. That price keeps communities dense, however large the graph. A community that ends up in
+    several pieces is split into them.
     """
     arcs = materialize(both_ways(_overlaps(edges)))
     strongest = F.max_by("dst", F.struct("weight", -F.col("dst")))
     labels = materialize(arcs.groupBy("src").agg(F.least("src", strongest)).toDF("node", "label"))
-    for _ in range(passes):
-        labels = materialize(_move(arcs, labels, int(resolution * _SCALE)))
+    labels = settle(arcs, labels, int(resolution * _SCALE))
     return connected_components(materialize(at_both_ends(edges, labels).where("src_label = dst_label")))
 
 
+def settle(arcs: DataFrame, labels: DataFrame, price: int) -> DataFrame:
+    """Each ``node`` with its ``label`` once no move along the weighted ``arcs`` pays any more.
+
+    Moves made at the same time can undo each other's gain, so a pass makes only a set that cannot.
+    Every pass thus raises the total weight inside communities less their price, which must end.
+    """
+    for number in itertools.count():
+        wishes, wanted = materialize_counted(_wishes(arcs, labels, price, number))
+        if not wanted:
+            return labels
+        moved = labels.join(_compatible(wishes, arcs, price).select("node", "target"), "node", "left")
+        labels = materialize(moved.select("node", F.coalesce("target", "label").alias("label")))
+
+
 def _overlaps(edges: DataFrame) -> DataFrame:
     """Each edge with its ``weight``: its two ends and their shared neighbours, relative to the ends' degrees."""
     sides = triangles(edges).selectExpr("stack(3, a, b, b, c, a, c) AS (one, other)")
@@ -40,11 +60,27 @@ def _overlaps(edges: DataFrame) -> DataFrame:
     return counted.select("src", "dst", (overlap * _SCALE).cast("bigint").alias("weight"))
 
 
-def _move(arcs: DataFrame, labels: DataFrame, price: int) -> DataFrame:
-    votes = lookup(arcs, labels.toDF("src", "label"), ["src"], "inner").selectExpr("dst AS node", "label", "weight")
-    # A node is spared its own price and leans towards staying, which stops neighbours from swapping forever.
-    stay = labels.withColumn("weight", F.lit(price + _SCALE // 10))
-    support = union_all([votes, stay]).groupBy("node", "label").agg(F.sum("weight").alias("weight"))
-    gain = F.col("weight") - price * F.col("count")
-    priced = lookup(support, labels.groupBy("label").count(), ["label"], "inner")
-    return priced.groupBy("node").agg(F.max_by("label", F.struct(gain, -F.col("label"))).alias("label"))
+def _wishes(arcs: DataFrame, labels: DataFrame, price: int, seed: int) -> DataFrame:
+    """Each ``node`` that would gain by leaving its ``label`` for a ``target``, with a random ``turn``."""
+    votes = lookup(arcs, labels.toDF("src", "target"), ["src"], "inner").selectExpr("dst AS node", "target", "weight")
+    stay = labels.selectExpr("node", "label", "label AS target", f"{price + _MARGIN} AS weight")
+    support = union_all([votes, stay]).groupBy("node", "target").agg(F.sum("weight"), F.max("label"))
+    sizes = labels.groupBy("label").count().toDF("target", "size")
+    priced = lookup(support.toDF("node", "target", "weight", "label"), sizes, ["target"], "inner")
+    preference = F.struct(F.col("weight") - price * F.col("size"), F.isnotnull("label"), F.bitwise_not("target"))
+    best = priced.groupBy("node").agg(F.max("label").alias("label"), F.max_by("target", preference).alias("target"))
+    return best.where("target != label").withColumn("turn", F.xxhash64("node", F.lit(seed)))
+
+
+def _compatible(wishes: DataFrame, arcs: DataFrame, price: int) -> DataFrame:
+    """The wishes that can be granted together.
+
+    Of two neighbours of which one would leave the community that the other joins, the later waits.
+    And so few enter or leave one community that the margin covers the price they cause one another.
+    """
+    clashes = at_both_ends(arcs, wishes).where("src_target = dst_label OR dst_target = src_label")
+    granted = wishes.join(clashes.where("src_turn < dst_turn").selectExpr("dst AS node"), "node", "left_anti")
+    movers = min(_MARGIN // max(price, 1) + 1, _MAX_MOVERS)
+    for community in ("target", "label"):
+        granted = page_per_group(granted, [community], ["turn"], movers).drop("row_no")
+    return granted

@@ -1,39 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.graph import remnants
 from watchmill.operators.graph.edges import at_both_ends, simple_edges
 from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize
+from watchmill.sources.scratch import materialize, materialize_counted
 
-# Tasks receive this code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(remnants)
 
-# The most arcs that a remnant may have to be finished inside one task.
-REMNANT_ARCS = 200_000
-LEADERS = "node bigint, leader bigint"
-
-
-def connected_components(edges: DataFrame, remnant_arcs: int = REMNANT_ARCS) -> DataFrame:
-    """Every ``node`` that has an edge, with its ``component`` (its smallest node) and that one's ``size``."""
-    return name_groups(_contract(edges, remnant_arcs))
-
-
-def name_groups(members: DataFrame) -> DataFrame:
-    """Replace each node's arbitrary ``leader`` by ``component``, its group's smallest node, and ``size``."""
-    groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, groups, ["leader"], "inner").drop("leader")
-
-
-def _contract(edges: DataFrame, remnant_arcs: int) -> DataFrame:
-    """Each node with a leader that all of its component shares.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that has an edge, with its ``component`` (its smallest node) and that one's ``size``.
 
     In a pass every node merges into whichever of itself and its neighbours hashes lowest. That
     removes a constant share of the nodes whatever the graph's shape, so a chain of n links takes
-    about log n passes. What is left is finished in a task once it is no larger than a remnant.
+    about log n passes.
     """
     edges, ends, merges = edges.select("src", "dst"), F.array("src", "dst"), []
     while True:
@@ -41,30 +21,18 @@ def _contract(edges: DataFrame, remnant_arcs: int) -> DataFrame:
         lowest = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("leader"))))
         merged = at_both_ends(edges, merges[-1]).selectExpr("src_leader AS src", "dst_leader AS dst")
-        edges = materialize(simple_edges(merged))
-        if edges.count() <= remnant_arcs:
+        edges, left = materialize_counted(simple_edges(merged))
+        if not left:
             break
 
-    members = edges.groupBy().applyInPandas(remnants.leaders, LEADERS)
+    members = merges.pop()
     for earlier in reversed(merges):
         followed = lookup(earlier, members.toDF("leader", "later"), ["leader"])
         members = followed.select("node", F.coalesce("later", "leader").alias("leader"))
-    return materialize(members)
+    return name_groups(materialize(members))
 
 
-def split_remnants(arcs: DataFrame, ties: DataFrame, remnant_arcs: int) -> tuple[DataFrame, DataFrame | None]:
-    """Divide written ``arcs`` by the connected piece of ``ties`` in which their ``dst`` lies.
-
-    Returns the arcs of the pieces with at most ``remnant_arcs`` arcs, packed into bundles of about
-    that size by the column ``bundle``, and the arcs of all larger pieces, or None if there are none.
-    """
-    total = arcs.count()
-    if total <= remnant_arcs:
-        return arcs.withColumn("bundle", F.lit(0)), None
-    pieces = _contract(ties, remnant_arcs).toDF("dst", "piece")
-    placed = lookup(arcs, pieces, ["dst"]).withColumn("piece", F.coalesce("piece", "dst"))
-    placed = materialize(lookup(placed, placed.groupBy("piece").count(), ["piece"]))
-    is_small = F.col("count") <= remnant_arcs
-    bundle = F.pmod(F.xxhash64("piece"), F.lit(total // remnant_arcs + 1)).alias("bundle")
-    large = placed.where(~is_small).select(*arcs.columns)
-    return placed.where(is_small).select(*arcs.columns, bundle), None if large.isEmpty() else large
+def name_groups(members: DataFrame) -> DataFrame:
+    """Replace each node's arbitrary ``leader`` by ``component``, its group's smallest node, and ``size``."""
+    groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, groups, ["leader"], "inner").drop("leader")

@@ -1,61 +1,68 @@
 """Strongly connected components by trimming and colouring (Orzan, 2004)."""
 
 import itertools
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import in_parallel, union_all
-from watchmill.operators.graph import remnants
-from watchmill.operators.graph.components import LEADERS, REMNANT_ARCS, name_groups, split_remnants
+from watchmill.operators.graph.components import name_groups
 from watchmill.operators.graph.edges import at_both_ends, reversed_arcs
+from watchmill.operators.graph.shortcuts import shortcuts
 from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize
+from watchmill.sources.scratch import materialize, materialize_counted
 
-_TRIM_PASSES = 2
 
-
-def strong_components(arcs: DataFrame, remnant_arcs: int = REMNANT_ARCS) -> DataFrame:
+def strong_components(arcs: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle with others, with its ``component`` (its smallest node) and that one's ``size``.
 
-    Nodes that cannot lie on a cycle are trimmed, and the pieces that are small by then are finished
-    inside tasks. In the large pieces every node is coloured by its lowest ancestor and descendant.
-    A node whose two colours agree is on a cycle with that node. No cycle crosses from one pair of
-    colours to another, so the rest falls apart into smaller pieces, and the steps repeat.
+    Nodes that no cycle leads to, or that lead to none, are trimmed. The others are coloured by their
+    lowest ancestor and descendant. A node whose two colours agree is on a cycle with that node. No
+    cycle crosses from one pair of colours to another, so the rest falls apart into smaller pieces,
+    and the steps repeat. Both cross chains and rings by ``shortcuts``.
     """
-    spark, members = arcs.sparkSession, []
+    members = []
     for attempt in itertools.count():
-        for _ in range(_TRIM_PASSES):
-            arcs = materialize(_trim(arcs))
-        small, large = split_remnants(arcs, arcs, remnant_arcs)
-        members.append(small.groupBy("bundle").applyInPandas(remnants.rings, LEADERS))
-        if large is None:
-            return name_groups(materialize(union_all(members))).where("size > 1")
+        after_cycles, before_cycles = _in_both_directions(_downstream_of_cycles, arcs)
+        arcs = materialize(at_both_ends(arcs, after_cycles.intersect(before_cycles)))
 
-        searches = [partial(_lowest_ancestors, direction, attempt) for direction in (large, reversed_arcs(large))]
-        ancestors, descendants = in_parallel(spark, *searches)
+        ancestors, descendants = _in_both_directions(partial(_lowest_ancestors, seed=attempt), arcs)
         colours = ancestors.toDF("node", "above").join(descendants.toDF("node", "below"), "node")
         members.append(colours.where("above = below").selectExpr("node", "above AS leader"))
-        arcs = at_both_ends(large, colours.where("above != below"))
-        arcs = materialize(arcs.where("src_above = dst_above AND src_below = dst_below").select("src", "dst"))
+        arcs = at_both_ends(arcs, colours.where("above != below"))
+        arcs = arcs.where("src_above = dst_above AND src_below = dst_below")
+        arcs, left = materialize_counted(arcs.select("src", "dst"))
+        if not left:
+            return name_groups(materialize(union_all(members))).where("size > 1")
+
+
+def _in_both_directions(search: Callable[[DataFrame], DataFrame], arcs: DataFrame) -> list[DataFrame]:
+    directions = [each.withColumn("hops", F.lit(0)) for each in (arcs.select("src", "dst"), reversed_arcs(arcs))]
+    return in_parallel(arcs.sparkSession, *[partial(search, direction) for direction in directions])
 
 
-def _trim(arcs: DataFrame) -> DataFrame:
-    """The arcs between nodes that have both a way in and a way out."""
-    ends = arcs.select(F.posexplode(F.array("src", "dst")).alias("side", "node"))
-    passable = ends.groupBy("node").agg((F.min("side") < F.max("side")).alias("is_passable")).where("is_passable")
-    return at_both_ends(arcs, passable.select("node")).select("src", "dst")
+def _downstream_of_cycles(arcs: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle or behind one. The ways into all others run out sooner or later."""
+    before = None
+    while True:
+        arcs, left = materialize_counted(shortcuts(arcs, keep_cycles=True))
+        if left in (0, before):
+            return arcs.selectExpr("dst AS node")
+        before = left
 
 
 def _lowest_ancestors(arcs: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``colour`` that hashes lowest among itself and all nodes that lead to it."""
-    nodes = arcs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    colours = materialize(nodes.selectExpr("node", "node AS colour", "true AS is_fresh"))
-    while not (fresh := colours.where("is_fresh")).isEmpty():
-        offers = lookup(arcs, fresh.selectExpr("node AS src", "colour"), ["src"], "inner")
+    colours = arcs.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("colour", F.col("node"))
+    lowest = F.min_by("colour", F.xxhash64("colour", F.lit(seed)))
+    while True:
+        offers = lookup(arcs, colours.selectExpr("node AS src", "colour"), ["src"], "inner")
         held = colours.selectExpr("node", "colour", "colour AS held")
-        lowest = F.min_by("colour", F.xxhash64("colour", F.lit(seed)))
         choices = union_all([offers.selectExpr("dst AS node", "colour"), held]).groupBy("node")
-        colours = materialize(choices.agg(lowest.alias("colour"), (lowest != F.max("held")).alias("is_fresh")))
-    return colours.select("node", "colour")
+        chosen = choices.agg(lowest.alias("colour"), (lowest != F.max("held")).alias("is_lower"))
+        colours, lowered = materialize_counted(chosen, F.col("is_lower"))
+        if not lowered:
+            return colours.select("node", "colour")
+        arcs = materialize(shortcuts(arcs))

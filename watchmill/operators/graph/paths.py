@@ -1,97 +1,78 @@
 """Shortest paths of any length."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import union_all
-from watchmill.operators.graph import remnants
-from watchmill.operators.graph.components import REMNANT_ARCS, split_remnants
-from watchmill.operators.joins import lookup, mark_key
-from watchmill.sources.scratch import materialize
+from watchmill.operators.frames import in_parallel, union_all
+from watchmill.operators.graph.edges import reversed_arcs
+from watchmill.operators.graph.shortcuts import shortcuts
+from watchmill.operators.joins import having_key, lookup, mark_key, salted_join
+from watchmill.sources.scratch import materialize, materialize_counted
 
 
-def nearest_origins(arcs: DataFrame, origins: DataFrame, remnant_arcs: int = REMNANT_ARCS) -> DataFrame:
+def nearest_origins(arcs: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that the arcs lead to from ``origins``, with its nearest ``origin`` and the ``hops``.
 
-    Ties go to the smallest origin. This is a breadth-first search from all origins at once. When
-    its frontier stops growing, what it has not reached falls apart into pieces. The small pieces
-    are finished inside tasks and the search goes on in the large ones, to split them again later.
+    Ties go to the smallest origin. This is a breadth-first search from all origins at once, so pass k
+    settles the nodes at k hops, and they and the arcs into them leave the search. Meanwhile
+    ``shortcuts`` carry offers far down the chains, and the search ends once no offer improves.
     """
-    frontier = materialize(origins.select("node", F.col("node").alias("origin")))
-    found, visited = [frontier.withColumn("hops", F.lit(0))], [frontier]
-    hops, width, next_split = 0, 0, 1
-    while arcs is not None:
-        frontier = materialize(_next_frontier(arcs, frontier, union_all(visited)))
-        hops += 1
-        earlier_width, width = width, frontier.count()
-        if not width:
-            break
-        visited.append(frontier)
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        if width <= earlier_width and hops >= next_split:
-            finished, arcs = _finish_remnants(arcs, frontier, union_all(visited), remnant_arcs)
-            found.append(finished.withColumn("hops", (F.col("hops") + hops).cast("int")))
-            # The arcs that are left lead to no node visited so far.
-            visited, next_split = [frontier], 2 * hops
-    return union_all(found)
-
+    spark, arcs = arcs.sparkSession, arcs.select("src", "dst", F.lit(1).alias("hops"))
+    offers, found = materialize(origins.selectExpr("node", "node AS origin", "0 AS hops")), []
+    for reach in itertools.count():
+        found.append(offers.where(F.col("hops") == reach))
+        arcs = lookup(arcs, found[-1].selectExpr("node AS dst"), ["dst"], "left_anti")
+        offered, shortened = _next_offers(arcs, offers, reach), shortcuts(arcs)
+        (offers, improved), arcs = in_parallel(
+            spark, lambda: materialize_counted(offered, F.col("is_better")), lambda: materialize(shortened)
+        )
+        if not improved:
+            return union_all([*found, offers.where(F.col("hops") > reach)]).select("node", "origin", "hops")
 
-def _next_frontier(arcs: DataFrame, frontier: DataFrame, visited: DataFrame) -> DataFrame:
-    offers = lookup(arcs, frontier.toDF("src", "origin"), ["src"], "inner")
-    offers = offers.select(F.col("dst").alias("node"), "origin", F.lit(True).alias("is_new"))
-    return (
-        union_all([offers, visited.withColumn("is_new", F.lit(False))])
-        .groupBy("node")
-        .agg(F.min("origin").alias("origin"), F.bool_and("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
 
-
-def _finish_remnants(
-    arcs: DataFrame, frontier: DataFrame, visited: DataFrame, remnant_arcs: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Search the small unvisited pieces to their end. Also returns the arcs into the large ones."""
-    ahead = lookup(arcs, visited.select(F.col("node").alias("dst")), ["dst"], "left_anti")
-    ahead = lookup(ahead, frontier.toDF("src", "origin"), ["src"])
-    # A null would turn the column into floats in pandas, which cannot hold every node number.
-    ahead = materialize(ahead.withColumns({"is_entry": F.col("origin").isNotNull(), "origin": F.zeroifnull("origin")}))
-    small, large = split_remnants(ahead, ahead.where("NOT is_entry"), remnant_arcs)
-    finished = small.groupBy("bundle").applyInPandas(remnants.nearest, "node bigint, origin bigint, hops bigint")
-    return finished, None if large is None else large.select("src", "dst")
+def _next_offers(arcs: DataFrame, offers: DataFrame, reach: int) -> DataFrame:
+    """The best offers once all have moved along the arcs. A settled node stays only while arcs leave it."""
+    passed = lookup(arcs, offers.selectExpr("node AS src", "origin", "hops AS before"), ["src"], "inner")
+    passed = passed.selectExpr("dst AS node", "origin", "try_add(before, hops) AS hops", "true AS is_better")
+    still_needed = having_key(offers.where(F.col("hops") <= reach), arcs.selectExpr("src AS node"), ["node"])
+    held = union_all([offers.where(F.col("hops") > reach), still_needed]).withColumn("is_better", F.lit(False))
+    best = F.min(F.struct("hops", "origin", "is_better")).alias("best")
+    return union_all([passed.dropna(), held]).groupBy("node").agg(best).select("node", "best.*")
 
 
 def reachable_sinks(arcs: DataFrame) -> DataFrame:
     """Each ``src`` with every sink ``dst`` that it leads to, and the fewest ``hops``. A sink has no arcs.
 
-    A path is *open* until it ends in a sink. In each pass a node inherits the sinks that its
-    successors know. It also skips any successor that has only one way on, so chains halve in length
-    while no node ever gains an open path. Paths into a cycle stay open, so the passes end as soon as
-    one finds no new or shorter way to a sink.
+    Nodes hand the sinks that they know back along the arcs, helped by ``shortcuts``. A pass writes
+    only the paths that are new or shorter, and an arc that was there before carries only those.
     """
-    arcs = arcs.where("src != dst").select("src", "dst").distinct()
-    inner = arcs.select(F.col("src").alias("dst")).distinct()
-    paths = materialize(mark_key(arcs, inner, ["dst"], "is_open").withColumn("hops", F.lit(1)))
-    hops_to_sink = F.when(~F.col("is_open"), F.col("hops"))
-    found_before = None
+    backward = reversed_arcs(arcs.where("src != dst")).distinct().withColumn("hops", F.lit(1))
+    backward = materialize(mark_key(backward, backward.selectExpr("dst AS src").distinct(), ["src"], "is_inner"))
+    found = [backward.where("NOT is_inner").selectExpr("dst AS node", "src AS sink", "hops")]
+    backward = backward.where("is_inner").selectExpr("src", "dst", "hops", "true AS is_new")
     while True:
-        open_count, *found = paths.agg(F.count_if("is_open"), F.count(hops_to_sink), F.sum(hops_to_sink)).first()
-        if not open_count or found == found_before:
-            return paths.where("NOT is_open").select("src", "dst", "hops")
-        found_before, paths = found, materialize(_extend(paths))
+        better, shortened = _better_paths(backward, found), shortcuts(backward)
+        (better, improved), backward = in_parallel(
+            arcs.sparkSession, lambda: materialize_counted(better), lambda: materialize(shortened)
+        )
+        if not improved:
+            return union_all(found).groupBy("node", "sink").agg(F.min("hops")).toDF("src", "dst", "hops")
+        found.append(better)
+
 
+def _better_paths(backward: DataFrame, found: list[DataFrame]) -> DataFrame:
+    def known_at(end: str, arcs: DataFrame) -> DataFrame:
+        return having_key(union_all(found).toDF(end, "sink", "known"), arcs, [end])
 
-def _extend(paths: DataFrame) -> DataFrame:
-    closed, still_open = paths.where("NOT is_open"), paths.where("is_open")
-    # A path that reaches a fork waits there, by a step of no hops from the fork to itself.
-    has_one_way = F.count("*") == 1
-    shortcuts = still_open.groupBy("src", "is_open").agg(
-        F.when(has_one_way, F.min("dst")).otherwise(F.col("src")).alias("dst"),
-        F.when(has_one_way, F.min("hops")).otherwise(0).alias("hops"),
+    for_new_arcs = known_at("src", backward.where("is_new")).withColumn("is_new", F.lit(True))
+    for_old_arcs = found[-1].toDF("src", "sink", "known").withColumn("is_new", F.lit(False))
+    offered = (
+        salted_join(backward, union_all([for_new_arcs, for_old_arcs]), ["is_new", "src"])
+        .groupBy("dst", "sink")
+        .agg(F.min(F.try_add("hops", "known")).alias("hops"))
+        .dropna()
     )
-    first_legs = still_open.selectExpr("src", "dst AS via", "hops AS hops_to_via")
-    longer = first_legs.join(union_all([closed, shortcuts]).withColumnRenamed("src", "via"), "via")
-    # Only a path that circles for ever can outgrow an integer.
-    longer = longer.selectExpr("src", "dst", "is_open", "try_add(hops_to_via, hops) AS hops")
-    candidates = union_all([closed, longer.where("src != dst AND hops IS NOT NULL")])
-    return candidates.groupBy("src", "dst", "is_open").agg(F.min("hops").alias("hops"))
+    compared = offered.join(known_at("dst", backward), ["dst", "sink"], "left")
+    return compared.where("known IS NULL OR hops < known").selectExpr("dst AS node", "sink", "hops")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import union_all
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, salted_join
 from watchmill.sources.scratch import materialize
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
@@ -68,7 +68,7 @@ def _propose(held: DataFrame, needed: int) -> DataFrame:
     strong = held.where("is_strong").select(*_CLUE, "weight", holder.alias("one"))
     partners = strong.drop("weight").withColumnRenamed("one", "other")
     return (
-        strong.join(partners, _CLUE)
+        salted_join(strong, partners, _CLUE)
         .where("one.node < other.node")
         .selectExpr("one.node AS src", "other.node AS dst", "kind", "weight", "greatest(one, other) AS weaker")
         .groupBy(*_PAIR, "kind", F.col("weaker.node").alias("node"), F.col("weaker.weak_total").alias("weak_total"))
@@ -80,6 +80,6 @@ def _propose(held: DataFrame, needed: int) -> DataFrame:
 
 def _shared_weak(proposed: DataFrame, held: DataFrame) -> DataFrame:
     """The weak clues of each pair's ``node`` that its partner holds too."""
-    weak = proposed.select(*_PAIR, "node").distinct().join(held.where("NOT is_strong"), "node")
+    weak = salted_join(proposed.select(*_PAIR, "node").distinct(), held.where("NOT is_strong"), ["node"])
     of_partner = weak.selectExpr(*_PAIR, *_CLUE, "weight", "if(node = src, dst, src) AS node", "1L AS shared")
     return of_partner.join(held, ["node", *_CLUE], "left_semi")

@@ -10,7 +10,7 @@ from watchmill.operators.frames import union_all, union_labelled
 from watchmill.operators.graph.communities import communities
 from watchmill.operators.graph.components import connected_components
 from watchmill.operators.graph.edges import both_ways, simple_edges
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, salted_join
 from watchmill.operators.overlap import overlapping_pairs
 from watchmill.schema import BIRTH_DATE_TYPE, PERSON, SOURCE, SUBJECT, TARGET
 from watchmill.sources.scratch import materialize
@@ -65,19 +65,19 @@ def _namesakes_born_together(names: DataFrame, births: DataFrame) -> DataFrame:
     dated = lookup(names, births.groupBy("node").count(), ["node"], "inner")
     anchors = dated.groupBy("name").agg(F.max(F.struct("count", "node"))["node"].alias("anchor"))
     others = lookup(names, anchors, ["name"], "inner").where("node != anchor")
-    born = materialize(others.join(births, "node"))
+    born = materialize(salted_join(materialize(others), births, ["node"]))
     with_anchor = born.join(births.toDF("anchor", "birth"), ["anchor", "birth"], "left_semi")
     return union_all([_to_smallest(born, ["name", "birth"]), with_anchor.selectExpr("node AS src", "anchor AS dst")])
 
 
-def network_communities(spark: SparkSession, data_dir: str, *, passes: int = 6, resolution: float = 0.01) -> DataFrame:
+def network_communities(spark: SparkSession, data_dir: str, *, resolution: float = 0.01) -> DataFrame:
     """Every subject with the close-knit circle that it belongs to, such as a family and its companies.
 
     A circle is connected and is named by its smallest member; a subject outside all circles is one
     of its own. A higher ``resolution`` gives smaller, denser circles.
     """
     graph = subject_graph(open_tables(spark, data_dir))
-    return graph.grouped(communities(materialize(simple_edges(graph.arcs())), passes, resolution), "community")
+    return graph.grouped(communities(materialize(simple_edges(graph.arcs())), resolution), "community")
 
 
 def suggest_missing_links(

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from watchmill.sources.filesystem import SharedPath
 
@@ -66,3 +67,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     broadcasts it only when it is small, and each reader pays only for what it uses.
     """
     return write_and_reopen(rows, scratch_path(spark or rows.sparkSession), spark)
+
+
+def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows, or of those that meet ``condition``, as counted by the write itself."""
+    observation = Observation()
+    counted = F.count("*") if condition is None else F.count_if(condition)
+    return materialize(rows.observe(observation, counted.alias("rows"))), observation.get["rows"]
