@@ -1,9 +1,12 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +18,11 @@ from watchmill.llm.texts import chunks, or_empty
 ID_BYTES = 4
 
 _CHUNK_BYTES = 4 << 20
-# Together these hold a worker's cache to about 200 MB.
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
-_WORDS_PER_CALL = 4096
-_PROBE = "The cat's 12 cats,  été\tit\n\nran . Then -it- slept"
+# A worker remembers the first words that it meets, which include the common ones, up to this size.
+_CACHE_BYTES = 40 << 20
+_TEXTS_PER_CALL = 4096
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<punctuation>[.,;:!?#$%&*]*)$"
+_PROBE = "The cat's 12 CATS,  Été\tit\n\nran . Then... -it- slept; why?! Fine: a# b$ c% d& e* end."
 
 
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str) -> Column:
@@ -28,19 +31,20 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str) -> C
     The file is read here and sent to the executors. Null has no tokens.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _ignores_white_space(_open_tokenizer(definition))
+    by_word = _allows_encoding_by_word(_open_tokenizer(definition))
     # A broadcast value lives on in each Python worker, so all of its tasks fill the same cache.
-    shared = spark.sparkContext.broadcast((definition, {}))
+    shared = spark.sparkContext.broadcast((definition, []))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, known = _open_tokenizer(shared.value[0]), shared.value[1]
+        # A task has one core, which the library's own threads would only contend for.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, cache = _open_tokenizer(shared.value[0]), shared.value[1]
         for texts in batches:
             if by_word:
-                parts = [_encode_by_word(tokenizer, chunk, known) for chunk in chunks(texts, _CHUNK_BYTES)]
+                yield from (_encode_by_word(tokenizer, chunk, cache) for chunk in chunks(texts, _CHUNK_BYTES))
             else:
-                parts = [pa.array(_encode(tokenizer, chunk.to_pylist()), pa.binary()) for chunk in chunks(texts)]
-            yield pa.concat_arrays(parts)
+                yield from (_encode(tokenizer, chunk) for chunk in chunks(texts))
 
     return encode(F.make_valid_utf8(or_empty(text)))
 
@@ -70,28 +74,44 @@ def _open_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    calls = (texts[first : first + _TEXTS_PER_CALL].to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
+    encodings = (encoding for some in calls for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are those of its words in a row, as with tokenizers that mark word ends."""
-    return _encode(tokenizer, [_PROBE]) == [b"".join(_encode(tokenizer, _PROBE.split()))]
+def _allows_encoding_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer ignores case and white space and ends a word at punctuation, as a probe shows."""
+    probe = pa.array([_PROBE])
+    return _encode(tokenizer, probe).equals(_encode_by_word(tokenizer, probe, []))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[bytes, bytes]) -> pa.Array:
-    """Tokenize only the words that are not ``known`` yet, which is several times faster than whole texts."""
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: list[pa.RecordBatch]) -> pa.Array:
+    """Tokenize only the bare words that the ``cache`` lacks, which is several times faster than whole texts."""
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        plain = pc.utf8_lower(pc.binary_join_element_wise(*pc.extract_regex(words, _PLAIN_WORD).flatten(), " "))
+        return _word_by_word(pc.coalesce(plain, words), partial(_encode_cached, tokenizer, cache))
+
+    return _word_by_word(texts.cast(pa.string()), encode_words)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids as those of its words in a row, where ``encode`` sees each distinct word once."""
     words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(known.get, distinct))
-    new = [place for place, found in enumerate(ids) if found is None]
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        places = new[first : first + _WORDS_PER_CALL]
-        for place, found in zip(places, _encode(tokenizer, [distinct[place].decode() for place in places])):
-            ids[place] = found
-            if len(known) < _CACHED_WORDS and len(distinct[place]) <= _LONGEST_CACHED_WORD:
-                known[distinct[place]] = found
-    per_word = pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(coded.indices))
-    return pc.binary_join(per_word, b"")
+    coded = words.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, encode(coded.dictionary).take(coded.indices)), b"")
+
+
+def _encode_cached(tokenizer: Tokenizer, cache: list[pa.RecordBatch], words: pa.Array) -> pa.Array:
+    known = pa.Table.from_batches(cache, pa.schema({"word": pa.string(), "ids": pa.binary()}))
+    places = pc.index_in(known["word"], words)
+    known_places = places.drop_null().to_numpy()
+    new_places = np.delete(np.arange(len(words)), known_places)
+
+    new_words = words.take(new_places)
+    new_ids = _encode(tokenizer, new_words)
+    if known.nbytes < _CACHE_BYTES:
+        cache.append(pa.record_batch([new_words, new_ids], schema=known.schema))
+    ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+    return ids.take(np.argsort(np.concatenate([known_places, new_places])))
