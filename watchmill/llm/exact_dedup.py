@@ -45,7 +45,8 @@ def exact_groups(docs: DataFrame, content: Column, id_col: str = "doc_id", carry
 
     heads = materialize(_next_digit(whole_texts(docs), _FIRST_DIGIT_BYTES).drop("rest"))
     in_company = lookup(heads, _shared_buckets(heads), ["digit", "bucket"], "left_semi")
-    open_ids = materialize(in_company.select("document.doc_id").distinct())
+    # These ids grow with the corpus, so they are joined in the same way at every size and never broadcast.
+    open_ids = materialize(in_company.select("document.doc_id").distinct()).hint("merge")
     alone = heads.join(open_ids, heads["document.doc_id"].eqNullSafe(open_ids["doc_id"]), "left_anti")
     settled = [alone.select("document")]
 
