@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
+        # As in a session that the library did not build.
+        "spark.sql.caseSensitive": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

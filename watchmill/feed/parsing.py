@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from watchmill.feed.layout import Group, Layout, Step, Value
 from watchmill.feed.rules import Rule
 from watchmill.functions.columns import any_of, labels
-from watchmill.functions.xml import OWN_TEXT, is_sound, parse_xml
+from watchmill.functions.xml import OWN_TEXT, is_sound, joined_text, parse_xml
 from watchmill.operators.frames import with_costly_columns
 
 # The column that holds a record's parsed element while it is decoded.
@@ -79,7 +79,7 @@ def _text(element: Column, value: Value) -> Column:
     found = element[value.source]
     if value.is_attribute:
         return found
-    return F.array_join(found if value.source == OWN_TEXT else F.get(found, 0)[OWN_TEXT], "")
+    return joined_text(found if value.source == OWN_TEXT else F.get(found, 0)[OWN_TEXT])
 
 
 def _decode(element: Column, values: Sequence[Value]) -> list[Column]:

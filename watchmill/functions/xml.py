@@ -1,8 +1,11 @@
 """Reading one XML element per row with Spark's own parser."""
 
+import re
+from collections.abc import Iterable, Iterator, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from watchmill.functions.columns import is_true, let
 
@@ -24,11 +27,79 @@ _OPTIONS = {
 _FIRST_TAG = r"""^<([^\s/>!?]++)(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+"""
 # Captures the name of a start tag; comments, CDATA and instructions match without a capture.
 _START_TAG = r"(?s)<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>|([^\s/>]+))"
+_SECTION = r"<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>)"
+
+# Text that follows a comment, an instruction or a child element at once.
+_RESUMED_TEXT = r"[-?/](?:>|(?<=</)[^<>]*+>)(?:[^<\s]|<!\[)"
+# Unicode reserves this code point for a program's own use.
+_FILLER = "﷐"
+# XML allows this character inside a name.
+_NAME_MARK = "·"
 
 
 def parse_xml(raw: Column, schema: StructType) -> Column:
-    """The element's content as a struct. Attributes are "@name"; its text is the pieces in "#text"."""
-    return F.from_xml(raw, StructType([*schema, StructField(_ERROR, StringType())]), _OPTIONS)
+    """The element's content as a struct. Attributes are "@name"; its text is in "#text", for ``joined_text``.
+
+    Names must match exactly, whatever ``spark.sql.caseSensitive`` says.
+    """
+    schema = StructType([*schema, StructField(_ERROR, StringType())])
+    names = list(dict.fromkeys(_field_names(schema)))
+    if OWN_TEXT in names and _ANY_CHILD not in names:
+        raw = _with_blank_pieces_filled(raw)
+    names = [name for name in names if not name.startswith("#")]
+    # Where two wanted names differ only by case, the second is read under another name.
+    spellings = {name.lower(): name for name in reversed(names)}
+    aliases = {name: f"{name}{_NAME_MARK}{name.lstrip('@')}" for name in names if name not in spellings.values()}
+    if names:
+        raw = _with_other_spellings_marked(raw, spellings.values(), aliases)
+    parsed = F.from_xml(raw, _renamed(schema, aliases), _OPTIONS)
+    return parsed.cast(schema) if aliases else parsed
+
+
+def joined_text(pieces: Column) -> Column:
+    """An element's own text, from the pieces into which comments and children cut it."""
+    return F.replace(F.array_join(pieces, ""), F.lit(_FILLER))
+
+
+def _field_names(kind: DataType) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _field_names(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield field.name
+            yield from _field_names(field.dataType)
+
+
+def _renamed(kind: DataType, aliases: Mapping[str, str]) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_renamed(kind.elementType, aliases))
+    if isinstance(kind, StructType):
+        return StructType([StructField(aliases.get(f.name, f.name), _renamed(f.dataType, aliases)) for f in kind])
+    return kind
+
+
+def _with_blank_pieces_filled(raw: Column) -> Column:
+    """Spark drops a piece of text that is all white space, which would join the words on either side."""
+    before_blank = rf"(?s)\G(?:\A(?:\s|{_SECTION})*+)?+.*?>(?=\s++<)"
+    return F.when(raw.rlike(_RESUMED_TEXT), F.regexp_replace(raw, before_blank, f"$0{_FILLER}")).otherwise(raw)
+
+
+def _with_other_spellings_marked(raw: Column, wanted: Iterable[str], aliased: Iterable[str]) -> Column:
+    """Lengthen each name that equals a wanted one except for case, so that Spark cannot take it for that.
+
+    Every match runs from inside one tag to such a name, passing over text and quoted values.
+    """
+
+    def misspelt(prefix: str) -> str:
+        exact, second = (
+            "|".join(re.escape(name.lstrip("@")) for name in names if name.startswith("@") == bool(prefix)) or "(?!)"
+            for names in (wanted, aliased)
+        )
+        return rf"(?!(?:{exact})[\s/>=])(?:({second})|(?i:{exact}))(?=[\s/>=])"
+
+    name = rf"""(?:</?{misspelt("")}|\s{misspelt("@")})"""
+    passed = rf""""[^"]*+"|'[^']*+'|>(?:[^<]++|{_SECTION})*+|[^"'<>\s]++|{_SECTION}|(?!{name})[<\s]"""
+    return F.regexp_replace(raw, rf"(?s)\G(?:{passed})*+{name}", f"$0{_NAME_MARK}$3$4")
 
 
 def is_sound(raw: Column, parsed: Column | None = None) -> Column:
