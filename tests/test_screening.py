@@ -1,7 +1,7 @@
 """Screening jobs that SQL cannot state. All names are made up."""
 
 from tests.feed_model import model_of
-from tests.store_model import edit_distance, fold, full_name, listed_names
+from tests.store_model import edit_distance, fold, full_name, listed_names, words
 from tests.support import Item, assert_rows, rows_of, write_tables
 from watchmill.plans import screening
 
@@ -66,6 +66,55 @@ def test_the_strictest_level_that_matches_is_reported(spark, tmp_path):
     assert_rows(found, [(n, *match) for n, match in enumerate(asked.values()) if match])
 
 
+def test_ordinary_names_are_found_across_scripts_in_either_direction(spark, tmp_path):
+    pairs = {
+        "Mikhail Petrov": "Михаил Петров",
+        "Ivan Kuznetsov": "Иван Кузнецов",
+        "Alexander Sokolov": "Александр Соколов",
+        "Christos Theodorou": "Χρήστος Θεοδώρου",
+        "Muhammad Ali": "محمد علي",
+        "Yusuf al-Rashid": "يوسف الرشيد",
+        "David Cohen": "דוד כהן",
+        "Avraham Levi": "אברהם לוי",
+        "Kim Min-su": "김민수",
+        "Park Jisung": "박지성",
+        "Rahul Sharma": "राहुल शर्मा",
+        "Mei Lin": "メイ・リン",
+        "Mohammed Hussein": "Muhammad Husayn",
+    }
+    strangers = ["Ivan Petrov", "Mia Lane", "Пётр Михайлов", "حسن كريم", "שרה גולן", "최유리", "王伟"]
+    for direction, (stored, asked) in enumerate([(pairs, pairs.values()), (pairs.values(), pairs)]):
+        data_dir = write_tables(
+            tmp_path / str(direction),
+            persons=[dict(person_id=n) for n in range(len(pairs))],
+            subject_names=[
+                dict(name_id=n, subject_id=n, subject_type="PERSON", surname=name) for n, name in enumerate(stored)
+            ],
+            search_requests=[
+                dict(request_id=n, subject_type="PERSON", name_text=text)
+                for n, text in enumerate([*asked, *(() if direction else strangers)])
+            ],
+        )
+        found = screening.match_names_across_scripts(spark, data_dir)
+        assert_rows(found.select("request_id", "subject_id", "candidate_count"), [(n, n, 1) for n in range(len(pairs))])
+
+
+def test_names_that_are_not_stored_seldom_match(spark, samples, tmp_path):
+    model = model_of(str(samples / "sf0.01"))
+    names = [name for name in model.table("subject_names") if name.subject_type == "PERSON" and name.subject_id]
+    stored = [name for name in names if name.subject_id % 2]
+    borne = {tuple(words(text)) for name in stored for text in (full_name(name), name.original_script_name)}
+    absent = [name for name in names if tuple(words(full_name(name))) not in borne]
+    texts = sorted({text for name in absent for text in (full_name(name), name.original_script_name) if text})
+    data_dir = write_tables(
+        tmp_path,
+        persons=model.table("persons"),
+        subject_names=stored,
+        search_requests=[dict(request_id=n, subject_type="PERSON", name_text=text) for n, text in enumerate(texts)],
+    )
+    assert screening.match_names_across_scripts(spark, data_dir).count() < 0.03 * len(texts)
+
+
 def test_withheld_original_spellings_find_their_subject(spark, samples, tmp_path):
     model = model_of(str(samples / "sf0.01"))
     names = [name for name in model.table("subject_names") if (name.subject_type, name.subject_id) in model.stored]

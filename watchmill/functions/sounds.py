@@ -10,20 +10,36 @@ from pyspark.sql import functions as F
 from watchmill.functions.columns import let
 from watchmill.functions.text import sorted_words
 
-MATCH_LEVELS = ["words", "letters", "sound", "consonants"]
-# Fewer consonants than this say too little about a name.
-_MIN_CONSONANTS = 4
+MATCH_LEVELS = ["words", "letters", "sound", "vowels", "near", "consonants", "skeleton"]
 
 # Letters and the Latin letter closest to each in sound.
 _ALPHABETS = (
     ("абвгдеёжзийклмнопрстуфхцчшщыэюяіїєґ", "abvgdeezzijklmnoprstufhccssyeuaiieg"),
     ("αβγδεζηθικλμνξοπρςστυφχψω", "avgdezitiklmnxoprsstufhpo"),
     ("æðøþßđıłœ", "adotsdilo"),
+    ("آأؤإئابةتثجحخدذرزسشصضطظعغفقكلمنهوىيپچژکگی", "aauiiabattjhkddrzsssdtzagfqklmnhwaypczkgy"),
+    ("אבגדהוזחטיךכלםמןנסעףפץצקרשת", "abgdhwzhtykklmmnnsafpzzkrst"),
 )
+# Where the usual romanisations write something else than that one letter.
+_CUSTOMARY = {
+    "ж": "zh", "х": "kh", "ц": "ts", "ч": "ch", "ш": "sh", "щ": "shch", "ю": "yu", "я": "ya",
+    "θ": "th", "χ": "ch", "ψ": "ps",
+    r"(?<!\p{L})ال": "al ", r"(?<=\p{L})ב": "v", "ח": "ch",
+}
+# The commonest Korean family names as their bearers spell them.
+_KOREAN_FAMILIES = {"김": "kim", "이": "lee", "박": "park", "최": "choi"}
+# The first, middle and last sounds of a Hangul syllable, in the order in which Unicode combines them.
+_HANGUL_SOUNDS = (
+    "g,kk,n,d,tt,r,m,b,pp,s,ss,,j,jj,ch,k,t,p,h",
+    "a,ae,ya,yae,eo,e,yeo,ye,o,wa,wae,oe,yo,u,wo,we,wi,yu,eu,ui,i",
+    ",k,k,k,n,n,n,t,l,k,m,l,l,l,p,l,m,p,p,t,t,ng,t,t,k,t,p,t",
+)
+_HANGUL = "[가-힣]"
 # Signs that stand for no sound of their own.
-_SILENT = "ъьーッっ'’"
+_SILENT = "ъьءـーッっ'’"
 _ACCENTED = (*range(0xC0, 0x250), *range(0x386, 0x3CF), *range(0x1E00, 0x1F00))
-_KANA = range(0x3041, 0x30FB)
+# Devanagari and kana.
+_SYLLABLES = (*range(0x905, 0x93A), *range(0x3041, 0x30FB))
 
 
 @functools.cache
@@ -33,8 +49,8 @@ def _latin_letters() -> dict[str, str]:
         base = unicodedata.normalize("NFD", letter)[0]
         if letter.islower() and base != letter:
             letters[letter] = letters.get(base, base)
-    # A kana is named after its syllable. Only the first sound counts, as the vowel is often filler.
-    for letter in map(chr, _KANA):
+    # These letters are named after their syllable. Only the first sound counts, as the vowel is often filler.
+    for letter in map(chr, _SYLLABLES):
         syllable = re.fullmatch(r"\w+ LETTER (?:SMALL )?(\w+)", unicodedata.name(letter, ""))
         if syllable and letter not in _SILENT:
             letters[letter] = {"ZI": "j", "HU": "f"}.get(syllable[1], syllable[1][0].lower())
@@ -42,36 +58,99 @@ def _latin_letters() -> dict[str, str]:
 
 
 def latin(text: Column) -> Column:
-    """Lower-case text with accents removed and Cyrillic, Greek and kana letters made Latin."""
+    """Lower-case text without accents, with one Latin letter for each letter of the other alphabets known here."""
     letters = _latin_letters()
-    return F.translate(F.lower(text), "".join(letters) + _SILENT, "".join(letters.values()))
+    unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
+    return F.translate(unmarked, "".join(letters) + _SILENT, "".join(letters.values()))
+
+
+def consonant_key(text: Column) -> Column:
+    """The name's key at the level "consonants"."""
+    return _consonants(_sounds(latin(text)))
 
 
-def match_keys(text: Column) -> Column:
-    """The name's key at each of ``MATCH_LEVELS``; empty where it has none. No key depends on word order.
+def match_keys(text: Column, is_request: bool) -> Column:
+    """The name's keys, each with its ``level``, a place in ``MATCH_LEVELS``. No ``key`` depends on word order.
 
     * words: the lower-cased words as written.
-    * letters: the words in Latin letters without accents.
+    * letters: the words in Latin letters without accents, both letter by letter and as customary.
     * sound: equal for names that sound alike, such as "Philipp Kowalski" and "Ковальски Филип".
-    * consonants: the sound without vowels and with l as r, which is about what survives a spelling in kana.
+    * vowels: the sound with two kinds of vowel only, as for "Mohammed Hussein" and "Muhammad Husayn".
+    * near: has no key; it stands for sounds that are a letter or two apart.
+    * consonants: the sound without vowels and with l as r, which is about what kana or Arabic letters keep.
+    * skeleton: the same without v, with voiced and voiceless consonants as one, and without unknown letters.
+
+    The last two are too loose for names that are spelled in full. A request's and a stored name's
+    consonants agree only if either is not in Latin letters, and their skeletons only if either is
+    not in Cyrillic or Greek ones either.
     """
 
-    def keys(letters: Column, sounds: Column) -> Column:
-        consonants = let(_without_doubles(F.translate(sounds, "laeiou", "r")), _if_telling)
-        return F.array(sorted_words(text), sorted_words(letters), _without_doubles(sounds), consonants)
+    def keyed(level: str, key: Column) -> Column:
+        return F.struct(F.lit(MATCH_LEVELS.index(level)).alias("level"), key.alias("key"))
+
+    def marked(level: str, key: Column, plain_scripts: str) -> Column:
+        """Every stored name has the key with "*", and a foreign one with "!" too. A foreign request asks for "*"."""
+        is_foreign = text.rlike(rf"[\p{{L}}&&[^{plain_scripts}]]")
+        marks = [F.when(is_foreign, "*").otherwise("!")] if is_request else [F.lit("*"), F.when(is_foreign, "!")]
+        return let(key, lambda own: F.array(*[keyed(level, F.when(own != "", F.concat(own, mark))) for mark in marks]))
+
+    def keys_of(letters: Column, sounds: Column) -> Column:
+        blurred = F.translate(F.regexp_replace(sounds, "([aeiou])[aeiou]*", "$1"), "aeo", "iiu")
+        plain = dict(letters=sorted_words(letters), sound=_without_doubles(sounds), vowels=_without_doubles(blurred))
+        return F.concat(
+            F.array(*[keyed(level, key) for level, key in plain.items()]),
+            marked("consonants", _consonants(sounds), r"\p{IsLatin}"),
+            marked("skeleton", _skeleton(sounds), r"\p{IsLatin}\p{IsCyrillic}\p{IsGreek}"),
+        )
+
+    spelled = F.transform(_spellings(text), lambda own: let(_sounds(own), lambda sounds: keys_of(own, sounds)))
+    keys = F.array_prepend(F.flatten(spelled), keyed("words", sorted_words(text)))
+    return F.filter(keys, lambda entry: entry["key"] != "")
+
+
+def _spellings(text: Column) -> Column:
+    """The text in Latin letters, once letter by letter and, if that differs, once as is customary."""
+    customary = F.lower(text)
+    for letter, spelling in _CUSTOMARY.items():
+        customary = F.regexp_replace(customary, letter, spelling)
+    both = F.array(latin(_without_hangul(text, " ")), latin(_without_hangul(customary, "")))
+    return F.when(text.rlike(r"\P{ASCII}"), F.array_distinct(both)).otherwise(F.array(latin(text)))
+
 
-    return let(latin(text), lambda letters: let(_sounds(letters), lambda sounds: keys(letters, sounds)))
+def _without_hangul(text: Column, between_syllables: str) -> Column:
+    """Korean names in Latin letters. The first syllable of a word is taken for the family name."""
+
+    def romanised(letter: Column) -> Column:
+        number = F.ascii(letter) - ord("가")
+        places = (F.floor(number / 588), F.floor(number % 588 / 28), number % 28)
+        sounds = [F.split(F.lit(own), ",")[place.cast("int")] for own, place in zip(_HANGUL_SOUNDS, places)]
+        return F.when(letter.rlike(_HANGUL), F.concat(*sounds, F.lit(between_syllables))).otherwise(letter)
+
+    def if_korean(name: Column) -> Column:
+        parted = F.regexp_replace(name, f"(?<!{_HANGUL})({_HANGUL})(?={_HANGUL}{{2}})", "$1 ")
+        for family, spelling in _KOREAN_FAMILIES.items():
+            parted = F.regexp_replace(parted, f"^{family} ", f"{spelling} ")
+        in_latin = F.array_join(F.transform(F.split(parted, ""), romanised), "")
+        return F.when(name.rlike(_HANGUL), in_latin).otherwise(name)
+
+    return let(text, if_korean)
 
 
 def _sounds(letters: Column) -> Column:
-    """Latin text with like-sounding letters made one. H and letters of unknown sound are left out."""
-    spelled = F.regexp_replace(F.replace(letters, F.lit("ph"), F.lit("f")), r"h|[\p{L}\p{M}&&[^a-z]]", "")
-    return F.translate(spelled, "cqzxwyj", "kkssvii")
+    """Latin text with like-sounding letters made one, and without h."""
+    for spelling, sound in (("ph", "f"), ("x", "ks"), ("ts?ch", "c"), ("sch", "s"), ("dzh", "j")):
+        letters = F.regexp_replace(letters, spelling, sound)
+    return F.translate(letters, "cqzwyjh", "kksvii")
 
 
-def _without_doubles(letters: Column) -> Column:
-    return sorted_words(F.regexp_replace(letters, r"([a-z])\1++", "$1"))
+def _consonants(sounds: Column) -> Column:
+    return _without_doubles(F.translate(sounds, "laeiou", "r"))
 
 
-def _if_telling(consonants: Column) -> Column:
-    return F.when(F.length(F.replace(consonants, F.lit(" "))) >= _MIN_CONSONANTS, consonants).otherwise("")
+def _skeleton(sounds: Column) -> Column:
+    known = F.regexp_replace(sounds, r"[\p{L}&&[^a-z]]|[kt](?=s)", "")
+    return _without_doubles(F.translate(known, "lgdbpvaeiou", "rktff"))
+
+
+def _without_doubles(letters: Column) -> Column:
+    return sorted_words(F.regexp_replace(letters, r"([a-z])\1++", "$1"))

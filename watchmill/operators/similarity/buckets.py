@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import union_all
-from watchmill.sources.scratch import materialize
+from watchmill.operators.joins import salted_join
+from watchmill.sources.scratch import materialize, materialize_counted
 
 Split = Callable[[DataFrame, str], DataFrame]
 
@@ -19,18 +20,23 @@ Split = Callable[[DataFrame, str], DataFrame]
 def candidate_pairs(probes: DataFrame, entries: DataFrame, split: Split, crowd: int) -> DataFrame:
     """Each ``probe`` with the ``entry`` rows of its buckets, after splitting those with more than ``crowd`` entries.
 
-    A pair comes once for every bucket that it shares.
+    A pair comes once for every bucket that it shares. A crowded bucket that cannot be split any
+    further is shared out among tasks by a salt.
     """
     pairs, place = [], ["bucket", "is_final"]
     while True:
         probes, entries = split(probes, "probe"), materialize(split(entries, "entry"))
-        crowded = materialize(entries.where("NOT is_final").groupBy(*place).count().where(F.col("count") > crowd))
-        if crowded.isEmpty():
+        crowded, any_crowded = materialize_counted(entries.groupBy(*place).count().where(F.col("count") > crowd))
+        if not any_crowded:
             return union_all([*pairs, _pair(probes, entries)])
         pairs.append(_pair(probes, entries.join(crowded, place, "left_anti")))
         probes = materialize(probes.join(crowded, "bucket", "left_semi"))
         entries = entries.join(crowded, place, "left_semi")
+        if not crowded.where("is_final").isEmpty():
+            pairs.append(_pair(probes, entries.where("is_final"), salted=True))
+        entries = entries.where("NOT is_final")
 
 
-def _pair(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    return probes.select("bucket", "probe").join(entries.select("bucket", "entry"), "bucket").drop("bucket")
+def _pair(probes: DataFrame, entries: DataFrame, salted: bool = False) -> DataFrame:
+    probes, entries = probes.select("bucket", "probe"), entries.select("bucket", "entry")
+    return (salted_join(probes, entries, ["bucket"]) if salted else probes.join(entries, "bucket")).drop("bucket")

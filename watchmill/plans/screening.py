@@ -12,13 +12,16 @@ from watchmill.functions.names import first_and_surname, full_name
 from watchmill.functions.sounds import MATCH_LEVELS, match_keys
 from watchmill.functions.text import fold, words
 from watchmill.operators.frames import over_all_cores, spread
-from watchmill.operators.joins import having_key, lookup
+from watchmill.operators.joins import having_key, lacking_key, lookup
 from watchmill.operators.similarity import containment_join, edit_distance_join, trigram_self_join
 from watchmill.schema import ENTITY, PERSON, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
 from watchmill.views import REPORT_DAY, listed_names, of_type, subjects
 
+# Names sound almost alike if at most one in so many of their letters differs.
+_LETTERS_PER_EDIT = 8
+
 
 def _requests(tables: Tables, text: Column) -> DataFrame:
     return tables["search_requests"].select("request_id", "subject_type", text).distinct()
@@ -35,11 +38,14 @@ def batch_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(tables, fold(F.col("name_text")).alias("term"))
     of_person, of_entity = F.array(first_and_surname(), "single_string_name"), F.array("entity_name")
     spellings = F.when(F.col("subject_type") == PERSON, of_person).otherwise(of_entity)
-    texts = _stored_names(tables).select(*SUBJECT, F.explode(spellings).alias("text")).dropna()
+    names = _stored_names(tables).select(*SUBJECT, F.explode(spellings).alias("entry"))
+    names = materialize(_merge_namesakes(names.withColumn("entry", fold(F.col("entry"))).dropna().distinct()))
+    names = names.withColumnRenamed("entry", "text")
     hits = (
-        containment_join(requests, texts.withColumn("text", fold(F.col("text"))), ["subject_type"])
+        lookup(names, containment_join(requests, names, ["subject_type"]), ["subject_type", "text"], "inner")
+        .dropDuplicates([*term, "subject_id", "stands_for"])
         .groupBy(*term)
-        .agg(F.count_distinct("subject_id").alias("hit_count"), F.min("subject_id").alias("first_subject_id"))
+        .agg(F.sum("stands_for").alias("hit_count"), F.min("subject_id").alias("first_subject_id"))
     )
     return lookup(requests, hits, term).select("request_id", "hit_count", "first_subject_id").fillna({"hit_count": 0})
 
@@ -66,7 +72,7 @@ def screen_names_fuzzy(spark: SparkSession, data_dir: str, *, as_of: date = REPO
 def _merge_namesakes(names: DataFrame) -> DataFrame:
     """Let the smallest of the subjects that have one and the same ``entry`` stand for them all.
 
-    Otherwise every misspelling of a common name would be paired with each of its bearers.
+    Otherwise every request that matches a common name would be paired with each of its bearers.
     """
     bearers = names.groupBy(*SUBJECT).agg(F.count("*").alias("entries"), F.min("entry").alias("entry"))
     with_one = bearers.where("entries = 1").groupBy("subject_type", "entry")
@@ -85,15 +91,17 @@ def match_names_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     key = ["subject_type", "level", "key"]
 
-    def keyed(rows: DataFrame) -> DataFrame:
-        keys = rows.select("*", F.posexplode(match_keys(F.col("text"))).alias("level", "key"))
-        return keys.where("key != ''").drop("text")
+    def keyed(rows: DataFrame, is_request: bool) -> DataFrame:
+        keys = F.inline(match_keys(F.col("text"), is_request))
+        return materialize(over_all_cores(rows).select(*rows.drop("text").columns, keys))
 
-    requests = materialize(keyed(over_all_cores(_requests(tables, F.col("name_text").alias("text")))))
+    requests = keyed(_requests(tables, F.col("name_text").alias("text")), is_request=True)
     spellings = F.explode(F.array(full_name(), "original_script_name"))
-    names = _stored_names(tables).select(*SUBJECT, "name_id", spellings.alias("text")).dropna()
+    names = keyed(_stored_names(tables).select(*SUBJECT, "name_id", spellings.alias("text")).dropna(), is_request=False)
+    near_requests, near_names = _near_keys(requests, names)
+    requests, names = requests.unionByName(near_requests), names.unionByName(near_names)
     bearers = (
-        having_key(keyed(names), requests, key)
+        having_key(names, requests, key)
         .groupBy(*key, "subject_id")
         .agg(F.min("name_id").alias("name_id"))
         .groupBy(*key)
@@ -119,6 +127,17 @@ def match_names_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _near_keys(requests: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keys at the level "near": each request's sound, and that again for each name which sounds almost like it."""
+    asked, stored = (rows.where(F.col("level") == MATCH_LEVELS.index("sound")) for rows in (requests, names))
+    asked = materialize(lacking_key(asked, stored, ["subject_type", "key"]))
+    stored = stored.withColumnRenamed("key", "entry")
+    close = edit_distance_join(asked.withColumnRenamed("key", "probe"), stored, ["subject_type"])
+    close = close.where(F.col("distance") * _LETTERS_PER_EDIT <= F.length("probe")).withColumnRenamed("probe", "key")
+    borne = lookup(stored, close, ["subject_type", "entry"], "inner").select(*names.columns)
+    return tuple(rows.withColumn("level", F.lit(MATCH_LEVELS.index("near"))) for rows in (asked, borne))
+
+
 def similar_entity_names(spark: SparkSession, data_dir: str, *, threshold: float = 0.8) -> DataFrame:
     """All pairs of different folded entity names that share at least this part of their trigrams."""
     names = of_type(open_tables(spark, data_dir)["subject_names"], ENTITY)
