@@ -51,7 +51,8 @@ def fit_logistic(training: DataFrame, features: Sequence[str]) -> Column:
     if len(counts) < 2:
         return F.lit((counts.get(1.0, 0) + 1) / (sum(counts.values()) + 2))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns)
-    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=20).fit(vectors)
+    # The penalised loss is strictly convex, so the tolerance alone ends the fit.
+    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=2**31 - 1).fit(vectors)
     intercept, *weights = [round(float(weight), _DECIMALS) for weight in (model.intercept, *model.coefficients)]
     log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))
