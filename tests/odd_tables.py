@@ -30,7 +30,27 @@ FILE_NAMES = [
 def build(seed: int) -> dict[str, list[dict]]:
     """Rows for every table."""
     rng = random.Random(seed)
-    return _stored_tables(rng) | _Feed(rng).tables()
+    tables = _stored_tables(rng) | _Feed(rng).tables()
+    for note in tables["association_details"]:
+        note["created_at"] = rng.choice([datetime(2023, 12, 31, 23), datetime(2024, 1, 1), datetime(2024, 5, 1), None])
+    return tables | _dated_links(rng, tables["associations"])
+
+
+def _dated_links(rng: random.Random, associations: list[dict]) -> dict[str, list[dict]]:
+    """Most associations once more, some twice, with drifting flags and a few null owners."""
+    period = dict(start_date=DATES, end_date=DATES)
+    period |= dict(start_month=[*MONTHS, "m" * 21], end_month=["é" * 20, "é" * 21, None])
+    tables = {}
+    for table, kind in (("public_figure_links", "PERSON"), ("special_entity_links", "ENTITY")):
+        own = [link for link in associations if link["source_type"] == kind for _ in range(rng.choice([0, 1, 1, 1, 2]))]
+        tables[table] = [
+            dict(link_id=n, associate_id=link["target_id"], associate_type=link["target_type"])
+            | dict(relationship_code=link["relationship_code"])
+            | _draw(rng, owner_id=[link["source_id"]] * 19 + [None], is_former=[link["is_former"]] * 5 + [True])
+            | _draw(rng, **period)
+            for n, link in enumerate(rng.sample(own, len(own)), 1)
+        ]
+    return tables
 
 
 def _draw(rng: random.Random, **choices: list) -> dict:

@@ -2,10 +2,11 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import groupby, product
 
 from tests.feed_model import LINK_TAGS, model_of, subject_of
-from tests.support import Item, assert_rows, rows_of
+from tests.support import Item, assert_rows, rows_of, write_tables
 from watchmill import Store
 from watchmill.plans import feed_reports
 
@@ -44,7 +45,7 @@ def test_missing_codes(spark, data_dir):
 
 def test_subjects_absent_from_the_full_feed(spark, data_dir):
     model = model_of(data_dir)
-    full_files = [file for file in model.table("feed_files") if re.search(r"full.*\.xml$", file.file_name.lower())]
+    full_files = [file for file in model.table("feed_files") if re.search(r"full.*\.xml(\.gz)?$", file.file_name, re.I)]
     full = min(full_files, key=lambda file: (-file.modified_at.timestamp(), file.file_name))
     mentioned = {subject_of(subject) for subject in model.subjects if subject.file_id >= full.file_id}
     absent = model.stored.keys() - mentioned
@@ -53,6 +54,17 @@ def test_subjects_absent_from_the_full_feed(spark, data_dir):
     assert_rows(feed_reports.absent_from_full_feed(spark, data_dir), expected)
 
 
+def test_a_packed_full_file_can_be_the_newest(spark, tmp_path):
+    names = {1: "old_full.xml", 2: "new_full.XML.GZ", 3: "delta.xml"}
+    data_dir = write_tables(
+        tmp_path,
+        persons=[dict(person_id=n) for n in (1, 2, 3)],
+        feed_files=[dict(file_id=n, file_name=name, modified_at=datetime(2025, 3, n)) for n, name in names.items()],
+        feed_records=[dict(record_id=n, file_id=n, record_tag="Person", raw_xml=f'<Person id="{n}"/>') for n in names],
+    )
+    assert_rows(feed_reports.absent_from_full_feed(spark, data_dir).select("subject_id"), [(1,)])
+
+
 def test_load_report(spark, data_dir):
     model, failures = model_of(data_dir), defaultdict(list)
     links = [Item(record, faults=record.root is None) for record in model.records if record.record_tag in LINK_TAGS]

@@ -5,7 +5,7 @@ import pytest
 from tests.feed_model import model_of, subject_of
 from tests.support import assert_rows, rows_of
 from watchmill import open_tables
-from watchmill.plans import categories, citations, search
+from watchmill.plans import categories, citations, lookups, search
 
 
 def test_pages_follow_one_another(spark, odd_dir):
@@ -36,6 +36,17 @@ def test_the_sources_of_one_subject(spark, odd_dir):
     expected = [row for row in rows_of(citations.cited_sources(tables)) if subject_of(row) == ("PERSON", 21)]
     assert expected
     assert_rows(citations.cited_sources(tables, wanted), expected)
+    assert_rows(citations.sources_of_subjects(spark, odd_dir, person_ids=[21]), expected)
+
+
+def test_a_subject_looked_up_alone_has_the_same_rows_and_all_their_fields(spark, odd_dir):
+    among_many = [row for row in rows_of(lookups.lookup_subjects(spark, odd_dir)) if subject_of(row) == ("PERSON", 21)]
+    alone = lookups.lookup_subjects(spark, odd_dir, person_ids=[21, 21, 404], all_fields=True)
+    assert_rows(alone.select(*among_many[0]), among_many)
+    names = [name for name in model_of(odd_dir).table("subject_names") if subject_of(name) == ("PERSON", 21)]
+    assert_rows(alone.where("section = 'name'").select("name.*"), names)
+    roles = [role for role in model_of(odd_dir).facts("role") if subject_of(role) == ("PERSON", 21)]
+    assert_rows(alone.where("role IS NOT NULL OR section = 'role'").select("role.*"), roles)
 
 
 def test_the_tree_below_the_children_of_one_entry(spark, samples):

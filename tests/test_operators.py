@@ -55,9 +55,9 @@ def test_conflicting_rows_are_skipped(table):
     assert_rows(kept.select("text"), [("first",), ("a",), ("b",)])
 
 
-def test_new_ids_are_unused(table, skewed):
+def test_new_ids_follow_the_stored_ones_without_gaps(table, skewed):
     ids = [row.place for row in with_new_ids(skewed, "place", table((1, 70, None))).collect()]
-    assert len(set(ids)) == 20_000 and min(ids) == 71
+    assert sorted(ids) == list(range(71, 20_071))
 
 
 def test_pages_put_nulls_last(table):

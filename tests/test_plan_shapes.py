@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from watchmill import open_tables
-from watchmill.feed.subjects import check_subjects
+from watchmill import Store, open_tables
+from watchmill.feed.rules import MISSING_VALUE, TOO_LONG
+from watchmill.feed.subjects import ALL_COLUMNS, parse_with_codes
 from watchmill.plans import jobs
 
 # Jobs that are one lazy plan, so that explaining them shows all of their work.
@@ -46,7 +47,20 @@ def test_one_kind_of_fact_reads_only_its_own_column(spark, odd_dir, plan_of):
 
 
 def test_records_are_checked_in_one_parse_without_a_shuffle(spark, odd_dir, plan_of):
-    tables = open_tables(spark, odd_dir)
-    plan = plan_of(check_subjects(tables["feed_records"], tables["code_lists"]).where("is_accepted"))
+    records = open_tables(spark, odd_dir)["feed_records"]
+    plan = plan_of(parse_with_codes(records, ALL_COLUMNS, [MISSING_VALUE, TOO_LONG]).where("is_sound"))
     assert "Exchange" not in plan
-    assert plan.count("StructField(NameDetails") == 1
+    assert len(re.findall(r"from_xml\(StructField\(@id", plan)) == 1
+
+
+@pytest.mark.parametrize(("job", "scans"), [("audit_foreign_keys", 3), ("code_list_usage", 1)])
+def test_audits_scan_the_facts_few_times(spark, odd_dir, settings, plan_of, job, scans):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    assert plan_of(jobs()[job](spark, odd_dir)).count("subject_facts.parquet") == scans
+
+
+def test_a_written_store_reads_only_the_folder_of_the_wanted_facts(spark, odd_dir, plan_of):
+    store = Store(spark)
+    store.publish({"subject_facts": open_tables(spark, odd_dir)["subject_facts"]})
+    plan = plan_of(jobs()["normalize_partial_dates"](spark, store.root))
+    assert re.search(r"PartitionFilters: .*fact_kind#\d+ = date", plan)

@@ -19,7 +19,9 @@ def plural(word: str) -> str:
 
 
 def test_the_export_has_every_row_in_its_table(spark, data_dir, tmp_path):
-    model, expected = model_of(data_dir), Counter(public_figure_associations=0, special_entity_associations=0)
+    model, expected = model_of(data_dir), Counter()
+    for owner in ("public_figure", "special_entity"):
+        expected[f"{owner}_associations"] = len(model.table(f"{owner}_links"))
     for table in ("persons", "entities", "associations", "association_details", "information_sources"):
         expected[table] = len(model.table(table))
     for entry in model.table("code_lists"):

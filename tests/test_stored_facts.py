@@ -7,7 +7,7 @@ import pytest
 
 from tests.feed_model import MONTHS, model_of, piece_date, rolled_date, strip, subject_of
 from tests.store_model import covers, listed
-from tests.support import Item, assert_rows, rows_of
+from tests.support import Item, assert_rows, rows_of, write_tables
 from watchmill import open_tables
 from watchmill.plans import audits, citations, profiles, sanctions
 
@@ -94,3 +94,12 @@ def test_the_parts_of_a_profile_add_up_to_the_whole(spark, odd_dir):
     assert {sum(len(part[name]) for name in lists) for part in parts[:-1]} == {7}
     for name in lists:
         assert [item for part in parts for item in part[name]] == whole[name]
+
+
+def test_a_very_large_entity_is_sorted_in_parts_and_comes_out_whole(spark, tmp_path):
+    ids = range(3 * profiles.ITEMS_PER_PART, 0, -1)
+    names = [dict(name_id=n, subject_id=1 if n % 10 else 2, subject_type="ENTITY", is_primary=n % 7 == 0) for n in ids]
+    data_dir = write_tables(tmp_path, entities=[dict(entity_id=1), dict(entity_id=2)], subject_names=names)
+    expected = sorted((n for n in ids if n % 10), key=lambda n: (n % 7 != 0, n))
+    profile = profiles.entity_profiles(spark, data_dir, ids=[1])
+    assert_rows(profile.select("entity_id", "names.name_id"), [(1, expected)])

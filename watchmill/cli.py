@@ -10,6 +10,7 @@ from datetime import date
 
 from watchmill.loading import files
 from watchmill.loading.delivery import LoadOptions, LoadSummary, RepeatedNames
+from watchmill.loading.details import append_notes
 from watchmill.plans import jobs
 from watchmill.session import build_session
 from watchmill.sources.drop_folder import FEED_TYPES, MAX_FILE_BYTES
@@ -70,10 +71,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder")
     stream.set_defaults(command=_stream)
 
+    notes = commands.add_parser("add-notes", help="append analysts' notes on associations from Parquet rows")
+    notes.add_argument("path")
+    notes.set_defaults(command=_add_notes)
+
     compact = commands.add_parser("compact", help="rewrite a store's patched tables, which speeds up reading them")
     compact.set_defaults(command=_compact)
 
-    for command in (load, newest, watch, stream, compact):
+    for command in (load, newest, watch, stream, notes, compact):
         command.add_argument("--store", required=True, help="the store's folder, made if it is new")
     for command in (load, newest, watch):
         _add_load_arguments(command)
@@ -165,6 +170,13 @@ def _stream(args: argparse.Namespace) -> None:
     start(rows, Store(spark, args.store), args.every).awaitTermination()
 
 
+def _add_notes(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    submissions = spark.read.parquet(args.path)
+    appended = append_notes(Store(spark, args.store), submissions).count()
+    print(f"Appended {appended:,} notes and rejected {submissions.count() - appended:,}")
+
+
 def _compact(args: argparse.Namespace) -> None:
     Store(build_session(args.master), args.store).compact()
 

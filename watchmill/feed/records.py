@@ -7,6 +7,13 @@ from watchmill.functions.xml import is_sound
 from watchmill.operators.frames import with_costly_columns
 from watchmill.schema import FEED_ORDER
 
+_FROM_THE_OUTSET = -(2**63)
+
+
+def known_since(rows: DataFrame) -> Column:
+    """The first ``file_id`` that may rely on a code or subject: its ``since_file``, if it has one, else any."""
+    return F.coalesce(*{"since_file"} & {*rows.columns}, F.lit(_FROM_THE_OUTSET))
+
 
 def once(records: DataFrame) -> DataFrame:
     """Drop the further copies of records that landed more than once.

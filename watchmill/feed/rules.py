@@ -1,7 +1,5 @@
 """The faults that a single value of a record can have, and the verdict on the record."""
 
-import functools
-import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -9,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.feed.layout import Value
-from watchmill.functions.codes import list_code
 from watchmill.functions.columns import labels
-from watchmill.schema import CODED_COLUMNS, TEXT_LIMITS
+from watchmill.schema import TEXT_LIMITS
 
 
 @dataclass(frozen=True)
@@ -35,20 +32,6 @@ MISSING_VALUE = Rule("missing_value", lambda value: value.required, lambda value
 TOO_LONG = Rule("too_long", lambda value: value.name in TEXT_LIMITS, _is_too_long)
 
 
-@functools.lru_cache(maxsize=4)
-def unknown_code(entries: frozenset[tuple[str, str]]) -> Rule:
-    """The rule that every code is among ``entries``, given as list name and code. They travel inside the plan."""
-
-    def is_unknown(value: Value, text: Column) -> Column:
-        list_name = CODED_COLUMNS[value.name]
-        codes = sorted(code for name, code in entries if name == list_name)
-        known = F.from_json(F.lit(json.dumps(codes)), "array<string>")
-        as_written, as_decoded = (list_code(list_name, code) for code in (text, value.read(text)))
-        return F.when(~F.array_contains(known, as_written), ~F.array_contains(known, as_decoded))
-
-    return Rule("unknown_code", lambda value: value.name in CODED_COLUMNS, is_unknown)
-
-
 def judge(parsed: DataFrame, faults: Mapping[str, Column] | None = None) -> DataFrame:
     """Settle ``reasons`` and ``is_accepted`` for parsed records, and keep ``raw_xml`` only for rejected ones.
 

@@ -1,18 +1,20 @@
 """Person and Entity records. A record is accepted whole, with all its names and facts, or not at all."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.feed.layout import SUBJECTS
 from watchmill.feed.parsing import parse
-from watchmill.feed.rules import MISSING_VALUE, TOO_LONG, judge, unknown_code
+from watchmill.feed.records import known_since
+from watchmill.feed.rules import MISSING_VALUE, TOO_LONG, Rule, judge
 from watchmill.functions.codes import list_code
 from watchmill.functions.columns import is_true, let, recode
 from watchmill.functions.text import leading_long
 from watchmill.functions.xml import attribute
-from watchmill.operators.frames import over_all_cores, with_costly_columns
+from watchmill.operators.frames import with_costly_columns
 from watchmill.operators.joins import mark_key
 from watchmill.operators.merge import one_per_key
 from watchmill.schema import CODED_COLUMNS, ENTITY, FEED_ORDER, PERSON, SUBJECT
@@ -22,11 +24,11 @@ SUBJECT_TAGS = {PERSON: "Person", ENTITY: "Entity"}
 # What a record says about its subject besides the id: the columns of its root row, and its names and facts.
 ROOT_COLUMNS = [value.name for value in SUBJECTS.values if value.name != "subject_id"]
 ALL_COLUMNS = [*ROOT_COLUMNS, *[group.name for group in SUBJECTS.groups]]
-_CODES = SUBJECTS.filtered(lambda value: value.name in CODED_COLUMNS)
-CODED_GROUPS = [group.name for group in _CODES.groups]
-
-# Code lists of up to this many entries travel inside the plan; larger ones are joined.
-MAX_INLINE_CODES = 20_000
+# Each group once more with nothing but its codes, which are checked whether or not the group is wanted.
+_CODE_GROUPS = tuple(
+    replace(group, name=f"_codes_of_{group.name}")
+    for group in SUBJECTS.filtered(lambda value: value.name in CODED_COLUMNS).groups
+)
 
 
 def _typed(records: DataFrame) -> DataFrame:
@@ -42,12 +44,29 @@ def parse_subjects(records: DataFrame, columns: Collection[str] = ALL_COLUMNS) -
 def not_about(records: DataFrame, subjects: DataFrame) -> DataFrame:
     """The Person and Entity records, less those whose start tag names one of ``subjects``.
 
-    For jobs that only look for new subjects. Most records are about stored ones, and shuffling a
-    record costs far less than checking it.
+    For jobs that only look for new subjects, since most records are about stored ones. Only ids meet
+    the subjects, and the XML is then picked by the few keys that are left.
     """
     own = _typed(records.where(F.col("record_tag").isin(*SUBJECTS.tags)))
     named = with_costly_columns(own, leading_long(attribute(F.col("raw_xml"), "id")).alias("subject_id"))
-    return over_all_cores(named.join(subjects, SUBJECT, "left_anti").select(*records.columns))
+    new = materialize(named.join(subjects, SUBJECT, "left_anti").select(*FEED_ORDER))
+    return records.join(new, FEED_ORDER, "left_semi")
+
+
+def parse_with_codes(records: DataFrame, columns: Collection[str] = (), rules: Sequence[Rule] = ()) -> DataFrame:
+    """``parse_subjects`` with the distinct ``cited_codes`` of the whole record, each as ``list_name`` and ``code``."""
+
+    def codes_in(group: str, column: str) -> Column:
+        list_name = CODED_COLUMNS[column]
+        return F.transform(
+            F.array_compact(F.array_distinct(f"{group}.{column}")),
+            lambda code: F.struct(F.lit(list_name).alias("list_name"), list_code(list_name, code).alias("code")),
+        )
+
+    layout, groups = replace(SUBJECTS, groups=SUBJECTS.groups + _CODE_GROUPS), [group.name for group in _CODE_GROUPS]
+    parsed = parse(_typed(records), layout, ["subject_id", *columns, *groups], rules)
+    cited = F.concat(*[codes_in(group.name, value.name) for group in _CODE_GROUPS for value in group.values])
+    return parsed.withColumn("cited_codes", cited).drop(*groups)
 
 
 def check_subjects(
@@ -56,49 +75,38 @@ def check_subjects(
     columns: Collection[str] = (),
     *,
     one_name_per_type: bool = False,
-    max_inline_codes: int = MAX_INLINE_CODES,
+    keep_xml: bool = False,
 ) -> DataFrame:
     """The Person and Entity records with their subject, ``columns``, ``reasons`` and ``is_accepted``.
 
     The whole record is checked, whichever columns are asked for. The reasons are malformed,
     missing_id, missing_value, too_long, unknown_code and, with ``one_name_per_type``,
-    repeated_name_type. Copies of a record stay, so that this needs no shuffle.
+    repeated_name_type. With ``keep_xml``, rejected records have their ``raw_xml``, for the quarantine.
+
+    The records are parsed and written once, so the result is cheap to read again. Copies of a record
+    stay, and ``row_key`` tells them apart.
     """
     faults = {"missing_id": F.col("subject_id").isNull()}
-    wanted = ["subject_id", *columns]
     if one_name_per_type:
         faults["repeated_name_type"] = F.array_contains(repeats_type(F.col("names")), True)
-        wanted.append("names")
-
-    entries = code_lists.select("list_name", "code").take(max_inline_codes + 1)
-    if len(entries) <= max_inline_codes:
-        parsed = parse(_typed(records), SUBJECTS, wanted, [MISSING_VALUE, TOO_LONG, unknown_code(frozenset(entries))])
-    else:
-        parsed = parse(_typed(records), SUBJECTS, wanted + CODED_GROUPS, [MISSING_VALUE, TOO_LONG])
-        parsed = _join_codes(parsed, code_lists)
-    return judge(parsed, faults).withColumn("subject_id", F.when(F.col("is_sound"), F.col("subject_id")))
-
+        columns = [*columns, "names"]
 
-def _join_codes(parsed: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Add the reason unknown_code by a join with lists of any size."""
-    parsed = materialize(parsed)
-    faulty = unlisted_codes(parsed, code_lists).select(*FEED_ORDER).distinct()
-    reasons = F.when(F.col("_cites_unknown"), F.array_append("reasons", "unknown_code")).otherwise(F.col("reasons"))
-    return mark_key(parsed, faulty, FEED_ORDER, "_cites_unknown").withColumn("reasons", reasons).drop("_cites_unknown")
+    spark, parsed = code_lists.sparkSession, parse_with_codes(records, columns, [MISSING_VALUE, TOO_LONG])
+    kept = {"raw_xml": F.when(F.lit(keep_xml), F.col("raw_xml")), "row_key": F.monotonically_increasing_id()}
+    parsed = materialize(parsed.withColumns(kept), spark)
+    faulty = materialize(unlisted_codes(parsed, code_lists, "row_key").select("row_key").distinct())
 
+    reasons = F.when(F.col("cites_unknown"), F.array_append("reasons", "unknown_code")).otherwise(F.col("reasons"))
+    marked = mark_key(parsed, faulty, ["row_key"], "cites_unknown").withColumn("reasons", reasons)
+    judged = judge(marked.drop("cites_unknown", "cited_codes"), faults)
+    return judged.withColumn("subject_id", F.when(F.col("is_sound"), F.col("subject_id")))
 
-def unlisted_codes(parsed: DataFrame, code_lists: DataFrame) -> DataFrame:
-    """Each record with each ``list_name`` and ``code`` in its ``CODED_GROUPS`` that the lists lack, once."""
-
-    def codes_in(group: str, column: str) -> Column:
-        list_name = CODED_COLUMNS[column]
-        return F.transform(
-            F.array_compact(f"{group}.{column}"),
-            lambda code: F.struct(F.lit(list_name).alias("list_name"), list_code(list_name, code).alias("code")),
-        )
 
-    cited = F.concat(*[codes_in(group.name, value.name) for group in _CODES.groups for value in group.values])
-    return parsed.select(*FEED_ORDER, F.inline(cited)).join(code_lists, ["list_name", "code"], "left_anti").distinct()
+def unlisted_codes(parsed: DataFrame, code_lists: DataFrame, *kept: str) -> DataFrame:
+    """Each of the ``cited_codes`` that the lists lack as of its ``file_id``, with that and the ``kept`` columns."""
+    entries = code_lists.select("list_name", "code", known_since(code_lists)).toDF("_list", "_code", "_since")
+    is_listed = F.expr("list_name = _list AND code = _code AND file_id >= _since")
+    return parsed.select("file_id", *kept, F.inline("cited_codes")).join(entries, is_listed, "left_anti")
 
 
 def repeats_type(names: Column) -> Column:

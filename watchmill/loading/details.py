@@ -1,4 +1,4 @@
-"""Cleaning and checking analysts' notes on associations."""
+"""Cleaning, checking and storing analysts' notes on associations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 from watchmill.functions.columns import any_of, first_label
 from watchmill.functions.dates import period_dates
 from watchmill.functions.text import strip
-from watchmill.operators.joins import mark_key
-from watchmill.schema import CONFIDENCE_RANGE, TEXT_LIMITS
+from watchmill.operators.frames import conform
+from watchmill.operators.joins import having_key, lookup, mark_key
+from watchmill.operators.merge import with_new_ids
+from watchmill.schema import CONFIDENCE_RANGE, TABLES, TEXT_LIMITS
+from watchmill.sources.scratch import materialize, scratch_scope
+from watchmill.sources.store import Store, Tables
 
 
 def check_details(details: DataFrame, associations: DataFrame) -> DataFrame:
-    """The notes with trimmed texts, their two dates, and ``reject_reason``, which is null for a good one."""
+    """The notes with trimmed texts, their two dates, and ``reject_reason``, which is null for a good one.
+
+    A date comes from its pieces or, where they give none, from the full date given with the note.
+    """
+    details = conform(details, TABLES["association_details"])
     texts = [name for name, kind in details.dtypes if kind == "string"]
     cleaned = {name: strip(F.col(name)) for name in texts}
     cleaned |= {name: F.nullifzero(name) for name in ("association_id", "confidence_level")}
-    details = details.withColumns(cleaned).withColumns(period_dates())
+    dates = {name: F.coalesce(from_pieces, name) for name, from_pieces in period_dates().items()}
+    details = details.withColumns(cleaned).withColumns(dates)
     reason = first_label(
         {
             "missing_association": F.col("association_id").isNull(),
@@ -26,3 +35,27 @@ def check_details(details: DataFrame, associations: DataFrame) -> DataFrame:
     )
     marked = mark_key(details, associations, ["association_id"], "is_stored")
     return marked.select(*details.columns, reason.alias("reject_reason"))
+
+
+def append_notes(store: Store, submissions: DataFrame) -> DataFrame:
+    """Add the good ``submissions`` to ``association_details`` and the others to ``rejected_details``, as one version.
+
+    Submissions have any of that table's columns, ``start_date`` and ``end_date`` included. Good ones
+    are numbered on from the stored notes by ``created_at``, then by their own ``detail_id``. They are
+    returned as written, with that as ``submitted_id``. Stored notes are not rewritten.
+    """
+    with scratch_scope(store.spark):
+        checked = materialize(check_details(submissions, store["associations"]))
+        good = checked.where("reject_reason IS NULL").selectExpr("*", "detail_id AS submitted_id").drop("reject_reason")
+        numbered = with_new_ids(good, "detail_id", store["association_details"], ["created_at", "submitted_id"])
+        rejected = checked.where("reject_reason IS NOT NULL")
+        written = store.publish(append={"association_details": numbered, "rejected_details": rejected})
+    return written["association_details"]
+
+
+def with_note_counts(notes: DataFrame, tables: Tables) -> DataFrame:
+    """Add to stored notes their association's ``note_count``, and whether each ``is_latest`` there by its id."""
+    on_same_links = having_key(tables["association_details"], notes, ["association_id"]).groupBy("association_id")
+    totals = on_same_links.agg(F.count("*").alias("note_count"), F.max("detail_id").alias("latest_id"))
+    counted = lookup(notes, totals, ["association_id"])
+    return counted.withColumn("is_latest", F.col("detail_id") == F.col("latest_id")).drop("latest_id")

@@ -8,13 +8,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.feed.records import accepted, items
+from watchmill.feed.records import accepted, items, known_since
 from watchmill.functions.dates import period_dates
+from watchmill.functions.text import plain_int
 from watchmill.operators.frames import union_all
-from watchmill.operators.joins import lookup, mark_key
-from watchmill.operators.merge import INSERTED, KEPT, highest_id, one_per_key, upsert, with_new_ids
-from watchmill.operators.ordering import in_order
+from watchmill.operators.joins import lookup
+from watchmill.operators.merge import INSERTED, KEPT, number_inserted, one_per_key, upsert, with_new_ids
 from watchmill.schema import (
+    DATED_LINK_KEY,
     FACT_FIELDS,
     FACT_LISTS,
     FEED_ORDER,
@@ -26,10 +27,9 @@ from watchmill.schema import (
     TABLES,
 )
 from watchmill.sources.scratch import materialize
-from watchmill.views import numbered_entries, of_type
+from watchmill.views import of_type
 
 DATED_LINK_TABLES = {"PublicFigure": "public_figure_links", "SpecialEntity": "special_entity_links"}
-DATED_LINK_KEY = ["owner_id", "associate_id", "associate_type", "relationship_code"]
 # What a repeated link refreshes.
 LINK_STATE = ["is_former", "start_date", "end_date"]
 
@@ -42,13 +42,21 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def merge_code_lists(stored: DataFrame, entries: DataFrame) -> DataFrame:
-    """Upsert the accepted list entries. A sanctions list loses a category that the result lacks."""
+def known_codes(stored: DataFrame, entries: DataFrame, file_by_file: bool = False) -> DataFrame:
+    """Each stored or accepted list entry once. With ``file_by_file``, a new one is known only from its file on."""
+    since_file = F.when(F.lit(file_by_file), F.col("file_id"))
+    both = union_all([stored, entries.where("is_accepted").withColumn("since_file", since_file)])
+    return both.groupBy("list_name", "code").agg(F.min(known_since(both)).alias("since_file"))
+
+
+def merge_code_lists(stored: DataFrame, entries: DataFrame, file_by_file: bool = False) -> DataFrame:
+    """Upsert the accepted list entries. A sanctions list loses a category that is not among the ``known_codes``."""
     key, columns = ["list_name", "code"], TABLES["code_lists"].names
+    categories = known_codes(stored, entries, file_by_file).where("list_name = 'description2'")
+    categories = categories.select(plain_int(F.col("code")).alias("parent_code"), "since_file")
     entries = entries.where("is_accepted").select(*columns, *FEED_ORDER)
-    categories = numbered_entries(union_all([stored, entries]), "description2", "parent_code").distinct()
-    delivered = mark_key(one_per_key(entries, key, FEED_ORDER), categories, ["parent_code"], "_has_parent")
-    keeps_parent = F.col("_has_parent") | (F.col("list_name") != "sanctions_reference")
+    delivered = lookup(one_per_key(entries, key, FEED_ORDER), categories, ["parent_code"])
+    keeps_parent = (F.col("since_file") <= F.col("file_id")) | (F.col("list_name") != "sanctions_reference")
     delivered = delivered.withColumn("parent_code", F.when(keeps_parent, F.col("parent_code")))
     return upsert(stored, delivered.select(*columns), key)
 
@@ -87,11 +95,9 @@ def merge_sources(stored: DataFrame, mentions: DataFrame, loaded_at: Column) ->
     )
     unmentioned = stored.withColumn("mentions", F.lit(0).cast("bigint"))
     merged = upsert(unmentioned, delivered, ["source_name"], refresh=[*details, "mentions"], nulls_overwrite=False)
-    is_new = F.col("outcome") == INSERTED
-    new = in_order(merged.where(is_new), ["first_mention"])
-    new_id = highest_id(stored, "info_source_id") + F.col("row_no")
-    new = new.withColumns({"info_source_id": new_id, "created_at": loaded_at})
-    return union_all([merged.where(~is_new), new]).select(*stored.columns, "mentions", "outcome")
+    created_at = F.when(F.col("outcome") == INSERTED, loaded_at).otherwise(F.col("created_at"))
+    numbered = number_inserted(merged.withColumn("created_at", created_at), "info_source_id", stored, ["first_mention"])
+    return numbered.select(*stored.columns, "mentions", "outcome")
 
 
 def source_ids(sources: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ def merge_associations(
     delivered = one_per_key(delivered, key, LINK_ORDER, nulls_match=null_codes_match).drop(*LINK_ORDER)
     no_date = F.lit(None).cast("date")
     delivered = delivered.withColumns({"start_date": no_date, "end_date": no_date, "last_updated": loaded_at})
-    return with_new_ids(upsert(stored, delivered, key, nulls_match=null_codes_match), "association_id", stored)
+    return number_inserted(upsert(stored, delivered, key, nulls_match=null_codes_match), "association_id", stored)
 
 
 def merge_dated_links(
@@ -168,4 +174,4 @@ def merge_dated_links(
     delivered = one_per_key(own, DATED_LINK_KEY, LINK_ORDER, from_first=PERIOD_PIECES, nulls_match=null_codes_match)
     delivered = delivered.drop(*LINK_ORDER).withColumn("created_at", loaded_at)
     merged = upsert(stored, delivered, DATED_LINK_KEY, refresh=LINK_STATE, nulls_match=null_codes_match)
-    return with_new_ids(merged, "link_id", stored)
+    return number_inserted(merged, "link_id", stored)

@@ -47,7 +47,7 @@ class ResumableLoad:
         store, draft, loaded_at = self.store, self.store.draft(), load_time()
         records = spread(self.records.where(F.col("file_id").isin(files)))
         with scratch_scope(store.spark):
-            checked = materialize(once(check_subjects(records, self.code_lists, ROOT_COLUMNS)))
+            checked = materialize(once(check_subjects(records, self.code_lists, ROOT_COLUMNS, keep_xml=True)))
             last = last_records(checked, ROOT_COLUMNS)
             draft.write(
                 patch={table: root_rows(last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.columns import any_of
 from watchmill.operators.joins import lacking_key, lookup
+from watchmill.operators.ordering import in_order
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -88,11 +89,12 @@ def highest_id(stored: DataFrame, column: str) -> Column:
     return stored.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
 
 
-def with_new_ids(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
-    """Give every row without an id a new one, above all ids of ``stored``.
+def with_new_ids(rows: DataFrame, column: str, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Number ``rows`` in ``column``, without gaps, on from the highest id of ``stored``; by ``order`` if given."""
+    return in_order(rows, order).withColumn(column, highest_id(stored, column) + F.col("row_no")).drop("row_no")
 
-    Each task numbers from a range of its own, so there is no shuffle but there are gaps. The ids
-    are settled once the rows are written.
-    """
-    fresh = highest_id(stored, column) + 1 + F.monotonically_increasing_id()
-    return rows.withColumn(column, F.coalesce(column, fresh) if column in rows.columns else fresh)
+
+def number_inserted(merged: DataFrame, column: str, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The result of ``upsert`` with new ids for just the inserted rows."""
+    is_new = F.col("outcome") == INSERTED
+    return merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), column, stored, order))

@@ -44,22 +44,24 @@ def page_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: in
     return best.withColumn("row_no", F.col("row_no") - offset).where("row_no > 0") if offset else best
 
 
-def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_order(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 1 over all rows, without bringing them into one task.
 
-    After a distributed sort, each slice only needs to know how many rows lie before it.
+    After a distributed sort, each slice only needs to know how many rows lie before it. Without
+    ``order`` the rows are numbered as they lie.
     """
     sliced = _sorted_slices(rows, order)
     # The window sees one row per slice.
     before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
     slices = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
     row_no = F.col("_before") + F.col("_place") % 2**_SLICE_BITS + 1
-    return sliced.join(slices, "_slice", "left").select(*rows.columns, row_no.alias("row_no"))
+    return sliced.join(materialize(slices), "_slice", "left").select(*rows.columns, row_no.alias("row_no"))
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``_place``, which rises with ``order``, and ``_slice``, within which places have no gaps."""
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    ordered = rows.orderBy(*order) if order else rows
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     return placed.withColumn("_slice", F.shiftright("_place", _SLICE_BITS))
 
 

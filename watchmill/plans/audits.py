@@ -31,6 +31,9 @@ from watchmill.views import decode, fact_field, facts, subjects
 # What a profile needs in order to identify its subject, in the order in which gaps are reported.
 PROFILE_NEEDS = ("primary_name", "description", "date", "country", "source")
 
+_ENTRY = ["list_name", "code"]
+_CODED_TABLES = ("subject_names", "subject_facts", "associations")
+
 # A table, a column of it that points into another table, and some of its rows.
 _References = Iterator[tuple[str, str, DataFrame]]
 
@@ -39,39 +42,42 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored code or id that points at nothing. A subject id is sought under its row's type."""
     tables = open_tables(spark, data_dir)
 
-    def report(table: str, column: str, rows: DataFrame) -> DataFrame:
+    def report(table: str, rows: DataFrame) -> DataFrame:
         row_key = "list_name || ':' || code" if table == "code_lists" else f"string({row_id(table)})"
-        values = rows.selectExpr(f"'{table}'", row_key, f"'{column}'", f"string({column})")
-        return values.toDF("table_name", "row_key", "column_name", "bad_value")
-
-    return union_all(report(*broken) for broken in (*_dangling_codes(tables), *_dangling_ids(tables)))
+        return rows.selectExpr(f"'{table}' AS table_name", f"{row_key} AS row_key", "column_name", "value AS bad_value")
 
+    entries = tables["code_lists"].select(*_ENTRY)
+    broken = [report(table, dangling(_cited_codes(tables, table), _ENTRY, entries)) for table in _CODED_TABLES]
+    for table, column, rows in _dangling_ids(tables):
+        broken.append(report(table, rows.selectExpr("*", f"'{column}' AS column_name", f"string({column}) AS value")))
+    return union_all(broken)
 
-def _coded_columns(tables: Tables) -> _References:
-    coded_kinds = [kind for kind, fields in FACT_FIELDS.items() if CODED_COLUMNS.keys() & fields.names]
-    coded_rows = [(table, tables[table]) for table in ("subject_names", "associations")]
-    coded_rows += [("subject_facts", facts(tables, kind)) for kind in coded_kinds]
-    for table, rows in coded_rows:
-        for column in filter(CODED_COLUMNS.get, rows.columns):
-            yield table, column, rows
 
+def _cited_codes(tables: Tables, table: str) -> DataFrame:
+    """The table's rows once for each code that they cite, all from one scan.
 
-def _cited_entry(column: str) -> list[Column]:
-    list_name = CODED_COLUMNS[column]
-    return [F.lit(list_name).alias("list_name"), list_code(list_name, F.col(column)).alias("code")]
+    A code is the ``value`` in ``column_name``, and stands for the entry ``code`` of ``list_name``.
+    """
+    rows = tables[table]
+    values = {column: F.col(column) for column in rows.columns if column in CODED_COLUMNS}
+    if table == "subject_facts":
+        kinds = {name: [kind for kind in FACT_FIELDS if name in FACT_FIELDS[kind].names] for name in CODED_COLUMNS}
+        values = {column: fact_field(column, *own) for column, own in kinds.items() if own}
+        rows = rows.where(F.col("fact_kind").isin(sorted({kind for own in kinds.values() for kind in own})))
 
+    def citation(column: str, value: Column) -> Column:
+        list_name = CODED_COLUMNS[column]
+        fields = (F.lit(column), value.cast("string"), F.lit(list_name), list_code(list_name, value))
+        return F.struct(*[field.alias(name) for field, name in zip(fields, ("column_name", "value", *_ENTRY))])
 
-def _dangling_codes(tables: Tables) -> _References:
-    code_lists = tables["code_lists"]
-    entries = code_lists.select("list_name", "code")
-    for table, column, rows in _coded_columns(tables):
-        yield table, column, dangling(rows, _cited_entry(column), entries)
-    parent = [recode(F.col("list_name"), PARENT_LISTS), F.col("parent_code").cast("string")]
-    yield "code_lists", "parent_code", dangling(code_lists, parent, entries)
+    cited = [F.when(value.isNotNull(), citation(column, value)) for column, value in values.items()]
+    return rows.select(row_id(table), F.inline(F.array_compact(F.array(*cited))))
 
 
 def _dangling_ids(tables: Tables) -> _References:
-    stored, links = subjects(tables), tables["associations"]
+    stored, links, code_lists = subjects(tables), tables["associations"], tables["code_lists"]
+    parent = [recode(F.col("list_name"), PARENT_LISTS), F.col("parent_code").cast("string")]
+    yield "code_lists", "parent_code", dangling(code_lists, parent, code_lists.select(*_ENTRY))
     for table in ("subject_names", "subject_facts"):
         yield table, "subject_id", dangling(tables[table], SUBJECT, stored)
     yield "associations", "source_id", dangling(links, SOURCE, stored)
@@ -87,10 +93,9 @@ def _dangling_ids(tables: Tables) -> _References:
 def code_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code list entry with the number of stored names, facts and links that cite it, to find unused ones."""
     tables = open_tables(spark, data_dir)
-    entry = ["list_name", "code"]
-    cited = union_all(rows.select(*_cited_entry(column)) for _, column, rows in _coded_columns(tables))
-    uses = cited.groupBy(*entry).agg(F.count("*").alias("use_count"))
-    return tables["code_lists"].select(*entry, "entry_name").join(uses, entry, "left").fillna({"use_count": 0})
+    cited = union_all(_cited_codes(tables, table).select(*_ENTRY) for table in _CODED_TABLES)
+    uses = cited.groupBy(*_ENTRY).agg(F.count("*").alias("use_count"))
+    return tables["code_lists"].select(*_ENTRY, "entry_name").join(uses, _ENTRY, "left").fillna({"use_count": 0})
 
 
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Which information sources the subjects cite."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from watchmill.operators.joins import having_key, lookup
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import SUBJECT
 from watchmill.sources.store import Tables, open_tables
-from watchmill.views import facts
+from watchmill.views import facts, subjects_by_id
 
 # A HyperLogLog sketch with 2 ** 14 buckets errs by about 1%.
 _SKETCH_BITS = 14
@@ -25,9 +27,12 @@ def cited_sources(tables: Tables, subjects: DataFrame | None = None) -> DataFram
     )
 
 
-def sources_of_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sources that each subject cites, numbered in name order."""
-    return cited_sources(open_tables(spark, data_dir))
+def sources_of_subjects(
+    spark: SparkSession, data_dir: str, *, person_ids: Sequence[int] = (), entity_ids: Sequence[int] = ()
+) -> DataFrame:
+    """The stored sources that each subject cites, or each of the given ones, numbered in name order."""
+    tables = open_tables(spark, data_dir)
+    return cited_sources(tables, subjects_by_id(tables, person_ids, entity_ids) if person_ids or entity_ids else None)
 
 
 def approx_source_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from watchmill.feed.layout import LINKS
 from watchmill.feed.lists import check_list_entries
 from watchmill.feed.parsing import parse
 from watchmill.feed.records import accepted, once, rejected, well_formed
-from watchmill.feed.subjects import CODED_GROUPS, check_subjects, last_records, parse_subjects, unlisted_codes
+from watchmill.feed.subjects import check_subjects, last_records, parse_subjects, parse_with_codes, unlisted_codes
 from watchmill.functions.columns import is_true
 from watchmill.functions.xml import element_names
 from watchmill.operators.frames import union_all
@@ -46,7 +46,8 @@ def validate_feed_files(
 def quarantine_records(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Set aside every rejected Person and Entity record with its XML. Returns a row for each reason."""
     tables, store = open_load(spark, data_dir, store_dir)
-    written = store.publish(append={"rejected_records": rejected(check_subjects(tables.feed, store["code_lists"]))})
+    checked = check_subjects(tables.feed, store["code_lists"], keep_xml=True)
+    written = store.publish(append={"rejected_records": rejected(checked)})
     return written["rejected_records"].select(
         "record_id", F.explode("reasons").alias("reason"), "file_id", "record_tag", "subject_id"
     )
@@ -60,7 +61,8 @@ def missing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     entry = ["list_name", "code"]
-    cited = unlisted_codes(parse_subjects(tables.feed, CODED_GROUPS).where("is_sound"), tables["code_lists"])
+    sound = parse_with_codes(tables.feed).where("is_sound")
+    cited = unlisted_codes(sound, tables["code_lists"], "record_id").distinct()
     counted = cited.groupBy(*entry).agg(F.count("*").alias("record_count"), F.min("file_id").alias("first_file_id"))
     delivered = check_list_entries(tables["feed_lists"]).where("is_accepted").select(*entry).distinct()
     return mark_key(counted, delivered, entry, "is_delivered")
@@ -70,11 +72,12 @@ def absent_from_full_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored subjects that neither the newest full file nor any later one mentions; none without a full file.
 
     A load deletes nothing, so these may have been withdrawn without notice. Any well-formed record
-    is a mention, accepted or not.
+    is a mention, accepted or not. The full file may be plain or packed.
     """
     tables = open_tables(spark, data_dir)
     stored = roots(tables).select(*SUBJECT, "record_action", "record_date", "active_status")
-    full = drop_folder.newest_files(tables["feed_files"], ["full"]).first()
+    files = tables["feed_files"].withColumn("file_name", drop_folder.unpacked_name(F.col("file_name")))
+    full = drop_folder.newest_files(files, ["full"]).first()
     if full is None:
         return stored.limit(0)
     mentions = parse_subjects(tables.feed.where(F.col("file_id") >= full.file_id), columns=()).where("is_sound")

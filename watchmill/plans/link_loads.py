@@ -8,7 +8,7 @@ from watchmill.feed.subjects import check_subjects, not_about
 from watchmill.loading import merges
 from watchmill.operators.frames import union_labelled
 from watchmill.operators.merge import INSERTED, without_conflicts
-from watchmill.schema import FEED_ORDER, LINK_ORDER, NATURAL_KEYS, PERIOD_PIECES
+from watchmill.schema import DATED_LINK_KEY, DATED_LINK_OWNERS, FEED_ORDER, LINK_ORDER, NATURAL_KEYS, PERIOD_PIECES
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Store, Tables, open_load, open_tables
 from watchmill.views import subjects
@@ -34,8 +34,12 @@ def load_associations(spark: SparkSession, data_dir: str, *, store_dir: str | No
 
 
 def load_specific_links(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Upsert the valid links into the dated tables of public figures and special entities. Returns both."""
-    tables, store = open_load(spark, data_dir, store_dir)
+    """Upsert the valid links into the dated tables of public figures and special entities. Returns both.
+
+    In a new store these two start empty, so that they show just what the feed says.
+    """
+    tables = open_tables(spark, data_dir)
+    store = Store(spark, store_dir, seed=tables.without(*DATED_LINK_OWNERS))
     links, loaded_at = materialize(_checked_links(tables.feed, store)), merges.load_time()
     merged = {
         table: merges.merge_dated_links(store[table], valid_links(links), tag, loaded_at)
@@ -43,7 +47,7 @@ def load_specific_links(spark: SparkSession, data_dir: str, *, store_dir: str |
     }
     written = store.publish(merged, append={"rejected_links": rejected_links(links)})
     both = union_labelled("link_kind", {tag: written[table] for tag, table in merges.DATED_LINK_TABLES.items()})
-    return both.select("link_kind", *merges.DATED_LINK_KEY, *merges.LINK_STATE, *PERIOD_PIECES)
+    return both.select("link_kind", *DATED_LINK_KEY, *merges.LINK_STATE, *PERIOD_PIECES)
 
 
 def quarantine_links(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

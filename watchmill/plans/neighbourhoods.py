@@ -88,7 +88,9 @@ def _next_depth(links: DataFrame, level: DataFrame) -> DataFrame:
 
 
 def _with_latest_details(links: DataFrame, tables: Tables) -> DataFrame:
-    details = tables["association_details"].select("association_id", *_DETAIL)
+    links = materialize(links)
+    details = tables["association_details"].join(links, "association_id", "left_semi")
+    details = details.select("association_id", *_DETAIL)
     latest = one_per_key(details, ["association_id"], ["detail_id"], nulls_match=True)
     return links.join(latest, "association_id", "left").select(*links.columns, *_DETAIL)
 

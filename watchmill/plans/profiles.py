@@ -1,10 +1,12 @@
 """Full profiles: a subject with its names and facts nested under it and all codes decoded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.columns import is_true
-from watchmill.operators.frames import union_all
+from watchmill.operators.frames import one_row_each, union_all
 from watchmill.operators.joins import having_key, lookup
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import DESCRIPTION_LISTS, ENTITY, FACT_FIELDS, FACT_LISTS, NAME_PARTS, PERSON, ROOTS, fact_kinds
@@ -45,11 +47,13 @@ def profiles(
     items = items.join(roots, key, "left_semi")
 
     lists = ["names", *[FACT_LISTS[kind] for kind in fact_kinds(subject_type)]]
-    group, columns = [key], [F.coalesce(name, F.array()).alias(name) for name in lists]
+    gathered = _in_parts(items, key, items_per_part or ITEMS_PER_PART).groupBy(key, "part_no").agg(*map(_gather, lists))
+    columns = [F.coalesce(name, F.array()).alias(name) for name in lists]
     if items_per_part:
-        items = _in_parts(items, key, items_per_part)
-        group, columns = [key, "part_no"], [F.coalesce("part_no", F.lit(1)).alias("part_no"), *columns]
-    gathered = items.groupBy(*group).agg(*map(_gather, lists))
+        columns = [F.coalesce("part_no", F.lit(1)).alias("part_no"), *columns]
+    else:
+        # The parts are sorted apart, so the task that gets an outsized subject only strings them together.
+        gathered = gathered.groupBy(key).agg(*map(_strung_together, lists))
     return roots.join(gathered, key, "left").select(*roots.columns, *columns)
 
 
@@ -92,12 +96,10 @@ def _other_fact_items(tables: Tables, subject_type: str) -> DataFrame:
 def _in_parts(items: DataFrame, key: str, items_per_part: int) -> DataFrame:
     """Add ``part_no``. Only the items of the few subjects that need several parts are sorted and numbered."""
     outsized = materialize(items.groupBy(key).count().where(F.col("count") > items_per_part))
-    if outsized.isEmpty():
-        return items.withColumn("part_no", F.lit(1))
     item = ["kind", "rank"]
-    numbered = in_sequence(materialize(items.select(key, *item).join(outsized, key, "left_semi")), [key], item)
+    numbered = in_sequence(items.select(key, *item).join(outsized, key, "left_semi"), [key], item)
     parts = numbered.select(*item, F.ceil(F.col("row_no") / items_per_part).cast("int").alias("part_no"))
-    return items.join(parts, item, "left").fillna({"part_no": 1})
+    return items.join(materialize(parts), item, "left").fillna({"part_no": 1})
 
 
 def _gather(name: str) -> Column:
@@ -105,11 +107,23 @@ def _gather(name: str) -> Column:
     return F.sort_array(F.collect_list(ranked))[name].alias(name)
 
 
-def entity_profiles(spark: SparkSession, data_dir: str, *, items_per_part: int | None = None) -> DataFrame:
-    """The full profile of every entity, each in one row unless ``items_per_part`` is given."""
-    return profiles(open_tables(spark, data_dir), ENTITY, items_per_part=items_per_part)
+def _strung_together(name: str) -> Column:
+    return F.flatten(F.sort_array(F.collect_list(F.struct("part_no", name)))[name]).alias(name)
+
 
+def _given(spark: SparkSession, ids: Sequence[int] | None) -> DataFrame | None:
+    return None if ids is None else one_row_each(spark, "id", ids).selectExpr("bigint(id)")
 
-def person_profiles(spark: SparkSession, data_dir: str, *, items_per_part: int | None = ITEMS_PER_PART) -> DataFrame:
-    """The full profile of every person. An outsized profile runs on in further rows, by ``part_no``."""
-    return profiles(open_tables(spark, data_dir), PERSON, items_per_part=items_per_part)
+
+def entity_profiles(
+    spark: SparkSession, data_dir: str, *, ids: Sequence[int] | None = None, items_per_part: int | None = None
+) -> DataFrame:
+    """The full profile of every entity, or of those with these ``ids``; in one row unless ``items_per_part``."""
+    return profiles(open_tables(spark, data_dir), ENTITY, ids=_given(spark, ids), items_per_part=items_per_part)
+
+
+def person_profiles(
+    spark: SparkSession, data_dir: str, *, ids: Sequence[int] | None = None, items_per_part: int | None = ITEMS_PER_PART
+) -> DataFrame:
+    """The full profile of every person, or of those with these ``ids``. An outsized one runs on in further rows."""
+    return profiles(open_tables(spark, data_dir), PERSON, ids=_given(spark, ids), items_per_part=items_per_part)

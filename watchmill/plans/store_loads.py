@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from watchmill.feed.lists import check_list_entries
 from watchmill.feed.records import once, rejected
-from watchmill.loading.counts import reconcile
 from watchmill.loading.delivery import Delivery, LoadOptions, load_subjects
 from watchmill.loading.merges import merge_code_lists
 from watchmill.loading.purge import purge_subjects
+from watchmill.loading.repair import repair
 from watchmill.loading.resumable import ResumableLoad
 from watchmill.operators.frames import count_each, in_parallel, union_all
 from watchmill.operators.joins import lookup
 from watchmill.schema import DESCRIPTION_LISTS
 from watchmill.sources import drop_folder
 from watchmill.sources.scratch import materialize
-from watchmill.sources.store import Store, Tables, open_load, open_tables
+from watchmill.sources.store import Store, open_load, open_tables
 from watchmill.views import roots
 
 # Lists whose batches skip a faulty entry instead of failing.
 TOLERANT_LISTS = ("country", "sanctions_reference")
+# The tables whose purged rows are listed by default. The others hold second copies of links and notes.
+REPORTED_PURGES = ("persons", "entities", "subject_names", "subject_facts", "associations", "association_details")
 
 _NO_FILE = Row(file_id=None, file_name=None, verdict="no_file")
 
@@ -30,12 +32,12 @@ _NO_FILE = Row(file_id=None, file_name=None, verdict="no_file")
 def apply_deliveries(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
-    """Merge all deliveries into the store as one version. Returns each table's reconciled row counts."""
+    """Merge all deliveries into the store as one version. Returns each table's row counts, which must add up."""
     tables, store = open_load(spark, data_dir, store_dir)
-    before, draft = Tables(spark, store.catalog), store.draft()
-    Delivery(draft, options).write(tables.feed, tables["feed_lists"])
+    draft = store.draft()
+    Delivery(draft, options).write(tables.feed, tables["feed_lists"], reconciled=True)
     draft.commit()
-    return reconcile(before, store, draft.written)
+    return store["load_counts"]
 
 
 def load_latest_feeds(
@@ -123,7 +125,19 @@ def commit_list_batches(spark: SparkSession, data_dir: str, *, store_dir: str |
     return batches.withColumnRenamed("batch_list", "list_name")
 
 
-def cascade_delete_subjects(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Purge the subjects whose last action was 'del', with all that depends on them. Returns the deleted rows."""
+def cascade_delete_subjects(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, reported: Sequence[str] = REPORTED_PURGES
+) -> DataFrame:
+    """Purge the subjects whose last action was 'del', with all that depends on them.
+
+    Returns the rows deleted from the ``reported`` tables, or from all if none is named.
+    """
+    _, store = open_load(spark, data_dir, store_dir)
+    deleted = purge_subjects(store, roots(store).where("record_action = 'del'"))
+    return deleted.where(F.col("table_name").isin(*reported)) if reported else deleted
+
+
+def repair_store(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Remove orphans and merge repeated sources, citations and links. Returns every row that changed, and how."""
     _, store = open_load(spark, data_dir, store_dir)
-    return purge_subjects(store, roots(store).where("record_action = 'del'"))
+    return repair(store)

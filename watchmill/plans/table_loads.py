@@ -41,7 +41,7 @@ def load_reference_lists(spark: SparkSession, data_dir: str, *, store_dir: str |
 def _load_roots(tables: Tables, store: Store, subject_type: str) -> DataFrame:
     table, _ = ROOTS[subject_type]
     records = tables.feed.where(F.col("record_tag") == SUBJECT_TAGS[subject_type])
-    checked = materialize(check_subjects(records, store["code_lists"], ROOT_COLUMNS))
+    checked = check_subjects(records, store["code_lists"], ROOT_COLUMNS, keep_xml=True)
     merged = merges.merge_roots(store[table], last_records(checked, ROOT_COLUMNS), subject_type, merges.load_time())
     written = store.publish({table: merged}, append={"rejected_records": rejected(checked)})
     return written[table].drop("last_updated")
@@ -135,8 +135,8 @@ def insert_names_skip_conflicts(spark: SparkSession, data_dir: str, *, store_dir
 def load_association_details(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Clean and check analysts' notes on associations, and derive their dates.
 
-    Good notes go to ``checked_details`` and the others to ``rejected_details``. Returns both, with
-    ``reject_reason``.
+    This is a review of all stored notes: good ones go to ``checked_details`` and the others to
+    ``rejected_details``. Returns both, with ``reject_reason``. New notes are added by ``append_notes``.
     """
     tables, store = open_load(spark, data_dir, store_dir)
     checked = materialize(check_details(tables["association_details"], store["associations"]))

@@ -78,9 +78,10 @@ def _subject_tables(tables: Tables, subject_type: str) -> dict[str, DataFrame]:
 
 
 def _link_tables(tables: Tables) -> dict[str, DataFrame]:
+    note_dates = {name: F.coalesce(from_pieces, name) for name, from_pieces in period_dates().items()}
     links = {
         "associations": _with_plain_id(tables, "associations"),
-        "association_details": _with_dates(_with_plain_id(tables, "association_details"), period_dates()),
+        "association_details": _with_dates(_with_plain_id(tables, "association_details"), note_dates),
     }
     for owner in ("public_figure", "special_entity"):
         dated = _with_plain_id(tables, f"{owner}_links")

@@ -29,6 +29,9 @@ LINK_ORDER = [*FEED_ORDER, "ordinal"]
 
 # Table and id column of each subject type.
 ROOTS = {PERSON: ("persons", "person_id"), ENTITY: ("entities", "entity_id")}
+# The two tables of dated links, and the type of subject that owns the links of each.
+DATED_LINK_OWNERS = {"public_figure_links": PERSON, "special_entity_links": ENTITY}
+DATED_LINK_KEY = ["owner_id", "associate_id", "associate_type", "relationship_code"]
 
 # The columns of ``subject_names`` that spell the name of each subject type.
 NAME_PARTS = {
@@ -116,6 +119,19 @@ INPUT_TABLES = {
     ),
 }
 
+_DATED_LINKS = _struct(
+    link_id=LONG,
+    owner_id=LONG,
+    associate_id=LONG,
+    associate_type=TEXT,
+    relationship_code=INT,
+    is_former=FLAG,
+    start_date=DATE,
+    end_date=DATE,
+    **_PERIOD,
+    created_at=TIME,
+)
+
 # The watch list itself.
 CORE_TABLES = {
     "code_lists": _struct(
@@ -198,26 +214,27 @@ CORE_TABLES = {
         confidence_level=INT,
         verification_status=TEXT,
         created_at=TIME,
+        start_date=DATE,
+        end_date=DATE,
     ),
+    **dict.fromkeys(DATED_LINK_OWNERS, _DATED_LINKS),
 }
 
-_DATED_LINKS = _struct(
-    link_id=LONG,
-    owner_id=LONG,
-    associate_id=LONG,
-    associate_type=TEXT,
-    relationship_code=INT,
-    is_former=FLAG,
-    start_date=DATE,
-    end_date=DATE,
-    **_PERIOD,
-    created_at=TIME,
-)
+# The tables whose rows a repair may remove.
+REPAIRED_TABLES = [name for name in CORE_TABLES if name not in ("code_lists", "persons", "entities")]
+
+
+def _extended(table: str, **fields: DataType) -> StructType:
+    return StructType([*CORE_TABLES[table], *_struct(**fields)])
+
 
 # Tables that only loads produce; a store starts with them empty.
 LOAD_TABLES = {
-    "public_figure_links": _DATED_LINKS,
-    "special_entity_links": _DATED_LINKS,
+    "checked_details": CORE_TABLES["association_details"],
+    "rejected_details": _extended("association_details", reject_reason=TEXT),
+    **{f"removed_{table}": _extended(table, outcome=TEXT, kept_id=LONG) for table in REPAIRED_TABLES},
+    "subject_origins": _struct(subject_id=LONG, subject_type=TEXT, file_id=LONG, record_id=LONG),
+    "load_counts": _struct(table_name=TEXT, rows_before=LONG, rows_removed=LONG, rows_added=LONG, rows_after=LONG),
     "rejected_records": _struct(
         file_id=LONG, record_id=LONG, record_tag=TEXT, subject_id=LONG, reasons=ArrayType(TEXT), raw_xml=TEXT
     ),
@@ -240,6 +257,10 @@ STREAM_TABLES = {
     "subject_deliveries": _struct(
         subject_type=TEXT, subject_id=LONG, file_id=LONG, record_id=LONG, delivery_count=LONG
     ),
+    "ingested_records": _struct(file_id=LONG, record_id=LONG),
+    "measured_records": _struct(
+        file_id=LONG, record_id=LONG, received_day=DATE, record_tag=TEXT, is_sound=FLAG, xml_bytes=LONG
+    ),
     "subject_arrivals": _struct(subject_type=TEXT, subject_id=LONG, available_at=TIME),
     "held_links": _struct(
         file_id=LONG,
@@ -266,6 +287,16 @@ STREAM_TABLES = {
 STORE_TABLES = CORE_TABLES | LOAD_TABLES | STREAM_TABLES
 TABLES = INPUT_TABLES | STORE_TABLES
 
+# How written tables are laid out, so that a filter on these columns skips whole folders and pages.
+PARTITION_COLUMNS = {"subject_facts": ["fact_kind"]}
+SORT_COLUMNS = {
+    "subject_names": SUBJECT,
+    "subject_facts": ["fact_kind", *SUBJECT],
+    "associations": SOURCE,
+    "association_details": ["association_id"],
+    **dict.fromkeys(DATED_LINK_OWNERS, ["owner_id"]),
+}
+
 # The tables that can be patched. A patch replaces all rows that have one of its keys.
 PATCH_KEYS = {
     "code_lists": ["list_name", "code"],
@@ -277,6 +308,7 @@ PATCH_KEYS = {
     "associations": ["association_id"],
     "public_figure_links": ["link_id"],
     "special_entity_links": ["link_id"],
+    "subject_origins": SUBJECT,
     "subject_deliveries": SUBJECT,
     "held_links": LINK_ORDER,
     "sanction_changes": SUBJECT,

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # XML names differ by case, and from_xml follows this setting when it matches them.
+    # Spares from_xml the lower-casing of every name. Results are the same without it.
     "spark.sql.caseSensitive": "true",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs the next step a shuffle.
@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load generates more classes than the default cache holds, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams remember every record's id, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording call sites doubles the time that it takes to build the wide feed expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchmill.sources.filesystem import SharedPath
 
@@ -54,19 +55,27 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def write_and_reopen(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """A Parquet folder with the columns in the order of ``schema``, even if it is partitioned by some."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+
+def write_and_reopen(
+    rows: DataFrame, path: str, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back, in ``spark`` if one is given."""
-    rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return read_folder(spark or rows.sparkSession, rows.schema, path)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a checkpoint, a written table has a measured size and prunable columns. Spark therefore
     broadcasts it only when it is small, and each reader pays only for what it uses.
     """
-    return write_and_reopen(rows, scratch_path(spark or rows.sparkSession), spark)
+    return write_and_reopen(rows, scratch_path(spark or rows.sparkSession), spark, partition_by)
 
 
 def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

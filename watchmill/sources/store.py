@@ -19,9 +19,18 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from watchmill.functions.columns import is_true
 from watchmill.operators.frames import conform, empty, in_parallel, spread, union_all
 from watchmill.operators.joins import lacking_key, lookup
-from watchmill.schema import CORE_TABLES, INPUT_TABLES, PATCH_KEYS, STORE_TABLES, TABLES
+from watchmill.schema import (
+    CORE_TABLES,
+    DATED_LINK_OWNERS,
+    INPUT_TABLES,
+    PARTITION_COLUMNS,
+    PATCH_KEYS,
+    SORT_COLUMNS,
+    STORE_TABLES,
+    TABLES,
+)
 from watchmill.sources.filesystem import SharedPath
-from watchmill.sources.scratch import shared_folder, write_and_reopen
+from watchmill.sources.scratch import read_folder, shared_folder, write_and_reopen
 
 log = logging.getLogger(__name__)
 
@@ -67,19 +76,26 @@ class Tables:
         """``feed_records``, laid out so that every core takes part in parsing them."""
         return spread(self["feed_records"])
 
+    def without(self, *names: str) -> "Tables":
+        """The same tables, but with these empty."""
+        return Tables(self.spark, {name: table for name, table in self.catalog.items() if name not in names})
+
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The newest version of a store, or a folder that holds one ``<name>.parquet`` per table.
 
-    Input tables such as ``search_requests`` may be laid into a store's folder in the same way.
+    Input tables such as ``search_requests`` may be laid into a store's folder in the same way. A
+    folder may lack the two tables of dated links, which are then empty.
     """
     folder = SharedPath(spark, location)
 
     def in_folder(schemas: Mapping[str, StructType]) -> dict[str, Table]:
         return {name: Table(schema, [f"{folder}/{name}.parquet"]) for name, schema in schemas.items()}
 
-    stored = Store(spark, location).catalog if (folder / _MANIFESTS).exists() else in_folder(CORE_TABLES)
-    return Tables(spark, in_folder(INPUT_TABLES) | stored)
+    if (folder / _MANIFESTS).exists():
+        return Tables(spark, in_folder(INPUT_TABLES) | Store(spark, location).catalog)
+    absent = [name for name in DATED_LINK_OWNERS if not (folder / f"{name}.parquet").exists()]
+    return Tables(spark, in_folder(INPUT_TABLES | CORE_TABLES)).without(*absent)
 
 
 class Store(Tables):
@@ -165,6 +181,11 @@ class Draft:
         self._changes.update(zip(writes, in_parallel(self.store.spark, *writes.values())))
         return {name: self.written[name] for name in writes}
 
+    @property
+    def tables(self) -> Tables:
+        """The store as it would be after ``commit``."""
+        return Tables(self.store.spark, self.store.catalog | self._changes)
+
     def commit(self, marks: Mapping[str, int] | None = None) -> None:
         """Publish what was written, with ``marks`` that record a writer's progress.
 
@@ -198,7 +219,8 @@ class Draft:
         """Write rows of a table to a new folder, and return that."""
         folder = f"{self.store.root}/{name}/{self._version:010d}-{uuid.uuid4().hex}"
         declared = conform(rows, TABLES[name]) if name in TABLES else rows
-        self.written[name] = write_and_reopen(declared, folder, self.store.spark)
+        laid_out = declared.sortWithinPartitions(*SORT_COLUMNS[name]) if name in SORT_COLUMNS else declared
+        self.written[name] = write_and_reopen(laid_out, folder, self.store.spark, PARTITION_COLUMNS.get(name, ()))
         return folder
 
 
@@ -208,7 +230,8 @@ def _table_in_manifest(name: str, entry: dict) -> Table:
 
 
 def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else empty(spark, schema)
+    # Spark reads several partitioned folders only one by one.
+    return union_all(read_folder(spark, schema, folder) for folder in folders) if folders else empty(spark, schema)
 
 
 def _merged_patches(spark: SparkSession, table: Table, key: list[str]) -> DataFrame:

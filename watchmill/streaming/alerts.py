@@ -12,7 +12,7 @@ from watchmill.operators.joins import salted_join
 from watchmill.schema import SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store
-from watchmill.streaming.runner import publish_batches
+from watchmill.streaming.runner import not_seen, publish_batches
 from watchmill.views import REPORT_DAY, listed_names
 
 
@@ -27,9 +27,9 @@ def start_alerts(
     names = materialize(names.agg(F.min("name_id").alias("name_id")))
 
     def write_batch(draft: Draft, asked: DataFrame) -> None:
-        # A stateful stream runs without adaptive execution, so the join is left to the store's session.
-        alerts = salted_join(materialize(asked, store.spark), names, ["subject_type", "words"])
-        draft.write(append={"screening_alerts": alerts.drop("words")})
+        alerts = salted_join(materialize(asked.distinct(), store.spark), names, ["subject_type", "words"])
+        new = not_seen(materialize(alerts.drop("words")), draft.store["screening_alerts"], ["request_id", "subject_id"])
+        draft.write(append={"screening_alerts": new})
 
     asked = requests.select("request_id", "subject_type", "requested_at", word_bag(F.col("name_text")).alias("words"))
-    return publish_batches(asked.dropDuplicates(["request_id"]), store, "alerts", write_batch, every=every)
+    return publish_batches(asked, store, "alerts", write_batch, every=every)

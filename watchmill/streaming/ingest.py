@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from watchmill.feed.records import once, rejected
 from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects
 from watchmill.loading.merges import load_time, root_rows
-from watchmill.operators.frames import union_all
+from watchmill.operators.frames import spread, union_all
 from watchmill.operators.joins import having_key
 from watchmill.schema import FEED_ORDER, ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store, Tables
-from watchmill.streaming.runner import publish_batches
+from watchmill.streaming.runner import not_seen, publish_batches
 from watchmill.views import roots
 
 
@@ -20,20 +20,23 @@ def start_ingest(records: DataFrame, store: Store, every: str | None = None) ->
     """Upsert a stream of feed records into the root tables and quarantine the rejected ones.
 
     ``subject_deliveries`` keeps the place of each subject's winning record, so one that lands late
-    is counted but overwrites nothing newer. There is no watermark, because no record is too late.
-    A batch writes only the rows that it changes.
+    is counted but overwrites nothing newer. No record is too late, so the ids of those that have landed
+    are kept in a table, ``ingested_records``, rather than in the stream's state. A batch writes only the
+    rows that it changes.
     """
-    return publish_batches(once(records), store, "ingest", _write_batch, every=every)
+    return publish_batches(records, store, "ingest", _write_batch, every=every)
 
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store, loaded_at = draft.store, load_time()
-    checked = materialize(check_subjects(records, store["code_lists"], ROOT_COLUMNS), store.spark)
+    checked = once(check_subjects(spread(records), store["code_lists"], ROOT_COLUMNS, keep_xml=True))
+    checked = materialize(not_seen(checked, store["ingested_records"], FEED_ORDER))
     progress = materialize(_progress(store["subject_deliveries"], checked.where("is_accepted")))
     winners = progress.where("is_new")
     patches = {table: root_rows(winners, subject_type, loaded_at) for subject_type, (table, _) in ROOTS.items()}
     patches["subject_deliveries"] = progress.select(*SUBJECT, *FEED_ORDER, "delivery_count")
-    draft.write(patch=patches, append={"rejected_records": rejected(checked)})
+    appended = {"rejected_records": rejected(checked), "ingested_records": checked.select(*FEED_ORDER)}
+    draft.write(patch=patches, append=appended)
 
 
 def _progress(earlier: DataFrame, landed: DataFrame) -> DataFrame:

@@ -4,39 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmill.feed.records import once
 from watchmill.functions.xml import is_sound
-from watchmill.operators.frames import union_all
-from watchmill.schema import FEED_ORDER
-from watchmill.sources.store import Store
-from watchmill.streaming.runner import publish_batches
-
-
-def daily_volume(records: DataFrame) -> DataFrame:
-    """Per day and tag: distinct records, their further copies, broken XML and bytes. Batch or stream."""
-    raw, group = F.col("raw_xml"), ["received_day", "record_tag"]
-    rows = records.withColumn("received_day", F.col("received_at").cast("date"))
-    measured = rows.select(*FEED_ORDER, *group, is_sound(raw).alias("is_sound"), F.octet_length(raw).alias("bytes"))
-    record_count = F.count("is_sound")
-    return (
-        union_all([once(measured), rows.select(*group, F.lit(True).alias("is_row"))])
-        .groupBy(*group)
-        .agg(
-            record_count.alias("record_count"),
-            (F.count("is_row") - record_count).alias("repeat_count"),
-            F.count_if(~F.col("is_sound")).alias("malformed_count"),
-            F.zeroifnull(F.sum("bytes")).alias("xml_bytes"),
-        )
-    )
+from watchmill.operators.frames import spread, union_all
+from watchmill.schema import FEED_ORDER, TABLES
+from watchmill.sources.scratch import materialize
+from watchmill.sources.store import Draft, Store
+from watchmill.streaming.runner import not_seen, publish_batches
+
+_GROUP = ["received_day", "record_tag"]
 
 
 def start_volume_monitor(records: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the table ``daily_volume``. It has a few rows per day and is rewritten whole, so none is too late."""
-    return publish_batches(
-        daily_volume(records),
-        store,
-        "volume_monitor",
-        lambda draft, totals: draft.write({"daily_volume": totals}),
-        every=every,
-        output_mode="complete",
+    """Keep ``daily_volume``: per day and tag the distinct records, their further copies, broken XML and bytes.
+
+    It has a few rows per day and is rewritten whole, so no record is too late. ``measured_records``
+    keeps what has been counted, to tell a new record from a copy.
+    """
+    return publish_batches(records, store, "volume_monitor", _write_batch, every=every)
+
+
+def _write_batch(draft: Draft, records: DataFrame) -> None:
+    store, raw = draft.store, F.col("raw_xml")
+    measures = {"is_sound": is_sound(raw), "xml_bytes": F.octet_length(raw)}
+    rows = spread(records).withColumns({"received_day": F.col("received_at").cast("date"), **measures})
+    landed = materialize(rows.groupBy(*FEED_ORDER, *_GROUP, *measures).count(), store.spark)
+    draft.write(append={"measured_records": not_seen(landed.drop("count"), store["measured_records"], FEED_ORDER)})
+
+    # Every row counts as a repeat, and every new record takes one of them back.
+    repeats = landed.selectExpr(*_GROUP, "count AS repeat_count")
+    new = draft.written["measured_records"].selectExpr(
+        *_GROUP, "1 AS record_count", "-1 AS repeat_count", "int(NOT is_sound) AS malformed_count", "xml_bytes"
     )
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in TABLES["daily_volume"].names if name not in _GROUP]
+    draft.write({"daily_volume": union_all([store["daily_volume"], repeats, new]).groupBy(*_GROUP).agg(*totals)})

@@ -1,5 +1,6 @@
 """Readings of the stored tables that many jobs share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from watchmill.functions.codes import list_code
 from watchmill.functions.dates import covers
 from watchmill.functions.text import fold, plain_int
-from watchmill.operators.frames import union_labelled
+from watchmill.operators.frames import one_row_each, union_labelled
 from watchmill.operators.joins import having_key, lookup, mark_key
-from watchmill.schema import CODED_COLUMNS, ROOTS, SUBJECT
+from watchmill.schema import CODED_COLUMNS, DATED_LINK_OWNERS, ROOTS, SUBJECT
 from watchmill.sources.store import Tables
 
 # The day for which sanctions and offices are reported unless a job is given another.
@@ -32,6 +33,19 @@ def subjects(tables: Tables) -> DataFrame:
     return roots(tables).select(*SUBJECT)
 
 
+def subjects_by_id(tables: Tables, person_ids: Sequence[int] = (), entity_ids: Sequence[int] = ()) -> DataFrame:
+    """Type and id of the given persons and entities, whether or not they are stored."""
+    given = {kind: one_row_each(tables.spark, "id", ids) for kind, ids in zip(ROOTS, (person_ids, entity_ids))}
+    return union_labelled("subject_type", given).selectExpr("subject_type", "bigint(id) AS subject_id")
+
+
+def dated_links(tables: Tables) -> DataFrame:
+    """The rows of both tables of dated links by ``table_name``, with owner and associate as source and target."""
+    ends = {"owner_id": "source_id", "associate_id": "target_id", "associate_type": "target_type"}
+    typed = {table: tables[table].withColumn("source_type", F.lit(kind)) for table, kind in DATED_LINK_OWNERS.items()}
+    return union_labelled("table_name", typed).withColumnsRenamed(ends)
+
+
 def smallest_id(tables: Tables, subject_type: str) -> int | None:
     """The id of the first stored person or entity; None if there is none."""
     table, key = ROOTS[subject_type]
