@@ -19,6 +19,8 @@ _SIZES = 48
 _COVERS = 40
 # The share of its price that a size loses each time that it is covered.
 _DISCOUNT = 0.15
+# How many of a configuration's items the rounding may exchange for a better fit.
+_MAX_LEEWAY = 2
 
 
 class Pattern(NamedTuple):
@@ -32,12 +34,19 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that together hold exactly the items that ``histogram`` counts by length."""
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be between 1 and {capacity}")
-    full = [Pattern({capacity: 1}, histogram[capacity])] if capacity in histogram else []
-    shorter = {length: count for length, count in sorted(histogram.items()) if length < capacity}
-    if not shorter:
+    stock = _Stock(histogram)
+    full = _sure_bins(stock, capacity)
+    rest = {length: stock.counts[length] for length in stock.lengths}
+    if not rest:
         return full
-    sizes, demands = _size_classes(shorter)
-    return full + _round(solve_configurations(sizes, demands, capacity), sizes.tolist(), _Stock(shorter), capacity)
+    sizes, demands = _size_classes(rest)
+    amounts, roundings = solve_configurations(sizes, demands, capacity), []
+    # Leeway pays where short items abound, and does harm where they are scarce.
+    for leeway in reversed(range(_MAX_LEEWAY + 1)):
+        roundings.append(_round(amounts, sizes.tolist(), _Stock(rest), capacity, leeway))
+        if (_bins(roundings[-1]) - 1) * capacity < _load(rest):
+            break
+    return full + min(roundings, key=_bins)
 
 
 def solve_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
@@ -95,14 +104,18 @@ def _size_classes(histogram: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     return lengths[lasts], np.diff(np.cumsum(counts)[lasts], prepend=0)
 
 
-def _load(contents: Counter) -> int:
+def _bins(patterns: list[Pattern]) -> int:
+    return sum(pattern.copies for pattern in patterns)
+
+
+def _load(contents: Mapping[int, int]) -> int:
     return sum(length * count for length, count in contents.items())
 
 
 class _Stock:
     """The items that have no bin yet."""
 
-    def __init__(self, histogram: dict[int, int]):
+    def __init__(self, histogram: Mapping[int, int]):
         self.counts = dict(histogram)
         self.lengths = sorted(histogram)
 
@@ -147,12 +160,24 @@ class _Stock:
         return Pattern(dict(contents), copies)
 
 
-def _round(amounts: Mapping[tuple[int, ...], float], sizes: list[int], stock: _Stock, capacity: int) -> list[Pattern]:
+def _sure_bins(stock: _Stock, capacity: int) -> list[Pattern]:
+    """Take the bins that one or two items fill exactly. Some best packing has them all (Martello and Toth, 1990)."""
+    patterns = []
+    for length in [length for length in stock.up_to(capacity) if 2 * length >= capacity]:
+        contents = Counter(filter(None, (length, capacity - length)))
+        if all(stock.counts.get(item, 0) >= count for item, count in contents.items()):
+            patterns.append(stock.take(contents, math.inf))
+    return patterns
+
+
+def _round(
+    amounts: Mapping[tuple[int, ...], float], sizes: list[int], stock: _Stock, capacity: int, leeway: int
+) -> list[Pattern]:
     """Turn fractions of configurations of sizes into whole bins of real lengths.
 
     The longest item left opens a bin with the configuration that has most bins outstanding among
     those that start with its size. Real items are shorter than their sizes, so the bin is topped up
-    with the best fit, for which the configuration's shortest items give way if that fills it better.
+    with the best fit, for which up to ``leeway`` of its shortest items give way if that fills it better.
     """
     outstanding = defaultdict(dict)
     for counts, bins in amounts.items():
@@ -165,15 +190,15 @@ def _round(amounts: Mapping[tuple[int, ...], float], sizes: list[int], stock: _S
         bins = choices.pop(counts, stock.counts[stock.lengths[-1]])
         slots = [(count, floors[kind], sizes[kind]) for kind, count in enumerate(counts) if count]
         items = [item for slot in reversed(slots) for item in stock.longest_items(*slot)] or stock.lengths[-1:]
-        patterns.append(stock.take(_fullest_bin(items, stock, capacity), math.ceil(bins)))
+        patterns.append(stock.take(_fullest_bin(items, stock, capacity, leeway), math.ceil(bins)))
         if counts and bins > patterns[-1].copies:
             choices[counts] = bins - patterns[-1].copies
     return patterns
 
 
-def _fullest_bin(items: list[int], stock: _Stock, capacity: int) -> Counter:
+def _fullest_bin(items: list[int], stock: _Stock, capacity: int, leeway: int) -> Counter:
     best = stock.topped_up(items, capacity)
-    for given_up in (1, 2):
-        if given_up < len(items) and _load(best) < capacity:
+    for given_up in range(1, min(leeway + 1, len(items))):
+        if _load(best) < capacity:
             best = max(best, stock.topped_up(items[:-given_up], capacity), key=_load)
     return best
