@@ -62,7 +62,7 @@ def fit_additive_model(rows: np.ndarray, labels: np.ndarray, pairs: int = 6, cyc
     if not len(labels):
         return AdditiveModel(intercept, [])
     features = range(rows.shape[1])
-    fine, coarse = ([_bin_edges(rows[:, feature], bins) for feature in features] for bins in (_FEATURE_BINS, _PAIR_BINS))
+    fine, coarse = ([_bin_edges(values, bins) for values in rows.T] for bins in (_FEATURE_BINS, _PAIR_BINS))
 
     singles = [_blank_term((feature,), fine) for feature in features]
     log_odds = _boost(singles, rows, labels, np.full(len(labels), intercept), cycles)

@@ -43,7 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, length_col: str = "length") ->
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` of packed ``token_pieces`` with its ``ids``, and the ``doc_ids`` that begin at ``offsets``."""
+    """Each ``sequence_id`` of packed ``token_pieces`` with its ``ids``, and its ``doc_ids`` with their ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

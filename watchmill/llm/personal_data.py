@@ -1,7 +1,7 @@
 """Finding personal data by weak supervision: patterns propose spans, labelers vote, and a learnt model decides."""
 
 import operator
-from functools import reduce
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,7 +28,7 @@ def fit_span_classifier(docs: DataFrame, text_col: str = "text") -> VoteModel:
     Spark counts them and the fit sees one row for each such combination, whatever the corpus's size.
     Without candidates, all labelers keep their prior reliability.
     """
-    candidates = docs.select(F.inline(_candidates(or_empty(text_col))))
+    candidates = docs.select(F.col(text_col).alias("text")).select(F.inline(_candidates()))
     table = candidates.groupBy("finder", "signals").count().toArrow()
     signals = table["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS) + len(TRAITS))
     fired, traits = np.split(signals, [len(LABELERS)], axis=1)
@@ -48,7 +48,7 @@ def find_personal_data(
     Each row is scanned alone, with no shuffle, so null ids and repeated rows come out as they went
     in. Null and empty texts have no spans. An empty table gives no rows.
     """
-    scored = F.transform(_candidates(or_empty("text")), lambda span: _with_probability(span, model))
+    scored = F.transform(_candidates(), lambda span: _with_probability(span, model))
     accepted = F.filter(
         scored, lambda span: F.when(span.is_certain, span.passes).otherwise(span.probability >= threshold)
     )
@@ -57,9 +57,10 @@ def find_personal_data(
     return scanned.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))
 
 
-def _candidates(text: Column) -> Column:
-    """The matches of all finders. ``signals`` holds 1 or 0 for each labeler, and then for each trait."""
-    signs = list(dict.fromkeys(finder.sign for finder in FINDERS))
+@cache
+def _candidates() -> Column:
+    """The matches of all finders in ``text``. ``signals`` holds 1 or 0 for each labeler, and then for each trait."""
+    text, signs = or_empty("text"), list(dict.fromkeys(finder.sign for finder in FINDERS))
 
     def matches(number: int, has_sign: Column) -> Column:
         finder = FINDERS[number]

@@ -156,10 +156,19 @@ class Labeler(NamedTuple):
 
 
 def _is_announced(span: Column) -> Column:
-    cues = {finder.kind: rf"(?iU)\b(?:{finder.cue})\W+(?:(?:is|at|on|me|number|no|am|le|el)\W+)*$" for finder in FINDERS}
+    filler = r"(?:(?:is|at|on|me|number|no|am|le|el)\W+)*"
+    cues = {finder.kind: rf"(?iU)\b(?:{finder.cue})\W+{filler}$" for finder in FINDERS}
     return any_of((span.kind == kind) & span.before.rlike(cue) for kind, cue in cues.items())
 
 
+def _has_given_name(name: Column) -> Column:
+    return _has_word(F.regexp_replace(name, r" \S+$", ""), GIVEN_NAMES)
+
+
+def _has_surname(name: Column) -> Column:
+    return _has_word(F.substring_index(name, " ", -1), SURNAMES)
+
+
 def _of_kind(kind: str, test: Test) -> Test:
     return lambda span: (span.kind == kind) & test(span.value)
 
@@ -170,8 +179,8 @@ LABELERS = (
     Labeler("regex_fails_check", -1, lambda span: ~span.passes),
     Labeler("regex_area_code", 1, _of_kind("phone", _matches(r"(^|\()[2-9]\d\d\D{1,2}[2-9]\d\d\D\d{4}$"))),
     Labeler("regex_monotonous", -1, lambda span: span.value.rlike(r"^\D*+(\d)(?:\D|\1)++$|^(\p{L}++) \2(?!\p{L})")),
-    Labeler("gazetteer_given_name", 1, _of_kind("name", lambda value: _has_word(value, GIVEN_NAMES))),
-    Labeler("gazetteer_surname", 1, _of_kind("name", lambda value: _has_word(value, SURNAMES))),
+    Labeler("gazetteer_given_name", 1, _of_kind("name", _has_given_name)),
+    Labeler("gazetteer_surname", 1, _of_kind("name", _has_surname)),
     Labeler("gazetteer_place", -1, _of_kind("name", lambda value: _has_word(value, INSTITUTION_WORDS + STREET_WORDS))),
     Labeler("gazetteer_street", 1, _of_kind("address", lambda value: _has_word(value, STREET_WORDS))),
     Labeler("gazetteer_mail_provider", 1, _of_kind("email", lambda value: _has_word(value, MAIL_PROVIDERS))),

@@ -26,6 +26,14 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 
+# ``exact_duplicates`` stated plainly as DuckDB SQL, which the tests compare it with.
+EXACT_DUPLICATES_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW same AS (PARTITION BY content)
+"""
+
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has secrets, with counts and a digest of those that the fixed patterns find."""

@@ -36,7 +36,7 @@ ALLOW_LIST = (
     r"(?i)abcdefgh|01234567|12345678",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(1|256|384|512)-",
-    r"^(?:[/_-]|[A-Z]?[a-z]{3,}+|[A-Z]{3,}+|[A-Za-z]?[0-9]++(?![A-Za-z])|[A-Za-z]{1,2}(?![A-Za-z0-9]))++$",
+    r"^(?:[/_-]|[A-Za-z][a-z]{2,}+|[A-Z]{3,}+|[A-Za-z]?[0-9]++(?![A-Za-z])|[A-Za-z]{1,2}(?![A-Za-z0-9]))++$",
 )
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
