@@ -68,7 +68,7 @@ def test_the_corpus(spark, corpus_dir, corpus, tokenizer_dir):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_whole_texts(spark, tokenizer_dir, name):
     rng = random.Random(1)
-    scraps = [*"aZÉ'.,!*1 \n\t\x0b\x1f\xa0́ΣİßÞ×", "'s", "it", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", " "]
+    scraps = [*"aZÉ'.,!*1 \n\t\x0b\x1f\xa0́ΣİßÞ×²", "'s", "it", "<|endoftext|>", "<|ENDOFTEXT|>", "Word", " "]
     texts = [*ODD_TEXTS, *["".join(rng.choices(scraps, k=30)) for _ in range(500)]]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     ids = token_ids(spark, "text", f"{tokenizer_dir}/{name}")

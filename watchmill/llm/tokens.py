@@ -17,10 +17,12 @@ from watchmill.llm.texts import chunks, or_empty
 
 ID_BYTES = 4
 
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 8 << 20
 # A worker remembers the first words that it meets, which include the common ones, up to this size.
 _CACHE_BYTES = 40 << 20
-_TEXTS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
+# A rare digit, since a digit never shares a token with its neighbours.
+_SEPARATOR = "²"
 _PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<punctuation>[.,;:!?#$%&*]*)$"
 _PROBE = "The cat's 12 CATS,  Été\tit\n\nran . Then... -it- slept; why?! Fine: a# b$ c% d& e* end."
 
@@ -44,7 +46,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str) -> C
             if by_word:
                 yield from (_encode_by_word(tokenizer, chunk, cache) for chunk in chunks(texts, _CHUNK_BYTES))
             else:
-                yield from (_encode(tokenizer, chunk) for chunk in chunks(texts))
+                yield from (pa.array(_encode(tokenizer, chunk.to_pylist())) for chunk in chunks(texts))
 
     return encode(F.make_valid_utf8(or_empty(text)))
 
@@ -74,16 +76,23 @@ def _open_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    calls = (texts[first : first + _TEXTS_PER_CALL].to_pylist() for first in range(0, len(texts), _TEXTS_PER_CALL))
-    encodings = (encoding for some in calls for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+
+def _encode_together(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """``_encode`` for single words, many of which are strung into one text to share its fixed cost."""
+    (separator,) = _encode(tokenizer, [_SEPARATOR])
+    for first in range(0, len(words), _WORDS_PER_TEXT):
+        some = words[first : first + _WORDS_PER_TEXT]
+        parts = _encode(tokenizer, [_SEPARATOR.join(some)])[0].split(separator) if separator else []
+        yield from parts if len(parts) == len(some) else _encode(tokenizer, some)
 
 
 def _allows_encoding_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer ignores case and white space and ends a word at punctuation, as a probe shows."""
-    probe = pa.array([_PROBE])
-    return _encode(tokenizer, probe).equals(_encode_by_word(tokenizer, probe, []))
+    return _encode(tokenizer, [_PROBE]) == _encode_by_word(tokenizer, pa.array([_PROBE]), []).to_pylist()
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: list[pa.RecordBatch]) -> pa.Array:
@@ -110,7 +119,7 @@ def _encode_cached(tokenizer: Tokenizer, cache: list[pa.RecordBatch], words: pa.
     new_places = np.delete(np.arange(len(words)), known_places)
 
     new_words = words.take(new_places)
-    new_ids = _encode(tokenizer, new_words)
+    new_ids = pa.array(_encode_together(tokenizer, new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
     if known.nbytes < _CACHE_BYTES:
         cache.append(pa.record_batch([new_words, new_ids], schema=known.schema))
     ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
