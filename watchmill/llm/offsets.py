@@ -1,25 +1,23 @@
 """Running totals over groups of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A constant rather than the cluster's width, so that every cluster arrives at the same order.
-_LANES = 4096
-
 
 def lay_end_to_end(
     rows: DataFrame, groups: Sequence[str], size: Column, identity: Sequence[str], name: str, seed: int = 0
 ) -> DataFrame:
     """Add ``name``: the total ``size`` of the earlier rows of the group, in a shuffled but repeatable order.
 
-    ``rows`` is read twice and its group keys must not be null. A hash of the ``identity`` columns deals
-    each group into lanes. One window runs inside a lane and another over the lanes' totals, so no
-    task sees a whole group.
+    ``rows`` should be written, and its group keys must not be null. A hash of the ``identity`` columns
+    deals each group into √n lanes. One window runs inside a lane and another over the lanes' totals,
+    so neither holds more than about √n of the n rows, whatever the groups and the cluster.
     """
-    lane = [*groups, "_lane"]
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity, F.lit(seed)), F.lit(_LANES)))
+    lane, lane_count = [*groups, "_lane"], math.isqrt(rows.count()) + 1
+    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity, F.lit(seed)), F.lit(lane_count)))
     totals = dealt.groupBy(*lane).agg(F.sum(size).alias("_total"))
     before_lane = F.sum("_total").over(Window.partitionBy(*groups).orderBy("_lane")) - F.col("_total")
     lanes = totals.select(*lane, before_lane.alias("_before_lane"))
