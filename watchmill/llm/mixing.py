@@ -16,7 +16,7 @@ from watchmill.llm.offsets import lay_end_to_end
 from watchmill.llm.texts import WHITE_SPACE, WORD, or_empty
 from watchmill.sources.scratch import materialize
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_TURNS = 48
 # A slot finds its source by an equality join on a bundle of this many tickets.
 _TICKETS_PER_BUNDLE = 256
 
@@ -107,7 +107,7 @@ def permuted(index: Column, count: Column, key: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), count) - place, count)
         return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
-    return F.aggregate(F.lit(list(range(_SHUFFLE_ROUNDS))), index.cast("bigint"), swap_or_not)
+    return F.aggregate(F.lit(list(range(_SHUFFLE_TURNS))), index.cast("bigint"), swap_or_not)
 
 
 def _document(id_col: str, text_col: str, source_col: str) -> Column:
@@ -182,7 +182,7 @@ def _draws(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -
 
     # The short block stays last in its pass, so that a pass which stops early has taken full ones.
     full_blocks, place = F.expr(f"source_size div {block_words}"), F.col("place")
-    shuffled = permuted(place, full_blocks, F.xxhash64("origin", "epoch", F.lit(seed)))
+    shuffled = let(F.xxhash64("origin", "epoch", F.lit(seed)), lambda key: permuted(place, full_blocks, key))
     block = F.when(place < full_blocks, shuffled).otherwise(place)
     words = F.expr(f"least({block_words}, least(source_size, quota - epoch * source_size) - place * {block_words})")
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("origin", "draw", F.lit(seed)), "origin", "draw")
