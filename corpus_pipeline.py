@@ -5,13 +5,16 @@ gives no rows for no rows. All but the last return the columns that they were gi
 their names. A null text counts as empty, and no text is too long.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill import build_session
 from watchmill.llm.corpus import read_documents
 from watchmill.llm.exact_dedup import drop_exact_copies
 from watchmill.llm.mixing import mix_sources, mixed_documents
-from watchmill.llm.packing import pack_pieces
+from watchmill.llm.packing import assemble_sequences, pack_pieces
 from watchmill.llm.quality import keep_good_documents
 from watchmill.llm.queries import SEQUENCE_TOKENS, quality_model, rotating_weights, training_pieces
 from watchmill.llm.simhash import drop_near_copies
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="a new Parquet folder for the sequences")
+    parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(args.master), args.data_dir)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

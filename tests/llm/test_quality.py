@@ -3,6 +3,8 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import frame, numbered, prose, write_corpus
 from tests.support import Item, assert_rows, read_table, rows_of
@@ -48,6 +50,11 @@ def test_held_out_accuracy_and_that_held_out_labels_teach_nothing(spark, corpus_
     assert_rows(queries.quality_scores(spark, write_corpus(tmp_path, anonymous, flipped)), scored.values())
 
 
+def test_the_end_of_a_very_long_text_counts_as_much_as_its_start():
+    (features,) = quality.text_features(pa.array([b"word " * 600_000 + b"#### " * 200_000]))
+    assert dict(zip(quality.FEATURES, features))["symbol_share"] == pytest.approx(0.2)
+
+
 def test_the_training_sample_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit_additive_model", lambda rows, labels: rows.shape)
     docs = frame(spark, [dict(doc_id=n % 40, text=prose(n, 9)) for n in range(120)])

@@ -1,6 +1,7 @@
 """Fingerprints against a bit-by-bit count, and anchors against comparing all pairs."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -10,9 +11,9 @@ import xxhash
 from tests import graph_model
 from tests.llm.corpora import frame, numbered, prose, words_of
 from tests.support import assert_rows, rows_of
-from watchmill.llm import queries
+from watchmill.llm import queries, texts
 from watchmill.llm.anchors import placements, spanning_links
-from watchmill.llm.simhash import drop_near_copies
+from watchmill.llm.simhash import drop_near_copies, fingerprint
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -26,8 +27,8 @@ def near_pairs(fingerprints, max_distance: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in combinations(fingerprints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
 
 
-def flipped(rng: random.Random, fingerprint: int, bits: int) -> int:
-    unsigned = fingerprint % 2**64 ^ sum(1 << place for place in rng.sample(range(64), bits))
+def flipped(rng: random.Random, value: int, bits: int) -> int:
+    unsigned = value % 2**64 ^ sum(1 << place for place in rng.sample(range(64), bits))
     return unsigned - (unsigned >> 63 << 64)
 
 
@@ -40,12 +41,19 @@ def test_the_corpus(spark, corpus_dir, corpus):
     distinct = set(prints.values())
     component = {node: smallest for node, smallest, _ in graph_model.components(near_pairs(distinct, 3), distinct)}
     members = defaultdict(list)
-    for doc_id, fingerprint in prints.items():
-        members[component[fingerprint]].append(doc_id)
+    for doc_id, value in prints.items():
+        members[component[value]].append(doc_id)
     expected = [(doc_id, f"{value:016x}", min(members[component[value]])) for doc_id, value in prints.items()]
     assert_rows(queries.near_duplicates(spark, corpus_dir), expected)
 
 
+def test_shingles_run_on_across_the_segments_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(texts, "_SEGMENT", re.compile(rb"(?s).{1,3}\S*"))
+    cut_up = [*[prose(count, count) for count in range(8)], "one       two       "]
+    found = frame(spark, numbered(cut_up)).orderBy("doc_id").select(fingerprint("text")).collect()
+    assert [row[0] % 2**64 for row in found] == list(map(plain_fingerprint, cut_up))
+
+
 @pytest.mark.parametrize("max_distance", [1, 3, 6])
 def test_every_pair_at_the_threshold_is_linked_and_none_beyond(spark, max_distance):
     rng = random.Random(max_distance)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.additive_model import AdditiveModel, fit_additive_model
-from watchmill.llm.texts import map_texts
+from watchmill.llm.texts import map_texts, segments
 
 _BYTE_CLASSES = {
     "lower_case_share": string.ascii_lowercase.encode(),
@@ -87,9 +87,12 @@ def keep_good_documents(
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` for each text."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return np.array([_features(text, compressor) for text in texts.to_pylist()])
+    """One row of ``FEATURES`` for each text. A very long one gets the mean of its ``segments``, to bound memory."""
+    compressor, rows = zstandard.ZstdCompressor(level=1), np.zeros((len(texts), len(FEATURES)))
+    for row, text in zip(rows, texts.to_pylist()):
+        for segment in segments(text):
+            row += np.multiply(_features(segment, compressor), len(segment) / len(text))
+    return rows
 
 
 def _features(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]:

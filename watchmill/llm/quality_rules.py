@@ -47,7 +47,7 @@ def apply_quality_rules(
 
     Each row is measured alone, with no shuffle, so null ids and repeated rows come out as they went in.
     Null and empty texts measure zero and are too short. A value that equals its limit passes. Memory
-    follows the longest text. An empty table gives no rows.
+    is linear in the longest text. An empty table gives no rows.
     """
     measures = map_texts(text_col, lambda texts: _measure(texts, limits.shortest_repeat), _MEASURES)
     measured = docs.select(F.col(id_col).alias("doc_id"), measures.alias("measures")).select("doc_id", "measures.*")

@@ -1,5 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, 2002)."""
 
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -11,14 +12,12 @@ from pyspark.sql import functions as F
 
 from watchmill.llm.anchors import spanning_links
 from watchmill.llm.corpus import keep_representatives
-from watchmill.llm.texts import map_texts
+from watchmill.llm.texts import map_texts, segments
 from watchmill.operators.graph.components import connected_components
 from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
 _HASH_SEED = 42
-# Bits are counted for this many hashes at a time, so that the counts fit 16 bits.
-_HASHES_PER_COUNT = 1 << 15
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
@@ -67,18 +66,28 @@ def drop_near_copies(
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    prints = [_majority(_shingle_hashes(text.lower().split(), shingle_words)) for text in texts.to_pylist()]
+    prints = [_majority(_shingle_hashes(text, shingle_words)) for text in texts.to_pylist()]
     return pa.array(np.frombuffer(b"".join(prints), np.int64))
 
 
-def _shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
-    shingles = zip(*[words[shift:] for shift in range(min(shingle_words, len(words)))])
-    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), np.uint64)
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of each segment's shingles, including those that begin in the segment before."""
 
+    def hashed(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED)), np.uint64)
 
-def _majority(hashes: np.ndarray) -> bytes:
-    ones = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _HASHES_PER_COUNT):
-        bits = np.unpackbits(hashes[start : start + _HASHES_PER_COUNT].view(np.uint8))
-        ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * ones > len(hashes)).tobytes()
+    words, has_shingle = [], False
+    for segment in segments(text):
+        words += segment.lower().split()
+        hashes = hashed(zip(*[words[shift:] for shift in range(shingle_words)]))
+        words, has_shingle = words[len(hashes) :], has_shingle or len(hashes) > 0
+        yield hashes
+    if words and not has_shingle:
+        yield hashed([words])
+
+
+def _majority(blocks: Iterable[np.ndarray]) -> bytes:
+    lead = np.zeros(64, np.int64)
+    for hashes in blocks:
+        lead += 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32) - len(hashes)
+    return np.packbits(lead > 0).tobytes()

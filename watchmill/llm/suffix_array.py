@@ -9,21 +9,18 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     The last symbol must occur nowhere else. Each pass doubles the length of the sorted prefixes and
     sorts only the suffixes that still tie, so ordinary text is finished in two or three.
     """
-    count = len(symbols)
-    order, slots, keys, ranks = np.arange(count), np.arange(count), symbols, []
-    rank = np.zeros(count, np.int32)
+    count, width = len(symbols), 1
+    order, slots, keys, rank = np.arange(count), np.arange(count), symbols, np.zeros(count, np.int64)
     while len(slots):
         by_key = np.argsort(keys)
         order[slots] = starts = order[slots][by_key]
         keys = keys[by_key]
         is_first = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
-        rank = rank.copy()
         rank[starts] = np.maximum.accumulate(np.where(is_first[:-1], slots, 0))
         is_tied = ~(is_first[:-1] & is_first[1:])
         slots, starts = slots[is_tied], starts[is_tied]
-        keys = rank[starts].astype(np.int64) * count + rank[starts + (1 << len(ranks))]
-        ranks.append(rank)
-    return order, _common_prefixes(order, ranks)
+        keys, width = rank[starts] * count + rank[starts + width], 2 * width
+    return order, _common_prefixes(symbols, order[:-1], order[1:])
 
 
 def longest_repeats(symbols: np.ndarray) -> np.ndarray:
@@ -44,14 +41,19 @@ def covered_by_repeats(lengths: np.ndarray, shortest: int) -> np.ndarray:
     return np.maximum.accumulate(np.where(lengths >= shortest, positions + lengths, 0)) > positions
 
 
-def _common_prefixes(order: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
-    """Two suffixes agree in their first 2 ** k symbols exactly if they have the same ``ranks[k]``."""
-    pairs = np.flatnonzero(np.diff(ranks[0][order]) == 0)
-    left, right = order[pairs], order[pairs + 1]
-    for level in reversed(range(len(ranks) - 1)):
-        step = (ranks[level][left] == ranks[level][right]).astype(np.int64) << level
-        left += step
-        right += step
-    shared = np.zeros(len(order) - 1, np.int64)
-    shared[pairs] = left - order[pairs]
-    return shared
+def _common_prefixes(symbols: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How far each two neighbouring suffixes agree, in linear memory (Kärkkäinen, Manzini and Puglisi, 2009).
+
+    If the same symbol precedes both, their agreement ends where that of the pair one step earlier
+    does. Only the remaining pairs are compared, in ever wider blocks, which takes n log n steps at most.
+    """
+    is_irreducible = symbols[ones - 1] != symbols[others - 1]
+    left, right = ones[is_irreducible], others[is_irreducible]
+    ends, agreed = np.zeros(len(symbols), np.int64), 0
+    while len(left):
+        steps = agreed + np.arange(min(agreed + 1, len(symbols) // len(left)))
+        differs = np.not_equal(*(symbols.take(side[:, None] + steps, mode="clip") for side in (left, right)))
+        is_done = differs.any(axis=1)
+        ends[left[is_done]] = left[is_done] + agreed + differs[is_done].argmax(axis=1)
+        left, right, agreed = left[~is_done], right[~is_done], agreed + len(steps)
+    return np.maximum.accumulate(ends)[ones] - ones

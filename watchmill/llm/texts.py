@@ -1,5 +1,6 @@
 """What counts as a word, and how texts reach Python in portions of bounded size."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE_SPACE}]+"
 
 _CHUNK_BYTES = 1 << 20
+_SEGMENT = re.compile(rb"(?s).{1,%d}\S*" % _CHUNK_BYTES)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -33,6 +35,11 @@ def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Arra
     return (texts[start:end] for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def segments(text: bytes) -> Iterator[bytes]:
+    """The text in parts of about a chunk's size that end between words. All but the longest texts are one part."""
+    return (match[0] for match in _SEGMENT.finditer(text))
+
+
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = _CHUNK_BYTES
 ) -> Column:
