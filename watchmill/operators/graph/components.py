@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchmill.operators.graph.edges import at_both_ends, simple_edges
 from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize, materialize_counted
+from watchmill.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, ends, merges = edges.select("src", "dst"), F.array("src", "dst"), []
     while True:
         choices = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        lowest = F.min_by("other", F.xxhash64("other", F.lit(len(merges))))
+        # A number would be compiled into the generated code, which a text is not, so all passes share theirs.
+        lowest = F.min_by("other", F.xxhash64("other", F.lit(str(len(merges)))))
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("leader"))))
         merged = at_both_ends(edges, merges[-1]).selectExpr("src_leader AS src", "dst_leader AS dst")
-        edges, left = materialize_counted(simple_edges(merged))
-        if not left:
+        edges = materialize(simple_edges(merged))
+        if edges.isEmpty():
             break
 
     members = merges.pop()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from watchmill.operators.frames import in_parallel, union_all
 from watchmill.operators.graph.components import name_groups
 from watchmill.operators.graph.edges import at_both_ends, reversed_arcs
-from watchmill.operators.graph.shortcuts import shortcuts
+from watchmill.operators.graph.shortcuts import hand_over, shortcuts
 from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize, materialize_counted
+from watchmill.sources.scratch import materialize
 
 
 def strong_components(arcs: DataFrame) -> DataFrame:
@@ -32,9 +32,8 @@ def strong_components(arcs: DataFrame) -> DataFrame:
         colours = ancestors.toDF("node", "above").join(descendants.toDF("node", "below"), "node")
         members.append(colours.where("above = below").selectExpr("node", "above AS leader"))
         arcs = at_both_ends(arcs, colours.where("above != below"))
-        arcs = arcs.where("src_above = dst_above AND src_below = dst_below")
-        arcs, left = materialize_counted(arcs.select("src", "dst"))
-        if not left:
+        arcs = materialize(arcs.where("src_above = dst_above AND src_below = dst_below").select("src", "dst"))
+        if arcs.isEmpty():
             return name_groups(materialize(union_all(members))).where("size > 1")
 
 
@@ -47,8 +46,8 @@ def _downstream_of_cycles(arcs: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle or behind one. The ways into all others run out sooner or later."""
     before = None
     while True:
-        arcs, left = materialize_counted(shortcuts(arcs, keep_cycles=True))
-        if left in (0, before):
+        arcs = materialize(shortcuts(arcs, keep_cycles=True))
+        if (left := arcs.count()) in (0, before):
             return arcs.selectExpr("dst AS node")
         before = left
 
@@ -56,13 +55,15 @@ def _downstream_of_cycles(arcs: DataFrame) -> DataFrame:
 def _lowest_ancestors(arcs: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``colour`` that hashes lowest among itself and all nodes that lead to it."""
     colours = arcs.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("colour", F.col("node"))
-    lowest = F.min_by("colour", F.xxhash64("colour", F.lit(seed)))
     while True:
-        offers = lookup(arcs, colours.selectExpr("node AS src", "colour"), ["src"], "inner")
-        held = colours.selectExpr("node", "colour", "colour AS held")
-        choices = union_all([offers.selectExpr("dst AS node", "colour"), held]).groupBy("node")
-        chosen = choices.agg(lowest.alias("colour"), (lowest != F.max("held")).alias("is_lower"))
-        colours, lowered = materialize_counted(chosen, F.col("is_lower"))
-        if not lowered:
+        colours, arcs = hand_over(partial(_next_colours, colours=colours, seed=seed), arcs)
+        if colours.where("is_lower").isEmpty():
             return colours.select("node", "colour")
-        arcs = materialize(shortcuts(arcs))
+
+
+def _next_colours(arcs: DataFrame, colours: DataFrame, seed: int) -> DataFrame:
+    offers = lookup(arcs, colours.selectExpr("node AS src", "colour"), ["src"], "inner")
+    held = colours.selectExpr("node", "colour", "colour AS held")
+    lowest = F.min_by("colour", F.xxhash64("colour", F.lit(seed)))
+    choices = union_all([offers.selectExpr("dst AS node", "colour"), held]).groupBy("node")
+    return choices.agg(lowest.alias("colour"), (lowest != F.max("held")).alias("is_lower"))

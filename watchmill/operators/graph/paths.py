@@ -1,15 +1,16 @@
 """Shortest paths of any length."""
 
 import itertools
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import in_parallel, union_all
+from watchmill.operators.frames import union_all
 from watchmill.operators.graph.edges import reversed_arcs
-from watchmill.operators.graph.shortcuts import shortcuts
+from watchmill.operators.graph.shortcuts import hand_over
 from watchmill.operators.joins import having_key, lookup, mark_key, salted_join
-from watchmill.sources.scratch import materialize, materialize_counted
+from watchmill.sources.scratch import materialize
 
 
 def nearest_origins(arcs: DataFrame, origins: DataFrame) -> DataFrame:
@@ -19,27 +20,28 @@ def nearest_origins(arcs: DataFrame, origins: DataFrame) -> DataFrame:
     settles the nodes at k hops, and they and the arcs into them leave the search. Meanwhile
     ``shortcuts`` carry offers far down the chains, and the search ends once no offer improves.
     """
-    spark, arcs = arcs.sparkSession, arcs.select("src", "dst", F.lit(1).alias("hops"))
-    offers, found = materialize(origins.selectExpr("node", "node AS origin", "0 AS hops")), []
+    arcs = arcs.select("src", "dst", F.lit(1).alias("hops"))
+    offers, found = materialize(origins.selectExpr("node", "node AS origin", "0 AS ahead")), []
     for reach in itertools.count():
-        found.append(offers.where(F.col("hops") == reach))
+        found.append(offers.where("ahead = 0").selectExpr("node", "origin", f"{reach} AS hops"))
         arcs = lookup(arcs, found[-1].selectExpr("node AS dst"), ["dst"], "left_anti")
-        offered, shortened = _next_offers(arcs, offers, reach), shortcuts(arcs)
-        (offers, improved), arcs = in_parallel(
-            spark, lambda: materialize_counted(offered, F.col("is_better")), lambda: materialize(shortened)
-        )
-        if not improved:
-            return union_all([*found, offers.where(F.col("hops") > reach)]).select("node", "origin", "hops")
+        offers, arcs = hand_over(partial(_next_offers, offers=offers), arcs)
+        if offers.where("is_better").isEmpty():
+            beyond = offers.where("ahead >= 0").selectExpr("node", "origin", f"ahead + {reach + 1} AS hops")
+            return union_all([*found, beyond])
 
 
-def _next_offers(arcs: DataFrame, offers: DataFrame, reach: int) -> DataFrame:
-    """The best offers once all have moved along the arcs. A settled node stays only while arcs leave it."""
-    passed = lookup(arcs, offers.selectExpr("node AS src", "origin", "hops AS before"), ["src"], "inner")
-    passed = passed.selectExpr("dst AS node", "origin", "try_add(before, hops) AS hops", "true AS is_better")
-    still_needed = having_key(offers.where(F.col("hops") <= reach), arcs.selectExpr("src AS node"), ["node"])
-    held = union_all([offers.where(F.col("hops") > reach), still_needed]).withColumn("is_better", F.lit(False))
-    best = F.min(F.struct("hops", "origin", "is_better")).alias("best")
-    return union_all([passed.dropna(), held]).groupBy("node").agg(best).select("node", "best.*")
+def _next_offers(arcs: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best offers once all have moved along the arcs, by how many hops they lie ``ahead`` of the next pass.
+
+    A settled node stays only while arcs leave it.
+    """
+    passed = lookup(arcs, offers.selectExpr("node AS src", "origin", "ahead"), ["src"], "inner")
+    both_ends = "stack(2, dst, try_add(ahead, hops), true, src, ahead, false) AS (node, ahead, is_better)"
+    waiting = offers.where("ahead > 0").selectExpr("node", "origin", "ahead", "false AS is_better")
+    best = F.expr("min(struct(ahead - 1 AS ahead, origin, is_better)) AS best")
+    choices = union_all([passed.selectExpr("origin", both_ends).dropna(), waiting])
+    return choices.groupBy("node").agg(best).select("node", "best.*")
 
 
 def reachable_sinks(arcs: DataFrame) -> DataFrame:
@@ -53,11 +55,8 @@ def reachable_sinks(arcs: DataFrame) -> DataFrame:
     found = [backward.where("NOT is_inner").selectExpr("dst AS node", "src AS sink", "hops")]
     backward = backward.where("is_inner").selectExpr("src", "dst", "hops", "true AS is_new")
     while True:
-        better, shortened = _better_paths(backward, found), shortcuts(backward)
-        (better, improved), backward = in_parallel(
-            arcs.sparkSession, lambda: materialize_counted(better), lambda: materialize(shortened)
-        )
-        if not improved:
+        better, backward = hand_over(partial(_better_paths, found=found), backward)
+        if better.isEmpty():
             return union_all(found).groupBy("node", "sink").agg(F.min("hops")).toDF("src", "dst", "hops")
         found.append(better)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchmill.operators.frames import union_all
 from watchmill.operators.joins import salted_join
-from watchmill.sources.scratch import materialize, materialize_counted
+from watchmill.sources.scratch import materialize
 
 Split = Callable[[DataFrame, str], DataFrame]
 
@@ -26,8 +26,8 @@ def candidate_pairs(probes: DataFrame, entries: DataFrame, split: Split, crowd:
     pairs, place = [], ["bucket", "is_final"]
     while True:
         probes, entries = split(probes, "probe"), materialize(split(entries, "entry"))
-        crowded, any_crowded = materialize_counted(entries.groupBy(*place).count().where(F.col("count") > crowd))
-        if not any_crowded:
+        crowded = materialize(entries.groupBy(*place).count().where(F.col("count") > crowd))
+        if crowded.isEmpty():
             return union_all([*pairs, _pair(probes, entries)])
         pairs.append(_pair(probes, entries.join(crowded, place, "left_anti")))
         probes = materialize(probes.join(crowded, "bucket", "left_semi"))
