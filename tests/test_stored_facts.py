@@ -97,7 +97,7 @@ def test_the_parts_of_a_profile_add_up_to_the_whole(spark, odd_dir):
 
 
 def test_a_very_large_entity_is_sorted_in_parts_and_comes_out_whole(spark, tmp_path):
-    ids = range(3 * profiles.ITEMS_PER_PART, 0, -1)
+    ids = range(400_000, 0, -3)
     names = [dict(name_id=n, subject_id=1 if n % 10 else 2, subject_type="ENTITY", is_primary=n % 7 == 0) for n in ids]
     data_dir = write_tables(tmp_path, entities=[dict(entity_id=1), dict(entity_id=2)], subject_names=names)
     expected = sorted((n for n in ids if n % 10), key=lambda n: (n % 7 != 0, n))

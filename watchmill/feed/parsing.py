@@ -37,7 +37,8 @@ def parse(
     decoded = [_is_sound(), *_root_values(wanted.values), *map(_group_items, wanted.groups)]
     if rules:
         decoded.append(labels({rule.reason: _breaks(rule, part) for rule, part in checked.items()}).alias("reasons"))
-    element = parse_xml(F.col("raw_xml"), xml_schema(wanted, *checked.values()))
+    case_sensitive = records.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
+    element = parse_xml(F.col("raw_xml"), xml_schema(wanted, *checked.values()), case_sensitive)
     own = records.where(F.col("record_tag").isin(*layout.tags))
     return with_costly_columns(own.withColumn(_ROOT, element), *decoded).drop(_ROOT)
 

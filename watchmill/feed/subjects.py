@@ -86,14 +86,22 @@ def check_subjects(
     The records are parsed and written once, so the result is cheap to read again. Copies of a record
     stay, and ``row_key`` tells them apart.
     """
+    parsed = read_subjects(records, [*columns, "names"] if one_name_per_type else columns, keep_xml)
+    return judge_subjects(parsed, code_lists, one_name_per_type)
+
+
+def read_subjects(records: DataFrame, columns: Collection[str], keep_xml: bool) -> DataFrame:
+    """The first half of ``check_subjects``, which needs no code lists."""
+    parsed = parse_with_codes(records, columns, [MISSING_VALUE, TOO_LONG])
+    kept = {"raw_xml": F.when(F.lit(keep_xml), F.col("raw_xml")), "row_key": F.monotonically_increasing_id()}
+    return materialize(parsed.withColumns(kept))
+
+
+def judge_subjects(parsed: DataFrame, code_lists: DataFrame, one_name_per_type: bool) -> DataFrame:
+    """The second half of ``check_subjects``: codes are looked up by a join, however long the lists are."""
     faults = {"missing_id": F.col("subject_id").isNull()}
     if one_name_per_type:
         faults["repeated_name_type"] = F.array_contains(repeats_type(F.col("names")), True)
-        columns = [*columns, "names"]
-
-    spark, parsed = code_lists.sparkSession, parse_with_codes(records, columns, [MISSING_VALUE, TOO_LONG])
-    kept = {"raw_xml": F.when(F.lit(keep_xml), F.col("raw_xml")), "row_key": F.monotonically_increasing_id()}
-    parsed = materialize(parsed.withColumns(kept), spark)
     faulty = materialize(unlisted_codes(parsed, code_lists, "row_key").select("row_key").distinct())
 
     reasons = F.when(F.col("cites_unknown"), F.array_append("reasons", "unknown_code")).otherwise(F.col("reasons"))

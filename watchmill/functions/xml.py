@@ -37,16 +37,17 @@ _FILLER = "﷐"
 _NAME_MARK = "·"
 
 
-def parse_xml(raw: Column, schema: StructType) -> Column:
+def parse_xml(raw: Column, schema: StructType, case_sensitive_session: bool = False) -> Column:
     """The element's content as a struct. Attributes are "@name"; its text is in "#text", for ``joined_text``.
 
-    Names must match exactly, whatever ``spark.sql.caseSensitive`` says.
+    Names must match exactly. Spark sees to that only in a ``case_sensitive_session``; in any other,
+    the text is searched for near misses first.
     """
     schema = StructType([*schema, StructField(_ERROR, StringType())])
     names = list(dict.fromkeys(_field_names(schema)))
     if OWN_TEXT in names and _ANY_CHILD not in names:
         raw = _with_blank_pieces_filled(raw)
-    names = [name for name in names if not name.startswith("#")]
+    names = [name for name in names if not (name.startswith("#") or case_sensitive_session)]
     # Where two wanted names differ only by case, the second is read under another name.
     spellings = {name.lower(): name for name in reversed(names)}
     aliases = {name: f"{name}{_NAME_MARK}{name.lstrip('@')}" for name in names if name not in spellings.values()}

@@ -89,7 +89,7 @@ def lookup_subjects(
     entity_ids: Sequence[int] = (),
     all_fields: bool = False,
 ) -> DataFrame:
-    """The profiles and sources of the given subjects, by default of all that were shown to reviewers as candidates.
+    """The profiles and sources of the given subjects, by default of all that were shown to analysts as candidates.
 
     Returns their outline or, with ``all_fields``, everything that ``profile_rows`` gives.
     """

@@ -15,6 +15,7 @@ from watchmill.sources.store import Tables, open_tables
 from watchmill.views import decode, fact_field, facts, of_type
 
 ITEMS_PER_PART = 10_000
+_ID_RANGE_BITS = 16
 
 # The stored fields that a profile shows of each kind of fact.
 _SHOWN = {kind: fields.names for kind, fields in FACT_FIELDS.items()}
@@ -47,13 +48,15 @@ def profiles(
     items = items.join(roots, key, "left_semi")
 
     lists = ["names", *[FACT_LISTS[kind] for kind in fact_kinds(subject_type)]]
-    gathered = _in_parts(items, key, items_per_part or ITEMS_PER_PART).groupBy(key, "part_no").agg(*map(_gather, lists))
     columns = [F.coalesce(name, F.array()).alias(name) for name in lists]
     if items_per_part:
         columns = [F.coalesce("part_no", F.lit(1)).alias("part_no"), *columns]
+        gathered = _in_parts(items, key, items_per_part).groupBy(key, "part_no").agg(*map(_gather, lists))
     else:
-        # The parts are sorted apart, so the task that gets an outsized subject only strings them together.
-        gathered = gathered.groupBy(key).agg(*map(_strung_together, lists))
+        # Ranges of ids are sorted apart, so the task that gets an outsized subject only strings them together.
+        id_range = F.struct("rank.is_secondary", F.shiftright("rank.row_id", _ID_RANGE_BITS)).alias("id_range")
+        ranges = items.groupBy(key, id_range).agg(*map(_gather, lists))
+        gathered = ranges.groupBy(key).agg(*map(_strung_together, lists))
     return roots.join(gathered, key, "left").select(*roots.columns, *columns)
 
 
@@ -108,7 +111,7 @@ def _gather(name: str) -> Column:
 
 
 def _strung_together(name: str) -> Column:
-    return F.flatten(F.sort_array(F.collect_list(F.struct("part_no", name)))[name]).alias(name)
+    return F.flatten(F.sort_array(F.collect_list(F.struct("id_range", name)))[name]).alias(name)
 
 
 def _given(spark: SparkSession, ids: Sequence[int] | None) -> DataFrame | None:

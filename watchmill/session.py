@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Spares from_xml the lower-casing of every name. Results are the same without it.
+    # Spares a search of each XML record for names in the wrong case. Results are the same without it.
     "spark.sql.caseSensitive": "true",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join partition even where that costs the next step a shuffle.
