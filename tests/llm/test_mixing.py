@@ -73,6 +73,13 @@ def test_small_sources_stop_at_three_passes_and_blocks_are_whole(uneven):
     assert 25 <= len({span.slot for span in spans if (span.shard, span.source) == (0, "big")}) <= 50
 
 
+def test_many_small_sources_do_not_pile_up_in_one_shard(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS source", "'a b c d' AS text")
+    mix = mix_sources(docs, docs.selectExpr("source", "1 AS weight"), block_words=2, blocks_per_shard=100)
+    shards = Counter(span.shard for span in rows_of(mix.spans))
+    assert shards.total() == 6000 and max(shards.values()) <= 150
+
+
 def test_reruns_agree_however_the_rows_lie_and_a_seed_changes_the_draw(uneven, settings):
     docs, mix = uneven
     first = rows_of(mix(docs).spans)

@@ -6,6 +6,7 @@ each number into the index of a block, and the blocks are joined on that index.
 positions move; ``mixed_documents`` fetches the texts afterwards.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,9 +154,11 @@ def _shard_counts(sources: DataFrame, blocks_per_shard: int, seed: int) -> DataF
     """The ``count`` of blocks that each ``shard`` asks of each ``origin``.
 
     Every slot draws one of the tickets, of which a source holds as many as it has draws. A shard's
-    counts are thus multinomial. A closing shard asks for all that chance has left of each quota.
+    counts are thus multinomial. Chance leaves about √(n / 2π) of a source's n draws over, and closing
+    shards, as many as that takes, ask for those.
     """
-    tickets = sources.agg(F.sum("draws")).first()[0] or 0
+    totals = sources.selectExpr("sum(draws)", f"ceil(sum(sqrt(draws / 2 / pi())) / {blocks_per_shard})").first()
+    tickets, closing_shards = totals[0] or 0, totals[1] or 1
     holders = lay_end_to_end(sources.where("draws > 0"), [], F.col("draws"), ["origin"], "first")
     bundles = f"sequence(first div {_TICKETS_PER_BUNDLE}, (first + draws - 1) div {_TICKETS_PER_BUNDLE})"
     # The bundles grow with the corpus, which Spark's estimate of an exploded table does not show.
@@ -166,8 +169,8 @@ def _shard_counts(sources: DataFrame, blocks_per_shard: int, seed: int) -> DataF
     )
     drawn = slots.withColumn("bundle", F.expr(f"ticket div {_TICKETS_PER_BUNDLE}")).join(holders, "bundle")
     counts = drawn.where("ticket >= first AND ticket < first + draws").groupBy("shard", "origin").count()
-    closing = F.lit(-(-tickets // blocks_per_shard)).alias("shard")
-    return counts.unionByName(sources.select(closing, "origin", F.col("draws").alias("count")))
+    closing = F.pmod(F.xxhash64("origin", F.lit(seed)), F.lit(closing_shards)) + math.ceil(tickets / blocks_per_shard)
+    return counts.unionByName(sources.select(closing.alias("shard"), "origin", F.col("draws").alias("count")))
 
 
 def _draws(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
