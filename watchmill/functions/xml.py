@@ -32,7 +32,7 @@ _SECTION = r"<(?:!--.*?-->|!\[CDATA\[.*?]]>|\?.*?\?>)"
 # Text that follows a comment, an instruction or a child element at once.
 _RESUMED_TEXT = r"[-?/](?:>|(?<=</)[^<>]*+>)(?:[^<\s]|<!\[)"
 # Unicode reserves this code point for a program's own use.
-_FILLER = "﷐"
+_FILLER = chr(0xFDD0)
 # XML allows this character inside a name.
 _NAME_MARK = "·"
 
