@@ -9,8 +9,8 @@ import pytest
 
 from tests.llm.corpora import frame, numbered, prose, write_corpus
 from tests.support import assert_rows, rows_of
-from watchmill.llm import context_tree, queries
-from watchmill.llm.language import fit_language_model, identify_languages
+from watchmill.llm import context_tree, language, queries
+from watchmill.llm.language import code_lengths, fit_language_model, identify_languages
 
 TRAINING = [
     dict(doc_id=1, lang="aa", text=prose(1, 400)),
@@ -44,23 +44,33 @@ def plain_code_length(training: list[str], text: str, order: int) -> float:
     return bits
 
 
+def bits_of(spark, texts: list[str], model, **options) -> list[list[float]]:
+    return [row.bits for row in code_lengths(frame(spark, numbered(texts)), model, **options).sort("doc_id").collect()]
+
+
 @pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact_across_blocks(spark, monkeypatch, order):
+def test_code_lengths_are_exact_across_blocks_and_lots(spark, monkeypatch, order):
     model = fit_language_model(frame(spark, TRAINING), order)
     monkeypatch.setattr(context_tree, "_BLOCK_BYTES", 5)
+    monkeypatch.setattr(language, "_GRAMS_PER_LOT", 20)
     texts = ["", prose(3, 40), "abracadabrx 𠀋", "", "t", ""]
     own = {lang: [doc["text"] for doc in TRAINING if doc["lang"] == lang] for lang in ("aa", "bb")}
     expected = [[plain_code_length(own[lang], text, order) for lang in model.languages] for text in texts]
-    assert model.code_lengths([text.encode() for text in texts]) == pytest.approx(np.array(expected))
+    assert np.array(bits_of(spark, texts, model)) == pytest.approx(np.array(expected))
+
+
+def test_the_bound_on_sent_prices_changes_no_code_length(spark):
+    model, texts = fit_language_model(frame(spark, TRAINING)), [prose(3, 300), "", "zü 𠀋𠀋𠀋 qu", prose(4, 5)]
+    none, some, every = (bits_of(spark, texts, model, max_sent_prices=bound) for bound in (0, 200, 10**6))
+    assert none == some == every
+    assert 0 < language._commonest(model.counts, 100).count() <= 100 < model.counts.select("gram").distinct().count()
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    model = fit_language_model(frame(spark, TRAINING), max_grams=200)
-    for tree in model.trees:
-        assert 50 < len(tree.levels[0][1].keys) <= 100
-        for context in (b" ta", b"xta", b"\0\0\0"):
-            grams = int.from_bytes(context) * 256 + np.arange(256)
-            assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
+@pytest.mark.parametrize("context", [b" ta", b"xta", b"\0\0\0"])
+def test_the_prices_after_a_context_are_a_distribution(spark, context):
+    grams = spark.range(256).selectExpr(f"{int.from_bytes(context) * 256} + id AS gram")
+    prices = np.array([row.price for row in fit_language_model(frame(spark, TRAINING)).prices(grams).collect()])
+    assert np.exp2(-prices / language._UNITS_PER_BIT).sum(axis=0) == pytest.approx([1, 1])
 
 
 def test_held_out_accuracy(spark, corpus_dir, corpus):

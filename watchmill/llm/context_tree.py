@@ -54,12 +54,13 @@ def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
 class ContextTree:
     """How often each byte followed each context of up to ``order`` bytes. The statistics never change.
 
-    The tree is held level by level, longest contexts first, in sorted arrays.
+    The tree is held level by level, longest contexts first, in sorted arrays. Given a ``trunk`` with
+    the shorter contexts of all grams, it needs only the grams of the branches that it is asked about.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        self.levels = []
-        for length in range(order + 1):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, trunk: "ContextTree | None" = None):
+        self.levels = list(trunk.levels) if trunk else []
+        for length in range(len(self.levels), order + 1):
             edges = _summed(_last_bytes(grams, length + 1), counts)
             ones = np.ones(len(edges.keys))
             in_parent = self.levels[0][1](_last_bytes(edges.keys, length))[0] if length else ones

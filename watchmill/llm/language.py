@@ -1,51 +1,68 @@
-"""Language identification: a text is in the language whose model compresses it best (Teahan, 2000)."""
+"""Language identification: a text is in the language whose model compresses it best (Teahan, 2000).
 
+The context trees grow with the corpus, so they stay in a table and are never pruned. Tasks build
+them branch by branch to put a *price* on a gram: the code length of its last byte in each language.
+"""
+
+import operator
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchmill.functions.columns import let
 from watchmill.llm.context_tree import MAX_ORDER, ContextTree, gram_blocks
 from watchmill.llm.texts import chunks, map_texts, or_empty, utf8
+from watchmill.operators.frames import union_all, with_costly_columns
+from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 _CHUNK_BYTES = 8 << 20
+_TRUNK_ORDER = 1
+_GRAMS_PER_LOT = 100_000
+# Prices are whole numbers of this fraction of a bit, so their sum does not depend on the order of its terms.
+_UNITS_PER_BIT = 1 << 24
 
 
 class LanguageModel(NamedTuple):
-    """A context tree of depth ``order`` for each of the ``languages``, and the bits that naming it costs."""
+    """A context tree of depth ``order`` for each of the ``languages``, and the bits that naming it costs.
+
+    ``counts`` has the ``count`` of every ``gram`` in every ``lang``. The ``trunks`` are the trees down to
+    contexts of one byte, so each has at most 256 * 256 leaves, whatever the corpus.
+    """
 
     languages: list[str]
-    trees: list[ContextTree]
-    prior_bits: np.ndarray
+    prior_bits: list[float]
     order: int
+    counts: DataFrame
+    trunks: list[ContextTree]
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
-        """The bits of each whole text (rows) under each language (columns)."""
-        bits = np.zeros((len(texts), len(self.trees)))
-        for grams, owners in gram_blocks(texts, self.order):
-            coded = pa.array(grams).dictionary_encode()
-            distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-            firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-            for number, tree in enumerate(self.trees):
-                bits[owners[firsts], number] += np.add.reduceat(tree.code_lengths(distinct).take(places), firsts)
-        return bits
+    def prices(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with its ``price`` in each language.
+
+        A branch is all contexts that end in the same two bytes, which at order 3 is at most 256 * 256
+        grams of a language. Branches are dealt into lots, and a gram is priced in the lot of its branch.
+        """
+        branch = F.shiftright("gram", 8).bitwiseAND(256 ** (_TRUNK_ORDER + 1) - 1)
+        lot = F.pmod(F.xxhash64(branch), F.lit(self.counts.count() // _GRAMS_PER_LOT + 1))
+        lots = union_all([self.counts, grams.select("gram").distinct()]).withColumn("lot", lot).groupBy("lot")
+        trunks, order = dict(zip(self.languages, self.trunks)), self.order
+        return lots.applyInArrow(lambda rows: _price_lot(rows, trunks, order), "gram bigint, price array<bigint>")
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, max_grams: int = 1_000_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, order: int = 3, text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel:
-    """Count every byte of every labelled text with the ``order`` bytes before it, and build each language's tree.
+    """Count every byte of every labelled text with the ``order`` bytes before it.
 
-    The trees travel to all executors, so they are built from at most ``max_grams`` distinct grams,
-    shared equally by the languages. A language with more is pruned of its rarest, which shorter
-    contexts then predict. Rows with a null language or no text teach nothing. Repeated rows count again.
+    Rows with a null language or no text teach nothing. Repeated rows count again.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, got {order}")
@@ -54,11 +71,13 @@ def fit_language_model(
         partial(_count_grams, order=order), "lang string, gram bigint, count bigint"
     )
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    by_language = dict(list(_commonest(counts, max_grams).toArrow().to_pandas().groupby("lang")))
 
-    trees = [ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order) for own in by_language.values()]
+    trunk_order = min(order, _TRUNK_ORDER)
+    shortened = counts.groupBy("lang", F.col("gram").bitwiseAND(256 ** (trunk_order + 1) - 1).alias("gram"))
+    by_language = dict(list(shortened.agg(F.sum("count").alias("count")).toArrow().to_pandas().groupby("lang")))
+    trunks = [ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), trunk_order) for own in by_language.values()]
     sizes = np.array([own["count"].sum() for own in by_language.values()])
-    return LanguageModel(list(by_language), trees, np.log2(sizes.sum() / sizes), order)
+    return LanguageModel(list(by_language), np.log2(sizes.sum() / sizes).tolist(), order, counts, trunks)
 
 
 def identify_languages(
@@ -70,13 +89,48 @@ def identify_languages(
     for a text in none of them. Ties go to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
-    knows no language. Each row is scored alone, with no shuffle, so null ids and repeated rows come
-    out as they went in. An empty table gives no rows.
+    knows no language. Each row is scored by its text alone, so null ids and repeated rows come out
+    as they went in. An empty table gives no rows.
+    """
+    doc_id = F.col(id_col).alias("doc_id")
+    unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
+    if not model.languages:
+        return docs.select(doc_id).withColumns(unknown)
+
+    text = F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("text")
+    totals = F.zip_with("bits", F.lit(model.prior_bits), operator.add).alias("totals")
+    coded = with_costly_columns(code_lengths(docs.select(doc_id, text), model), totals)
+    best = F.array_position("totals", F.array_min("totals")).cast("int")
+    odds = let(F.array_min("totals"), lambda fewest: F.transform("totals", lambda bits: F.pow(2.0, fewest - bits)))
+    verdict = {
+        "lang_pred": F.element_at(F.lit(model.languages), best),
+        "score": 1 / F.aggregate(odds, F.lit(0.0), operator.add),
+        "bits_per_byte": F.element_at("bits", best) / F.col("n_bytes"),
+    }
+    has_text = F.col("n_bytes") > 0
+    return coded.select("doc_id", *[F.when(has_text, verdict[n]).otherwise(unknown[n]).alias(n) for n in verdict])
+
+
+def code_lengths(docs: DataFrame, model: LanguageModel, max_sent_prices: int = 1_000_000) -> DataFrame:
+    """For each row its ``doc_id``, the ``n_bytes`` of its ``text`` and their ``bits`` in each language.
+
+    The commonest grams' prices, at most ``max_sent_prices`` numbers, are sent to the texts. A text's
+    other grams are counted and joined to theirs. That bound moves work but changes no result, and no
+    text is shuffled.
     """
-    text = F.when(or_empty(text_col).rlike(r"\p{L}"), or_empty(text_col))
-    returns = "lang_pred string, score double, bits_per_byte double"
-    verdict = map_texts(text, partial(_identify, model=model), returns, _CHUNK_BYTES)
-    return docs.select(F.col(id_col).alias("doc_id"), verdict.alias("verdict")).select("doc_id", "verdict.*")
+    sent = model.prices(_commonest(model.counts, max_sent_prices // len(model.languages))).toArrow().sort_by("gram")
+    prices = sent["price"].combine_chunks().flatten().to_numpy().reshape(-1, len(model.languages))
+    pay = partial(_pay_known, known=sent["gram"].to_numpy(), prices=prices.T, order=model.order)
+    bill = map_texts("text", pay, "paid array<bigint>, owed array<struct<gram: bigint, times: bigint>>", _CHUNK_BYTES)
+    bills = docs.select("doc_id", F.octet_length(or_empty("text")).alias("n_bytes"), bill.alias("bill"))
+    bills = materialize(bills.select("doc_id", "n_bytes", "bill.*", F.monotonically_increasing_id().alias("row")))
+
+    owed = bills.select("row", F.inline("owed"))
+    sums = [F.sum(F.col("price")[number] * F.col("times")) for number in range(len(model.languages))]
+    rest = lookup(owed, materialize(model.prices(owed)), ["gram"]).groupBy("row").agg(F.array(*sums).alias("rest"))
+    bits = F.transform("paid", lambda paid, number: (paid + F.zeroifnull(F.col("rest")[number])) / _UNITS_PER_BIT)
+    # These sums grow with the corpus, so they are joined in the same way at every size and never broadcast.
+    return bills.join(rest.hint("merge"), "row", "left").select("doc_id", "n_bytes", bits.alias("bits"))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -88,25 +142,49 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                     yield pa.record_batch([pa.repeat(lang, len(counts)), distinct, counts], ["lang", "gram", "count"])
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """As many of each language's most frequent grams as its share allows. A hash orders those of like frequency."""
-    share = max_grams // max(counts.select("lang").distinct().count(), 1)
-    tiered = counts.withColumn("tier", F.expr("floor(log2(count)) * 256 + pmod(xxhash64(gram), 256)"))
-    down_to_here = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    tiers = tiered.groupBy("lang", "tier").count().withColumn("grams", down_to_here)
-    lowest = tiers.where(F.col("grams") <= share).groupBy("lang").agg(F.min("tier").alias("lowest"))
-    return tiered.join(materialize(lowest), "lang").where("tier >= lowest").select(*counts.columns)
-
-
-def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
-    sizes = pc.binary_length(texts).to_numpy()
-    names, scores, bits_per_byte = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), sizes * np.nan
-    if model.languages and (has_text := sizes > 0).any():
-        bits = model.code_lengths(texts.filter(has_text).to_pylist())
-        totals = bits + model.prior_bits
-        best = totals.argmin(axis=1)
-        names[has_text] = np.array(model.languages, object)[best]
-        scores[has_text] = 1 / np.exp2(totals.min(axis=1, keepdims=True) - totals).sum(axis=1)
-        bits_per_byte[has_text] = bits[np.arange(len(best)), best] / sizes[has_text]
-    columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(bits_per_byte, from_pandas=True)]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+def _commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of the most frequent grams. They are chosen by the binary length of their count."""
+    tiered = counts.groupBy("gram").agg(F.floor(F.log2(F.sum("count"))).alias("tier"))
+    tiers = sorted(tiered.groupBy("tier").count().collect(), reverse=True)
+    fitting = [tier for (tier, _), grams in zip(tiers, accumulate(size for _, size in tiers)) if grams <= limit]
+    return tiered.where(F.col("tier").isin(fitting))
+
+
+def _price_lot(rows: pa.Table, trunks: dict[str, ContextTree], order: int) -> pa.Table:
+    """The prices of the rows without a language, in the branches that the other rows make up."""
+    wanted, bits = rows["gram"].filter(rows["lang"].is_null()).to_numpy(), []
+    for lang, trunk in trunks.items():
+        own = rows.filter(pc.equal(rows["lang"], lang))
+        tree = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order, trunk) if len(own) else trunk
+        bits.append(tree.code_lengths(wanted))
+    return pa.table({"gram": wanted, "price": _lists(np.rint(np.array(bits) * _UNITS_PER_BIT).astype(np.int64))})
+
+
+def _pay_known(texts: pa.Array, known: np.ndarray, prices: np.ndarray, order: int) -> pa.Array:
+    """Each text's total for its ``known`` grams, whose ``prices`` have a row per language, and its other grams."""
+    paid, owed = np.zeros((len(prices), len(texts)), np.int64), [np.empty((3, 0), np.int64)]
+    for grams, owners in gram_blocks(texts.to_pylist(), order):
+        coded = pa.array(grams).dictionary_encode()
+        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        slots = np.searchsorted(known, distinct)
+        is_known = np.searchsorted(known, distinct, "right") > slots
+        own_prices = np.zeros((len(prices), len(distinct)), np.int64)
+        own_prices[:, is_known] = prices[:, slots[is_known]]
+
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        for totals, price in zip(paid, own_prices):
+            totals[owners[firsts]] += np.add.reduceat(price.take(places), firsts)
+        is_owed = ~is_known.take(places)
+        pairs, times = np.unique(owners[is_owed].astype(np.int64) << 32 | places[is_owed], return_counts=True)
+        owed.append(np.stack([pairs >> 32, distinct[pairs & 0xFFFFFFFF], times]))
+
+    debtors, *debts = np.concatenate(owed, axis=1)
+    offsets = np.searchsorted(debtors, np.arange(len(texts) + 1)).astype(np.int32)
+    by_text = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(debts, ["gram", "times"]))
+    return pa.StructArray.from_arrays([_lists(paid), by_text], ["paid", "owed"])
+
+
+def _lists(columns: np.ndarray) -> pa.Array:
+    """Each column of a matrix as one list."""
+    offsets = np.arange(columns.shape[1] + 1, dtype=np.int32) * len(columns)
+    return pa.ListArray.from_arrays(offsets, columns.T.ravel())
