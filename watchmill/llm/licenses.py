@@ -20,15 +20,27 @@ UNKNOWN = "UNKNOWN"
 CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public")
 
 _LEGAL_KEYWORD = (
-    r"(?i)(?=[clprsuw])(?:licen[cs]|copyright|rights|permission|redistribut|warrant|commons|cc.?(?:by|0)|"
-    r"public\W+domain|under\W+(?:the\W+)?(?:gnu|[al]?gpl)|software)"
+    r"(?i)(?=[cdlprsuw])(?:licen[cs]|lizenz|copyright|rights|rechte|droits|derechos|permission|redistribut|warrant|"
+    r"commons|cc.?(?:by|0)|public\W+domain|un[dt]er\W+(?:(?:the|der)\W+)?(?:gnu|[al]?gpl|gfdl|eupl|odbl)|software)"
 )
 _SENTENCE_END = r"(?<=[.?])(?<!\b[vV]\.)\s+|\n\W*\n"
 
-_UNDER = r"(?<!not licensed )(?<!not released )(?<!not )(?:under|subject to|governed by|license(?: identifier)?)"
-_GRANT = rf"{_UNDER}(?: the terms(?: and conditions)? of)?(?: the| an?)? "
-_VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
-_CC = rf"{_GRANT}(?:cc by|creative commons attribution)"
+# What introduces the name of a licence in English and French, in Spanish and in German, unless it is denied.
+_UNDER = (
+    r"(?<!not licensed |not released |not |pas sous |pas sous la )"
+    r"(?:under|subject to|governed by|license(?: identifier)?)(?: the terms(?: and conditions)? of)?(?: the| an?)? "
+)
+_BAJO = r"(?<!no está |no se distribuye )bajo(?: los términos de)?(?: la| una)? licensia "
+_UNTER = r"(?<!nicht )unter(?: den bedingungen)?(?: der| einer)?(?: lizenz)? "
+_GRANT = rf"(?:{_UNDER}|{_BAJO}|{_UNTER})"
+_VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:versi[oó]n |v ?)?"
+
+# The terms of Creative Commons: abbreviated, then in English, German, French and Spanish.
+_CC = rf"{_GRANT}(?:cc by|(?:de )?creative commons (?:by|attribution|namensnennung|atribución|reconocimiento))"
+_NC = r"(?:nc|non ?commercial|nicht ?kommerziell|pas d utilisation commerciale|no ?comercial)"
+_ND = r"(?:nd|no ?deriv\w*(?: works)?|keine ?bearbeitung\w*|pas de modification|sin ?(?:obra ?)?derivadas?)"
+_SA = r"(?:sa|share ?alike|weitergabe unter gleichen bedingungen|partage dans les mêmes conditions|compartir ?igual)"
+_CC_VERSIONS = {"4.0": "CC_4", "3.0": "CC_3", "2.5": "CC_2_5", "2.0": "CC_2"}
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 
@@ -44,19 +56,23 @@ SENTENCES = {
     "OR_LATER": r"or(?: at your option)?(?: any)? later",
     "MPL_2": rf"{_GRANT}(?:mozilla public license|mpl){_VERSION}2(?:\.0)?",
     "EPL_2": rf"{_GRANT}(?:eclipse public license|epl){_VERSION}2(?:\.0)?",
-    "APACHE_2": rf"{_GRANT}apache(?: license)?{_VERSION}2(?:\.0)?",
-    "MIT_NAME": rf"{_GRANT}mit",
+    "EUPL_1_2": rf"{_GRANT}(?:european union public license(?: eupl)?|eupl){_VERSION}1\.2",
+    "GFDL": rf"{_GRANT}(?:gnu free documentation license|gnu fdl|gfdl)",
+    "ODBL": rf"{_GRANT}(?:(?:open data commons )?open database license|odbl)",
+    "APACHE_2": rf"{_GRANT}apache(?: license| lizenz)?{_VERSION}2(?:\.0)?",
+    "BOOST": rf"{_GRANT}(?:boost software license|bsl 1\.0)",
+    # In German, "mit" alone is a preposition.
+    "MIT_NAME": rf"(?:{_UNDER}|{_BAJO})mit|{_UNTER}mit lizenz",
     "ISC_NAME": rf"{_GRANT}isc",
     "BSD_3_NAME": rf"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "BSD_2_NAME": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "CC_BY_NC_ND": rf"{_CC} (?:nc|non ?commercial) (?:nd|no ?deriv\w*)",
-    "CC_BY_NC_SA": rf"{_CC} (?:nc|non ?commercial) (?:sa|share ?alike)",
-    "CC_BY_NC": rf"{_CC} (?:nc|non ?commercial)",
-    "CC_BY_ND": rf"{_CC} (?:nd|no ?deriv\w*)",
-    "CC_BY_SA": rf"{_CC} (?:sa|share ?alike)",
+    "CC_BY_NC_ND": f"{_CC} {_NC} {_ND}",
+    "CC_BY_NC_SA": f"{_CC} {_NC} {_SA}",
+    "CC_BY_NC": f"{_CC} {_NC}",
+    "CC_BY_ND": f"{_CC} {_ND}",
+    "CC_BY_SA": f"{_CC} {_SA}",
     "CC_BY": _CC,
-    "CC_4": r"(?<=> )(?:license )?(?:version )?4\.0",
-    "CC_3": r"(?<=> )(?:license )?(?:version )?3\.0",
+    **{name: rf"(?<=> )(?:license )?(?:version )?{re.escape(number)}" for number, name in _CC_VERSIONS.items()},
     "CC_0": rf"{_GRANT}(?:cc ?0|creative commons (?:cc0|zero))",
     "MIT_PERMISSION": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "MIT_NOTICE": r"the above copyright notice and this permission notice shall be included",
@@ -69,7 +85,7 @@ SENTENCES = {
     "UNLICENSE": r"this is free and unencumbered software released into the public domain",
     "PUBLIC_DOMAIN": r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|(?:work|file) is in) the public domain",
     "AS_IS": r"software is provided(?: by(?: \w+){1,8}?)? as is",
-    "RIGHTS_RESERVED": r"all rights reserved",
+    "RIGHTS_RESERVED": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|los derechos reservados",
 }
 
 
@@ -106,7 +122,11 @@ RULES = (
     Rule("LGPL", "weak_copyleft", "LGPL"),
     Rule("MPL-2.0", "weak_copyleft", "MPL_2"),
     Rule("EPL-2.0", "weak_copyleft", "EPL_2"),
+    Rule("EUPL-1.2", "copyleft", "EUPL_1_2"),
+    Rule("GFDL", "copyleft", "GFDL"),
+    Rule("ODbL-1.0", "copyleft", "ODBL"),
     Rule("Apache-2.0", "permissive", "APACHE_2"),
+    Rule("BSL-1.0", "permissive", "BOOST"),
     Rule("MIT", "permissive", "MIT_NAME? MIT_PERMISSION MIT_NOTICE AS_IS?"),
     Rule("MIT-0", "permissive", "MIT_PERMISSION AS_IS"),
     Rule("MIT", "permissive", "MIT_NAME"),
@@ -118,9 +138,9 @@ RULES = (
     Rule("BSD-3-Clause", "permissive", "BSD_3_NAME"),
     Rule("BSD-2-Clause", "permissive", "BSD_2_NAME"),
     *(
-        Rule(f"{name}{suffix}", category, f"{name.replace('-', '_')} {version}")
+        Rule(f"{name}-{number}".rstrip("-"), category, f"{name.replace('-', '_')} {version}")
         for name, category in _CREATIVE_COMMONS.items()
-        for suffix, version in (("-4.0", "CC_4"), ("-3.0", "CC_3"), ("", ""))
+        for number, version in (*_CC_VERSIONS.items(), ("", ""))
     ),
     Rule("CC0-1.0", "public", "CC_0"),
     Rule("Unlicense", "public", "UNLICENSE"),
@@ -166,7 +186,7 @@ def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Colu
         marked = normalized(sentence)
         for name, wording in sentences.items():
             marked = F.regexp_replace(marked, rf"\b(?:{wording})\b", f"<{name}>")
-        marked = F.regexp_replace(marked, r"^(?=[^<]*+$).*?\blicens.*", f"<{UNKNOWN}>")
+        marked = F.regexp_replace(marked, r"^(?=[^<]*+$).*?\b(?:licens|lizenz).*", f"<{UNKNOWN}>")
         return F.regexp_extract_all(marked, F.lit(r"<(\w+)>"), 1)
 
     parts = F.when(text.rlike(_LEGAL_KEYWORD), F.split(text, _SENTENCE_END)).otherwise(F.array())
