@@ -8,6 +8,7 @@ import pytest
 
 from tests import graph_model
 from tests.support import assert_rows, rows_of
+from watchmill.operators.graph import components
 from watchmill.operators.graph.communities import communities, settle
 from watchmill.operators.graph.components import connected_components
 from watchmill.operators.graph.cycles import strong_components
@@ -53,7 +54,7 @@ def sparse_graph(seed: int) -> list[tuple[int, int]]:
 
 @pytest.fixture
 def writes(monkeypatch):
-    """The paths of the intermediate tables written so far. A pass of an operator writes two."""
+    """The paths of the intermediate tables written so far. A pass of a search writes two."""
     paths, write = [], scratch.write_and_reopen
 
     def noted(rows, path, *options):
@@ -116,6 +117,13 @@ def test_long_chains_and_rings_take_about_log_n_passes(spark, writes, operator,
     assert len(writes) / 2 / searches <= math.log2(1500) + 4
 
 
+def test_contraction_takes_two_thirds_off_a_chain_in_each_pass(spark, monkeypatch):
+    sizes, downhill = [], components._downhill
+    monkeypatch.setattr(components, "_downhill", lambda arcs, seed: sizes.append(arcs.count()) or downhill(arcs, seed))
+    assert_rows(connected_components(frame(spark, CHAIN)), ONE_GROUP)
+    assert sizes[1] < 0.4 * len(CHAIN) and len(sizes) <= math.log(len(CHAIN), 3) + 2
+
+
 @pytest.mark.parametrize("iterations", [0, 5])
 def test_page_rank(spark, iterations):
     nodes = {999, *graph_model.neighbours(tangle())}

@@ -7,20 +7,20 @@ from watchmill.operators.graph.edges import at_both_ends, simple_edges
 from watchmill.operators.joins import lookup
 from watchmill.sources.scratch import materialize
 
+# Hashes seldom fall more often in a row, so these steps bring nearly every node to the bottom of its slope.
+_FURTHER_STEPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` that has an edge, with its ``component`` (its smallest node) and that one's ``size``.
 
-    In a pass every node merges into whichever of itself and its neighbours hashes lowest. That
-    removes a constant share of the nodes whatever the graph's shape, so a chain of n links takes
-    about log n passes.
+    In a pass every node merges into a node that hashes lower than all its neighbours. That removes
+    a constant share of the nodes whatever the graph's shape, two thirds on a chain, so a chain of
+    n links takes about log₃ n passes.
     """
-    edges, ends, merges = edges.select("src", "dst"), F.array("src", "dst"), []
+    edges, merges = edges.select("src", "dst"), []
     while True:
-        choices = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-        # A number would be compiled into the generated code, which a text is not, so all passes share theirs.
-        lowest = F.min_by("other", F.xxhash64("other", F.lit(str(len(merges)))))
-        merges.append(materialize(choices.groupBy("node").agg(lowest.alias("leader"))))
+        merges.append(materialize(_downhill(edges, seed=len(merges))))
         merged = at_both_ends(edges, merges[-1]).selectExpr("src_leader AS src", "dst_leader AS dst")
         edges = materialize(simple_edges(merged))
         if edges.isEmpty():
@@ -33,6 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return name_groups(materialize(members))
 
 
+def _downhill(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``leader`` that it reaches by a few steps, each to the neighbour that hashes lowest."""
+    # A number would be compiled into the generated code, which a text is not, so all passes share theirs.
+    lower = f"if(xxhash64(src, '{seed}') < xxhash64(dst, '{seed}'), src, dst) AS lower"
+    choices = edges.selectExpr("explode(array(src, dst)) AS node", lower).groupBy("node")
+    reached = steps = materialize(choices.agg(F.expr(f"min_by(lower, xxhash64(lower, '{seed}')) AS leader")))
+    for _ in range(_FURTHER_STEPS):
+        reached = lookup(reached, steps.toDF("leader", "next"), ["leader"]).selectExpr("node", "next AS leader")
+    return reached
+
+
 def name_groups(members: DataFrame) -> DataFrame:
     """Replace each node's arbitrary ``leader`` by ``component``, its group's smallest node, and ``size``."""
     groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
