@@ -91,6 +91,12 @@ def test_all_rows_are_numbered_without_gaps(skewed, settings, partitions):
     assert_rows(in_order(skewed, ["key", "id"]), rows_of(plain))
 
 
+def test_numbering_passes_over_tasks_without_rows(spark):
+    gapped = spark.range(0, 80, 1, 8).where("id div 10 IN (2, 3, 6)")
+    assert_rows(in_order(gapped), [(row.id, number) for number, row in enumerate(gapped.collect(), 1)])
+    assert in_order(gapped.where("id < 0"), ["id"]).collect() == []
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, settings, capsys):
     settings(
         {

@@ -1,6 +1,8 @@
 """Pages, top rows per group, and numbering within groups of any size."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ Order = Sequence[str | Column]
 
 # Sorted rows are numbered in slices of at most 2 ** 14 rows.
 _SLICE_BITS = 14
+# ``monotonically_increasing_id`` counts a task's rows in this many bits, below the number of the task.
+_ROW_BITS = 33
 _WHOLE_WINDOW = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -47,15 +51,14 @@ def page_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: in
 def in_order(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 1 over all rows, without bringing them into one task.
 
-    After a distributed sort, each slice only needs to know how many rows lie before it. Without
-    ``order`` the rows are numbered as they lie.
+    After a distributed sort, each task's rows only need to know how many lie before them. That is one
+    number per task, so numbering takes no join. Without ``order`` the rows are numbered as they lie.
     """
-    sliced = _sorted_slices(rows, order)
-    # The window sees one row per slice.
-    before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
-    slices = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
-    row_no = F.col("_before") + F.col("_place") % 2**_SLICE_BITS + 1
-    return sliced.join(materialize(slices), "_slice", "left").select(*rows.columns, row_no.alias("row_no"))
+    placed, task = _sorted_slices(rows, order), F.shiftright("_place", _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(task).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[task]
+    return placed.select(*rows.columns, (first + F.col("_place") % 2**_ROW_BITS).alias("row_no"))
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
