@@ -64,7 +64,9 @@ def write_and_reopen(
     rows: DataFrame, path: str, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back, in ``spark`` if one is given."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    # Nothing learns of the folder before it is complete, so it needs no success marker.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return read_folder(spark or rows.sparkSession, rows.schema, path)
 
 
