@@ -1,7 +1,7 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, 2010).
 
-Sentences with a legal keyword are normalised and replaced by the identifiers of the known licence
-sentences that they hold. Ordered rules then turn sequences of identifiers into licences.
+Sentences are normalised and replaced by the identifiers of the known licence sentences that they
+hold. Ordered rules then turn sequences of identifiers into licences.
 """
 
 import re
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.columns import first_label
+from watchmill.functions.columns import any_of, first_label
 from watchmill.llm.texts import or_empty
 from watchmill.operators.frames import with_costly_columns
 
@@ -19,18 +19,16 @@ UNKNOWN = "UNKNOWN"
 # From the most to the least restrictive.
 CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "weak_copyleft", "permissive", "public")
 
-_LEGAL_KEYWORD = (
-    r"(?i)(?=[cdlprsuw])(?:licen[cs]|lizenz|copyright|rights|rechte|droits|derechos|permission|redistribut|warrant|"
-    r"commons|cc.?(?:by|0)|public\W+domain|un[dt]er\W+(?:(?:the|der)\W+)?(?:gnu|[al]?gpl|gfdl|eupl|odbl)|software)"
-)
+_LICENSING = r"(?:licens|lizenz)"
 _SENTENCE_END = r"(?<=[.?])(?<!\b[vV]\.)\s+|\n\W*\n"
 
 # What introduces the name of a licence in English and French, in Spanish and in German, unless it is denied.
+# Looking at the first letter spares most words the slow search for a denial.
 _UNDER = (
-    r"(?<!not licensed |not released |not |pas sous |pas sous la )"
+    r"(?=[usgl])(?<!not licensed |not released |not |pas sous |pas sous la )"
     r"(?:under|subject to|governed by|license(?: identifier)?)(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
-_BAJO = r"(?<!no está |no se distribuye )bajo(?: los términos de)?(?: la| una)? licensia "
+_BAJO = r"(?=b)(?<!no está |no se distribuye )bajo(?: los términos de)?(?: la| una)? licensia "
 _UNTER = r"(?<!nicht )unter(?: den bedingungen)?(?: der| einer)?(?: lizenz)? "
 _GRANT = rf"(?:{_UNDER}|{_BAJO}|{_UNTER})"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:versi[oó]n |v ?)?"
@@ -53,7 +51,6 @@ SENTENCES = {
     "GPL_3": rf"{_GRANT}{_GPL}{_VERSION}3(?:\.0)?",
     "GPL_2": rf"{_GRANT}{_GPL}{_VERSION}2(?:\.0)?",
     "GPL": rf"{_GRANT}{_GPL}",
-    "OR_LATER": r"or(?: at your option)?(?: any)? later",
     "MPL_2": rf"{_GRANT}(?:mozilla public license|mpl){_VERSION}2(?:\.0)?",
     "EPL_2": rf"{_GRANT}(?:eclipse public license|epl){_VERSION}2(?:\.0)?",
     "EUPL_1_2": rf"{_GRANT}(?:european union public license(?: eupl)?|eupl){_VERSION}1\.2",
@@ -86,6 +83,8 @@ SENTENCES = {
     "PUBLIC_DOMAIN": r"(?<!not )(?:released into|dedicated to|placed in(?:to)?|(?:work|file) is in) the public domain",
     "AS_IS": r"software is provided(?: by(?: \w+){1,8}?)? as is",
     "RIGHTS_RESERVED": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|los derechos reservados",
+    # Everyday words unless they follow a known wording or a word for licence. Last, as it claims the words between.
+    "OR_LATER": rf"(?:(?<=>.)|{_LICENSING})(?:(?!\b{_LICENSING})[^<])*?\bor(?: at your option)?(?: any)? later",
 }
 
 
@@ -183,14 +182,26 @@ def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Colu
     """
 
     def identified(sentence: Column) -> Column:
-        marked = normalized(sentence)
+        marked = sentence
         for name, wording in sentences.items():
             marked = F.regexp_replace(marked, rf"\b(?:{wording})\b", f"<{name}>")
-        marked = F.regexp_replace(marked, r"^(?=[^<]*+$).*?\b(?:licens|lizenz).*", f"<{UNKNOWN}>")
+        marked = F.regexp_replace(marked, rf"^(?=[^<]*+$).*?\b{_LICENSING}.*", f"<{UNKNOWN}>")
         return F.regexp_extract_all(marked, F.lit(r"<(\w+)>"), 1)
 
-    parts = F.when(text.rlike(_LEGAL_KEYWORD), F.split(text, _SENTENCE_END)).otherwise(F.array())
-    return F.flatten(F.transform(F.filter(parts, lambda part: part.rlike(_LEGAL_KEYWORD)), identified))
+    parts = F.transform(F.split(text, _SENTENCE_END), normalized)
+    return F.flatten(F.transform(F.filter(parts, lambda part: _may_be_evidence(part, sentences)), identified))
+
+
+def _may_be_evidence(sentence: Column, sentences: Mapping[str, str]) -> Column:
+    """True for every normalised sentence that gets an identifier, since it is made of the wordings themselves.
+
+    The built-in wordings share one search, in which the grant stands for all that begin with it.
+    Others are searched one by one, because joining them would renumber their groups.
+    """
+    built_in = [wording for wording in sentences.values() if wording in SENTENCES.values()]
+    openings = dict.fromkeys(_GRANT if wording.startswith(_GRANT) else wording for wording in built_in)
+    others = [wording for wording in sentences.values() if wording not in built_in]
+    return any_of(sentence.rlike(rf"\b(?:{wording})") for wording in ["|".join([_LICENSING, *openings]), *others])
 
 
 def normalized(sentence: Column) -> Column:
