@@ -1,5 +1,7 @@
 """The additive model on functions with a known shape, and the classifier on held-out labels."""
 
+import math
+import re
 import zlib
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import frame, numbered, prose, write_corpus
 from tests.support import Item, assert_rows, read_table, rows_of
-from watchmill.llm import quality, queries
+from watchmill.llm import quality, queries, texts
 from watchmill.llm.additive_model import fit_additive_model
 from watchmill.llm.quality import fit_quality_model, keep_good_documents, score_quality
 
@@ -55,6 +57,24 @@ def test_the_end_of_a_very_long_text_counts_as_much_as_its_start():
     assert dict(zip(quality.FEATURES, features))["symbol_share"] == pytest.approx(0.2)
 
 
+def test_repeats_are_seen_however_far_apart_they_lie():
+    passage = b"".join(b"a%d b%d c%d\n" % (n, n, n) for n in range(60_000))
+    assert len(passage) > 1 << 20
+    features = dict(zip(quality.FEATURES, quality.text_features(pa.array([passage * 5]))[0]))
+    assert features["distinct_line_share"] == 0.2
+    assert features["distinct_trigram_share"] == 180_000 / 899_998
+    assert features["top_word_share"] == 4 / 900_000
+    assert features["log_words"] == math.log(900_000)
+    assert features["vocabulary_growth"] == math.log(180_001) / math.log(900_001)
+
+
+def test_features_do_not_depend_on_where_segments_end(monkeypatch):
+    examples = pa.array([b"", b" \n", b"one", b"one two", b"a b c\n \n      a b c\na b c", prose(1, 500).encode()])
+    whole = quality.text_features(examples)
+    monkeypatch.setattr(texts, "_SEGMENT", re.compile(rb"(?s).{1,3}\S*"))
+    assert np.array_equal(quality.text_features(examples), whole)
+
+
 def test_the_training_sample_is_bounded(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit_additive_model", lambda rows, labels: rows.shape)
     docs = frame(spark, [dict(doc_id=n % 40, text=prose(n, 9)) for n in range(120)])

@@ -1,11 +1,13 @@
 """A quality classifier: an additive model over statistics of a text that need no knowledge of its language."""
 
+import io
 import math
 import string
-from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ _BYTE_CLASSES = {
 }
 _CLASS_OF_BYTE = np.array([[byte in members for members in _BYTE_CLASSES.values()] for byte in range(256)], float)
 _SHORT_WORD_BYTES = 3
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 FEATURES = (
     *_BYTE_CLASSES,
@@ -87,31 +90,58 @@ def keep_good_documents(
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of ``FEATURES`` for each text. A very long one gets the mean of its ``segments``, to bound memory."""
-    compressor, rows = zstandard.ZstdCompressor(level=1), np.zeros((len(texts), len(FEATURES)))
-    for row, text in zip(rows, texts.to_pylist()):
-        for segment in segments(text):
-            row += np.multiply(_features(segment, compressor), len(segment) / len(text))
-    return rows
+    """One row of ``FEATURES`` for each whole text.
+
+    To save memory, a text is split one of its ``segments`` at a time, and its words, trigrams and lines
+    are compared by their 64-bit hashes.
+    """
+    compressor = zstandard.ZstdCompressor(level=1)
+    return np.array([_features(text, compressor) for text in texts.to_pylist()]).reshape(-1, len(FEATURES))
 
 
 def _features(text: bytes, compressor: zstandard.ZstdCompressor) -> list[float]:
-    words = text.split()
-    if not words:
+    if not text or text.isspace():
         return [0.0] * len(FEATURES)
-    counts = Counter(words)
-    plain = np.fromiter(map(len, filter(bytes.isalpha, words)), np.int64)
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    trigrams = len(words) - 2
+    byte_counts, plain, short, words = _tally(text)
+    vocabulary, top_count = _distinct_and_top_count(words)
+    trigrams = (words[:-2] * _HASH_BASE + words[1:-1]) * _HASH_BASE + words[2:]
+    lines = _hashes(line.removesuffix(b"\n") for line in io.BytesIO(text) if not line.isspace())
     return [
-        *np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _CLASS_OF_BYTE / len(text),
+        *byte_counts @ _CLASS_OF_BYTE / len(text),
         math.log(len(words)),
         len(text) / len(words),
-        np.count_nonzero(plain <= _SHORT_WORD_BYTES) / len(words),
-        len(plain) / len(words),
-        math.log(len(counts) + 1) / math.log(len(words) + 1),
-        (max(counts.values()) - 1) / len(words),
-        len(set(zip(words, words[1:], words[2:]))) / trigrams if trigrams > 0 else 1.0,
-        len(set(lines)) / len(lines),
+        short / len(words),
+        plain / len(words),
+        math.log(vocabulary + 1) / math.log(len(words) + 1),
+        (top_count - 1) / len(words),
+        _distinct_share(trigrams),
+        _distinct_share(lines),
         len(compressor.compress(text)) / len(text),
     ]
+
+
+def _tally(text: bytes) -> tuple[np.ndarray, int, int, np.ndarray]:
+    """The count of each byte, of the plain words and of the short ones among them, and the hash of every word."""
+    byte_counts, plain, short, hashes = np.zeros(256, np.int64), 0, 0, []
+    for segment in segments(text):
+        words = segment.split()
+        lengths = np.fromiter(map(len, filter(bytes.isalpha, words)), np.int64)
+        byte_counts += np.bincount(np.frombuffer(segment, np.uint8), minlength=256)
+        plain += len(lengths)
+        short += np.count_nonzero(lengths <= _SHORT_WORD_BYTES)
+        hashes.append(_hashes(words))
+    return byte_counts, plain, short, np.concatenate(hashes)
+
+
+def _hashes(parts: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64)
+
+
+def _distinct_and_top_count(hashes: np.ndarray) -> tuple[int, int]:
+    counts = np.unique_counts(hashes).counts
+    return len(counts), counts.max()
+
+
+def _distinct_share(hashes: np.ndarray) -> float:
+    ordered = np.sort(hashes)
+    return (np.count_nonzero(ordered[1:] != ordered[:-1]) + 1) / max(len(ordered), 1)
