@@ -65,6 +65,36 @@ def test_random_keys_of_every_class_are_found_even_inside_padding(spark):
     assert sum(is_found) >= 0.98 * len(keys) and is_found[-1]
 
 
+@pytest.mark.parametrize("length", [20, 24, 40])
+@pytest.mark.parametrize(
+    "alphabet, share",
+    [
+        (string.digits + string.ascii_letters, 0.98),
+        (string.ascii_letters, 0.9),
+        (string.ascii_lowercase, 0.75),
+        (string.ascii_uppercase, 0.75),
+    ],
+)
+def test_the_allow_list_lets_short_and_letters_only_keys_be_found(spark, alphabet, share, length):
+    # Made-up keys. A few are shaped like words by chance, and more so in a single case.
+    rng = random.Random(length)
+    docs = frame(spark, numbered([" ".join("".join(rng.choices(alphabet, k=length)) for _ in range(500))]))
+    random_looking = scan_secrets(docs, allow_list=[]).first().secrets
+    assert len(scan_secrets(docs).first().secrets) >= share * len(random_looking) > 0
+
+
+def test_names_without_digits_are_no_secrets(spark):
+    names = [
+        "findUserByEmailAndPassword",
+        "isValidXMLSchemaForUpload",
+        "convertURLToFilePathIfKnown",
+        "quick+brown+fox+jumps+over+lazy+dogs",
+        "MAXIMUM_BACKOFF_WINDOW_LENGTH=",
+        "static/html/QuickBrownFox_jumps",
+    ]
+    assert scan_secrets(frame(spark, numbered([" ".join(names)]))).first().secrets == []
+
+
 def test_the_allow_list_passes_harmless_strings_but_never_a_pattern(spark):
     harmless = [
         "f47ac10b-58cc-4372-a567-0e02b2c3d479",

@@ -29,14 +29,29 @@ CHARACTER_CLASSES = (
     CharacterClass("0-9A-Za-z+/_-", 20, 3.65),
 )
 
+_WORD_PART = r"[/_-]|[A-Za-z][a-z]{2,}+|[A-Z]{3,}+|[A-Za-z]?[0-9]++(?![A-Za-z])|[A-Za-z]{1,2}(?![A-Za-z0-9])"
+# The parts of a name such as toURLIfValid: short words, words with a vowel, and an acronym before a word or at an end.
+_SHORT_WORD = r"(?:A[nst]|B[ey]|D[bo]|Go|I[dfnst]|My|No|O[fnpr]|To|Up)(?![a-z])"
+_NAME_PART = (
+    rf"[/_+-]|{_SHORT_WORD}|(?=[A-Z]?[a-z]*[aeiouy]|[AEIOU])[A-Za-z][a-z]{{2,}}+|(?<![A-Za-z])[a-z]{{1,5}}+(?![a-z])|"
+    rf"[A-Z]{{1,5}}(?={_SHORT_WORD}|[A-Z][a-z]{{3}}|[/_+=-]|$)"
+)
+# Twenty letters of one case are no word if five consonants meet in them. H and s do not count: compounds pile them up.
+_PRONOUNCEABLE = "".join(
+    rf"(?!.*(?<![{letters}])(?=[{letters}]{{20}})[{letters}]*?(?i:[b-df-gj-np-rtv-xz][hs]*+){{5}})"
+    for letters in ("a-z", "A-Z")
+)
+
 # Strings that can look random but are no secrets.
 ALLOW_LIST = (
-    r"^[^0-9]*$|^[^A-Za-z]*$",
+    r"^[^A-Za-z]*$",
     r"(?i)example|sample|dummy|placeholder|changeme|redacted|x{6}",
     r"(?i)abcdefgh|01234567|12345678",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^sha(1|256|384|512)-",
-    r"^(?:[/_-]|[A-Za-z][a-z]{2,}+|[A-Z]{3,}+|[A-Za-z]?[0-9]++(?![A-Za-z])|[A-Za-z]{1,2}(?![A-Za-z0-9]))++$",
+    # An "=" after plain words is an assignment, but after digits it is more likely the padding of a key.
+    rf"^(?![^0-9]*+[0-9].*=){_PRONOUNCEABLE}(?:{_WORD_PART})++=*$",
+    rf"^{_PRONOUNCEABLE}(?:{_NAME_PART})++=*$",
 )
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
