@@ -12,18 +12,21 @@ from watchmill.llm import queries
 from watchmill.llm.exact_dedup import collapse_white_space, exact_groups
 from watchmill.llm.language import fit_language_model, identify_languages
 from watchmill.llm.licenses import scan_licenses
+from watchmill.llm.merkle import build_manifest
 from watchmill.llm.mixing import mix_sources
 from watchmill.llm.personal_data import find_personal_data, fit_span_classifier
 from watchmill.llm.quality import fit_quality_model, score_quality
 from watchmill.llm.quality_rules import apply_quality_rules
 from watchmill.llm.secret_scan import scan_secrets
 from watchmill.llm.simhash import near_duplicate_groups
+from watchmill.llm.toxicity import fit_toxicity_model, score_toxicity
 
 DISTINCT = [*numbered([*ODD_TEXTS, prose(1, 200), prose(2, 9000)], lang="aa", source="s"), dict(text=prose(3, 80)), {}]
 ROWS = DISTINCT + DISTINCT[-4:]
 CLASHING = """
     score label features kept keep_id group_size bucket digit rest document row origin size weight epoch taken stretches
     fingerprint component_id ids piece start length offset sequence_id hash rank spans secrets licenses verdict count
+    tree member leaf position block width top proof root subroot hashes
 """.split()
 
 OPERATORS = {
@@ -35,6 +38,8 @@ OPERATORS = {
     "language": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "personal": lambda docs: find_personal_data(docs, fit_span_classifier(docs)),
     "quality": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("*", "doc_id % 2 AS quality"))),
+    "manifest": lambda docs: build_manifest(docs, queries.MANIFEST_FIELDS),
+    "toxic": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.selectExpr("*", "doc_id % 2 AS toxic"))),
     "mixing": lambda docs: mix_sources(docs, queries.rotating_weights(docs)).words_taken(),
 }
 

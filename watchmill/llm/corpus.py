@@ -16,9 +16,27 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's benchmark items: ``item_id`` and ``text``."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def in_fold(fold: int, folds: int, id_col: str = "doc_id") -> Column:
+    """Whether the checksum of a row's id leaves the remainder ``fold``. A row without an id is in no fold."""
+    return (F.crc32(F.col(id_col).cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def is_held_out(id_col: str = "doc_id") -> Column:
-    """Whether a row is in the third that no model learns from. A row without an id is not."""
-    return (F.crc32(F.col(id_col).cast("string").cast("binary")) % 3).eqNullSafe(1)
+    """Whether a row is in the third that the models of language and quality do not learn from."""
+    return in_fold(1, 3, id_col)
+
+
+def usable_labels(labels: DataFrame, label_col: str, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Each distinct ``doc_id`` and ``label`` of 0 or 1 that has a document, so that no sample is spent on others."""
+    given = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
+    present = docs.select(F.col(id_col).alias("doc_id")).distinct()
+    # Both sides grow with the corpus, so neither is broadcast.
+    return given.where("label IN (0, 1)").distinct().join(present.hint("merge"), "doc_id", "left_semi")
 
 
 def keep_representatives(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:

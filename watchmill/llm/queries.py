@@ -1,16 +1,19 @@
 """The operators applied to a folder's whole ``documents`` table, each as a function of ``(spark, data_dir)``."""
 
 import os
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.llm.additive_model import AdditiveModel
-from watchmill.llm.corpus import is_held_out, read_documents, read_labels
+from watchmill.llm.corpus import in_fold, is_held_out, read_benchmark, read_documents, read_labels
 from watchmill.llm.exact_dedup import collapse_white_space, exact_groups
 from watchmill.llm.language import fit_language_model, identify_languages
+from watchmill.llm.lexical_search import build_index, search
 from watchmill.llm.licenses import scan_licenses
+from watchmill.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_text
 from watchmill.llm.mixing import mix_sources
 from watchmill.llm.packing import pack_pieces
 from watchmill.llm.personal_data import CERTAIN_KINDS, find_personal_data, fit_span_classifier
@@ -20,11 +23,13 @@ from watchmill.llm.secret_scan import ENTROPY, PATTERNS, scan_secrets
 from watchmill.llm.simhash import near_duplicate_groups
 from watchmill.llm.spans import describe
 from watchmill.llm.tokens import token_pieces
+from watchmill.llm.toxicity import fit_toxicity_model, score_toxicity
 from watchmill.operators.ordering import in_order
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # ``exact_duplicates`` stated plainly as DuckDB SQL, which the tests compare it with.
 EXACT_DUPLICATES_SQL = r"""
@@ -102,6 +107,33 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_pieces(training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best: where to look first for leaked test data."""
+    return search(build_index(read_documents(spark, data_dir)), read_benchmark(spark, data_dir), top=10)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether a copy of it leads to the root.
+
+    To show what the proofs detect, the copy of every third document has its letters A to Z lower-cased.
+    """
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = leaf_digest([*MANIFEST_FIELDS[:-1], F.when(in_fold(0, 3), lowered).otherwise(F.col("text"))])
+    manifest = build_manifest(read_documents(spark, data_dir), MANIFEST_FIELDS, carry=[copy.alias("copy")])
+    proof_sha256 = F.sha2(proof_text(F.col("proof")), 256).alias("proof_sha256")
+    folded_root = fold_proof(F.col("copy"), F.col("proof")).alias("folded_root")
+    folded = manifest.select("doc_id", "leaf", "subroot", "root", proof_sha256, folded_root)
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and predicted label, as learnt from the four fifths that are not held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
     sources = docs.select(F.isnull("source").alias("is_null"), F.col("source").cast("string")).distinct()
