@@ -7,7 +7,8 @@ import pytest
 
 from tests import odd_tables
 from tests.support import write_tables
-from watchmill import build_session
+from watchmill import Store, build_session, open_tables
+from watchmill.sources.layouts import INDEXES
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,14 @@ def data_dir(request, samples, odd_dir) -> str:
     return odd_dir if request.param == "odd" else str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_store(spark, samples) -> Store:
+    """The largest sample in ranges and with all indexes. To change it, seed another store with it."""
+    store = Store(spark, seed=open_tables(spark, str(samples / "sf0.1")))
+    store.organize(indexes=INDEXES)
+    return store
+
+
 @pytest.fixture
 def settings(spark):
     """Sets Spark options for one test."""

@@ -1,12 +1,13 @@
 """Writing and reading small tables without Spark, and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from watchmill.schema import CORE_TABLES, INPUT_TABLES
@@ -28,6 +29,16 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def feed_of(spark: SparkSession, *files: list[str]) -> DataFrame:
+    """Raw records from the XML elements of each file."""
+    rows = [
+        dict(file_id=file_id, record_id=record_id, record_tag=re.match(r"<(\w+)", xml)[1], raw_xml=xml)
+        for file_id, elements in enumerate(files, 1)
+        for record_id, xml in enumerate(elements, 1)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def read_table(folder: str, name: str) -> list[Item]:
     return [Item(row) for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()]
 

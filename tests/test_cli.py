@@ -27,6 +27,17 @@ def test_a_file_is_loaded_and_queried(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(out).select("subject_id", "reference_codes"), [(1, [7])])
 
 
+def test_files_are_synced_into_an_indexed_store(spark, tmp_path, capsys):
+    name = "<NameDetails><Name><NameValue><EntityName>Altis</EntityName></NameValue></Name></NameDetails>"
+    (tmp_path / "feed.xml").write_text(f'<Feed><Entity id="1">{name}</Entity></Feed>')
+    store = str(tmp_path / "store")
+    assert main(["index", "--store", store]) == 0
+    assert main(["sync", str(tmp_path / "feed.xml"), "--store", store]) == 0
+    assert main(["run", "search_entity_names", store, "--set", 'terms=["lti"]']) == 0
+    assert "Altis" in capsys.readouterr().out
+    assert_rows(Store(spark, store)["name_changes"].select("file_id", "change_kind", "name_id"), [(1, "added", 1)])
+
+
 @pytest.mark.parametrize(("command", "problem"), [("load", "not_found"), ("load-newest", "no full file")])
 def test_refused_input_gives_status_1(tmp_path, capsys, command, problem):
     assert main([command, str(tmp_path), "--store", str(tmp_path / "store")]) == 1

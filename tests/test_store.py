@@ -7,7 +7,6 @@ from tests.support import assert_rows, rows_of
 from watchmill import Store, open_tables
 from watchmill.loading.resumable import ResumableLoad
 from watchmill.operators.frames import in_parallel
-from watchmill.sources import store as store_module
 from watchmill.sources.filesystem import SharedPath
 from watchmill.sources.scratch import materialize, scratch_scope
 
@@ -61,33 +60,27 @@ def test_input_tables_may_lie_in_the_store_folder(spark, tmp_path):
     assert (tables["persons"].count(), tables["search_requests"].count()) == (1, 3)
 
 
-def test_patches_upsert_and_small_writes_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_WRITES", 2)
+def test_upserts_and_appends_over_several_versions(spark, tmp_path):
     store, expected = Store(spark, str(tmp_path)), {}
     for batch, ids in enumerate([(1, 2, 3), (2, 4), (3, 4), (5,), (2, 5)]):
         draft = store.draft()
         draft.write(
-            patch={"persons": persons(spark, *ids).selectExpr("person_id", f"'{batch}' AS profile_notes")},
+            upsert={"persons": persons(spark, *ids).selectExpr("person_id", f"'{batch}' AS profile_notes")},
             append={"entities": persons(spark, batch).toDF("entity_id")},
         )
         draft.commit()
         expected |= dict.fromkeys(ids, str(batch))
         assert_rows(Store(spark, str(tmp_path))["persons"].select("person_id", "profile_notes"), expected.items())
     assert_rows(store["entities"].select("entity_id"), [(batch,) for batch in range(5)])
-    assert (len(store.catalog["persons"].patches), len(store.catalog["entities"].folders)) == (2, 3)
+    assert Store(spark, str(tmp_path)).version == 5
 
-    store.compact()
-    assert not store.catalog["persons"].patches
-    assert stored_ids(spark, tmp_path) == sorted(expected)
 
-
-def test_a_deleted_row_stays_gone_until_its_id_is_written_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SMALL_WRITES", 2)
+def test_a_deleted_row_stays_gone_until_its_id_is_written_again(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.publish({"persons": persons(spark, 1, 2, 3, 4)})
     for key in (1, 2, 3):
         draft = store.draft()
-        draft.write(patch={"persons": persons(spark, key).selectExpr("*", f"true AS {store_module.DELETED}")})
+        draft.swap("persons", persons(spark, key))
         draft.commit()
     assert stored_ids(spark, tmp_path) == [4]
     store.publish(append={"persons": persons(spark, 2)})

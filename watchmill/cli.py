@@ -9,16 +9,20 @@ from collections.abc import Sequence
 from datetime import date
 
 from watchmill.loading import files
-from watchmill.loading.delivery import LoadOptions, LoadSummary, RepeatedNames
+from watchmill.loading.delivery import LoadOptions, RepeatedNames
 from watchmill.loading.details import append_notes
+from watchmill.loading.progress import LoadSummary
 from watchmill.plans import jobs
 from watchmill.session import build_session
+from watchmill.sources.archives import unpack_archives
 from watchmill.sources.drop_folder import FEED_TYPES, MAX_FILE_BYTES
+from watchmill.sources.layouts import INDEXES
 from watchmill.sources.store import Store
 from watchmill.streaming.alerts import start_alerts
 from watchmill.streaming.feed_files import start_folder_watch
 from watchmill.streaming.ingest import start_ingest
 from watchmill.streaming.pending_links import start_link_holding
+from watchmill.streaming.progress import TotalsListener
 from watchmill.streaming.runner import read_landing
 from watchmill.streaming.sanction_changes import start_sanction_watch
 from watchmill.streaming.volume import start_volume_monitor
@@ -75,11 +79,23 @@ def _parser() -> argparse.ArgumentParser:
     notes.add_argument("path")
     notes.set_defaults(command=_add_notes)
 
-    compact = commands.add_parser("compact", help="rewrite a store's patched tables, which speeds up reading them")
-    compact.set_defaults(command=_compact)
+    sync = commands.add_parser("sync", help="change only the names and facts in which XML files differ from the store")
+    sync.add_argument("paths", nargs="+")
+    sync.set_defaults(command=_sync)
 
-    for command in (load, newest, watch, stream, notes, compact):
+    index = commands.add_parser("index", help="build the indexes of a store, which every later load keeps current")
+    index.add_argument("--only", nargs="+", choices=INDEXES, default=list(INDEXES), metavar="INDEX")
+    index.set_defaults(command=_index)
+
+    unpack = commands.add_parser("unpack", help="unpack a folder's gzip archives into a drop folder")
+    unpack.add_argument("archive_folder")
+    unpack.add_argument("drop_folder")
+    unpack.set_defaults(command=_unpack)
+
+    for command in (load, newest, watch, stream, notes, sync, index):
         command.add_argument("--store", required=True, help="the store's folder, made if it is new")
+    for command in (load, newest, watch, sync, unpack):
+        command.add_argument("--max-file-gib", type=float, default=MAX_FILE_BYTES / _GIB, help="refuse larger files")
     for command in (load, newest, watch):
         _add_load_arguments(command)
     for command in (watch, stream):
@@ -98,10 +114,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_load_arguments(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--max-file-gib", type=float, default=MAX_FILE_BYTES / _GIB, help="refuse larger files")
     command.add_argument("--append-children", action="store_true", help="keep a subject's stored names and facts")
     command.add_argument("--null-codes-match", action="store_true", help="merge equal links that have no code")
-    command.add_argument("--patch", action="store_true", help="write only the changed rows; see the compact command")
     command.add_argument(
         "--repeated-names",
         choices=[choice.value for choice in RepeatedNames],
@@ -132,7 +146,6 @@ def _options(args: argparse.Namespace) -> LoadOptions:
         replace_children=not args.append_children,
         repeated_names=RepeatedNames(args.repeated_names),
         null_codes_match=args.null_codes_match,
-        patch=args.patch,
     )
 
 
@@ -156,7 +169,7 @@ def _load_newest(args: argparse.Namespace) -> None:
 
 
 def _watch(args: argparse.Namespace) -> None:
-    store = Store(build_session(args.master), args.store)
+    store = _followed_store(args)
     query = start_folder_watch(
         args.folder, store, args.every, files_per_batch=args.files_per_batch, rules=_rules(args), options=_options(args)
     )
@@ -164,10 +177,14 @@ def _watch(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    start, table = _STREAMS[args.name]
-    rows = read_landing(spark, args.folder, table, args.files_per_batch)
-    start(rows, Store(spark, args.store), args.every).awaitTermination()
+    store, (start, table) = _followed_store(args), _STREAMS[args.name]
+    start(read_landing(store.spark, args.folder, table, args.files_per_batch), store, args.every).awaitTermination()
+
+
+def _followed_store(args: argparse.Namespace) -> Store:
+    store = Store(build_session(args.master), args.store)
+    store.spark.streams.addListener(TotalsListener(store))
+    return store
 
 
 def _add_notes(args: argparse.Namespace) -> None:
@@ -177,8 +194,19 @@ def _add_notes(args: argparse.Namespace) -> None:
     print(f"Appended {appended:,} notes and rejected {submissions.count() - appended:,}")
 
 
-def _compact(args: argparse.Namespace) -> None:
-    Store(build_session(args.master), args.store).compact()
+def _sync(args: argparse.Namespace) -> None:
+    changes = files.sync_files(build_session(args.master), args.paths, args.store, _rules(args))
+    changes.groupBy("section").sum("added", "removed").toDF("section", "added", "removed").orderBy("section").show()
+
+
+def _index(args: argparse.Namespace) -> None:
+    Store(build_session(args.master), args.store).organize(indexes=args.only)
+
+
+def _unpack(args: argparse.Namespace) -> None:
+    report = unpack_archives(build_session(args.master), args.archive_folder, args.drop_folder, _rules(args).max_bytes)
+    for file in report.orderBy("file_id").toLocalIterator():
+        print(f"{file.unpacked_name}: {file.verdict}")
 
 
 def _run(args: argparse.Namespace) -> None:

@@ -19,6 +19,8 @@ from watchmill.operators.joins import mark_key
 from watchmill.operators.merge import one_per_key
 from watchmill.schema import CODED_COLUMNS, ENTITY, FEED_ORDER, PERSON, SUBJECT
 from watchmill.sources.scratch import materialize
+from watchmill.sources.store import Tables
+from watchmill.views import subjects
 
 SUBJECT_TAGS = {PERSON: "Person", ENTITY: "Entity"}
 # What a record says about its subject besides the id: the columns of its root row, and its names and facts.
@@ -41,15 +43,15 @@ def parse_subjects(records: DataFrame, columns: Collection[str] = ALL_COLUMNS) -
     return parse(_typed(records), SUBJECTS, ["subject_id", *columns])
 
 
-def not_about(records: DataFrame, subjects: DataFrame) -> DataFrame:
-    """The Person and Entity records, less those whose start tag names one of ``subjects``.
+def not_about(records: DataFrame, stored: Tables) -> DataFrame:
+    """The Person and Entity records, less those whose start tag names a ``stored`` subject.
 
     For jobs that only look for new subjects, since most records are about stored ones. Only ids meet
     the subjects, and the XML is then picked by the few keys that are left.
     """
     own = _typed(records.where(F.col("record_tag").isin(*SUBJECTS.tags)))
     named = with_costly_columns(own, leading_long(attribute(F.col("raw_xml"), "id")).alias("subject_id"))
-    new = materialize(named.join(subjects, SUBJECT, "left_anti").select(*FEED_ORDER))
+    new = materialize(named.join(subjects(stored, near=named), SUBJECT, "left_anti").select(*FEED_ORDER))
     return records.join(new, FEED_ORDER, "left_semi")
 
 

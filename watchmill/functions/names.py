@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchmill.functions.text import clean
+from watchmill.functions.text import char_grams, clean, literal_pieces
 from watchmill.schema import PERSON
 
 
@@ -16,3 +16,30 @@ def full_name() -> Column:
     """The cleaned name of an entity, or a person's first name and surname, else their one-piece name."""
     person = F.coalesce(clean(first_and_surname()), clean(F.col("single_string_name")))
     return F.when(F.col("subject_type") == PERSON, person).otherwise(clean(F.col("entity_name")))
+
+
+def searched_texts() -> Column:
+    """The distinct lower-cased texts in which a search looks: an entity's name, or a person's in both forms."""
+    of_person, of_entity = F.array(first_and_surname(), "single_string_name"), F.array("entity_name")
+    texts = F.when(F.col("subject_type") == PERSON, of_person).otherwise(of_entity)
+    return F.array_distinct(F.transform(F.array_compact(texts), F.lower))
+
+
+def text_grams(text: Column) -> Column:
+    """The numbers under which a text of the row's ``subject_type`` is posted. The empty gram lists all texts."""
+    return _numbered(F.array_append(_telling_grams(text), ""))
+
+
+def term_grams(term: Column) -> Column:
+    """Numbers that are each among the ``text_grams`` of every text that contains the term, wildcards and all."""
+    grams = F.flatten(F.transform(literal_pieces(term), _telling_grams))
+    return _numbered(F.when(F.size(grams) > 0, grams).otherwise(F.lit([""])))
+
+
+def _telling_grams(text: Column) -> Column:
+    """Every trigram, and every character beyond ASCII, of which one or two already make a rare name."""
+    return F.concat(char_grams(text, 3), F.regexp_extract_all(text, F.lit(r"[^\x00-\x7F]"), 0))
+
+
+def _numbered(grams: Column) -> Column:
+    return F.array_distinct(F.transform(grams, lambda gram: F.xxhash64("subject_type", gram)))

@@ -56,6 +56,17 @@ def contains_term(text: Column, term: str) -> Column:
     return F.ilike(text, F.lit(f"%{pattern}%"))
 
 
+def matches_term(text: Column, term: Column) -> Column:
+    """``contains_term`` for a term that differs from row to row. Case counts."""
+    pattern = F.concat(F.lit("%"), F.replace(term, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+    return F.when(term.contains("%") | term.contains("_"), F.like(text, pattern)).otherwise(text.contains(term))
+
+
+def literal_pieces(term: Column) -> Column:
+    """The stretches of a term between its wildcards. There is at least one, which may be empty."""
+    return F.split(term, "[%_]")
+
+
 def _leading_number(text: Column) -> Column:
     return F.regexp_extract(text, f"^[{WHITE_SPACE}]*([+-]?0*[1-9][0-9]*)", 1)
 

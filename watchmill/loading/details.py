@@ -41,13 +41,15 @@ def append_notes(store: Store, submissions: DataFrame) -> DataFrame:
     """Add the good ``submissions`` to ``association_details`` and the others to ``rejected_details``, as one version.
 
     Submissions have any of that table's columns, ``start_date`` and ``end_date`` included. Good ones
-    are numbered on from the stored notes by ``created_at``, then by their own ``detail_id``. They are
-    returned as written, with that as ``submitted_id``. Stored notes are not rewritten.
+    are numbered on from the highest id ever stored, by ``created_at`` and then by their own ``detail_id``.
+    They are returned as written, with that as ``submitted_id``. Stored notes stay as they are.
     """
     with scratch_scope(store.spark):
-        checked = materialize(check_details(submissions, store["associations"]))
+        noted = conform(submissions, TABLES["association_details"]).select("association_id")
+        checked = materialize(check_details(submissions, store.fetch("associations", noted)))
         good = checked.where("reject_reason IS NULL").selectExpr("*", "detail_id AS submitted_id").drop("reject_reason")
-        numbered = with_new_ids(good, "detail_id", store["association_details"], ["created_at", "submitted_id"])
+        after = store.highest_id("association_details")
+        numbered = with_new_ids(good, "detail_id", after, ["created_at", "submitted_id"])
         rejected = checked.where("reject_reason IS NOT NULL")
         written = store.publish(append={"association_details": numbered, "rejected_details": rejected})
     return written["association_details"]

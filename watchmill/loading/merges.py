@@ -1,8 +1,10 @@
-"""What each stored table becomes when a delivery is merged into it. Nothing here is published.
+"""Merging a delivery into each table of a draft. Nothing here is published.
 
-Every merge returns the whole table with an ``outcome`` for each row: inserted, updated or kept.
+A merge rewrites only the ranges of keys that the delivery touches, and gives each row in them an
+``outcome``: inserted, updated or kept. New rows are numbered on from the highest id that their table ever held.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,10 @@ from watchmill.schema import (
     ROOTS,
     SUBJECT,
     TABLES,
+    row_id,
 )
 from watchmill.sources.scratch import materialize
+from watchmill.sources.store import Draft, Tables
 from watchmill.views import of_type
 
 DATED_LINK_TABLES = {"PublicFigure": "public_figure_links", "SpecialEntity": "special_entity_links"}
@@ -42,6 +46,11 @@ def load_time() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def with_outcomes(draft: Draft, table: str) -> DataFrame:
+    """All rows of a table that was just merged into, each with its ``outcome``."""
+    return draft.whole(table).fillna({"outcome": KEPT})
+
+
 def known_codes(stored: DataFrame, entries: DataFrame, file_by_file: bool = False) -> DataFrame:
     """Each stored or accepted list entry once. With ``file_by_file``, a new one is known only from its file on."""
     since_file = F.when(F.lit(file_by_file), F.col("file_id"))
@@ -68,10 +77,10 @@ def root_rows(last: DataFrame, subject_type: str, loaded_at: Column) -> DataFram
     return stamped.select(*TABLES[table].names)
 
 
-def merge_roots(stored: DataFrame, last: DataFrame, subject_type: str, loaded_at: Column) -> DataFrame:
+def merge_roots(draft: Draft, last: DataFrame, subject_type: str, loaded_at: Column) -> None:
     """Upsert the persons or the entities among ``last``."""
-    _, key = ROOTS[subject_type]
-    return upsert(stored, root_rows(last, subject_type, loaded_at), [key])
+    (table, key), delivered = ROOTS[subject_type], root_rows(last, subject_type, loaded_at)
+    draft.rewrite(table, delivered, lambda stored: upsert(stored, delivered, [key]))
 
 
 def source_mentions(checked: DataFrame) -> DataFrame:
@@ -79,8 +88,8 @@ def source_mentions(checked: DataFrame) -> DataFrame:
     return items(accepted(checked), "sources", *SUBJECT, *FEED_ORDER)
 
 
-def merge_sources(stored: DataFrame, mentions: DataFrame, loaded_at: Column) -> DataFrame:
-    """Upsert sources by name, with their number of ``mentions``. A null never erases a value.
+def mentioned_sources(tables: Tables, mentions: DataFrame, loaded_at: Column) -> DataFrame:
+    """The rows to upsert for the mentioned names, with their number of ``mentions``. A null never erases a value.
 
     New names are numbered without gaps, in order of first mention.
     """
@@ -93,11 +102,13 @@ def merge_sources(stored: DataFrame, mentions: DataFrame, loaded_at: Column) ->
             F.min(place).alias("first_mention"),
         )
     )
-    unmentioned = stored.withColumn("mentions", F.lit(0).cast("bigint"))
-    merged = upsert(unmentioned, delivered, ["source_name"], refresh=[*details, "mentions"], nulls_overwrite=False)
+    stored = materialize(tables.fetch("information_sources", delivered.select("source_name")))
+    uncounted = stored.withColumn("mentions", F.lit(0).cast("bigint"))
+    merged = upsert(uncounted, delivered, ["source_name"], refresh=[*details, "mentions"], nulls_overwrite=False)
     created_at = F.when(F.col("outcome") == INSERTED, loaded_at).otherwise(F.col("created_at"))
-    numbered = number_inserted(merged.withColumn("created_at", created_at), "info_source_id", stored, ["first_mention"])
-    return numbered.select(*stored.columns, "mentions", "outcome")
+    after = tables.highest_id("information_sources")
+    numbered = number_inserted(merged.withColumn("created_at", created_at), "info_source_id", after, ["first_mention"])
+    return materialize(numbered.select(*stored.columns, "mentions", "outcome"))
 
 
 def source_ids(sources: DataFrame) -> DataFrame:
@@ -105,9 +116,9 @@ def source_ids(sources: DataFrame) -> DataFrame:
     return sources.groupBy("source_name").agg(F.min("info_source_id").alias("info_source_id"))
 
 
-def source_facts(citations: DataFrame, sources: DataFrame) -> DataFrame:
+def source_facts(by_name: DataFrame, sources: DataFrame) -> DataFrame:
     """Facts that link subjects to the sources that they cite by ``source_name``."""
-    cited = lookup(citations, source_ids(sources), ["source_name"], "inner")
+    cited = lookup(by_name, source_ids(sources), ["source_name"], "inner")
     return cited.select(*SUBJECT, F.lit("source").alias("fact_kind"), "info_source_id")
 
 
@@ -118,10 +129,18 @@ def name_rows(records: DataFrame) -> DataFrame:
 
 def fact_rows(records: DataFrame, sources: DataFrame) -> DataFrame:
     """The facts of these records as ``subject_facts`` rows, citing each source name once."""
+    return union_all([stated_facts(records), source_facts(citations(records), sources)])
+
+
+def stated_facts(records: DataFrame, *kept: str) -> DataFrame:
+    """The facts of all kinds but 'source', with the ``kept`` columns of their record."""
     dated = records.withColumn("sanctions", F.transform("sanctions", _dated_sanction))
-    facts = F.concat(*[_as_facts(group, kind) for group, kind in _FACT_GROUPS.items()])
-    citations = records.select(*SUBJECT, F.explode(F.array_distinct("sources.source_name")).alias("source_name"))
-    return union_all([dated.select(*SUBJECT, F.inline(facts)), source_facts(citations, sources)])
+    return dated.select(*SUBJECT, *kept, F.inline(F.concat(*[_as_facts(*group) for group in _FACT_GROUPS.items()])))
+
+
+def citations(records: DataFrame, *kept: str) -> DataFrame:
+    """Each ``source_name`` of each record once, with the record's ``kept`` columns."""
+    return records.select(*SUBJECT, *kept, F.explode(F.array_distinct("sources.source_name")).alias("source_name"))
 
 
 def _dated_sanction(sanction: Column) -> Column:
@@ -135,43 +154,48 @@ def _as_facts(group: str, kind: str) -> Column:
     return F.expr(f"transform({group}, item -> struct('{kind}' AS fact_kind, {columns}))")
 
 
-def new_children(stored: DataFrame, delivered: DataFrame, loaded_at: Column) -> DataFrame:
-    """Delivered names or facts with their load time and with ids that ``stored`` does not use."""
-    return with_new_ids(delivered, stored.columns[0], stored).withColumn("created_at", loaded_at)
+def new_children(tables: Tables, table: str, delivered: DataFrame, loaded_at: Column) -> DataFrame:
+    """Delivered names or facts with their load time and with ids that ``table`` has never used."""
+    return with_new_ids(delivered, row_id(table), tables.highest_id(table)).withColumn("created_at", loaded_at)
 
 
-def merge_children(stored: DataFrame, delivered: DataFrame, loaded_at: Column, replaced: DataFrame | None) -> DataFrame:
-    """Names or facts after the ``replaced`` subjects lose their stored rows and the delivered rows are added."""
-    kept = stored if replaced is None else lookup(stored, replaced.select(*SUBJECT), SUBJECT, "left_anti")
-    new = new_children(stored, delivered, loaded_at)
-    return union_all([kept.withColumn("outcome", F.lit(KEPT)), new.withColumn("outcome", F.lit(INSERTED))])
+def replace_children(draft: Draft, table: str, delivered: DataFrame, loaded_at: Column, replaced: DataFrame) -> None:
+    """Add delivered names or facts, after the ``replaced`` subjects have lost their stored ones."""
+    new = new_children(draft, table, delivered, loaded_at)
+    keys = new.select("subject_id").union(replaced.select("subject_id"))
+    draft.rewrite(table, keys, lambda stored: merge_children(stored, new, replaced))
 
 
-def replaced_ids(stored: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The ids of the stored rows that ``merge_children`` leaves out."""
-    return lookup(stored, replaced.select(*SUBJECT), SUBJECT, "left_semi").select(stored.columns[0])
+def merge_children(stored: DataFrame, new: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The stored rows of all but the ``replaced`` subjects, and the ``new`` rows."""
+    kept = lookup(stored, replaced.select(*SUBJECT), SUBJECT, "left_anti")
+    return union_all([kept.withColumn("outcome", F.lit(KEPT)), new.withColumn("outcome", F.lit(INSERTED))])
 
 
-def merge_associations(
-    stored: DataFrame, links: DataFrame, loaded_at: Column, null_codes_match: bool = False
-) -> DataFrame:
+def merge_associations(draft: Draft, links: DataFrame, loaded_at: Column, null_codes_match: bool = False) -> None:
     """Upsert valid links. This table takes no dates from the feed; the dated link tables do."""
     key = NATURAL_KEYS["associations"]
     delivered = links.select(*key, "is_former", *LINK_ORDER)
     delivered = one_per_key(delivered, key, LINK_ORDER, nulls_match=null_codes_match).drop(*LINK_ORDER)
     no_date = F.lit(None).cast("date")
     delivered = delivered.withColumns({"start_date": no_date, "end_date": no_date, "last_updated": loaded_at})
-    return number_inserted(upsert(stored, delivered, key, nulls_match=null_codes_match), "association_id", stored)
+    _merge_links(draft, "associations", links, delivered, key, nulls_match=null_codes_match)
 
 
 def merge_dated_links(
-    stored: DataFrame, links: DataFrame, record_tag: str, loaded_at: Column, null_codes_match: bool = False
-) -> DataFrame:
+    draft: Draft, links: DataFrame, record_tag: str, loaded_at: Column, null_codes_match: bool = False
+) -> None:
     """Upsert the valid links of one tag. A repeat refreshes flag and dates, never the date pieces."""
     ends = {"source_id": "owner_id", "target_id": "associate_id", "target_type": "associate_type"}
-    own = links.where(F.col("record_tag") == record_tag).withColumns(period_dates()).withColumnsRenamed(ends)
-    own = own.select(*DATED_LINK_KEY, *LINK_STATE, *PERIOD_PIECES, *LINK_ORDER)
-    delivered = one_per_key(own, DATED_LINK_KEY, LINK_ORDER, from_first=PERIOD_PIECES, nulls_match=null_codes_match)
-    delivered = delivered.drop(*LINK_ORDER).withColumn("created_at", loaded_at)
-    merged = upsert(stored, delivered, DATED_LINK_KEY, refresh=LINK_STATE, nulls_match=null_codes_match)
-    return number_inserted(merged, "link_id", stored)
+    own = links.where(F.col("record_tag") == record_tag).withColumnsRenamed(ends)
+    dated = own.withColumns(period_dates()).select(*DATED_LINK_KEY, *LINK_STATE, *PERIOD_PIECES, *LINK_ORDER)
+    delivered = one_per_key(dated, DATED_LINK_KEY, LINK_ORDER, from_first=PERIOD_PIECES, nulls_match=null_codes_match)
+    delivered, table = delivered.drop(*LINK_ORDER).withColumn("created_at", loaded_at), DATED_LINK_TABLES[record_tag]
+    _merge_links(draft, table, own, delivered, DATED_LINK_KEY, refresh=LINK_STATE, nulls_match=null_codes_match)
+
+
+def _merge_links(draft: Draft, table: str, ends: DataFrame, delivered: DataFrame, key: Sequence[str], **how) -> None:
+    def merged(stored: DataFrame) -> DataFrame:
+        return number_inserted(upsert(stored, delivered, key, **how), row_id(table), draft.highest_id(table))
+
+    draft.rewrite(table, ends, merged)

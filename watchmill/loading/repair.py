@@ -3,110 +3,85 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.columns import first_label
 from watchmill.operators.constraints import repeated_keys
 from watchmill.operators.frames import in_parallel, union_all, union_labelled
-from watchmill.operators.joins import lookup, mark_key
-from watchmill.schema import DATED_LINK_OWNERS, NATURAL_KEYS, SOURCE, SUBJECT, TARGET, row_id
+from watchmill.operators.joins import lookup
+from watchmill.references import SUBJECTS, ForeignKey, dependents, parent_keys
+from watchmill.schema import DATED_LINK_KEY, DATED_LINK_OWNERS, NATURAL_KEYS, row_id
+from watchmill.sources.layouts import row_key
 from watchmill.sources.scratch import materialize
-from watchmill.sources.store import Store, Tables
-from watchmill.views import as_end, dated_links, facts, subjects
+from watchmill.sources.store import Frames, Store, Tables
 
 ORPHAN, MERGED, REPOINTED = "orphan", "merged", "repointed"
 
-# The column by which a table's rows cite rows that may be merged.
-_CITING_COLUMNS = {"subject_facts": "info_source_id", "association_details": "association_id"}
-
-# Per table, the ``row_id``, ``outcome`` and ``kept_id`` of just the rows that change.
-_Verdicts = dict[str, DataFrame]
+# The keys by which repeated rows are merged. A subject may have several names of one type.
+_MERGED_BY = {table: key for table, key in NATURAL_KEYS.items() if table != "subject_names"}
+_MERGED_BY |= dict.fromkeys(DATED_LINK_OWNERS, DATED_LINK_KEY)
 
 
 def repair(store: Store) -> DataFrame:
     """Publish a mended version. Returns ``table_name``, ``row_id``, ``outcome`` and ``kept_id`` of each changed row.
 
-    1. An *orphan* is removed: a name, fact or link whose subjects are not all stored, a citation of no
-       stored source, or a note on an association that is absent or an orphan itself.
+    1. An *orphan* is removed: a row with a foreign key whose parent is absent or an orphan itself.
     2. Sources of one name, a subject's citations of one name, and links with the same ends and
        non-null code are *merged* into the one with the smallest id, ``kept_id``.
     3. Citations and notes that pointed at a merged row are *repointed* to ``kept_id``.
 
-    Removed rows go whole to ``removed_<table>``. A second repair finds nothing.
+    Parents are judged before their children. Removed rows go whole to ``removed_<table>``. A second
+    repair finds nothing.
+    """
+    draft, changes = store.draft(), {}
+
+    def mend(table: str, keys: Sequence[ForeignKey]) -> None:
+        verdicts = _judge(_with_parents(store, table, keys, changes), table)
+        changed = materialize(store[table].join(verdicts, row_key(table)))
+        repointed = changed.where(F.col("outcome") == REPOINTED)
+        repointed = repointed.withColumns({key.column: F.col("kept_id") for key in keys if key.parent in _MERGED_BY})
+        draft.swap(table, changed, repointed.drop("outcome", "kept_id"))
+        draft.write(append={f"removed_{table}": changed.where(F.col("outcome") != REPOINTED)})
+        changes[table] = changed.select(F.col(row_id(table)).alias("row_id"), "outcome", "kept_id")
+
+    for level in ({"information_sources": []}, *dependents([SUBJECTS, "information_sources"])):
+        in_parallel(store.spark, *[partial(mend, *step) for step in level.items()])
+    draft.commit()
+    return union_labelled("table_name", changes)
+
+
+def _with_parents(tables: Tables, table: str, keys: Sequence[ForeignKey], changes: Frames) -> DataFrame:
+    """The table's rows with ``is_orphan``, and with the ``new_target`` of a row whose parent was merged.
+
+    Each foreign key then holds that target, or null where it does not apply.
     """
-    verdicts: _Verdicts = {}
-    steps = (_judge_names, _judge_sources_and_facts, _judge_associations_and_notes, _judge_dated_links)
-    for found in in_parallel(store.spark, *[partial(step, store) for step in steps]):
-        verdicts |= found
-
-    mended, removed = {}, {}
-    for table, verdict in verdicts.items():
-        rows = store[table].join(verdict.withColumnRenamed("row_id", row_id(table)), row_id(table), "left")
-        stays = F.coalesce("outcome", F.lit(REPOINTED)) == REPOINTED
-        removed[f"removed_{table}"] = rows.where(F.col("outcome") != REPOINTED)
-        if column := _CITING_COLUMNS.get(table):
-            rows = rows.withColumn(column, F.coalesce("kept_id", column))
-        mended[table] = rows.where(stays).drop("outcome", "kept_id")
-    store.publish(mended, append=removed)
-    return union_labelled("table_name", verdicts)
-
-
-def _judge(rows: DataFrame, table: str, is_sound: Column, key: Sequence[str] = ()) -> DataFrame:
-    """The verdicts on rows that are orphans unless ``is_sound``, merge by ``key``, and may have a ``new_target``."""
-    own_id, no_id = F.col(row_id(table)), F.lit(None).cast("bigint")
-    new_target, merged_into = F.col("new_target") if "new_target" in rows.columns else no_id, no_id
-    rows = rows.withColumn("is_sound", is_sound)
-    if key:
-        rows = lookup(rows, repeated_keys(rows.where("is_sound"), key, row_id(table)), key)
-        merged_into = F.when(own_id > F.col("first_id"), F.col("first_id"))
-    outcome = first_label(
-        {ORPHAN: ~F.col("is_sound"), MERGED: merged_into.isNotNull(), REPOINTED: new_target.isNotNull()}
-    )
-    kept_id = F.when(F.col("is_sound"), F.coalesce(merged_into, new_target))
-    return rows.select(own_id, outcome, kept_id).toDF("row_id", "outcome", "kept_id").where("outcome IS NOT NULL")
-
-
-def _with_subject_flag(rows: DataFrame, tables: Tables) -> DataFrame:
-    return mark_key(rows, subjects(tables), SUBJECT, "has_subject")
-
-
-def _judge_names(tables: Tables) -> _Verdicts:
-    names = _with_subject_flag(tables["subject_names"], tables)
-    return {"subject_names": materialize(_judge(names, "subject_names", F.col("has_subject")))}
-
-
-def _judge_sources_and_facts(tables: Tables) -> _Verdicts:
-    sources = tables["information_sources"]
-    of_sources = materialize(_judge(sources, "information_sources", F.lit(True), ["source_name"]))
-    merged = of_sources.selectExpr("row_id AS info_source_id", "kept_id AS new_target")
-    cited = sources.select("info_source_id", "source_name").join(merged, "info_source_id", "left")
-
-    citations = lookup(_with_subject_flag(facts(tables, "source"), tables), cited, ["info_source_id"])
-    others = _with_subject_flag(tables["subject_facts"].where("fact_kind != 'source'"), tables)
-    cites_stored_source = F.col("has_subject") & F.isnotnull("source_name")
-    of_facts = [
-        _judge(citations, "subject_facts", cites_stored_source, [*SUBJECT, "source_name"]),
-        _judge(others, "subject_facts", F.col("has_subject")),
-    ]
-    return {"information_sources": of_sources, "subject_facts": materialize(union_all(of_facts))}
-
-
-def _judge_links(links: DataFrame, table: str, tables: Tables) -> DataFrame:
-    for end, columns in (("source", SOURCE), ("target", TARGET)):
-        links = mark_key(links, as_end(subjects(tables), end), columns, f"has_{end}")
-    return materialize(_judge(links, table, F.col("has_source") & F.col("has_target"), NATURAL_KEYS["associations"]))
-
-
-def _judge_associations_and_notes(tables: Tables) -> _Verdicts:
-    of_links = _judge_links(tables["associations"], "associations", tables)
-    notes = mark_key(tables["association_details"], tables["associations"], ["association_id"], "has_link")
-    notes = lookup(notes, of_links.toDF("association_id", "link_outcome", "new_target"), ["association_id"])
-    of_notes = _judge(notes, "association_details", F.col("has_link") & ~F.col("link_outcome").eqNullSafe(ORPHAN))
-    return {"associations": of_links, "association_details": materialize(of_notes)}
-
-
-def _judge_dated_links(tables: Tables) -> _Verdicts:
-    links = dated_links(tables)
-    own = {table: links.where(F.col("table_name") == table) for table in DATED_LINK_OWNERS}
-    return {table: _judge_links(rows, table, tables) for table, rows in own.items()}
+    rows = tables[table].withColumns({"is_orphan": F.lit(False), "new_target": F.lit(None).cast("bigint")})
+    for key in keys:
+        parents = parent_keys(tables, key.parent)
+        parent_id = parents.columns[-1]
+        if key.parent in changes:
+            parents = parents.join(changes[key.parent].withColumnRenamed("row_id", parent_id), parent_id, "left")
+            parents = parents.where(~F.col("outcome").eqNullSafe(ORPHAN))
+            parents = parents.select(parent_id, F.coalesce("kept_id", parent_id).alias("_target"))
+        else:
+            parents = parents.withColumn("_target", F.col(parent_id))
+        target = F.col("_target")
+        followed = {
+            "is_orphan": F.col("is_orphan") | (key.applies & target.isNull()),
+            "new_target": F.coalesce("new_target", F.nullif(target, F.col(key.column))),
+            key.column: F.when(key.applies, F.coalesce(target, key.column)),
+        }
+        rows = union_all([key.join(rows, parents, "left"), rows.where(~key.applies)]).withColumns(followed).drop(target)
+    return rows
+
+
+def _judge(rows: DataFrame, table: str) -> DataFrame:
+    """The ``row_key``, ``outcome`` and ``kept_id`` of just the rows that change."""
+    is_orphan, new_target, merged_into = F.col("is_orphan"), F.col("new_target"), F.lit(None).cast("bigint")
+    if key := _MERGED_BY.get(table):
+        rows = lookup(rows, repeated_keys(rows.where(~is_orphan), key, row_id(table)), key)
+        merged_into = F.when(F.col(row_id(table)) > F.col("first_id"), F.col("first_id"))
+    outcome = first_label({ORPHAN: is_orphan, MERGED: merged_into.isNotNull(), REPOINTED: new_target.isNotNull()})
+    kept_id = F.when(~is_orphan, F.coalesce(merged_into, new_target))
+    return rows.select(*row_key(table), outcome.alias("outcome"), kept_id.alias("kept_id")).dropna(subset="outcome")

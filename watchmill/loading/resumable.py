@@ -18,7 +18,7 @@ class ResumableLoad:
 
     The table ``load_ledger`` has a row for each loaded file and is published in the same version
     as that file's rows. A new run therefore takes up exactly the files that the ledger lacks.
-    A commit writes only the subjects of its own files.
+    A commit rewrites only the ranges of ids that its own files touch.
     """
 
     def __init__(self, store: Store, records: DataFrame, code_lists: DataFrame, files_per_commit: int):
@@ -48,15 +48,16 @@ class ResumableLoad:
         records = spread(self.records.where(F.col("file_id").isin(files)))
         with scratch_scope(store.spark):
             checked = materialize(once(check_subjects(records, self.code_lists, ROOT_COLUMNS, keep_xml=True)))
-            last = last_records(checked, ROOT_COLUMNS)
+            last = materialize(last_records(checked, ROOT_COLUMNS))
             draft.write(
-                patch={table: root_rows(last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
+                upsert={table: root_rows(last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
                 append={"load_ledger": self._ledger_rows(files, checked), "rejected_records": rejected(checked)},
             )
         return draft
 
     def _ledger_rows(self, files: list[int], checked: DataFrame) -> DataFrame:
-        stored = subjects(self.store)
+        stored = subjects(self.store, near=checked)
+        stored_count = sum(self.store.row_count(table) for table, _ in ROOTS.values())
         first_files = checked.where("is_accepted").groupBy(*SUBJECT).agg(F.min("file_id").alias("file_id"))
         counted = {
             "inserted": first_files.join(stored, SUBJECT, "left_anti"),
@@ -71,5 +72,5 @@ class ResumableLoad:
             "inserted",
             (F.col("accepted") - F.col("inserted")).alias("updated"),
             "rejected",
-            (stored.agg(F.count("*")).scalar() + added).alias("subjects_after"),
+            (stored_count + added).alias("subjects_after"),
         )

@@ -84,17 +84,12 @@ def without_conflicts(offered: DataFrame, stored: DataFrame, keys: Sequence[str]
     return lacking_key(one_per_key(offered, keys, order, from_first=others), stored, keys)
 
 
-def highest_id(stored: DataFrame, column: str) -> Column:
-    """The largest id in use, or 0, as a scalar subquery."""
-    return stored.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
+def with_new_ids(rows: DataFrame, column: str, after: int, order: Sequence[str] = ()) -> DataFrame:
+    """Number ``rows`` in ``column``, without gaps, on from the id ``after``; by ``order`` if given."""
+    return in_order(rows, order).withColumn(column, after + F.col("row_no")).drop("row_no")
 
 
-def with_new_ids(rows: DataFrame, column: str, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """Number ``rows`` in ``column``, without gaps, on from the highest id of ``stored``; by ``order`` if given."""
-    return in_order(rows, order).withColumn(column, highest_id(stored, column) + F.col("row_no")).drop("row_no")
-
-
-def number_inserted(merged: DataFrame, column: str, stored: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def number_inserted(merged: DataFrame, column: str, after: int, order: Sequence[str] = ()) -> DataFrame:
     """The result of ``upsert`` with new ids for just the inserted rows."""
     is_new = F.col("outcome") == INSERTED
-    return merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), column, stored, order))
+    return merged.where(~is_new).unionByName(with_new_ids(merged.where(is_new), column, after, order))

@@ -1,7 +1,7 @@
 """Pages, top rows per group, and numbering within groups of any size."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from watchmill.sources.scratch import materialize
 
 Order = Sequence[str | Column]
+Cursor = Sequence[object]
+Cursors = Mapping[object, Cursor]
 
 # Sorted rows are numbered in slices of at most 2 ** 14 rows.
 _SLICE_BITS = 14
@@ -27,28 +29,76 @@ def _check_page(limit: int, offset: int) -> None:
         raise ValueError(f"limit and offset must not be negative, got {limit} and {offset}")
 
 
-def page(rows: DataFrame, order: Order, limit: int, offset: int = 0) -> DataFrame:
-    """One page of rows in ascending order, nulls last, numbered from 1 in ``row_no``."""
-    _check_page(limit, offset)
-    order = _ascending(order)
-    chosen = rows.orderBy(*order).offset(offset).limit(limit)
-    # Each task keeps only its own top rows, and the window sees just the page.
-    return chosen.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+def beyond(order: Order, cursor: Cursor) -> Column:
+    """Whether a row comes after the one with the values ``cursor`` in ``order``, ascending and nulls last.
+
+    This is a plain filter, so it reaches the scan, where it skips the files of earlier pages if they are sorted.
+    """
+    if len(cursor) != len(order):
+        raise ValueError(f"a cursor needs one value for each of the {len(order)} sort keys, got {len(cursor)}")
+    follows = F.lit(False)
+    for key, value in reversed(list(zip(order, cursor))):
+        key = F.col(key) if isinstance(key, str) else key
+        follows = key.isNull() & follows if value is None else key.isNull() | (key > value) | ((key == value) & follows)
+    return follows
 
 
-def page_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, offset: int = 0) -> DataFrame:
-    """``page`` for every group.
+def page(rows: DataFrame, order: Order, limit: int, offset: int = 0, after: Cursor | None = None) -> DataFrame:
+    """One page of rows in ascending order, nulls last, numbered from 1 in ``row_no``.
 
-    Each task keeps only its own best rows of a group before the shuffle, as long as the page ends
-    within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
+    To go on from a page, pass its last row's values in ``order``, which must have no ties, as ``after``.
+    Each task then keeps only ``limit`` rows before the shuffle, at any depth, and rows that came or went
+    meanwhile shift nothing. A page that ends far beyond its start is cut from a distributed sort instead.
     """
     _check_page(limit, offset)
+    rows = rows if after is None else rows.where(beyond(order, after))
+    if _is_deep(rows, limit + offset):
+        return _deep_page(rows, [], order, limit, offset)
+    chosen = rows.orderBy(*_ascending(order)).offset(offset).limit(limit)
+    # The window sees just the page.
+    return chosen.withColumn("row_no", F.row_number().over(Window.orderBy(*_ascending(order))))
+
+
+def page_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, offset: int = 0, after: Cursors | None = None
+) -> DataFrame:
+    """``page`` for every group. ``after`` has the cursors of those that go on, by the value of the first key."""
+    _check_page(limit, offset)
+    for group, cursor in (after or {}).items():
+        rows = rows.where(~F.col(keys[0]).eqNullSafe(group) | beyond(order, cursor))
+    if _is_deep(rows, limit + offset):
+        return _deep_page(rows, keys, order, limit, offset)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*_ascending(order)))
     best = rows.withColumn("row_no", place).where(F.col("row_no") <= offset + limit)
     return best.withColumn("row_no", F.col("row_no") - offset).where("row_no > 0") if offset else best
 
 
-def in_order(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+def page_ends(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
+    """For each ``page_no`` its ``row_count`` and its last row's values in ``order``: the cursor of the next page.
+
+    With these, any page can be fetched directly, and all of them side by side.
+    """
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, got {limit}")
+    numbered = in_order(rows.select(*order), _ascending(order))
+    ends = numbered.where((F.col("row_no") % limit == 0) | (F.col("row_no") == numbered.count()))
+    page_no, row_count = f"(row_no - 1) div {limit} + 1 AS page_no", f"(row_no - 1) % {limit} + 1 AS row_count"
+    return ends.selectExpr(page_no, row_count, *order)
+
+
+def _is_deep(rows: DataFrame, last_row: int) -> bool:
+    """Whether Spark would no longer cut each task's rows down to the page before it shuffles them."""
+    return last_row > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def _deep_page(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, offset: int) -> DataFrame:
+    # As a struct, a group with a null key is a group like any other.
+    numbered = in_sequence(rows.withColumn("_group", F.struct(F.lit(0), *keys)), ["_group"], _ascending(order))
+    chosen = numbered.where(F.col("row_no").between(offset + 1, offset + limit))
+    return chosen.select(*rows.columns, (F.col("row_no") - offset).cast("int").alias("row_no")).orderBy(*keys, "row_no")
+
+
+def in_order(rows: DataFrame, order: Order = ()) -> DataFrame:
     """Add ``row_no``, from 1 over all rows, without bringing them into one task.
 
     After a distributed sort, each task's rows only need to know how many lie before them. That is one
@@ -61,14 +111,14 @@ def in_order(rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     return placed.select(*rows.columns, (first + F.col("_place") % 2**_ROW_BITS).alias("row_no"))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Add ``_place``, which rises with ``order``, and ``_slice``, within which places have no gaps."""
     ordered = rows.orderBy(*order) if order else rows
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     return placed.withColumn("_slice", F.shiftright("_place", _SLICE_BITS))
 
 
-def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: str | None = None) -> DataFrame:
+def in_sequence(rows: DataFrame, keys: Sequence[str], order: Order, carry: str | None = None) -> DataFrame:
     """Number each group's rows without bringing a whole group into one task.
 
     Adds ``row_no``, from 1, and the group's ``row_count``. With ``carry``, ``previous`` and

@@ -1,6 +1,6 @@
 """Checks of the stored tables: broken references, repeated keys, bad values and thin profiles."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,17 @@ from watchmill.functions.dates import month_name, month_number, rolled_date
 from watchmill.operators.constraints import broken_rules, dangling, repeated_keys
 from watchmill.operators.frames import union_all, union_labelled
 from watchmill.operators.joins import lookup
+from watchmill.references import FOREIGN_KEYS
 from watchmill.schema import (
     CODED_COLUMNS,
     CONFIDENCE_RANGE,
+    DATED_LINK_OWNERS,
     FACT_FIELDS,
     NATURAL_KEYS,
     PARENT_LISTS,
     ROOTS,
-    SOURCE,
     SUBJECT,
     TABLES,
-    TARGET,
     TEXT_LIMITS,
     row_id,
 )
@@ -38,8 +38,13 @@ _CODED_TABLES = ("subject_names", "subject_facts", "associations")
 _References = Iterator[tuple[str, str, DataFrame]]
 
 
-def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored code or id that points at nothing. A subject id is sought under its row's type."""
+def audit_foreign_keys(
+    spark: SparkSession, data_dir: str, *, skipped: Sequence[str] = tuple(DATED_LINK_OWNERS)
+) -> DataFrame:
+    """Every stored code or id that points at nothing. A subject id is sought under its row's type.
+
+    By default the dated links are ``skipped``, since ``audit_dated_links`` reports on them.
+    """
     tables = open_tables(spark, data_dir)
 
     def report(table: str, rows: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     entries = tables["code_lists"].select(*_ENTRY)
     broken = [report(table, dangling(_cited_codes(tables, table), _ENTRY, entries)) for table in _CODED_TABLES]
-    for table, column, rows in _dangling_ids(tables):
+    for table, column, rows in _dangling_ids(tables, skipped):
         broken.append(report(table, rows.selectExpr("*", f"'{column}' AS column_name", f"string({column}) AS value")))
     return union_all(broken)
 
@@ -74,20 +79,13 @@ def _cited_codes(tables: Tables, table: str) -> DataFrame:
     return rows.select(row_id(table), F.inline(F.array_compact(F.array(*cited))))
 
 
-def _dangling_ids(tables: Tables) -> _References:
-    stored, links, code_lists = subjects(tables), tables["associations"], tables["code_lists"]
+def _dangling_ids(tables: Tables, skipped: Sequence[str]) -> _References:
+    code_lists = tables["code_lists"]
     parent = [recode(F.col("list_name"), PARENT_LISTS), F.col("parent_code").cast("string")]
     yield "code_lists", "parent_code", dangling(code_lists, parent, code_lists.select(*_ENTRY))
-    for table in ("subject_names", "subject_facts"):
-        yield table, "subject_id", dangling(tables[table], SUBJECT, stored)
-    yield "associations", "source_id", dangling(links, SOURCE, stored)
-    yield "associations", "target_id", dangling(links, TARGET, stored)
-    for table, rows, target in (
-        ("subject_facts", facts(tables, "source"), "information_sources"),
-        ("association_details", tables["association_details"], "associations"),
-    ):
-        column = row_id(target)
-        yield table, column, dangling(rows, [column], tables[target].select(column))
+    for key in FOREIGN_KEYS:
+        if key.table not in skipped:
+            yield key.table, key.column, key.orphans(tables).dropna(subset=key.column)
 
 
 def code_list_usage(spark: SparkSession, data_dir: str) -> DataFrame:

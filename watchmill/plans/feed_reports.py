@@ -76,7 +76,7 @@ def absent_from_full_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     stored = roots(tables).select(*SUBJECT, "record_action", "record_date", "active_status")
-    files = tables["feed_files"].withColumn("file_name", drop_folder.unpacked_name(F.col("file_name")))
+    files = tables["feed_files"].withColumn("file_name", drop_folder.without_gz(F.col("file_name")))
     full = drop_folder.newest_files(files, ["full"]).first()
     if full is None:
         return stored.limit(0)

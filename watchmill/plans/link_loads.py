@@ -1,12 +1,14 @@
 """Loads of the links between subjects. ``store_dir`` works as in ``table_loads``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchmill.feed.links import check_links, known_subjects, rejected_links, valid_links
+from watchmill.feed.links import check_links, end_ids, known_subjects, parse_links, rejected_links, valid_links
 from watchmill.feed.subjects import check_subjects, not_about
 from watchmill.loading import merges
-from watchmill.operators.frames import union_labelled
+from watchmill.operators.frames import in_parallel, union_labelled
 from watchmill.operators.merge import INSERTED, without_conflicts
 from watchmill.schema import DATED_LINK_KEY, DATED_LINK_OWNERS, FEED_ORDER, LINK_ORDER, NATURAL_KEYS, PERIOD_PIECES
 from watchmill.sources.scratch import materialize
@@ -16,8 +18,12 @@ from watchmill.views import subjects
 
 def _checked_links(feed: DataFrame, stored: Tables) -> DataFrame:
     code_lists = stored["code_lists"]
-    new = check_subjects(not_about(feed, subjects(stored)), code_lists)
-    return check_links(feed, known_subjects(subjects(stored), new), code_lists)
+    new, links = in_parallel(
+        stored.spark,
+        lambda: check_subjects(not_about(feed, stored), code_lists),
+        lambda: materialize(parse_links(feed)),
+    )
+    return check_links(links, known_subjects(subjects(stored, near=end_ids(links)), new), code_lists)
 
 
 def load_associations(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -26,11 +32,15 @@ def load_associations(spark: SparkSession, data_dir: str, *, store_dir: str | No
     An invalid link goes to quarantine alone; the other links of its record still load.
     """
     tables, store = open_load(spark, data_dir, store_dir)
-    links = materialize(_checked_links(tables.feed, store))
-    merged = merges.merge_associations(store["associations"], valid_links(links), merges.load_time())
-    written = store.publish({"associations": merged}, append={"rejected_links": rejected_links(links)})
-    stored_id = F.when(F.col("outcome") != INSERTED, F.col("association_id"))
-    return written["associations"].select(stored_id.alias("stored_id"), "*").drop("association_id", "last_updated")
+    draft, links = store.draft(), materialize(_checked_links(tables.feed, store))
+    in_parallel(
+        spark,
+        lambda: merges.merge_associations(draft, valid_links(links), merges.load_time()),
+        lambda: draft.write(append={"rejected_links": rejected_links(links)}),
+    )
+    draft.commit()
+    stored_id = F.when(F.col("outcome") != INSERTED, F.col("association_id")).alias("stored_id")
+    return merges.with_outcomes(draft, "associations").select(stored_id, "*").drop("association_id", "last_updated")
 
 
 def load_specific_links(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -40,13 +50,15 @@ def load_specific_links(spark: SparkSession, data_dir: str, *, store_dir: str |
     """
     tables = open_tables(spark, data_dir)
     store = Store(spark, store_dir, seed=tables.without(*DATED_LINK_OWNERS))
-    links, loaded_at = materialize(_checked_links(tables.feed, store)), merges.load_time()
-    merged = {
-        table: merges.merge_dated_links(store[table], valid_links(links), tag, loaded_at)
-        for tag, table in merges.DATED_LINK_TABLES.items()
-    }
-    written = store.publish(merged, append={"rejected_links": rejected_links(links)})
-    both = union_labelled("link_kind", {tag: written[table] for tag, table in merges.DATED_LINK_TABLES.items()})
+    draft, links = store.draft(), materialize(_checked_links(tables.feed, store))
+    merge = partial(merges.merge_dated_links, draft, valid_links(links), loaded_at=merges.load_time())
+    in_parallel(
+        spark,
+        *[partial(merge, tag) for tag in merges.DATED_LINK_TABLES],
+        lambda: draft.write(append={"rejected_links": rejected_links(links)}),
+    )
+    draft.commit()
+    both = union_labelled("link_kind", {tag: store[table] for tag, table in merges.DATED_LINK_TABLES.items()})
     return both.select("link_kind", *DATED_LINK_KEY, *merges.LINK_STATE, *PERIOD_PIECES)
 
 
@@ -69,7 +81,9 @@ def commit_link_batches(spark: SparkSession, data_dir: str, *, store_dir: str |
     links = _checked_links(tables.feed, tables).where("is_sound")
     links = materialize(links.withColumn("invalid_count", invalid_count))
     committed = links.where("invalid_count = 0")
-    store.publish({"associations": merges.merge_associations(stored, committed, merges.load_time())})
+    draft = store.draft()
+    merges.merge_associations(draft, committed, merges.load_time())
+    draft.commit()
 
     key = NATURAL_KEYS["associations"]
     inserts = without_conflicts(committed.select(*key, *LINK_ORDER), stored, key, LINK_ORDER)

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.columns import any_of, is_true
 from watchmill.operators.frames import union_all
-from watchmill.operators.joins import having_key, lookup
+from watchmill.operators.joins import lookup
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import CODED_COLUMNS, DESCRIPTION_LISTS, FACT_FIELDS, ROOTS, SUBJECT, fact_kinds
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Tables, open_tables
-from watchmill.views import fact_field, roots, subjects, subjects_by_id
+from watchmill.views import fact_field, roots_of, subjects_by_id
 
 # The coded fields that label a fact, with the kinds that have each. The first that is not null counts.
 _LABELLING_FIELDS = {
@@ -29,13 +29,11 @@ def profile_rows(tables: Tables, asked: DataFrame) -> DataFrame:
 
     ``section`` is 'root', 'name' or the kind of fact, and the struct column of that name holds all the
     row's fields. ``row_no`` numbers a section by id, with primary names and images first and sources
-    by name. ``label`` spells out a fact's code or source. Nothing of other subjects is joined or sorted.
+    by name. ``label`` spells out a fact's code or source. Of an organized store only the
+    ranges with these subjects and their sources are read.
     """
-    asked = materialize(having_key(subjects(tables), asked, SUBJECT))
-    own_roots, names, facts = (
-        rows.join(asked, SUBJECT, "left_semi")
-        for rows in (roots(tables), tables["subject_names"], tables["subject_facts"])
-    )
+    own_roots = materialize(roots_of(tables, asked))
+    names, facts = (tables.fetch(table, own_roots.select(*SUBJECT)) for table in ("subject_names", "subject_facts"))
     sections = [
         _section(own_roots, "root", "subject_id", F.lit(True)),
         _section(names, "name", "name_id", F.col("is_primary")),
@@ -68,7 +66,8 @@ def _fact_sections(facts: DataFrame, tables: Tables) -> DataFrame:
     entries = tables["code_lists"].select(F.struct("list_name", "code").alias("entry"), "entry_name")
     cited = F.coalesce(*[entry(field, kinds) for field, kinds in _LABELLING_FIELDS.items()])
     decoded = shown.where(kind != "source").withColumn("entry", cited).join(entries, "entry", "left")
-    sources = tables["information_sources"].select("info_source_id", F.struct("*").alias("source"))
+    sources = tables.near("information_sources", shown.where(kind == "source").select("info_source_id"))
+    sources = sources.select("info_source_id", F.struct("*").alias("source"))
     citations = lookup(shown.where(kind == "source"), sources, ["info_source_id"], "inner")
     return union_all([decoded, citations]).select(
         *SUBJECT,

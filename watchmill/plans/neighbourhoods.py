@@ -7,13 +7,13 @@ association is listed once per depth at which it is met. Its ends need not be st
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmill.network import subject_graph
-from watchmill.operators.frames import union_all
+from watchmill.operators.frames import one_row_each, union_all
 from watchmill.operators.graph.reach import two_step_counts
-from watchmill.operators.joins import having_key, mark_key, salted_join
+from watchmill.operators.joins import having_key, salted_join
 from watchmill.operators.merge import one_per_key
 from watchmill.operators.ordering import page, page_per_group
 from watchmill.schema import ENTITY, PERSON, SOURCE, SUBJECT, TARGET
@@ -52,19 +52,19 @@ def network(
 ) -> DataFrame:
     """The network of one subject: its first ``limit`` links by depth and relationship name, or all.
 
-    ``include_details`` adds each link's latest analyst note.
+    ``include_details`` adds each link's latest analyst note. Of a store that is organized with its link
+    indexes, only the ranges with the subjects on the way are read.
     """
     if start_id is None or not start_type:
         raise ValueError("A network needs the id and the type of its start")
     _check_depth(depth)
 
-    def is_start(end: str) -> Column:
-        return (F.col(f"{end}_id") == start_id) & (F.col(f"{end}_type") == start_type.upper())
-
-    links = tables["associations"].select(*_LINK, "is_former")
-    levels = [links.where(is_start("source") | is_start("target"))]
+    start = one_row_each(tables.spark, "is_exit", [True, False])
+    start = start.select(F.lit(start_type.upper()), F.lit(start_id).cast("bigint"), "is_exit").toDF(*_PORT)
+    levels = [_links_at(tables, start)]
     while len(levels) < depth:
-        levels.append(_next_depth(links, levels[-1]))
+        # Written out, a small frontier is broadcast, so the associations are not shuffled.
+        levels.append(_links_at(tables, materialize(_at_ports(levels[-1], onward=True).select(*_PORT).distinct())))
 
     rows = union_all(level.withColumn("depth", F.lit(number)) for number, level in enumerate(levels, 1))
     rows = decode(rows, tables["code_lists"], relationship_name="relationship_code")
@@ -79,18 +79,18 @@ def _check_depth(depth: int) -> None:
         raise ValueError(f"depth must be at least 1, got {depth}")
 
 
-def _next_depth(links: DataFrame, level: DataFrame) -> DataFrame:
-    # Written out, a small frontier is broadcast, and the associations are scanned but not shuffled.
-    frontier = materialize(_at_ports(level, onward=True).select(*_PORT).distinct())
-    marked = mark_key(links, as_end(frontier.where("is_exit"), "source"), SOURCE, "leaves_frontier")
-    marked = mark_key(marked, as_end(frontier.where("NOT is_exit"), "target"), TARGET, "enters_frontier")
-    return marked.where("leaves_frontier OR enters_frontier").select(*links.columns)
+def _links_at(tables: Tables, ports: DataFrame) -> DataFrame:
+    """The links at any of these distinct ports, each once."""
+    exits = as_end(ports.where("is_exit"), "source").select(*SOURCE)
+    entries = as_end(ports.where("NOT is_exit"), "target").select(*TARGET)
+    leaving = tables.near("associations", exits).join(exits, SOURCE, "left_semi")
+    entering = tables.near("associations", entries).join(entries, TARGET, "left_semi").join(exits, SOURCE, "left_anti")
+    return leaving.unionByName(entering).select(*_LINK, "is_former")
 
 
 def _with_latest_details(links: DataFrame, tables: Tables) -> DataFrame:
     links = materialize(links)
-    details = tables["association_details"].join(links, "association_id", "left_semi")
-    details = details.select("association_id", *_DETAIL)
+    details = tables.fetch("association_details", links.select("association_id")).select("association_id", *_DETAIL)
     latest = one_per_key(details, ["association_id"], ["detail_id"], nulls_match=True)
     return links.join(latest, "association_id", "left").select(*links.columns, *_DETAIL)
 

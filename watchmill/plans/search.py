@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from watchmill.functions.columns import all_of, any_of, labels
 from watchmill.functions.names import first_and_surname
 from watchmill.functions.text import contains_term
-from watchmill.operators.frames import union_all, union_labelled
-from watchmill.operators.ordering import page, page_per_group
+from watchmill.name_index import TERM, candidate_texts
+from watchmill.operators.frames import one_row_each, union_all, union_labelled
+from watchmill.operators.ordering import Cursor, Cursors, page, page_ends, page_per_group
 from watchmill.schema import DESCRIPTION_LISTS, ENTITY, PERSON, ROOTS
-from watchmill.sources.store import Tables, open_tables
+from watchmill.sources.layouts import NAME_INDEX
+from watchmill.sources.scratch import materialize
+from watchmill.sources.store import Tables, open_load, open_tables
 from watchmill.views import OWNED_BY, of_type, smallest_id
 
 PAGE_SIZE = 100
@@ -31,16 +34,27 @@ _HIT_COLUMNS = {
 
 
 def find(
-    table: DataFrame, criteria: Criteria, *, order_by: str | None = None, limit: int = PAGE_SIZE, offset: int = 0
+    table: DataFrame,
+    criteria: Criteria,
+    *,
+    order_by: str | None = None,
+    limit: int = PAGE_SIZE,
+    offset: int = 0,
+    after: Cursor | None = None,
 ) -> DataFrame:
     """One page of the rows that equal all criteria, ordered by ``order_by`` and then the first column.
 
     An empty text, as a blank form field gives, is no criterion; None matches nothing. Subject
-    types may be given in any case.
+    types may be given in any case. ``after`` has the values of those one or two columns in the last
+    row of the page before.
     """
-    key = table.columns[0]
+    matches, order = _matching(table, criteria, order_by)
+    return page(matches, order, limit, offset, after).select("row_no", *table.columns)
+
+
+def _matching(table: DataFrame, criteria: Criteria, order_by: str | None) -> tuple[DataFrame, list[str]]:
     matches = table.where(all_of(_equals(column, wanted) for column, wanted in criteria.items() if wanted != ""))
-    return page(matches, [order_by or key, key], limit, offset).select("row_no", *table.columns)
+    return matches, list(dict.fromkeys([order_by or table.columns[0], table.columns[0]]))
 
 
 def _equals(column: str, wanted: object) -> Column:
@@ -52,19 +66,40 @@ def look_up(table: DataFrame, keys: DataFrame) -> DataFrame:
     return keys.join(table, keys.columns, "left")
 
 
-def search_names(
-    tables: Tables, subject_type: str, terms: Sequence[str], *, limit: int = PAGE_SIZE, offset: int = 0
-) -> DataFrame:
-    """For each term, one page of the names that contain it, with their subjects. All terms share one scan."""
+def name_hits(tables: Tables, subject_type: str, terms: Sequence[str]) -> DataFrame:
+    """Each name of a stored subject, with its root row, once for each ``search_term`` that it contains.
+
+    Case is ignored, ``%`` is any run of characters and ``_`` any one. A store with the name index reads
+    only the terms' postings and the rows of the hits. Otherwise all terms share one scan of the names.
+    """
     root_table, key = ROOTS[subject_type]
+    if NAME_INDEX in tables:
+        asked = one_row_each(tables.spark, "term", terms).select(F.lit(subject_type), F.lower("term")).toDF(*TERM)
+        texts = candidate_texts(tables, asked).where(any_of(contains_term(F.col("text"), term) for term in terms))
+        ids = materialize(texts.select("subject_id"))
+        names, own_roots = tables.near("subject_names", ids), tables.near(root_table, ids.toDF(key))
+    else:
+        names, own_roots = tables["subject_names"], tables[root_table]
     # A term in the first name or in the surname is also in the two joined.
-    texts = [first_and_surname(), F.col("single_string_name")] if subject_type == PERSON else [F.col("entity_name")]
-    found = {term: any_of(contains_term(text, term) for text in texts) for term in terms}
-    hits = of_type(tables["subject_names"], subject_type).withColumn("search_term", F.explode(labels(found)))
-    hits = hits.withColumnRenamed("subject_id", key).join(tables[root_table], key)
-    return page_per_group(hits, ["search_term"], [key, "name_id"], limit, offset).select(
-        "search_term", "row_no", key, "name_id", *_HIT_COLUMNS[subject_type]
-    )
+    forms = [first_and_surname(), F.col("single_string_name")] if subject_type == PERSON else [F.col("entity_name")]
+    found = {term: any_of(contains_term(form, term) for form in forms) for term in terms}
+    hits = of_type(names, subject_type).withColumn("search_term", F.explode(labels(found)))
+    return hits.withColumnRenamed("subject_id", key).join(own_roots, key)
+
+
+def search_names(
+    tables: Tables,
+    subject_type: str,
+    terms: Sequence[str],
+    *,
+    limit: int = PAGE_SIZE,
+    offset: int = 0,
+    after: Cursors | None = None,
+) -> DataFrame:
+    """For each term, one page of its ``name_hits``. ``after`` has a term's last subject id and name id so far."""
+    (_, key), hits = ROOTS[subject_type], name_hits(tables, subject_type, terms)
+    pages = page_per_group(hits, ["search_term"], [key, "name_id"], limit, offset, after)
+    return pages.select("search_term", "row_no", key, "name_id", *_HIT_COLUMNS[subject_type])
 
 
 @dataclass(frozen=True)
@@ -105,14 +140,15 @@ def find_persons(
     criteria: Criteria | None = None,
     limit: int = PAGE_SIZE,
     offset: int | None = None,
+    after: Cursor | None = None,
 ) -> DataFrame:
     """A page of persons by id. The standing search is for living, active women, from the 21st on."""
     if offset is None:
-        offset = 20 if criteria is None else 0
+        offset = 20 if criteria is None and after is None else 0
     if criteria is None:
         criteria = {"gender": "Female", "active_status": "ACTIVE", "deceased": False, "record_action": ""}
     persons = open_tables(spark, data_dir)["persons"].drop("last_updated")
-    return find(persons, criteria, limit=limit, offset=offset).drop("row_no")
+    return find(persons, criteria, limit=limit, offset=offset, after=after).drop("row_no")
 
 
 def find_entities(
@@ -158,6 +194,18 @@ def find_associations(
     return union_labelled("search_name", pages).drop("row_no")
 
 
+def association_pages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    criteria: Criteria | None = None,
+    order_by: str = "start_date",
+    limit: int = PAGE_SIZE,
+) -> DataFrame:
+    """The cursor at the end of every page of associations, with which ``find`` fetches any page directly."""
+    return page_ends(*_matching(open_tables(spark, data_dir)["associations"], criteria or {}, order_by), limit)
+
+
 def search_person_names(
     spark: SparkSession,
     data_dir: str,
@@ -165,9 +213,10 @@ def search_person_names(
     terms: Sequence[str] = ("MAR", "n d", "k_l%sen"),
     limit: int = PAGE_SIZE,
     offset: int = 0,
+    after: Cursors | None = None,
 ) -> DataFrame:
     """Persons whose first name and surname, or one-piece name, contain a term. One row per matching name."""
-    return search_names(open_tables(spark, data_dir), PERSON, terms, limit=limit, offset=offset)
+    return search_names(open_tables(spark, data_dir), PERSON, terms, limit=limit, offset=offset, after=after)
 
 
 def search_entity_names(
@@ -177,9 +226,29 @@ def search_entity_names(
     terms: Sequence[str] = ("TRADING", "É", "tis%m_n"),
     limit: int = PAGE_SIZE,
     offset: int = 0,
+    after: Cursors | None = None,
 ) -> DataFrame:
     """Entities whose name contains a term. One row per matching name."""
-    return search_names(open_tables(spark, data_dir), ENTITY, terms, limit=limit, offset=offset)
+    return search_names(open_tables(spark, data_dir), ENTITY, terms, limit=limit, offset=offset, after=after)
+
+
+def search_indexed_names(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: Sequence[str] = ("dorsen", "TRADING", "É", "n d", "k_l%sen", "q", "100%", "a\\"),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """All names of persons and entities that contain a term, found through the name index of a store.
+
+    The store at ``store_dir`` gets the index first if it lacks it.
+    """
+    _, store = open_load(spark, data_dir, store_dir)
+    store.organize(["subject_names", *[table for table, _ in ROOTS.values()]], [NAME_INDEX])
+    return union_all(
+        name_hits(store, kind, terms).selectExpr("search_term", "subject_type", f"{key} AS subject_id", "name_id")
+        for kind, (_, key) in ROOTS.items()
+    )
 
 
 STANDING_ENTRY_SEARCHES = {

@@ -16,6 +16,7 @@ from watchmill.feed.subjects import ROOT_COLUMNS, SUBJECT_TAGS, check_subjects,
 from watchmill.loading import merges
 from watchmill.loading.details import check_details
 from watchmill.loading.simple import load_simple_records
+from watchmill.operators.frames import in_parallel
 from watchmill.operators.joins import lacking_key, lookup
 from watchmill.operators.merge import INSERTED, KEPT, without_conflicts
 from watchmill.schema import ENTITY, FEED_ORDER, NATURAL_KEYS, PERSON, ROOTS, SUBJECT
@@ -42,9 +43,14 @@ def _load_roots(tables: Tables, store: Store, subject_type: str) -> DataFrame:
     table, _ = ROOTS[subject_type]
     records = tables.feed.where(F.col("record_tag") == SUBJECT_TAGS[subject_type])
     checked = check_subjects(records, store["code_lists"], ROOT_COLUMNS, keep_xml=True)
-    merged = merges.merge_roots(store[table], last_records(checked, ROOT_COLUMNS), subject_type, merges.load_time())
-    written = store.publish({table: merged}, append={"rejected_records": rejected(checked)})
-    return written[table].drop("last_updated")
+    draft, last = store.draft(), materialize(last_records(checked, ROOT_COLUMNS))
+    in_parallel(
+        store.spark,
+        lambda: merges.merge_roots(draft, last, subject_type, merges.load_time()),
+        lambda: draft.write(append={"rejected_records": rejected(checked)}),
+    )
+    draft.commit()
+    return merges.with_outcomes(draft, table).drop("last_updated")
 
 
 def load_persons(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -67,9 +73,11 @@ def _mentions(tables: Tables, store: Store) -> DataFrame:
 def load_information_sources(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Upsert the sources that accepted records cite. Returns every source with its number of mentions."""
     tables, store = open_load(spark, data_dir, store_dir)
-    merged = merges.merge_sources(store["information_sources"], _mentions(tables, store), merges.load_time())
-    written = store.publish({"information_sources": merged})["information_sources"]
-    return written.withColumn("is_new", F.col("outcome") == INSERTED).drop("outcome", "created_at")
+    draft, table = store.draft(), "information_sources"
+    draft.write(upsert={table: merges.mentioned_sources(store, _mentions(tables, store), merges.load_time())})
+    draft.commit()
+    sources = merges.with_outcomes(draft, table).fillna({"mentions": 0})
+    return sources.withColumn("is_new", F.col("outcome") == INSERTED).drop("outcome", "created_at")
 
 
 def link_subject_sources(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -86,9 +94,9 @@ def link_subject_sources(spark: SparkSession, data_dir: str, *, store_dir: str |
     new_pairs = materialize(lacking_key(cited, linked, pair))
 
     draft, loaded_at = store.draft(), merges.load_time()
-    draft.write({"information_sources": merges.merge_sources(stored_sources, mentions, loaded_at)})
-    new_facts = merges.source_facts(new_pairs, draft.written["information_sources"])
-    draft.write(append={"subject_facts": merges.new_children(store["subject_facts"], new_facts, loaded_at)})
+    sources = merges.mentioned_sources(store, mentions, loaded_at)
+    new_facts = merges.new_children(store, "subject_facts", merges.source_facts(new_pairs, sources), loaded_at)
+    draft.write(upsert={"information_sources": sources}, append={"subject_facts": new_facts})
     draft.commit()
     log.info("Inserted %d source links", draft.written["subject_facts"].count())
     return lookup(new_pairs, merges.source_ids(stored_sources), ["source_name"]).select(
@@ -103,8 +111,10 @@ def replace_delivered_names(spark: SparkSession, data_dir: str, *, store_dir: st
     """
     tables, store = open_load(spark, data_dir, store_dir)
     last = materialize(last_records(check_subjects(tables.feed, store["code_lists"], ["names"]), ["names"]))
-    names = merges.merge_children(store["subject_names"], merges.name_rows(last), merges.load_time(), replaced=last)
-    return store.publish({"subject_names": names})["subject_names"].select(
+    draft = store.draft()
+    merges.replace_children(draft, "subject_names", merges.name_rows(last), merges.load_time(), replaced=last)
+    draft.commit()
+    return merges.with_outcomes(draft, "subject_names").select(
         F.when(F.col("outcome") == KEPT, F.col("name_id")).alias("stored_id"),
         "record_id",
         *SUBJECT,
@@ -120,11 +130,11 @@ def replace_delivered_names(spark: SparkSession, data_dir: str, *, store_dir: st
 def insert_names_skip_conflicts(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Append the names of all accepted records, but only one per subject and type. Returns those added."""
     tables, store = open_load(spark, data_dir, store_dir)
-    stored = store["subject_names"]
     records = accepted(check_subjects(tables.feed, store["code_lists"], ["names"]))
     offered = materialize(items(records, "names", *SUBJECT, *FEED_ORDER))
+    stored = store.near("subject_names", offered.select("subject_id"))
     new = without_conflicts(offered, stored, NATURAL_KEYS["subject_names"], [*FEED_ORDER, "ordinal"])
-    new = merges.new_children(stored, new, merges.load_time())
+    new = merges.new_children(store, "subject_names", new, merges.load_time())
     inserted = store.publish(append={"subject_names": new})["subject_names"]
     inserted_count = inserted.count()
     log.info("Inserted %d names and skipped %d", inserted_count, offered.count() - inserted_count)
@@ -136,14 +146,15 @@ def load_association_details(spark: SparkSession, data_dir: str, *, store_dir: s
     """Clean and check analysts' notes on associations, and derive their dates.
 
     This is a review of all stored notes: good ones go to ``checked_details`` and the others to
-    ``rejected_details``. Returns both, with ``reject_reason``. New notes are added by ``append_notes``.
+    ``flagged_details``. Returns both, with ``reject_reason``. New notes are added by ``append_notes``,
+    which has a quarantine of its own.
     """
-    tables, store = open_load(spark, data_dir, store_dir)
-    checked = materialize(check_details(tables["association_details"], store["associations"]))
+    _, store = open_load(spark, data_dir, store_dir)
+    checked = materialize(check_details(store["association_details"], store["associations"]))
     store.publish(
         {
             "checked_details": checked.where("reject_reason IS NULL").drop("reject_reason"),
-            "rejected_details": checked.where("reject_reason IS NOT NULL"),
+            "flagged_details": checked.where("reject_reason IS NOT NULL"),
         }
     )
     return checked.select(

@@ -220,20 +220,32 @@ CORE_TABLES = {
     **dict.fromkeys(DATED_LINK_OWNERS, _DATED_LINKS),
 }
 
+# Live tables that jobs derive from those.
+_DERIVED_TABLES = {
+    "checked_details": CORE_TABLES["association_details"],
+    "subject_origins": _struct(subject_id=LONG, subject_type=TEXT, file_id=LONG, record_id=LONG),
+}
+_LIVE_TABLES = CORE_TABLES | _DERIVED_TABLES
+
 # The tables whose rows a repair may remove.
-REPAIRED_TABLES = [name for name in CORE_TABLES if name not in ("code_lists", "persons", "entities")]
+REPAIRED_TABLES = [name for name in _LIVE_TABLES if name not in ("code_lists", "persons", "entities")]
 
 
 def _extended(table: str, **fields: DataType) -> StructType:
-    return StructType([*CORE_TABLES[table], *_struct(**fields)])
+    return StructType([*_LIVE_TABLES[table], *_struct(**fields)])
 
 
 # Tables that only loads produce; a store starts with them empty.
 LOAD_TABLES = {
-    "checked_details": CORE_TABLES["association_details"],
+    **_DERIVED_TABLES,
+    "flagged_details": _extended("association_details", reject_reason=TEXT),
     "rejected_details": _extended("association_details", reject_reason=TEXT),
     **{f"removed_{table}": _extended(table, outcome=TEXT, kept_id=LONG) for table in REPAIRED_TABLES},
-    "subject_origins": _struct(subject_id=LONG, subject_type=TEXT, file_id=LONG, record_id=LONG),
+    "name_changes": _extended("subject_names", file_id=LONG, change_kind=TEXT),
+    "fact_changes": _extended("subject_facts", source_name=TEXT, file_id=LONG, change_kind=TEXT),
+    "profile_changes": _struct(
+        file_id=LONG, subject_type=TEXT, subject_id=LONG, section=TEXT, kept=LONG, added=LONG, removed=LONG
+    ),
     "load_counts": _struct(table_name=TEXT, rows_before=LONG, rows_removed=LONG, rows_added=LONG, rows_after=LONG),
     "rejected_records": _struct(
         file_id=LONG, record_id=LONG, record_tag=TEXT, subject_id=LONG, reasons=ArrayType(TEXT), raw_xml=TEXT
@@ -287,33 +299,6 @@ STREAM_TABLES = {
 STORE_TABLES = CORE_TABLES | LOAD_TABLES | STREAM_TABLES
 TABLES = INPUT_TABLES | STORE_TABLES
 
-# How written tables are laid out, so that a filter on these columns skips whole folders and pages.
-PARTITION_COLUMNS = {"subject_facts": ["fact_kind"]}
-SORT_COLUMNS = {
-    "subject_names": SUBJECT,
-    "subject_facts": ["fact_kind", *SUBJECT],
-    "associations": SOURCE,
-    "association_details": ["association_id"],
-    **dict.fromkeys(DATED_LINK_OWNERS, ["owner_id"]),
-}
-
-# The tables that can be patched. A patch replaces all rows that have one of its keys.
-PATCH_KEYS = {
-    "code_lists": ["list_name", "code"],
-    "persons": ["person_id"],
-    "entities": ["entity_id"],
-    "subject_names": ["name_id"],
-    "subject_facts": ["fact_id"],
-    "information_sources": ["info_source_id"],
-    "associations": ["association_id"],
-    "public_figure_links": ["link_id"],
-    "special_entity_links": ["link_id"],
-    "subject_origins": SUBJECT,
-    "subject_deliveries": SUBJECT,
-    "held_links": LINK_ORDER,
-    "sanction_changes": SUBJECT,
-}
-
 # Keys that should be unique. A key with a null in it never conflicts.
 NATURAL_KEYS = {
     "subject_names": [*SUBJECT, "name_type", "is_primary"],

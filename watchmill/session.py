@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording call sites doubles the time that it takes to build the wide feed expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session. With a class loader per session, each generated class compiles far slower.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

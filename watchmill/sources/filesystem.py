@@ -3,10 +3,20 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    """A file's length in bytes and its time of change in UTC, which are None if there is no such file."""
+
+    path: str
+    length: int | None = None
+    modified_at: datetime | None = None
+
+
 class SharedPath:
     """A path as the cluster sees it, with the session's file systems and credentials.
 
@@ -28,13 +38,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def file_size(self) -> int | None:
-        """The length in bytes, or None if this is no file."""
-        return self._system.getFileStatus(self._path).getLen() if self._system.isFile(self._path) else None
+    def entry(self) -> FileEntry:
+        is_file = self._system.isFile(self._path)
+        return _entry(self._system.getFileStatus(self._path)) if is_file else FileEntry(str(self))
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
+    def files(self) -> list[FileEntry]:
+        """Every file in this folder. Spark's own listing leaves out empty ones and names that begin with _ or a dot."""
+        return [_entry(status) for status in self._system.listStatus(self._path) if status.isFile()]
 
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
@@ -67,3 +77,8 @@ class SharedPath:
         child = self / f"{prefix}-{uuid.uuid4().hex}"
         self._system.mkdirs(child._path)
         return child
+
+
+def _entry(status) -> FileEntry:
+    modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC).replace(tzinfo=None)
+    return FileEntry(status.getPath().toString(), status.getLen(), modified_at)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,13 +60,20 @@ def read_folder(spark: SparkSession, schema: StructType, path: str) -> DataFrame
     return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
+def write_folder(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> None:
+    """Write ``rows`` to a new Parquet folder."""
+    # Nothing learns of the folder before it is complete, so it needs no success marker.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
+
+
 def write_and_reopen(
     rows: DataFrame, path: str, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back, in ``spark`` if one is given."""
-    # Nothing learns of the folder before it is complete, so it needs no success marker.
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    write_folder(rows, path, partition_by)
     return read_folder(spark or rows.sparkSession, rows.schema, path)
 
 

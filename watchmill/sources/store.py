@@ -1,54 +1,47 @@
 """Named Parquet tables, and a store that publishes several of them at once.
 
-A store never changes a file. Each write goes to a new folder, and a small numbered manifest says
-which folders make up each table. Readers follow the newest manifest, so they see all of a load or
-none of it, and a load may read the tables that it is replacing.
+A store never changes a file. Each write goes to new folders, and a numbered manifest says which
+folders make up each table. Readers follow the newest manifest, so they see all of a load or none of
+it, and a load may read the tables that it is replacing. A table is just the rows of its folders.
+Large ones have a folder for each range of a key, and a change rewrites only the ranges that it touches.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
-
-from watchmill.functions.columns import is_true
-from watchmill.operators.frames import conform, empty, in_parallel, spread, union_all
-from watchmill.operators.joins import lacking_key, lookup
-from watchmill.schema import (
-    CORE_TABLES,
-    DATED_LINK_OWNERS,
-    INPUT_TABLES,
-    PARTITION_COLUMNS,
-    PATCH_KEYS,
-    SORT_COLUMNS,
-    STORE_TABLES,
-    TABLES,
-)
+from pyspark.sql.types import StructType
+
+from watchmill.operators.frames import conform, in_parallel, spread, union_all
+from watchmill.operators.joins import having_key, lacking_key
+from watchmill.schema import CORE_TABLES, DATED_LINK_OWNERS, INPUT_TABLES, STORE_TABLES, TABLES
+from watchmill.sources import key_ranges
 from watchmill.sources.filesystem import SharedPath
-from watchmill.sources.scratch import read_folder, shared_folder, write_and_reopen
+from watchmill.sources.key_ranges import Folder
+from watchmill.sources.layouts import INDEXES, layout_of, row_key
+from watchmill.sources.scratch import materialize, scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
-# The next write merges a table's patches, or its appended folders, into one once there are this many.
-MAX_SMALL_WRITES = 16
-# The flag by which a row of a patch deletes its key.
-DELETED = "is_deleted"
 _MANIFESTS = "versions"
+# A log's newest folders are merged once so many of them together still hold less than one range.
+_MERGED_AT_ONCE = 8
 
 Frames = Mapping[str, DataFrame]
 
 
 class Table(NamedTuple):
-    """The rows in ``folders``, except that the rows of a patch take the place of all earlier ones with their key."""
+    """The rows in ``folders``. ``spent_id`` is the highest id that any earlier folder of the table has held."""
 
     schema: StructType
-    folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    folders: Sequence[Folder]
+    spent_id: int = 0
 
 
 class Tables:
@@ -56,20 +49,15 @@ class Tables:
 
     def __init__(self, spark: SparkSession, catalog: Mapping[str, Table]):
         self.spark = spark
-        self.catalog = {name: Table(schema) for name, schema in STORE_TABLES.items()} | dict(catalog)
+        self.catalog = {name: Table(schema, []) for name, schema in STORE_TABLES.items()} | dict(catalog)
 
     def __contains__(self, name: str) -> bool:
-        """Whether the table was ever written."""
-        return name in self.catalog and bool(self.catalog[name].folders or self.catalog[name].patches)
+        """Whether there is such a table or index, be it empty."""
+        return name in self.catalog
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.catalog[name]
-        rows = _scan(self.spark, table.schema, table.folders)
-        if not table.patches:
-            return rows
-        patch = _merged_patches(self.spark, table, PATCH_KEYS[name])
-        current = [lacking_key(rows, patch, PATCH_KEYS[name]), patch.where(~is_true(F.col(DELETED)))]
-        return union_all(part.select(*table.schema.names) for part in current)
+        return key_ranges.scan(self.spark, table.schema, table.folders)
 
     @property
     def feed(self) -> DataFrame:
@@ -77,8 +65,44 @@ class Tables:
         return spread(self["feed_records"])
 
     def without(self, *names: str) -> "Tables":
-        """The same tables, but with these empty."""
-        return Tables(self.spark, {name: table for name, table in self.catalog.items() if name not in names})
+        """The same tables, but with these empty and not indexed."""
+        gone = {*names, *[name for name, index in INDEXES.items() if index.table in names]}
+        return Tables(self.spark, {name: table for name, table in self.catalog.items() if name not in gone})
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """A part of a table that has all rows which equal a row of ``keys`` in that frame's columns.
+
+        It is read from the table, or from an index that copies it, whose key begins with some of those
+        columns. If there is none, it is the whole table. ``keys`` may be computed once for this.
+        """
+        copies = [copy for copy, index in INDEXES.items() if index.table == name and not index.derive and copy in self]
+        for source in (name, *copies):
+            if leading := list(takewhile(keys.columns.__contains__, layout_of(source).key)):
+                table = self.catalog[source]
+                return key_ranges.scan_near(self.spark, table.schema, table.folders, keys.select(*leading))
+        return self[name]
+
+    def fetch(self, name: str, keys: DataFrame) -> DataFrame:
+        """Just the rows of a table that equal a row of ``keys`` in that frame's columns. See ``near``."""
+        return having_key(self.near(name, keys), keys, keys.columns).select(*self.catalog[name].schema.names)
+
+    def row_count(self, name: str) -> int:
+        """The size of a table, as counted when its folders were written."""
+        return sum(folder.rows for folder in self._measured(name).folders)
+
+    def highest_id(self, name: str) -> int:
+        """The highest id that a table has ever held, or 0. Ids above it are free for new rows."""
+        table = self._measured(name)
+        return max([table.spent_id, *[folder.highest_id or 0 for folder in table.folders]])
+
+    def _measured(self, name: str) -> Table:
+        """The table, after counting any folders that the store did not write itself."""
+        table = self.catalog[name]
+        if any(folder.rows is None for folder in table.folders):
+            measure = partial(key_ranges.measure, self.spark, table.schema, layout=layout_of(name))
+            folders = [measure(folder) if folder.rows is None else folder for folder in table.folders]
+            table = self.catalog[name] = table._replace(folders=folders)
+        return table
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -90,7 +114,7 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     folder = SharedPath(spark, location)
 
     def in_folder(schemas: Mapping[str, StructType]) -> dict[str, Table]:
-        return {name: Table(schema, [f"{folder}/{name}.parquet"]) for name, schema in schemas.items()}
+        return {name: Table(schema, [Folder(f"{folder}/{name}.parquet")]) for name, schema in schemas.items()}
 
     if (folder / _MANIFESTS).exists():
         return Tables(spark, in_folder(INPUT_TABLES) | Store(spark, location).catalog)
@@ -108,8 +132,7 @@ class Store(Tables):
     def __init__(self, spark: SparkSession, root: str | None = None, seed: Tables | None = None):
         self.root = str(SharedPath(spark, root or f"{shared_folder(spark)}/watchmill-store-{uuid.uuid4().hex}"))
         self._manifests = SharedPath(spark, f"{self.root}/{_MANIFESTS}")
-        published = [int(name.removesuffix(".json")) for name in self._manifests.names() if name.endswith(".json")]
-        self.version = max(published, default=0)
+        self.version = self._newest_version()
         self.marks: dict[str, int] = {}
         catalog = {} if seed is None else seed.catalog
         if self.version:
@@ -129,20 +152,36 @@ class Store(Tables):
         draft.commit()
         return written
 
-    def compact(self) -> None:
-        """Rewrite the patched tables, so that reading them is a plain scan again."""
-        if patched := {name: self[name] for name, table in self.catalog.items() if table.patches}:
-            self.publish(patched)
+    def organize(self, tables: Iterable[str] = CORE_TABLES, indexes: Iterable[str] = ()) -> None:
+        """Publish a version in which these ``tables`` lie in ranges of their keys and these ``indexes`` exist.
+
+        Only what is missing is written. From then on every writer keeps the indexes current.
+        """
+        keyed = [name for name in tables if not layout_of(name).is_log]
+        draft = self.draft()
+        draft.write({name: self[name] for name in keyed if any(not part.low for part in self.catalog[name].folders)})
+        draft.add_indexes(*indexes)
+        if draft.written:
+            draft.commit()
 
     def _manifest(self, version: int) -> SharedPath:
         return self._manifests / f"{version:010d}.json"
 
-    def _advance(self, version: int, changes: dict[str, Table], marks: dict[str, int]) -> None:
-        catalog, marks = self.catalog | changes, self.marks | marks
-        tables = {name: table._asdict() | {"schema": table.schema.jsonValue()} for name, table in catalog.items()}
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving a step finds the last without listing them all."""
+        version, step = 0, 1
+        while step:
+            if self._manifest(version + step).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        return version
+
+    def _advance(self, version: int, catalog: dict[str, Table], marks: dict[str, int]) -> None:
+        marks = self.marks | marks
+        tables = {name: _entry_in_manifest(name, table) for name, table in catalog.items()}
         self._manifest(version).create_text(json.dumps({"marks": marks, "tables": tables}))
-        self.version, self.catalog, self.marks = version, catalog, marks
-        log.info("Published %s as version %d of %s", ", ".join(sorted(changes)), version, self.root)
+        self.version, self.catalog, self.marks = version, dict(catalog), marks
 
 
 def open_load(spark: SparkSession, data_dir: str, store_dir: str | None) -> tuple[Tables, Store]:
@@ -151,95 +190,139 @@ def open_load(spark: SparkSession, data_dir: str, store_dir: str | None) -> tupl
     return tables, Store(spark, store_dir, seed=tables)
 
 
-class Draft:
-    """The next version of a store. Readers see nothing of it until ``commit``."""
+class Draft(Tables):
+    """The next version of a store: its tables as written so far. Others see nothing of it until ``commit``.
+
+    ``written`` has the rows of each table's last write, as read back from the new folders. They include
+    columns that the table does not declare, such as a merge's outcome; the store's readers do not see those.
+    """
 
     def __init__(self, store: Store):
+        super().__init__(store.spark, store.catalog)
         self.store = store
         self.written: dict[str, DataFrame] = {}
         self._version = store.version + 1
-        self._changes: dict[str, Table] = {}
+        self._untouched: dict[str, Sequence[Folder]] = {}
 
     def write(
-        self, replace: Frames | None = None, append: Frames | None = None, patch: Frames | None = None
+        self, replace: Frames | None = None, append: Frames | None = None, upsert: Frames | None = None
     ) -> dict[str, DataFrame]:
-        """Replace some tables, append to others and patch yet others, side by side.
-
-        A patch upserts by the table's ``PATCH_KEYS``, or deletes where its flag ``DELETED`` is true,
-        without rewriting the table. That suits small changes to a large table. Readers pay a join
-        for it until the table is next replaced.
+        """Replace some tables, append to others and upsert into yet others by their ``row_key``, side by side.
 
-        Returns the rows as read back from the new folders, and keeps them in ``written``. They
-        include columns that the table does not declare, such as a merge's outcome; the store's
-        readers do not see those.
+        Rows for a table in ranges are computed up to three times, so write costly ones out first.
+        Returns what was ``written``; of an append, only the new rows.
         """
         writes = {
             name: partial(write, name, rows)
-            for write, frames in ((self._replace, replace), (self._append, append), (self._patch, patch))
+            for write, frames in ((self._replace, replace), (self._append, append), (self._upsert, upsert))
             for name, rows in (frames or {}).items()
         }
-        self._changes.update(zip(writes, in_parallel(self.store.spark, *writes.values())))
+        in_parallel(self.spark, *writes.values())
         return {name: self.written[name] for name in writes}
 
-    @property
-    def tables(self) -> Tables:
-        """The store as it would be after ``commit``."""
-        return Tables(self.store.spark, self.store.catalog | self._changes)
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put ``change(stored rows)`` in the place of those ranges of a table in which ``keys`` lie.
+
+        ``keys`` has the table's key columns, and a row for each row that may be added, changed or removed.
+        All other ranges keep their files. Returns what was ``written``.
+        """
+        table, layout = self._measured(name), layout_of(name)
+        touched, cuts = key_ranges.plan_rewrite(table.schema, table.folders, keys.select(*layout.key))
+        rows = conform(change(key_ranges.scan(self.spark, table.schema, touched)), table.schema)
+        self._exchange(name, touched, key_ranges.write_ranges(rows, self._new_path(name), layout, cuts), rows.schema)
+        return self.written[name]
+
+    def swap(self, name: str, removed: DataFrame, added: DataFrame | None = None) -> None:
+        """Delete rows and add others. Of the ``removed`` ones, the ``row_key`` and the key columns are enough."""
+        others = [] if added is None else [added]
+        keys = union_all(rows.select(*layout_of(name).key) for rows in (removed, *others))
+        self.rewrite(name, keys, lambda stored: union_all([lacking_key(stored, removed, row_key(name)), *others]))
+
+    def add_indexes(self, *names: str) -> None:
+        """Build those of these ``INDEXES`` that the store lacks."""
+        missing = {name: INDEXES[name].rows(self[INDEXES[name].table]) for name in names if name not in self}
+        self.write(missing)
+
+    def whole(self, name: str) -> DataFrame:
+        """What was ``written`` of a table, followed by its other rows, in which further columns are null."""
+        untouched = key_ranges.scan(self.spark, self.catalog[name].schema, self._untouched[name])
+        return union_all([self.written[name], untouched])
 
     def commit(self, marks: Mapping[str, int] | None = None) -> None:
         """Publish what was written, with ``marks`` that record a writer's progress.
 
         Raises ``FileExistsError`` if another writer has published since this draft began.
         """
-        self.store._advance(self._version, self._changes, dict(marks or {}))
-
-    def _replace(self, name: str, rows: DataFrame) -> Table:
-        return Table(TABLES.get(name, rows.schema), [self._save(name, rows)])
-
-    def _append(self, name: str, rows: DataFrame) -> Table:
-        table = self._changes.get(name, self.store.catalog[name])
-        if table.patches:
-            # New rows must come after the patches, one of which may have deleted their id.
-            return self._patch(name, rows)
-        first, added = table.folders[:1], table.folders[1:]
-        if len(added) >= MAX_SMALL_WRITES:
-            added = [self._save(name, _scan(self.store.spark, table.schema, added))]
-        return table._replace(folders=[*first, *added, self._save(name, rows)])
-
-    def _patch(self, name: str, rows: DataFrame) -> Table:
-        table = self._changes.get(name, self.store.catalog[name])
-        if not table.folders:
-            return self._replace(name, rows)
-        patches = table.patches
-        if len(patches) >= MAX_SMALL_WRITES:
-            patches = [self._save(name, _merged_patches(self.store.spark, table, PATCH_KEYS[name]))]
-        return table._replace(patches=[*patches, self._save(name, rows)])
-
-    def _save(self, name: str, rows: DataFrame) -> str:
-        """Write rows of a table to a new folder, and return that."""
-        folder = f"{self.store.root}/{name}/{self._version:010d}-{uuid.uuid4().hex}"
-        declared = conform(rows, TABLES[name]) if name in TABLES else rows
-        laid_out = declared.sortWithinPartitions(*SORT_COLUMNS[name]) if name in SORT_COLUMNS else declared
-        self.written[name] = write_and_reopen(laid_out, folder, self.store.spark, PARTITION_COLUMNS.get(name, ()))
-        return folder
+        self.store._advance(self._version, self.catalog, dict(marks or {}))
+        log.info("Published %s as version %d of %s", ", ".join(sorted(self.written)), self._version, self.store.root)
+
+    def _measured(self, name: str) -> Table:
+        if name in self.store and name not in self.written:
+            self.catalog[name] = self.store._measured(name)
+        return self.catalog[name]
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        self.catalog.setdefault(name, Table(TABLES.get(name, rows.schema), []))
+        table, layout, path = self._measured(name), layout_of(name), self._new_path(name)
+        rows = conform(rows, table.schema)
+        if layout.is_log:
+            folders = key_ranges.write_batch(rows, path, layout)
+        else:
+            _, cuts = key_ranges.plan_rewrite(table.schema, [], rows.select(*layout.key))
+            folders = key_ranges.write_ranges(rows, path, layout, cuts)
+        self._exchange(name, table.folders, folders, rows.schema)
+
+    def _append(self, name: str, rows: DataFrame) -> None:
+        if layout_of(name).is_log:
+            self._merge_small_folders(name)
+            self._extend_log(name, rows)
+        else:
+            flagged = rows.withColumn("is_appended", F.lit(True))
+            written = self.rewrite(name, rows, lambda stored: union_all([stored, flagged]))
+            self.written[name] = written.where("is_appended").drop("is_appended")
+
+    def _upsert(self, name: str, rows: DataFrame) -> None:
+        self.rewrite(name, rows, lambda stored: union_all([lacking_key(stored, rows, row_key(name)), rows]))
+
+    def _extend_log(self, name: str, rows: DataFrame, replaced: Sequence[Folder] = ()) -> None:
+        rows = conform(rows, self.catalog[name].schema)
+        self._exchange(name, replaced, key_ranges.write_batch(rows, self._new_path(name), layout_of(name)), rows.schema)
+
+    def _merge_small_folders(self, name: str) -> None:
+        table, size = self._measured(name), key_ranges.range_rows(self.row_count(name))
+        newest = table.folders[-_MERGED_AT_ONCE:]
+        if len(newest) == _MERGED_AT_ONCE and sum(folder.rows for folder in newest) < size:
+            self._extend_log(name, key_ranges.scan(self.spark, table.schema, newest).hint("rebalance"), newest)
+
+    def _new_path(self, name: str) -> str:
+        return f"{self.store.root}/{name}/{self._version:010d}-{uuid.uuid4().hex}"
+
+    def _exchange(self, name: str, old: Sequence[Folder], new: Sequence[Folder], written_as: StructType) -> None:
+        """Let ``new`` folders take the place of ``old`` ones, in the table and in its indexes."""
+        spent_id, gone = self.highest_id(name), {folder.path for folder in old}
+        schema, folders, _ = self.catalog[name]
+        self._untouched[name] = [folder for folder in folders if folder.path not in gone]
+        self.catalog[name] = Table(schema, [*self._untouched[name], *new], spent_id)
+        self.written[name] = key_ranges.scan(self.spark, written_as, new)
+        indexes = [index for index in INDEXES if INDEXES[index].table == name and index in self]
+        if indexes and (old or new):
+            self._update_indexes(indexes, *[key_ranges.scan(self.spark, schema, side) for side in (old, new)])
+
+    def _update_indexes(self, indexes: Sequence[str], old: DataFrame, new: DataFrame) -> None:
+        """Pass on just the rows in which the old and the new folders differ."""
+        signed = old.withColumn("_sign", F.lit(-1)).union(new.withColumn("_sign", F.lit(1)))
+        with scratch_scope(self.spark):
+            changed = materialize(signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+            sides = [changed.where(sign).drop("_sign") for sign in ("_sign < 0", "_sign > 0")]
+            for index in indexes:
+                self.swap(index, *map(INDEXES[index].rows, sides))
+
+
+def _entry_in_manifest(name: str, table: Table) -> dict:
+    return table._asdict() | {"schema": None if name in TABLES else table.schema.jsonValue()}
 
 
 def _table_in_manifest(name: str, entry: dict) -> Table:
     """A declared table is read with today's schema, so that columns can be added to an existing store."""
-    return Table(TABLES.get(name) or StructType.fromJson(entry["schema"]), entry["folders"], entry["patches"])
-
-
-def _scan(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    # Spark reads several partitioned folders only one by one.
-    return union_all(read_folder(spark, schema, folder) for folder in folders) if folders else empty(spark, schema)
-
-
-def _merged_patches(spark: SparkSession, table: Table, key: list[str]) -> DataFrame:
-    """A table's patches as one: for each key, the rows of the last patch that has it."""
-    schema = StructType([*table.schema, StructField(DELETED, BooleanType())])
-    patches = [_scan(spark, schema, [folder]) for folder in table.patches]
-    if len(patches) == 1:
-        return patches[0]
-    numbered = union_all(rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
-    newest = numbered.groupBy(*key).agg(F.max("_patch").alias("_patch"))
-    return lookup(numbered, newest, [*key, "_patch"], "left_semi").drop("_patch")
+    schema = TABLES.get(name) or StructType.fromJson(entry["schema"])
+    return Table(schema, [Folder(*folder) for folder in entry["folders"]], entry["spent_id"])

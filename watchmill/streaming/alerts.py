@@ -28,7 +28,7 @@ def start_alerts(
 
     def write_batch(draft: Draft, asked: DataFrame) -> None:
         alerts = salted_join(materialize(asked.distinct(), store.spark), names, ["subject_type", "words"])
-        new = not_seen(materialize(alerts.drop("words")), draft.store["screening_alerts"], ["request_id", "subject_id"])
+        new = not_seen(materialize(alerts.drop("words")), draft.store, "screening_alerts", ["request_id", "subject_id"])
         draft.write(append={"screening_alerts": new})
 
     asked = requests.select("request_id", "subject_type", "requested_at", word_bag(F.col("name_text")).alias("words"))

@@ -8,7 +8,6 @@ from watchmill.feed.records import once, rejected
 from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects
 from watchmill.loading.merges import load_time, root_rows
 from watchmill.operators.frames import spread, union_all
-from watchmill.operators.joins import having_key
 from watchmill.schema import FEED_ORDER, ROOTS, SUBJECT
 from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store, Tables
@@ -21,22 +20,23 @@ def start_ingest(records: DataFrame, store: Store, every: str | None = None) ->
 
     ``subject_deliveries`` keeps the place of each subject's winning record, so one that lands late
     is counted but overwrites nothing newer. No record is too late, so the ids of those that have landed
-    are kept in a table, ``ingested_records``, rather than in the stream's state. A batch writes only the
-    rows that it changes.
+    are kept in a table, ``ingested_records``, rather than in the stream's state. A batch reads and
+    rewrites only the ranges of keys that it touches.
     """
     return publish_batches(records, store, "ingest", _write_batch, every=every)
 
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store, loaded_at = draft.store, load_time()
-    checked = once(check_subjects(spread(records), store["code_lists"], ROOT_COLUMNS, keep_xml=True))
-    checked = materialize(not_seen(checked, store["ingested_records"], FEED_ORDER))
-    progress = materialize(_progress(store["subject_deliveries"], checked.where("is_accepted")))
+    checked = check_subjects(spread(records), store["code_lists"], ROOT_COLUMNS, keep_xml=True)
+    checked = materialize(once(not_seen(checked, store, "ingested_records", FEED_ORDER)))
+    landed = checked.where("is_accepted")
+    progress = materialize(_progress(store.fetch("subject_deliveries", landed.select(*SUBJECT)), landed))
     winners = progress.where("is_new")
-    patches = {table: root_rows(winners, subject_type, loaded_at) for subject_type, (table, _) in ROOTS.items()}
-    patches["subject_deliveries"] = progress.select(*SUBJECT, *FEED_ORDER, "delivery_count")
+    upserted = {table: root_rows(winners, subject_type, loaded_at) for subject_type, (table, _) in ROOTS.items()}
+    upserted["subject_deliveries"] = progress.select(*SUBJECT, *FEED_ORDER, "delivery_count")
     appended = {"rejected_records": rejected(checked), "ingested_records": checked.select(*FEED_ORDER)}
-    draft.write(patch=patches, append=appended)
+    draft.write(upsert=upserted, append=appended)
 
 
 def _progress(earlier: DataFrame, landed: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def _progress(earlier: DataFrame, landed: DataFrame) -> DataFrame:
     new = landed.withColumns({"is_new": F.lit(True), "delivery_count": F.lit(1)})
     winner = F.max_by(F.struct(*FEED_ORDER, *ROOT_COLUMNS, "is_new"), F.struct(*FEED_ORDER))
     return (
-        union_all([new, having_key(earlier, landed, SUBJECT)])
+        union_all([new, earlier])
         .groupBy(*SUBJECT)
         .agg(winner.alias("winner"), F.sum("delivery_count").alias("delivery_count"))
         .select(*SUBJECT, "winner.*", "delivery_count")

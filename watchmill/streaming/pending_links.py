@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchmill.feed.links import parse_links
+from watchmill.feed.links import end_ids, parse_links
 from watchmill.feed.subjects import check_subjects, not_about
 from watchmill.operators.frames import spread, union_all
 from watchmill.operators.joins import having_key, lookup
@@ -38,22 +38,21 @@ def held_links(store: Tables) -> DataFrame:
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store, records = draft.store, spread(records)
-    landed = check_subjects(not_about(records, subjects(store)), store["code_lists"]).where("is_accepted")
-    draft.write(append={"subject_arrivals": landed.groupBy(*SUBJECT).agg(F.min("received_at").alias("available_at"))})
-    arrivals = draft.written["subject_arrivals"]
+    landed = check_subjects(not_about(records, store), store["code_lists"]).where("is_accepted")
+    arrivals = materialize(landed.groupBy(*SUBJECT).agg(F.min("received_at").alias("available_at")))
+    draft.write(append={"subject_arrivals": arrivals})
 
-    affected = having_key(_by_end(store["held_links"]), arrivals, ["subject_id"]).withColumn("was_held", F.lit(True))
+    held = [store.fetch("held_links", arrivals.select("subject_id").toDF(end)) for end in ("source_id", "target_id")]
+    affected = union_all(held).withColumn("was_held", F.lit(True))
     new = parse_links(records).dropna(subset=["source_id", "target_id"]).withColumn("was_held", F.lit(False))
     links = materialize(union_all([affected, new]).groupBy(*_LINK).agg(F.bool_or("was_held").alias("was_held")))
 
-    stored = subjects(store).withColumn("available_at", F.expr(_FROM_THE_OUTSET))
-    available = having_key(union_all([stored, store["subject_arrivals"], arrivals]), _by_end(links), ["subject_id"])
+    ends = end_ids(links)
+    stored = subjects(store, near=ends).withColumn("available_at", F.expr(_FROM_THE_OUTSET))
+    available = having_key(union_all([stored, draft.near("subject_arrivals", ends)]), ends, ["subject_id"])
     judged = _with_release_time(links, available).where(f"was_held OR {_HAD_TO_WAIT}")
-    draft.write(patch={"held_links": judged.select(*_LINK, "released_at")})
-
-
-def _by_end(links: DataFrame) -> DataFrame:
-    return links.withColumn("subject_id", F.explode(F.array("source_id", "target_id")))
+    draft.write(upsert={"held_links": materialize(judged.select(*_LINK, "released_at"))})
+    draft.add_indexes("held_links_by_target")
 
 
 def _with_release_time(links: DataFrame, available: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from watchmill.feed.records import accepted
 from watchmill.feed.subjects import check_subjects
 from watchmill.operators.frames import spread, union_all
-from watchmill.operators.joins import having_key
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import FEED_ORDER, SUBJECT
+from watchmill.sources.scratch import materialize
 from watchmill.sources.store import Draft, Store
-from watchmill.streaming.runner import publish_batches
+from watchmill.streaming.runner import not_seen, publish_batches
 from watchmill.views import facts
 
 
@@ -27,14 +27,14 @@ def start_sanction_watch(records: DataFrame, store: Store, every: str | None = N
 
 def _write_batch(draft: Draft, records: DataFrame) -> None:
     store = draft.store
-    earlier = store["delivered_sanctions"]
     landed = accepted(check_subjects(spread(records), store["code_lists"], ["sanctions"]))
-    landed = landed.select(*SUBJECT, *FEED_ORDER, F.array_distinct("sanctions.reference_code").alias("codes"))
-    draft.write(append={"delivered_sanctions": landed.join(earlier, FEED_ORDER, "left_anti")})
-    new = draft.written["delivered_sanctions"]
-    history = having_key(earlier, new, SUBJECT).unionByName(new)
-    # A further record can only add to a subject's events, so a patch never has to take away all of them.
-    draft.write(patch={"sanction_changes": sanction_changes(history, facts(store, "sanction"))})
+    codes = F.array_distinct("sanctions.reference_code").alias("codes")
+    landed = materialize(landed.select(*SUBJECT, *FEED_ORDER, codes))
+    new = materialize(not_seen(landed, store, "delivered_sanctions", [*SUBJECT, *FEED_ORDER]))
+    history = store.fetch("delivered_sanctions", new.select(*SUBJECT)).unionByName(new)
+    events = materialize(sanction_changes(history, facts(store, "sanction", near=new)))
+    # A further record can only add to a subject's events, so an upsert never has to take away all of them.
+    draft.write(append={"delivered_sanctions": new}, upsert={"sanction_changes": events})
 
 
 def sanction_changes(history: DataFrame, stored: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def _write_batch(draft: Draft, records: DataFrame) -> None:
     measures = {"is_sound": is_sound(raw), "xml_bytes": F.octet_length(raw)}
     rows = spread(records).withColumns({"received_day": F.col("received_at").cast("date"), **measures})
     landed = materialize(rows.groupBy(*FEED_ORDER, *_GROUP, *measures).count(), store.spark)
-    draft.write(append={"measured_records": not_seen(landed.drop("count"), store["measured_records"], FEED_ORDER)})
+    draft.write(append={"measured_records": not_seen(landed.drop("count"), store, "measured_records", FEED_ORDER)})
 
     # Every row counts as a repeat, and every new record takes one of them back.
     repeats = landed.selectExpr(*_GROUP, "count AS repeat_count")

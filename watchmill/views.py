@@ -22,15 +22,30 @@ OWNED_BY = 20
 ADDRESS = ["country_code", "city", "address_line"]
 
 
-def roots(tables: Tables) -> DataFrame:
-    """Every stored person and entity by type and id. A column of one type is null for the other."""
-    rows = {kind: tables[table].withColumnRenamed(key, "subject_id") for kind, (table, key) in ROOTS.items()}
+def roots(tables: Tables, near: DataFrame | None = None) -> DataFrame:
+    """Every stored person and entity by type and id. A column of one type is null for the other.
+
+    Given rows with a ``subject_id``, and perhaps a ``subject_type``, only what lies ``near`` those is read.
+    """
+
+    def own_rows(kind: str, table: str, key: str) -> DataFrame:
+        if near is None:
+            return tables[table]
+        wanted = of_type(near, kind) if "subject_type" in near.columns else near
+        return tables.near(table, wanted.select(F.col("subject_id").alias(key)).dropna())
+
+    rows = {kind: own_rows(kind, *root).withColumnRenamed(root[1], "subject_id") for kind, root in ROOTS.items()}
     return union_labelled("subject_type", rows)
 
 
-def subjects(tables: Tables) -> DataFrame:
-    """Type and id of every stored person and entity."""
-    return roots(tables).select(*SUBJECT)
+def subjects(tables: Tables, near: DataFrame | None = None) -> DataFrame:
+    """Type and id of every stored person and entity. ``near`` works as in ``roots``."""
+    return roots(tables, near).select(*SUBJECT)
+
+
+def roots_of(tables: Tables, asked: DataFrame) -> DataFrame:
+    """The ``roots`` of the stored subjects among ``asked``, each once."""
+    return having_key(roots(tables, near=asked), asked, SUBJECT)
 
 
 def subjects_by_id(tables: Tables, person_ids: Sequence[int] = (), entity_ids: Sequence[int] = ()) -> DataFrame:
@@ -63,10 +78,11 @@ def as_end(rows: DataFrame, end: str) -> DataFrame:
     return rows.withColumnsRenamed({"subject_type": f"{end}_type", "subject_id": f"{end}_id"})
 
 
-def facts(tables: Tables, kind: str) -> DataFrame:
-    """The facts of one kind, with its fields as plain columns."""
+def facts(tables: Tables, kind: str, near: DataFrame | None = None) -> DataFrame:
+    """The facts of one kind, with its fields as plain columns. ``near`` works as in ``roots``."""
     fields = "info_source_id" if kind == "source" else f"{kind}_fact.*"
-    return tables["subject_facts"].where(F.col("fact_kind") == kind).select("fact_id", *SUBJECT, fields)
+    rows = tables["subject_facts"] if near is None else tables.near("subject_facts", near.select("subject_id"))
+    return rows.where(F.col("fact_kind") == kind).select("fact_id", *SUBJECT, fields)
 
 
 def fact_field(field: str, *kinds: str) -> Column:
