@@ -82,6 +82,12 @@ def test_the_training_sample_is_bounded(spark, monkeypatch):
     assert fit_quality_model(docs, labels, max_rows=25) == (25, len(quality.FEATURES))
 
 
+def test_labels_without_a_document_take_no_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_additive_model", lambda rows, labels: len(rows))
+    docs = frame(spark, numbered([prose(n, 9) for n in range(40)]))
+    assert fit_quality_model(docs, spark.range(100_000).selectExpr("id AS doc_id", "1 AS quality"), max_rows=50) == 40
+
+
 def test_without_usable_labels_everything_scores_one_half_and_stays(spark):
     docs = frame(spark, numbered([None, "", "text"]))
     labels = spark.createDataFrame([(0, None), (None, 0), (404, 0)], "doc_id bigint, quality int")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.llm.additive_model import AdditiveModel, fit_additive_model
+from watchmill.llm.corpus import usable_labels
 from watchmill.llm.texts import map_texts, segments
 
 _BYTE_CLASSES = {
@@ -55,13 +56,11 @@ def fit_quality_model(
     """Learn which texts have label 1 rather than 0, from at most ``max_rows`` labels chosen by a hash of their id.
 
     Executors compute the ``FEATURES`` of those documents, and the tables are fitted to that bounded
-    matrix. Null labels and labels without a document are passed over, and repeated rows count once.
-    Without any label, every text scores one half.
+    matrix. Null labels and labels without a document take no place in it, and repeated rows count once.
+    Without any label, as on an empty table, every text scores one half.
     """
-    usable = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    usable = usable.where("doc_id IS NOT NULL AND label IN (0, 1)").distinct()
     order = [F.xxhash64("doc_id"), "doc_id", "label"]
-    sample = F.broadcast(usable.orderBy(*order).limit(max_rows))
+    sample = F.broadcast(usable_labels(labels, label_col, docs, id_col).orderBy(*order).limit(max_rows))
 
     examples = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(sample, "doc_id")
     features = map_texts("text", lambda texts: pa.array(text_features(texts).tolist()), "array<double>")
@@ -78,7 +77,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For each row, whatever its id and however often it repeats, ``doc_id`` and its ``quality_score`` as ``score``."""
+    """For each row, if any, whatever its id and however often it repeats: ``doc_id`` and its ``score``."""
     return docs.select(F.col(id_col).alias("doc_id"), quality_score(text_col, model).alias("score"))
 
 
