@@ -8,9 +8,11 @@ import duckdb
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, numbered
+from tests.metering import metered
 from tests.support import assert_rows
 from watchmill.llm import exact_dedup, queries
 from watchmill.llm.exact_dedup import drop_exact_copies, exact_groups
+from watchmill.sources.scratch import materialize
 
 
 def expected_groups(docs: list[dict]) -> list[tuple]:
@@ -45,6 +47,16 @@ def test_a_text_that_most_rows_share_and_long_texts_that_differ_at_the_end(spark
     assert_rows(drop_exact_copies(frame(spark, docs)).select("doc_id"), [(0,), (1,), (3,)])
 
 
+def test_the_bytes_written_for_long_copies_are_a_few_times_their_length(spark):
+    size = 16 << 20
+    text = F.expr(f"array_join(transform(sequence(1, {size // 64}), n -> sha2(string(n + id div 2), 256)), '')")
+    with metered(spark) as once:
+        docs = materialize(spark.range(2).select(F.col("id").alias("doc_id"), text.alias("text")))
+    with metered(spark) as meter:
+        assert_rows(exact_groups(docs, F.col("text")), [(0, 0, 2, True), (1, 0, 2, False)])
+    assert meter.bytes_written < 6 * once.bytes_written
+
+
 def test_repeated_rows_shared_ids_and_null_ids(spark):
     rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c")]
     docs = frame(spark, [dict(doc_id=doc_id, text=text) for doc_id, text in rows])

@@ -14,7 +14,8 @@ from watchmill.sources.scratch import materialize
 # Texts that have agreed so far mostly go on agreeing, so each digit is wider than the last.
 _FIRST_DIGIT_BYTES = 32
 _DIGIT_GROWTH = 64
-_WIDEST_DIGIT_BYTES = 1 << 20
+# Spark holds no longer text, so five levels reach the end of any.
+_WIDEST_DIGIT_BYTES = 2**31 - 2
 
 
 def collapse_white_space(text: Column | str) -> Column:
@@ -35,7 +36,8 @@ def exact_groups(docs: DataFrame, content: Column, id_col: str = "doc_id", carry
     bucket is counted by aggregation and its rows are joined to the count, so none meets in one task.
 
     Null content equals empty content. Repeated rows each count and each get a row. A null id is
-    kept only where the group has no other. An empty table gives no rows.
+    kept only where the group has no other. An empty table gives no rows. A very long text takes memory
+    in proportion, and is written at most six times if it has a copy.
     """
 
     def whole_texts(rows: DataFrame) -> DataFrame:
