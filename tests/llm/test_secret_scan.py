@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import frame, numbered, write_corpus
 from tests.support import assert_rows, rows_of
 from watchmill.llm import queries
-from watchmill.llm.secret_scan import ALLOW_LIST, peak_entropy, scan_secrets
+from watchmill.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, scan_secrets
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -113,6 +113,29 @@ def test_the_allow_list_passes_harmless_strings_but_never_a_pattern(spark):
     assert len(scan_secrets(docs, allow_list=[]).where("doc_id = 0").first().secrets) >= 4
 
 
+def test_a_harmless_folder_does_not_hide_the_key_beside_it(spark):
+    key = "Zq81LmX0pWc7Vb3NtY6rKd9Hs"
+    paths = [f"api/v1/{key}", f"api/samples/{key}", f"{key}/Example", f"12345678/{key}", f"api/samples/{key}EXAMPLE"]
+    found = scan_secrets(frame(spark, numbered(paths))).select("doc_id", F.size("secrets"))
+    assert_rows(found, enumerate([1, 1, 1, 1, 0]))
+
+
+def test_added_spans_equal_those_of_trying_every_window(spark):
+    def looks_random(candidate: str) -> bool:
+        return any(
+            round(-sum(count / window * math.log2(count / window) for count in Counter(part).values()), 6) >= min_bits
+            for characters, window, min_bits in CHARACTER_CLASSES
+            for part in re.findall(f"(?=([{characters}]{{{window}}}))", candidate)
+        )
+
+    rng, signs = random.Random(4), string.ascii_letters + string.digits + "+/_-= é"
+    texts = ["".join(rng.choices(rng.sample(signs, rng.randint(5, 30)), k=150)) for _ in range(150)]
+    candidates = [re.finditer("[0-9A-Za-z+/_-]{20,}={0,2}", text) for text in texts]
+    expected = [(n, *match.span()) for n, own in enumerate(candidates) for match in own if looks_random(match[0])]
+    found = scan_secrets(frame(spark, numbered(texts)), allow_list=[]).select("doc_id", F.inline("secrets"))
+    assert_rows(found.where("kind = 'entropy'").select("doc_id", "start", "end"), expected)
+
+
 def test_overlapping_secrets_are_redacted_as_one(spark):
     texts = {None: None, "plain": "plain", f"𠀋 token={'9f' * 14} and {'0a' * 12}": "𠀋 <assign> and <hex>"}
     found = scan_secrets(frame(spark, numbered(list(texts))))

@@ -60,6 +60,7 @@ PATTERNS = {"assign": _ASSIGNMENT, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9
 ENTROPY = "entropy"
 
 _CANDIDATE_CHARACTERS = "0-9A-Za-z+/_-"
+_PLAIN_FOLDER = r"(?<![^/])(?![^/]{20})(?:[A-Za-z][a-z]++|[A-Z]{2,}+|[0-9_-]++)++(?:/|$)"
 _ASCII_CODES = 128
 
 
@@ -79,7 +80,8 @@ def scan_secrets(
     sequences, UUIDs, integrity hashes, paths and identifiers.
 
     Each row is scanned alone, with no shuffle, so null ids and repeated rows come out as they went
-    in. Null and empty texts have no secrets. An empty table gives no rows.
+    in. Null and empty texts have no secrets, and a very long one takes time and memory in proportion.
+    An empty table gives no rows.
     """
     text = or_empty("text")
     by_kind = [*(_pattern_matches(text, kind) for kind in PATTERNS), _random_strings(text, classes, allow_list)]
@@ -150,12 +152,19 @@ def _random_strings(text: Column, classes: Sequence[CharacterClass], allow_list:
     shortest = min(alphabet.window for alphabet in classes)
     candidates = find_all(text, f"[{_CANDIDATE_CHARACTERS}]{{{shortest},}}={{0,2}}")
     passed = [*allow_list, f"^(?:{PATTERNS['access']}|{PATTERNS['hex']})$"]
-    suspects = F.filter(candidates, lambda match: ~any_of(match.value.rlike(pattern) for pattern in passed))
+
+    def unless_allowed(stretch: Column) -> Column:
+        return F.when(~any_of(stretch.rlike(pattern) for pattern in passed), stretch)
+
+    def bits(stretch: Column) -> Column:
+        return F.array_max(F.array(*[_bits_if_random(stretch, each) for each in classes]))
 
     def with_bits(match: Column) -> Column:
-        return _secret(match, ENTROPY, F.array_max(F.array(*[_bits_if_random(match.value, each) for each in classes])))
+        # A harmless folder of a path says nothing of the rest, so the allow-list must pass that as well.
+        rest = let(F.regexp_replace(match.value, _PLAIN_FOLDER, ""), unless_allowed)
+        return _secret(match, ENTROPY, let(F.coalesce(unless_allowed(match.value), rest), bits))
 
-    return F.filter(F.transform(suspects, with_bits), lambda span: span.bits.isNotNull())
+    return F.filter(F.transform(candidates, with_bits), lambda span: span.bits.isNotNull())
 
 
 def _bits_if_random(candidate: Column, alphabet: CharacterClass) -> Column:
