@@ -22,15 +22,30 @@ CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "we
 _LICENSING = r"(?:licens|lizenz)"
 _SENTENCE_END = r"(?<=[.?])(?<!\b[vV]\.)\s+|\n\W*\n"
 
-# What introduces the name of a licence in English and French, in Spanish and in German, unless it is denied.
-# Looking at the first letter spares most words the slow search for a denial.
+# So many ordinary sentences in a row part two notices, and no rule reaches across them.
+_GAP_SENTENCES = 3
+
+# What introduces the name of a licence in English and French, in Spanish and in German.
 _UNDER = (
-    r"(?=[usgl])(?<!not licensed |not released |not |pas sous |pas sous la )"
     r"(?:under|subject to|governed by|license(?: identifier)?)(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
-_BAJO = r"(?=b)(?<!no está |no se distribuye )bajo(?: los términos de)?(?: la| una)? licensia "
-_UNTER = r"(?<!nicht )unter(?: den bedingungen)?(?: der| einer)?(?: lizenz)? "
-_GRANT = rf"(?:{_UNDER}|{_BAJO}|{_UNTER})"
+_BAJO = r"bajo(?: los términos de)?(?: la| una)? licensia "
+_UNTER = r"unter(?: den bedingungen)?(?: der| einer)?(?: lizenz)? "
+_GRANT = rf"(?:{_UNDER}|{_BAJO}|{_UNTER})(?:(?:either|both)(?: of)?(?: the)? )?"
+# How the names of the known licences begin.
+_FAMILY = (
+    r"(?:gnu|affero|lesser|general public|[al]?gpl(?:v\d)?|gfdl|mozilla|mpl|eclipse|epl|european union|eupl|"
+    r"open data\w*|odbl|apache|boost|bsl|mit|isc|(?:\d clause |new |simplified )?bsd|cc0?|creative commons|"
+    r"version \d(?:\.\d)? of)\b"
+)
+# One name of a list, up to where the next begins. Commas are gone by then, so some names need no word between.
+_LISTED = (
+    rf"(?:{_GRANT}(?={_FAMILY})|\G(?!^))(?:\S++ ){{1,8}}?"
+    rf"(?:(?:(?:and|n?or|und|oder|et|ou|y|o) )++(?:the |an? )?|"
+    rf"(?<=mit |isc |gpl |\d |only |later |d \d clause ))(?={_FAMILY})"
+)
+_IN_SAME_CLAUSE = r"(?: (?!(?:and|but|except|only|unless|other|is|are|it|aber|sondern|nur|mais|sino|pero)\b)\S++)"
+_DENIAL = rf"(?:not|never|no longer|neither|nor|cannot|\w+n t|nicht|pas|no (?:está|es|se)){_IN_SAME_CLAUSE}{{0,6}}?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:versi[oó]n |v ?)?"
 
 # The terms of Creative Commons: abbreviated, then in English, German, French and Spanish.
@@ -41,25 +56,36 @@ _SA = r"(?:sa|share ?alike|weitergabe unter gleichen bedingungen|partage dans le
 _CC_VERSIONS = {"4.0": "CC_4", "3.0": "CC_3", "2.5": "CC_2_5", "2.0": "CC_2"}
 _GPL = r"(?:gnu )?(?:general public license|gpl)"
 _LGPL = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
+_AGPL = r"(?:gnu )?(?:affero general public license|agpl)"
+
+
+def _gnu(title: str, version: str, granted: str) -> str:
+    """A GNU licence as it is granted, as it is named with the version first, and as its full text begins."""
+    return rf"{_GRANT}{granted}|version {version} of the gnu {title}|gnu {title} version {version} (?:\d+ )?\w+ \d{{4}}"
+
 
 # The wording of known licence sentences after normalisation. The first pattern that covers some words claims them.
 SENTENCES = {
-    "AGPL_3": rf"{_GRANT}(?:gnu )?(?:affero general public license|agpl)(?:{_VERSION}3(?:\.0)?)?",
-    "LGPL_3": rf"{_GRANT}{_LGPL}{_VERSION}3(?:\.0)?",
-    "LGPL_2_1": rf"{_GRANT}{_LGPL}{_VERSION}2\.1",
+    "DENIED": rf"{_DENIAL} {_GRANT}{_FAMILY}(?:{_IN_SAME_CLAUSE}{{0,6}}? license {_FAMILY})*+",
+    "AGPL_3": _gnu("affero general public license", "3", rf"{_AGPL}(?:{_VERSION}3(?:\.0)?)?"),
+    "LGPL_3": _gnu("lesser general public license", "3", rf"{_LGPL}{_VERSION}3(?:\.0)?"),
+    "LGPL_2_1": _gnu("lesser general public license", r"2\.1", rf"{_LGPL}{_VERSION}2\.1"),
     "LGPL": rf"{_GRANT}{_LGPL}",
-    "GPL_3": rf"{_GRANT}{_GPL}{_VERSION}3(?:\.0)?",
-    "GPL_2": rf"{_GRANT}{_GPL}{_VERSION}2(?:\.0)?",
+    "GPL_3": _gnu("general public license", "3", rf"{_GPL}{_VERSION}3(?:\.0)?"),
+    "GPL_2": _gnu("general public license", "2", rf"{_GPL}{_VERSION}2(?:\.0)?"),
     "GPL": rf"{_GRANT}{_GPL}",
     "MPL_2": rf"{_GRANT}(?:mozilla public license|mpl){_VERSION}2(?:\.0)?",
     "EPL_2": rf"{_GRANT}(?:eclipse public license|epl){_VERSION}2(?:\.0)?",
     "EUPL_1_2": rf"{_GRANT}(?:european union public license(?: eupl)?|eupl){_VERSION}1\.2",
     "GFDL": rf"{_GRANT}(?:gnu free documentation license|gnu fdl|gfdl)",
     "ODBL": rf"{_GRANT}(?:(?:open data commons )?open database license|odbl)",
-    "APACHE_2": rf"{_GRANT}apache(?: license| lizenz)?{_VERSION}2(?:\.0)?",
+    "APACHE_2": rf"{_GRANT}apache(?: license| lizenz)?{_VERSION}2(?:\.0)?|apache license version 2\.0 january 2004",
     "BOOST": rf"{_GRANT}(?:boost software license|bsl 1\.0)",
-    # In German, "mit" alone is a preposition.
-    "MIT_NAME": rf"(?:{_UNDER}|{_BAJO})mit|{_UNTER}mit lizenz",
+    # MIT is also a university and, in German, a preposition, so it takes a word of licensing before or after it.
+    "MIT_NAME": (
+        rf"{_GRANT}mit(?=(?: and| or| the| style)* (?:{_LICENSING}|<))|"
+        rf"(?:(?:licensed|released|distributed|available|published|provided|shared) |(?=license|bajo)){_GRANT}mit"
+    ),
     "ISC_NAME": rf"{_GRANT}isc",
     "BSD_3_NAME": rf"{_GRANT}(?:bsd 3 clause|3 clause bsd|new bsd)",
     "BSD_2_NAME": rf"{_GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
@@ -160,14 +186,18 @@ def scan_licenses(
     Licences carry their SPDX names, where they have one, and are listed once, in the order of the
     text. ``sentence_ids`` is the evidence. A sentence that speaks of licensing in unknown words is
     ``UNKNOWN`` there; it does not interrupt a rule. Without a licence the category is ``unknown`` if
-    there is such evidence, else ``none``. "All rights reserved" right before a grant is part of it.
+    there is such evidence, else ``none``. "All rights reserved" right before a grant is part of it, but
+    no rule reaches across three ordinary sentences. A denied grant gives no licence. Of a list or an SPDX
+    expression all licences count, even if they are offered as a choice.
 
     Each row is scanned alone, with no shuffle, so null ids and repeated rows come out as they went
-    in. Null and empty texts have no licence. An empty table gives no rows.
+    in. Null and empty texts have no licence, and a very long one takes time and memory in proportion.
+    An empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), or_empty(text_col).alias("text"))
-    found = with_costly_columns(texts, sentence_ids(F.col("text"), sentences).alias("sentence_ids"))
-    found = with_costly_columns(found, _apply_rules(F.col("sentence_ids"), rules).alias("licenses"))
+    found = with_costly_columns(texts, _trail(F.col("text"), sentences).alias("trail"))
+    ids = F.regexp_extract_all("trail", F.lit(r"<(\w+)>"), 1).alias("sentence_ids")
+    found = with_costly_columns(found, ids, _apply_rules(F.col("trail"), rules).alias("licenses"))
 
     members = {name: [rule.license for rule in rules if rule.category == name] for name in CATEGORIES}
     stated = {name: F.arrays_overlap("licenses", F.lit(licenses)) for name, licenses in members.items() if licenses}
@@ -175,31 +205,33 @@ def scan_licenses(
     return found.select("doc_id", "licenses", category.alias("category"), "sentence_ids")
 
 
-def sentence_ids(text: Column, sentences: Mapping[str, str] = SENTENCES) -> Column:
-    """The identifiers of the text's known licence sentences, in order.
+def _trail(text: Column, sentences: Mapping[str, str]) -> Column:
+    """The text as ``<identifier>`` for each known licence sentence and a dot for each ordinary one.
 
     Headers often lack full stops, so what is split off as one sentence may hold several.
     """
 
     def identified(sentence: Column) -> Column:
-        marked = sentence
+        marked = F.regexp_replace(sentence, _LISTED, "$0license ")
         for name, wording in sentences.items():
             marked = F.regexp_replace(marked, rf"\b(?:{wording})\b", f"<{name}>")
         marked = F.regexp_replace(marked, rf"^(?=[^<]*+$).*?\b{_LICENSING}.*", f"<{UNKNOWN}>")
-        return F.regexp_extract_all(marked, F.lit(r"<(\w+)>"), 1)
+        return F.regexp_replace(F.regexp_replace(marked, r"(?:^|(?<=>))[^<]++", ""), "^$", ".")
 
-    parts = F.transform(F.split(text, _SENTENCE_END), normalized)
-    return F.flatten(F.transform(F.filter(parts, lambda part: _may_be_evidence(part, sentences)), identified))
+    spelt_out = F.regexp_replace(text, r"\+(?<=(?i:gpl[ v-]{0,2})\d(?:\.\d)?\+)", " or later")
+    parts = F.transform(F.split(spelt_out, _SENTENCE_END), normalized)
+    marks = F.transform(parts, lambda part: F.when(_may_be_evidence(part, sentences), identified(part)).otherwise("."))
+    return F.array_join(marks, "")
 
 
 def _may_be_evidence(sentence: Column, sentences: Mapping[str, str]) -> Column:
     """True for every normalised sentence that gets an identifier, since it is made of the wordings themselves.
 
-    The built-in wordings share one search, in which the grant stands for all that begin with it.
-    Others are searched one by one, because joining them would renumber their groups.
+    The built-in wordings share one search, in which a grant or a word for licence stands for all
+    that have a grant. Others are searched one by one, because joining them would renumber their groups.
     """
     built_in = [wording for wording in sentences.values() if wording in SENTENCES.values()]
-    openings = dict.fromkeys(_GRANT if wording.startswith(_GRANT) else wording for wording in built_in)
+    openings = dict.fromkeys(_GRANT if _GRANT in wording else wording for wording in built_in)
     others = [wording for wording in sentences.values() if wording not in built_in]
     return any_of(sentence.rlike(rf"\b(?:{wording})") for wording in ["|".join([_LICENSING, *openings]), *others])
 
@@ -210,11 +242,10 @@ def normalized(sentence: Column) -> Column:
     return F.regexp_replace(plain, "licenc", "licens")
 
 
-def _apply_rules(ids: Column, rules: Sequence[Rule]) -> Column:
-    marked = F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">"))
-    marked = F.replace(marked, F.lit(f"<{UNKNOWN}>"))
+def _apply_rules(trail: Column, rules: Sequence[Rule]) -> Column:
+    marked = F.regexp_replace(F.regexp_replace(trail, rf"\.{{{_GAP_SENTENCES},}}", " "), rf"\.|<{UNKNOWN}>", "")
     for rule in rules:
         steps = re.sub(r"(\w+)(\??) *", r"(?:<\1>)\2", f"RIGHTS_RESERVED? {rule.sentences}")
         marked = F.regexp_replace(marked, steps, f"[{rule.license}]")
     licenses = F.array_distinct(F.regexp_extract_all(marked, F.lit(r"\[(.+?)]"), 1))
-    return F.when(F.size(ids) > 0, licenses).otherwise(F.array())
+    return F.when(trail.contains("<"), licenses).otherwise(F.array())
