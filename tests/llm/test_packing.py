@@ -137,6 +137,25 @@ def test_at_most_one_bin_more_than_best_fit_decreasing(draw):
     assert bins_of(Counter(lengths), 4096) <= best_fit_decreasing(lengths, 4096) + 1
 
 
+def test_the_program_saves_bins_that_a_greedy_fit_cannot():
+    rng = random.Random(3)
+    lengths = [rng.randint(801, 2100) for _ in range(20_000)]
+    assert bins_of(Counter(lengths), 4096) < 1.02 * sum(lengths) / 4096 < 0.97 * best_fit_decreasing(lengths, 4096)
+
+
+def test_small_cases_take_at_most_one_bin_more_than_the_optimum():
+    def fewest_bins(lengths: list[int], loads: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(loads)
+        placings = [(*loads[:at], load + lengths[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))]
+        return min(fewest_bins(lengths[1:], placing) for placing in placings if max(placing) <= 30)
+
+    rng = random.Random(4)
+    cases = [[rng.randint(5, 22) for _ in range(8)] for _ in range(40)]
+    excess = [bins_of(Counter(lengths), 30) - fewest_bins(lengths) for lengths in cases]
+    assert set(excess) <= {0, 1} and sum(excess) <= 2
+
+
 def test_the_plan_stays_small_for_billions_of_items():
     histogram = {length: 10**9 // length + length for length in range(1, 513)}
     assert len(plan_bins(histogram, 512)) < 3000
