@@ -55,8 +55,8 @@ def test_conflicting_rows_are_skipped(table):
     assert_rows(kept.select("text"), [("first",), ("a",), ("b",)])
 
 
-def test_new_ids_follow_the_stored_ones_without_gaps(table, skewed):
-    ids = [row.place for row in with_new_ids(skewed, "place", table((1, 70, None))).collect()]
+def test_new_ids_follow_the_stored_ones_without_gaps(skewed):
+    ids = [row.place for row in with_new_ids(skewed, "place", after=70).collect()]
     assert sorted(ids) == list(range(71, 20_071))
 
 

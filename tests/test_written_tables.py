@@ -58,7 +58,7 @@ def test_a_purge_leaves_no_orphan_among_the_reviewed_notes(spark, odd_dir, tmp_p
     reviewed = rows_of(table_loads.load_association_details(spark, odd_dir, store_dir=root))
     good = [note for note in reviewed if not note.reject_reason]
     assert_rows(Store(spark, root)["checked_details"].select("detail_id", "start_date", "notes"), good)
-    assert Store(spark, root)["rejected_details"].count() == len(reviewed) - len(good)
+    assert Store(spark, root)["flagged_details"].count() == len(reviewed) - len(good)
 
     store_loads.cascade_delete_subjects(spark, root, store_dir=root)
     store = Store(spark, root)
