@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, numbered, write_corpus
 from tests.support import assert_rows, rows_of
@@ -67,6 +68,68 @@ def test_the_model_adds_what_patterns_alone_cannot_decide(spark):
     assert_rows(found.select("doc_id", "redacted"), enumerate([*texts.values(), *harmless]))
 
 
+def planted_names(seed: int, syllables: str) -> tuple[list[str], set[tuple]]:
+    """Texts with names that no gazetteer holds and with other capitalised phrases, and where the names lie."""
+    rng, parts = random.Random(seed), syllables.split()
+    words = "golden brown valued customer green tea annual report white paper open house late summer".split()
+    of_names = ["Dear {}, welcome", "Contact {} today", "so {} said no", "we met {} there", "ask Dr. {} first"]
+    of_phrases = ["Dear {}, welcome", "read the {} first", "our {} is here"]
+    of_both = ["then {} came up", "- {} -", "a note about {}"]
+
+    def name_word() -> str:
+        return rng.choice([""] * 8 + ["O'", "Mc"]) + "".join(rng.choices(parts, k=3)).title()
+
+    texts, spans = [], set()
+    for doc_id in range(600):
+        is_name = doc_id % 2 == 0
+        value = f"{name_word()} {name_word()}" if is_name else " ".join(rng.sample(words, 2)).title()
+        setting = rng.choice((of_names if is_name else of_phrases) + of_both)
+        value = value.split()[1] if "Dr." in setting else value
+        texts.append(" ".join([setting.format(value), *rng.choices(words, k=6)]))
+        if is_name:
+            spans.add((doc_id, setting.index("{"), setting.index("{") + len(value)))
+    return texts, spans
+
+
+def test_names_outside_the_gazetteers_are_found_only_after_a_fit(spark):
+    (training, _), (texts, planted) = planted_names(1, "ta ri mo sen vul"), planted_names(2, "ka dor pli an zu")
+
+    def precision_and_recall(learnt_from: list[str]) -> tuple[float, float]:
+        model = fit_span_classifier(frame(spark, numbered(learnt_from)))
+        spans = find_personal_data(frame(spark, numbered(texts)), model).select("doc_id", F.inline("spans"))
+        found = {(span.doc_id, span.start, span.end) for span in spans.collect()}
+        return len(found & planted) / len(found), len(found & planted) / len(planted)
+
+    fitted, unfitted = precision_and_recall(training), precision_and_recall([])
+    assert min(fitted) >= 0.95 and max(unfitted) < 0.8
+
+
+def test_the_fit_is_a_resting_point_of_plain_expectation_maximisation():
+    rng = np.random.default_rng(2)
+    truth = rng.choice([-1, 1], (300, 1))
+    votes = truth * rng.choice([1, 1, 1, 1, -1, 0, 0], (300, 4))
+    traits = (rng.random((300, 2)) < 0.5 + 0.3 * truth * [1, -1]).astype(float)
+    patterns, counts = np.unique(np.hstack([votes, traits]), axis=0, return_counts=True)
+    model = fit_vote_model(patterns[:, :4], patterns[:, 4:], counts)
+
+    reliabilities, weights = [0.85] * 4, np.zeros(2)
+    for _ in range(150):
+        right, cast, slope = [17.0] * 4, [20] * 4, -0.25 * (traits.sum(axis=0) + 16) * weights
+        for own_votes, own_traits in zip(votes.tolist(), traits):
+            prior = 1 / (1 + np.exp(-own_traits @ weights))
+            chances = {1: prior, -1: 1 - prior}
+            given = [(labeler, vote) for labeler, vote in enumerate(own_votes) if vote]
+            for labeler, vote in given:
+                chances[vote] *= reliabilities[labeler]
+                chances[-vote] *= 1 - reliabilities[labeler]
+            for labeler, vote in given:
+                right[labeler] += chances[vote] / sum(chances.values())
+                cast[labeler] += 1
+            slope += (chances[1] / sum(chances.values()) - prior) * own_traits
+        reliabilities, weights = np.divide(right, cast).tolist(), weights + slope / 150
+    assert [*model.reliabilities, *model.trait_weights] == pytest.approx([*reliabilities, *weights], abs=1e-4)
+
+
 def test_reliabilities_and_a_classifier_are_learnt_without_labels():
     rng, reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.6, 0.55])
     truth = rng.choice([-1, 1], (20_000, 1))

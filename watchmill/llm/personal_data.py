@@ -1,7 +1,10 @@
 """Finding personal data by weak supervision: patterns propose spans, labelers vote, and a learnt model decides."""
 
+import json
 import operator
+import zlib
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,25 +22,47 @@ CERTAIN_KINDS = [finder.kind for finder in FINDERS if finder.is_certain]
 
 _CONTEXT_CHARACTERS = 40
 _VOTES = np.array([labeler.vote for labeler in LABELERS])
+_LONGEST_WORD_BYTES = 30
 
 
-def fit_span_classifier(docs: DataFrame, text_col: str = "text") -> VoteModel:
+class SpanClassifier(NamedTuple):
+    """The weights of votes and traits, and the corpus's ``everyday_words``, on which some of those rest."""
+
+    votes: VoteModel
+    everyday_words: list[str]
+
+
+def everyday_words(texts: DataFrame, max_words: int) -> list[str]:
+    """The commonest words that stand between spaces in lower case at least as often as in any other."""
+    words = texts.select(F.explode(F.split("text", " ")).alias("word"))
+    counted = words.where(F.octet_length("word") <= _LONGEST_WORD_BYTES).groupBy("word").count()
+    plain = F.sum(F.when(F.col("word").rlike(r"^\p{Ll}+\z"), F.col("count"))).alias("plain")
+    folded = counted.groupBy(F.lower("word").alias("word")).agg(plain, F.sum("count").alias("count"))
+    return [row.word for row in folded.where("2 * plain >= count").orderBy(F.desc("plain"), "word").take(max_words)]
+
+
+def fit_span_classifier(docs: DataFrame, text_col: str = "text", max_words: int = 20_000) -> SpanClassifier:
     """Learn the reliability of each of the ``LABELERS``, and a classifier, from all candidates in all texts.
 
     No label is needed. Candidates with the same finder, votes and traits are alike to the model, so
     Spark counts them and the fit sees one row for each such combination, whatever the corpus's size.
+    The classifier so learns to accept, without any vote, what resembles the candidates that win votes.
+    All words are counted, and ``max_words`` of them are kept as everyday ones, which speak against a name.
     Without candidates, all labelers keep their prior reliability.
     """
-    candidates = docs.select(F.col(text_col).alias("text")).select(F.inline(_candidates()))
+    texts = docs.select(F.col(text_col).alias("text"))
+    everyday = everyday_words(texts, max_words)
+    candidates = texts.select(F.inline(_candidates(everyday)))
     table = candidates.groupBy("finder", "signals").count().toArrow()
     signals = table["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS) + len(TRAITS))
     fired, traits = np.split(signals, [len(LABELERS)], axis=1)
     finders = np.eye(len(FINDERS))[table["finder"].to_numpy()]
-    return fit_vote_model(fired * _VOTES, np.hstack([traits, finders]), table["count"].to_numpy())
+    votes = fit_vote_model(fired * _VOTES, np.hstack([traits, finders]), table["count"].to_numpy())
+    return SpanClassifier(votes, everyday)
 
 
 def find_personal_data(
-    docs: DataFrame, model: VoteModel, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: SpanClassifier, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """For each row its ``doc_id``, the ``spans`` of personal data in its whole text, and the text ``redacted``.
 
@@ -46,9 +71,10 @@ def find_personal_data(
     ``is_certain``, and are reported exactly if they pass their check. Other candidates need ``threshold``.
 
     Each row is scanned alone, with no shuffle, so null ids and repeated rows come out as they went
-    in. Null and empty texts have no spans. An empty table gives no rows.
+    in. Null and empty texts have no spans, and a very long one takes time and memory in proportion.
+    An empty table gives no rows.
     """
-    scored = F.transform(_candidates(), lambda span: _with_probability(span, model))
+    scored = F.transform(_candidates(model.everyday_words), lambda span: _with_probability(span, model.votes))
     accepted = F.filter(
         scored, lambda span: F.when(span.is_certain, span.passes).otherwise(span.probability >= threshold)
     )
@@ -57,9 +83,30 @@ def find_personal_data(
     return scanned.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))
 
 
+def _candidates(everyday: list[str]) -> Column:
+    """The ``_matches`` with their ``signals``: 1 or 0 for each labeler, and then for each trait."""
+    shelves = [[] for _ in range(len(everyday) // 4 + 1)]
+    for word in everyday:
+        shelves[zlib.crc32(word.encode()) % len(shelves)].append(word)
+    shelved = F.from_json(F.lit(json.dumps(shelves)), "array<array<string>>")
+
+    def is_everyday(word: Column) -> Column:
+        return F.array_contains(shelved[F.crc32(word.cast("binary")) % len(shelves)], word)
+
+    def with_words(span: Column) -> Column:
+        words = F.when(span.kind == "name", F.split(F.lower(span.value), " "))
+        return span.withField("everyday", F.transform(words, is_everyday))
+
+    def with_signals(span: Column) -> Column:
+        tests = [*(labeler.applies for labeler in LABELERS), *TRAITS.values()]
+        return span.withField("signals", F.array(*[is_true(test(span)).cast("int") for test in tests]))
+
+    return F.transform(F.transform(_matches(), with_words), with_signals)
+
+
 @cache
-def _candidates() -> Column:
-    """The matches of all finders in ``text``. ``signals`` holds 1 or 0 for each labeler, and then for each trait."""
+def _matches() -> Column:
+    """The matches of all finders in ``text``."""
     text, signs = or_empty("text"), list(dict.fromkeys(finder.sign for finder in FINDERS))
 
     def matches(number: int, has_sign: Column) -> Column:
@@ -76,15 +123,10 @@ def _candidates() -> Column:
             ),
         )
 
-    def with_signals(span: Column) -> Column:
-        tests = [*(labeler.applies for labeler in LABELERS), *TRAITS.values()]
-        return span.withField("signals", F.array(*[is_true(test(span)).cast("int") for test in tests]))
-
-    found = let(
+    return let(
         F.array(*[text.rlike(sign) for sign in signs]),
         lambda has_sign: F.concat(*[matches(number, has_sign) for number in range(len(FINDERS))]),
     )
-    return F.transform(found, with_signals)
 
 
 def _with_probability(span: Column, model: VoteModel) -> Column:

@@ -34,6 +34,7 @@ MAIL_PROVIDERS = "aol gmail gmx hotmail icloud outlook proton protonmail yahoo".
 
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Señor|Señora"
 _OPENERS = "Dear|Hi|Hello|Contact|Call|Ask|From|To|By|With|The|And|In"
+_NAME_WORD = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?+\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?+"
 _MAIL_NAME = r"[A-Za-z0-9._%+-]"
 _MASKED_DOT = r"(?:\.|\x20?[\[(]dot[\])]\x20?|\x20dot\x20)"
 
@@ -140,7 +141,8 @@ FINDERS = (
     Finder(
         "name",
         rf"(?=\p{{Lu}})(?!(?:{_TITLES}|{_OPENERS})\x20)(?<!\p{{L}})"
-        r"\p{Lu}\p{Ll}++(?:\x20\p{Lu}\.)?(?:\x20\p{Lu}\p{Ll}++)++",
+        rf"(?:{_NAME_WORD}(?:\x20\p{{Lu}}\.)?(?:\x20(?:v[ao]n\x20)?{_NAME_WORD})++|"
+        rf"(?<=[rsfuea]\.?\x20)(?<=\b(?:{_TITLES})\.?\x20){_NAME_WORD})",
         f"{_TITLES}|named?|dear|signed|sincerely|regards|patient",
         sign=r"\p{Lu}",
     ),
@@ -173,7 +175,20 @@ def _of_kind(kind: str, test: Test) -> Test:
     return lambda span: (span.kind == kind) & test(span.value)
 
 
+def _name_after(words: str) -> Test:
+    return lambda span: (span.kind == "name") & span.before.rlike(rf"(?iU)\b(?:{words})\.?\x20\z")
+
+
+def _name_before(words: str) -> Test:
+    return lambda span: (span.kind == "name") & span.after.rlike(rf"(?U)^,?\x20(?:{words})\b")
+
+
+def _opens_like_a_phrase(span: Column) -> Column:
+    return (F.size(span.everyday) == 2) & F.get(span.everyday, 0) & ~_has_given_name(span.value)
+
+
 # A candidate has its ``kind`` and ``value``, the text ``before`` and ``after``, and ``passes``: null without a check.
+# For each word of a name, ``everyday`` tells whether the corpus mostly writes it in lower case.
 LABELERS = (
     Labeler("regex_passes_check", 1, lambda span: span.passes),
     Labeler("regex_fails_check", -1, lambda span: ~span.passes),
@@ -184,6 +199,12 @@ LABELERS = (
     Labeler("gazetteer_place", -1, _of_kind("name", lambda value: _has_word(value, INSTITUTION_WORDS + STREET_WORDS))),
     Labeler("gazetteer_street", 1, _of_kind("address", lambda value: _has_word(value, STREET_WORDS))),
     Labeler("gazetteer_mail_provider", 1, _of_kind("email", lambda value: _has_word(value, MAIL_PROVIDERS))),
+    Labeler("corpus_everyday_words", -1, lambda span: F.array_min(span.everyday)),
+    Labeler("corpus_everyday_opening", -1, _opens_like_a_phrase),
+    Labeler("context_title", 1, _name_after(_TITLES)),
+    Labeler("context_addressed", 1, _name_after("contact(ed)?|ask(ed)?|call(ed)?|met|told|thanks?|written by")),
+    Labeler("context_speaks", 1, _name_before("said|says|wrote|writes|told|asked|who|aged|was born|sagte|dit|dijo")),
+    Labeler("context_article", -1, _name_after("the|an?|this|our|in|near|der|die|das|le|la|el")),
     Labeler("context_announced", 1, _is_announced),
     Labeler("context_possessive", 1, lambda span: span.before.rlike(r"(?i)\b(my|his|her|your)( \w+){1,3} is\W*$")),
     Labeler(
@@ -198,4 +219,7 @@ TRAITS: dict[str, Test] = {
     "follows_colon": lambda span: span.before.rlike(r"[:=]\s*$"),
     "touches_text": lambda span: span.before.rlike(r"\w\z") | span.after.rlike(r"^\w"),
     "has_many_words": lambda span: F.regexp_count(span.value, F.lit(r"\x20\p{L}")) >= 3,
+    "opens_unfamiliar": lambda span: ~F.get(span.everyday, 0),
+    "ends_unfamiliar": lambda span: ~F.try_element_at(span.everyday, F.lit(-1)),
+    "is_wholly_unfamiliar": lambda span: ~F.array_max(span.everyday),
 }

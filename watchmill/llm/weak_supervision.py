@@ -14,8 +14,9 @@ from watchmill.llm.additive_model import logistic
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.85, 20
 # Labelers that always agree would otherwise grow infallible, and one that is outvoted would be read in reverse.
 _RELIABILITY_RANGE = (0.5, 0.98)
-# Set against the mean loss, so that no amount of items lets the traits overrule several votes.
-_TRAIT_PENALTY = 0.25
+# A trait's weight is penalised for each item that has it, and for so many more. It thus grows only where
+# most of those items get votes one way, however rare or common the trait is, and never overrules several votes.
+_TRAIT_PENALTY, _PRIOR_ITEMS = 0.25, 16
 _TOLERANCE = 1e-7
 
 
@@ -42,16 +43,16 @@ def fit_vote_model(votes: np.ndarray, traits: np.ndarray, counts: np.ndarray) ->
     to the labeler's expected share of right votes, and moves the trait weights towards those soft
     labels. Each step raises the penalised likelihood, and they repeat until the probabilities rest.
     """
-    shares = counts / max(counts.sum(), 1)
+    penalties = _TRAIT_PENALTY * (counts @ traits + _PRIOR_ITEMS)
     # The logistic loss never bends more than this, so a step by it cannot overshoot (Böhning and Lindsay, 1988).
-    curvature = traits.T @ (traits * shares[:, None]) / 4 + _TRAIT_PENALTY * np.eye(traits.shape[1])
+    curvature = traits.T @ (traits * counts[:, None]) / 4 + np.diag(penalties)
     model = VoteModel(np.full(votes.shape[1], _PRIOR_RELIABILITY), np.zeros(traits.shape[1]))
     labels = model.probabilities(votes, traits)
     while True:
         right = (counts * labels) @ (votes > 0) + (counts * (1 - labels)) @ (votes < 0)
         reliabilities = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (counts @ (votes != 0) + _PRIOR_VOTES)
         errors = labels - logistic(traits @ model.trait_weights)
-        step = np.linalg.solve(curvature, (shares * errors) @ traits - _TRAIT_PENALTY * model.trait_weights)
+        step = np.linalg.solve(curvature, (counts * errors) @ traits - penalties * model.trait_weights)
         model = VoteModel(reliabilities.clip(*_RELIABILITY_RANGE), model.trait_weights + step)
 
         earlier, labels = labels, model.probabilities(votes, traits)
