@@ -71,6 +71,17 @@ def test_stages(spark, corpus_dir, name, stage):
     assert stage(spark, frame(spark, []), corpus_dir).collect() == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stages_on_a_very_long_text(spark, corpus_dir, name, stage):
+    text = prose(4, 400_000)
+    found = stage(spark, frame(spark, numbered([text], source="s")), corpus_dir).collect()
+    if stage is corpus_pipeline.pack_into_sequences:
+        assert sorted(piece.start for piece in found) == list(range(0, sum(piece.length for piece in found), 4096))
+        assert len(found) > 400_000 / 4096
+    else:
+        assert [row.text for row in found] == [text] or (stage is corpus_pipeline.filter_by_quality and not found)
+
+
 @pytest.mark.parametrize("query", [queries.secret_findings, queries.license_findings])
 def test_scans_need_neither_python_nor_a_shuffle(spark, corpus_dir, capsys, query):
     query(spark, corpus_dir).explain()

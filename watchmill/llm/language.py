@@ -90,7 +90,7 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     knows no language. Each row is scored by its text alone, so null ids and repeated rows come out
-    as they went in. An empty table gives no rows.
+    as they went in. A very long text takes time in proportion. An empty table gives no rows.
     """
     doc_id = F.col(id_col).alias("doc_id")
     unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}

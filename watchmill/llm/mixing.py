@@ -85,6 +85,7 @@ def mixed_documents(
 
     A source's last pass takes only some blocks. A document that it takes in part has just those
     stretches as its text, with a blank line where words were left out. Other texts are unchanged.
+    Rows that repeat id, source and text are one document, and one with a null or empty text is never taken.
     """
     stretches = F.array_sort(F.collect_list(F.struct("start", "length"))).alias("stretches")
     passes = mix.spans.groupBy("document", "epoch").agg(stretches, F.sum("length").alias("taken"))

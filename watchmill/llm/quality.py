@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, id_col: str = "doc_id",
 def keep_good_documents(
     docs: DataFrame, model: AdditiveModel, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """The rows whose ``quality_score`` is at least ``threshold``. Each row is judged alone, by its text."""
+    """The rows, if any, whose ``quality_score`` is at least ``threshold``. Each row is judged alone, by its text."""
     return docs.where(quality_score(text_col, model) >= threshold)
 
 

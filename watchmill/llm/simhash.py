@@ -40,7 +40,8 @@ def near_duplicate_groups(
     fingerprint are a single node, so a group of copies costs no more than one document.
 
     Texts without words, null ones too, share the fingerprint zero. Repeated rows each get a row.
-    ``component_id`` is null only if no reachable row has an id. An empty table gives no rows.
+    ``component_id`` is null only if no reachable row has an id. A very long text costs its hashing and
+    no more, as only fingerprints are shuffled. An empty table gives no rows.
     """
     prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     prints = materialize(prints)

@@ -57,7 +57,8 @@ def token_pieces(
     """Each row's ``token_ids`` followed by ``end_id``, cut after every ``max_tokens``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``. A
-    null or empty text is one piece that holds ``end_id``. Repeated rows give repeated pieces.
+    null or empty text is one piece that holds ``end_id``. Repeated rows give repeated pieces, and an
+    empty table gives none.
     """
     ids = F.concat(token_ids(docs.sparkSession, text_col, tokenizer_file), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     piece_bytes = max_tokens * ID_BYTES
