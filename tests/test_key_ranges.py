@@ -68,6 +68,16 @@ def test_random_changes_agree_with_a_dictionary_in_the_table_and_its_index(spark
         assert_rows(found.select("association_id"), ids)
 
 
+def test_a_subject_with_most_rows_is_not_rewritten_for_its_neighbours(spark):
+    store = Store(spark)
+    names = spark.range(9000).selectExpr("id AS name_id", "if(id % 2 = 0, 4000, id) AS subject_id")
+    store.publish({"subject_names": names})
+    (hot,) = [folder for folder in store.catalog["subject_names"].folders if folder.low == folder.high == [4000]]
+    store.publish(append={"subject_names": spark.range(3999, 4002, 2).selectExpr("-id AS name_id", "id AS subject_id")})
+    assert hot.rows == 4500 and hot in store.catalog["subject_names"].folders
+    assert store["subject_names"].count() == 9002
+
+
 def test_a_log_merges_only_its_small_folders(spark):
     store = Store(spark)
     store.publish(append={"ingested_records": spark.range(5000).selectExpr("0 AS file_id", "id AS record_id")})

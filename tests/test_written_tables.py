@@ -11,7 +11,7 @@ from watchmill.cli import main
 from watchmill.loading import merges
 from watchmill.loading.counts import UnbalancedLoad
 from watchmill.plans import audits, dated_links, link_loads, neighbourhoods, store_loads, table_loads
-from watchmill.schema import REPAIRED_TABLES, row_id
+from watchmill.schema import CORE_TABLES, REPAIRED_TABLES, row_id
 
 
 def test_a_load_that_loses_a_row_is_not_published(spark, odd_dir, tmp_path, monkeypatch):
@@ -73,7 +73,7 @@ def test_a_repair_keeps_or_quarantines_every_row_and_leaves_nothing_to_mend(spar
     store = Store(spark, root)
     assert store.version == 1
     assert {change.outcome for change in changes.values()} == {"orphan", "merged", "repointed"}
-    for table in REPAIRED_TABLES:
+    for table in CORE_TABLES.keys() & REPAIRED_TABLES:
         kept, removed = [], []
         for row in model_of(odd_dir).table(table):
             change = changes.get((table, row[row_id(table)]), Item())

@@ -8,12 +8,12 @@ import json
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from watchmill.functions.columns import any_of
 from watchmill.operators.frames import empty
@@ -28,7 +28,7 @@ _SAMPLED_PER_RANGE = 16
 # The filter that reaches the Parquet reader has at most this many stretches of keys.
 _PUSHED_STRETCHES = 64
 # Pages are what a reader skips within a file, so they are kept short.
-_PARQUET_OPTIONS = {"parquet.page.row.count.limit": "1000", "parquet.bloom.filter.adaptive.enabled": "true"}
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class Folder(NamedTuple):
@@ -86,7 +86,7 @@ def scan_near(spark: SparkSession, schema: StructType, folders: Sequence[Folder]
         return scan(spark, schema, folders)
     # Each folder's keys lie from its low one up to just before its high one with a further number.
     bounds = sorted(bound for folder in ranged for bound in (folder.low[:width], [*folder.high[:width], 0]))
-    wanted = keys.dropna().select(_key(keys, keys.columns).alias("key"))
+    wanted = keys.dropna().select(_key(schema, keys.columns).alias("key"))
     stretches = wanted.groupBy(_bounds_up_to(bounds, F.col("key"))).agg(F.min("key"), F.max("key"))
     stretches = sorted((least, greatest) for _, least, greatest in stretches.collect())
     found = [least for least, _ in stretches]
@@ -95,28 +95,32 @@ def scan_near(spark: SparkSession, schema: StructType, folders: Sequence[Folder]
         return not folder.low or bisect_left(found, folder.low[:width]) < bisect_right(found, folder.high[:width])
 
     rows, step = scan(spark, schema, list(filter(may_hold, folders))), len(stretches) // _PUSHED_STRETCHES + 1
-    leading = _number(rows, keys.columns[0])
+    leading = _number(schema, keys.columns[0])
     runs = [stretches[start : start + step] for start in range(0, len(stretches), step)]
     return rows.where(any_of(leading.between(run[0][0][0], run[-1][1][0]) for run in runs))
 
 
 class Rewrite(NamedTuple):
-    """The ``touched`` folders of a table, and the keys at which their rows are ``cut`` into new ones."""
+    """The ``touched`` folders of a table, and the ``cuts`` that divide their rows into ranges of about ``size``."""
 
     touched: list[Folder]
     cuts: list[Key]
+    size: int
 
 
-def plan_rewrite(schema: StructType, folders: Sequence[Folder], keys: DataFrame) -> Rewrite:
+def plan_rewrite(schema: StructType, folders: Sequence[Folder], keys: DataFrame) -> Rewrite | None:
     """Which of the measured ``folders`` must be written anew if there are rows to change at these ``keys``.
 
     A key belongs to the last folder that begins at or before it. A range that would grow beyond twice
     its due size is cut, at keys taken from a sample. A table without ranges is rewritten whole.
+    Without any key there is nothing to write, and no plan.
     """
     is_ranged = bool(folders) and all(folder.low for folder in folders)
     homes = [[folder] for folder in sorted(folders, key=lambda folder: folder.low)] if is_ranged else [folders]
-    starts, key = [home[0].low for home in homes[1:]], _key(keys, keys.columns)
+    starts, key = [home[0].low for home in homes[1:]], _key(schema, keys.columns)
     arriving = dict(keys.groupBy(_bounds_up_to(starts, key)).count().collect())
+    if not arriving:
+        return None
     touched = [folder for number in arriving for folder in homes[number]]
     cuts = [starts[number - 1] for number in arriving if number]
 
@@ -126,35 +130,41 @@ def plan_rewrite(schema: StructType, folders: Sequence[Folder], keys: DataFrame)
         sample = sorted(row[0] for row in all_keys.sample(_SAMPLED_PER_RANGE / size, seed=0).collect())
         for _, own in groupby(sample, lambda sampled: bisect_right(starts, sampled)):
             cuts += list(own)[_SAMPLED_PER_RANGE : -_SAMPLED_PER_RANGE // 2 : _SAMPLED_PER_RANGE]
-    return Rewrite(touched, sorted(cuts))
+    # A key that fills more than a range gets one to itself, so that changes to its neighbours do not rewrite it.
+    cuts += [[*cut, 0] for cut, following in pairwise(sorted(cuts)) if cut == following]
+    return Rewrite(touched, sorted(cuts), size)
 
 
-def write_ranges(rows: DataFrame, path: str, layout: Layout, cuts: Sequence[Key]) -> list[Folder]:
-    """Write a sorted folder for each range between ``cuts``. Several tasks share the range of a hot key."""
-    placed = rows.withColumn(_RANGE, _bounds_up_to(cuts, _key(rows, layout.key))).hint("rebalance", _RANGE)
-    write_folder(placed.sortWithinPartitions(_RANGE, *_order(rows, layout)), path, [_RANGE], _options(layout))
-    written = rows.sparkSession.read.schema(StructType([*rows.schema, StructField(_RANGE, IntegerType())]))
-    measured = written.parquet(path).groupBy(_RANGE).agg(*_measures(rows, layout)).collect()
+def write_ranges(rows: DataFrame, path: str, layout: Layout, plan: Rewrite) -> list[Folder]:
+    """Write a sorted folder for each range of the plan. Several tasks share the range of a hot key."""
+    options = _SHORT_PAGES | {"parquet.bloom.filter.max.bytes": str(2 << plan.size.bit_length())}
+    for column in filter(None, [layout.id_column, *layout.sought_by]):
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+    placed = rows.withColumn(_RANGE, _bounds_up_to(plan.cuts, _key(rows.schema, layout.key))).hint("rebalance", _RANGE)
+    write_folder(placed.sortWithinPartitions(_RANGE, *_order(rows.schema, layout)), path, [_RANGE], options)
+
+    written = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    measured = written.groupBy(_RANGE).agg(*_measures(rows.schema, layout)).collect()
     return [Folder(f"{path}/{_RANGE}={number}", *measures) for number, *measures in sorted(measured)]
 
 
 def write_batch(rows: DataFrame, path: str, layout: Layout) -> list[Folder]:
     """Write rows where they lie as one folder, which the write itself measures. Without rows there is none."""
-    measured, ordered = Observation(), rows.sortWithinPartitions(*_order(rows, layout)) if layout.key else rows
-    write_folder(ordered.observe(measured, *_measures(rows, layout)), path, options=_options(layout))
+    measured, ordered = Observation(), rows.sortWithinPartitions(*_order(rows.schema, layout)) if layout.key else rows
+    write_folder(ordered.observe(measured, *_measures(rows.schema, layout)), path, options=_SHORT_PAGES)
     return [Folder(path, **measured.get)] if measured.get["rows"] else []
 
 
-def _number(rows: DataFrame, column: str) -> Column:
-    return F.xxhash64(column) if isinstance(rows.schema[column].dataType, StringType) else F.col(column)
+def _number(schema: StructType, column: str) -> Column:
+    return F.xxhash64(column) if isinstance(schema[column].dataType, StringType) else F.col(column).cast("bigint")
 
 
-def _key(rows: DataFrame, columns: Sequence[str]) -> Column:
-    return F.array(*[F.coalesce(_number(rows, column), F.lit(_NULL)) for column in columns]).cast("array<bigint>")
+def _key(schema: StructType, columns: Sequence[str]) -> Column:
+    return F.array(*[F.coalesce(_number(schema, column), F.lit(_NULL)) for column in columns]).cast("array<bigint>")
 
 
-def _order(rows: DataFrame, layout: Layout) -> list[Column | str]:
-    return [*layout.grouped_by, *[_number(rows, column) for column in layout.key]]
+def _order(schema: StructType, layout: Layout) -> list[Column | str]:
+    return [*layout.grouped_by, *[_number(schema, column) for column in layout.key]]
 
 
 def _bounds_up_to(bounds: Sequence[Key], key: Column) -> Column:
@@ -172,11 +182,6 @@ def _highest_id(layout: Layout) -> Column:
     return F.max(layout.id_column or F.lit(None).cast("bigint")).alias("highest_id")
 
 
-def _measures(rows: DataFrame, layout: Layout) -> list[Column]:
-    key = _key(rows, layout.key)
+def _measures(schema: StructType, layout: Layout) -> list[Column]:
+    key = _key(schema, layout.key)
     return [F.count(F.lit(1)).alias("rows"), F.min(key).alias("low"), F.max(key).alias("high"), _highest_id(layout)]
-
-
-def _options(layout: Layout) -> dict[str, str]:
-    sought = filter(None, [layout.id_column, *layout.sought_by])
-    return _PARQUET_OPTIONS | {f"parquet.bloom.filter.enabled#{column}": "true" for column in sought}

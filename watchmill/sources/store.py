@@ -227,9 +227,11 @@ class Draft(Tables):
         All other ranges keep their files. Returns what was ``written``.
         """
         table, layout = self._measured(name), layout_of(name)
-        touched, cuts = key_ranges.plan_rewrite(table.schema, table.folders, keys.select(*layout.key))
+        plan = key_ranges.plan_rewrite(table.schema, table.folders, keys.select(*layout.key))
+        touched = plan.touched if plan else []
         rows = conform(change(key_ranges.scan(self.spark, table.schema, touched)), table.schema)
-        self._exchange(name, touched, key_ranges.write_ranges(rows, self._new_path(name), layout, cuts), rows.schema)
+        folders = key_ranges.write_ranges(rows, self._new_path(name), layout, plan) if plan else []
+        self._exchange(name, touched, folders, rows.schema)
         return self.written[name]
 
     def swap(self, name: str, removed: DataFrame, added: DataFrame | None = None) -> None:
@@ -268,8 +270,8 @@ class Draft(Tables):
         if layout.is_log:
             folders = key_ranges.write_batch(rows, path, layout)
         else:
-            _, cuts = key_ranges.plan_rewrite(table.schema, [], rows.select(*layout.key))
-            folders = key_ranges.write_ranges(rows, path, layout, cuts)
+            plan = key_ranges.plan_rewrite(table.schema, [], rows.select(*layout.key))
+            folders = key_ranges.write_ranges(rows, path, layout, plan) if plan else []
         self._exchange(name, table.folders, folders, rows.schema)
 
     def _append(self, name: str, rows: DataFrame) -> None:
