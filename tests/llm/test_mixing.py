@@ -1,8 +1,11 @@
 """Targets against plain water-filling, and the structure of shards, blocks and passes."""
 
+import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import frame, words_of
@@ -54,6 +57,33 @@ def test_the_corpus(spark, corpus_dir, corpus):
     assert taken == pytest.approx(targets, abs=0.5)
 
 
+def spark_hash(*fields: bytes | None) -> int:
+    state = 42
+    for field in fields:
+        state = state if field is None else xxhash.xxh64_intdigest(field, state)
+    return state - (state >> 63 << 64)
+
+
+def test_shard_counts_equal_a_plain_replay_of_the_draw(uneven):
+    (docs, mix), sizes, seed = uneven, Counter(), struct.pack("<i", 0)
+    for doc in uneven_corpus():
+        sizes[doc["source"]] += len(words_of(doc["text"]))
+    left = {}
+    for source, target in plain_targets(sizes, {"big": 1, "mid": 1, "tiny": 2, None: 1, "unweighted": 0}).items():
+        passes, rest = divmod(round(target), sizes[source])
+        left[source] = passes * math.ceil(sizes[source] / 16) + math.ceil(rest / 16)
+    holders = sorted(left, key=lambda source: (spark_hash(source and source.encode(), seed) % 3, source or ""))
+    tickets, counts = [source for source in holders for _ in range(left[source])], Counter()
+    for slot in range(len(tickets)):
+        source = tickets[spark_hash(struct.pack("<q", slot), seed) % len(tickets)]
+        if left[source]:
+            left[source] -= 1
+            counts[slot // 64, source] += 1
+    counts += {(math.ceil(len(tickets) / 64), source): rest for source, rest in left.items()}
+    drawn = mix(docs).spans.groupBy("shard", "source").agg(F.count_distinct("slot"))
+    assert_rows(drawn, [(*place, count) for place, count in counts.items()])
+
+
 def test_small_sources_stop_at_three_passes_and_blocks_are_whole(uneven):
     docs, mix = uneven
     spans = rows_of(mix(docs).spans)

@@ -37,6 +37,28 @@ def test_only_a_pair_can_learn_an_exclusive_or():
     assert accuracy(rule, pairs=1) > 0.95
 
 
+def test_the_tables_equal_boosting_trees_on_the_rows_themselves():
+    rng = np.random.default_rng(2)
+    rows = rng.integers(0, 8, (400, 3)).astype(float)
+    labels = (rng.random(400) < 0.1 + 0.5 * (abs(rows[:, 0] - 4) < 2) + 0.04 * rows[:, 1]).astype(float)
+
+    def tree(values: np.ndarray, slope: np.ndarray, curvature: np.ndarray, leaf: np.ndarray, depth: int) -> np.ndarray:
+        def fit(part: np.ndarray) -> float:
+            return slope[part].sum() ** 2 / (curvature[part].sum() + 1)
+
+        splits = [(leaf & (values <= cut), leaf & (values > cut)) for cut in range(8)]
+        halves = max(splits, key=lambda parts: sum(map(fit, parts)))
+        if depth and sum(map(fit, halves)) - fit(leaf) > 4:
+            return sum(tree(values, slope, curvature, half, depth - 1) for half in halves)
+        return leaf * slope[leaf].sum() / (curvature[leaf].sum() + 1)
+
+    log_odds = np.full(400, math.log((labels.sum() + 1) / (401 - labels.sum())))
+    for values in [*rows.T] * 20:
+        chances = 1 / (1 + np.exp(-log_odds))
+        log_odds += 0.05 * tree(values, labels - chances, chances * (1 - chances), np.ones(400, bool), 2)
+    assert fit_additive_model(rows, labels, pairs=0, cycles=20).log_odds(rows) == pytest.approx(log_odds)
+
+
 def test_held_out_accuracy_and_that_held_out_labels_teach_nothing(spark, corpus_dir, corpus, tmp_path):
     scored = {row.doc_id: row for row in rows_of(queries.quality_scores(spark, corpus_dir))}
     assert len(scored) == len(corpus)
