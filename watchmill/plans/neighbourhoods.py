@@ -7,7 +7,7 @@ association is listed once per depth at which it is met. Its ends need not be st
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchmill.network import subject_graph
@@ -59,9 +59,14 @@ def network(
         raise ValueError("A network needs the id and the type of its start")
     _check_depth(depth)
 
-    start = one_row_each(tables.spark, "is_exit", [True, False])
-    start = start.select(F.lit(start_type.upper()), F.lit(start_id).cast("bigint"), "is_exit").toDF(*_PORT)
-    levels = [_links_at(tables, start)]
+    def is_start(end: str) -> Column:
+        return F.col(f"{end}_id").eqNullSafe(start_id) & F.col(f"{end}_type").eqNullSafe(start_type.upper())
+
+    def with_start_as(end: str) -> DataFrame:
+        return tables.near("associations", one_row_each(tables.spark, f"{end}_id", [start_id])).where(is_start(end))
+
+    first = with_start_as("source").unionByName(with_start_as("target").where(~is_start("source")))
+    levels = [first.select(*_LINK, "is_former")]
     while len(levels) < depth:
         # Written out, a small frontier is broadcast, so the associations are not shuffled.
         levels.append(_links_at(tables, materialize(_at_ports(levels[-1], onward=True).select(*_PORT).distinct())))
