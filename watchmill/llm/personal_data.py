@@ -16,6 +16,7 @@ from watchmill.llm.spans import find_all, redact
 from watchmill.llm.texts import or_empty
 from watchmill.llm.weak_supervision import VoteModel, fit_vote_model
 from watchmill.operators.frames import with_costly_columns
+from watchmill.sources.scratch import materialize
 
 KINDS = list(dict.fromkeys(finder.kind for finder in FINDERS))
 CERTAIN_KINDS = [finder.kind for finder in FINDERS if finder.is_certain]
@@ -38,7 +39,9 @@ def everyday_words(texts: DataFrame, max_words: int) -> list[str]:
     counted = words.where(F.octet_length("word") <= _LONGEST_WORD_BYTES).groupBy("word").count()
     plain = F.sum(F.when(F.col("word").rlike(r"^\p{Ll}+\z"), F.col("count"))).alias("plain")
     folded = counted.groupBy(F.lower("word").alias("word")).agg(plain, F.sum("count").alias("count"))
-    return [row.word for row in folded.where("2 * plain >= count").orderBy(F.desc("plain"), "word").take(max_words)]
+    # Written first, the best words of all tasks are merged on an executor and only the winners reach the driver.
+    commonest = materialize(folded.where("2 * plain >= count").orderBy(F.desc("plain"), "word").limit(max_words))
+    return [row.word for row in commonest.collect()]
 
 
 def fit_span_classifier(docs: DataFrame, text_col: str = "text", max_words: int = 20_000) -> SpanClassifier:
