@@ -15,6 +15,7 @@ class Meter:
     rows_read: int = 0
     rows_written: int = 0
     bytes_written: int = 0
+    bytes_shuffled: int = 0
     most_rows_into_a_task: int = 0
 
 
@@ -40,5 +41,6 @@ def metered(spark: SparkSession) -> Iterator[Meter]:
                 meter.rows_read += task["Input Metrics"]["Records Read"]
                 meter.rows_written += task["Output Metrics"]["Records Written"]
                 meter.bytes_written += task["Output Metrics"]["Bytes Written"]
+                meter.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 shuffled_in = task["Shuffle Read Metrics"]["Total Records Read"]
                 meter.most_rows_into_a_task = max(meter.most_rows_into_a_task, shuffled_in)

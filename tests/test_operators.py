@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.metering import metered
 from tests.support import assert_rows, rows_of
-from watchmill.operators.joins import lookup, salted_join
+from watchmill.operators import joins
+from watchmill.operators.joins import lookup, salted_join, sift
 from watchmill.operators.merge import one_per_key, upsert, with_new_ids, without_conflicts
 from watchmill.operators.ordering import in_order, in_sequence, page, page_per_group
 
@@ -115,3 +117,25 @@ def test_a_key_that_multiplies_is_shared_among_tasks(spark, skewed):
     assert_rows(joined, rows_of(skewed.join(others, "key")))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_a_sieve_parts_wide_rows_without_shuffling_them(spark, skewed, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with metered(spark) as meter:
+        parts = sift(skewed, spark.range(0, 20_000, 100).selectExpr("int(id) AS id"))
+        passed, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(passed + others) == list(range(20_000))
+    assert set(range(0, 20_000, 100)) <= set(passed) and len(passed) < 210
+    assert meter.bytes_shuffled < 20_000
+
+
+def test_an_overfull_sieve_passes_more_rows_and_loses_none(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_ADDRESS_BITS", 1)
+    assert [part.count() for part in sift(skewed, spark.range(5000))] == [20_000, 0]
+
+
+def test_a_sieve_with_null_keys_clashing_names_and_no_keys(table):
+    rows = table((None, 1, "a"), (None, 1, "a"), (2, 2, None), (3, 3, "c")).toDF("word", "place", "bits")
+    keys = rows.select("word", "bits")
+    assert_rows(sift(rows, keys.where("word IS NULL OR word = 2"))[1], [(3, 3, "c")])
+    assert [part.count() for part in sift(rows, keys.limit(0))] == [0, 4]

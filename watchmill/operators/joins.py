@@ -1,16 +1,20 @@
 """Joins that stay even when one key holds most of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side whose size is under its threshold.
-Otherwise it shuffles both, and adaptive execution splits the partition of a hot key among tasks.
+Only ``sift`` forces a broadcast, of a filter with a fixed largest size. Else Spark broadcasts a side whose
+size is under its threshold, or shuffles both, and adaptive execution splits the partition of a hot key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import full_width
 
+# A sieve has at most 2 ** 20 words of 64 bits, and a key sets three bits of one word.
+_SIEVE_ADDRESS_BITS = 20
+_BITS_PER_KEY = 3
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``table`` on like-named ``keys``.
@@ -38,6 +42,30 @@ def mark_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str)
     return found.withColumn(name, F.col(name).isNotNull())
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those that may equal one of the ``keys`` and those that surely do not.
+
+    They are compared in the columns of ``keys``, and null equals null. Put this before an exact join of
+    wide rows, so that only the first part is shuffled. The keys are folded into a blocked Bloom filter
+    (Putze, Sanders and Singler, 2007). With ten million keys it passes about one in fifteen other rows,
+    and with some hundred millions all of them, which costs the saving and never a row.
+    """
+    word, bits = _sieve_place([keys[name].try_cast(rows.schema[name].dataType) for name in keys.columns])
+    sieve = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    word, bits = _sieve_place([rows[name] for name in keys.columns])
+    passes = (sieve["word"] == word) & (sieve["bits"].bitwiseAND(bits) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def _sieve_place(key: Sequence[Column]) -> tuple[Column, Column]:
+    """The number of a key's word, and the bits that it sets there."""
+    hashed, bits = F.xxhash64(*key), F.lit(0)
+    for turn in range(_BITS_PER_KEY):
+        position = F.shiftright(hashed, 6 * turn).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), position))
+    return F.shiftrightunsigned(hashed, 64 - _SIEVE_ADDRESS_BITS), bits
+
+
 def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], rows_per_salt: int = 100) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 
