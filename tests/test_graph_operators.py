@@ -2,11 +2,12 @@
 
 import math
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
 from tests import graph_model
+from tests.metering import metered
 from tests.support import assert_rows, rows_of
 from watchmill.operators.graph.communities import communities, settle
 from watchmill.operators.graph.components import connected_components
@@ -16,6 +17,7 @@ from watchmill.operators.graph.paths import nearest_origins, reachable_sinks
 from watchmill.operators.graph.rank import page_rank
 from watchmill.operators.graph.triangles import triangles
 from watchmill.sources import scratch
+from watchmill.sources.filesystem import SharedPath
 from watchmill.sources.scratch import materialize
 
 
@@ -116,6 +118,37 @@ def test_long_chains_and_rings_take_about_log_n_passes(spark, writes, operator,
     assert len(writes) / 2 / searches <= math.log2(1500) + 4
 
 
+# Each node leads to all of the next layer, so no arc has a shortcut and a search takes a pass for each layer.
+LAYERS = [arc for layers in pairwise(range(start, start + 8) for start in range(0, 160, 8)) for arc in product(*layers)]
+FUNNEL = [*LAYERS, *[(node, 160) for node in range(152, 160)]]
+
+
+def from_zero(arcs):
+    return nearest_origins(both_ways(arcs), nodes_frame(arcs.sparkSession, [0]))
+
+
+@pytest.mark.parametrize(
+    ("operator", "expected", "directions"),
+    [(from_zero, graph_model.nearest(FUNNEL, [0]), 2), (reachable_sinks, graph_model.sinks(FUNNEL), 1)],
+    ids=["distance", "sinks"],
+)
+def test_only_sweeps_write_resting_arcs_and_they_free_earlier_tables(spark, writes, operator, expected, directions):
+    arcs = frame(spark, FUNNEL)
+    with metered(spark) as meter:
+        assert_rows(operator(arcs), expected)
+    # There are three sweeps, and the search for sinks writes its reversed arcs first.
+    assert meter.rows_written <= 4 * directions * len(FUNNEL) + len(expected)
+    kept = [path for path in writes[1:] if SharedPath(spark, path).exists()]
+    assert len(writes) > 20 and spark.read.parquet(*kept).count() <= 2 * len(FUNNEL) + len(expected)
+
+
+def test_a_chain_is_shortened_once_its_twigs_have_gone(spark, writes):
+    spine = shuffled_chain(300)
+    arcs = [*spine, *[arc for node in range(300) for arc in pairwise((node, node + 1000, node + 2000))]]
+    assert_rows(from_zero(frame(spark, arcs)), graph_model.nearest(arcs, [0]))
+    assert len(writes) / 2 <= math.log2(300) + 7
+
+
 @pytest.mark.parametrize("iterations", [0, 5])
 def test_page_rank(spark, iterations):
     nodes = {999, *graph_model.neighbours(tangle())}

@@ -11,7 +11,7 @@ from watchmill.operators.graph.edges import at_both_ends, both_ways, degrees
 from watchmill.operators.graph.triangles import triangles
 from watchmill.operators.joins import lookup
 from watchmill.operators.ordering import page_per_group
-from watchmill.sources.scratch import materialize
+from watchmill.sources.scratch import LoopTables, materialize
 
 # Weights are whole numbers, so that their sums do not depend on the order of the rows.
 _SCALE = 1_000_000
@@ -43,12 +43,14 @@ def settle(arcs: DataFrame, labels: DataFrame, price: int) -> DataFrame:
     Moves made at the same time can undo each other's gain, so a pass makes only a set that cannot.
     Every pass thus raises the total weight inside communities less their price, which must end.
     """
+    tables = LoopTables(arcs.sparkSession)
     for number in itertools.count():
-        wishes = materialize(_wishes(arcs, labels, price, number))
+        wishes = tables.write(_wishes(arcs, labels, price, number))
         if wishes.isEmpty():
             return labels
         moved = labels.join(_compatible(wishes, arcs, price).select("node", "target"), "node", "left")
-        labels = materialize(moved.select("node", F.coalesce("target", "label").alias("label")))
+        with tables.superseding():
+            labels = tables.write(moved.select("node", F.coalesce("target", "label").alias("label")))
 
 
 def _overlaps(edges: DataFrame) -> DataFrame:

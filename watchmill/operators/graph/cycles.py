@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from watchmill.operators.frames import in_parallel, union_all
 from watchmill.operators.graph.components import name_groups
 from watchmill.operators.graph.edges import at_both_ends, reversed_arcs
-from watchmill.operators.graph.shortcuts import hand_over, shortcuts
-from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize
+from watchmill.operators.graph.flooding import flood
+from watchmill.operators.graph.shortcuts import shortcuts
+from watchmill.sources.scratch import LoopTables, materialize
 
 
 def strong_components(arcs: DataFrame) -> DataFrame:
@@ -44,9 +44,10 @@ def _in_both_directions(search: Callable[[DataFrame], DataFrame], arcs: DataFram
 
 def _downstream_of_cycles(arcs: DataFrame) -> DataFrame:
     """Each ``node`` on a cycle or behind one. The ways into all others run out sooner or later."""
-    before = None
+    tables, before = LoopTables(arcs.sparkSession), None
     while True:
-        arcs = materialize(shortcuts(arcs, keep_cycles=True))
+        with tables.superseding():
+            arcs = tables.write(shortcuts(arcs, keep_cycles=True))
         if (left := arcs.count()) in (0, before):
             return arcs.selectExpr("dst AS node")
         before = left
@@ -54,16 +55,6 @@ def _downstream_of_cycles(arcs: DataFrame) -> DataFrame:
 
 def _lowest_ancestors(arcs: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``colour`` that hashes lowest among itself and all nodes that lead to it."""
-    colours = arcs.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("colour", F.col("node"))
-    while True:
-        colours, arcs = hand_over(partial(_next_colours, colours=colours, seed=seed), arcs)
-        if colours.where("is_lower").isEmpty():
-            return colours.select("node", "colour")
-
-
-def _next_colours(arcs: DataFrame, colours: DataFrame, seed: int) -> DataFrame:
-    offers = lookup(arcs, colours.selectExpr("node AS src", "colour"), ["src"], "inner")
-    held = colours.selectExpr("node", "colour", "colour AS held")
-    lowest = F.min_by("colour", F.xxhash64("colour", F.lit(seed)))
-    choices = union_all([offers.selectExpr("dst AS node", "colour"), held]).groupBy("node")
-    return choices.agg(lowest.alias("colour"), (lowest != F.max("held")).alias("is_lower"))
+    nodes = arcs.selectExpr("explode(array(src, dst)) AS node").distinct()
+    seeds = nodes.selectExpr("node", f"struct(xxhash64(node, {seed}) AS turn, node) AS label", "0 AS hops")
+    return flood(arcs, seeds).selectExpr("node", "label.node AS colour")

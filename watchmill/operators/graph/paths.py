@@ -1,77 +1,30 @@
 """Shortest paths of any length."""
 
-import itertools
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import union_all
 from watchmill.operators.graph.edges import reversed_arcs
-from watchmill.operators.graph.shortcuts import hand_over
-from watchmill.operators.joins import having_key, lookup, mark_key, salted_join
+from watchmill.operators.graph.flooding import flood
+from watchmill.operators.joins import mark_key
 from watchmill.sources.scratch import materialize
 
 
 def nearest_origins(arcs: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that the arcs lead to from ``origins``, with its nearest ``origin`` and the ``hops``.
 
-    Ties go to the smallest origin. This is a breadth-first search from all origins at once, so pass k
-    settles the nodes at k hops, and they and the arcs into them leave the search. Meanwhile
-    ``shortcuts`` carry offers far down the chains, and the search ends once no offer improves.
-    """
-    arcs = arcs.select("src", "dst", F.lit(1).alias("hops"))
-    offers, found = materialize(origins.selectExpr("node", "node AS origin", "0 AS ahead")), []
-    for reach in itertools.count():
-        found.append(offers.where("ahead = 0").selectExpr("node", "origin", f"{reach} AS hops"))
-        arcs = lookup(arcs, found[-1].selectExpr("node AS dst"), ["dst"], "left_anti")
-        offers, arcs = hand_over(partial(_next_offers, offers=offers), arcs)
-        if offers.where("is_better").isEmpty():
-            beyond = offers.where("ahead >= 0").selectExpr("node", "origin", f"ahead + {reach + 1} AS hops")
-            return union_all([*found, beyond])
-
-
-def _next_offers(arcs: DataFrame, offers: DataFrame) -> DataFrame:
-    """The best offers once all have moved along the arcs, by how many hops they lie ``ahead`` of the next pass.
-
-    A settled node stays only while arcs leave it.
+    Ties go to the smallest origin. This is a breadth-first search from all origins at once.
     """
-    passed = lookup(arcs, offers.selectExpr("node AS src", "origin", "ahead"), ["src"], "inner")
-    both_ends = "stack(2, dst, try_add(ahead, hops), true, src, ahead, false) AS (node, ahead, is_better)"
-    waiting = offers.where("ahead > 0").selectExpr("node", "origin", "ahead", "false AS is_better")
-    best = F.expr("min(struct(ahead - 1 AS ahead, origin, is_better)) AS best")
-    choices = union_all([passed.selectExpr("origin", both_ends).dropna(), waiting])
-    return choices.groupBy("node").agg(best).select("node", "best.*")
+    seeds = materialize(origins.selectExpr("node", "node AS label", "0 AS hops"))
+    reached = flood(arcs.selectExpr("src", "dst", "1 AS hops"), seeds, breadth_first=True)
+    return reached.withColumnRenamed("label", "origin")
 
 
 def reachable_sinks(arcs: DataFrame) -> DataFrame:
     """Each ``src`` with every sink ``dst`` that it leads to, and the fewest ``hops``. A sink has no arcs.
 
-    Nodes hand the sinks that they know back along the arcs, helped by ``shortcuts``. A pass writes
-    only the paths that are new or shorter, and an arc that was there before carries only those.
+    Nodes hand the sinks that they know back along the arcs.
     """
     backward = reversed_arcs(arcs.where("src != dst")).distinct().withColumn("hops", F.lit(1))
     backward = materialize(mark_key(backward, backward.selectExpr("dst AS src").distinct(), ["src"], "is_inner"))
-    found = [backward.where("NOT is_inner").selectExpr("dst AS node", "src AS sink", "hops")]
-    backward = backward.where("is_inner").selectExpr("src", "dst", "hops", "true AS is_new")
-    while True:
-        better, backward = hand_over(partial(_better_paths, found=found), backward)
-        if better.isEmpty():
-            return union_all(found).groupBy("node", "sink").agg(F.min("hops")).toDF("src", "dst", "hops")
-        found.append(better)
-
-
-def _better_paths(backward: DataFrame, found: list[DataFrame]) -> DataFrame:
-    def known_at(end: str, arcs: DataFrame) -> DataFrame:
-        return having_key(union_all(found).toDF(end, "sink", "known"), arcs, [end])
-
-    for_new_arcs = known_at("src", backward.where("is_new")).withColumn("is_new", F.lit(True))
-    for_old_arcs = found[-1].toDF("src", "sink", "known").withColumn("is_new", F.lit(False))
-    offered = (
-        salted_join(backward, union_all([for_new_arcs, for_old_arcs]), ["is_new", "src"])
-        .groupBy("dst", "sink")
-        .agg(F.min(F.try_add("hops", "known")).alias("hops"))
-        .dropna()
-    )
-    compared = offered.join(known_at("dst", backward), ["dst", "sink"], "left")
-    return compared.where("known IS NULL OR hops < known").selectExpr("dst AS node", "sink", "hops")
+    seeds = backward.where("NOT is_inner").selectExpr("dst AS node", "src AS label", "hops")
+    return flood(backward.where("is_inner").drop("is_inner"), seeds, every_label=True).toDF("src", "dst", "hops")

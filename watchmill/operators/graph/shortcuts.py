@@ -6,30 +6,22 @@ only come from that way, so its successors may as well listen there. On a chain
 this is parallel cyclic reduction (Hockney and Jesshope, 1981).
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.frames import in_parallel
-from watchmill.operators.joins import lookup
-from watchmill.sources.scratch import materialize
-
-
-def hand_over(step: Callable[[DataFrame], DataFrame], arcs: DataFrame) -> list[DataFrame]:
-    """One pass of a search: what ``step`` makes of the arcs, and their ``shortcuts``, written side by side."""
-    return in_parallel(arcs.sparkSession, lambda: materialize(step(arcs)), lambda: materialize(shortcuts(arcs)))
+from watchmill.operators.joins import having_key, lookup
 
 
-def shortcuts(arcs: DataFrame, keep_cycles: bool = False) -> DataFrame:
+def shortcuts(arcs: DataFrame, fixed: DataFrame | None = None, keep_cycles: bool = False) -> DataFrame:
     """Move each arc's start back along the only way into it, adding up the ``hops``. ``is_new`` marks those moved.
 
     An arc whose start has no way in is dropped, and one whose start has several stays, so the arcs
     never grow in number. Unless ``keep_cycles``, a way in from the arc's own end does not count, as
-    no node learns anything from itself.
+    no node learns anything from itself. Further arcs that are ``fixed`` count only as ways in.
     """
+    ways = arcs if fixed is None else arcs.unionByName(having_key(fixed, arcs.selectExpr("src AS dst"), ["dst"]))
     outermost = [F.expr(f"struct({end}(src) AS src, {end}_by(hops, src) AS hops)") for end in ("min", "max")]
-    ways_in = arcs.groupBy("dst").agg(F.count("*"), *outermost).toDF("src", "ways", "first", "last")
+    ways_in = ways.groupBy("dst").agg(F.count("*"), *outermost).toDF("src", "ways", "first", "last")
     only_way = F.when(F.col("ways") == 1, F.col("first"))
     if not keep_cycles:
         for back, other in (("first", "last"), ("last", "first")):

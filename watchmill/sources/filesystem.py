@@ -58,25 +58,35 @@ class SharedPath:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(str(self))
 
+    def new_child(self, prefix: str) -> "OwnFolder":
+        """Make a new folder in this one."""
+        return OwnFolder(self, prefix)
+
     def child_until_exit(self, prefix: str) -> "SharedPath":
         """Make a new folder in this one, which is removed when the application ends."""
-        child = self._new_child(prefix)
+        child = self.new_child(prefix)
         self._system.deleteOnExit(child._path)
         return child
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator["SharedPath"]:
         """Make a new folder in this one, which is removed when the block ends."""
-        child = self._new_child(prefix)
+        child = self.new_child(prefix)
         try:
             yield child
         finally:
-            self._system.delete(child._path, True)
+            child.remove()
 
-    def _new_child(self, prefix: str) -> "SharedPath":
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(child._path)
-        return child
+
+class OwnFolder(SharedPath):
+    """A folder that is made here under an unused name. No other kind of path can be removed."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
 
 
 def _entry(status) -> FileEntry:

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from watchmill.sources.filesystem import SharedPath
+from watchmill.sources.filesystem import OwnFolder, SharedPath
 
 # The scratch folder that this process made in each shared folder, and that of the innermost ``scratch_scope``.
 _application_folders: dict[str, str] = {}
@@ -49,9 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused shared path that lasts as long as the present ``scratch_scope``, or else the application."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def read_folder(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
@@ -84,3 +88,41 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by
     broadcasts it only when it is small, and each reader pays only for what it uses.
     """
     return write_and_reopen(rows, scratch_path(spark or rows.sparkSession), spark, partition_by)
+
+
+class LoopTables:
+    """The scratch tables of a loop, which takes the disk space of its present state however long it runs."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = SharedPath(spark, _scratch_folder(spark))
+        self._folders: list[OwnFolder] = []
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``, but the table lasts only until it is superseded."""
+        folder = self._parent.new_child("pass")
+        self._folders.append(folder)
+        return write_and_reopen(rows, f"{folder}/rows")
+
+    @contextmanager
+    def superseding(self) -> Iterator[None]:
+        """Once the block has written the whole new state, remove all tables from before it."""
+        earlier, self._folders = self._folders, []
+        yield
+        for folder in earlier:
+            folder.remove()
+
+
+class GrowingTable:
+    """A scratch table to which a loop adds rows. All of them are read by one scan, so its plan does not grow."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder, self._parts = spark, scratch_path(spark), 0
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and read just those back."""
+        self._parts += 1
+        return write_and_reopen(rows, f"{self._folder}/part={self._parts}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """These columns of all rows so far. The frame does not see later ones."""
+        return read_folder(self._spark, schema, self._folder)
