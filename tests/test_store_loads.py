@@ -5,8 +5,11 @@ from collections import Counter, defaultdict
 from tests.feed_model import fact_counts, link_key, model_of, subject_of
 from tests.support import Item, assert_rows, rows_of
 from watchmill import Store
+from watchmill.feed.records import rejected
+from watchmill.feed.subjects import check_subjects
 from watchmill.plans import store_loads
 from watchmill.schema import FACT_FIELDS, SUBJECT, row_id
+from watchmill.sources.store import open_load
 from watchmill.views import facts
 
 
@@ -121,3 +124,13 @@ def test_cascading_delete(spark, data_dir, tmp_path):
     for table, keys in deleted.items():
         remaining = sorted(row[row_id(table)] for row in rows_of(store[table]))
         assert remaining == sorted({row[row_id(table)] for row in model.table(table)} - keys)
+
+
+def test_a_delivery_quarantines_rejected_subjects_with_their_xml(spark, odd_dir, tmp_path):
+    loaded, checked = str(tmp_path / "loaded"), str(tmp_path / "checked")
+    store_loads.apply_deliveries(spark, odd_dir, store_dir=loaded)
+    tables, store = open_load(spark, odd_dir, checked)
+    expected = rejected(check_subjects(tables.feed, Store(spark, loaded)["code_lists"], keep_xml=True))
+    expected = rows_of(store.publish(append={"rejected_records": expected})["rejected_records"])
+    assert any(record.raw_xml for record in expected)
+    assert_rows(Store(spark, loaded)["rejected_records"].where("record_tag IN ('Person', 'Entity')"), expected)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.xml import is_sound
 from watchmill.operators.frames import with_costly_columns
+from watchmill.operators.joins import sift
 from watchmill.schema import FEED_ORDER
 
 _FROM_THE_OUTSET = -(2**63)
@@ -40,6 +41,12 @@ def rejected(judged: DataFrame) -> DataFrame:
     return once(judged.where("NOT is_accepted")).select(*FEED_ORDER, "record_tag", *subject, "reasons", "raw_xml")
 
 
+def with_xml(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Give a few ``rows`` the ``raw_xml`` of their ``records``, which thus need not be carried through a load."""
+    candidates, _ = sift(records.select(*FEED_ORDER, "raw_xml"), rows.select(*FEED_ORDER))
+    return rows.drop("raw_xml").join(once(candidates), FEED_ORDER, "left")
+
+
 def items(records: DataFrame, group: str, *kept: str | Column) -> DataFrame:
     """One row per item of an array column: the ``kept`` columns, ``ordinal`` from 1, and its fields."""
     rows = records.select(*kept, F.posexplode(group).alias("ordinal", "_item"))

@@ -92,7 +92,7 @@ def check_subjects(
     return judge_subjects(parsed, code_lists, one_name_per_type)
 
 
-def read_subjects(records: DataFrame, columns: Collection[str], keep_xml: bool) -> DataFrame:
+def read_subjects(records: DataFrame, columns: Collection[str], keep_xml: bool = False) -> DataFrame:
     """The first half of ``check_subjects``, which needs no code lists."""
     parsed = parse_with_codes(records, columns, [MISSING_VALUE, TOO_LONG])
     kept = {"raw_xml": F.when(F.lit(keep_xml), F.col("raw_xml")), "row_key": F.monotonically_increasing_id()}

@@ -42,12 +42,12 @@ def sync_profiles(draft: Draft, records: DataFrame, report: Report = log_progres
     """
     store, delivery = draft.store, Delivery(draft, report=report)
     with scratch_scope(store.spark):
-        checked = delivery.judge_subjects(read_subjects(records, ALL_COLUMNS, keep_xml=True), store["code_lists"])
+        checked = delivery.judge_subjects(read_subjects(records, ALL_COLUMNS), store["code_lists"])
         (sources, winners), states, _ = in_parallel(
             store.spark,
             lambda: delivery.sources_and_winners(checked),
             lambda: materialize(_states(checked)),
-            lambda: delivery.quarantine(checked),
+            lambda: delivery.quarantine(records, checked),
         )
         delivered = checked.join(states.select("row_key", "state", "next_file_id"), "row_key")
         outset = states.where("state = 1").selectExpr(*SUBJECT, "0 AS state", "file_id AS next_file_id")
