@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.operators.joins import sift
 from watchmill.sources.scratch import materialize
 
 
@@ -40,11 +41,14 @@ def usable_labels(labels: DataFrame, label_col: str, docs: DataFrame, id_col: st
 
 
 def keep_representatives(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is never ``kept`` in ``verdicts``.
+    """``docs`` without those whose ``doc_id`` is never ``kept`` in ``verdicts``, which has a row for each of theirs.
 
     Rows with the same id and text come out once. No verdict can name a row without an id, so it stays.
+    Only texts whose id may be dropped or repeated are shuffled.
     """
-    dropped = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
-    dropped = materialize(dropped.select("doc_id"))
-    # Both steps need the rows by id, so the texts are shuffled once.
-    return docs.join(dropped, docs[id_col] == dropped["doc_id"], "left_anti").dropDuplicates([id_col, text_col])
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = materialize(per_id.where("NOT kept OR rows > 1"))
+    doubtful, clear = sift(docs, affected.select(F.col("doc_id").alias(id_col)))
+    dropped = affected.where("NOT kept").selectExpr("doc_id AS dropped_id")
+    staying = doubtful.join(dropped, doubtful[id_col] == dropped["dropped_id"], "left_anti")
+    return clear.union(staying.dropDuplicates([id_col, text_col]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchmill.llm.corpus import keep_representatives
 from watchmill.llm.texts import WHITE_SPACE, or_empty, utf8
 from watchmill.operators.frames import union_all
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, sift
 from watchmill.sources.scratch import materialize
 
 # Texts that have agreed so far mostly go on agreeing, so each digit is wider than the last.
@@ -47,12 +47,14 @@ def exact_groups(docs: DataFrame, content: Column, id_col: str = "doc_id", carry
 
     heads = materialize(_next_digit(whole_texts(docs), _FIRST_DIGIT_BYTES).drop("rest"))
     in_company = lookup(heads, _shared_buckets(heads), ["digit", "bucket"], "left_semi")
+    unsettled = materialize(in_company.select("document.doc_id").distinct())
     # These ids grow with the corpus, so they are joined in the same way at every size and never broadcast.
-    open_ids = materialize(in_company.select("document.doc_id").distinct()).hint("merge")
-    alone = heads.join(open_ids, heads["document.doc_id"].eqNullSafe(open_ids["doc_id"]), "left_anti")
+    open_ids = unsettled.toDF("open_id").hint("merge")
+    alone = heads.join(open_ids, heads["document.doc_id"].eqNullSafe(open_ids["open_id"]), "left_anti")
     settled = [alone.select("document")]
 
-    rows = materialize(whole_texts(docs.join(open_ids, docs[id_col].eqNullSafe(open_ids["doc_id"]), "left_semi")))
+    likely, _ = sift(docs, unsettled.toDF(id_col))
+    rows = materialize(whole_texts(likely.join(open_ids, likely[id_col].eqNullSafe(open_ids["open_id"]), "left_semi")))
     width = _FIRST_DIGIT_BYTES
     while True:
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT_BYTES)
