@@ -4,9 +4,13 @@ import math
 import re
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import words_of, write_corpus
+from tests.metering import metered
 from tests.support import Item, read_table, rows_of
+from watchmill.sources.scratch import materialize
 
 
 def test_from_documents_to_sequences(spark, corpus_dir, corpus, tmp_path, monkeypatch):
@@ -43,3 +47,22 @@ def test_from_documents_to_sequences(spark, corpus_dir, corpus, tmp_path, monkey
 
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == copies
     assert len({piece.sequence_id for piece in pieces}) == math.ceil(sum(len(piece.ids) for piece in pieces) / 4 / 4096)
+
+
+@pytest.mark.parametrize(
+    ("stage", "share"),
+    [
+        (corpus_pipeline.remove_exact_copies, 0.3),
+        (corpus_pipeline.remove_near_copies, 0.3),
+        (corpus_pipeline.mix_to_target_weights, 1.3),
+    ],
+)
+def test_share_of_the_texts_that_a_stage_shuffles(spark, corpus_dir, settings, stage, share):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up texts of digests, which do not compress. The last five repeat the first five.
+    text = "array_join(transform(sequence(1, 200), n -> sha2(string(id % 495 * 200 + n), 256)), ' ')"
+    docs = materialize(spark.range(500).selectExpr("id AS doc_id", f"{text} AS text", "string(id % 3) AS source"))
+    with metered(spark) as meter:
+        kept = materialize(stage(spark, docs, corpus_dir))
+    assert meter.bytes_shuffled < share * 500 * 200 * 65
+    assert stage is corpus_pipeline.mix_to_target_weights or kept.count() == 495

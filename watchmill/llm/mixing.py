@@ -90,7 +90,9 @@ def mixed_documents(
     stretches = F.array_sort(F.collect_list(F.struct("start", "length"))).alias("stretches")
     passes = mix.spans.groupBy("document", "epoch").agg(stretches, F.sum("length").alias("taken"))
     passes = passes.join(mix.documents.select("document", "size"), "document")
-    rows = docs.select(_document(id_col, text_col, source_col), F.struct("*").alias("row")).dropDuplicates(["document"])
+    # With the very type of the written key, nullability included, the join reuses the shuffle that drops repeats.
+    document = _document(id_col, text_col, source_col).cast(passes.schema["document"].dataType)
+    rows = docs.select(document.alias("document"), F.struct("*").alias("row")).dropDuplicates(["document"])
 
     whole = F.col("row")[text_col]
     text = F.when(F.col("taken") == F.col("size"), whole).otherwise(_excerpt(whole, F.col("stretches")))
