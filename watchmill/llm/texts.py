@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The same six characters at which ``bytes.split`` cuts.
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD = rf"[^{WHITE_SPACE}]+"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _CHUNK_BYTES = 1 << 20
 _SEGMENT = re.compile(rb"(?s).{1,%d}\S*" % _CHUNK_BYTES)
@@ -28,6 +29,15 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python a chunk at a time, unless it has been given a batch size of its own.
+
+    A batch of texts takes tens of megabytes by default, several times over and outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _CHUNK_BYTES)
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
     """Slices of about ``chunk_bytes`` each. A text is never cut, so a longer one makes a longer slice."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

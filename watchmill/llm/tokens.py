@@ -44,9 +44,13 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str) -> C
         tokenizer, cache = _open_tokenizer(shared.value[0]), shared.value[1]
         for texts in batches:
             if by_word:
-                yield from (_encode_by_word(tokenizer, chunk, cache) for chunk in chunks(texts, _CHUNK_BYTES))
+                for chunk in chunks(texts, _CHUNK_BYTES):
+                    yield _encode_by_word(tokenizer, chunk, cache)
+                    _release_freed_memory()
             else:
                 yield from (pa.array(_encode(tokenizer, chunk.to_pylist())) for chunk in chunks(texts))
+        del tokenizer
+        _release_freed_memory()
 
     return encode(F.make_valid_utf8(or_empty(text)))
 
@@ -70,6 +74,12 @@ def token_pieces(
     )
 
 
+def _release_freed_memory() -> None:
+    """Allocators keep what was freed, a third of a worker's memory, even while the worker is idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _open_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
