@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables, and
 gives no rows for no rows. All but the last return the columns that they were given, whatever
-their names. A null text counts as empty, and no text is too long.
+their names. A null text counts as empty, and no text is too long. Stages that send texts to Python
+make the session ``use_small_batches``, since one executor holds the memory of all stages that it has run.
 """
 
 import argparse
@@ -18,11 +19,13 @@ from watchmill.llm.packing import assemble_sequences, pack_pieces
 from watchmill.llm.quality import keep_good_documents
 from watchmill.llm.queries import SEQUENCE_TOKENS, quality_model, rotating_weights, training_pieces
 from watchmill.llm.simhash import drop_near_copies
+from watchmill.llm.texts import BATCH_BYTES_SETTING, use_small_batches
 from watchmill.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labels scores below one half. Without labels all rows stay."""
+    use_small_batches(spark)
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
@@ -33,6 +36,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of linked SimHash fingerprints, and a repeated row once. Null ids stay."""
+    use_small_batches(spark)
     return drop_near_copies(docs, shingle_words=3, max_distance=3)
 
 
@@ -48,6 +52,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, repeats included, with its token ``ids`` and its place in a sequence."""
+    use_small_batches(spark)
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -61,10 +66,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the ``STAGES`` to the folder's documents. Each result is written as Parquet and read by the next.
+
+    The session's settings are afterwards as they were.
+    """
+    docs, batch_bytes = read_documents(spark, sf_dir), spark.conf.get(BATCH_BYTES_SETTING, None)
+    try:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+    finally:
+        if batch_bytes is None:
+            spark.conf.unset(BATCH_BYTES_SETTING)
     return docs
 
 
