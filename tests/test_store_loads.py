@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests.feed_model import fact_counts, link_key, model_of, subject_of
-from tests.support import Item, assert_rows, rows_of
+from tests.support import Item, assert_rows, read_table, rows_of
 from watchmill import Store
 from watchmill.feed.records import rejected
 from watchmill.feed.subjects import check_subjects
-from watchmill.plans import store_loads
+from watchmill.plans import feed_reports, store_loads, table_loads
 from watchmill.schema import FACT_FIELDS, SUBJECT, row_id
 from watchmill.sources.store import open_load
 from watchmill.views import facts
@@ -134,3 +136,15 @@ def test_a_delivery_quarantines_rejected_subjects_with_their_xml(spark, odd_dir,
     expected = rows_of(store.publish(append={"rejected_records": expected})["rejected_records"])
     assert any(record.raw_xml for record in expected)
     assert_rows(Store(spark, loaded)["rejected_records"].where("record_tag IN ('Person', 'Entity')"), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [table_loads.load_persons, feed_reports.quarantine_records, store_loads.resume_stopped_load]
+)
+def test_partial_loads_quarantine_each_rejected_record_once_with_its_xml(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, store_dir=str(tmp_path / "store"))
+    delivered = {record.record_id: record.raw_xml for record in read_table(odd_dir, "feed_records")}
+    kept = Store(spark, str(tmp_path / "store"))["rejected_records"].select("record_id", "raw_xml")
+    expected = {(record.record_id, delivered[record.record_id]) for record in rows_of(kept)}
+    assert any(xml for _, xml in expected)
+    assert_rows(kept, expected)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.feed.records import once, rejected
+from watchmill.feed.records import once, rejected, with_xml
 from watchmill.feed.subjects import ROOT_COLUMNS, check_subjects, last_records
 from watchmill.loading.merges import load_time, root_rows
 from watchmill.operators.frames import count_each, one_row_each, spread
@@ -45,13 +45,14 @@ class ResumableLoad:
     def write(self, files: list[int]) -> Draft:
         """Write these files' rows and ledger entries without committing them."""
         store, draft, loaded_at = self.store, self.store.draft(), load_time()
-        records = spread(self.records.where(F.col("file_id").isin(files)))
+        records = self.records.where(F.col("file_id").isin(files))
         with scratch_scope(store.spark):
-            checked = materialize(once(check_subjects(records, self.code_lists, ROOT_COLUMNS, keep_xml=True)))
+            checked = materialize(once(check_subjects(spread(records), self.code_lists, ROOT_COLUMNS)))
+            faulty = with_xml(rejected(checked), records)
             last = materialize(last_records(checked, ROOT_COLUMNS))
             draft.write(
                 upsert={table: root_rows(last, kind, loaded_at) for kind, (table, _) in ROOTS.items()},
-                append={"load_ledger": self._ledger_rows(files, checked), "rejected_records": rejected(checked)},
+                append={"load_ledger": self._ledger_rows(files, checked), "rejected_records": faulty},
             )
         return draft
 

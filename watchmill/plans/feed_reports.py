@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchmill.feed.layout import LINKS
 from watchmill.feed.lists import check_list_entries
 from watchmill.feed.parsing import parse
-from watchmill.feed.records import accepted, once, rejected, well_formed
+from watchmill.feed.records import accepted, once, rejected, well_formed, with_xml
 from watchmill.feed.subjects import check_subjects, last_records, parse_subjects, parse_with_codes, unlisted_codes
 from watchmill.functions.columns import is_true
 from watchmill.functions.xml import element_names
@@ -46,8 +46,8 @@ def validate_feed_files(
 def quarantine_records(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Set aside every rejected Person and Entity record with its XML. Returns a row for each reason."""
     tables, store = open_load(spark, data_dir, store_dir)
-    checked = check_subjects(tables.feed, store["code_lists"], keep_xml=True)
-    written = store.publish(append={"rejected_records": rejected(checked)})
+    checked = check_subjects(tables.feed, store["code_lists"])
+    written = store.publish(append={"rejected_records": with_xml(rejected(checked), tables["feed_records"])})
     return written["rejected_records"].select(
         "record_id", F.explode("reasons").alias("reason"), "file_id", "record_tag", "subject_id"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.feed.lists import check_list_entries
-from watchmill.feed.records import accepted, items, rejected
+from watchmill.feed.records import accepted, items, rejected, with_xml
 from watchmill.feed.subjects import ROOT_COLUMNS, SUBJECT_TAGS, check_subjects, last_records
 from watchmill.loading import merges
 from watchmill.loading.details import check_details
@@ -42,12 +42,12 @@ def load_reference_lists(spark: SparkSession, data_dir: str, *, store_dir: str |
 def _load_roots(tables: Tables, store: Store, subject_type: str) -> DataFrame:
     table, _ = ROOTS[subject_type]
     records = tables.feed.where(F.col("record_tag") == SUBJECT_TAGS[subject_type])
-    checked = check_subjects(records, store["code_lists"], ROOT_COLUMNS, keep_xml=True)
+    checked = check_subjects(records, store["code_lists"], ROOT_COLUMNS)
     draft, last = store.draft(), materialize(last_records(checked, ROOT_COLUMNS))
     in_parallel(
         store.spark,
         lambda: merges.merge_roots(draft, last, subject_type, merges.load_time()),
-        lambda: draft.write(append={"rejected_records": rejected(checked)}),
+        lambda: draft.write(append={"rejected_records": with_xml(rejected(checked), tables["feed_records"])}),
     )
     draft.commit()
     return merges.with_outcomes(draft, table).drop("last_updated")
