@@ -92,3 +92,9 @@ def test_texts_without_letters_ties_and_a_model_without_languages(spark):
     shown = ["doc_id", "lang_pred", "score"]
     assert_rows(identify_languages(docs, twins).select(*shown), [*[(n, "und", 0.0) for n in range(3)], (3, "aa", 0.5)])
     assert_rows(identify_languages(docs, fit_language_model(docs)).select(*shown), [(n, "und", 0.0) for n in range(4)])
+
+
+def test_more_languages_than_the_bound_are_refused(spark):
+    assert fit_language_model(frame(spark, TRAINING), max_languages=2).languages == ["aa", "bb"]
+    with pytest.raises(ValueError, match="names 2 languages"):
+        fit_language_model(frame(spark, TRAINING), max_languages=1)

@@ -58,11 +58,12 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, order: int = 3, text_col: str = "text", lang_col: str = "lang", max_languages: int = 500
 ) -> LanguageModel:
     """Count every byte of every labelled text with the ``order`` bytes before it.
 
-    Rows with a null language or no text teach nothing. Repeated rows count again.
+    Rows with a null language or no text teach nothing. Repeated rows count again. Each language's trunk
+    comes to the driver, so more than ``max_languages`` distinct labels raise ``ValueError`` before any does.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, got {order}")
@@ -71,6 +72,8 @@ def fit_language_model(
         partial(_count_grams, order=order), "lang string, gram bigint, count bigint"
     )
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+    if (languages := counts.select("lang").distinct().count()) > max_languages:
+        raise ValueError(f"{lang_col} names {languages} languages, but max_languages is {max_languages}")
 
     trunk_order = min(order, _TRUNK_ORDER)
     shortened = counts.groupBy("lang", F.col("gram").bitwiseAND(256 ** (trunk_order + 1) - 1).alias("gram"))
