@@ -4,12 +4,14 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import words_of, write_corpus
 from tests.metering import metered
 from tests.support import Item, read_table, rows_of
+from watchmill.llm.texts import BATCH_BYTES_SETTING, use_small_batches
 from watchmill.sources.scratch import materialize
 
 
@@ -29,7 +31,9 @@ def test_from_documents_to_sequences(spark, corpus_dir, corpus, tmp_path, monkey
     stages = [(name, noting_its_input(stage)) for name, stage in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     data_dir = write_corpus(tmp_path, [*corpus, near_copy], read_table(corpus_dir, "labels"))
+    spark.conf.unset(BATCH_BYTES_SETTING)
     pieces = rows_of(corpus_pipeline.run(spark, data_dir))
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
     _, good, distinct, far_apart, mixed = inputs
 
     good_ids = {doc.doc_id for doc in good}
@@ -66,3 +70,18 @@ def test_share_of_the_texts_that_a_stage_shuffles(spark, corpus_dir, settings, s
         kept = materialize(stage(spark, docs, corpus_dir))
     assert meter.bytes_shuffled < share * 500 * 200 * 65
     assert stage is corpus_pipeline.mix_to_target_weights or kept.count() == 495
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_has_chosen_a_size(spark):
+    session = spark.newSession()
+
+    def batch_sizes() -> list[int]:
+        use_small_batches(session)
+        texts = session.range(800, numPartitions=1).selectExpr("lpad(string(id), 10000, 'x') AS text")
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(rows)]}) for rows in batches), "n long")
+        return [size.n for size in sizes.collect()]
+
+    small = batch_sizes()
+    assert sum(small) == 800 and max(small) < 110
+    session.conf.set(BATCH_BYTES_SETTING, 16 << 20)
+    assert batch_sizes() == [800]
