@@ -14,7 +14,7 @@ from watchmill.llm.language import fit_language_model, identify_languages
 from watchmill.llm.licenses import scan_licenses
 from watchmill.llm.merkle import build_manifest
 from watchmill.llm.mixing import mix_sources
-from watchmill.llm.personal_data import find_personal_data, fit_span_classifier
+from watchmill.llm.personal_data import find_personal_data, fit_span_classifier, locate_personal_data
 from watchmill.llm.quality import fit_quality_model, score_quality
 from watchmill.llm.quality_rules import apply_quality_rules
 from watchmill.llm.secret_scan import scan_secrets
@@ -37,6 +37,7 @@ OPERATORS = {
     "exact": lambda docs: exact_groups(docs, collapse_white_space("text")),
     "language": lambda docs: identify_languages(docs, fit_language_model(docs)),
     "personal": lambda docs: find_personal_data(docs, fit_span_classifier(docs)),
+    "personal-located": locate_personal_data,
     "quality": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("*", "doc_id % 2 AS quality"))),
     "manifest": lambda docs: build_manifest(docs, queries.MANIFEST_FIELDS),
     "toxic": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.selectExpr("*", "doc_id % 2 AS toxic"))),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import frame, numbered, write_corpus
 from tests.support import assert_rows, rows_of
 from watchmill.llm import queries
-from watchmill.llm.personal_data import find_personal_data, fit_span_classifier
+from watchmill.llm.personal_data import find_personal_data, fit_span_classifier, locate_personal_data
 from watchmill.llm.weak_supervision import fit_vote_model
 
 
@@ -104,6 +104,15 @@ def test_names_outside_the_gazetteers_are_found_only_after_a_fit(spark):
     assert min(fitted) >= 0.95 and max(unfitted) < 0.8
 
 
+def test_one_search_locates_what_a_fit_and_a_second_search_find_and_writes_no_text(spark):
+    docs = frame(spark, numbered([*planted_names(1, "ta ri mo sen vul")[0], "write to jo@example.org", None]))
+    located = locate_personal_data(docs)
+    expected = find_personal_data(docs, fit_span_classifier(docs)).select("doc_id", F.inline_outer("spans"))
+    assert_rows(located.select("doc_id", F.inline_outer("spans")), rows_of(expected))
+    written = str(spark.read.parquet(*located.inputFiles()).collect())
+    assert "email" in written and not re.search("example|write to|welcome", written)
+
+
 def test_the_fit_is_a_resting_point_of_plain_expectation_maximisation():
     rng = np.random.default_rng(2)
     truth = rng.choice([-1, 1], (300, 1))

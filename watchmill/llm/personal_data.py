@@ -55,13 +55,7 @@ def fit_span_classifier(docs: DataFrame, text_col: str = "text", max_words: int
     """
     texts = docs.select(F.col(text_col).alias("text"))
     everyday = everyday_words(texts, max_words)
-    candidates = texts.select(F.inline(_candidates(everyday)))
-    table = candidates.groupBy("finder", "signals").count().toArrow()
-    signals = table["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS) + len(TRAITS))
-    fired, traits = np.split(signals, [len(LABELERS)], axis=1)
-    finders = np.eye(len(FINDERS))[table["finder"].to_numpy()]
-    votes = fit_vote_model(fired * _VOTES, np.hstack([traits, finders]), table["count"].to_numpy())
-    return SpanClassifier(votes, everyday)
+    return SpanClassifier(_fit_votes(texts.select(F.inline(_candidates(everyday)))), everyday)
 
 
 def find_personal_data(
@@ -77,13 +71,43 @@ def find_personal_data(
     in. Null and empty texts have no spans, and a very long one takes time and memory in proportion.
     An empty table gives no rows.
     """
-    scored = F.transform(_candidates(model.everyday_words), lambda span: _with_probability(span, model.votes))
+    spans = _accepted(_candidates(model.everyday_words), model.votes, threshold).alias("spans")
+    scanned = with_costly_columns(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), spans)
+    return scanned.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))
+
+
+def locate_personal_data(
+    docs: DataFrame, threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text", max_words: int = 20_000
+) -> DataFrame:
+    """The ``doc_id`` and ``spans`` of ``find_personal_data`` under a classifier that is fitted to these same texts.
+
+    The finders run once. Their candidates are written with their signals but without any of the text, and
+    both the fit and the verdicts read that table. Null, empty and very long texts, repeated rows and an
+    empty table give what they give there.
+    """
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = _candidates(everyday_words(texts, max_words))
+    wordless = F.transform(found, lambda span: span.dropFields("value", "before", "after", "everyday"))
+    written = materialize(texts.select("doc_id", wordless.alias("candidates")))
+    spans = _accepted(F.col("candidates"), _fit_votes(written.select(F.inline("candidates"))), threshold)
+    return with_costly_columns(written, spans.alias("spans")).select("doc_id", "spans")
+
+
+def _fit_votes(candidates: DataFrame) -> VoteModel:
+    table = candidates.groupBy("finder", "signals").count().toArrow()
+    signals = table["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(LABELERS) + len(TRAITS))
+    fired, traits = np.split(signals, [len(LABELERS)], axis=1)
+    finders = np.eye(len(FINDERS))[table["finder"].to_numpy()]
+    return fit_vote_model(fired * _VOTES, np.hstack([traits, finders]), table["count"].to_numpy())
+
+
+def _accepted(candidates: Column, votes: VoteModel, threshold: float) -> Column:
+    """The sorted spans of the candidates that pass their check or, if they are not certain, the ``threshold``."""
+    scored = F.transform(candidates, lambda span: _with_probability(span, votes))
     accepted = F.filter(
         scored, lambda span: F.when(span.is_certain, span.passes).otherwise(span.probability >= threshold)
     )
-    spans = F.sort_array(F.transform(accepted, _sort_key))["span"].alias("spans")
-    scanned = with_costly_columns(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), spans)
-    return scanned.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))
+    return F.sort_array(F.transform(accepted, _sort_key))["span"]
 
 
 def _candidates(everyday: list[str]) -> Column:

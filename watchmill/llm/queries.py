@@ -16,7 +16,7 @@ from watchmill.llm.licenses import scan_licenses
 from watchmill.llm.merkle import build_manifest, fold_proof, leaf_digest, proof_text
 from watchmill.llm.mixing import mix_sources
 from watchmill.llm.packing import pack_pieces
-from watchmill.llm.personal_data import CERTAIN_KINDS, find_personal_data, fit_span_classifier
+from watchmill.llm.personal_data import CERTAIN_KINDS, locate_personal_data
 from watchmill.llm.quality import fit_quality_model, score_quality
 from watchmill.llm.quality_rules import apply_quality_rules
 from watchmill.llm.secret_scan import ENTROPY, PATTERNS, scan_secrets
@@ -49,8 +49,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document has personal data, with counts and a digest of the spans that are certain."""
-    docs = read_documents(spark, data_dir)
-    found = find_personal_data(docs, fit_span_classifier(docs))
+    found = locate_personal_data(read_documents(spark, data_dir))
     certain = F.filter("spans", lambda span: span.is_certain)
     return found.select("doc_id", *_span_summary(certain, CERTAIN_KINDS), describe(F.col("spans")).alias("spans"))
 
