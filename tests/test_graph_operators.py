@@ -142,6 +142,14 @@ def test_only_sweeps_write_resting_arcs_and_they_free_earlier_tables(spark, writ
     assert len(writes) > 20 and spark.read.parquet(*kept).count() <= 2 * len(FUNNEL) + len(expected)
 
 
+def test_trimming_dense_layers_ahead_of_a_ring_writes_their_arcs_only_in_sweeps(spark):
+    links = [*FUNNEL, (160, 161), (161, 160)]
+    arcs = frame(spark, links)
+    with metered(spark) as meter:
+        assert_rows(strong_components(arcs), graph_model.rings(links))
+    assert meter.rows_written <= 4 * len(links)
+
+
 def test_a_chain_is_shortened_once_its_twigs_have_gone(spark, writes):
     spine = shuffled_chain(300)
     arcs = [*spine, *[arc for node in range(300) for arc in pairwise((node, node + 1000, node + 2000))]]

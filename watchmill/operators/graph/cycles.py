@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from watchmill.operators.frames import in_parallel, union_all
 from watchmill.operators.graph.components import name_groups
 from watchmill.operators.graph.edges import at_both_ends, reversed_arcs
-from watchmill.operators.graph.flooding import flood
-from watchmill.operators.graph.shortcuts import shortcuts
-from watchmill.sources.scratch import LoopTables, materialize
+from watchmill.operators.graph.flooding import downstream_of_cycles, flood
+from watchmill.sources.scratch import materialize
 
 
 def strong_components(arcs: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def strong_components(arcs: DataFrame) -> DataFrame:
     """
     members = []
     for attempt in itertools.count():
-        after_cycles, before_cycles = _in_both_directions(_downstream_of_cycles, arcs)
+        after_cycles, before_cycles = _in_both_directions(downstream_of_cycles, arcs)
         arcs = materialize(at_both_ends(arcs, after_cycles.intersect(before_cycles)))
 
         ancestors, descendants = _in_both_directions(partial(_lowest_ancestors, seed=attempt), arcs)
@@ -42,17 +41,6 @@ def _in_both_directions(search: Callable[[DataFrame], DataFrame], arcs: DataFram
     return in_parallel(arcs.sparkSession, *[partial(search, direction) for direction in directions])
 
 
-def _downstream_of_cycles(arcs: DataFrame) -> DataFrame:
-    """Each ``node`` on a cycle or behind one. The ways into all others run out sooner or later."""
-    tables, before = LoopTables(arcs.sparkSession), None
-    while True:
-        with tables.superseding():
-            arcs = tables.write(shortcuts(arcs, keep_cycles=True))
-        if (left := arcs.count()) in (0, before):
-            return arcs.selectExpr("dst AS node")
-        before = left
-
-
 def _lowest_ancestors(arcs: DataFrame, seed: int) -> DataFrame:
     """Each node with the ``colour`` that hashes lowest among itself and all nodes that lead to it."""
     nodes = arcs.selectExpr("explode(array(src, dst)) AS node").distinct()

@@ -74,6 +74,27 @@ def flood(arcs: DataFrame, seeds: DataFrame, *, every_label: bool = False, bread
             return _nearest(keys, labels.known, labels.news).drop("is_news")
 
 
+def downstream_of_cycles(arcs: DataFrame) -> DataFrame:
+    """Each ``node`` on a cycle or behind one, perhaps repeatedly. The ways into all others run dry sooner or later.
+
+    A pass writes the nodes that have just run dry. Resting arcs from them are passed over until a sweep drops them.
+    """
+    spark = arcs.sparkSession
+    arc_tables, dry = LoopTables(spark), GrowingTable(spark)
+    ways, still_open, next_sweep = _Arcs(arcs, arcs.limit(0)), arcs.limit(0), 1
+    for number in itertools.count(1):
+        left, cleanup = ways.moved.unionByName(still_open), nullcontext
+        if number == next_sweep:
+            ways, still_open = _Arcs(left, arcs.limit(0)), None
+            cleanup, next_sweep = arc_tables.superseding, number * _SWEEP_SPACING
+        record = partial(dry.append, left.select("src").distinct().subtract(left.select("dst").distinct()))
+        with cleanup():
+            ways, just_dry = in_parallel(spark, partial(_move_along_cycles, ways, still_open, arc_tables), record)
+        still_open = lookup(ways.resting, dry.read(just_dry.schema), ["src"], "left_anti")
+        if just_dry.isEmpty():
+            return ways.moved.unionByName(still_open).selectExpr("dst AS node")
+
+
 def _offers(arcs: _Arcs, labels: _Labels, every_label: bool) -> DataFrame:
     """What reaches the ends of the arcs: all that is known at the start of a moved one, and else only the news."""
     routes = [
@@ -110,6 +131,12 @@ def _move_on(arcs: _Arcs, tables: LoopTables) -> _Arcs:
     return _parted(tables.write(shortcuts(arcs.moved, arcs.resting)), arcs.resting) if arcs.any_moved else arcs
 
 
+def _move_along_cycles(arcs: _Arcs, fixed: DataFrame | None, tables: LoopTables) -> _Arcs:
+    if not arcs.any_moved:
+        return arcs
+    return _parted(tables.write(shortcuts(arcs.moved, fixed, keep_cycles=True)), arcs.resting)
+
+
 def _sweep(arcs: _Arcs, tables: LoopTables) -> _Arcs:
     return _parted(tables.write(shortcuts(arcs.moved.unionByName(arcs.resting))))
 
