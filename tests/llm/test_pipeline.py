@@ -85,3 +85,12 @@ def test_texts_reach_python_in_small_batches_unless_the_session_has_chosen_a_siz
     assert sum(small) == 800 and max(small) < 110
     session.conf.set(BATCH_BYTES_SETTING, 16 << 20)
     assert batch_sizes() == [800]
+
+
+def test_near_copies_are_removed_without_broadcasting_every_anchor(spark, corpus_dir):
+    docs = materialize(spark.range(1000).selectExpr("id AS doc_id", "'made up text ' || id % 900 AS text"))
+    with metered(spark) as meter:
+        kept = rows_of(corpus_pipeline.remove_near_copies(spark, docs, corpus_dir))
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert sorted(doc.doc_id for doc in kept) == list(range(900))
+    assert meter.most_rows_broadcast <= 1000

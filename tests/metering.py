@@ -17,6 +17,7 @@ class Meter:
     bytes_written: int = 0
     bytes_shuffled: int = 0
     most_rows_into_a_task: int = 0
+    most_rows_broadcast: int = 0
 
 
 @contextmanager
@@ -36,7 +37,9 @@ def metered(spark: SparkSession) -> Iterator[Meter]:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(logger)
             logger.stop()
-        for line in Path(folder, "log").read_text().split("\n"):
+        lines = Path(folder, "log").read_text().split("\n")
+        meter.most_rows_broadcast = max(_broadcast_rows(lines), default=0)
+        for line in lines:
             if line.startswith('{"Event":"SparkListenerTaskEnd"') and (task := json.loads(line).get("Task Metrics")):
                 meter.rows_read += task["Input Metrics"]["Records Read"]
                 meter.rows_written += task["Output Metrics"]["Records Written"]
@@ -44,3 +47,19 @@ def metered(spark: SparkSession) -> Iterator[Meter]:
                 meter.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 shuffled_in = task["Shuffle Read Metrics"]["Total Records Read"]
                 meter.most_rows_into_a_task = max(meter.most_rows_into_a_task, shuffled_in)
+
+
+def _broadcast_rows(lines: list[str]) -> Iterator[int]:
+    counters = set()
+    for line in lines:
+        if '"nodeName":"BroadcastExchange"' in line:
+            counters.update(_broadcast_counters(json.loads(line)["sparkPlanInfo"]))
+        elif 'SparkListenerDriverAccumUpdates"' in line:
+            yield from (rows for counter, rows in json.loads(line)["accumUpdates"] if counter in counters)
+
+
+def _broadcast_counters(plan: dict) -> Iterator[int]:
+    if plan["nodeName"] == "BroadcastExchange":
+        yield from (metric["accumulatorId"] for metric in plan["metrics"] if metric["name"] == "number of output rows")
+    for child in plan["children"]:
+        yield from _broadcast_counters(child)

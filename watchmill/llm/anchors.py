@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, never_broadcast
 
 _BITS = 64
 # Beyond this distance the parts are too short for a code with more than two anchors.
@@ -68,7 +68,7 @@ def _tiles(placed: DataFrame, lot_size: int) -> DataFrame:
         "anchor", f"ceil(residents / {lot_size}) AS resident_lots", f"ceil(members / {lot_size}) AS member_lots"
     )
     dealt = (
-        lookup(placed, lots, ["anchor"], "inner")
+        lookup(never_broadcast(placed), lots, ["anchor"], "inner")
         .withColumn("as_resident", F.expr("explode(if(is_home, array(false, true), array(false)))"))
         .withColumn("own", F.expr("pmod(xxhash64(fingerprint), if(as_resident, resident_lots, member_lots)) + 1"))
         .withColumn("facing", F.expr("explode(sequence(1, if(as_resident, member_lots, resident_lots)))"))
