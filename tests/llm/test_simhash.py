@@ -10,10 +10,12 @@ import xxhash
 
 from tests import graph_model
 from tests.llm.corpora import frame, numbered, prose, words_of
+from tests.metering import metered
 from tests.support import assert_rows, rows_of
 from watchmill.llm import queries, texts
 from watchmill.llm.anchors import placements, spanning_links
 from watchmill.llm.simhash import drop_near_copies, fingerprint
+from watchmill.sources.scratch import materialize
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -88,3 +90,11 @@ def test_one_document_of_each_group_stays(spark):
     text = prose(1, 6000)
     docs = frame(spark, numbered([prose(2, 6000), text + " more", text, text.upper(), None, " "]) * 2)
     assert_rows(drop_near_copies(docs).select("doc_id"), [(0,), (1,), (4,)])
+
+
+def test_the_placements_of_a_small_table_are_not_broadcast(spark):
+    prints = materialize(spark.range(1000).selectExpr("xxhash64(id div 2) ^ id % 2 AS fingerprint"))
+    with metered(spark) as meter:
+        links = rows_of(spanning_links(prints, 3))
+    assert [link.src ^ link.dst for link in links] == [1] * 500
+    assert meter.most_rows_broadcast <= 1000
