@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.frames import union_all
-from watchmill.operators.joins import salted_join
+from watchmill.operators.joins import never_broadcast, salted_join
 from watchmill.sources.scratch import materialize
 
 Split = Callable[[DataFrame, str], DataFrame]
@@ -39,4 +39,5 @@ def candidate_pairs(probes: DataFrame, entries: DataFrame, split: Split, crowd:
 
 def _pair(probes: DataFrame, entries: DataFrame, salted: bool = False) -> DataFrame:
     probes, entries = probes.select("bucket", "probe"), entries.select("bucket", "entry")
-    return (salted_join(probes, entries, ["bucket"]) if salted else probes.join(entries, "bucket")).drop("bucket")
+    pairs = salted_join(probes, entries, ["bucket"]) if salted else never_broadcast(probes).join(entries, "bucket")
+    return pairs.drop("bucket")
