@@ -37,3 +37,7 @@ def assert_matched_with_small_broadcasts(spark, job, data_dir: str) -> None:
 
 def test_matching_by_sound_broadcasts_no_buckets(spark, misspelt_requests):
     assert_matched_with_small_broadcasts(spark, screening.match_names_across_scripts, misspelt_requests)
+
+
+def test_fuzzy_screening_broadcasts_no_buckets(spark, misspelt_requests):
+    assert_matched_with_small_broadcasts(spark, screening.screen_names_fuzzy, misspelt_requests)
