@@ -186,3 +186,12 @@ def test_labels_settle_where_simultaneous_moves_would_swap_for_ever(spark, write
     writes.clear()
     assert_rows(settle(arcs, settled, price=10_000), rows_of(settled))
     assert len(writes) == 1
+
+
+def test_the_leaves_of_a_hub_do_not_queue_to_leave_it(spark):
+    arcs = materialize(both_ways(frame(spark, product([0], range(1, 200)))).selectExpr("*", "5000L AS weight"))
+    labels = materialize(spark.range(200).selectExpr("id AS node", "if(id = 1, id, 0) AS label"))
+    with metered(spark) as meter:
+        settled = settle(arcs, labels, price=10_000)
+    assert settled.count() == 200 and settled.groupBy("label").count().where("count > 21").isEmpty()
+    assert meter.rows_written <= 10 * 200

@@ -1,7 +1,5 @@
 """Close-knit communities by label propagation under the constant Potts model (Traag et al., 2011)."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from watchmill.operators.frames import union_all
 from watchmill.operators.graph.components import connected_components
 from watchmill.operators.graph.edges import at_both_ends, both_ways, degrees
 from watchmill.operators.graph.triangles import triangles
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import having_key, lacking_key, lookup
 from watchmill.operators.ordering import page_per_group
 from watchmill.sources.scratch import LoopTables, materialize
 
@@ -19,6 +17,8 @@ _SCALE = 1_000_000
 _MARGIN = _SCALE // 10
 # Spark picks up to this many first rows of a group before the shuffle.
 _MAX_MOVERS = 1000
+# Nodes that would queue for more passes than this to leave a community are released from it together.
+_MAX_WAIT = 8
 
 
 def communities(edges: DataFrame, resolution: float = 0.01) -> DataFrame:
@@ -42,14 +42,26 @@ def settle(arcs: DataFrame, labels: DataFrame, price: int) -> DataFrame:
 
     Moves made at the same time can undo each other's gain, so a pass makes only a set that cannot.
     Every pass thus raises the total weight inside communities less their price, which must end.
+
+    A community lets only a few nodes go in a pass. Where a crowd waits for that, such as the leaves of a
+    hub, it is released at once. And a pass asks only the nodes whose choice the last one may have changed.
     """
-    tables = LoopTables(arcs.sparkSession)
-    for number in itertools.count():
-        wishes = tables.write(_wishes(arcs, labels, price, number))
-        if wishes.isEmpty():
+    tables, longest_queue = LoopTables(arcs.sparkSession), _MAX_WAIT * _movers(price)
+    seed, restless = 0, None
+    while True:
+        wishes = tables.write(_wishes(arcs, labels, restless, price, seed))
+        queues = wishes.groupBy("label").agg(F.count_if("is_adrift").alias("adrift"))
+        (queue,) = queues.agg(F.max("adrift")).first()
+        if queue is None:
             return labels
-        moved = labels.join(_compatible(wishes, arcs, price).select("node", "target"), "node", "left")
         with tables.superseding():
+            crowded = queues.where(F.col("adrift") > longest_queue)
+            moves = tables.write(_releases(wishes, crowded, labels)) if queue > longest_queue else None
+            if moves is None or moves.isEmpty():
+                moves, seed = tables.write(_compatible(wishes, arcs, price)), seed + 1
+            moved = labels.join(moves.select("node", "target"), "node", "left")
+            in_shrinking = tables.write(having_key(labels, moves, ["label"]).select("node"))
+            restless = tables.write(_restless(arcs, labels, wishes, moves, in_shrinking))
             labels = tables.write(moved.select("node", F.coalesce("target", "label").alias("label")))
 
 
@@ -62,15 +74,26 @@ def _overlaps(edges: DataFrame) -> DataFrame:
     return counted.select("src", "dst", (overlap * _SCALE).cast("bigint").alias("weight"))
 
 
-def _wishes(arcs: DataFrame, labels: DataFrame, price: int, seed: int) -> DataFrame:
-    """Each ``node`` that would gain by leaving its ``label`` for a ``target``, with a random ``turn``."""
+def _wishes(arcs: DataFrame, labels: DataFrame, restless: DataFrame | None, price: int, seed: int) -> DataFrame:
+    """Each ``node`` that would gain by leaving its ``label`` for a ``target``, with a random ``turn``.
+
+    Only the ``restless`` nodes are asked, if they are given. A node ``is_adrift`` if its weight to its
+    community is less than half of the price that it pays there.
+    """
+    asked = labels
+    if restless is not None:
+        arcs, asked = arcs.join(restless.toDF("dst"), "dst", "left_semi"), labels.join(restless, "node", "left_semi")
     votes = lookup(arcs, labels.toDF("src", "target"), ["src"], "inner").selectExpr("dst AS node", "target", "weight")
-    stay = labels.selectExpr("node", "label", "label AS target", f"{price + _MARGIN} AS weight")
+    stay = asked.selectExpr("node", "label", "label AS target", f"{price + _MARGIN} AS weight")
     support = union_all([votes, stay]).groupBy("node", "target").agg(F.sum("weight"), F.max("label"))
     sizes = labels.groupBy("label").count().toDF("target", "size")
     priced = lookup(support.toDF("node", "target", "weight", "label"), sizes, ["target"], "inner")
     preference = F.struct(F.col("weight") - price * F.col("size"), F.isnotnull("label"), F.bitwise_not("target"))
-    best = priced.groupBy("node").agg(F.max("label").alias("label"), F.max_by("target", preference).alias("target"))
+    best = priced.groupBy("node").agg(
+        F.max("label").alias("label"),
+        F.max_by("target", preference).alias("target"),
+        F.expr(f"bool_or(target = label AND 2 * (weight - {price + _MARGIN}) < {price} * (size - 1)) AS is_adrift"),
+    )
     return best.where("target != label").withColumn("turn", F.xxhash64("node", F.lit(seed)))
 
 
@@ -82,7 +105,31 @@ def _compatible(wishes: DataFrame, arcs: DataFrame, price: int) -> DataFrame:
     """
     clashes = at_both_ends(arcs, wishes).where("src_target = dst_label OR dst_target = src_label")
     granted = wishes.join(clashes.where("src_turn < dst_turn").selectExpr("dst AS node"), "node", "left_anti")
-    movers = min(_MARGIN // max(price, 1) + 1, _MAX_MOVERS)
     for community in ("target", "label"):
-        granted = page_per_group(granted, [community], ["turn"], movers).drop("row_no")
+        granted = page_per_group(granted, [community], ["turn"], _movers(price)).drop("row_no")
     return granted
+
+
+def _movers(price: int) -> int:
+    return min(_MARGIN // max(price, 1) + 1, _MAX_MOVERS)
+
+
+def _releases(wishes: DataFrame, crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    """Moves that put each node adrift in a ``crowded`` community on its own, if its number is free as a label.
+
+    However many leave together, each saves at least half of its price, which is more than the weight it gives up.
+    """
+    leaving = having_key(wishes.where("is_adrift"), crowded, ["label"]).withColumn("target", F.col("node"))
+    return lacking_key(leaving, labels.selectExpr("label AS target"), ["target"])
+
+
+def _restless(
+    arcs: DataFrame, labels: DataFrame, wishes: DataFrame, moves: DataFrame, in_shrinking: DataFrame
+) -> DataFrame:
+    """Each ``node`` that may have a wish after the ``moves``.
+
+    It had one before, or its community grows, or it has a neighbour ``in_shrinking`` communities.
+    """
+    in_growing = labels.join(moves.selectExpr("target AS label"), "label", "left_semi").select("node")
+    beside_shrinking = arcs.join(in_shrinking.toDF("src"), "src", "left_semi").selectExpr("dst AS node")
+    return union_all([wishes.select("node"), in_growing, beside_shrinking]).distinct()
