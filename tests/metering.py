@@ -16,6 +16,7 @@ class Meter:
     rows_written: int = 0
     bytes_written: int = 0
     bytes_shuffled: int = 0
+    rows_shuffled: int = 0
     most_rows_into_a_task: int = 0
     most_rows_broadcast: int = 0
 
@@ -45,6 +46,7 @@ def metered(spark: SparkSession) -> Iterator[Meter]:
                 meter.rows_written += task["Output Metrics"]["Records Written"]
                 meter.bytes_written += task["Output Metrics"]["Bytes Written"]
                 meter.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                meter.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 shuffled_in = task["Shuffle Read Metrics"]["Total Records Read"]
                 meter.most_rows_into_a_task = max(meter.most_rows_into_a_task, shuffled_in)
 

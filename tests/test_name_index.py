@@ -9,6 +9,7 @@ from tests.feed_model import model_of, strip, subject_of
 from tests.metering import metered
 from tests.support import assert_rows, rows_of, write_tables
 from watchmill import Store, open_tables
+from watchmill.name_index import candidate_texts
 from watchmill.plans import monitoring, store_loads, upkeep
 from watchmill.plans.search import search_names
 from watchmill.sources.layouts import INDEXES, NAME_INDEX
@@ -70,6 +71,25 @@ def test_a_selective_search_reads_a_small_share(spark, samples, large_store):
     assert_rows(search_names(open_tables(spark, str(samples / "sf0.1")), "PERSON", terms), found)
 
 
+def test_many_terms_read_each_text_once(spark, odd_names):
+    plain, store = open_tables(spark, odd_names), Store(spark, seed=open_tables(spark, odd_names))
+    store.organize(tables=[], indexes=[NAME_INDEX])
+    terms = spark.createDataFrame([("ENTITY", term.lower()) for term in TERMS], "subject_type string, term string")
+    assert_rows(candidate_texts(store, terms), rows_of(candidate_texts(plain, terms).where("subject_type = 'ENTITY'")))
+
+
+def test_removing_names_shuffles_the_other_postings_only_to_write_them(spark, settings, tmp_path):
+    names = [dict(name_id=key, subject_type="ENTITY", subject_id=key, entity_name=str(key**6)) for key in range(3000)]
+    store = Store(spark, seed=open_tables(spark, write_tables(tmp_path, subject_names=names)))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store.organize(tables=[], indexes=[NAME_INDEX])
+    draft = store.draft()
+    with metered(spark) as meter:
+        draft.swap("subject_names", store["subject_names"].where("name_id % 30 = 0"))
+    assert meter.rows_shuffled < 1.5 * store.row_count(NAME_INDEX)
+    assert_rows(draft[NAME_INDEX], rows_of(store[NAME_INDEX].where("name_id % 30 != 0")))
+
+
 def test_every_writer_keeps_the_indexes_as_if_they_were_built_anew(spark, odd_dir, tmp_path):
     root = str(tmp_path)
     Store(spark, root, seed=open_tables(spark, odd_dir)).organize(indexes=INDEXES)
