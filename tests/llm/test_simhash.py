@@ -14,7 +14,7 @@ from tests.metering import metered
 from tests.support import assert_rows, rows_of
 from watchmill.llm import queries, texts
 from watchmill.llm.anchors import placements, spanning_links
-from watchmill.llm.simhash import drop_near_copies, fingerprint
+from watchmill.llm.simhash import drop_near_copies, fingerprint, near_duplicate_groups
 from watchmill.sources.scratch import materialize
 
 
@@ -98,3 +98,11 @@ def test_the_placements_of_a_small_table_are_not_broadcast(spark):
         links = rows_of(spanning_links(prints, 3))
     assert [link.src ^ link.dst for link in links] == [1] * 500
     assert meter.most_rows_broadcast <= 1000
+
+
+def test_no_fingerprint_or_link_is_broadcast(spark):
+    texts = [prose(seed, 6000) for seed in (1, 2)]
+    docs = frame(spark, numbered([*texts, texts[0] + " more", texts[1]]))
+    with metered(spark) as meter:
+        assert_rows(near_duplicate_groups(docs).select("doc_id", "component_id"), [(0, 0), (1, 1), (2, 0), (3, 1)])
+    assert meter.most_rows_broadcast == 0

@@ -14,7 +14,7 @@ from watchmill.llm.anchors import spanning_links
 from watchmill.llm.corpus import keep_representatives
 from watchmill.llm.texts import map_texts, segments
 from watchmill.operators.graph.components import connected_components
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, never_broadcast
 from watchmill.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -41,18 +41,18 @@ def near_duplicate_groups(
 
     Texts without words, null ones too, share the fingerprint zero. Repeated rows each get a row.
     ``component_id`` is null only if no reachable row has an id. A very long text costs its hashing and
-    no more, as only fingerprints are shuffled. An empty table gives no rows.
+    no more, as only fingerprints are shuffled, and none is gathered on the driver. An empty table gives no rows.
     """
     prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     prints = materialize(prints)
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(materialize(spanning_links(nodes, max_distance)))
 
-    placed = nodes.join(linked.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")
+    placed = never_broadcast(nodes).join(linked.selectExpr("node AS fingerprint", "component"), "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(placed, names, ["component"]).select("fingerprint", "component_id")
-    return lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    named = lookup(never_broadcast(placed), names, ["component"]).select("fingerprint", "component_id")
+    return lookup(never_broadcast(prints), named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(

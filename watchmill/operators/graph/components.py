@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.operators.graph.edges import at_both_ends, simple_edges
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import lookup, never_broadcast
 from watchmill.sources.scratch import materialize
 
 
@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In a pass every node merges into whichever of itself and its neighbours hashes lowest. That
     removes a constant share of the nodes whatever the graph's shape, so a chain of n links takes
-    about log n passes.
+    about log n passes. Every table here may have a row per node, so none is broadcast.
     """
     edges, ends, merges = edges.select("src", "dst"), F.array("src", "dst"), []
     while True:
@@ -21,14 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A number would be compiled into the generated code, which a text is not, so all passes share theirs.
         lowest = F.min_by("other", F.xxhash64("other", F.lit(str(len(merges)))))
         merges.append(materialize(choices.groupBy("node").agg(lowest.alias("leader"))))
-        merged = at_both_ends(edges, merges[-1]).selectExpr("src_leader AS src", "dst_leader AS dst")
-        edges = materialize(simple_edges(merged))
+        merged = at_both_ends(edges, never_broadcast(merges[-1]))
+        edges = materialize(simple_edges(merged.selectExpr("src_leader AS src", "dst_leader AS dst")))
         if edges.isEmpty():
             break
 
     members = merges.pop()
     for earlier in reversed(merges):
-        followed = lookup(earlier, members.toDF("leader", "later"), ["leader"])
+        followed = lookup(never_broadcast(earlier), members.toDF("leader", "later"), ["leader"])
         members = followed.select("node", F.coalesce("later", "leader").alias("leader"))
     return name_groups(materialize(members))
 
@@ -36,4 +36,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def name_groups(members: DataFrame) -> DataFrame:
     """Replace each node's arbitrary ``leader`` by ``component``, its group's smallest node, and ``size``."""
     groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, groups, ["leader"], "inner").drop("leader")
+    return lookup(never_broadcast(members), groups, ["leader"], "inner").drop("leader")
