@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests.metering import metered
-from tests.support import rows_of, write_tables
+from tests.support import assert_rows, rows_of, write_tables
+from watchmill.operators.joins import salted_join
 from watchmill.plans import screening
 
 REQUESTS, SUBJECTS = 50, 400
@@ -41,3 +42,18 @@ def test_matching_by_sound_broadcasts_no_buckets(spark, misspelt_requests):
 
 def test_fuzzy_screening_broadcasts_no_buckets(spark, misspelt_requests):
     assert_matched_with_small_broadcasts(spark, screening.screen_names_fuzzy, misspelt_requests)
+
+
+def test_fuzzy_screening_broadcasts_no_requests_subjects_or_matches(spark, misspelt_requests):
+    with metered(spark) as meter:
+        found = screening.screen_names_fuzzy(spark, misspelt_requests)
+        assert_rows(found, [(key, key, 1, 1) for key in range(REQUESTS)])
+    assert meter.most_rows_broadcast == 0
+
+
+def test_the_copies_of_a_crowded_bucket_are_not_broadcast(spark):
+    probes = spark.range(80).selectExpr("id div 80 AS bucket", "id AS probe")
+    entries = spark.range(5).selectExpr("id div 80 AS bucket", "id AS entry")
+    with metered(spark) as meter:
+        assert len(rows_of(salted_join(probes, entries, ["bucket"], rows_per_salt=10))) == 400
+    assert meter.most_rows_broadcast <= 5

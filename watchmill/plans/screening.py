@@ -12,7 +12,7 @@ from watchmill.functions.names import first_and_surname, full_name
 from watchmill.functions.sounds import MATCH_LEVELS, match_keys
 from watchmill.functions.text import fold, words
 from watchmill.operators.frames import over_all_cores, spread
-from watchmill.operators.joins import having_key, lacking_key, lookup
+from watchmill.operators.joins import having_key, lacking_key, lookup, never_broadcast
 from watchmill.operators.similarity import containment_join, edit_distance_join, trigram_self_join
 from watchmill.schema import ENTITY, PERSON, SUBJECT
 from watchmill.sources.scratch import materialize
@@ -57,14 +57,15 @@ def screen_names_fuzzy(spark: SparkSession, data_dir: str, *, as_of: date = REPO
     requests = _requests(tables, fold(F.col("name_text")).alias("probe"))
     names = materialize(listed_names(tables, as_of).select(*SUBJECT, F.lower(full_name()).alias("entry")).distinct())
     matches = materialize(edit_distance_join(requests, names, ["subject_type"]))
+    bearers = _merge_namesakes(having_key(never_broadcast(names), matches, entry))
     verdicts = (
-        lookup(_merge_namesakes(having_key(names, matches, entry)), matches, entry, "inner")
+        lookup(never_broadcast(bearers), matches, entry, "inner")
         .groupBy(*probe, "subject_id", "stands_for")
         .agg(F.min("distance").alias("distance"))
         .groupBy(*probe)
         .agg(F.min(F.struct("distance", "subject_id")).alias("closest"), F.sum("stands_for").alias("candidate_count"))
     )
-    return lookup(requests, verdicts, probe, "inner").select(
+    return lookup(never_broadcast(requests), verdicts, probe, "inner").select(
         "request_id", "closest.subject_id", "closest.distance", "candidate_count"
     )
 
@@ -77,7 +78,7 @@ def _merge_namesakes(names: DataFrame) -> DataFrame:
     bearers = names.groupBy(*SUBJECT).agg(F.count("*").alias("entries"), F.min("entry").alias("entry"))
     with_one = bearers.where("entries = 1").groupBy("subject_type", "entry")
     with_one = with_one.agg(F.min("subject_id").alias("subject_id"), F.count("*").alias("stands_for"))
-    with_several = lookup(names, bearers.where("entries > 1"), SUBJECT, "left_semi")
+    with_several = lookup(never_broadcast(names), bearers.where("entries > 1"), SUBJECT, "left_semi")
     return with_one.unionByName(with_several.withColumn("stands_for", F.lit(1)))
 
 
