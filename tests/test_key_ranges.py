@@ -1,7 +1,8 @@
 """Tables in ranges of a key: changes rewrite few of them, and lookups read few."""
 
 import random
-from itertools import pairwise
+from bisect import bisect_right
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from watchmill.plans.lookups import profile_rows
 from watchmill.plans.neighbourhoods import network
 from watchmill.plans.search import find
 from watchmill.schema import CORE_TABLES
+from watchmill.sources import key_ranges
 from watchmill.sources.key_ranges import range_rows
 from watchmill.views import facts, subjects_by_id
 
@@ -150,3 +152,14 @@ def test_bloom_filters_find_a_row_by_its_own_id(spark, large_store):
     with metered(spark) as meter:
         assert len(find(large_store["associations"], {"association_id": wanted}).collect()) == 1
     assert meter.rows_read < 0.2 * large_store.row_count("associations")
+
+
+@pytest.mark.parametrize("width", [1, 2])
+def test_a_row_finds_its_range_without_an_interpreted_loop(spark, capsys, width):
+    keys = [list(key) for key in product([-(2**63), -1, 0, 1, 7, 2**63 - 1], repeat=width)]
+    bounds = sorted([*keys[::3], keys[3], *[[*key, 0] for key in keys[1::2]]])
+    rows = spark.createDataFrame(keys, ["one", "other"][:width])
+    placed = key_ranges._with_range(rows, rows.schema, rows.columns, bounds)
+    assert_rows(placed, [(*key, bisect_right(bounds, key)) for key in keys])
+    placed.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
