@@ -139,3 +139,16 @@ def test_a_sieve_with_null_keys_clashing_names_and_no_keys(table):
     keys = rows.select("word", "bits")
     assert_rows(sift(rows, keys.where("word IS NULL OR word = 2"))[1], [(3, 3, "c")])
     assert [part.count() for part in sift(rows, keys.limit(0))] == [0, 4]
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_sifted_upsert_leaves_most_stored_rows_unshuffled(spark, settings, nulls_match):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = spark.range(10_000).selectExpr("nullif(id, 0) AS key", "'old' AS value")
+    delivered = spark.range(9_950, 10_050).selectExpr("nullif(id, 9950) AS key", "'new' AS value")
+    with metered(spark) as meter:
+        merged = upsert(stored, delivered, ["key"], nulls_match=nulls_match, sifted=True)
+        updated = 49 + nulls_match
+        expected = [("kept", "old", 10_000 - updated), ("updated", "new", updated), ("inserted", "new", 100 - updated)]
+        assert_rows(merged.groupBy("outcome", "value").count(), expected)
+    assert meter.rows_shuffled < 1000
