@@ -7,8 +7,10 @@ from datetime import datetime
 import pytest
 
 from tests.feed_model import fact_counts, link_key, model_of, subject_of
+from tests.metering import metered
 from tests.support import Item, assert_rows, feed_of, rows_of
 from watchmill import Store, open_tables
+from watchmill.loading import sync
 from watchmill.loading.details import append_notes
 from watchmill.loading.purge import purge_associations
 from watchmill.loading.sync import CHANGE_LOGS, sync_profiles
@@ -199,3 +201,30 @@ def test_a_name_that_returns_is_a_new_row_and_a_repeated_delivery_changes_nothin
     files = store["subject_names"].inputFiles()
     assert sync_profiles(store.draft(), feed_of(spark, person(*"AB"))).isEmpty()
     assert store["subject_names"].inputFiles() == files
+
+
+def test_the_items_of_ordinary_subjects_are_shuffled_once(spark):
+    subject = ["'PERSON' AS subject_type", "id div 200 AS subject_id", "'name' AS section"]
+    state = ["id % 2 AS state", "if(id % 2 = 0, 1, NULL) AS next_file_id"]
+    items = spark.range(2000).selectExpr(*subject, *state, "string(id div 4) AS item", "id AS name_id")
+    with metered(spark) as meter:
+        assert len(rows_of(sync._with_lives(items, "name_id"))) == 2000
+    assert meter.rows_shuffled < 2100
+
+
+@pytest.mark.parametrize("crowd", [3, 100], ids=["crowded", "ordinary"])
+def test_a_row_is_removed_by_the_file_that_ends_its_run(spark, monkeypatch, crowd):
+    def person(key: int, surnames: str) -> str:
+        values = "".join(f"<NameValue><Surname>{surname}</Surname></NameValue>" for surname in surnames)
+        return f'<Person id="{key}"><NameDetails><Name>{values}</Name></NameDetails></Person>'
+
+    monkeypatch.setattr(sync, "_CROWD", crowd)
+    store = Store(spark)
+    files = [[person(1, "AAB"), person(2, "C")], [person(1, "AAB")], [person(1, "A"), person(2, "D")], [person(1, "B")]]
+    sync_profiles(store.draft(), feed_of(spark, *files))
+    lives = defaultdict(dict)
+    for change in rows_of(store["name_changes"]):
+        lives[change.name_id, change.surname][change.change_kind] = change.file_id
+    found = Counter((surname, life["added"], life.get("removed")) for (_, surname), life in lives.items())
+    assert found == Counter([("A", 1, 3), ("A", 1, 4), ("B", 1, 3), ("B", 4, None), ("C", 1, 3), ("D", 3, None)])
+    assert_rows(store["subject_names"].select("subject_id", "surname"), [(1, "B"), (2, "D")])

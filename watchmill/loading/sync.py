@@ -16,7 +16,7 @@ from watchmill.loading import merges
 from watchmill.loading.delivery import Delivery
 from watchmill.loading.progress import Report, log_progress
 from watchmill.operators.frames import in_parallel, union_all
-from watchmill.operators.joins import lookup
+from watchmill.operators.joins import ids_first, lookup
 from watchmill.operators.ordering import in_sequence
 from watchmill.schema import FACT_FIELDS, PERIOD_PIECES, SUBJECT, TABLES, row_id
 from watchmill.sources.scratch import materialize, scratch_scope
@@ -25,8 +25,11 @@ from watchmill.sources.store import Draft, Store
 ADDED, REMOVED = "added", "removed"
 CHANGE_LOGS = {"subject_names": "name_changes", "subject_facts": "fact_changes"}
 
+_STORED, _KEPT = "stored", "kept"
 _STATE = ["state", "file_id", "next_file_id"]
-_ITEM = [*SUBJECT, "section", "item"]
+_ITEM = [*ids_first(SUBJECT), "section", "item"]
+# The items under one subject id are compared in one task, unless they are more than this many.
+_CROWD = 10_000
 
 
 def sync_profiles(draft: Draft, records: DataFrame, report: Report = log_progress) -> DataFrame:
@@ -73,7 +76,7 @@ def _states(checked: DataFrame) -> DataFrame:
 
 
 def _stored(store: Store, table: str, outset: DataFrame) -> DataFrame:
-    return store.near(table, outset.select("subject_id")).join(outset, SUBJECT)
+    return store.near(table, outset.select("subject_id")).join(outset, ids_first(SUBJECT))
 
 
 def _names(store: Store, outset: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -109,14 +112,10 @@ def _facts(store: Store, outset: DataFrame, delivered: DataFrame, sources: DataF
 
 def _apply(draft: Draft, table: str, items: DataFrame, loaded_at: Column) -> DataFrame:
     """Write and log the rows whose lives begin or end among these ``items``. Returns the tallies."""
-    key, life = row_id(table), [*_ITEM, "nth", "born"]
-    items = materialize(_with_lives(items, key))
-    born = merges.new_children(draft, table, items.where("state = born AND state > 0"), loaded_at)
-    ends = items.where("is_dropped").select(*life, F.col("next_file_id").alias("dropped_by"))
-    rows = union_all([items.where("state = 0"), born]).join(ends, life, "left")
-    rows = materialize(rows.where("born > 0 OR dropped_by IS NOT NULL"))
-
-    added, removed = rows.where("born > 0"), rows.where("dropped_by IS NOT NULL")
+    items = materialize(_with_lives(items, row_id(table)).drop("item"), partition_by=["step"])
+    added = merges.new_children(draft, table, items.where(F.col("step") == ADDED), loaded_at)
+    lost = items.where((F.col("step") == _STORED) & F.isnotnull("dropped_by"))
+    removed = union_all([lost, added.where("dropped_by IS NOT NULL")])
     logged = [
         added.withColumn("change_kind", F.lit(ADDED)),
         removed.withColumns({"change_kind": F.lit(REMOVED), "file_id": F.col("dropped_by")}),
@@ -124,28 +123,47 @@ def _apply(draft: Draft, table: str, items: DataFrame, loaded_at: Column) -> Dat
     change_log, lasting = CHANGE_LOGS[table], added.where("dropped_by IS NULL").select(*TABLES[table].names)
     in_parallel(
         draft.spark,
-        lambda: draft.swap(table, rows.where("born = 0"), lasting),
+        lambda: draft.swap(table, lost, lasting),
         lambda: draft.write(append={change_log: union_all(logged).select(*TABLES[change_log].names)}),
     )
     return _tallies(items)
 
 
 def _with_lives(items: DataFrame, key: str) -> DataFrame:
-    """Add which ``nth`` of its equals an item is, the state in which its row was ``born``, and ``is_dropped``.
+    """Add the ``step`` by which an item is in its state (stored, added or kept), ``is_dropped`` and ``dropped_by``.
 
-    That says that the subject's next state lacks it. Of equal stored rows, those with the lowest ``key`` stay.
+    Those say that the subject's next state lacks it, and which file ends its row's life, if any.
+    Of equal stored rows, those with the lowest ``key`` stay.
     """
-    numbered = in_sequence(items, [*_ITEM, "state"], [key]).withColumnRenamed("row_no", "nth").drop("row_count")
+    equals = [*_ITEM, "state"]
+
+    def by_subject(rows: DataFrame) -> DataFrame:
+        row_no = F.row_number().over(Window.partitionBy(*equals).orderBy(key))
+        return _follow(rows.repartition("subject_id").withColumn("row_no", row_no))
+
+    crowded = materialize(items.groupBy("subject_id").count().where(F.col("count") > _CROWD))
+    if crowded.isEmpty():
+        return by_subject(items)
+    few, many = (items.join(crowded, "subject_id", how) for how in ("left_anti", "left_semi"))
+    return union_all([by_subject(few), _follow(in_sequence(many, equals, [key]).drop("row_count"))])
+
+
+def _follow(numbered: DataFrame) -> DataFrame:
+    """``_with_lives`` for items that have a ``row_no`` among their equals."""
     # The window sees at most one row per state.
-    life, state = Window.partitionBy(*_ITEM, "nth").orderBy("state"), F.col("state")
+    life, state = Window.partitionBy(*_ITEM, "row_no").orderBy("state"), F.col("state")
     begins, ends = ~F.lag(state).over(life).eqNullSafe(state - 1), ~F.lead(state).over(life).eqNullSafe(state + 1)
-    marked = numbered.withColumns({"born": F.when(begins, state), "is_dropped": ends & F.isnotnull("next_file_id")})
-    return marked.withColumn("born", F.max("born").over(life))
+    step = F.when(state == 0, _STORED).when(begins, ADDED).otherwise(_KEPT)
+    marked = numbered.withColumns({"step": step, "is_dropped": ends & F.isnotnull("next_file_id")})
+    ended_by = "if(is_dropped, next_file_id, NULL)"
+    ended_later = F.expr(f"lead({ended_by}) IGNORE NULLS").over(life)
+    return marked.withColumn("dropped_by", F.coalesce(F.expr(ended_by), ended_later)).drop("row_no")
 
 
 def _tallies(items: DataFrame) -> DataFrame:
     section = [*SUBJECT, "section"]
-    present = items.where("state > 0").selectExpr("file_id", *section, "state > born AS kept", "state = born AS added")
+    steps = [(F.col("step") == step).alias(step) for step in (_KEPT, ADDED)]
+    present = items.where(F.col("step") != _STORED).select("file_id", *section, *steps)
     dropped = items.where("is_dropped").selectExpr("next_file_id AS file_id", *section, "true AS removed")
     counts = [F.count_if(name).alias(name) for name in ("kept", "added", "removed")]
     return union_all([present, dropped]).groupBy("file_id", *section).agg(*counts).where("added + removed > 0")
